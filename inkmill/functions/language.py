@@ -3,8 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from inkmill.functions.lists import using
-from inkmill.functions.text import ColumnOrName, as_column
+from inkmill.functions.text import ColumnOrName, as_column, or_default
 
 # The precomposed letters that mark a text as Vietnamese.
 VIETNAMESE_LETTERS = "ăâêôơưđĂÂÊÔƠƯĐáàảãạấầẩẫậắằẳẵặéèẻẽẹếềểễệíìỉĩịóòỏõọốồổỗộớờởỡợúùủũụứừửữựýỳỷỹỵ"
@@ -16,7 +15,7 @@ ENGLISH_WORDS = (
 ENGLISH_WORDS_NEEDED = 3
 
 # In a view count: the words for "views", and the marks of millions (triệu, M) and thousands (nghìn, K, N).
-_VIEW_WORDS = "lượt xem|views|view"
+_VIEW_WORDS = r"lượt[ \xA0]xem|views|view"
 _MILLIONS = "tr|m"
 _THOUSANDS = r"ng|k|n(?![\p{L}\p{N}_])"
 
@@ -25,15 +24,20 @@ def title_language(title: ColumnOrName) -> Column:
     """'vi' or 'en' by a title's characters; null for other scripts and, failing Vietnamese, for symbols."""
     title = as_column(title)
     return (
-        F.when(title.rlike(r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}]"), None)
+        F.when(_has_non_ascii(title, r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}"), None)
         .when(has_vietnamese_letter(title), "vi")
-        .when(title.rlike(r"^[\p{IsLatin}\p{N}\p{P}\p{IsWhite_Space}]++\z"), "en")
+        .when(title.rlike(r"^[a-z\p{IsLatin}\p{N}\p{P}\p{IsWhite_Space}]++\z"), "en")
     )
 
 
+def _has_non_ascii(text: Column, characters: str) -> Column:
+    """Whether the text holds one of some non-ASCII characters. ASCII is skipped without the costly test."""
+    return text.rlike(rf"(?=[^\x00-\x7F])[{characters}]")
+
+
 def has_vietnamese_letter(text: Column) -> Column:
     """Whether the text holds one of `VIETNAMESE_LETTERS`."""
-    return text.rlike(rf"[^\x00-\x7F](?<=[{VIETNAMESE_LETTERS}])")
+    return _has_non_ascii(text, VIETNAMESE_LETTERS)
 
 
 def has_english_words(lower_text: Column) -> Column:
@@ -54,23 +58,10 @@ def read_view_count(text: ColumnOrName) -> Column:
     Before a unit a comma is the decimal point; otherwise it separates thousands. The point is moved in the
     digits themselves, so the result is exact.
     """
-
-    def read(words: Column) -> Column:
-        number = F.regexp_extract(words, "[0-9.,]+", 0)
-        decimal = F.translate(number, ",", ".")
-        return (
-            F.when(words.rlike(_MILLIONS), _scaled(decimal, 6))
-            .when(words.rlike(_THOUSANDS), _scaled(decimal, 3))
-            .otherwise(_scaled(F.translate(number, ",", ""), 0))
-        )
-
-    return using(F.regexp_replace(F.translate(F.lower(text), "\xa0", " "), _VIEW_WORDS, ""), read)
-
-
-def _scaled(number: Column, zeros: int) -> Column:
-    def shift(parts: Column) -> Column:
-        whole, fraction = parts[0], F.ifnull(F.get(parts, 1), F.lit(""))
-        readable = (F.array_size(parts) <= 2) & (F.concat(whole, fraction) != "")
-        return F.when(readable, F.concat(F.lit("0"), whole, F.rpad(fraction, zeros, "0")).try_cast("bigint"))
-
-    return using(F.split(number, r"\."), shift)
+    words = F.regexp_replace(F.lower(text), _VIEW_WORDS, "")
+    zeros = F.when(words.rlike(_MILLIONS), 6).when(words.rlike(_THOUSANDS), 3).otherwise(0)
+    comma = F.when(zeros > 0, ".").otherwise("")
+    parts = F.split(F.replace(F.regexp_extract(words, "[0-9.,]+", 0), F.lit(","), comma), r"\.")
+    whole, fraction = F.get(parts, 0), or_default(F.get(parts, 1), "")
+    lead = F.when((F.array_size(parts) <= 2) & (F.concat(whole, fraction) != ""), "0")
+    return F.concat(lead, whole, F.rpad(fraction, zeros, "0")).try_cast("bigint")

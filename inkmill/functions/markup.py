@@ -1,27 +1,18 @@
-"""The two steps of reading a page that need a stack, and so run in Python on Arrow batches.
+"""Giving an HTML page a regular structure, the one step of reading it that needs a stack and so runs in Python.
 
-They only give the page a regular structure. What is selected from it, and what that means, is expressed
-in Spark columns.
+What is selected from the page, and what that means, is expressed in Spark columns: see `pages`.
 """
 
 import functools
 import html
-import json
 import re
-import sys
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DataType, IntegerType
+from pyspark.sql.types import ArrayType, IntegerType
 
+from inkmill.functions.batched import per_text
 from inkmill.sources.schemas import TEXT, TEXTS, record, records
 
-# Tasks carry this module with them, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # `texts` holds what stands between the tags. Elements are in document order, after one for the page itself,
 # so an element's descendants directly follow it. `source` is the content of a script or style element.
 OUTLINE = record(
@@ -93,45 +84,6 @@ def _outline(page: str) -> tuple[list[str], list[tuple]]:
     return texts, elements
 
 
-def _embedded_objects(page: str, marker: str, key: str) -> list[str] | None:
-    _, brace, rest = page.partition(marker)[2].partition("{")
-    script = html.unescape((brace + rest).replace(r"\x3d", "=").replace(r"\x26", "&"))
-    try:
-        pending = [(None, json.JSONDecoder().raw_decode(script)[0])]
-    except (ValueError, RecursionError):
-        return None
-    found = []
-    while pending:
-        name, value = pending.pop()
-        if isinstance(value, list):
-            pending.extend((None, entry) for entry in reversed(value))
-        elif isinstance(value, dict):
-            if name == key:
-                found.append(json.dumps(value))
-            if name != key or key in found[-1]:
-                pending.extend(reversed(value.items()))
-    return found
-
-
-def _per_page(pages: Column, function, result: DataType) -> Column:
-    arrow_type = to_arrow_type(result)
-
-    @F.arrow_udf(result)
-    def read_pages(batch: pa.Array) -> pa.Array:
-        return pa.array([None if page is None else function(page) for page in batch.to_pylist()], arrow_type)
-
-    # The optimizer would otherwise copy the call into later filters and read each page twice.
-    return read_pages.asNondeterministic()(pages)
-
-
 def outline(pages: Column) -> Column:
     """HTML as flat lists of its texts and elements (`OUTLINE`). Any text has an outline, however broken."""
-    return _per_page(pages, _outline, OUTLINE)
-
-
-def embedded_objects(pages: Column, marker: str, key: str) -> Column:
-    """The JSON texts of the objects under `key`, at any depth, in the object that follows `marker`.
-
-    They come in written order. Null if the page has no well-formed object after the marker.
-    """
-    return _per_page(pages, functools.partial(_embedded_objects, marker=marker, key=key), ArrayType(TEXT))
+    return per_text(pages, _outline, OUTLINE)

@@ -1,6 +1,9 @@
 """Testing and cleaning text."""
 
-import string
+import functools
+import operator
+import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,27 +46,33 @@ def trimmed(text: ColumnOrName) -> Column:
 
 def collapsed(text: ColumnOrName) -> Column:
     """The trimmed text with each inner run of Unicode white space made one space."""
-    return F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}+", " "))
+    # A lone plain space, by far the commonest run, isn't matched.
+    return F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}(?:\p{IsWhite_Space}++|(?<! ))", " "))
+
+
+def replaced(text: ColumnOrName, old: str, new: str) -> Column:
+    """The text with every `old` turned into `new`."""
+    return F.replace(text, F.lit(old), F.lit(new))
 
 
 def ascii_only(text: ColumnOrName) -> Column:
-    """Printable ASCII on one line: each CRLF or other character becomes a space. Trimmed; '' for null."""
-    return or_default(F.trim(F.regexp_replace(text, r"\r\n|[^\x20-\x7E]", " ")), "")
+    """Printable ASCII on one line: each CRLF or other character becomes a space, and the ends are trimmed."""
+    return F.trim(F.regexp_replace(replaced(text, "\r\n", " "), "[^ -~]", " "))
 
 
 def without_controls(text: ColumnOrName) -> Column:
     """The text with LF line ends, and a space for each control character other than tab and LF."""
-    return F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), r"[\x00-\x08\x0B-\x1F]", " ")
+    return F.regexp_replace(replaced(replaced(text, "\r\n", "\n"), "\r", "\n"), r"[\x00-\x1F&&[^\t\n]]", " ")
 
 
-def ascii_lower(text: ColumnOrName) -> Column:
-    """The text with A to Z in lower case and every other letter as it was."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+def contains_any(text: Column, parts: Iterable[str]) -> Column:
+    """Whether the text contains one of `parts` exactly."""
+    return functools.reduce(operator.or_, map(text.contains, parts))
 
 
 def contains_any_case(text: ColumnOrName, part: str) -> Column:
     """Whether the text contains `part`, ignoring the case of ASCII letters."""
-    return F.contains(ascii_lower(text), ascii_lower(F.lit(part)))
+    return as_column(text).rlike("(?i)" + re.escape(part))
 
 
 def is_digits(text: ColumnOrName, at_most: int | None = None) -> Column:

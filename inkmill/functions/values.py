@@ -3,18 +3,19 @@
 Times are TIMESTAMP_NTZ values in UTC. Nothing here depends on the session's time zone or ANSI mode.
 """
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from inkmill.functions.text import ColumnOrName, as_column, is_digits
+from inkmill.functions.text import ColumnOrName, as_column, is_digits, replaced
 
-_NUMBER = r"^-?[0-9]{1,15}(?:\.[0-9]+)?\z"
-_TIME = (
-    r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"(?:T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?(?:Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])?)?\z"
-)
+_FRACTION = r"(?:\z|\.\d++\z)"
+_NUMBER = r"^-?\d{1,15}+" + _FRACTION
+_EPOCH_SECONDS = r"^(?!\d{16})0*+[1-9]\d{0,9}+" + _FRACTION
+_ZONE = r"(?:\+00:00|Z|[+-](?:[01]\d|2[0-3]):[0-5]\d|)"
+_CLOCK_TIME = r"^(?!0000)\d\d\d\d-\d\d-\d\d(?:\z|T\d\d:\d\d:\d\d(?:|\.\d{1,6})(?=" + _ZONE + r"\z))"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_LAST_EPOCH_SECOND = 9_999_999_999
 
 
 def read_integer(text: ColumnOrName) -> Column:
@@ -36,25 +37,25 @@ def read_score(text: ColumnOrName) -> Column:
 
 def read_time(text: ColumnOrName) -> Column:
     """An ISO 8601 date, or date and time with an optional fraction and offset. No offset means UTC."""
-    text = as_column(text)
-    offset = F.substring(text, -6, 6)
-    has_offset = offset.like("+__:__") | offset.like("-__:__")
-    local = F.substring(text, 1, F.length(text) - 6).try_cast("timestamp_ntz")
-    # Nearly all offsets are zero, and those needn't be parsed.
-    shifted = F.when(offset == "+00:00", local).when(has_offset, local - offset.try_cast("interval hour to minute"))
-    return F.when(text.rlike(_TIME), shifted.otherwise(text.try_cast("timestamp_ntz")))
+    # Kept short: a table has several times, and the JVM doesn't compile generated methods above 8 KB.
+    clock, end = F.regexp_substr(text, F.lit(_CLOCK_TIME)), F.substring(text, -6, 6)
+    offset = F.when(end.rlike("^[+-](?!00:00)..:"), end.try_cast("interval hour to minute"))
+    return clock.try_cast("timestamp_ntz") - offset.otherwise(F.expr("INTERVAL '0' MINUTE"))
 
 
 def read_epoch(text: ColumnOrName) -> Column:
-    """A time given as seconds since 1970, without its fraction. Zero marks a missing time."""
-    seconds = read_integer(text)
-    in_range = F.when(seconds.between(1, _LAST_EPOCH_SECOND), seconds)
-    return F.expr(_EPOCH) + in_range * F.expr("INTERVAL '1' SECOND")
+    """A time given as 1 to 9999999999 seconds since 1970, without its fraction. Zero marks a missing time."""
+    text = as_column(text)
+    seconds = F.when(text.rlike(_EPOCH_SECONDS), F.substring_index(text, ".", 1).try_cast("bigint"))
+    return F.expr(_EPOCH) + seconds * F.expr("INTERVAL '1' SECOND")
 
 
 def utc(moment: str) -> Column:
-    """A constant time, written as `read_time` reads it."""
-    return read_time(F.lit(moment))
+    """A constant time from its ISO text. No offset means UTC; other text raises a ValueError."""
+    time = datetime.datetime.fromisoformat(moment)
+    if time.tzinfo:
+        time = time.astimezone(datetime.UTC).replace(tzinfo=None)
+    return F.expr(f"TIMESTAMP_NTZ '{time}'")
 
 
 def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
@@ -69,7 +70,7 @@ def epoch_seconds(time: ColumnOrName) -> Column:
 
 def iso_text(time: ColumnOrName) -> Column:
     """A time in the form that `read_time` reads."""
-    return F.translate(as_column(time).cast("string"), " ", "T")
+    return replaced(as_column(time).cast("string"), " ", "T")
 
 
 def seconds_text(time: ColumnOrName) -> Column:

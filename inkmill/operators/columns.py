@@ -1,4 +1,4 @@
-"""Shorthands for naming result columns and for the few rows that a job declares itself."""
+"""Shorthands for naming and filtering on computed columns, and for the few rows a job declares itself."""
 
 from collections.abc import Sequence
 
@@ -18,6 +18,14 @@ def project(rows: DataFrame, /, *kept: ColumnOrName, **computed: ColumnOrName) -
     return rows.select(*kept, *named(**computed))
 
 
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """`rows.where(condition)` for a condition on columns that are costly to compute.
+
+    The optimizer would move a plain filter below those columns and compute them again for it.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.lit([True])))).drop("_kept")
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A handful of rows held in the plan. Unlike `createDataFrame`, reading them starts no Python worker."""
     structs = F.array(*(F.struct(*map(F.lit, row)) for row in rows))

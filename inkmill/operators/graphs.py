@@ -95,16 +95,17 @@ def page_rank(links: DataFrame, damping: float = 0.85, iterations: int = 20) ->
     Nodes without links spread their score over all nodes. That is whatever didn't travel along a link, so
     one sum, taken while an iteration is saved, accounts for it.
     """
-    links = checkpoint(links.where("size(targets) > 0"))
+    # Cached by node, so that an iteration shuffles scores but not links.
+    links = checkpoint(links.where("size(targets) > 0")).repartition("node").persist()
     ends = project(links, node=F.explode("targets"), incoming=F.lit(1)).union(links.selectExpr("node", "0"))
-    nodes, node_count = checkpoint_measuring(ends.groupBy("node").agg(F.sum("incoming").alias("incoming")), F.count("*"))
-
-    received, base = project(nodes, "node", received=F.lit(0.0)), 1 / max(node_count, 1)
-    from_links = or_default("received", 0.0) * damping
-    for _ in range(iterations):
-        senders = links.join(received.hint("shuffle_hash"), "node", "left")
-        shares = project(senders, "targets", share=(from_links + base) / F.array_size("targets"))
-        arriving = project(shares, "share", node=F.explode("targets")).groupBy("node").agg(F.sum("share").alias("received"))
-        received, travelled = checkpoint_measuring(arriving, or_default(F.sum("received"), 0.0))
-        base = (1 - damping * travelled) / max(node_count, 1)
+    nodes, count = checkpoint_measuring(ends.groupBy("node").agg(F.sum("incoming").alias("incoming")), F.count("*"))
+
+    received, base = project(nodes, "node", received=F.lit(0.0)), 1 / max(count, 1)
+    from_links, total = or_default("received", 0.0) * damping, F.sum("received")
+    for _ in range(iterations if count else 0):
+        senders = links.join(received.hint("shuffle_hash"), "node", "left").withColumn("score", from_links + base)
+        shares = senders.selectExpr("explode(targets) AS node", "score / size(targets) AS received")
+        received, travelled = checkpoint_measuring(shares.groupBy("node").agg(total.alias("received")), total)
+        base = (1 - damping * travelled) / count
+    links.unpersist()
     return project(nodes.join(received, "node", "left"), "node", "incoming", score=from_links + base)

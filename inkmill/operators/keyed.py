@@ -1,7 +1,7 @@
 """Choosing and matching rows by key, without sending all rows of a hot key to one task."""
 
 import functools
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,21 +18,25 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, frames)
 
 
-def _extreme(rows: DataFrame, key: Names, order: Names, choose: Callable[..., Column]) -> DataFrame:
+def _struct(names: Iterable[str]) -> str:
+    return "struct(" + ", ".join(f"`{name}`" for name in names) + ")"
+
+
+def _extreme(rows: DataFrame, key: Names, order: Names, choose: str) -> DataFrame:
     key = _names(key)
-    others = F.struct(*(name for name in rows.columns if name not in key))
-    chosen = rows.groupBy(*key).agg(choose(others, F.struct(*_names(order))).alias("_row"))
+    others = (name for name in rows.columns if name not in key)
+    chosen = rows.groupBy(*key).agg(F.expr(f"{choose}({_struct(others)}, {_struct(_names(order))}) AS _row"))
     return chosen.selectExpr(*(f"`{name}`" if name in key else f"_row.`{name}`" for name in rows.columns))
 
 
 def latest(rows: DataFrame, key: Names, order: Names) -> DataFrame:
     """Each key's last row by `order`. Tasks shuffle one candidate per key, so select the columns first."""
-    return _extreme(rows, key, order, F.max_by)
+    return _extreme(rows, key, order, "max_by")
 
 
 def earliest(rows: DataFrame, key: Names, order: Names) -> DataFrame:
     """Each key's first row by `order`; see `latest`."""
-    return _extreme(rows, key, order, F.min_by)
+    return _extreme(rows, key, order, "min_by")
 
 
 def top_per_group(rows: DataFrame, key: Names, order: Sequence[Column | str], count: int) -> DataFrame:
@@ -52,7 +56,7 @@ def lookup(rows: DataFrame, by_key: DataFrame, key: Names, how: str = "left") ->
     doesn't. Joining on the key's hash as well gives the aggregate a shuffle of its own.
     """
     key = _names(key)
-    key_hash = F.xxhash64(*(F.col(name).cast("string") for name in key))
+    key_hash = F.expr("xxhash64(" + ", ".join(f"string(`{name}`)" for name in key) + ")")
     left, right = rows.withColumn("_key_hash", key_hash), by_key.withColumn("_key_hash", key_hash)
     joined = left.join(right, [*key, "_key_hash"], how)
     added = (name for name in joined.columns if name not in left.columns)

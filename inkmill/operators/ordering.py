@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkmill.functions.text import ColumnOrName, as_column, or_default
-from inkmill.session import checkpoint
+from inkmill.operators.columns import project
+from inkmill.session import checkpoint_measuring
 
 
 def in_sequence(
@@ -21,30 +22,34 @@ def in_sequence(
     windows run inside a slice, and a group that spans slices is told what its earlier slices hold.
     """
     # Range bounds come from a sample, so the slices are fixed before they are read twice.
-    sliced = checkpoint(rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id()))
-    piece = [*key, "_slice"]
-    values = F.struct(*(previous or order))
-
+    sliced, last_slice = checkpoint_measuring(
+        rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id()), F.max("_slice")
+    )
+    inside, values = Window.partitionBy(*key, "_slice").orderBy(*order), F.struct(*(previous or order))
+    position, before = F.row_number().over(inside).cast("bigint"), F.lag(values).over(inside)
+    if last_slice:
+        # At most one group continues into each slice, so the broadcast has fewer rows than there are slices.
+        sliced = sliced.join(F.broadcast(_continuations(sliced, key, order, values)), [*key, "_slice"], "left")
+        position, before = position + or_default("_rows_before", 0), F.ifnull(before, "_row_before")
+    added = {"position": position, "previous": before} if previous else {"position": position}
+    return project(sliced, *rows.columns, **added)
+
+
+def _continuations(sliced: DataFrame, key: Sequence[str], order: Sequence[str], values: Column) -> DataFrame:
+    """For each group and slice but the group's first: its rows in earlier slices, and the last one's `values`."""
     across = Window.partitionBy(*key).orderBy("_slice")
-    continued = (
-        sliced.groupBy(*piece)
+    return (
+        sliced.groupBy(*key, "_slice")
         .agg(F.count("*").alias("_rows"), F.max_by(values, F.struct(*order)).alias("_last"))
         .select(
-            *piece,
+            *key,
+            "_slice",
             F.sum("_rows").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_rows_before"),
             F.lag("_last").over(across).alias("_row_before"),
         )
         .where("_rows_before IS NOT NULL")
     )
 
-    inside = Window.partitionBy(*piece).orderBy(*order)
-    added = {"position": or_default("_rows_before", 0) + F.row_number().over(inside)}
-    if previous:
-        added["previous"] = F.coalesce(F.lag(values).over(inside), "_row_before")
-    # At most one group continues into each slice, so the broadcast has fewer rows than there are slices.
-    joined = sliced.join(F.broadcast(continued), piece, "left")
-    return joined.select(*rows.columns, *(column.alias(name) for name, column in added.items()))
-
 
 def batch_number(position: ColumnOrName, size: int) -> Column:
     """The batch, from 1, that a position from 1 falls into."""

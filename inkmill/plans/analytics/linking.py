@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmill.functions.links import site_of
-from inkmill.functions.text import ascii_lower, present
+from inkmill.functions.text import present
 from inkmill.jobs import job
 from inkmill.operators.similarity import similar_pairs
 from inkmill.plans.documents import current_works
@@ -16,7 +16,7 @@ SHORTEST_TITLE = 3
 
 def comparable_title(title: Column | str) -> Column:
     """A title as lower-case ASCII words and numbers with single spaces between them."""
-    return F.trim(F.regexp_replace(ascii_lower(title), "[^a-z0-9]+", " "))
+    return F.lower(F.trim(F.regexp_replace(title, "[^A-Za-z0-9]+", " ")))
 
 
 def link_candidates(manga_docs: DataFrame, source_records: DataFrame, threshold: float) -> DataFrame:

@@ -37,10 +37,6 @@ def _terms(terms: Column) -> Column:
     return F.array_append(F.ifnull(terms, F.array().cast("array<string>")), "")
 
 
-def _save(model: PipelineModel, store: Store, name: str) -> None:
-    model.write().overwrite().save(store.path(name))
-
-
 def tagged_works(manga_docs: DataFrame) -> DataFrame:
     """Each work with its tag ids as `terms` and its `actual` demographic, if it has one."""
     tags = F.array_distinct(F.filter("attributes.tags.id", lambda tag: tag != ""))
@@ -80,7 +76,7 @@ def demographic_prediction(spark: SparkSession, data_dir: str, store_dir: str |
         baseline_accuracy=F.avg((F.col("actual") == commonest).cast("int")),
     )
     _, quality = run_together(
-        spark, partial(_save, model, store, DEMOGRAPHIC_MODEL), predictions.where("split = 'test'").agg(*accuracy).first
+        spark, partial(store.publish, DEMOGRAPHIC_MODEL, model.save), predictions.where("split = 'test'").agg(*accuracy).first
     )
     store.report("demographic_prediction", quality.asDict())
     return predictions
@@ -89,7 +85,7 @@ def demographic_prediction(spark: SparkSession, data_dir: str, store_dir: str |
 @job
 def fill_demographics(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
     """Predict the demographic of the works that have none, with the model saved in the store."""
-    model = PipelineModel.load(Store(spark, store_dir).path(DEMOGRAPHIC_MODEL))
+    model = PipelineModel.load(Store(spark, store_dir).published(DEMOGRAPHIC_MODEL))
     works = tagged_works(read(spark, data_dir, "manga_docs")).where("actual IS NULL")
     return predict_demographics(model, works).select("manga_id", "predicted")
 
@@ -138,7 +134,7 @@ def review_score_prediction(spark: SparkSession, data_dir: str, store_dir: str |
     predictions = predict_scores(model, asked).select(*columns, "predicted")
     errors = named(held_out=F.count("*"), rmse=rmse(F.col("predicted")), baseline_rmse=rmse(F.lit(mean)))
     _, quality = run_together(
-        spark, partial(_save, model, store, REVIEW_SCORE_MODEL), predictions.where("split = 'test'").agg(*errors).first
+        spark, partial(store.publish, REVIEW_SCORE_MODEL, model.save), predictions.where("split = 'test'").agg(*errors).first
     )
     store.report("review_score_prediction", quality.asDict())
     return predictions
@@ -152,6 +148,6 @@ def rmse(predicted: Column) -> Column:
 @job
 def fill_review_scores(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
     """Predict the score of the reviews that have none, with the model saved in the store."""
-    model = PipelineModel.load(Store(spark, store_dir).path(REVIEW_SCORE_MODEL))
+    model = PipelineModel.load(Store(spark, store_dir).published(REVIEW_SCORE_MODEL))
     reviews = worded_reviews(read(spark, data_dir, "source_records")).where("actual IS NULL")
     return predict_scores(model, reviews).select("record_key", "position", "predicted")

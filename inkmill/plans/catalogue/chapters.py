@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from inkmill.functions.lists import entry_count, joined
 from inkmill.functions.text import if_present, or_default
 from inkmill.jobs import job
 from inkmill.operators.columns import named, project
@@ -61,11 +62,12 @@ def table_of_contents(chapters: DataFrame) -> DataFrame:
         language=or_default(if_present("translated_language"), "none"),
         volume=or_default(if_present("volume"), "none"),
         chapter=or_default(if_present("chapter"), "none"),
-    ).distinct()
+    )
+    ids = F.collect_set("chapter_id")
     entries = uploads.groupBy(*volume, "chapter").agg(
-        *named(uploads=F.count("*"), chapter_ids=F.array_join(F.sort_array(F.collect_list("chapter_id")), ","))
+        *named(uploads=entry_count(ids), chapter_ids=joined(F.sort_array(ids), ","))
     )
-    return lookup(entries, uploads.groupBy(*volume).agg(F.count("*").alias("volume_uploads")), volume)
+    return lookup(entries, entries.groupBy(*volume).agg(F.sum("uploads").alias("volume_uploads")), volume)
 
 
 def page_images(chapters: DataFrame, fetch_log: DataFrame, quality: str = "data") -> DataFrame:

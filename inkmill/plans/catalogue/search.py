@@ -6,6 +6,8 @@ texts, and `*_since` includes the time itself.
 """
 
 import datetime
+import functools
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,14 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkmill.functions.links import cover_url
-from inkmill.functions.text import contains_any_case, or_default, present
-from inkmill.functions.values import read_integer, read_time, utc
+from inkmill.functions.text import ColumnOrName, as_column, contains_any_case, or_default, present
+from inkmill.functions.values import utc
 from inkmill.jobs import job
 from inkmill.operators.columns import project
 from inkmill.operators.keyed import latest, lookup
-from inkmill.plans.documents import CREDIT_TYPES, current_entities, current_works, is_valid, related_ids
+from inkmill.plans.documents import CREDIT_TYPES, current_entities, is_valid, related_ids
 from inkmill.plans.warehouse.bridges import work_tags
-from inkmill.plans.warehouse.dimensions import flatten_covers
+from inkmill.plans.warehouse.dimensions import flatten_covers, flatten_works
 from inkmill.plans.warehouse.facts import flatten_chapters
 from inkmill.sources.collections import read
 
@@ -36,6 +38,11 @@ class Search:
     limit: int = 10
     ids: Sequence[str] = ()
 
+    @property
+    def order_columns(self) -> list[str]:
+        """The columns that `order` needs."""
+        return [name.lstrip("-") for name in self.order]
+
 
 @dataclass(frozen=True)
 class WorkSearch(Search):
@@ -96,22 +103,38 @@ class CoverSearch(Search):
     work_statuses: Sequence[str] = ()
 
 
-def _among(rows: DataFrame, **accepted: Sequence) -> DataFrame:
-    """The rows that have an accepted value in each column (or list) for which any are given."""
-    types = dict(rows.dtypes)
-    for name, values in accepted.items():
-        if values and types[name].startswith("array"):
-            rows = rows.where(F.arrays_overlap(name, F.lit(list(values))))
-        elif values:
-            rows = rows.where(F.col(name).isin(*values))
-    return rows
+def _one_of(value: ColumnOrName, accepted: Sequence) -> Column | None:
+    return as_column(value).isin(*accepted) if accepted else None
+
+
+def _related_to(kind: str, ids: Sequence[str]) -> Column | None:
+    return F.arrays_overlap(related_ids("relationships", kind), F.lit(list(ids))) if ids else None
+
 
+def _since(time: str, earliest: str | None) -> Column | None:
+    return F.col(time) >= utc(earliest) if earliest else None
+
+
+def _current_hits(
+    documents: DataFrame, id_column: str, filters: Sequence[Column | None], shown: Sequence[str]
+) -> DataFrame:
+    """The ids whose most recent document passes the filters that are set, with its `shown` columns.
 
-def _since(rows: DataFrame, **times: str | None) -> DataFrame:
-    for name, time in times.items():
-        if time:
-            rows = rows.where(F.col(name) >= utc(time))
-    return rows
+    Every document is judged where it is read, so one that fails adds only its two keys to the shuffle.
+    """
+    passes = functools.reduce(operator.and_, (test for test in filters if test is not None), F.lit(True))
+    fields = F.struct(*(name for name in dict.fromkeys(["doc_id", *shown]) if name != id_column))
+    judged = project(documents, id_column, "doc_id", hit=F.when(passes, fields))
+    return latest(judged, id_column, "doc_id").where("hit IS NOT NULL").select(id_column, "hit.*")
+
+
+def _in_works(hits: DataFrame, manga_docs: DataFrame, **accepted: Sequence[str]) -> DataFrame:
+    """The hits whose work has accepted values in the given columns of the work dimension."""
+    if not any(accepted.values()):
+        return hits
+    filters = [_one_of(name, values) for name, values in accepted.items()]
+    works = _current_hits(flatten_works(manga_docs.where(is_valid("manga_docs"))), "manga_id", filters, [])
+    return lookup(hits, works, "manga_id", "left_semi")
 
 
 def _having(rows: DataFrame, key: str, witnesses: DataFrame, wanted: bool = True) -> DataFrame:
@@ -119,15 +142,17 @@ def _having(rows: DataFrame, key: str, witnesses: DataFrame, wanted: bool = True
     return lookup(rows, witnesses.select(key).distinct(), key, "left_semi" if wanted else "left_anti")
 
 
-def _page(hits: DataFrame, search: Search, id_column: str) -> DataFrame:
+def _page(hits: DataFrame, search: Search, id_column: str, shown: Sequence[str]) -> DataFrame:
     """The requested page with each hit's `position`. Tasks keep only their best hits; nothing is fully sorted."""
     order = [
         F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name)
         for name in (*search.order, id_column)
     ]
-    ranked = _among(hits, **{id_column: search.ids}).orderBy(*order)
-    page = ranked.offset(search.offset).limit(min(search.limit, MAX_PAGE_SIZE))
-    return page.withColumn("position", F.row_number().over(Window.orderBy(*order)) + search.offset)
+    if search.ids:
+        hits = hits.where(_one_of(id_column, search.ids))
+    page = hits.orderBy(*order).offset(search.offset).limit(min(search.limit, MAX_PAGE_SIZE))
+    position = F.row_number().over(Window.orderBy(*order)) + search.offset
+    return page.select(position.alias("position"), id_column, *shown)
 
 
 def _has_title(part: str) -> Column:
@@ -141,30 +166,21 @@ def search_works(
     manga_docs: DataFrame, chapter_docs: DataFrame, tag_docs: DataFrame, search: WorkSearch
 ) -> DataFrame:
     """A page of works, judged by their current documents. Other collections are read only if a filter asks."""
-    works = current_works(
-        manga_docs,
-        title_en="attributes.title.en",
-        title_matches=_has_title(search.title) if search.title else F.lit(True),
-        authors=related_ids("relationships", "author"),
-        artists=related_ids("relationships", "artist"),
-        year=read_integer("attributes.year"),
-        status="attributes.status",
-        original_language="attributes.originalLanguage",
-        demographic="attributes.publicationDemographic",
-        content_rating="attributes.contentRating",
-        created_at=read_time("attributes.createdAt"),
-        updated_at=read_time("attributes.updatedAt"),
-    )
-    hits = _among(
-        _since(works.where("title_matches"), created_at=search.created_since, updated_at=search.updated_since),
-        authors=search.authors,
-        artists=search.artists,
-        year=search.years,
-        status=search.statuses,
-        original_language=search.original_languages,
-        demographic=search.demographics,
-        content_rating=search.content_ratings,
-    )
+    filters = [
+        _has_title(search.title) if search.title else None,
+        _related_to("author", search.authors),
+        _related_to("artist", search.artists),
+        _one_of("year", search.years),
+        _one_of("status", search.statuses),
+        _one_of("original_language", search.original_languages),
+        _one_of("demographic", search.demographics),
+        _one_of("content_rating", search.content_ratings),
+        _since("created_at", search.created_since),
+        _since("updated_at", search.updated_since),
+    ]
+    shown = ["title_en", "status", "year", "created_at"]
+    documents = flatten_works(manga_docs.where(is_valid("manga_docs")), "attributes", "relationships")
+    hits = _current_hits(documents, "manga_id", filters, shown + search.order_columns)
 
     def tagged(*tags: str) -> DataFrame:
         meant = tag_docs.where(F.col("_id").isin(*tags) | F.col("attributes.name.en").isin(*tags))
@@ -182,40 +198,39 @@ def search_works(
     if search.has_unavailable_chapters is not None:
         hits = _having(hits, "manga_id", chapters.where(unavailable), search.has_unavailable_chapters)
     if search.group:
-        by_group = F.array_contains(related_ids("relationships", "scanlation_group"), search.group)
-        hits = _having(hits, "manga_id", chapters.where(by_group))
-    return _page(hits.drop("title_matches"), search, "manga_id")
+        hits = _having(hits, "manga_id", chapters.where(_related_to("scanlation_group", [search.group])))
+    return _page(hits, search, "manga_id", shown)
 
 
 def search_chapters(chapter_docs: DataFrame, manga_docs: DataFrame, search: ChapterSearch) -> DataFrame:
     """A page of chapters, each judged by its most recently stored document."""
-    documents = chapter_docs.withColumn("groups", related_ids("relationships", "scanlation_group"))
-    hits = _among(
-        latest(flatten_chapters(documents, "groups"), "chapter_id", "doc_id"),
-        manga_id=search.works,
-        groups=search.groups,
-        translated_language=search.languages,
-    )
-    hits = _since(
-        hits, created_at=search.created_since, updated_at=search.updated_since, publish_at=search.published_since
-    )
+
+    def unless(included: bool, left_out: Column) -> Column | None:
+        return None if included else ~or_default(left_out, False)
 
     now = utc(search.now or datetime.datetime.now(datetime.UTC).isoformat())
-    for included, left_out in (
-        (search.include_future_updates, F.col("updated_at") > now),
-        (search.include_future, F.col("publish_at") > now),
-        (search.include_empty, F.col("pages") == 0),
-        (search.include_external, present("external_url")),
-        (search.include_unavailable, F.col("is_unavailable")),
-    ):
-        if not included:
-            hits = hits.where(~or_default(left_out, False))
-
-    if search.original_languages or search.content_ratings:
-        works = current_works(manga_docs, language="attributes.originalLanguage", rating="attributes.contentRating")
-        works = _among(works, language=search.original_languages, rating=search.content_ratings)
-        hits = _having(hits, "manga_id", works)
-    return _page(hits, search, "chapter_id")
+    filters = [
+        _one_of("manga_id", search.works),
+        _one_of("translated_language", search.languages),
+        _related_to("scanlation_group", search.groups),
+        _since("created_at", search.created_since),
+        _since("updated_at", search.updated_since),
+        _since("publish_at", search.published_since),
+        unless(search.include_future_updates, F.col("updated_at") > now),
+        unless(search.include_future, F.col("publish_at") > now),
+        unless(search.include_empty, F.col("pages") == 0),
+        unless(search.include_external, present("external_url")),
+        unless(search.include_unavailable, F.col("is_unavailable")),
+    ]
+    shown = ["manga_id", "chapter", "translated_language", "publish_at", "pages"]
+    documents = flatten_chapters(chapter_docs, "relationships")
+    hits = _in_works(
+        _current_hits(documents, "chapter_id", filters, shown + search.order_columns),
+        manga_docs,
+        original_language=search.original_languages,
+        content_rating=search.content_ratings,
+    )
+    return _page(hits, search, "chapter_id", shown)
 
 
 def search_creators(creator_docs: DataFrame, manga_docs: DataFrame, search: CreatorSearch) -> DataFrame:
@@ -223,28 +238,27 @@ def search_creators(creator_docs: DataFrame, manga_docs: DataFrame, search: Crea
     hits = current_entities(creator_docs, "creator_id", name="data.attributes.name")
     if search.name:
         hits = hits.where(contains_any_case("name", search.name))
-    page = _page(hits, search, "creator_id")
-    credits = project(
-        manga_docs.where(is_valid("manga_docs")), "id", creator_id=F.explode(related_ids("relationships", *CREDIT_TYPES))
-    )
-    # A page has at most MAX_PAGE_SIZE rows, and only their credits are shuffled.
+    page = _page(hits, search, "creator_id", ["name"])
+    credited = F.explode(related_ids("relationships", *CREDIT_TYPES))
+    credits = project(manga_docs.where(is_valid("manga_docs")), "id", creator_id=credited)
+    # A page has at most MAX_PAGE_SIZE rows, and so have its counts. Only their credits are shuffled.
     on_page = credits.join(F.broadcast(page), "creator_id", "left_semi")
     counts = on_page.groupBy("creator_id").agg(F.count_distinct("id").alias("works"))
-    return page.join(F.broadcast(counts), "creator_id", "left").fillna(0, ["works"])
+    return project(page.join(F.broadcast(counts), "creator_id", "left"), *page.columns, works=or_default("works", 0))
 
 
 def search_covers(cover_docs: DataFrame, manga_docs: DataFrame, search: CoverSearch) -> DataFrame:
-    """A page of covers, each judged by its most recently stored document, with its `cover_url`."""
-    hits = _among(
-        latest(flatten_covers(cover_docs.where(is_valid("cover_docs"))), "cover_id", "doc_id"),
-        manga_id=search.works,
-        uploader_id=search.uploaders,
-        locale=search.locales,
-    )
-    if search.work_statuses:
-        works = _among(current_works(manga_docs, "attributes.status"), status=search.work_statuses)
-        hits = _having(hits, "manga_id", works)
-    return _page(hits, search, "cover_id").withColumn("cover_url", cover_url("manga_id", "file_name"))
+    """A page of covers, each judged by its most recently stored document, with the address of its image."""
+    filters = [
+        _one_of("manga_id", search.works),
+        _one_of("uploader_id", search.uploaders),
+        _one_of("locale", search.locales),
+    ]
+    shown = ["manga_id", "locale", "volume", "created_at", "cover_url"]
+    documents = flatten_covers(cover_docs.where(is_valid("cover_docs")))
+    documents = documents.withColumn("cover_url", cover_url("manga_id", "file_name"))
+    hits = _current_hits(documents, "cover_id", filters, shown + search.order_columns)
+    return _page(_in_works(hits, manga_docs, status=search.work_statuses), search, "cover_id", shown)
 
 
 # The searches that the jobs run unless they are given another.
@@ -275,26 +289,22 @@ DEFAULT_COVER_SEARCH = CoverSearch(locales=("ja", "ko"), work_statuses=("ongoing
 @job
 def catalogue_search(spark: SparkSession, data_dir: str, *, search: WorkSearch = DEFAULT_WORK_SEARCH) -> DataFrame:
     """Search works by title, people, tags, status, language, rating, time and chapters; sorted and paged."""
-    collections = (read(spark, data_dir, name) for name in ("manga_docs", "chapter_docs", "tag_docs"))
-    return search_works(*collections, search).select("position", "manga_id", "title_en", "status", "year", "created_at")
+    return search_works(*(read(spark, data_dir, name) for name in ("manga_docs", "chapter_docs", "tag_docs")), search)
 
 
 @job
 def chapter_search(spark: SparkSession, data_dir: str, *, search: ChapterSearch = DEFAULT_CHAPTER_SEARCH) -> DataFrame:
     """Search chapters; future, empty, external and unavailable ones are left out unless asked for."""
-    hits = search_chapters(read(spark, data_dir, "chapter_docs"), read(spark, data_dir, "manga_docs"), search)
-    return hits.select("position", "chapter_id", "manga_id", "chapter", "translated_language", "publish_at", "pages")
+    return search_chapters(read(spark, data_dir, "chapter_docs"), read(spark, data_dir, "manga_docs"), search)
 
 
 @job
 def creator_search(spark: SparkSession, data_dir: str, *, search: CreatorSearch = DEFAULT_CREATOR_SEARCH) -> DataFrame:
     """Search creators by name, with the number of works that credit each."""
-    hits = search_creators(read(spark, data_dir, "creator_docs"), read(spark, data_dir, "manga_docs"), search)
-    return hits.select("position", "creator_id", "name", "works")
+    return search_creators(read(spark, data_dir, "creator_docs"), read(spark, data_dir, "manga_docs"), search)
 
 
 @job
 def cover_search(spark: SparkSession, data_dir: str, *, search: CoverSearch = DEFAULT_COVER_SEARCH) -> DataFrame:
     """Search covers by work, uploader and locale, with the address of each image."""
-    hits = search_covers(read(spark, data_dir, "cover_docs"), read(spark, data_dir, "manga_docs"), search)
-    return hits.select("position", "cover_id", "manga_id", "locale", "volume", "created_at", "cover_url")
+    return search_covers(read(spark, data_dir, "cover_docs"), read(spark, data_dir, "manga_docs"), search)

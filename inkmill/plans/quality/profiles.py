@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
-from inkmill.functions.text import present
+from inkmill.functions.text import if_present, or_default
 from inkmill.functions.values import read_epoch, read_integer, read_number, read_time
 from inkmill.jobs import job
 from inkmill.operators.columns import named, project
@@ -87,21 +87,29 @@ def _linked_ids() -> dict[str, dict[str, Column]]:
 
 def readability(documents: DataFrame, collection: str) -> DataFrame:
     """One row per typed field of a collection, all counted in one pass."""
-    profiles = []
-    for path, (expected, reader) in TYPED_FIELDS[collection].items():
-        missing, readable = ~present(path), reader(path).isNotNull()
-        unreadable = ~missing & ~readable
-        profile = named(
+    fields = {path.rpartition(".")[2]: (path, *kind) for path, kind in TYPED_FIELDS[collection].items()}
+    # Readable values become null and missing ones '', so that nearly all documents fall into a few groups.
+    faults = {name: F.when(reader(path).isNull(), or_default(path, "")) for name, (path, _, reader) in fields.items()}
+    patterns = documents.groupBy(*named(**faults)).count()
+
+    def documents_with(condition: Column) -> Column:
+        return or_default(F.sum(F.when(condition, F.col("count"))), 0)
+
+    def profile(name: str, expected: str) -> Column:
+        fault = F.col(name)
+        figures = named(
             collection=F.lit(collection),
-            field=F.lit(path.rpartition(".")[2]),
+            field=F.lit(name),
             expected=F.lit(expected),
-            missing=F.count_if(missing),
-            readable=F.count_if(readable),
-            unreadable=F.count_if(unreadable),
-            example=F.min(F.when(unreadable, F.col(path))),
+            missing=documents_with(fault == ""),
+            readable=documents_with(fault.isNull()),
+            unreadable=documents_with(fault != ""),
+            example=F.min(if_present(fault)),
         )
-        profiles.append(F.struct(*profile))
-    return documents.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+        return F.struct(*figures)
+
+    profiles = F.array(*(profile(name, expected) for name, (_, expected, _) in fields.items()))
+    return patterns.agg(profiles.alias("profiles")).select(F.inline("profiles"))
 
 
 @job

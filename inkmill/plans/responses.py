@@ -14,6 +14,7 @@ from inkmill.functions.json_text import read_json
 from inkmill.functions.links import record_key, work_url
 from inkmill.functions.lists import computed_once
 from inkmill.functions.markup import outline
+from inkmill.functions.text import contains_any, or_default
 from inkmill.operators.columns import project
 from inkmill.operators.keyed import count_by
 from inkmill.operators.nested import unnest
@@ -43,10 +44,7 @@ def has_content() -> Column:
 
 def is_blocked() -> Column:
     """Whether an entry was refused or answered with a challenge page."""
-    body, blocked = F.lower("body"), F.col("http_code") == 403
-    for phrase in CHALLENGE_PHRASES:
-        blocked |= body.contains(phrase)
-    return blocked.eqNullSafe(True)
+    return or_default((F.col("http_code") == 403) | contains_any(F.lower("body"), CHALLENGE_PHRASES), False)
 
 
 def with_outline(responses: DataFrame, wanted: Column | bool = True) -> DataFrame:

@@ -133,9 +133,8 @@ def multi_source_collect(
         entries = _slice_of_works(entries, skip, limit)
 
     new = earliest(entries.where(is_successful()), "_id", RECORD_ORDER)
-    for table in tables.values():
-        new = table.absent(new)
-    new = checkpoint(new)
+    stored = [table.read() for table in tables.values() if table.exists()]
+    new = checkpoint(new.join(union_all(stored), "_id", "left_anti") if stored else new)
     attempts = project(entries, "record_id", "source", successful=is_successful()).distinct()
     tallies, inserted, *_ = run_together(
         spark,

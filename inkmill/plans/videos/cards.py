@@ -1,75 +1,37 @@
 """The video cards on stored search pages, and which of them count as sightings of a video."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
-from inkmill.functions.json_text import read_json, scalar_text
 from inkmill.functions.language import read_view_count, title_language
-from inkmill.functions.lists import computed_once, distinct_by, joined
-from inkmill.functions.markup import embedded_objects
-from inkmill.functions.text import if_present, or_default
+from inkmill.functions.lists import distinct_by
+from inkmill.functions.result_cards import result_cards
+from inkmill.functions.text import contains_any, or_default
 from inkmill.jobs import job
-from inkmill.operators.columns import named, project
+from inkmill.operators.columns import project, where_computed
 from inkmill.operators.nested import unnest
 from inkmill.sources.collections import read
-from inkmill.sources.schemas import TEXT, record, records
 
 SEARCH_ORDER = ("fetched_at", "search_id")
 MIN_VIEWS = 1000
 OUTCOMES = ("parsed", "failed", "captcha", "unparsable")
 
-# The script variable that holds the results, the key of a card in them, and the texts of captcha pages.
-RESULTS_MARKER = "ytInitialData"
-CARD_KEY = "videoRenderer"
+# The texts by which the video site's captcha pages are known.
 CAPTCHA_PHRASES = ("Our systems have detected unusual traffic", "verify you are human")
 
-_LABEL = record(simpleText=TEXT, runs=VariantType())
-CARD = record(
-    videoId=TEXT,
-    title=record(runs=VariantType()),
-    ownerText=record(runs=records(text=TEXT, navigationEndpoint=record(browseEndpoint=record(browseId=TEXT)))),
-    viewCountText=_LABEL,
-    shortViewCountText=_LABEL,
-)
-
-
-def runs_text(runs: Column) -> Column:
-    """The text of a VARIANT that is a list of runs, a single run or a plain string; '' otherwise."""
-    listed = F.try_variant_get(runs, "$", "array<struct<text: variant>>")["text"]
-    single = F.array(F.try_variant_get(runs, "$.text", "variant"), runs)
-    return joined(F.transform(F.ifnull(listed, single), lambda text: scalar_text(text)), "")
-
-
-def _card(fields: Column) -> Column:
-    owner = F.get(fields["ownerText"]["runs"], 0)
-    views = F.ifnull(fields["viewCountText"], fields["shortViewCountText"])
-    values = named(
-        video_id=fields["videoId"],
-        title=runs_text(fields["title"]["runs"]),
-        channel_title=owner["text"],
-        channel_id=owner["navigationEndpoint"]["browseEndpoint"]["browseId"],
-        view_text=F.when(views.isNotNull(), F.ifnull(if_present(views["simpleText"]), runs_text(views["runs"]))),
-    )
-    return F.struct(*values)
-
 
 def search_results(video_searches: DataFrame) -> DataFrame:
     """Each search with its `outcome` and, in place of the page, the `cards` that have a video id."""
-    html, captcha = F.col("html"), F.lit(False)
-    for phrase in CAPTCHA_PHRASES:
-        captcha |= html.contains(phrase)
-    refusal = F.when(~F.col("http_code").eqNullSafe(200), "failed").when(captcha, "captcha")
+    html = F.col("html")
+    refusal = F.when(~F.col("http_code").eqNullSafe(200), "failed").when(contains_any(html, CAPTCHA_PHRASES), "captcha")
     pages = video_searches.withColumn("refusal", refusal)
-    pages = pages.withColumn("objects", embedded_objects(F.when(F.isnull("refusal"), html), RESULTS_MARKER, CARD_KEY))
-    cards = F.transform(F.transform("objects", lambda text: read_json(text, CARD)), _card)
     return project(
-        pages,
+        pages.withColumn("cards", result_cards(F.when(F.isnull("refusal"), html))),
         *SEARCH_ORDER,
         "manga_id",
         "query",
-        outcome=F.when(F.isnotnull("objects"), "parsed").otherwise(or_default("refusal", "unparsable")),
-        cards=F.filter(cards, lambda card: card["video_id"] != ""),
+        "cards",
+        outcome=F.when(F.isnotnull("cards"), "parsed").otherwise(or_default("refusal", "unparsable")),
     )
 
 
@@ -82,12 +44,8 @@ def listed_cards(results: DataFrame) -> DataFrame:
 def sightings(results: DataFrame, min_views: int = MIN_VIEWS) -> DataFrame:
     """Each search's first card of every video, if it has enough views and an English or Vietnamese title."""
     cards = results.select(*SEARCH_ORDER, "manga_id", "query", F.inline(distinct_by("cards", "video_id")))
-    judged = F.struct(*named(view_count=read_view_count("view_text"), language=title_language("title")))
-    return (
-        cards.withColumn("judged", computed_once(judged))
-        .select(*cards.columns, "judged.*")
-        .where((or_default("view_count", 0) >= min_views) & F.isnotnull("language"))
-    )
+    judged = cards.withColumns({"view_count": read_view_count("view_text"), "language": title_language("title")})
+    return where_computed(judged, (or_default("view_count", 0) >= min_views) & F.isnotnull("language"))
 
 
 @job

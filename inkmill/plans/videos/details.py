@@ -78,7 +78,7 @@ def video_transcripts(spark: SparkSession, data_dir: str, store_dir: str | None
     first = earliest(tracks.where("track IS NOT NULL"), "video_id", VISIT_ORDER)
     table = store.table("video_transcripts", "video_id")
     table.insert_absent(first.select("video_id", "detail_id", "track.method", "track.language", "track.transcript"))
-    without = table.absent(visits.select("video_id").distinct()).count()
+    without = visits.select("video_id").distinct().join(table.read(), "video_id", "left_anti").count()
     store.report("video_transcripts", {"videos_without_transcript": without})
     return table.read()
 

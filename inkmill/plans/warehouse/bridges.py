@@ -6,7 +6,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkmill.functions.text import ascii_only, or_default, without_controls
+from inkmill.functions.text import ascii_only, or_default, replaced, without_controls
 from inkmill.functions.values import read_integer, read_time
 from inkmill.jobs import job
 from inkmill.operators.columns import project
@@ -155,7 +155,7 @@ def bridge_manga_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bridge_creator_biography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creators' biographies by language, each also as it stands in an ASCII-only CSV cell."""
     biographies = creator_biographies(read_valid(spark, data_dir, "creator_docs"))
-    return biographies.withColumn("csv_text", F.replace(ascii_only("biography"), F.lit('"'), F.lit('""')))
+    return biographies.withColumn("csv_text", or_default(replaced(ascii_only("biography"), '"', '""'), ""))
 
 
 @job

@@ -30,10 +30,11 @@ def _entity_fields(*fields: str) -> dict[str, str | Column]:
     }
 
 
-def flatten_works(manga_docs: DataFrame) -> DataFrame:
-    """The work dimension."""
+def flatten_works(manga_docs: DataFrame, *kept: str) -> DataFrame:
+    """The work dimension, after any `kept` columns of the documents."""
     return project(
         manga_docs,
+        *kept,
         doc_id="_id",
         manga_id="id",
         type="type",

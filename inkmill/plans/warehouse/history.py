@@ -9,6 +9,7 @@ from inkmill.operators.keyed import latest, lookup
 from inkmill.operators.ordering import in_sequence
 from inkmill.plans.documents import read_valid
 from inkmill.plans.warehouse.dimensions import flatten_works
+from inkmill.session import checkpoint
 from inkmill.sources.store import Store
 
 TRACKED = ("title_en", "status", "content_rating")
@@ -45,9 +46,10 @@ def manga_history(spark: SparkSession, data_dir: str, store_dir: str | None = No
     that arrives late takes its place in the middle of a history.
     """
     store = Store(spark, store_dir)
-    history, seen = store.table("manga_history", "manga_id"), store.table("manga_states", "doc_id")
-    states = new = seen.absent(work_states(read_valid(spark, data_dir, "manga_docs")))
+    history, seen = store.table("manga_history", "manga_id"), store.table("manga_states")
+    states = new = work_states(read_valid(spark, data_dir, "manga_docs"))
     if seen.exists():
+        new = checkpoint(new.join(seen.read(), "doc_id", "left_anti"))
         states = new.unionByName(lookup(seen.read(), new.select("manga_id").distinct(), "manga_id", "left_semi"))
     # States count as seen only once their history is stored, so a stop in between loses nothing.
     history.upsert(versions(states))

@@ -1,6 +1,7 @@
 """The star schema as sixteen ASCII-only CSV tables, for loaders that take one line per row."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -98,21 +99,23 @@ def star_schema_export(
 ) -> DataFrame:
     """Write the star schema as CSV under `star_schema/` and count each table's rows as read back.
 
-    `skip` names collections to leave out. The run report has the documents read and rejected and the rows
-    written per table.
+    Each table's files replace those of the last run. `skip` names collections to leave out. The run report has,
+    per table, the documents read and rejected, the rows written and their folder.
     """
     store = Store(spark, store_dir)
 
-    def export(collection: str, documents: DataFrame, table: str) -> tuple[dict[str, int], DataFrame]:
-        read_in, written, folder = Observation(), Observation(), store.path(f"star_schema/{table}")
+    def export(collection: str, documents: DataFrame, table: str) -> tuple[dict, DataFrame]:
+        read_in, written = Observation(), Observation()
         valid = count_documents(documents, collection, read_in).where(is_valid(collection))
         cells = as_cells(STAR_SCHEMA[collection][table](valid).drop(*_PROVENANCE), ascii_only)
-        write_csv(cells.observe(written, F.count("*").alias("rows_written")), folder)
+        counted = cells.observe(written, F.count("*").alias("rows_written"))
+        folder = store.publish(f"star_schema/{table}", partial(write_csv, counted))
         lines = read_csv(spark, folder, cells.columns, multi_line=False)
-        return read_in.get | written.get, project(lines, table_name=F.lit(table), row_count=F.lit(1))
+        summary = {**read_in.get, **written.get, "folder": folder}
+        return summary, project(lines, table_name=F.lit(table), row_count=F.lit(1))
 
     exported, problems = export_tables(spark, data_dir, STAR_SCHEMA, skip, export)
-    tables = {table: counts for table, (counts, _) in exported.items()}
+    tables = {table: summary for table, (summary, _) in exported.items()}
     store.report("star_schema_export", {"tables": tables, "problems": problems})
     nothing = literal_rows(spark, [(table, 0) for table in exported], "table_name string, row_count bigint")
     lines = union_all([nothing, *(lines for _, lines in exported.values())])

@@ -118,12 +118,13 @@ def wide_csv_export(
     """
     store = Store(spark, store_dir)
 
-    def export(collection: str, documents: DataFrame, table: str) -> dict[str, int]:
+    def export(collection: str, documents: DataFrame, table: str) -> dict:
         rows, counts = WIDE_SCHEMA[collection][table](documents).drop("doc_id", "position"), Observation()
         complete = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in rows.columns[:LEADING_COLUMNS]))
         counted = rows.observe(counts, *named(written=F.count_if(complete), dropped=F.count_if(~complete)))
-        write_csv(as_cells(counted.where(complete), without_controls), store.path(f"wide_schema/{table}"))
-        return counts.get
+        cells = as_cells(counted.where(complete), without_controls)
+        folder = store.publish(f"wide_schema/{table}", partial(write_csv, cells))
+        return {**counts.get, "folder": folder}
 
     exported, problems = export_tables(spark, data_dir, WIDE_SCHEMA, skip, export)
     store.report("wide_csv_export", {"tables": exported, "problems": problems})

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -19,6 +19,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -57,23 +58,29 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Checkpoint `rows` and evaluate one aggregate over them in the same pass."""
+def _measuring(rows: DataFrame, measures: Sequence[Column], save: Callable[[DataFrame], DataFrame]) -> tuple:
     observation = Observation()
-    saved = checkpoint(rows.observe(observation, measure.alias("measure")))
-    return saved, observation.get["measure"]
+    saved = save(rows.observe(observation, *(measure.alias(str(at)) for at, measure in enumerate(measures))))
+    return saved, *observation.get.values()
 
 
-def save_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Like `checkpoint_measuring`, but as a Parquet table.
+def checkpoint_measuring(rows: DataFrame, *measures: Column) -> tuple:
+    """The checkpointed `rows`, followed by the values of aggregates taken over them in the same pass."""
+    return _measuring(rows, measures, checkpoint)
 
-    A checkpoint inherits its plan's size estimate, which is squared by every self-join of a loop. A table
-    has a true size.
+
+def save_measuring(rows: DataFrame, *measures: Column) -> tuple:
+    """Like `checkpoint_measuring`, but through a Parquet table in the shared folder.
+
+    A checkpoint inherits its plan's size estimate, which every self-join of a loop squares. A table has a true size.
     """
-    spark, observation = rows.sparkSession, Observation()
-    folder = scratch_folder(spark, "step")
-    rows.observe(observation, measure.alias("measure")).write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder), observation.get["measure"]
+
+    def save(observed: DataFrame) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, "step")
+        observed.write.parquet(folder)
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+    return _measuring(rows, measures, save)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

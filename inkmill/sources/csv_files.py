@@ -14,8 +14,8 @@ _DIALECT = {
 
 
 def write_csv(cells: DataFrame, folder: str) -> None:
-    """Replace the table in `folder`. Every cell is quoted, nulls are empty, and no rows leave a header."""
-    cells.write.csv(folder, mode="overwrite", quoteAll=True, emptyValue="", **_DIALECT)
+    """Write a table into the new `folder`. Every cell is quoted, nulls are empty, and no rows leave a header."""
+    cells.write.csv(folder, quoteAll=True, emptyValue="", **_DIALECT)
 
 
 def read_csv(

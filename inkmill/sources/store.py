@@ -1,8 +1,8 @@
-"""Where jobs keep their Parquet tables and run reports.
+"""Where jobs keep their tables, exports, models and run reports.
 
-Every write goes to a new numbered folder of its table and counts only once Spark has put `_SUCCESS` in it.
-A stopped write therefore leaves the table as it was, and a job can read a table while it writes the next
-state of it. Nothing is ever deleted here. A table has one writer at a time.
+Every write goes to a new numbered folder and counts only once that holds `_SUCCESS`. A stopped write therefore
+leaves things as they were, and a job can read a table while it writes the next state of it. Nothing is ever
+deleted here. A table has one writer at a time.
 """
 
 import json
@@ -15,26 +15,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from inkmill.operators.keyed import lookup, union_all
-from inkmill.session import scratch_folder
+from inkmill.session import checkpoint_measuring, scratch_folder
 from inkmill.sources import files
 
 log = logging.getLogger(__name__)
 
 UPSERTS_BEFORE_COMPACTION = 16
+MAX_BROADCAST_KEY_BYTES = 16 * 2**20
+_BYTES_PER_KEY_ROW = 32
 
 
 class _Write(NamedTuple):
     number: int
     mode: str
     label: str
-    path: str
+    folder: str
+
+
+def _writes(spark: SparkSession, path: str, only_finished: bool = True) -> list[_Write]:
+    """The writes under `path`, oldest first."""
+    marker, writes = "/_SUCCESS" if only_finished else "", []
+    for match in files.matching(spark, f"{path}/[0-9]*{marker}"):
+        folder = match.removesuffix(marker)
+        number, mode, *label = folder.rpartition("/")[2].split("-", 2)
+        writes.append(_Write(int(number), mode, "".join(label), folder))
+    return writes
+
+
+def _write_next(spark: SparkSession, path: str, name: str, write: Callable[[str], None]) -> str:
+    """Have `write` fill the next numbered folder under `path`, and return that folder."""
+    number = max((begun.number for begun in _writes(spark, path, only_finished=False)), default=0) + 1
+    folder = f"{path}/{number:08d}-{name}"
+    write(folder)
+    if not files.exists(spark, f"{folder}/_SUCCESS"):
+        files.write_text(spark, f"{folder}/_SUCCESS", "")
+    return folder
 
 
 class Table:
-    """A stored table. `key` names the never-null columns by which rows are inserted and replaced.
+    """A stored Parquet table. `key` names the never-null columns by which rows are inserted and replaced.
 
-    Writing methods return the rows they wrote, as read back. A write with a `label` happens once:
-    repeating it, as a restarted stream does, returns the rows of the first time.
+    Writing methods return the rows they wrote, as read back. A write with a `label` happens once: repeating it,
+    as a restarted stream does, returns the rows of the first time.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
@@ -45,7 +67,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._finished_writes())
+        return bool(_writes(self.spark, self.path))
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't change the returned DataFrame."""
@@ -54,17 +76,13 @@ class Table:
             raise FileNotFoundError(f"No table is stored at {self.path}")
         upserts = [write for write in writes[1:] if write.mode == "upsert"]
         if not upserts:
-            return self._load(*(write.path for write in writes))
+            return self._load(*(write.folder for write in writes))
         if not self.key:
             raise ValueError(f"The table at {self.path} has upserts and can't be read without its key")
-        parts = {write: self._load(write.path).withColumn("_write", F.lit(write.number)) for write in writes}
-        newest = union_all(parts[write] for write in upserts).groupBy(*self.key)
-        rows = union_all(parts.values())
-        return (
-            lookup(rows, newest.agg(F.max("_write").alias("_newest")), self.key)
-            .where("_newest IS NULL OR _write >= _newest")
-            .drop("_write", "_newest")
-        )
+        parts = {write: self._load(write.folder).withColumn("_write", F.lit(write.number)) for write in writes}
+        newest = union_all(parts[write] for write in upserts).groupBy(*self.key).agg(F.max("_write").alias("_newest"))
+        rows = lookup(union_all(parts.values()), newest, self.key)
+        return rows.where("_newest IS NULL OR _write >= _newest").drop("_write", "_newest")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table."""
@@ -76,7 +94,10 @@ class Table:
 
     def insert_absent(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add the rows whose key isn't stored yet."""
-        return self.append(self.absent(rows), label)
+        if self.exists():
+            rows, stored = self._beside_stored(rows)
+            rows = lookup(rows, stored.select(*self.key).distinct(), self.key, "left_anti")
+        return self.append(rows, label)
 
     def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Put `rows` in place of all stored rows with their keys. Only `rows` are written."""
@@ -85,58 +106,49 @@ class Table:
         return self._write(rows, "upsert", label)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str = "") -> DataFrame:
-        """Upsert what `combine` makes of `rows` together with the stored rows that share their keys."""
+        """Upsert `rows` combined with the stored rows of their keys. `combine` must accept its own results."""
+        rows = combine(rows)
         if self.exists():
-            rows = self.matching(rows).unionByName(rows)
-        return self.upsert(combine(rows), label)
-
-    def absent(self, rows: DataFrame) -> DataFrame:
-        """Those of `rows` whose key isn't stored."""
-        if not self.exists():
-            return rows
-        return lookup(rows, self.read().select(*self.key).distinct(), self.key, "left_anti")
-
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in `rows`."""
-        return lookup(self.read(), rows.select(*self.key).distinct(), self.key, "left_semi")
+            rows = combine(union_all(self._beside_stored(rows)))
+        return self.upsert(rows, label)
 
     def compact(self) -> None:
         """Rewrite the table as one folder, after which the earlier folders are no longer read."""
         self.replace(self.read().hint("rebalance"))
 
+    def _beside_stored(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """`rows`, computed once, and the stored rows that share their keys.
+
+        A small load shouldn't cost as much as the table. Its key range lets Parquet skip the files outside it,
+        and if its keys measure small they are broadcast, so that the table isn't shuffled.
+        """
+        leading = F.col(self.key[0])
+        key_bytes = F.octet_length(F.concat_ws("", *self.key)) + _BYTES_PER_KEY_ROW
+        rows, size, least, greatest = checkpoint_measuring(rows, F.sum(key_bytes), F.min(leading), F.max(leading))
+        keys = rows.select(*self.key)
+        keys = F.broadcast(keys) if (size or 0) <= MAX_BROADCAST_KEY_BYTES else keys.distinct()
+        return rows, lookup(self.read().where(leading.between(least, greatest)), keys, self.key, "left_semi")
+
     def _write(self, rows: DataFrame, mode: str, label: str = "") -> DataFrame:
         self._schema = rows.schema
-        earlier = [write.path for write in self._finished_writes() if write.label == label] if label else []
+        earlier = [write.folder for write in _writes(self.spark, self.path) if write.label == label] if label else []
         if earlier:
             return self._load(*earlier)
-        begun = map(_parse_folder, files.matching(self.spark, f"{self.path}/[0-9]*"))
-        number = max((write.number for write in begun), default=0) + 1
-        path = f"{self.path}/{number:08d}-{mode}" + (f"-{label}" if label else "")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        return self._load(path)
+        return self._load(_write_next(self.spark, self.path, f"{mode}-{label}" if label else mode, rows.write.parquet))
 
-    def _load(self, *paths: str) -> DataFrame:
+    def _load(self, *folders: str) -> DataFrame:
         if self._schema is None:
-            self._schema = self.spark.read.parquet(paths[-1]).schema
-        return self.spark.read.schema(self._schema).parquet(*paths)
-
-    def _finished_writes(self) -> list[_Write]:
-        markers = files.matching(self.spark, f"{self.path}/[0-9]*/_SUCCESS")
-        return [_parse_folder(marker.removesuffix("/_SUCCESS")) for marker in markers]
+            self._schema = self.spark.read.parquet(folders[-1]).schema
+        return self.spark.read.schema(self._schema).parquet(*folders)
 
     def _current_writes(self) -> list[_Write]:
-        writes = self._finished_writes()
+        writes = _writes(self.spark, self.path)
         since = max((write.number for write in writes if write.mode == "replace"), default=0)
         return [write for write in writes if write.number >= since]
 
 
-def _parse_folder(path: str) -> _Write:
-    number, mode, *label = path.rpartition("/")[2].split("-", 2)
-    return _Write(int(number), mode, "".join(label), path)
-
-
 class Store:
-    """A folder of tables and reports. Without a folder, it is a new one in the cluster's shared folder."""
+    """A folder for what jobs keep. Without a `folder`, it is a new one in the cluster's shared folder."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
@@ -151,6 +163,17 @@ class Store:
         """The table called `name`, which needn't exist yet, with its key columns if it has any."""
         return self._tables.setdefault((name, *key), Table(self.spark, self.path(name), key))
 
+    def publish(self, name: str, write: Callable[[str], None]) -> str:
+        """Replace the files called `name` by what `write` puts in a new folder, and return that folder."""
+        return _write_next(self.spark, self.path(name), "replace", write)
+
+    def published(self, name: str) -> str:
+        """The folder that was last published as `name`."""
+        writes = _writes(self.spark, self.path(name))
+        if not writes:
+            raise FileNotFoundError(f"Nothing is published at {self.path(name)}")
+        return writes[-1].folder
+
     def report(self, name: str, figures: dict[str, Any]) -> None:
         """Log the figures of a run and keep them as `reports/<name>.json`."""
         text = json.dumps(figures, sort_keys=True)

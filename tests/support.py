@@ -3,11 +3,13 @@
 import contextlib
 import json
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pytest
 
 from inkmill.sources.schemas import SCHEMAS
+from inkmill.sources.store import Table
 
 
 def _order(row):
@@ -61,5 +63,19 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+@contextlib.contextmanager
+def stopping_before(table_name):
+    """Expect the block to be stopped, as by a crash, just before it writes to the named table."""
+    write = Table._write
+
+    def write_or_stop(table, *arguments):
+        if table.path.endswith(f"/{table_name}"):
+            raise InterruptedError
+        return write(table, *arguments)
+
+    with mock.patch.object(Table, "_write", write_or_stop), pytest.raises(InterruptedError):
+        yield
+
+
 # Settings under which a few rows are spread over tasks and joined as many rows would be.
 AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
