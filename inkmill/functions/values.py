@@ -37,8 +37,9 @@ def read_score(text: ColumnOrName) -> Column:
 
 def read_time(text: ColumnOrName) -> Column:
     """An ISO 8601 date, or date and time with an optional fraction and offset. No offset means UTC."""
-    # Kept short: a table has several times, and the JVM doesn't compile generated methods above 8 KB.
-    clock, end = F.regexp_substr(text, F.lit(_CLOCK_TIME)), F.substring(text, -6, 6)
+    # `regexp_substr` would do the same, but keeps Spark from pruning the other fields of the text's struct.
+    clock = F.get(F.regexp_extract_all(text, F.lit(_CLOCK_TIME), 0), 0)
+    end = F.substring(text, -6, 6)
     offset = F.when(end.rlike("^[+-](?!00:00)..:"), end.try_cast("interval hour to minute"))
     return clock.try_cast("timestamp_ntz") - offset.otherwise(F.expr("INTERVAL '0' MINUTE"))
 

@@ -9,10 +9,15 @@ from inkmill.functions.text import ColumnOrName, as_column
 
 
 def named(**columns: ColumnOrName) -> list[Column]:
-    """The columns under their keywords, for `select`, `agg` or `struct`."""
+    """The columns under their keywords, for `select` or `agg`."""
     return [as_column(column).alias(name) for name, column in columns.items()]
 
 
+def struct_of(**fields: ColumnOrName) -> Column:
+    """A struct of the columns under their keywords."""
+    return F.struct(*named(**fields))
+
+
 def project(rows: DataFrame, /, *kept: ColumnOrName, **computed: ColumnOrName) -> DataFrame:
     """The `kept` columns as they are, then the `computed` ones under their keywords."""
     return rows.select(*kept, *named(**computed))

@@ -26,10 +26,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The edges never grow in
     number, and the iterations grow with the logarithm of a component's size rather than its diameter.
     """
-    ordered = project(edges.where("source != target"), high=F.greatest("source", "target"), low=F.least("source", "target"))
-    edges, unsettled = save_measuring(ordered.distinct(), F.count("*"))
+    ordered = project(edges, high=F.greatest("source", "target"), low=F.least("source", "target"))
+    edges, unsettled = save_measuring(ordered.where("high != low").distinct(), F.count("*"))
     while unsettled:
-        large = _with_least_neighbour(edges, "low").selectExpr("high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved")
+        # Large star: an edge's low end moves on to the least node below it.
+        large = _with_least_neighbour(edges, "low").selectExpr(
+            "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
+        )
+        # Small star: a node keeps only its least neighbour, and hands the other lower ones over to it.
         small = _with_least_neighbour(large, "high").selectExpr(
             "IF(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved"
         )
@@ -74,7 +78,8 @@ def depths_from_starts(edges: DataFrame) -> DataFrame:
     nodes = _anchored(edges)
     origins = project(nodes.where("anchored"), "anchor", "steps", source="node")
     junctions = project(nodes.where("predecessors > 1"), target="node")
-    routes, improved = save_measuring(edges.join(junctions, "target", "left_semi").join(origins, "source"), F.count("*"))
+    into_junctions = edges.join(junctions, "target", "left_semi")
+    routes, improved = save_measuring(into_junctions.join(origins, "source"), F.count("*"))
 
     reached = nodes.where("predecessors = 0").selectExpr("anchor", "0L AS depth", "node AS start")
     while improved:

@@ -1,11 +1,13 @@
 """Choosing and matching rows by key, without sending all rows of a hot key to one task."""
 
 import functools
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from inkmill.operators.columns import literal_rows, project
+
 Names = str | Sequence[str]
 
 
@@ -67,3 +69,10 @@ def count_by(rows: DataFrame, category: str, values: Sequence[str]) -> dict[str,
     """How many rows have each of the given values in the column `category`."""
     counts = (F.count_if(F.col(category) == value).alias(value) for value in values)
     return rows.agg(*counts).first().asDict()
+
+
+def row_counts(spark: SparkSession, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """The `name` and number of `rows` of each frame, from one aggregation."""
+    nothing = literal_rows(spark, [(name, 0) for name in frames], "name string, rows bigint")
+    ones = (project(frame, name=F.lit(name), rows=F.lit(1)) for name, frame in frames.items())
+    return union_all([nothing, *ones]).groupBy("name").agg(F.sum("rows").alias("rows"))

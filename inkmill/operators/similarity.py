@@ -21,14 +21,16 @@ def trigrams(text: Column | str) -> Column:
 
 def _band_keys(hashed_sets: Column, bands: int) -> Column:
     """MinHash keys of non-empty sets. Two sets share a key with probability Jaccard ** HASHES_PER_BAND."""
-    multipliers = np.random.default_rng(0).integers(2**64, size=(bands, HASHES_PER_BAND), dtype=np.uint64) | np.uint64(1)
+    # Multiplying by an odd number permutes the 64-bit integers.
+    multipliers = np.random.default_rng(0).integers(2**63, size=(bands, HASHES_PER_BAND), dtype=np.uint64) * 2 + 1
 
     @F.arrow_udf("array<bigint>")
     def band_keys(sets: pa.Array) -> pa.Array:
         members = sets.flatten().to_numpy().view(np.uint64)
         starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
-        keys = np.stack([sum(np.minimum.reduceat(members * factor, starts) for factor in band) for band in multipliers], 1)
-        return pa.FixedSizeListArray.from_arrays(keys.view(np.int64).ravel(), bands).cast(pa.list_(pa.int64()))
+        by_band = [sum(np.minimum.reduceat(members * odd, starts) for odd in band) for band in multipliers]
+        keys = np.stack(by_band, axis=1).view(np.int64)
+        return pa.FixedSizeListArray.from_arrays(keys.ravel(), bands).cast(pa.list_(pa.int64()))
 
     return band_keys.asNondeterministic()(hashed_sets)
 
@@ -46,8 +48,8 @@ def similar_pairs(
 
     def banded(rows: DataFrame, text: str, side: str) -> DataFrame:
         hashed = rows.withColumn("_set", F.transform(trigrams(text), lambda trigram: F.xxhash64(trigram)))
-        keyed = hashed.select(*rows.columns, F.array_size("_set").alias(f"{side}_size"), _band_keys(F.col("_set"), bands).alias("_keys"))
-        return keyed.withColumn(f"{side}_key", F.explode("_keys")).drop("_keys")
+        keyed = hashed.withColumns({f"{side}_size": F.array_size("_set"), "_keys": _band_keys(F.col("_set"), bands)})
+        return keyed.withColumn(f"{side}_key", F.explode("_keys")).drop("_set", "_keys")
 
     sizes = F.col("left_size"), F.col("right_size")
     could_match = (F.col("left_key") == F.col("right_key")) & (F.least(*sizes) / F.greatest(*sizes) >= threshold)

@@ -45,7 +45,8 @@ def link_candidates(manga_docs: DataFrame, source_records: DataFrame, threshold:
         threshold,
         condition=F.expr("NOT array_contains(linked_sites, site)"),
     )
-    return matches.join(works, work_group).join(records, record_group).select("manga_id", "record_key", "site", "similarity")
+    pairs = matches.join(works, work_group).join(records, record_group)
+    return pairs.select("manga_id", "record_key", "site", "similarity")
 
 
 @job

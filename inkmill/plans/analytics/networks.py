@@ -37,16 +37,24 @@ def sequel_reading_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each work in a series, with the work where its story starts and the number of sequels since."""
     links = work_links(read(spark, data_dir, "related_docs"))
     steps = links.where("source != target AND relation_type IN ('sequel', 'prequel')").selectExpr(
-        "IF(relation_type = 'sequel', source, target) AS source", "IF(relation_type = 'sequel', target, source) AS target"
+        "IF(relation_type = 'sequel', source, target) AS source",
+        "IF(relation_type = 'sequel', target, source) AS target",
     )
     return depths_from_starts(steps).selectExpr("node AS manga_id", "start AS start_id", "int(depth) AS depth")
 
 
+def recommendation_links(source_records: DataFrame) -> DataFrame:
+    """Each `mal` work as a `node`, with the other works that its latest successful record recommends."""
+    entries = source_records.where("source IN ('mal', 'mal_api') AND status = 'ok' AND source_id != ''")
+    others = F.filter("recommendations.id", lambda target: (target != "") & (target != F.col("source_id")))
+    links = project(entries, *RECORD_ORDER, node="source_id", targets=F.array_distinct(others))
+    return latest(links, "node", RECORD_ORDER).drop(*RECORD_ORDER)
+
+
 @job
-def recommendation_rank(spark: SparkSession, data_dir: str, *, damping: float = 0.85, iterations: int = 20) -> DataFrame:
+def recommendation_rank(
+    spark: SparkSession, data_dir: str, *, damping: float = 0.85, iterations: int = 20
+) -> DataFrame:
     """The PageRank of each `mal` work in the graph of readers' recommendations."""
-    entries = read(spark, data_dir, "source_records").where("source IN ('mal', 'mal_api') AND status = 'ok' AND source_id != ''")
-    others = F.filter("recommendations.id", lambda target: (target != "") & (target != F.col("source_id")))
-    links = latest(project(entries, *RECORD_ORDER, node="source_id", targets=F.array_distinct(others)), "node", RECORD_ORDER)
-    ranks = page_rank(links.select("node", "targets"), damping, iterations)
+    ranks = page_rank(recommendation_links(read(spark, data_dir, "source_records")), damping, iterations)
     return project(ranks, mal_id="node", recommended_by="incoming", score="score")

@@ -1,5 +1,8 @@
 """What is popular and who is active: trending works, tags, translation groups, follows and review authors."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from inkmill.operators.columns import named, project
 from inkmill.operators.keyed import latest, lookup, top_per_group
 from inkmill.plans.documents import (
     SNAPSHOT_ORDER,
+    chapter_id,
     current_entities,
     current_works,
     last_figures,
@@ -37,7 +41,8 @@ def weekly_gains(stat_docs: DataFrame) -> DataFrame:
     # A work has one row per week by now, so its window is as short as the calendar.
     weeks, follows = Window.partitionBy("manga_id").orderBy("week_start"), F.col("follows")
     adjacent = F.datediff("week_start", F.lag("week_start").over(weeks)) == 7
-    return project(closing, "manga_id", "week_start", "follows", gain=F.when(adjacent, follows - F.lag(follows).over(weeks)))
+    gain = F.when(adjacent, follows - F.lag(follows).over(weeks))
+    return project(closing, "manga_id", "week_start", "follows", gain=gain)
 
 
 @job
@@ -46,7 +51,8 @@ def trending_manga(spark: SparkSession, data_dir: str, store_dir: str | None = N
     gains = weekly_gains(read(spark, data_dir, "stat_docs")).where("gain > 0")
     top = top_per_group(gains, "week_start", [F.desc("gain"), "manga_id"], count)
     titles = current_works(read(spark, data_dir, "manga_docs"), title_en="attributes.title.en")
-    trending = top.join(titles, "manga_id", "left").select("week_start", "position", "manga_id", "title_en", "follows", "gain")
+    titled = top.join(titles, "manga_id", "left")
+    trending = titled.select("week_start", "position", "manga_id", "title_en", "follows", "gain")
     return Store(spark, store_dir).table("trending_manga").replace(trending)
 
 
@@ -79,13 +85,23 @@ def reviewer_reach_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.withColumn("week", F.col("week").cast("string")).fillna("all")
 
 
+@job
+def latest_statistics(spark: SparkSession, data_dir: str, *, work_ids: Sequence[str] = ()) -> DataFrame:
+    """The follows and ratings in the last snapshot of every work, or of the given works."""
+    documents = read(spark, data_dir, "stat_docs")
+    series = snapshots(documents.where(F.col("mangaId").isin(*work_ids)) if work_ids else documents)
+    return latest(series, "manga_id", SNAPSHOT_ORDER)
+
+
 @job
 def tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tag: the works that carry it, and their follows, ratings and chapters."""
-    works = current_works(read(spark, data_dir, "manga_docs"), "attributes.status", tags=F.array_distinct("attributes.tags.id"))
-    chapters = flatten_chapters(read_valid(spark, data_dir, "chapter_docs"))
-    per_work = works.join(last_figures(read(spark, data_dir, "stat_docs"), "follows", "rating_avg"), "manga_id", "left").join(
-        chapters.groupBy("manga_id").agg(F.count_distinct("chapter_id").alias("chapters")), "manga_id", "left"
+    collection = partial(read_valid, spark, data_dir)
+    released = collection("chapter_docs").groupBy(F.col("mangaId").alias("manga_id"))
+    works = (
+        current_works(collection("manga_docs"), "attributes.status", tags=F.array_distinct("attributes.tags.id"))
+        .join(last_figures(collection("stat_docs"), "follows", "rating_avg"), "manga_id", "left")
+        .join(released.agg(F.count_distinct(chapter_id()).alias("chapters")), "manga_id", "left")
     )
     figures = named(
         works=F.count("*"),
@@ -94,9 +110,11 @@ def tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
         avg_rating=F.avg("rating_avg"),
         total_chapters=F.sum("chapters"),
     )
-    per_tag = per_work.withColumn("tag_id", F.explode("tags")).groupBy("tag_id").agg(*figures)
-    tags = project(read(spark, data_dir, "tag_docs"), tag_id="_id", name_en="attributes.name.en", tag_group="attributes.group")
-    return tags.join(per_tag, "tag_id", "left").fillna(0, ["works", "completed_works", "total_follows", "total_chapters"])
+    return (
+        project(collection("tag_docs"), tag_id="_id", name_en="attributes.name.en", tag_group="attributes.group")
+        .join(works.withColumn("tag_id", F.explode("tags")).groupBy("tag_id").agg(*figures), "tag_id", "left")
+        .fillna(0, ["works", "completed_works", "total_follows", "total_chapters"])
+    )
 
 
 @job

@@ -46,8 +46,17 @@ def tagged_works(manga_docs: DataFrame) -> DataFrame:
 def predict_demographics(model: PipelineModel, works: DataFrame) -> DataFrame:
     """`tagged_works` with the `predicted` demographic."""
     labels = F.lit(model.stages[0].labels)
-    scored = model.transform(works.withColumnRenamed("actual", "hidden")).withColumnRenamed("hidden", "actual")
-    return project(scored, *works.columns, predicted=F.get(labels, F.col("prediction").cast("int")))
+    return project(model.transform(works), *works.columns, predicted=F.get(labels, F.col("prediction").cast("int")))
+
+
+def accuracies(tested: DataFrame, commonest: str) -> dict:
+    """How often `predicted` is `actual`, beside how often the commonest label is."""
+
+    def accuracy(guess: Column) -> Column:
+        return F.avg((guess == F.col("actual")).cast("int"))
+
+    shares = named(accuracy=accuracy(F.col("predicted")), baseline_accuracy=accuracy(F.lit(commonest)))
+    return tested.agg(F.count("*").alias("held_out"), *shares).first().asDict()
 
 
 @job
@@ -64,21 +73,18 @@ def demographic_prediction(spark: SparkSession, data_dir: str, store_dir: str |
         return project(asked, *columns, predicted=F.lit(None).cast("string"))
 
     stages = [
-        StringIndexer(inputCol="actual", outputCol="label"),
+        StringIndexer(inputCol="actual", outputCol="label", handleInvalid="keep"),
         CountVectorizer(inputCol="terms", outputCol="features"),
         NaiveBayes(),
     ]
     model = Pipeline(stages=stages).fit(works.where("split = 'train'"))
     predictions = predict_demographics(model, asked).select(*columns, "predicted")
-    accuracy = named(
-        held_out=F.count("*"),
-        accuracy=F.avg((F.col("actual") == F.col("predicted")).cast("int")),
-        baseline_accuracy=F.avg((F.col("actual") == commonest).cast("int")),
-    )
     _, quality = run_together(
-        spark, partial(store.publish, DEMOGRAPHIC_MODEL, model.save), predictions.where("split = 'test'").agg(*accuracy).first
+        spark,
+        partial(store.publish, DEMOGRAPHIC_MODEL, model.save),
+        partial(accuracies, predictions.where("split = 'test'"), commonest),
     )
-    store.report("demographic_prediction", quality.asDict())
+    store.report("demographic_prediction", quality)
     return predictions
 
 
@@ -113,6 +119,16 @@ def predict_scores(model: PipelineModel, reviews: DataFrame) -> DataFrame:
     return project(model.transform(reviews), *reviews.columns, predicted=within_scale(F.col("prediction")))
 
 
+def score_errors(tested: DataFrame, mean: float) -> dict:
+    """The root mean squared error of `predicted` against `actual`, beside that of guessing the mean."""
+
+    def error(guess: Column) -> Column:
+        return F.sqrt(F.avg((guess - F.col("actual")) ** 2))
+
+    errors = named(rmse=error(F.col("predicted")), baseline_rmse=error(F.lit(mean)))
+    return tested.agg(F.count("*").alias("held_out"), *errors).first().asDict()
+
+
 @job
 def review_score_prediction(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Learn scores from review texts, and predict them for the held-out reviews and those that have none."""
@@ -132,19 +148,15 @@ def review_score_prediction(spark: SparkSession, data_dir: str, store_dir: str |
     ]
     model = Pipeline(stages=stages).fit(reviews.where("split = 'train'"))
     predictions = predict_scores(model, asked).select(*columns, "predicted")
-    errors = named(held_out=F.count("*"), rmse=rmse(F.col("predicted")), baseline_rmse=rmse(F.lit(mean)))
     _, quality = run_together(
-        spark, partial(store.publish, REVIEW_SCORE_MODEL, model.save), predictions.where("split = 'test'").agg(*errors).first
+        spark,
+        partial(store.publish, REVIEW_SCORE_MODEL, model.save),
+        partial(score_errors, predictions.where("split = 'test'"), mean),
     )
-    store.report("review_score_prediction", quality.asDict())
+    store.report("review_score_prediction", quality)
     return predictions
 
 
-def rmse(predicted: Column) -> Column:
-    """Aggregate: the root mean squared error against the column `actual`."""
-    return F.sqrt(F.avg((predicted - F.col("actual")) ** 2))
-
-
 @job
 def fill_review_scores(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
     """Predict the score of the reviews that have none, with the model saved in the store."""

@@ -1,35 +1,30 @@
 """Suggesting works to readers from the scores they and others gave.
 
-A score is modelled as the overall mean, plus the work's and the reader's bias, plus the product of their
-taste factors. Scoring every work for every reader would be quadratic. Readers are instead grouped by their
-strongest taste, the works are ranked once per group, and each reader takes as much of that ranking as leaves
-a shortlist of unreviewed works to score with their own factors.
+A score is modelled as the overall mean, plus the work's and the reader's bias, plus the product of their taste
+factors. Scoring every work for every reader would be quadratic. Readers are instead grouped by their strongest
+taste and all works are ranked once per group. Each reader takes as much of that ranking as leaves a shortlist of
+unreviewed works, which is then scored with the reader's own factors.
 """
 
 from typing import NamedTuple
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmill.functions.text import or_default
 from inkmill.jobs import job
-from inkmill.operators.columns import literal_rows, named, project
-from inkmill.operators.keyed import lookup, top_per_group
+from inkmill.operators.columns import literal_rows, project
+from inkmill.operators.factorization import FACTORS, dot, factorize
+from inkmill.operators.keyed import top_per_group
 from inkmill.operators.ordering import batch_number, in_sequence
-from inkmill.plans.analytics.predictions import rmse, ten_point_score, within_scale
+from inkmill.plans.analytics.predictions import score_errors, ten_point_score, within_scale
 from inkmill.plans.sites.records import latest_reviews
-from inkmill.session import checkpoint, checkpoint_measuring, run_together
+from inkmill.session import checkpoint_measuring, run_together
 from inkmill.sources.collections import read
 from inkmill.sources.store import Store
 
-FACTORS = 4
-ALS_ITERATIONS = 5
-ALS_REGULARIZATION = 0.6
-# A bias is averaged as if there were this many more scores, all of them unremarkable.
-BIAS_DAMPING = 2
 SHORTLIST = 30
-HELD_OUT_SHARE = 10
+HELD_OUT_ONE_IN = 10
 
 _RESULT = "reader string, position int, record_key string, predicted_score double"
 
@@ -43,84 +38,77 @@ class TasteModel(NamedTuple):
 
     def expected(self) -> Column:
         """The expected score on a row joined to both tables. What is unknown counts as average."""
-        parts = (F.col("reader_bias"), F.col("work_bias"), _dot("reader_taste", "work_taste"))
+        parts = ("reader_bias", "work_bias", dot("reader_taste", "work_taste"))
         return sum((or_default(part, 0.0) for part in parts), F.lit(self.mean))
 
 
-def _dot(one: str, other: str) -> Column:
-    return F.expr(" + ".join(f"{one}[{factor}] * {other}[{factor}]" for factor in range(FACTORS)))
-
-
 def reviewed_works(source_records: DataFrame) -> DataFrame:
     """One row per `reader` and work they reviewed, with the `actual` mean of their scores, if they gave any."""
-    reviews = project(latest_reviews(source_records), "record_key", reader="review.user", score=ten_point_score("review.score"))
-    return reviews.where("reader != ''").groupBy("reader", "record_key").agg(F.avg("score").alias("actual"))
-
-
-def _take_out_bias(scores: DataFrame, key: str, side: str) -> tuple[DataFrame, DataFrame]:
-    """A table of each key's bias and dense number, and the scores with both, their `residual` less the bias."""
-    bias = (F.sum("residual") / (F.count("*") + BIAS_DAMPING)).alias(f"{side}_bias")
-    numbered = in_sequence(scores.groupBy(key).agg(bias), [], [key]).withColumnRenamed("position", f"{side}_number")
-    table = checkpoint(numbered)
-    return table, lookup(scores, table, key).withColumn("residual", F.col("residual") - F.col(f"{side}_bias"))
+    reviews = latest_reviews(source_records).where("review.user != ''")
+    scores = project(reviews, "record_key", reader="review.user", score=ten_point_score("review.score"))
+    return scores.groupBy("reader", "record_key").agg(F.avg("score").alias("actual"))
 
 
 def learn_tastes(scores: DataFrame, mean: float) -> TasteModel:
-    """Fit biases by aggregation, and taste factors to what they leave unexplained by alternating least squares."""
-    works, scores = _take_out_bias(scores.withColumn("residual", F.col("actual") - mean), "record_key", "work")
-    readers, scores = _take_out_bias(scores, "reader", "reader")
-    scores = checkpoint(scores.select("reader_number", "work_number", "residual"))
-    blocks = scores.rdd.getNumPartitions()
-    factors = ALS(
-        userCol="reader_number",
-        itemCol="work_number",
-        ratingCol="residual",
-        rank=FACTORS,
-        maxIter=ALS_ITERATIONS,
-        regParam=ALS_REGULARIZATION,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=0,
-    ).fit(scores)
+    """Fit the model to the `actual` scores."""
+    readers, works = factorize(scores.withColumn("value", F.col("actual") - mean), "reader", "record_key")
     return TasteModel(
-        mean,
-        readers.join(factors.userFactors.toDF("reader_number", "reader_taste"), "reader_number").drop("reader_number"),
-        works.join(factors.itemFactors.toDF("work_number", "work_taste"), "work_number").drop("work_number"),
+        mean, readers.toDF("reader", "reader_bias", "reader_taste"), works.toDF("record_key", "work_bias", "work_taste")
     )
 
 
+def held_out_errors(model: TasteModel, scores: DataFrame) -> dict:
+    """The model's error on scores it hasn't seen, beside that of guessing the mean."""
+    tested = scores.join(model.readers, "reader", "left").join(model.works, "record_key", "left")
+    return score_errors(tested.withColumn("predicted", within_scale(model.expected())), model.mean)
+
+
+def _taste_group() -> Column:
+    """A reader's strongest factor and its sign as a number from 1; 0 for a reader who never gave a score."""
+    leanings = F.concat("reader_taste", F.transform("reader_taste", lambda factor: -factor))
+    return or_default(F.array_position(leanings, F.array_max(leanings)), 0)
+
+
+def _group_rankings(readers: DataFrame, works: DataFrame) -> DataFrame:
+    """All works for each taste `group`, cut into `stretch`es of a shortlist's length, the most appealing first."""
+    centre = F.array(*(or_default(F.avg(F.col("reader_taste")[index]), 0.0) for index in range(FACTORS)))
+    # There are at most 2 * FACTORS + 1 groups.
+    centres = dict(readers.groupBy("group").agg(centre).collect())
+    by_group = F.map_from_arrays(F.lit(list(centres)), F.lit(list(centres.values())))
+    offered = works.select("*", F.explode(by_group).alias("group", "centre"))
+    offered = offered.withColumn("shortfall", -F.col("work_bias") - dot("centre", "work_taste")).drop("centre")
+    ranked = in_sequence(offered, ["group"], ["shortfall", "record_key"])
+    return project(ranked, *works.columns, "group", stretch=batch_number("position", SHORTLIST))
+
+
 def suggest(model: TasteModel, reviewed: DataFrame, count: int) -> DataFrame:
     """For every reader in `reviewed`: the `count` unreviewed works of their shortlist they should like best."""
-    leanings = F.concat("reader_taste", F.transform("reader_taste", lambda factor: -factor))
-    taste_group = or_default(F.array_position(leanings, F.array_max(leanings)), 0)
-    readers = reviewed.groupBy("reader").count().join(model.readers, "reader", "left").withColumn("group", taste_group)
-
-    # There are two groups per factor, and one for readers who never gave a score.
-    centre = F.array(*(or_default(F.avg(F.col("reader_taste")[factor]), 0.0) for factor in range(FACTORS)))
-    centres = (F.struct(*named(group=F.lit(group), centre=F.lit(taste))) for group, taste in readers.groupBy("group").agg(centre).collect())
-    appeal = model.works.select("*", F.inline(F.array(*centres)))
-    appeal = appeal.withColumn("shortfall", -F.col("work_bias") - _dot("centre", "work_taste")).drop("centre")
-    ranking = in_sequence(appeal, ["group"], ["shortfall", "record_key"])
-    ranking = ranking.withColumn("stretch", batch_number("position", SHORTLIST)).drop("position")
-
-    stretches = F.sequence(F.lit(1), batch_number(F.col("count") + max(count, SHORTLIST), SHORTLIST))
-    candidates = readers.withColumn("stretch", F.explode(stretches)).join(ranking, ["group", "stretch"])
-    unreviewed = project(candidates, "reader", "record_key", expected=model.expected()).join(
-        reviewed, ["reader", "record_key"], "left_anti"
+    reviews_by_reader = reviewed.groupBy("reader").agg(F.count("*").alias("reviews"))
+    readers, longest = checkpoint_measuring(
+        reviews_by_reader.join(model.readers, "reader", "left").withColumns(
+            {"group": _taste_group(), "stretches": batch_number(F.col("reviews") + max(count, SHORTLIST), SHORTLIST)}
+        ),
+        F.max("stretches"),
     )
+    rankings = _group_rankings(readers, model.works).where(F.col("stretch") <= longest)
+    wanted = readers.withColumn("stretch", F.explode(F.sequence(F.lit(1), "stretches")))
+    shortlists = project(wanted.join(rankings, ["group", "stretch"]), "reader", "record_key", expected=model.expected())
+    unreviewed = shortlists.join(reviewed, ["reader", "record_key"], "left_anti")
     best = top_per_group(unreviewed, "reader", [F.desc("expected"), "record_key"], count)
     return project(best, "reader", "position", "record_key", predicted_score=within_scale(F.col("expected")))
 
 
 @job
-def reader_suggestions(spark: SparkSession, data_dir: str, store_dir: str | None = None, *, count: int = 5) -> DataFrame:
+def reader_suggestions(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, count: int = 5
+) -> DataFrame:
     """Suggest to each reader works that they haven't reviewed and can be expected to score highly.
 
-    One score in `HELD_OUT_SHARE` is held out, and the run report gives the error on those beside that of
-    guessing the mean. The store keeps the model's two tables and the suggestions.
+    A tenth of the scores is held out, and the run report gives the error on those beside that of guessing the
+    mean. The store keeps the model's two tables and the suggestions.
     """
     store = Store(spark, store_dir)
-    held_out = F.pmod(F.xxhash64("reader", "record_key"), HELD_OUT_SHARE) == 0
+    held_out = F.pmod(F.xxhash64("reader", "record_key"), HELD_OUT_ONE_IN) == 0
     reviewed, mean = checkpoint_measuring(
         reviewed_works(read(spark, data_dir, "source_records")), F.avg(F.when(~held_out, F.col("actual")))
     )
@@ -128,17 +116,13 @@ def reader_suggestions(spark: SparkSession, data_dir: str, store_dir: str | None
         return store.table("reader_suggestions").replace(literal_rows(spark, [], _RESULT))
 
     scores = reviewed.where("actual IS NOT NULL")
-    fitted = learn_tastes(scores.where(~held_out), mean)
-    tables = run_together(
+    model = learn_tastes(scores.where(~held_out), mean)
+    suggestions, errors, *_ = run_together(
         spark,
-        lambda: store.table("models/reader_tastes").replace(fitted.readers),
-        lambda: store.table("models/work_tastes").replace(fitted.works),
-    )
-    model = TasteModel(mean, *tables)
-    tested = scores.where(held_out).join(model.readers, "reader", "left").join(model.works, "record_key", "left")
-    errors = named(held_out=F.count("*"), rmse=rmse(within_scale(model.expected())), baseline_rmse=rmse(F.lit(mean)))
-    suggestions, quality = run_together(
-        spark, lambda: store.table("reader_suggestions").replace(suggest(model, reviewed, count)), tested.agg(*errors).first
+        lambda: store.table("reader_suggestions").replace(suggest(model, reviewed, count)),
+        lambda: held_out_errors(model, scores.where(held_out)),
+        lambda: store.table("models/reader_tastes").replace(model.readers),
+        lambda: store.table("models/work_tastes").replace(model.works),
     )
-    store.report("reader_suggestions", {"mean_score": mean, **quality.asDict()})
+    store.report("reader_suggestions", {"mean_score": mean, **errors})
     return suggestions

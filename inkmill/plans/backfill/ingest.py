@@ -4,22 +4,19 @@ Each job works on the store's copy of a collection and inserts only absent keys,
 """
 
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
-from inkmill.functions.json_text import read_json
 from inkmill.functions.lists import entry_count
 from inkmill.functions.text import or_default
 from inkmill.functions.values import epoch_seconds, iso_text
 from inkmill.jobs import job
-from inkmill.operators.columns import named, project
-from inkmill.operators.keyed import count_by, earliest, latest, lookup, union_all
+from inkmill.operators.columns import project
+from inkmill.operators.keyed import count_by, earliest, latest, lookup
 from inkmill.operators.nested import unnest, unnest_map
 from inkmill.operators.paging import pages_read
-from inkmill.plans.documents import CREDIT_TYPES
 from inkmill.plans.responses import (
     FETCH_ORDER,
     count_outcomes,
@@ -45,22 +42,6 @@ CHAPTER_FEED_RESPONSE = record(
 WORK_RESPONSE = record(data=schemas.fields_of(schemas.RELATED, "relationships"))
 
 
-class EntityPhase(NamedTuple):
-    """Where a kind of entity is stored, the request that fetches it, how it is linked to and what names it."""
-
-    collection: str
-    request_kind: str
-    relationship_types: tuple[str, ...]
-    label_field: str
-
-
-ENTITY_PHASES = {
-    "cover_arts": EntityPhase("cover_docs", "cover", ("cover_art",), "fileName"),
-    "creators": EntityPhase("creator_docs", "author", CREDIT_TYPES, "name"),
-    "groups": EntityPhase("group_docs", "group", ("scanlation_group",), "name"),
-}
-
-
 def snapshot_documents(responses: DataFrame) -> DataFrame:
     """From parsed statistics responses: one document per work and second, from the earliest response."""
     second = epoch_seconds("fetched_at").cast("string")
@@ -174,72 +155,3 @@ def related_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = N
         relationship_count=entry_count("relationships"),
         manga_links=entry_count(F.filter("relationships.type", lambda kind: kind == "manga")),
     )
-
-
-def mentioned_entities(related_docs: DataFrame, chapter_docs: DataFrame) -> DataFrame:
-    """The distinct `phase` and `entity_id` of the covers, creators and groups that documents point to."""
-    of_works, of_chapters = (
-        project(docs, entry=F.explode("relationships")).select("entry.id", "entry.type")
-        for docs in (related_docs, chapter_docs)
-    )
-    phase = F.coalesce(
-        *(F.when(F.col("type").isin(*entity.relationship_types), name) for name, entity in ENTITY_PHASES.items())
-    )
-    mentions = project(of_works.union(of_chapters.where("type = 'scanlation_group'")), phase=phase, entity_id="id")
-    return mentions.where("phase IS NOT NULL AND entity_id != ''").distinct()
-
-
-def entity_responses(fetch_log: DataFrame) -> DataFrame:
-    """Per `phase` and `entity_id`: the earliest good response, with its `body` and the entity's `label`."""
-    kind = F.col("kind")
-    requests = requests_for_ids(fetch_log, *(entity.request_kind for entity in ENTITY_PHASES.values()))
-    responses = good_json(requests, record(data=record(attributes=record(name=TEXT, fileName=TEXT))))
-    meanings = (
-        F.when(kind == entity.request_kind, F.struct(*named(phase=F.lit(name), label=f"json.data.attributes.{entity.label_field}")))
-        for name, entity in ENTITY_PHASES.items()
-    )
-    described = responses.withColumn("meaning", F.coalesce(*meanings))
-    return earliest(project(described, *FETCH_ORDER, "body", "meaning.*", entity_id="source_id"), ["phase", "entity_id"], FETCH_ORDER)
-
-
-def entity_documents(responses: DataFrame, collection: str) -> DataFrame:
-    """Responses as documents of `collection`, keyed by entity id."""
-    schema = schemas.SCHEMAS[collection]
-    parsed = responses.withColumn("json", read_json("body", schemas.fields_of(schema, "result", "response", "data")))
-    return project(parsed, "json.*", _id="entity_id", fetched_at=iso_text("fetched_at")).to(schema)
-
-
-@job
-def entity_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Insert the fetched covers, creators and groups that documents point to; give each id's outcome."""
-    store, collection, key = Store(spark, store_dir), partial(read, spark, data_dir), ["phase", "entity_id"]
-    names = [entity.collection for entity in ENTITY_PHASES.values()]
-    copies = run_together(spark, *(partial(stored_copy, store, name, collection(name)) for name in names))
-    tables = dict(zip(ENTITY_PHASES, copies))
-
-    stored_ids = union_all(
-        project(table.read(), phase=F.lit(phase), entity_id="_id", is_stored=F.lit(True)) for phase, table in tables.items()
-    )
-    outcome = F.when(F.col("is_stored"), "skipped").when(F.isnull("fetch_id"), "error").otherwise("processed")
-    entities = checkpoint(
-        mentioned_entities(collection("related_docs"), collection("chapter_docs"))
-        .join(stored_ids, key, "left")
-        .join(entity_responses(collection("fetch_log")), key, "left")
-        .withColumn("outcome", outcome)
-    )
-    processed = F.col("outcome") == "processed"
-
-    def insert(phase: str) -> None:
-        responses = entities.where(processed & (F.col("phase") == phase))
-        tables[phase].append(entity_documents(responses, ENTITY_PHASES[phase].collection))
-
-    counts, *_ = run_together(
-        spark, entities.groupBy("phase", "outcome").count().collect, *(partial(insert, phase) for phase in tables)
-    )
-    report = {phase: {"processed": 0, "skipped": 0, "error": 0} for phase in tables}
-    for phase, name, count in counts:
-        report[phase][name] = count
-    store.report("entity_ingest", report)
-    return project(
-        entities, *key, "outcome", fetch_id=F.when(processed, F.col("fetch_id")), label=F.when(processed, F.col("label"))
-    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from inkmill.functions.text import present, trimmed
 from inkmill.jobs import job
-from inkmill.operators.columns import literal_rows, named, project
+from inkmill.operators.columns import literal_rows, named, project, struct_of
 from inkmill.operators.keyed import union_all
 from inkmill.operators.ordering import batch_number, in_sequence
 from inkmill.session import run_together
@@ -62,7 +62,7 @@ def _standing(manga_docs: DataFrame, fetched: Mapping[str, DataFrame], progress:
     def state(phase: str) -> Column:
         after = place_of.get(progress[phase].last_id)
         ahead = F.lit(True) if after is None else F.min("doc_id") > after
-        return F.struct(*named(phase=F.lit(phase), done=F.count_if(F.col("phase") == phase) > 0, ahead=ahead))
+        return struct_of(phase=F.lit(phase), done=F.count_if(F.col("phase") == phase) > 0, ahead=ahead)
 
     done = (
         project(documents, manga_id=PHASES[phase][1], doc_id=F.lit(None), phase=F.lit(phase)).distinct()
@@ -135,7 +135,8 @@ def backfill_plan(
     totals = dict(plan.groupBy("phase").max("batch").collect())
     save_progress(store, {phase: progress[phase]._replace(completed=phase not in totals) for phase in phases})
     store.report("backfill_plan", {"invalid_ids": invalid_ids, "batches": totals})
-    return plan.join(F.broadcast(literal_rows(spark, list(totals.items()), "phase string, total_batches bigint")), "phase")
+    total_batches = F.coalesce(*(F.when(F.col("phase") == phase, totals.get(phase)) for phase in phases))
+    return plan.withColumn("total_batches", total_batches.cast("bigint"))
 
 
 @job
@@ -144,7 +145,8 @@ def backfill_advance(spark: SparkSession, data_dir: str, store_dir: str, *, phas
     store = Store(spark, store_dir)
     processed = F.col("batch") <= batch
     planned = store.table("backfill_plan").read().where(F.col("phase") == phase)
-    completed, last_id = planned.agg(F.bool_and(processed), F.max_by("manga_id", F.when(processed, F.col("position")))).first()
+    last_processed = F.max_by("manga_id", F.when(processed, F.col("position")))
+    completed, last_id = planned.agg(F.bool_and(processed), last_processed).first()
     if last_id is None:
         raise ValueError(f"The stored plan has no batch up to {batch} for phase {phase!r}")
     return save_progress(store, {phase: Progress(completed, last_id)})

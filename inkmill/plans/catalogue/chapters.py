@@ -80,7 +80,8 @@ def page_images(chapters: DataFrame, fetch_log: DataFrame, quality: str = "data"
         files=F.col("json.chapter")[quality],
     )
     described = readable_chapters(chapters).select("chapter_id", "doc_id", "manga_id", "translated_language")
-    matched = earliest(manifests, "chapter_id", FETCH_ORDER).join(latest(described, "chapter_id", "doc_id"), "chapter_id")
+    current = latest(described, "chapter_id", "doc_id")
+    matched = earliest(manifests, "chapter_id", FETCH_ORDER).join(current, "chapter_id")
     return project(
         unnest(matched.withColumn("total_pages", F.array_size("files")), "files"),
         "chapter_id",

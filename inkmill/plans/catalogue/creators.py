@@ -16,10 +16,10 @@ UNKNOWN_NAME = "Unknown"
 
 def work_credits(works: DataFrame) -> DataFrame:
     """From rows with `manga_id` and `relationships`: one row per creator and work, with the `roles` merged."""
-    entries = project(works, "manga_id", entry=F.explode("relationships"))
+    lists = project(works, "manga_id", creator_id="relationships.id", role="relationships.type")
     roles = (F.when(F.bool_or(F.col("role") == role), role) for role in CREDIT_TYPES)
     return (
-        project(entries, "manga_id", creator_id="entry.id", role="entry.type")
+        lists.select("manga_id", F.inline(F.arrays_zip("creator_id", "role")))
         .where(F.col("role").isin(*CREDIT_TYPES) & (F.col("creator_id") != ""))
         .groupBy("creator_id", "manga_id")
         .agg(F.concat_ws(",", *roles).alias("roles"))

@@ -75,6 +75,21 @@ def catalogue_incremental_load(
     return load_increment(store, source).selectExpr("_id AS doc_id", "id AS manga_id", "created_at", "run", "page")
 
 
+def _summary(added: DataFrame) -> DataFrame:
+    return project(
+        added,
+        doc_id="_id",
+        manga_id="id",
+        title_en="attributes.title.en",
+        title_ja="attributes.title.ja",
+        description_en="attributes.description.en",
+        year="attributes.year",
+        alt_titles=entry_count("attributes.altTitles"),
+        tags=entry_count("attributes.tags"),
+        relationships=entry_count("relationships"),
+    )
+
+
 @job
 def import_dumps(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add the works in a folder of JSON array files to the stored `manga_docs`, and summarise each.
@@ -93,18 +108,19 @@ def import_dumps(spark: SparkSession, data_dir: str, store_dir: str | None = Non
         lambda: store.table("refused_dumps").replace(dumps.where("elements IS NULL").select("file")).count(),
     )
     store.report("import_dumps", {"refused_files": refused})
-    return project(
-        imported,
-        doc_id="_id",
-        manga_id="id",
-        title_en="attributes.title.en",
-        title_ja="attributes.title.ja",
-        description_en="attributes.description.en",
-        year="attributes.year",
-        alt_titles=entry_count("attributes.altTitles"),
-        tags=entry_count("attributes.tags"),
-        relationships=entry_count("relationships"),
-    )
+    return _summary(imported)
+
+
+@job
+def catalogue_copy(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, origin: str = "copy"
+) -> DataFrame:
+    """Add the work documents of another catalogue to the stored `manga_docs` under new keys, and summarise each.
+
+    A new key is the old one followed by `origin`: catalogues don't collide, and copying twice adds nothing.
+    """
+    documents = read(spark, data_dir, "manga_docs").withColumn("_id", F.concat("_id", F.lit(f"-{origin}")))
+    return _summary(Store(spark, store_dir).table("manga_docs", "_id").insert_absent(documents))
 
 
 @job

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmill.functions.lists import first_entry
-from inkmill.functions.text import ColumnOrName, if_present, present
+from inkmill.functions.text import ColumnOrName, if_present
 from inkmill.functions.values import read_epoch, read_integer, read_number, read_time
 from inkmill.operators.columns import project
 from inkmill.operators.keyed import latest
@@ -53,9 +53,13 @@ def first_related_id(relationships: ColumnOrName, kind: str) -> Column:
     return first_entry(relationships, lambda entry: entry["type"] == kind)["id"]
 
 
-def related_ids(relationships: ColumnOrName, *kinds: str) -> Column:
-    """The present ids in the relationships of the given types, in order."""
-    return F.filter(relationships, lambda entry: entry["type"].isin(*kinds) & present(entry["id"]))["id"]
+def related_ids(relationships: str, *kinds: str) -> Column:
+    """The present ids in the relationships of the given types, in order. Only ids and types are read."""
+
+    def wanted(kind: Column, target: Column) -> Column:
+        return F.when(kind.isin(*kinds), if_present(target))
+
+    return F.array_compact(F.zip_with(f"{relationships}.type", f"{relationships}.id", wanted))
 
 
 def current_works(manga_docs: DataFrame, /, *kept: ColumnOrName, **computed: ColumnOrName) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql.types import AtomicType, StructType
 from inkmill.functions.text import if_present, or_default
 from inkmill.functions.values import read_epoch, read_integer, read_number, read_time
 from inkmill.jobs import job
-from inkmill.operators.columns import named, project
-from inkmill.operators.keyed import union_all
+from inkmill.operators.columns import named, project, struct_of
+from inkmill.operators.keyed import row_counts, union_all
 from inkmill.plans.documents import CREDIT_TYPES, read_valid, related_ids
 from inkmill.sources import schemas
 from inkmill.sources.collections import read
@@ -97,7 +97,7 @@ def readability(documents: DataFrame, collection: str) -> DataFrame:
 
     def profile(name: str, expected: str) -> Column:
         fault = F.col(name)
-        figures = named(
+        return struct_of(
             collection=F.lit(collection),
             field=F.lit(name),
             expected=F.lit(expected),
@@ -106,7 +106,6 @@ def readability(documents: DataFrame, collection: str) -> DataFrame:
             unreadable=documents_with(fault != ""),
             example=F.min(if_present(fault)),
         )
-        return F.struct(*figures)
 
     profiles = F.array(*(profile(name, expected) for name, (_, expected, _) in fields.items()))
     return patterns.agg(profiles.alias("profiles")).select(F.inline("profiles"))
@@ -115,10 +114,8 @@ def readability(documents: DataFrame, collection: str) -> DataFrame:
 @job
 def collection_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each collection and log, repeated deliveries included."""
-    return union_all(
-        read(spark, data_dir, name).agg(*named(collection=F.lit(name), row_count=F.count("*")))
-        for name in schemas.SCHEMAS
-    )
+    collections = {name: read(spark, data_dir, name) for name in schemas.SCHEMAS}
+    return row_counts(spark, collections).toDF("collection", "row_count")
 
 
 @job
@@ -147,7 +144,7 @@ def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that documents point to but that aren't stored, with how often and where they first occur."""
     mentions = []
     for collection, links in _linked_ids().items():
-        lists = F.array(*(F.struct(*named(link=F.lit(link), ids=ids)) for link, ids in links.items()))
+        lists = F.array(*(struct_of(link=F.lit(link), ids=ids) for link, ids in links.items()))
         listed = read(spark, data_dir, collection).select("_id", F.inline(lists))
         mentions.append(project(listed, "_id", "link", missing_id=F.explode("ids")))
     stored = union_all(

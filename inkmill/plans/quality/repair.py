@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from inkmill.functions.text import present
 from inkmill.jobs import job
-from inkmill.operators.columns import named, project
+from inkmill.operators.columns import named, project, struct_of
 from inkmill.operators.keyed import union_all
 from inkmill.plans.documents import rejection_reason, related_ids
 from inkmill.session import run_together
@@ -46,7 +46,7 @@ def repair_statistics(stat_docs: DataFrame, manga_docs: DataFrame) -> DataFrame:
 
 def repair_entities(docs: DataFrame, entity_type: str) -> DataFrame:
     """Flat creator, cover and group documents move their content under `data`, with their key as id."""
-    data = F.struct(*named(id="_id", type=F.lit(entity_type)), "attributes", "relationships")
+    data = struct_of(id="_id", type=F.lit(entity_type), attributes="attributes", relationships="relationships")
     flat = ~present("data.id") & F.isnotnull("attributes")
     return _where_repaired(docs, flat, data=data, attributes=F.lit(None), relationships=F.lit(None))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from inkmill.functions.lists import entry_count, joined
 from inkmill.functions.text import if_present
 from inkmill.jobs import job
-from inkmill.operators.columns import named, project
+from inkmill.operators.columns import project, struct_of
 from inkmill.operators.nested import unnest
 from inkmill.plans.responses import FETCH_ORDER, of_kind, record_identity, with_json
 from inkmill.sources.collections import read
@@ -26,16 +26,21 @@ def _with_id(entries: Column) -> Column:
     return F.filter(entries, lambda entry: entry["id"].isNotNull())
 
 
+def _review_text(review: Column) -> Column:
+    return F.coalesce(if_present(review["summary"]), if_present(review["body"]))
+
+
 def _answered(media: Column) -> Column:
-    texts = F.transform(
-        media["reviews"]["nodes"], lambda review: F.coalesce(if_present(review["summary"]), if_present(review["body"]))
+    return struct_of(
+        source_id=media["id"],
+        title=media["title"],
+        reviews=F.array_compact(F.transform(media["reviews"]["nodes"], _review_text)),
+        recommendations=_with_id(media["recommendations"]["edges"]["node"]["mediaRecommendation"]),
     )
-    recommended = _with_id(media["recommendations"]["edges"]["node"]["mediaRecommendation"])
-    return F.struct(*named(source_id=media["id"], title=media["title"], reviews=F.array_compact(texts), recommendations=recommended))
 
 
 def _unanswered(source_id: Column) -> Column:
-    return F.struct(*named(source_id=source_id, **dict.fromkeys(("title", "reviews", "recommendations"), F.lit(None))))
+    return struct_of(source_id=source_id, title=F.lit(None), reviews=F.lit(None), recommendations=F.lit(None))
 
 
 def work_records(fetch_log: DataFrame) -> DataFrame:
@@ -51,7 +56,7 @@ def work_records(fetch_log: DataFrame) -> DataFrame:
     works = unnest(batches.dropDuplicates(["fetch_id"]), "works").select(*FETCH_ORDER, "position", "failed", "entry.*")
     has_any = entry_count("reviews") + entry_count("recommendations") > 0
     status = F.when(F.col("failed"), "error").when(has_any, "ok").otherwise("no_reviews")
-    return project(works, *FETCH_ORDER, "position", "title", "reviews", "recommendations", **record_identity("al"), status=status)
+    return project(works, *works.drop("failed", "source_id").columns, **record_identity("al"), status=status)
 
 
 @job

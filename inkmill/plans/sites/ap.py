@@ -11,7 +11,7 @@ from inkmill.functions.pages import Page, attribute, is_inside
 from inkmill.functions.text import or_default, trimmed
 from inkmill.functions.values import read_number
 from inkmill.jobs import job
-from inkmill.operators.columns import named, project
+from inkmill.operators.columns import named, project, struct_of
 from inkmill.plans.responses import (
     FETCH_ORDER,
     good_pages,
@@ -57,7 +57,7 @@ def overview(page: Page) -> Column:
     def names(selector: str) -> Column:
         return F.array_distinct(page.filled_texts(page.select(selector)))
 
-    fields = named(
+    return struct_of(
         title=value("h1", "meta[property='og:title'], meta[name='title']"),
         synopsis=or_default(value("div.synopsis p", "meta[name='description']"), ""),
         rating=value("div.avgRating, div.rating, span.score", "meta[itemprop='ratingValue']"),
@@ -65,7 +65,6 @@ def overview(page: Page) -> Column:
         authors=names("a[href*='/people/'], a[href*='/manga/author']"),
         genres=names("a[href*='/genres/'], a[href*='/manga/genre']"),
     )
-    return F.struct(*fields)
 
 
 def recommendations(page: Page) -> Column:
@@ -76,7 +75,7 @@ def recommendations(page: Page) -> Column:
 
     def target(link: Column) -> Column:
         url = F.regexp_replace(trimmed(attribute(link, "href")), "^/", f"{AP_HOST}/")
-        return F.struct(*named(slug=linked_slug(url), url=url, link=link))
+        return struct_of(slug=linked_slug(url), url=url, link=link)
 
     def announces(block: Column) -> Column:
         opening = F.lower(F.substring_index(page.text(block), " ", OPENING_WORDS))
@@ -104,21 +103,20 @@ def reviews(page: Page) -> Column:
     def written(origin: str, selector: str) -> Column:
         unknown = dict.fromkeys(("author", "score", "posted"), F.lit(None))
         texts = if_filled(page.filled_texts(page.select(selector)))
-        return F.transform(texts, lambda text: F.struct(*named(origin=F.lit(origin), text=text, **unknown)))
+        return F.transform(texts, lambda text: struct_of(origin=F.lit(origin), text=text, **unknown))
 
     def declared(review: Column) -> Column:
         author = review["author"]
         name = F.when(F.schema_of_variant(author) == "STRING", author).otherwise(
             F.try_variant_get(author, "$.name", "variant")
         )
-        fields = named(
+        return struct_of(
             origin=F.lit("json_ld"),
             text=review["reviewBody"],
             author=scalar_text(name),
             score=read_number(review["reviewRating"]["ratingValue"]),
             posted=review["datePublished"],
         )
-        return F.struct(*fields)
 
     linked_data = read_json(page.first("script[type='application/ld+json']")["source"], LINKED_DATA)
     return F.coalesce(

@@ -1,18 +1,21 @@
 """The review site `mal`: facts, reviews and recommendations from its pages, and one record per work."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from inkmill.functions.json_text import read_json
 from inkmill.functions.links import linked_work_id
-from inkmill.functions.lists import distinct_by, entry_count, joined, using
+from inkmill.functions.lists import distinct_by, entry_count, first_entry, joined, using
 from inkmill.functions.pages import Page, attribute
 from inkmill.functions.text import if_present, or_default
 from inkmill.functions.values import read_integer, read_score
 from inkmill.jobs import job
-from inkmill.operators.columns import named, project
+from inkmill.operators.columns import project, struct_of
 from inkmill.plans.responses import (
+    FETCH_ORDER,
     good_pages,
     latest_filled,
     listed_on_pages,
@@ -50,6 +53,7 @@ FACT_COLUMNS = (
 
 # The reactions to a review, in the order of the site's count list.
 REACTIONS = ("nice", "love_it", "funny", "confusing", "informative", "well_written", "creative")
+_REACTION_DATA = record(count=ArrayType(TEXT))
 
 SHORTEST_REVIEW = 5
 SHORTEST_TITLE = 2
@@ -60,96 +64,100 @@ WORK_LINK = "a[href*='/manga/']"
 _RECOMMENDATION_AREAS = ("div.borderClass", "table.anime_detail_related_anime", "div.spaceit_pad", "td")
 
 
-def work_facts(page: Page) -> Column:
-    """The twenty facts of an overview page, as a map from `FACT_COLUMNS` to text; '' where one is missing."""
+def _labelled_facts(page: Page, spans: Column) -> Column:
+    """A map of the facts that follow labels, given the page's spans with their texts."""
 
-    def labelled(spans: Column) -> Column:
-        def facts(labels: dict[str, str], value_after) -> Column:
-            def value(label: Column) -> Column:
-                return using(F.get(spans["element"], F.array_position(spans["text"], label).cast("int") - 1), value_after)
+    def facts(labels: dict[str, str], value_after: Callable[[Column], Column]) -> Column:
+        def value(label: Column) -> Column:
+            return using(first_entry(spans, lambda span: span["text"] == label)["element"], value_after)
 
-            return F.map_from_arrays(F.lit(list(labels)), F.transform(F.lit(list(labels.values())), value))
+        return F.map_from_arrays(F.lit(list(labels)), F.transform(F.lit(list(labels.values())), value))
 
-        def links(label: Column) -> Column:
-            return page.texts(page.among(page.later_siblings(label), "a"))
+    def links_after(label: Column) -> Column:
+        return page.texts(page.among(page.later_siblings(label), "a"))
+
+    return F.map_concat(
+        facts(TEXT_FACTS, page.text_after),
+        facts(LINK_FACTS, lambda label: F.get(links_after(label), 0)),
+        facts(LINK_LIST_FACTS, lambda label: joined(links_after(label), ", ")),
+    )
 
-        return F.map_concat(
-            facts(TEXT_FACTS, page.text_after),
-            facts(LINK_FACTS, lambda label: F.get(links(label), 0)),
-            facts(LINK_LIST_FACTS, lambda label: joined(links(label), ", ")),
-        )
 
-    def image_source(image: Column) -> Column:
-        return F.coalesce(if_present(attribute(image, "src")), attribute(image, "data-src"))
+def _image_source(image: Column) -> Column:
+    return F.coalesce(if_present(attribute(image, "src")), attribute(image, "data-src"))
 
-    spans = using(page.select("span"), lambda found: F.struct(*named(element=found, text=page.texts(found))))
+
+def work_facts(page: Page) -> Column:
+    """The twenty facts of an overview page, as a map from `FACT_COLUMNS` to text; '' where one is missing."""
+    spans = F.transform(page.select("span"), lambda span: struct_of(element=span, text=page.text(span)))
     unlabelled = {
         "score": page.text(page.first("span.score-label")),
         "synopsis": page.text(page.first("span[itemprop='description']")),
-        "cover_image": using(page.first("div.leftside img.lazyload"), image_source),
+        "cover_image": using(page.first("div.leftside img.lazyload"), _image_source),
     }
-    facts = F.map_concat(using(spans, labelled), F.map_from_arrays(F.lit(list(unlabelled)), F.array(*unlabelled.values())))
+    facts = F.map_concat(
+        using(spans, lambda found: _labelled_facts(page, found)),
+        F.map_from_arrays(F.lit(list(unlabelled)), F.array(*unlabelled.values())),
+    )
     return F.transform_values(facts, lambda _, value: or_default(value, ""))
 
 
-def _reaction_counts(block: Column) -> Column:
-    """A review's list of reaction counts: zeros if its JSON has no list, and null without valid JSON."""
+def _reaction_counts(reactions: Column) -> Column:
+    """The counts in a review's parsed reactions: zeros if they have no list, and null if they are invalid."""
+    counts = F.ifnull(F.transform(reactions["count"], read_integer), F.array_repeat(F.lit(0), len(REACTIONS)))
+    return F.when(reactions.isNotNull(), counts)
+
 
-    def counts(reactions: Column) -> Column:
-        listed = F.transform(reactions["count"], lambda count: read_integer(count))
-        return F.when(reactions.isNotNull(), F.ifnull(listed, F.lit([0] * len(REACTIONS))))
+def _review(page: Page, block: Column, index: Column) -> Column:
+    """A review block in either of the site's layouts, each field by the selector of the one and of the other."""
 
-    return using(read_json(attribute(block, "data-reactions"), record(count=ArrayType(TEXT))), counts)
+    def fields(parts: Column) -> Column:
+        def text(*selectors: str) -> Column:
+            return or_default(page.text(page.first(*selectors, among=parts)), "")
+
+        def address(name: str, *selectors: str) -> Column:
+            return or_default(attribute(page.first(*selectors, among=parts), name), "")
+
+        return struct_of(
+            block_number=index + 1,
+            review_id=F.substring_index(address("href", "div.open a", "a[href*='/reviews/']"), "/", -1),
+            text=F.substring(text("div.text", "div.review-body"), 1, STORED_REVIEW_LENGTH),
+            author=text("div.username a", "div.reviewer a"),
+            score=using(text("div.rating span.num", "div.score"), read_score),
+            posted=text("div.update_at", "div.date"),
+            progress=text(".tag.preliminary span"),
+            verdict=text(".tag.recommended"),
+            profile_url=address("href", "div.thumb a", "div.reviewer a"),
+            profile_image=address("src", "div.thumb img", "div.reviewer img"),
+            reactions=using(read_json(attribute(block, "data-reactions"), _REACTION_DATA), _reaction_counts),
+        )
+
+    return using(page.inside(block), fields)
 
 
 def reviews(page: Page) -> Column:
-    """The reviews on a page in either of the site's layouts, without those that lack an id or a real text."""
-
-    def review(block: Column, index: Column) -> Column:
-        def fields(parts: Column) -> Column:
-            def text(*selectors: str) -> Column:
-                return or_default(page.text(page.first(*selectors, among=parts)), "")
-
-            def address(name: str, *selectors: str) -> Column:
-                return or_default(attribute(page.first(*selectors, among=parts), name), "")
-
-            values = named(
-                block_number=index + 1,
-                review_id=F.substring_index(address("href", "div.open a", "a[href*='/reviews/']"), "/", -1),
-                text=F.substring(text("div.text", "div.review-body"), 1, STORED_REVIEW_LENGTH),
-                author=text("div.username a", "div.reviewer a"),
-                score=using(text("div.rating span.num", "div.score"), lambda score: read_score(score)),
-                posted=text("div.update_at", "div.date"),
-                progress=text(".tag.preliminary span"),
-                verdict=text(".tag.recommended"),
-                profile_url=address("href", "div.thumb a", "div.reviewer a"),
-                profile_image=address("src", "div.thumb img", "div.reviewer img"),
-                reactions=_reaction_counts(block),
-            )
-            return F.struct(*values)
-
-        return using(page.inside(block), fields)
-
-    found = F.transform(page.select("div.review-element", "div.borderDark"), review)
+    """The reviews on a page, without those that lack an id or a real text."""
+    blocks = page.select("div.review-element", "div.borderDark")
+    found = F.transform(blocks, lambda block, index: _review(page, block, index))
     return F.filter(found, lambda entry: (entry["review_id"] != "") & (F.length(entry["text"]) >= SHORTEST_REVIEW))
 
 
 def recommendations(page: Page) -> Column:
     """The first distinct works that a page recommends, each with the reason that stands beside its link."""
 
+    def by_area(links: Column) -> Column:
+        elsewhere = F.filter(links, lambda link: ~attribute(link, "href").rlike("/reviews|/userrecs"))
+        return F.concat(*(page.among(links, f"{area} a") for area in _RECOMMENDATION_AREAS), elsewhere)
+
     def target(link: Column) -> Column:
         href = attribute(link, "href")
-        return F.struct(*named(target_id=linked_work_id(href), title=page.text(link), url=href, link=link))
+        return struct_of(target_id=linked_work_id(href), title=page.text(link), url=href, link=link)
 
     def with_reason(entry: Column) -> Column:
         beside = page.next_sibling(page.first("td", "div", among=page.enclosing(entry["link"])))
         reason = F.substring(or_default(page.text(beside), ""), 1, STORED_REASON_LENGTH)
         return entry.withField("reason", reason).dropFields("link")
 
-    def by_area(links: Column) -> Column:
-        elsewhere = F.filter(links, lambda link: ~attribute(link, "href").rlike("/reviews|/userrecs"))
-        return F.concat(*(page.among(links, f"{area} a") for area in _RECOMMENDATION_AREAS), elsewhere)
-
     targets = F.transform(using(page.select(WORK_LINK), by_area), target)
     titled = F.filter(targets, lambda entry: F.length(entry["title"]) >= SHORTEST_TITLE)
     return F.transform(F.slice(distinct_by(titled, "target_id"), 1, RECOMMENDATIONS_PER_PAGE), with_reason)
@@ -161,9 +169,8 @@ def work_records(fetch_log: DataFrame) -> DataFrame:
     requests = requests_for_ids(fetch_log, "mal_main", "mal_recs", "mal_reviews")
     extracted = project(
         with_outline(requests, F.expr("kind != 'mal_reviews' OR page = 1")),
+        *FETCH_ORDER,
         "source_id",
-        "fetched_at",
-        "fetch_id",
         facts=on_pages_of(["mal_main"], work_facts(page)),
         reviews=on_pages_of(["mal_reviews"], reviews(page)),
         recommendations=on_pages_of(["mal_recs"], recommendations(page)),
@@ -171,7 +178,8 @@ def work_records(fetch_log: DataFrame) -> DataFrame:
     parts = ("facts", "reviews", "recommendations")
     works = extracted.groupBy("source_id").agg(F.max("fetched_at").alias("fetched_at"), *map(latest_filled, parts))
     has_any = F.isnotnull("facts") | (entry_count("reviews") + entry_count("recommendations") > 0)
-    return project(works, "fetched_at", *parts, **record_identity("mal"), status=F.when(has_any, "ok").otherwise("no_reviews"))
+    status = F.when(has_any, "ok").otherwise("no_reviews")
+    return project(works, "fetched_at", *parts, **record_identity("mal"), status=status)
 
 
 @job

@@ -10,7 +10,7 @@ from inkmill.functions.links import mentioned_work_id
 from inkmill.functions.lists import computed_once, entry_count, first_entry, using
 from inkmill.functions.text import or_default
 from inkmill.jobs import job
-from inkmill.operators.columns import named, project
+from inkmill.operators.columns import named, project, struct_of
 from inkmill.operators.keyed import latest
 from inkmill.operators.ordering import batch_number
 from inkmill.operators.paging import pages_read
@@ -51,13 +51,11 @@ def _with_target(fields: Column, text: Column) -> Column:
         "entry": F.coalesce(entry["mal_id"], mentioned_work_id(entry["url"])),
         "link": F.coalesce(*(mentioned_work_id(fields[name]) for name in ("url", "recommendation_url", "href"))),
         "text": mentioned_work_id(text),
-        "none": F.lit(None),
     }
-    options = (
-        F.struct(*named(rec_manga_id=target, found_in=F.lit(place), json=text)) for place, target in ids_by_place.items()
-    )
-    return first_entry(
-        F.array(*options), lambda option: option["rec_manga_id"].isNotNull() | (option["found_in"] == "none")
+    found = F.array(*(struct_of(target=target, place=F.lit(place)) for place, target in ids_by_place.items()))
+    return using(
+        first_entry(found, lambda option: option["target"].isNotNull()),
+        lambda first: struct_of(rec_manga_id=first["target"], found_in=or_default(first["place"], "none"), json=text),
     )
 
 
@@ -88,46 +86,51 @@ def metadata(body: Column) -> Column:
 
 def parsed_responses(fetch_log: DataFrame) -> DataFrame:
     """Every response of the service with its `outcome` and, if it is good, the one of `PARTS` it brings."""
-    body, readers = F.col("body"), {"metadata": metadata, "recommendations": recommendations, "reviews": reviews}
-    parts = {name: F.when(has_content() & (F.col("kind") == kind), readers[name](body)) for name, kind in PARTS.items()}
-    parsed = requests_for_ids(fetch_log, *PARTS.values()).withColumn("parts", computed_once(F.struct(*named(**parts))))
-    is_good = F.expr(" OR ".join(f"parts.{name} IS NOT NULL" for name in PARTS))
-    return project(parsed, *FETCH_ORDER, "source_id", "kind", "page", "http_code", "parts.*", outcome=json_outcome(is_good))
+    readers = {"metadata": metadata, "recommendations": recommendations, "reviews": reviews}
+    parts = {
+        name: F.when(has_content() & (F.col("kind") == kind), readers[name](F.col("body")))
+        for name, kind in PARTS.items()
+    }
+    parsed = requests_for_ids(fetch_log, *PARTS.values()).withColumn("parts", computed_once(struct_of(**parts)))
+    outcome = json_outcome(F.expr(" OR ".join(f"parts.{name} IS NOT NULL" for name in PARTS)))
+    return project(parsed, *FETCH_ORDER, "source_id", "kind", "page", "http_code", "parts.*", outcome=outcome)
 
 
-def work_documents(responses: DataFrame, pages_per_row: int = PAGES_PER_ROW) -> DataFrame:
-    """One document per work. Reviews too many for one row go on in further rows, numbered by `part`."""
-    kind = F.col("kind")
-    wanted = (kind == "api_reviews") | ((kind == "api_recs") & (F.col("page") <= RECOMMENDATION_PAGES))
-    paged = responses.where(wanted).where("outcome = 'good'").drop("metadata", "http_code", "outcome")
+def _paged_lists(responses: DataFrame, pages_per_row: int) -> DataFrame:
+    """Per work and `part`: the `recommendations` and `reviews` on the pages that are read, in page order."""
+    wanted = f"outcome = 'good' AND (kind = 'api_reviews' OR kind = 'api_recs' AND page <= {RECOMMENDATION_PAGES})"
+    lists = ("recommendations", "reviews")
+    paged = responses.where(wanted).select("source_id", "kind", "page", *FETCH_ORDER, *lists)
     is_short = entry_count("recommendations") + entry_count("reviews") < ENTRIES_PER_PAGE
-    lists = (
+    parts = (
         pages_read(latest(paged, ["source_id", "kind", "page"], FETCH_ORDER), ["source_id", "kind"], is_short)
         .groupBy("source_id", batch_number("page", pages_per_row).alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("page", "recommendations", "reviews"))).alias("pages"))
+        .agg(F.sort_array(F.collect_list(F.struct("page", *lists))).alias("pages"))
     )
+    return project(parts, "source_id", "part", **{name: F.flatten(F.array_compact(f"pages.{name}")) for name in lists})
+
+
+def _heads(responses: DataFrame) -> DataFrame:
+    """Per work: its latest metadata or the reason there is none, and the latest response code for each part."""
+    kind = F.col("kind")
     failure = F.concat_ws(" ", "outcome", F.col("http_code").cast("string"))
-    works = responses.groupBy("source_id").agg(
-        latest_filled("metadata"),
-        *named(
-            part=F.lit(1),
-            fetched_at=F.max("fetched_at"),
-            http=F.struct(*(latest_where("http_code", kind == asked).alias(name) for name, asked in PARTS.items())),
-            last_failure=or_default(latest_where(failure, kind == "api_full"), "not requested"),
-        ),
-    )
-    documents = works.join(lists, ["source_id", "part"], "full").withColumns(
-        {name: F.flatten(F.array_compact(f"pages.{name}")) for name in ("recommendations", "reviews")}
+    last_failure = or_default(latest_where(failure, kind == PARTS["metadata"]), "not requested")
+    figures = named(
+        part=F.lit(1),
+        fetched_at=F.max("fetched_at"),
+        http=struct_of(**{name: latest_where("http_code", kind == asked) for name, asked in PARTS.items()}),
+        metadata_error=F.when(F.count("metadata") == 0, last_failure),
     )
+    return responses.groupBy("source_id").agg(latest_filled("metadata"), *figures)
+
+
+def work_documents(responses: DataFrame, pages_per_row: int = PAGES_PER_ROW) -> DataFrame:
+    """One document per work. Reviews too many for one row go on in further rows, numbered by `part`."""
+    documents = _heads(responses).join(_paged_lists(responses, pages_per_row), ["source_id", "part"], "full")
     held = entry_count(F.json_object_keys("metadata.json")) + entry_count("recommendations") + entry_count("reviews")
     status = F.when(F.isnull("metadata"), "partial_error").when(held > 0, "ok").otherwise("no_data")
-    return project(
-        documents,
-        *("part", "fetched_at", "http", *PARTS),
-        **record_identity("mal"),
-        status=F.when(F.col("part") == 1, status),
-        metadata_error=F.when(F.isnull("metadata"), F.col("last_failure")),
-    )
+    kept = ("part", "fetched_at", "http", "metadata_error", *PARTS)
+    return project(documents, *kept, **record_identity("mal"), status=F.when(F.col("part") == 1, status))
 
 
 @job
@@ -144,7 +147,8 @@ def api_crawl(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     store = Store(spark, store_dir)
     table = store.table("api_documents", "record_key")
     responses = checkpoint(parsed_responses(read(spark, data_dir, "fetch_log")))
-    _, outcomes = run_together(spark, partial(table.upsert, work_documents(responses)), partial(count_outcomes, responses))
+    documents = work_documents(responses)
+    _, outcomes = run_together(spark, partial(table.upsert, documents), partial(count_outcomes, responses))
     store.report("api_crawl", {"responses": outcomes})
     summary = named(
         title=F.max("metadata.data.title"),

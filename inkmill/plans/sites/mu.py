@@ -7,7 +7,7 @@ from inkmill.functions.links import linked_series_id
 from inkmill.functions.lists import entry_count, joined, using
 from inkmill.functions.pages import Page, attribute
 from inkmill.jobs import job
-from inkmill.operators.columns import named, project
+from inkmill.operators.columns import named, project, struct_of
 from inkmill.operators.keyed import latest
 from inkmill.operators.nested import unnest
 from inkmill.operators.ordering import batch_number, in_sequence
@@ -33,7 +33,7 @@ def series_records(fetch_log: DataFrame) -> DataFrame:
 
     def series(link: Column) -> Column:
         href = attribute(link, "href")
-        return F.struct(*named(id=linked_series_id(href), url=href))
+        return struct_of(id=linked_series_id(href), url=href)
 
     page = Page()
     extracted = project(
@@ -58,12 +58,11 @@ def comment_pages(fetch_log: DataFrame) -> DataFrame:
     page = Page()
 
     def comment(parts: Column) -> Column:
-        fields = named(
+        return struct_of(
             author=page.text(page.first("a[href*='member'], span.username", among=parts)),
             content=joined(page.filled_texts(page.among(parts, "p")), " "),
             posted=page.text(page.first("span.date", among=parts)),
         )
-        return F.struct(*fields)
 
     blocks = page.select("div#comments div.postbody, div#comments li.comment")
     return project(

@@ -38,7 +38,8 @@ def ranked_ids(fetch_log: DataFrame, patience: int = FRUITLESS_PAGES) -> DataFra
     )
     listed = unnest(latest(pages, ["run", "page"], FETCH_ORDER), "ids", "mal_id").where("mal_id IS NOT NULL")
     new = earliest(project(listed, "run", "mal_id", "page", place="position"), ["run", "mal_id"], ["page", "place"])
-    return in_sequence(pages_read(checkpoint(new), ["run"], patience=patience), ["run"], ["page", "place"]).drop("place")
+    reached = pages_read(checkpoint(new), ["run"], patience=patience)
+    return in_sequence(reached, ["run"], ["page", "place"]).drop("place")
 
 
 @job

@@ -11,7 +11,7 @@ from inkmill.functions.lists import distinct_by, entry_count
 from inkmill.functions.text import ColumnOrName, collapsed, if_present, trimmed
 from inkmill.functions.values import read_number, read_score
 from inkmill.jobs import job
-from inkmill.operators.columns import named, project
+from inkmill.operators.columns import project, struct_of
 from inkmill.operators.keyed import latest, lookup, top_per_group
 from inkmill.operators.nested import unnest, unnest_map
 from inkmill.plans.documents import REVIEW_SITES, current_works, last_figures
@@ -56,17 +56,18 @@ def recommended_targets(source_records: DataFrame) -> DataFrame:
     """One row per distinct target in each record's latest attempt that brought recommendations."""
 
     def target(entry: Column) -> Column:
-        fields = named(
+        return struct_of(
             target_id=F.coalesce(if_present(entry["id"]), if_present(entry["slug"]), linked_target(entry["url"])),
             title=entry["title"],
             url=entry["url"],
             reason=F.substring(entry["reason"], 1, STORED_REASON_LENGTH),
         )
-        return F.struct(*fields)
 
     records = latest_records(source_records.where(entry_count("recommendations") > 0), "source", "recommendations")
     targets = unnest(records, distinct_by(F.transform("recommendations", target), "target_id"))
-    return targets.select("record_key", "entry.target_id", "position", "source", "entry.title", "entry.url", "entry.reason")
+    return targets.select(
+        "record_key", "entry.target_id", "position", "source", "entry.title", "entry.url", "entry.reason"
+    )
 
 
 @job

@@ -39,21 +39,24 @@ def as_videos(sighted: DataFrame) -> DataFrame:
     )
 
 
+def _union(sets: str) -> Column:
+    return F.sort_array(F.array_compact(F.array_distinct(F.flatten(F.collect_set(sets))))).alias(sets)
+
+
 def merged_videos(videos: DataFrame, *totals: Column) -> DataFrame:
     """One row per video: first-seen fields, last-seen fields, the union of its sets, and any `totals`.
 
     Neither the order of the rows nor repeats matter, and tasks merge their own rows before the shuffle.
     """
-    sets = (F.sort_array(F.array_compact(F.array_distinct(F.flatten(F.collect_set(name))))).alias(name) for name in _SETS)
     merged = videos.groupBy("video_id").agg(
-        *named(first=F.min(F.struct(*_FROM_FIRST)), last=F.max(F.struct(*_FROM_LAST))), *sets, *totals
+        *named(first=F.min(F.struct(*_FROM_FIRST)), last=F.max(F.struct(*_FROM_LAST))), *map(_union, _SETS), *totals
     )
     return merged.select("*", "first.*", "last.*").drop("first", "last")
 
 
-def with_sets_as_text(videos: DataFrame) -> DataFrame:
-    """The videos with their works and queries one per line."""
-    return videos.withColumns({name: joined(name, "\n") for name in _SETS})
+def listing(videos: DataFrame, *columns: str) -> DataFrame:
+    """Each video's id, the given columns, and its works and queries as text with one on each line."""
+    return project(videos, "video_id", *columns, **{name: joined(name, "\n") for name in _SETS})
 
 
 @job
@@ -70,10 +73,21 @@ def video_collect(
         partial(count_by, results.select("search_id", "outcome").distinct(), "outcome", OUTCOMES),
     )
     store.report("video_collect", {"pages": outcomes})
-    return with_sets_as_text(table.read()).select(
-        "video_id", "video_url", "channel_title", "channel_id", "title", "view_count", "raw_view_text", "language",
-        "first_seen_at", "last_seen_at", *_SETS,
+    shown = ("video_url", "channel_title", "channel_id", "title", "view_count", "raw_view_text", "language")
+    return listing(table.read(), *shown, "first_seen_at", "last_seen_at")
+
+
+@job
+def bridge_video_search(spark: SparkSession, data_dir: str, *, min_views: int = MIN_VIEWS) -> DataFrame:
+    """One row per video and the work and query it was found by, with when and how often.
+
+    These are the video table's two sets as rows, which hold up however many works a video is found for.
+    """
+    figures = named(
+        first_seen_at=F.min("fetched_at"), last_seen_at=F.max("fetched_at"), sightings=F.count_distinct("search_id")
     )
+    sighted = sightings(search_results(read(spark, data_dir, "video_searches")), min_views)
+    return sighted.groupBy("video_id", "manga_id", "query").agg(*figures)
 
 
 def reach(sighted: DataFrame) -> DataFrame:
@@ -89,7 +103,8 @@ def reach(sighted: DataFrame) -> DataFrame:
         total_views=F.sum("view_count"),
         top_video_id=F.min_by("video_id", F.struct(-F.col("view_count"), "video_id")),
     )
-    return lookup(sighted.select("manga_id", "video_id").distinct(), videos, "video_id").groupBy("manga_id").agg(*figures)
+    pairs = sighted.select("manga_id", "video_id").distinct()
+    return lookup(pairs, videos, "video_id").groupBy("manga_id").agg(*figures)
 
 
 @job

@@ -7,7 +7,7 @@ from inkmill.functions.language import declared_language, has_english_words, has
 from inkmill.functions.lists import computed_once, entry_count, first_entry, joined
 from inkmill.functions.text import or_default, trimmed
 from inkmill.jobs import job
-from inkmill.operators.columns import named, project
+from inkmill.operators.columns import project, struct_of
 from inkmill.operators.keyed import earliest, latest
 from inkmill.operators.nested import unnest
 from inkmill.plans.videos.cards import MIN_VIEWS, SEARCH_ORDER
@@ -35,8 +35,9 @@ def first_findings(video_searches: DataFrame) -> DataFrame:
 
 def latest_view_counts(video_details: DataFrame) -> DataFrame:
     """Per video: the count on its latest watch page if that is positive, else that of the fallback `method`."""
-    visits = video_details.withColumn("shown", F.regexp_extract("watch_html", _VIEW_COUNT, 1).try_cast("bigint"))
-    return latest(visits.select("video_id", *VISIT_ORDER, "shown", "fallback_views"), "video_id", VISIT_ORDER).selectExpr(
+    shown = F.regexp_extract("watch_html", _VIEW_COUNT, 1).try_cast("bigint")
+    visits = project(video_details, "video_id", *VISIT_ORDER, "fallback_views", shown=shown)
+    return latest(visits, "video_id", VISIT_ORDER).selectExpr(
         "video_id", "IF(shown > 0, shown, fallback_views) AS view_count", "IF(shown > 0, 'page', 'fallback') AS method"
     )
 
@@ -57,14 +58,13 @@ def best_track(captions: Column) -> Column:
     preference = F.array(*(F.lit(list(kind)) for kind in TRACK_PREFERENCE))
 
     def candidate(track: Column, index: Column) -> Column:
-        fields = named(
+        return struct_of(
             rank=F.array_position(preference, F.array(track["method"], track["language"])),
             index=index,
             method=track["method"],
             language=track["language"],
             transcript=trimmed(joined(F.array_remove(track["segments"]["text"], ""), " ")),
         )
-        return F.struct(*fields)
 
     tracks = F.transform(captions, candidate)
     return F.array_min(F.filter(tracks, lambda track: (track["rank"] > 0) & (track["transcript"] != "")))
@@ -122,7 +122,7 @@ def video_language_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
         "letters": F.when(has_vietnamese_letter(text), "vi"),
         "words": F.when(has_english_words(text), "en"),
     }
-    findings = F.array(*(F.struct(*named(language=found, evidence=F.lit(name))) for name, found in by_evidence.items()))
+    findings = F.array(*(struct_of(language=found, evidence=F.lit(name)) for name, found in by_evidence.items()))
     decided = latest(visits, "video_id", VISIT_ORDER).withColumn(
         "finding", first_entry(findings, lambda finding: finding["language"].isNotNull())
     )

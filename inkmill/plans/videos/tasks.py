@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkmill.functions.text import collapsed
+from inkmill.functions.lists import joined
+from inkmill.functions.text import collapsed, if_present, present
 from inkmill.jobs import job
 from inkmill.operators.columns import named, project
 from inkmill.operators.keyed import latest
@@ -17,12 +18,11 @@ SEARCH_LANGUAGES = ("en", "vi")
 QUERY_SUFFIX = " manga"
 
 
-def search_titles(manga_docs: DataFrame) -> DataFrame:
-    """Per work: its distinct `titles` in the search languages, the main title before the alternatives."""
+def _titles() -> Column:
+    """A work document's distinct titles in the search languages, the main title before the alternatives."""
     title_maps = F.concat(F.array("attributes.title"), F.ifnull("attributes.altTitles", F.array()))
     listed = F.flatten(F.transform(title_maps, lambda texts: F.array(*(texts[code] for code in SEARCH_LANGUAGES))))
-    titles = F.filter(F.transform(listed, lambda title: collapsed(title)), lambda title: title != "")
-    return current_works(manga_docs, titles=F.array_distinct(titles))
+    return F.array_distinct(F.filter(F.transform(listed, collapsed), present))
 
 
 def _query(title: Column | str) -> Column:
@@ -34,18 +34,28 @@ def video_search_tasks(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, queries_per_work: int | None = None
 ) -> DataFrame:
     """Store a search task for each distinct English and Vietnamese title of each work."""
-    titles = unnest(search_titles(read(spark, data_dir, "manga_docs")), "titles", "title")
+    works = current_works(read(spark, data_dir, "manga_docs"), titles=_titles())
+    titles = unnest(works, "titles", "title")
     if queries_per_work is not None:
         titles = titles.where(F.col("position") <= queries_per_work)
     tasks = project(titles, "manga_id", "position", "title", query=_query("title"))
     return Store(spark, store_dir).table("video_search_tasks").replace(tasks)
 
 
+@job
+def canonical_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name each work goes by: its English title, else its Vietnamese one, else its id; and its other titles."""
+    titles = (if_present(collapsed(f"attributes.title.{language}")) for language in SEARCH_LANGUAGES)
+    works = current_works(read(spark, data_dir, "manga_docs"), title=F.coalesce(*titles, "id"), titles=_titles())
+    return project(works, "manga_id", "title", other_titles=joined(F.array_remove("titles", F.col("title")), "\n"))
+
+
 @job
 def video_search_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per work: how many of its title searches are done, and how many videos their latest pages brought."""
     task, searches = ["manga_id", "query"], read(spark, data_dir, "video_searches")
-    titles = project(search_titles(read(spark, data_dir, "manga_docs")), "manga_id", title=F.explode_outer("titles"))
+    works = current_works(read(spark, data_dir, "manga_docs"), titles=_titles())
+    titles = project(works, "manga_id", title=F.explode_outer("titles"))
     found = sightings(search_results(searches)).groupBy("search_id").agg(F.count_distinct("video_id").alias("videos"))
     done = latest(searches.select(*task, *SEARCH_ORDER), task, SEARCH_ORDER).join(found, "search_id", "left")
     tasks, finished = F.count("query"), F.count("search_id")

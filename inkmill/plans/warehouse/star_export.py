@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from inkmill.functions.text import ascii_only
 from inkmill.jobs import job
-from inkmill.operators.columns import literal_rows, project
-from inkmill.operators.keyed import union_all
+from inkmill.operators.columns import project
+from inkmill.operators.keyed import row_counts
 from inkmill.operators.nested import unnest, unnest_map, unnest_maps
 from inkmill.plans.documents import CREDIT_TYPES, is_valid, snapshots
 from inkmill.plans.quality.quarantine import count_documents
@@ -39,6 +39,13 @@ def _work_covers(docs: DataFrame) -> DataFrame:
     return project(covers, "manga_id", cover_id="related_id", created_at="rel_created_at", updated_at="rel_updated_at")
 
 
+def exported_chapters(docs: DataFrame) -> DataFrame:
+    """The chapter facts with the document's `type` second, and `fetched_at` as the document has it."""
+    chapters = facts.flatten_chapters(docs.withColumn("as_fetched", F.col("fetched_at")), "type", "as_fetched")
+    others = chapters.drop("chapter_id", "fetched_at", "as_fetched").columns
+    return project(chapters, "chapter_id", *others, fetched_at="as_fetched")
+
+
 def exported_creators(docs: DataFrame) -> DataFrame:
     """The creator dimension with the social columns spelt as in the documents."""
     spelling = {dimensions.column_name(field): field for field in SOCIAL_FIELDS}
@@ -47,7 +54,7 @@ def exported_creators(docs: DataFrame) -> DataFrame:
 
 def exported_tags(docs: DataFrame) -> DataFrame:
     """One row per tag."""
-    return project(docs, tag_id="_id", group="attributes.group", version="attributes.version", name_en="attributes.name.en")
+    return docs.selectExpr("_id AS tag_id", "attributes.group", "attributes.version", "attributes.name.en AS name_en")
 
 
 def tag_names(docs: DataFrame) -> DataFrame:
@@ -68,7 +75,7 @@ def group_languages(docs: DataFrame) -> DataFrame:
 
 
 STAR_SCHEMA: Layout = {
-    "chapter_docs": {"fact_chapters": facts.flatten_chapters, "bridge_chapter_group": bridges.chapter_groups},
+    "chapter_docs": {"fact_chapters": exported_chapters, "bridge_chapter_group": bridges.chapter_groups},
     "stat_docs": {
         "fact_statistics": facts.flatten_statistics,
         "fact_manga_trends": lambda docs: snapshots(docs).drop("stat_id"),
@@ -99,24 +106,26 @@ def star_schema_export(
 ) -> DataFrame:
     """Write the star schema as CSV under `star_schema/` and count each table's rows as read back.
 
-    Each table's files replace those of the last run. `skip` names collections to leave out. The run report has,
-    per table, the documents read and rejected, the rows written and their folder.
+    Each table's files replace those of the last run. `skip` names collections to leave out. The run report has the
+    documents read and rejected per collection, and the rows written and their folder per table.
     """
     store = Store(spark, store_dir)
+    documents_read, rows_written = {}, {}
 
-    def export(collection: str, documents: DataFrame, table: str) -> tuple[dict, DataFrame]:
+    def export(collection: str, documents: DataFrame, table: str) -> DataFrame:
         read_in, written = Observation(), Observation()
-        valid = count_documents(documents, collection, read_in).where(is_valid(collection))
-        cells = as_cells(STAR_SCHEMA[collection][table](valid).drop(*_PROVENANCE), ascii_only)
-        counted = cells.observe(written, F.count("*").alias("rows_written"))
-        folder = store.publish(f"star_schema/{table}", partial(write_csv, counted))
-        lines = read_csv(spark, folder, cells.columns, multi_line=False)
-        summary = {**read_in.get, **written.get, "folder": folder}
-        return summary, project(lines, table_name=F.lit(table), row_count=F.lit(1))
-
-    exported, problems = export_tables(spark, data_dir, STAR_SCHEMA, skip, export)
-    tables = {table: summary for table, (summary, _) in exported.items()}
-    store.report("star_schema_export", {"tables": tables, "problems": problems})
-    nothing = literal_rows(spark, [(table, 0) for table in exported], "table_name string, row_count bigint")
-    lines = union_all([nothing, *(lines for _, lines in exported.values())])
-    return lines.groupBy("table_name").agg(F.sum("row_count").alias("row_count"))
+        # Counting keeps whole structs in the scan, so it goes with the first table, which needs most of them.
+        counts_documents = table == next(iter(STAR_SCHEMA[collection]))
+        if counts_documents:
+            documents = count_documents(documents, collection, read_in)
+        rows = STAR_SCHEMA[collection][table](documents.where(is_valid(collection))).drop(*_PROVENANCE)
+        cells = as_cells(rows.observe(written, F.count("*").alias("rows_written")), ascii_only)
+        folder = store.publish(f"star_schema/{table}", partial(write_csv, cells))
+        rows_written[table] = {**written.get, "folder": folder}
+        if counts_documents:
+            documents_read[collection] = read_in.get
+        return read_csv(spark, folder, cells.columns, multi_line=False)
+
+    read_back, problems = export_tables(spark, data_dir, STAR_SCHEMA, skip, export)
+    store.report("star_schema_export", {"documents": documents_read, "tables": rows_written, "problems": problems})
+    return row_counts(spark, read_back).toDF("table_name", "row_count")

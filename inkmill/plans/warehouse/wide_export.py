@@ -11,7 +11,7 @@ from inkmill.jobs import job
 from inkmill.operators.columns import literal_rows, named, project
 from inkmill.operators.nested import unnest, unnest_map, unnest_maps
 from inkmill.plans.documents import chapter_id
-from inkmill.plans.warehouse import bridges, dimensions, facts, star_export
+from inkmill.plans.warehouse import bridges, dimensions, star_export
 from inkmill.plans.warehouse.exporting import Layout, as_cells, export_tables
 from inkmill.sources.csv_files import write_csv
 from inkmill.sources.schemas import SOCIAL_FIELDS
@@ -39,11 +39,6 @@ def _creators(docs: DataFrame) -> DataFrame:
     )
 
 
-def _chapters(docs: DataFrame) -> DataFrame:
-    chapters = facts.flatten_chapters(docs, "type")
-    return chapters.select("chapter_id", *chapters.drop("chapter_id").columns)
-
-
 def _statistics(docs: DataFrame) -> DataFrame:
     return project(
         docs,
@@ -66,7 +61,7 @@ def _comment_statistics(docs: DataFrame) -> DataFrame:
 
 WIDE_SCHEMA: Layout = {
     "chapter_docs": {
-        "dim_chapter": _chapters,
+        "dim_chapter": star_export.exported_chapters,
         "bridge_chapter_relationship": lambda docs: _relationships(docs, "relationships", chapter_id=chapter_id()),
     },
     "stat_docs": {"fact_statistics": _statistics, "fact_statistics_comments": _comment_statistics},

@@ -61,7 +61,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def _measuring(rows: DataFrame, measures: Sequence[Column], save: Callable[[DataFrame], DataFrame]) -> tuple:
     observation = Observation()
     saved = save(rows.observe(observation, *(measure.alias(str(at)) for at, measure in enumerate(measures))))
-    return saved, *observation.get.values()
+    return saved, *(observation.get[str(at)] for at in range(len(measures)))
 
 
 def checkpoint_measuring(rows: DataFrame, *measures: Column) -> tuple:

@@ -1,7 +1,9 @@
 """Reading the raw collections and logs, always with their declared schemas.
 
-A data folder holds each of them as `<name>.parquet` or as JSON lines in `<name>.jsonl`, either of which may
-be one file or a folder of files.
+A data folder holds each of them as `<name>.parquet` or as JSON lines in `<name>.jsonl`, either of which may be one
+file or a folder of files. A store serves as a data folder for the collections that jobs have copied into it.
+`data_dir` may list several folders with commas, and the first that holds a collection is used: with
+`<store>,<raw>`, jobs see what the ingest jobs have added.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,25 +15,28 @@ from inkmill.sources.store import Store, Table
 _FORMATS = {"parquet": "parquet", "jsonl": "json"}
 
 
-def _locate(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    for suffix, file_format in _FORMATS.items():
-        if files.exists(spark, f"{data_dir}/{name}.{suffix}"):
-            return f"{name}.{suffix}", file_format
-    raise FileNotFoundError(f"{data_dir} holds no collection {name}")
+def _suffix(spark: SparkSession, folder: str, name: str) -> str | None:
+    return next((suffix for suffix in _FORMATS if files.exists(spark, f"{folder}/{name}.{suffix}")), None)
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The collection or log `name`. Raises FileNotFoundError if the folder doesn't hold it."""
-    entry, file_format = _locate(spark, data_dir, name)
-    return spark.read.load(f"{data_dir}/{entry}", file_format, SCHEMAS[name])
+    """The collection or log `name`. Raises FileNotFoundError if no folder holds it."""
+    for folder in str(data_dir).split(","):
+        if suffix := _suffix(spark, folder, name):
+            return spark.read.load(f"{folder}/{name}.{suffix}", _FORMATS[suffix], SCHEMAS[name])
+        if (table := Store(spark, folder).table(name, "_id")).exists():
+            return table.read().select(*SCHEMAS[name].names)
+    raise FileNotFoundError(f"{data_dir} holds no collection {name}")
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """The collection or log `name` as a stream of its files, oldest first."""
-    entry, file_format = _locate(spark, data_dir, name)
-    # The file source takes no single file, but it does take a glob that matches one.
-    pattern = f"{data_dir}/{{{entry}}}"
-    return spark.readStream.load(pattern, file_format, SCHEMAS[name], maxFilesPerTrigger=files_per_batch)
+    """The files of the collection or log `name` as a stream, oldest first."""
+    for folder in str(data_dir).split(","):
+        if suffix := _suffix(spark, folder, name):
+            # The file source takes no single file, but it does take a glob that matches one.
+            pattern = f"{folder}/{name}.{{{suffix}}}"
+            return spark.readStream.load(pattern, _FORMATS[suffix], SCHEMAS[name], maxFilesPerTrigger=files_per_batch)
+    raise FileNotFoundError(f"{data_dir} holds no files of {name}")
 
 
 def stored_copy(store: Store, name: str, documents: DataFrame) -> Table:

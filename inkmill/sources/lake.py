@@ -26,4 +26,6 @@ def append_to_lake(records: DataFrame, lake_dir: str) -> None:
 
 def read_lake(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The archived records. Filters on the folder columns skip whole folders."""
-    return spark.read.option("timestampNTZFormat", _TIME_FORMAT).json(lake_dir, schema=SCHEMA)
+    records = spark.read.option("timestampNTZFormat", _TIME_FORMAT).json(lake_dir, schema=SCHEMA)
+    # A folder name can't tell an empty source from a null one, which doesn't occur.
+    return records.fillna({"source": ""})

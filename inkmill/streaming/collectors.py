@@ -11,7 +11,7 @@ from inkmill.operators.keyed import earliest
 from inkmill.plans.responses import FETCH_ORDER, has_content, is_blocked
 from inkmill.plans.sites.mu import comment_pages, written_comments
 from inkmill.plans.videos.cards import search_results, sightings
-from inkmill.plans.videos.collect import as_videos, merged_videos, with_sets_as_text
+from inkmill.plans.videos.collect import as_videos, listing, merged_videos
 from inkmill.sources.collections import read_stream
 from inkmill.sources.store import Store
 from inkmill.streaming.runner import CATCH_UP, Pace, run_stream
@@ -53,7 +53,9 @@ def stream_fetch_outcomes(
 
 
 @job
-def stream_seen_ids(spark: SparkSession, data_dir: str, store_dir: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_seen_ids(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Append each recommended work to `crawl_queue` the first time that any record names it."""
     queue = Store(spark, store_dir).table("crawl_queue", "site", "target_id")
     records = read_stream(spark, data_dir, "source_records", pace.files_per_batch)
@@ -97,6 +99,5 @@ def stream_video_upsert(
         videos.merge(new, lambda rows: merged_videos(rows, F.sum("sightings").alias("sightings")), label)
 
     searches = read_stream(spark, data_dir, "video_searches", pace.files_per_batch)
-    return with_sets_as_text(run_stream(sightings(search_results(searches)), apply, videos, pace)).select(
-        "video_id", "channel_id", "title", "view_count", "first_seen_at", "last_seen_at", "sightings", "manga_ids", "queries"
-    )
+    stored = run_stream(sightings(search_results(searches)), apply, videos, pace)
+    return listing(stored, "channel_id", "title", "view_count", "first_seen_at", "last_seen_at", "sightings")

@@ -21,6 +21,7 @@ BRUTE_FORCE = {
         videos.video_view_counts,
         videos.video_collect,
         videos.stream_video_upsert,
+        videos.bridge_video_search,
         videos.video_search_progress,
         videos.manga_video_reach,
         graphs.recommendation_rank,

@@ -25,10 +25,14 @@ def depths(edges):
     return [(node, *found.get(node, (None, None))) for node in nodes]
 
 
+def recommended_ids(attempt):
+    return {entry["id"] for entry in attempt["recommendations"] or [] if entry}
+
+
 def recommendation_rank(data_dir):
     attempts = sorted(load(data_dir, "source_records"), key=lambda row: (row["fetched_at"], row["record_id"]))
     links = {
-        row["source_id"]: {entry["id"] for entry in row["recommendations"] or [] if entry} - {None, "", row["source_id"]}
+        row["source_id"]: recommended_ids(row) - {None, "", row["source_id"]}
         for row in attempts
         if row["source"] in ("mal", "mal_api") and row["status"] == "ok" and row["source_id"]
     }

@@ -241,7 +241,9 @@ def mu_collect(data_dir):
     for source_id, rows in by_id(entries(data_dir, "mu_main")):
         page = good(rows)[-1][1] if good(rows) else parse("")
         texts = [node.text for node in page.select(".sMemberComment, .commentText") if node.text]
-        ids = [link.get("href").rpartition("/series/")[2].partition("?")[0] for link in page.select("a[href*=/series/]")]
+        ids = [
+            link.get("href").rpartition("/series/")[2].partition("?")[0] for link in page.select("a[href*=/series/]")
+        ]
         answered = any(row["http_code"] is not None for row in rows)
         status = "ok" if texts or ids else "no_reviews" if answered else "error"
         yield f"mu_{source_id}", status, len(texts), len(ids), "\n".join(texts), ",".join(ids)

@@ -89,7 +89,10 @@ def searches(data_dir):
 
 def sightings(search):
     firsts = {card["video_id"]: card for card in reversed(list(cards(search)))}
-    judged = [search | card | {"views": view_count(card["view_text"]), "language": language(card["title"])} for card in firsts.values()]
+    judged = [
+        search | card | {"views": view_count(card["view_text"]), "language": language(card["title"])}
+        for card in firsts.values()
+    ]
     return [card for card in judged if (card["views"] or 0) >= 1000 and card["language"]]
 
 
@@ -135,6 +138,14 @@ def stream_video_upsert(data_dir):
         )
 
 
+def bridge_video_search(data_dir):
+    times = defaultdict(list)
+    for seen in by_video(data_dir):
+        for sighting in seen:
+            times[sighting["video_id"], sighting["manga_id"], sighting["query"]].append(sighting["fetched_at"])
+    return [(*key, min(moments), max(moments), len(moments)) for key, moments in times.items()]
+
+
 def current_works(data_dir):
     return {doc["id"]: doc for doc in sorted(load(data_dir, "manga_docs"), key=lambda doc: doc["_id"]) if doc["id"]}
 

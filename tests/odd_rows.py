@@ -48,7 +48,9 @@ WORKS = [
         for index, (time, year) in enumerate(zip(TIMES, NUMBERS))
     ),
     work("odd-1", "\xa0 "),
-    work("odd-2", "nulls", [None], title={"ja": None, "vi": "b"}, altTitles=[None, {}], tags=[None], links={"al": None}),
+    work(
+        "odd-2", "nulls", [None], title={"ja": None, "vi": "b"}, altTitles=[None, {}], tags=[None], links={"al": None}
+    ),
     work(
         "odd-3",
         "messy",
@@ -63,7 +65,9 @@ WORKS = [
 
 CHAPTERS = [
     chapter("odd-1", "messy", "shared", translatedLanguage="en", chapter="", publishAt=TIMES[1], pages="0.9"),
-    chapter("odd-2", "nulls", "shared", [link("scanlation_group", "odd-g")] * 2, translatedLanguage="vi", publishAt=TIMES[2]),
+    chapter(
+        "odd-2", "nulls", "shared", [link("scanlation_group", "odd-g")] * 2, translatedLanguage="vi", publishAt=TIMES[2]
+    ),
     chapter("odd-3", "nulls", "", translatedLanguage="en", chapter="Unknown", volume="none"),
     chapter("odd-4", "", None, [None, link("manga", ""), link("manga", "messy")]),
 ]
@@ -94,13 +98,23 @@ ATTEMPTS = [
     _attempt(
         "ap_odd",
         reviews=[None, {"score": "\xa08 ", "text": "\u2003"}, {"score": "1234567890", "text": "😀 \n" * 2000}],
-        recommendations=[None, {"url": "/manga//series/3"}, {"id": "", "url": "/series/4#x"}, {"slug": "4", "reason": "r" * 300}],
+        recommendations=[
+            None,
+            {"url": "/manga//series/3"},
+            {"id": "", "url": "/series/4#x"},
+            {"slug": "4", "reason": "r" * 300},
+        ],
     ),
 ]
 
 JSON_FETCHES = [
     _fetch("statistics", None, {"statistics": {"a": None, "b": 5, "c": {"follows": 12345678.0, "rating": []}}}),
-    _fetch("statistics", None, {"statistics": {"c": {"follows": [1]}, "d": {"follows": "7.9"}}}, when="2025-07-10T00:00:00.5"),
+    _fetch(
+        "statistics",
+        None,
+        {"statistics": {"c": {"follows": [1]}, "d": {"follows": "7.9"}}},
+        when="2025-07-10T00:00:00.5",
+    ),
     _fetch("statistics", None, '{"statistics": {"trailing": null}} x'),
     _fetch("statistics", None, [{"statistics": {"listed": None}}]),
     _fetch("manga", "odd-gone", "{'data': {}}"),
@@ -117,7 +131,9 @@ JSON_FETCHES = [
     _fetch("images", "shared", {"result": "ok", "baseUrl": "u", "chapter": {"hash": "h", "data": ["1", None, "1"]}}),
     _fetch("al_batch", ",1, 2,,1", "cut {"),
     _fetch("al_batch", "3", {"data": None}),
-    _fetch("al_batch", None, {"data": {"Page": {"media": [None, {"id": None}, {"id": 4, "reviews": {"nodes": [None]}}]}}}),
+    _fetch(
+        "al_batch", None, {"data": {"Page": {"media": [None, {"id": None}, {"id": 4, "reviews": {"nodes": [None]}}]}}}
+    ),
     _fetch("api_full", "odd", {}),
     _fetch("api_reviews", "odd", {"data": [None] * 20}, page=1),
     _fetch("api_reviews", "odd", {"data": None}, page=2),
@@ -126,17 +142,36 @@ JSON_FETCHES = [
 ]
 
 PAGE_FETCHES = [
-    _fetch("mal_main", "odd", "<span>English:</span> a &lt; b <!-- c --><div><span> Type: </span><b><a>no</a></b><a>yes</a></div>"),
-    _fetch("mal_main", "odd-2", '<SPAN>Genres:</SPAN><A>x</A><a></a></p><div class=leftside><img class="lazyload"></div> 1 < 2'),
-    _fetch("mal_recs", "odd", "".join(f'<div><a href="/manga/{n % 23}">t{n}</a></div><p>{"r" * 250}</p>' for n in range(30))),
-    _fetch("mal_recs", "odd-2", '<a href="/manga/x/manga/5">no</a><td><div><a href="/manga/6/reviews">ok</a></div></td>'),
+    _fetch(
+        "mal_main",
+        "odd",
+        "<span>English:</span> a &lt; b <!-- c --><div><span> Type: </span><b><a>no</a></b><a>yes</a></div>",
+    ),
+    _fetch(
+        "mal_main",
+        "odd-2",
+        '<SPAN>Genres:</SPAN><A>x</A><a></a></p><div class=leftside><img class="lazyload"></div> 1 < 2',
+    ),
+    _fetch(
+        "mal_recs",
+        "odd",
+        "".join(f'<div><a href="/manga/{n % 23}">t{n}</a></div><p>{"r" * 250}</p>' for n in range(30)),
+    ),
+    _fetch(
+        "mal_recs", "odd-2", '<a href="/manga/x/manga/5">no</a><td><div><a href="/manga/6/reviews">ok</a></div></td>'
+    ),
     _fetch(
         "mal_reviews",
         "odd",
         "".join(
             f"<div class='review-element' data-reactions='{reactions}'><div class='text'>{text}</div>"
             "<div class='score'>8/10</div><a href='/reviews/1'>x</a></div>"
-            for reactions, text in [("{}", "😀" * 3100), ("[1]", "tiny"), ("{", "a<br>b c"), ('{"count":[1,"x",2.9]}', "valid")]
+            for reactions, text in [
+                ("{}", "😀" * 3100),
+                ("[1]", "tiny"),
+                ("{", "a<br>b c"),
+                ('{"count":[1,"x",2.9]}', "valid"),
+            ]
         ),
         page=1,
     ),
@@ -144,9 +179,17 @@ PAGE_FETCHES = [
         (10, [1234567, 1, "x", 1]), (15, [1]), (20, [900001]), (31, [3]),
     ]),
     _fetch("mal_ranking", "odd-late", _ranking(1), page=11),
-    _fetch("ap_main", "odd", "<h1></h1><meta name=title content=t>" + "".join(f'<a href=" /manga/s{n % 55}/?{n}">x</a>' for n in range(60))),
+    _fetch(
+        "ap_main",
+        "odd",
+        "<h1></h1><meta name=title content=t>" + "".join(f'<a href=" /manga/s{n % 55}/?{n}">x</a>' for n in range(60)),
+    ),
     _fetch("ap_main", "odd", "<h1>JUST A MOMENT</h1>", when="2025-07-11"),
-    _fetch("ap_recs", "odd", '<div>Similar <a href="/manga/">x</a></div><div>You <b>might</b>like <a href="/manga/z#1">z</a></div>'),
+    _fetch(
+        "ap_recs",
+        "odd",
+        '<div>Similar <a href="/manga/">x</a></div><div>You <b>might</b>like <a href="/manga/z#1">z</a></div>',
+    ),
     _fetch("ap_recs", "odd-2", f'<div>{"word " * 30}similar <a href="/manga/a/manga/b/">b</a></div>'),
     _fetch("ap_reviews", "odd", '<p class="reviewText">&nbsp;</p><script type="application/ld+json">{"review":'
            '[1,{"author":"a","reviewRating":{"ratingValue":"4.5"}},{"author":7,"reviewBody":"<b>&amp;"}]}</script>'),
@@ -163,7 +206,14 @@ SEARCHES = [
         *(card(f"odd-views{n:02d}", views=text) for n, text in enumerate(
             ["4.1M views", "1,2\xa0N lượt xem", ",5K", ".", "1n2", "99999999999999999999", "0,0009 tr", "3 người"]
         )),
-        {"videoRenderer": {"videoId": "odd-outer", "title": {"runs": "a } b"}, "viewCountText": {}, "in": [card("odd-inner")]}},
+        {
+            "videoRenderer": {
+                "videoId": "odd-outer",
+                "title": {"runs": "a } b"},
+                "viewCountText": {},
+                "in": [card("odd-inner")],
+            }
+        },
         {"videoRenderer": {"videoId": "odd-shapes", "title": "t", "ownerText": {"runs": []}, "viewCountText": "9K"}},
     ], query="X manga"),
     search(next(_numbers), None, [card("odd-inner", "Tiêu đề mới", "2K", None)], when="2025-07-09"),
@@ -193,7 +243,9 @@ ODD_ROWS = {
     "tag_docs": [{"_id": "odd", "attributes": {"name": {}, "description": {"fr": None}, "version": "x"}}],
     "creator_docs": [entity("odd-c", "odd-c", name="OX", biography={"en": MESSY, "ja": "星", "vi": None}, skeb="")],
     "cover_docs": [entity("odd-v", "odd-v", [link("manga", None), link("manga", "messy")], fileName="f.png")],
-    "group_docs": [entity("odd-g", "odd-g", [None], altNames=[None, {"en": None, "ja": MESSY}], focusedLanguages=[None])],
+    "group_docs": [
+        entity("odd-g", "odd-g", [None], altNames=[None, {"en": None, "ja": MESSY}], focusedLanguages=[None])
+    ],
     "source_records": ATTEMPTS,
     "fetch_log": JSON_FETCHES + PAGE_FETCHES,
     "video_searches": SEARCHES,

@@ -31,7 +31,11 @@ def related(work_id, *relationships):
 
 
 def entity(key, entity_id, relationships=None, **attributes):
-    return {"_id": key, "result": "ok", "data": {"id": entity_id, "attributes": attributes, "relationships": relationships}}
+    return {
+        "_id": key,
+        "result": "ok",
+        "data": {"id": entity_id, "attributes": attributes, "relationships": relationships},
+    }
 
 
 def attempt(number, key, when="2025-07-10", status="ok", **fields):
@@ -57,7 +61,11 @@ def fetch(number, kind, source_id, body, page=None, code=200, when="2025-07-10")
 
 def card(video_id, title="A plain title", views="5,000 views", channel="c1"):
     owner = {"text": f"Channel {channel}", "navigationEndpoint": {"browseEndpoint": {"browseId": channel}}}
-    fields = {"title": {"runs": [{"text": title}]}, "ownerText": {"runs": [owner]}, "viewCountText": {"simpleText": views}}
+    fields = {
+        "title": {"runs": [{"text": title}]},
+        "ownerText": {"runs": [owner]},
+        "viewCountText": {"simpleText": views},
+    }
     return {"videoRenderer": {"videoId": video_id, **fields}}
 
 
@@ -65,7 +73,14 @@ def search(number, work_id, cards, query="a manga", when="2025-07-10", code=200)
     """A video search whose page holds `cards`, or is `cards` if that is text."""
     results = json.dumps({"contents": cards}, separators=(",", ":"))
     html = cards if isinstance(cards, str) else f"<script>var ytInitialData = {results};</script>"
-    return {"search_id": number, "fetched_at": at(when), "manga_id": work_id, "query": query, "http_code": code, "html": html}
+    return {
+        "search_id": number,
+        "fetched_at": at(when),
+        "manga_id": work_id,
+        "query": query,
+        "http_code": code,
+        "html": html,
+    }
 
 
 def visit(number, video_id, when="2025-07-10", **fields):

@@ -17,9 +17,17 @@ from tests.support import assert_rows, report
 def test_percentiles_are_close_in_rank(spark, data):
     chance = random.Random(0)
     follows = {"a": [int(chance.paretovariate(0.5)) % 10**9 for _ in range(20_000)], "missing": [7]}
-    stats = [snapshot(f"{name}{n}", name, "1751328000", str(value)) for name in follows for n, value in enumerate(follows[name])]
+    stats = [
+        snapshot(f"{name}{n}", name, "1751328000", str(value))
+        for name in follows
+        for n, value in enumerate(follows[name])
+    ]
     odd = [snapshot("x", "a", "1751328000", "NaN"), snapshot("y", "a", "0", "1")]
-    large, single = sorted(follows_percentiles(spark, data(stat_docs=stats + odd, manga_docs=[work("1", "a", originalLanguage="ja")])).collect())
+    large, single = sorted(
+        follows_percentiles(
+            spark, data(stat_docs=stats + odd, manga_docs=[work("1", "a", originalLanguage="ja")])
+        ).collect()
+    )
 
     assert (single.original_language, str(single.week_start), *single[2:]) == ("unknown", "2025-06-30", 1, 7, 7, 7)
     assert large.snapshots == 20_000
@@ -81,7 +89,11 @@ def test_demographics_beat_the_commonest_label_and_can_be_filled_in_later(spark,
 
 
 def test_held_out_demographics_are_never_learned(spark, data):
-    works = [work("1", "a", publicationDemographic="josei"), work("2", "0", publicationDemographic="secret"), work("3", "b", tags=[None])]
+    works = [
+        work("1", "a", publicationDemographic="josei"),
+        work("2", "0", publicationDemographic="secret"),
+        work("3", "b", tags=[None]),
+    ]
     predicted = predictions.demographic_prediction(spark, data(manga_docs=works))
     assert_rows(predicted, [("0", "test", "secret", "josei"), ("b", "unlabelled", None, "josei")])
 

@@ -2,7 +2,8 @@
 
 import pytest
 
-from inkmill.plans.backfill.ingest import chapter_feed_ingest, entity_ingest, related_ingest, statistics_ingest
+from inkmill.plans.backfill.entities import entity_ingest
+from inkmill.plans.backfill.ingest import chapter_feed_ingest, related_ingest, statistics_ingest
 from inkmill.plans.backfill.planning import (
     Progress,
     backfill_advance,
@@ -52,10 +53,18 @@ def test_statistics_are_appended_once_and_bad_responses_counted(spark, data, sto
     log = [good, good, fetch(2, "statistics", None, "{cut"), fetch(3, "statistics", None, "{}", code=429)]
     data_dir = data(fetch_log=log, stat_docs=[snapshot("a_1", "a", "1")])
     assert [statistics_ingest(spark, data_dir, store_dir).count() for _ in range(2)] == [1, 0]
-    assert_rows(stored(spark, store_dir, "stat_docs").select("_id", "statistics.follows"), [("a_1", None), ("a_9", "3")])
+    assert_rows(
+        stored(spark, store_dir, "stat_docs").select("_id", "statistics.follows"), [("a_1", None), ("a_9", "3")]
+    )
     assert report(store_dir, "statistics_ingest") == {"responses": {"good": 1, "malformed": 1, "failed": 1}}
 
 
+def test_the_plan_sees_ingested_statistics_when_the_store_comes_first(spark, data, store_dir):
+    data_dir = data(manga_docs=WORKS, fetch_log=[fetch(1, "statistics", None, {"statistics": {"a": {}, "c": {}}})])
+    statistics_ingest(spark, data_dir, store_dir)
+    assert_rows(backfill_plan(spark, f"{store_dir},{data_dir}", phases=["statistics"]).select("manga_id"), [("b",)])
+
+
 def test_chapters_are_inserted_once_and_stamped(spark, data, store_dir):
     log = [fetch(number, "chapter_feed", name, {"data": [{"id": f"of-{name}"}]}, 1) for number, name in enumerate("ab")]
     data_dir = data(fetch_log=log, chapter_docs=[chapter("old", "a")])
@@ -65,7 +74,10 @@ def test_chapters_are_inserted_once_and_stamped(spark, data, store_dir):
 
 
 def test_related_documents_and_markers_are_inserted_once(spark, data, store_dir):
-    log = [fetch(code, "manga", name, {}, code=code) for name, code in [("new", 200), ("gone", 404), ("busy", 429), ("old", 500)]]
+    log = [
+        fetch(code, "manga", name, {}, code=code)
+        for name, code in [("new", 200), ("gone", 404), ("busy", 429), ("old", 500)]
+    ]
     data_dir = data(fetch_log=log, related_docs=[related("old")])
     first = related_ingest(spark, data_dir, store_dir).collect()
     assert report(store_dir, "related_ingest") == {"processed": 2, "skipped": 1, "failed": 1}
@@ -84,6 +96,10 @@ def test_entities_are_inserted_once_beside_the_stored_ones(spark, data, store_di
     )
     for processed in (1, 0):
         entity_ingest(spark, data_dir, store_dir)
-        assert report(store_dir, "entity_ingest")["creators"] == {"processed": processed, "skipped": 2 - processed, "error": 0}
+        assert report(store_dir, "entity_ingest")["creators"] == {
+            "processed": processed,
+            "skipped": 2 - processed,
+            "error": 0,
+        }
     creators = stored(spark, store_dir, "creator_docs").select("_id", "data.attributes.name")
     assert_rows(creators, [("old", "Stored"), ("new", "Fetched")])

@@ -26,7 +26,8 @@ from tests.support import assert_rows, report, stopping_before
 
 
 def test_incremental_load_survives_a_stop_between_append_and_mark(spark, data, store_dir):
-    documents = [work(f"{key:03d}", "a", createdAt="2020-01-01") for key in range(103)] + [work("x", "b", createdAt="?")]
+    documents = [work(f"{key:03d}", "a", createdAt="2020-01-01") for key in range(103)]
+    documents.append(work("x", "b", createdAt="?"))
     first, both = (read(spark, data(manga_docs=rows), "manga_docs") for rows in (documents[:101], documents))
     with stopping_before("catalogue_mark"):
         load_increment(Store(spark, store_dir), first)
@@ -39,7 +40,8 @@ def test_incremental_load_survives_a_stop_between_append_and_mark(spark, data, s
 
 
 def test_dumps_round_trip_whole_documents_once_and_refuse_other_files(spark, data, tmp_path, store_dir):
-    original, dumps = read(spark, data(manga_docs=[*WORKS, WORKS[-1] | {"_id": "copy"}]), "manga_docs"), tmp_path / "dumps"
+    original = read(spark, data(manga_docs=[*WORKS, WORKS[-1] | {"_id": "copy"}]), "manga_docs")
+    dumps = tmp_path / "dumps"
     write_dump(original, str(dumps), documents_per_file=4)
     assert sum(isinstance(json.loads(file.read_text()), list) for file in dumps.glob("part-*")) > 1
     # Files made up to be refused: an object, and an array that was cut off.
@@ -86,14 +88,18 @@ def test_library_shows_no_half_stored_work_and_loads_each_row_once(spark, data,
 def catalogue(tmp_path_factory):
     rows = {
         "manga_docs": [
-            work("1", "a", [link("author", "p")], year="2001.0", tags=[{"id": "t"}, {"id": "u"}], originalLanguage="ja"),
+            work(
+                "1", "a", [link("author", "p")], year="2001.0", tags=[{"id": "t"}, {"id": "u"}], originalLanguage="ja"
+            ),
             work("2", "b", [link("author", "p")], updatedAt="2030-01-01", tags=[{"id": "u"}]),
             work("3", "b", [link("artist", "p")], publicationDemographic="josei", tags=[{"id": "t"}], year="1999"),
             work("4", "c", updatedAt="2024-01-01", altTitles=[{"vi": "Ánh TRĂNG"}]),
         ],
         "tag_docs": [{"_id": "t", "attributes": {"name": {"en": "Tea"}}}, {"_id": "u"}],
         "chapter_docs": [
-            chapter("plain", "a", None, [link("scanlation_group", "g")], createdAt="2020-01-01", updatedAt="2999-01-01"),
+            chapter(
+                "plain", "a", None, [link("scanlation_group", "g")], createdAt="2020-01-01", updatedAt="2999-01-01"
+            ),
             chapter("other", "c"),
             chapter("future", "c", publishAt="2999-01-01"),
             chapter("empty", "c", pages="0"),
@@ -101,7 +107,10 @@ def catalogue(tmp_path_factory):
             chapter("unavailable", "b", isUnavailable=True),
         ],
         "creator_docs": [entity(f"p{number}", f"p{number}", name="N") for number in range(120)],
-        "cover_docs": [entity("v", "v", [link("manga", "a"), link("user", "me")]), entity("w", "w", [link("manga", "b")])],
+        "cover_docs": [
+            entity("v", "v", [link("manga", "a"), link("user", "me")]),
+            entity("w", "w", [link("manga", "b")]),
+        ],
     }
     return write_collections(tmp_path_factory.mktemp("catalogue"), rows)
 

@@ -82,7 +82,9 @@ def test_json_of_the_wrong_shape_is_missing_and_spares_its_neighbours(spark):
     expected = {
         '{"id": 12345678.0, "list": [{"id": "a"}, 3, {"id": {"x": 1}}]}': ("12345678", [("a",), None, (None,)]),
         ' {"id": "{not json}", "list": {"id": "a"}}\n': ("{not json}", None),
-        **dict.fromkeys(['{"id": 1} x', '{"id": 1}]}', '{"id": 1},{"id": 2}', "{'id': 1}", '[{"id": 1}]', "{", "1", ""]),
+        **dict.fromkeys(
+            ['{"id": 1} x', '{"id": 1}]}', '{"id": 1},{"id": 2}', "{'id': 1}", '[{"id": 1}]', "{", "1", ""]
+        ),
     }
     parsed = texts(spark, expected).select("given", read_json("given", record(id=TEXT, list=records(id=TEXT))))
     assert dict(parsed.collect()) == expected
@@ -90,8 +92,8 @@ def test_json_of_the_wrong_shape_is_missing_and_spares_its_neighbours(spark):
 
 def test_distinct_by_keeps_the_first_place_and_the_chosen_entry(spark):
     entries = F.expr("array(('b', 1), ('a', 2), (NULL, 3), ('b', 4), NULL)")
-    first, last = spark.range(1).select(distinct_by(entries, "col1"), distinct_by(entries, "col1", keep_last=True)).first()
-    assert (first, last) == ([("b", 1), ("a", 2)], [("b", 4), ("a", 2)])
+    first, last = distinct_by(entries, "col1"), distinct_by(entries, "col1", keep_last=True)
+    assert spark.range(1).select(first, last).first() == ([("b", 1), ("a", 2)], [("b", 4), ("a", 2)])
 
 
 @pytest.mark.parametrize(

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,10 +31,11 @@ def with_hot_key(spark, count):
 @pytest.mark.parametrize("key", [["key"], []])
 def test_in_sequence_continues_groups_across_slices(spread, key):
     rows = with_hot_key(spread, 2000).withColumn("value", F.expr("nullif(id % 3, 0)"))
-    expected = []
-    for _, group in itertools.groupby(sorted(rows.collect(), key=lambda row: (row[:len(key)], row.id)), lambda row: row[:len(key)]):
-        group = list(group)
-        expected += [(*row, at + 1, (group[at - 1].value,) if at else None) for at, row in enumerate(group)]
+    groups, expected = defaultdict(list), []
+    for row in sorted(rows.collect(), key=lambda row: row.id):
+        before = groups[row.key if key else None]
+        expected.append((*row, len(before) + 1, (before[-1].value,) if before else None))
+        before.append(row)
     assert_rows(in_sequence(rows, key, ["id"], previous=["value"]), expected)
 
 
@@ -114,7 +116,9 @@ def test_similar_pairs_are_exact_and_nearly_complete(spread):
 
 
 def test_checks_count_failures_and_survive_a_missing_column(spark):
-    table = spark.createDataFrame([(1, "a"), (1, "x"), (1, "x"), (None, None), (None, ""), (11, "a")], "n int, s string")
+    table = spark.createDataFrame(
+        [(1, "a"), (1, "x"), (1, "x"), (None, None), (None, ""), (11, "a")], "n int, s string"
+    )
     declared = {
         "t": {
             "n": [checks.unique(), checks.not_null(), checks.accepted_range(2, 11)],

@@ -78,7 +78,9 @@ def test_merging_a_late_attempt_twice_gives_what_merging_in_order_gives(spark, d
 
 def test_collecting_a_slice_and_then_everything_keeps_first_successes(spark, data, store_dir, caplog):
     keys = ["mal_1", "mal_2", "mal_2", "mal_3", "al_1"]
-    data_dir = data(source_records=[attempt(0, "mal_2", status="error"), *(attempt(n, key) for n, key in enumerate(keys, 1))])
+    data_dir = data(
+        source_records=[attempt(0, "mal_2", status="error"), *(attempt(n, key) for n, key in enumerate(keys, 1))]
+    )
     sliced = multi_source_collect(spark, data_dir, store_dir, sources=["mal", "nowhere"], skip=1, limit=1)
     assert_rows(sliced.select("record_id"), [(2,)])
     assert "nowhere" in caplog.text
@@ -95,7 +97,9 @@ def test_the_lake_takes_each_attempt_once_across_runs(spark, data, store_dir):
 
 
 def test_backlog_handles_a_huge_id_and_reports_the_work_left(spark, data, store_dir):
-    backlog = id_range_backlog(spark, data(source_records=[attempt(1, "mal_2"), attempt(2, f"mal_{9 * 10**14 + 2}")]), store_dir)
+    backlog = id_range_backlog(
+        spark, data(source_records=[attempt(1, "mal_2"), attempt(2, f"mal_{9 * 10**14 + 2}")]), store_dir
+    )
     assert_rows(backlog, [(1, 1, 1, 1, 1), (3, 9 * 10**14 + 1, 9 * 10**14 - 1, 1, 9 * 10**12)])
     assert report(store_dir, "id_range_backlog") == {
         "remaining_ids": 9 * 10**14, "total_batches": 9 * 10**12, "estimated_hours": 10**12,
@@ -103,6 +107,8 @@ def test_backlog_handles_a_huge_id_and_reports_the_work_left(spark, data, store_
 
 
 def test_run_report_keeps_the_count_of_each_status(spark, data, store_dir):
-    source_run_report(spark, data(source_records=[attempt(1, "al_1")] * 2 + [attempt(2, "al_1", status="error")]), store_dir)
+    source_run_report(
+        spark, data(source_records=[attempt(1, "al_1")] * 2 + [attempt(2, "al_1", status="error")]), store_dir
+    )
     statuses = Store(spark, store_dir).table("source_statuses").read()
     assert_rows(statuses.select("source", "status", "records"), [("al", "ok", 1), ("al", "error", 1)])

@@ -94,6 +94,9 @@ def test_lake_round_trip_keeps_whole_records_in_daily_gzip_files(spark, data, tm
 
 def test_collections_can_be_json_lines(spark, tmp_path):
     (tmp_path / "manga_docs.jsonl").write_text('{"_id": "1", "attributes": {"links": [], "year": 2010.0}}\n')
-    assert_rows(read(spark, str(tmp_path), "manga_docs").select("_id", "attributes.links", "attributes.year"), [("1", None, "2010.0")])
+    assert_rows(
+        read(spark, str(tmp_path), "manga_docs").select("_id", "attributes.links", "attributes.year"),
+        [("1", None, "2010.0")],
+    )
     with pytest.raises(FileNotFoundError):
         read(spark, str(tmp_path), "tag_docs")

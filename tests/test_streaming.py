@@ -24,6 +24,10 @@ SOURCES = {
 }
 
 
+def expected_rows(name, data_dir):
+    return BRUTE_FORCE[name](data_dir) if name in BRUTE_FORCE else run_sql(data_dir, equivalent_statements()[name])[1]
+
+
 @pytest.mark.parametrize(("name", "source"), SOURCES.items())
 def test_stream_survives_disorder_restart_and_replay(spark, rough_data, data, store_dir, name, source):
     job, rows = all_jobs()[name], load(rough_data, source)
@@ -31,18 +35,18 @@ def test_stream_survives_disorder_restart_and_replay(spark, rough_data, data, st
     data_dir, pace = data(**{source: rows[::2]}), Pace(files_per_batch=1)
 
     # The first batch is stored, but the stream stops before it can note that.
-    with mock.patch.object(type(spark.range(0)), "unpersist", side_effect=OSError), pytest.raises(StreamingQueryException):
+    stop_after_storing = mock.patch.object(type(spark.range(0)), "unpersist", side_effect=InterruptedError)
+    with stop_after_storing, pytest.raises(StreamingQueryException):
         job(spark, data_dir, store_dir, pace=pace)
     delivered_again = [] if source.endswith("_docs") else rows[::6]
     add_file(data_dir, source, rows[1::2] + delivered_again)
 
-    expected = BRUTE_FORCE[name](data_dir) if name in BRUTE_FORCE else run_sql(data_dir, equivalent_statements()[name])[1]
-    assert_rows(job(spark, data_dir, store_dir, pace=pace), expected)
+    assert_rows(job(spark, data_dir, store_dir, pace=pace), expected_rows(name, data_dir))
 
 
 def test_stream_reads_a_log_that_is_a_single_file(spark, sample_dir):
     data_dir = str(sample_dir / "sf0.001")
-    assert_rows(stream_seen_ids(spark, data_dir), run_sql(data_dir, equivalent_statements()["stream_seen_ids"])[1])
+    assert_rows(stream_seen_ids(spark, data_dir), expected_rows("stream_seen_ids", data_dir))
 
 
 def test_stream_to_which_nothing_has_arrived_is_empty(spark, tmp_path):

@@ -36,7 +36,8 @@ def test_comments_and_transcripts_of_stored_videos_are_left_alone(spark, data, s
 
     for load in ([spoken(2, "a", "first")], [spoken(1, "a", "ignored"), spoken(3, "b", "new"), visit(4, "silent")]):
         data_dir = data(video_details=load)
-        comments, transcripts = video_comments(spark, data_dir, store_dir), video_transcripts(spark, data_dir, store_dir)
+        comments = video_comments(spark, data_dir, store_dir)
+        transcripts = video_transcripts(spark, data_dir, store_dir)
     assert_rows(comments.select("video_id", "text"), [("a", "first"), ("b", "new")])
     assert_rows(transcripts.select("video_id", "transcript"), [("a", "first"), ("b", "new")])
     assert report(store_dir, "video_transcripts") == {"videos_without_transcript": 1}
@@ -44,4 +45,6 @@ def test_comments_and_transcripts_of_stored_videos_are_left_alone(spark, data, s
 
 def test_search_tasks_can_be_limited_per_work(spark, data):
     data_dir = data(manga_docs=[work("1", "a", title={"vi": "Hai", "en": "One"}, altTitles=[{"en": "Three"}])])
-    assert_rows(video_search_tasks(spark, data_dir, queries_per_work=2).select("query"), [("One manga",), ("Hai manga",)])
+    assert_rows(
+        video_search_tasks(spark, data_dir, queries_per_work=2).select("query"), [("One manga",), ("Hai manga",)]
+    )

@@ -34,7 +34,9 @@ def test_mart_is_replaced_with_its_inputs_rejects_and_test_results(spark, data,
     )
     mart = popularity_mart(spark, data_dir, store_dir, only_related_works=True)
 
-    assert_rows(mart.select("doc_id", "total_follows", "num_chapters", "num_related_manga"), [("1", 5, 0, 1), ("2", 5, 0, 1)])
+    assert_rows(
+        mart.select("doc_id", "total_follows", "num_chapters", "num_related_manga"), [("1", 5, 0, 1), ("2", 5, 0, 1)]
+    )
     assert all(store.table(name).exists() for name in MART_INPUTS)
     assert report(store_dir, "mart_rejects")["manga_docs"] == {"read": 3, "valid": 2, "rejected": 1}
     assert report(store_dir, "mart_tests") == {
@@ -46,19 +48,25 @@ def test_mart_is_replaced_with_its_inputs_rejects_and_test_results(spark, data,
 
 
 def test_star_export_goes_on_past_missing_and_broken_collections(spark, tmp_path, store_dir):
-    add_file(tmp_path, "manga_docs", [work("1", "a", title={"en": ' "Chào"\r\nbạn '}, year="2010.0", createdAt="2020-01-01")])
+    add_file(
+        tmp_path, "manga_docs", [work("1", "a", title={"en": ' "Chào"\r\nbạn '}, year="2010.0", createdAt="2020-01-01")]
+    )
     # A file that is deliberately not Parquet.
     (tmp_path / "tag_docs.parquet").write_text("broken")
     star_schema_export(spark, str(tmp_path), store_dir, skip=["tag_docs"])
     counts = star_schema_export(spark, str(tmp_path), store_dir, skip=["stat_docs"])
 
-    assert_rows(counts, [("dim_manga", 1), ("bridge_manga_creator", 0), ("bridge_manga_cover", 0), ("bridge_manga_tag", 0)])
-    tables, problems = map(report(store_dir, "star_schema_export").get, ["tables", "problems"])
+    assert_rows(
+        counts, [("dim_manga", 1), ("bridge_manga_creator", 0), ("bridge_manga_cover", 0), ("bridge_manga_tag", 0)]
+    )
+    documents, problems, tables = report(store_dir, "star_schema_export").values()
+    assert documents == {"manga_docs": {"read": 1, "valid": 1, "rejected": 0}}
     assert (problems["dim_tag"], problems["chapter_docs"], problems.get("stat_docs")) == ("failed", "missing", None)
     folder = Store(spark, store_dir).published("star_schema/dim_manga").removeprefix("file:")
-    assert tables["dim_manga"] == {"read": 1, "valid": 1, "rejected": 0, "rows_written": 1, "folder": folder}
+    assert tables["dim_manga"] == {"rows_written": 1, "folder": folder}
     [file] = Path(folder).glob("*.csv")
-    assert file.read_text().splitlines()[1] == '"a","""Ch o"" b n","","2010","","","","","2020-01-01T00:00:00"' + ',""' * 8
+    _, line = file.read_text().splitlines()
+    assert line == '"a","""Ch o"" b n","","2010","","","","","2020-01-01T00:00:00"' + ',""' * 8
     assert csv_lines(tables["bridge_manga_tag"]["folder"]) == [["manga_id", "tag_id", "tag_name_en", "tag_group"]]
 
 
@@ -85,12 +93,18 @@ def test_history_takes_late_documents_and_ignores_a_rerun(spark, data, store_dir
     def state(key, work_id, year, status):
         return work(key, work_id, updatedAt=f"{year}-01-01", status=status)
 
-    manga_history(spark, data(manga_docs=[state("1", "a", 2020, "x"), state("2", "a", 2022, "x"), state("3", "b", 2020, None)]), store_dir)
+    first = data(manga_docs=[state("1", "a", 2020, "x"), state("2", "a", 2022, "x"), state("3", "b", 2020, None)])
+    manga_history(spark, first, store_dir)
     later = data(manga_docs=[state("4", "a", 2021, "y"), state("5", "b", 2021, None)])
     for _ in range(2):
         assert_rows(
             manga_history(spark, later, store_dir).select("manga_id", "version_number", "status", "valid_to"),
-            [("a", 1, "x", at("2021-01-01")), ("a", 2, "y", at("2022-01-01")), ("a", 3, "x", None), ("b", 1, None, None)],
+            [
+                ("a", 1, "x", at("2021-01-01")),
+                ("a", 2, "y", at("2022-01-01")),
+                ("a", 3, "x", None),
+                ("b", 1, None, None),
+            ],
         )
 
 
@@ -103,12 +117,19 @@ def test_quarantine_holds_whole_documents(spark, data, store_dir):
 
 def test_repair_stores_collections_in_the_current_layout(spark, data, store_dir):
     flat = {"_id": "flat", "attributes": {"name": "Old"}, "relationships": [link("manga", "a")]}
-    data_dir = data(creator_docs=[entity("1", "c", name="New"), flat, {"_id": "error"}], chapter_docs=[chapter("1", None)])
+    data_dir = data(
+        creator_docs=[entity("1", "c", name="New"), flat, {"_id": "error"}], chapter_docs=[chapter("1", None)]
+    )
     legacy_document_repair(spark, data_dir, store_dir)
 
     stored = Store(spark, store_dir).table("repaired/creator_docs").read()
-    assert_rows(stored.where("NOT repaired").drop("repaired"), read(spark, data_dir, "creator_docs").where("_id != 'flat'").collect())
-    assert_rows(stored.where("repaired").select("data.id", "data.relationships.id", "attributes"), [("flat", ["a"], None)])
+    assert_rows(
+        stored.where("NOT repaired").drop("repaired"),
+        read(spark, data_dir, "creator_docs").where("_id != 'flat'").collect(),
+    )
+    assert_rows(
+        stored.where("repaired").select("data.id", "data.relationships.id", "attributes"), [("flat", ["a"], None)]
+    )
     counts = report(store_dir, "legacy_document_repair")
     assert counts["creator_docs"] == {"recovered": 1, "unrecoverable": 1}
     assert counts["chapter_docs"] == {"recovered": 0, "unrecoverable": 1}
