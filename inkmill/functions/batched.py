@@ -23,4 +23,4 @@ def per_text(texts: Column, function: Callable[[str], Any], result: DataType) ->
         return pa.array((function(text.as_py()) if text.is_valid else None for text in batch), arrow_type)
 
     # The optimizer would otherwise copy the call into later filters and read each text twice.
-    return read_texts.asNondeterministic()(texts)
+    return read_texts.asNondeterministic()(F.make_valid_utf8(texts))

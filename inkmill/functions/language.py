@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from inkmill.functions.text import ColumnOrName, as_column, or_default
+from inkmill.functions.text import ColumnOrName, as_column
 
 # The precomposed letters that mark a text as Vietnamese.
 VIETNAMESE_LETTERS = "ăâêôơưđĂÂÊÔƠƯĐáàảãạấầẩẫậắằẳẵặéèẻẽẹếềểễệíìỉĩịóòỏõọốồổỗộớờởỡợúùủũụứừửữựýỳỷỹỵ"
@@ -55,13 +55,11 @@ def declared_language(code: ColumnOrName) -> Column:
 def read_view_count(text: ColumnOrName) -> Column:
     """'4.1M views' as 4100000, '1,2 N lượt xem' as 1200, '12,230 views' as 12230; null without a number.
 
-    Before a unit a comma is the decimal point; otherwise it separates thousands. The point is moved in the
-    digits themselves, so the result is exact.
+    Before a unit a comma is the decimal point; otherwise it separates thousands. The result is exact.
     """
     words = F.regexp_replace(F.lower(text), _VIEW_WORDS, "")
-    zeros = F.when(words.rlike(_MILLIONS), 6).when(words.rlike(_THOUSANDS), 3).otherwise(0)
-    comma = F.when(zeros > 0, ".").otherwise("")
-    parts = F.split(F.replace(F.regexp_extract(words, "[0-9.,]+", 0), F.lit(","), comma), r"\.")
-    whole, fraction = F.get(parts, 0), or_default(F.get(parts, 1), "")
-    lead = F.when((F.array_size(parts) <= 2) & (F.concat(whole, fraction) != ""), "0")
-    return F.concat(lead, whole, F.rpad(fraction, zeros, "0")).try_cast("bigint")
+    unit = F.when(words.rlike(_MILLIONS), 1_000_000).when(words.rlike(_THOUSANDS), 1000).otherwise(1)
+    written = F.replace(F.regexp_extract(words, "[0-9.,]+", 0), F.lit(","), F.when(unit > 1, ".").otherwise(""))
+    # Digits beyond the millionths can't count, and cutting them off keeps the cast from rounding up.
+    number = F.regexp_extract(written, r"^(\d*+(?:\.\d{0,6})?)\d*+$", 1).try_cast("decimal(25, 6)")
+    return (number * unit).try_cast("bigint")

@@ -5,7 +5,9 @@ What is selected from the page, and what that means, is expressed in Spark colum
 
 import functools
 import html
+import itertools
 import re
+from collections import Counter
 
 from pyspark.sql import Column
 from pyspark.sql.types import ArrayType, IntegerType
@@ -23,7 +25,8 @@ OUTLINE = record(
         classes=ArrayType(TEXT),
         attributes=TEXTS,
         source=TEXT,
-        ancestors=ArrayType(IntegerType()),
+        parent=IntegerType(),
+        depth=IntegerType(),
         first_text=IntegerType(),
         text_count=IntegerType(),
         descendants=IntegerType(),
@@ -51,35 +54,39 @@ def _read_attributes(text: str) -> tuple[list[str], list[tuple[str, str]]]:
 
 
 def _outline(page: str) -> tuple[list[str], list[tuple]]:
-    pieces = _MARKUP.split(page)
-    texts = [html.unescape(pieces[0])]
-    elements = [(0, "", [], [], None, (), 0)]
-    open_elements = [0]
+    leading_text, *pieces = _MARKUP.split(page)
+    texts = [html.unescape(leading_text)]
+    elements = [(0, "", [], [], None, 0, 0, 0)]
+    stack, open_tags = [("", 0, 0)], Counter()
     read_attributes = functools.cache(_read_attributes)
 
-    def close() -> None:
-        index = open_elements.pop()
-        elements[index] += (len(texts) - elements[index][-1], len(elements) - index - 1)
+    def close() -> str:
+        """Complete the innermost open element with its numbers of texts and descendants, and give its tag."""
+        tag, index, first_text = stack.pop()
+        open_tags[tag] -= 1
+        elements[index] += (len(texts) - first_text, len(elements) - index - 1)
+        return tag
 
-    for raw_tag, raw_inside, source, tag, inside, text in zip(*[iter(pieces[1:])] * 6):
-        tag, inside = (raw_tag or tag or "").lower(), raw_inside or inside or ""
+    for raw_tag, raw_inside, source, tag, inside, text in itertools.batched(pieces, _MARKUP.groups + 1):
+        tag = (tag or raw_tag or "").lower()
         if not tag:
             texts[-1] += html.unescape(text)
             continue
-        if tag[0] == "/":
-            ended = next((index for index in reversed(open_elements) if elements[index][1] == tag[1:]), None)
-            while ended and open_elements[-1] >= ended:
+        if tag[0] != "/":
+            while stack[-1][0] in _ENDED_BY.get(tag, ()):
                 close()
-        else:
-            while elements[open_elements[-1]][1] in _ENDED_BY.get(tag, ()):
-                close()
-            index = len(elements)
-            elements.append((index, tag, *read_attributes(inside), source, tuple(open_elements), len(texts)))
-            open_elements.append(index)
+            classes, attributes = read_attributes(inside or raw_inside or "")
+            index, parent = len(elements), stack[-1][1]
+            elements.append((index, tag, classes, attributes, source, parent, len(stack), len(texts)))
+            stack.append((tag, index, len(texts)))
+            open_tags[tag] += 1
             if raw_tag or tag in _VOID:
                 close()
+        elif open_tags[tag[1:]]:
+            while close() != tag[1:]:
+                pass
         texts.append(html.unescape(text))
-    while open_elements:
+    while stack:
         close()
     return texts, elements
 

@@ -45,8 +45,7 @@ class Page:
             ancestor, _, own = alternative.strip().rpartition(" ")
             condition = _condition(own, "element")
             if ancestor:
-                above = _condition(ancestor, f"{self._name}.elements[above]")
-                condition += f" AND exists(element.ancestors, above -> {above})"
+                condition += f" AND {self._closest_index(ancestor)} > 0"
             alternatives.append(condition)
         return F.call_function("filter", elements, F.expr("element -> " + " OR ".join(alternatives)))
 
@@ -66,15 +65,11 @@ class Page:
 
     def text(self, element: Column) -> Column:
         """All text beneath an element, collapsed, each tag counting as a space."""
-        return F.get(self.texts(F.array(element)), 0)
+        return using(element, self._text_of)
 
     def texts(self, elements: Column) -> Column:
         """The text of each element."""
-
-        def text_of(element: Column) -> Column:
-            return collapsed(F.array_join(span(self._texts, element["first_text"], element["text_count"]), " "))
-
-        return F.transform(elements, text_of)
+        return F.transform(elements, self._text_of)
 
     def filled_texts(self, elements: Column) -> Column:
         """The texts of the elements that have any."""
@@ -84,25 +79,34 @@ class Page:
         """The collapsed text between an element's end and the next tag."""
         return collapsed(F.get(self._texts, element["first_text"] + element["text_count"]))
 
-    def enclosing(self, element: Column) -> Column:
-        """The elements around one, the nearest first."""
-        return F.transform(F.reverse(element["ancestors"]), lambda index: F.get(self._elements, index))
+    def closest(self, element: Column, selector: str) -> Column:
+        """The nearest element around one that matches."""
+        around = F.expr(f"element -> {self._name}.elements[{self._closest_index(selector)}]")
+        return self.first(selector, among=F.call_function("transform", F.array(element), around))
 
     def later_siblings(self, element: Column) -> Column:
         """The elements that follow one under the same parent."""
-        parent = F.get(self._elements, F.array_max(element["ancestors"]))
-        start = _end(element)
-        return F.filter(span(self._elements, start, _end(parent) - start), lambda later: _level(later, element))
+        start, end = _end(element), _end(F.get(self._elements, element["parent"]))
+        return F.filter(span(self._elements, start, end - start), lambda later: later["parent"] == element["parent"])
 
     def next_sibling(self, element: Column) -> Column:
         """The element that directly follows one under the same parent."""
 
         def after(current: Column) -> Column:
             following = F.get(self._elements, _end(current))
-            return F.when(_level(following, current), following)
+            return F.when(following["parent"] == current["parent"], following)
 
         return using(element, after)
 
+    def _text_of(self, element: Column) -> Column:
+        return collapsed(F.array_join(span(self._texts, element["first_text"], element["text_count"]), " "))
+
+    def _closest_index(self, selector: str) -> str:
+        """SQL that climbs from `element` to the nearest match around it, or else to the page itself at 0."""
+        above = f"{self._name}.elements[at]"
+        climb = f"(at, step) -> IF({_condition(selector, above)}, at, {above}.parent)"
+        return f"aggregate(array_repeat(0, element.depth), element.parent, {climb})"
+
 
 def attribute(element: Column, name: str) -> Column:
     """The value of an element's attribute, or null."""
@@ -116,7 +120,3 @@ def is_inside(element: Column, outer: Column) -> Column:
 
 def _end(element: Column) -> Column:
     return element["index"] + element["descendants"] + 1
-
-
-def _level(one: Column, other: Column) -> Column:
-    return F.array_size(one["ancestors"]) == F.array_size(other["ancestors"])

@@ -117,28 +117,38 @@ def tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@job
-def group_release_activity(spark: SparkSession, data_dir: str, *, before: str = "2025-09-01") -> DataFrame:
-    """Per translation group and year: the chapters it published before a time, their works, pages and language."""
-    documents = read_valid(spark, data_dir, "chapter_docs")
-    documents = documents.withColumn("groups", F.array_distinct(related_ids("relationships", "scanlation_group")))
+def group_releases(chapter_docs: DataFrame, before: str) -> DataFrame:
+    """Per group, year, work and language: the distinct `chapters` published before a time, and their `pages`."""
+    groups = F.array_distinct(related_ids("relationships", "scanlation_group"))
     published = project(
-        flatten_chapters(documents, "groups").where(F.col("publish_at") < utc(before)),
+        flatten_chapters(chapter_docs.withColumn("groups", groups), "groups").where(F.col("publish_at") < utc(before)),
         *("chapter_id", "doc_id", "manga_id", "pages", "groups"),
         year=F.year("publish_at"),
-        language=if_present("translated_language"),
+        language="translated_language",
     )
-    figures = named(
-        chapters=F.count("*"),
-        works=F.count_distinct("manga_id"),
-        pages=or_default(F.sum("pages"), 0),
-        main_language=F.mode("language", deterministic=True),
-    )
-    releases = latest(published, "chapter_id", "doc_id").withColumn("group_id", F.explode("groups"))
-    names = current_entities(read(spark, data_dir, "group_docs"), "group_id", group_name="data.attributes.name")
     return (
-        releases.groupBy("group_id", "year")
-        .agg(*figures)
-        .join(names, "group_id", "left")
-        .select("group_id", "year", "group_name", "chapters", "works", "pages", "main_language")
+        latest(published, "chapter_id", "doc_id")
+        .withColumn("group_id", F.explode("groups"))
+        .groupBy("group_id", "year", "manga_id", "language")
+        .agg(*named(chapters=F.count("*"), pages=F.sum("pages")))
+    )
+
+
+@job
+def group_release_activity(spark: SparkSession, data_dir: str, *, before: str = "2025-09-01") -> DataFrame:
+    """Per translation group and year: the chapters it published before a time, their works, pages and language."""
+    key = ["group_id", "year"]
+    # Subtotals by language and by work come from one aggregation, so the chapters are read once.
+    subtotals = (
+        group_releases(read_valid(spark, data_dir, "chapter_docs"), before)
+        .groupingSets([[*key, "language"], [*key, "manga_id"]], *key, "language", "manga_id")
+        .agg(*named(chapters=F.sum("chapters"), pages=F.sum("pages")))
+    )
+    activity = subtotals.groupBy(*key).agg(
+        F.expr("sum(chapters) FILTER (WHERE manga_id IS NULL) AS chapters"),
+        F.expr("count(manga_id) AS works"),
+        F.expr("coalesce(sum(pages) FILTER (WHERE manga_id IS NULL), 0) AS pages"),
+        F.expr("min_by(language, (-chapters, language)) FILTER (WHERE language != '') AS main_language"),
     )
+    names = current_entities(read(spark, data_dir, "group_docs"), "group_id", group_name="data.attributes.name")
+    return activity.join(names, "group_id", "left").select(*key, "group_name", *activity.drop(*key).columns)

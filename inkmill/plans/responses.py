@@ -18,6 +18,7 @@ from inkmill.functions.text import contains_any, or_default
 from inkmill.operators.columns import project
 from inkmill.operators.keyed import count_by
 from inkmill.operators.nested import unnest
+from inkmill.session import spread
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
@@ -49,7 +50,7 @@ def is_blocked() -> Column:
 
 def with_outline(responses: DataFrame, wanted: Column | bool = True) -> DataFrame:
     """Add the `outline` of each `wanted` page that has content; it is null for the others."""
-    return responses.withColumn("outline", outline(F.when(has_content() & wanted, F.col("body"))))
+    return spread(responses).withColumn("outline", outline(F.when(has_content() & wanted, F.col("body"))))
 
 
 def good_pages(fetch_log: DataFrame, *kinds: str) -> DataFrame:

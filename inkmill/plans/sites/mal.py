@@ -154,7 +154,7 @@ def recommendations(page: Page) -> Column:
         return struct_of(target_id=linked_work_id(href), title=page.text(link), url=href, link=link)
 
     def with_reason(entry: Column) -> Column:
-        beside = page.next_sibling(page.first("td", "div", among=page.enclosing(entry["link"])))
+        beside = page.next_sibling(F.ifnull(page.closest(entry["link"], "td"), page.closest(entry["link"], "div")))
         reason = F.substring(or_default(page.text(beside), ""), 1, STORED_REASON_LENGTH)
         return entry.withField("reason", reason).dropFields("link")
 

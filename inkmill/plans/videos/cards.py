@@ -10,6 +10,7 @@ from inkmill.functions.text import contains_any, or_default
 from inkmill.jobs import job
 from inkmill.operators.columns import project, where_computed
 from inkmill.operators.nested import unnest
+from inkmill.session import spread
 from inkmill.sources.collections import read
 
 SEARCH_ORDER = ("fetched_at", "search_id")
@@ -24,7 +25,7 @@ def search_results(video_searches: DataFrame) -> DataFrame:
     """Each search with its `outcome` and, in place of the page, the `cards` that have a video id."""
     html = F.col("html")
     refusal = F.when(~F.col("http_code").eqNullSafe(200), "failed").when(contains_any(html, CAPTCHA_PHRASES), "captcha")
-    pages = video_searches.withColumn("refusal", refusal)
+    pages = spread(video_searches).withColumn("refusal", refusal)
     return project(
         pages.withColumn("cards", result_cards(F.when(F.isnull("refusal"), html))),
         *SEARCH_ORDER,

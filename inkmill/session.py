@@ -1,4 +1,4 @@
-"""The Spark session, its shared working folder, and running independent actions side by side."""
+"""The Spark session, its shared working folder, and keeping its cores busy."""
 
 import tempfile
 import uuid
@@ -83,6 +83,12 @@ def save_measuring(rows: DataFrame, *measures: Column) -> tuple:
     return _measuring(rows, measures, save)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """`rows` on all cores, ahead of costly parsing. Only an input that would leave half of them idle is shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions concurrently, so that small ones use the cores that large ones leave."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

@@ -8,16 +8,21 @@ from inkmill.sources.schemas import SOURCE_RECORD, TEXT, record
 
 FOLDERS = ("source", "YYYY", "MM", "DD")
 SCHEMA = StructType([*SOURCE_RECORD, *record(key_sha1=TEXT, YYYY=TEXT, MM=TEXT, DD=TEXT)])
+IDS_PER_FILE = 500_000
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def append_to_lake(records: DataFrame, lake_dir: str) -> None:
-    """Add whole records to the lake, beside the files already there."""
+    """Add whole, distinct records to the lake, beside the files already there.
+
+    A folder gets one file per stretch of record ids, so a quiet source has few files and a busy one many writers.
+    """
     day = F.split(F.col("fetched_at").cast("date").cast("string"), "-")
+    # Naming the number keeps small partitions apart: opening files, not their bytes, is what takes them time.
+    partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         records.withColumns({"key_sha1": F.sha1("_id"), "YYYY": day[0], "MM": day[1], "DD": day[2]})
-        # Few files per folder, while the folder of a busy source is still written by many tasks.
-        .hint("rebalance", *FOLDERS)
+        .repartition(partitions, *FOLDERS, F.expr(f"record_id div {IDS_PER_FILE}"))
         .write.partitionBy(*FOLDERS)
         .option("timestampNTZFormat", _TIME_FORMAT)
         .json(lake_dir, mode="append", compression="gzip")

@@ -8,6 +8,7 @@ deleted here. A table has one writer at a time.
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -175,7 +176,8 @@ class Store:
         return writes[-1].folder
 
     def report(self, name: str, figures: dict[str, Any]) -> None:
-        """Log the figures of a run and keep them as `reports/<name>.json`."""
-        text = json.dumps(figures, sort_keys=True)
-        log.info("%s: %s", name, text)
+        """Log the figures of a run and keep them as `reports/<name>.json`, with when and where it ran."""
+        log.info("%s: %s", name, figures)
+        run = {"application": self.spark.sparkContext.applicationId, "at": datetime.now(UTC).isoformat()}
+        text = json.dumps({**run, "figures": figures}, indent=2, sort_keys=True)
         files.write_text(self.spark, self.path(f"reports/{name}.json"), text + "\n")

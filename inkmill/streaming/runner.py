@@ -32,17 +32,14 @@ def run_stream(arriving: DataFrame, apply: Callable[[DataFrame, str], object], r
     Progress is saved beside `result`. A batch that is replayed after a stop has the same label, so writes
     made under it happen once.
     """
-
-    def apply_batch(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
-            apply(batch, f"batch{number}")
-        finally:
-            batch.unpersist()
-
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = arriving.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{result.path}/progress")
-    writer.trigger(**trigger).start().awaitTermination()
+    (
+        arriving.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch{number}"))
+        .option("checkpointLocation", f"{result.path}/progress")
+        .trigger(**trigger)
+        .start()
+        .awaitTermination()
+    )
     if not result.exists():
         apply(result.spark.createDataFrame([], arriving.schema), "")
     return result.read()

@@ -40,8 +40,8 @@ def run_sql(data_dir, statement):
 
 
 def report(store_dir, name):
-    """A run report in a store."""
-    return json.loads(Path(store_dir, "reports", f"{name}.json").read_text())
+    """The figures of a run report in a store."""
+    return json.loads(Path(store_dir, "reports", f"{name}.json").read_text())["figures"]
 
 
 def final_plan(frame):

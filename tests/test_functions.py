@@ -116,6 +116,12 @@ def test_the_first_of_repeated_attributes_counts_and_is_decoded(spark):
     assert pages.select(attribute(Page().first("a"), "href")).first()[0] == "?a=1&b"
 
 
+def test_a_page_of_any_depth_or_with_invalid_bytes_has_an_outline(spark):
+    html = F.expr("concat('<b>', repeat('<div></p>', 100000), '<a>', string(unhex('61FF')))")
+    page, pages = Page(), spark.range(1).select(outline(html).alias("outline"))
+    assert pages.select(page.text(page.first("b a"))).first()[0] == "a\N{REPLACEMENT CHARACTER}"
+
+
 def test_an_unsupported_selector_is_refused(spark):
     with pytest.raises(ValueError, match="Unsupported"):
         Page().select("div > p")

@@ -1,0 +1,10 @@
+"""The README's list of jobs stays complete."""
+
+from pathlib import Path
+
+from inkmill.jobs import all_jobs
+
+
+def test_readme_lists_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text("utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []

@@ -9,6 +9,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from inkmill.plans.maintenance import compact_table, stored_table
 from inkmill.session import shared_folder
 from inkmill.sources import store as store_module
 from inkmill.sources.collections import read
@@ -50,6 +51,16 @@ def test_merges_survive_compaction_and_keys_too_large_to_broadcast(spark, store_
     assert_rows(table.read(), [("all", 3), ("x", 1), ("y", 1), ("z", 1)])
 
 
+def test_a_compacted_table_is_one_folder_that_any_reader_can_use(spark, store_dir):
+    table = Store(spark, store_dir).table("t", "key")
+    table.append(pairs(spark, ("a", 1), ("b", 1)))
+    table.upsert(pairs(spark, ("a", 2)))
+    with pytest.raises(ValueError, match="key"):
+        stored_table(spark, store_dir, table="t")
+    compact_table(spark, store_dir, table="t", key=["key"])
+    assert_rows(spark.read.parquet(f"{table.path}/00000003-replace"), [("a", 2), ("b", 1)])
+
+
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, store_dir):
     table = Store(spark, store_dir).table("t", "key")
     table.replace(pairs(spark, ("a", 1)))

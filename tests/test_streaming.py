@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from inkmill.jobs import all_jobs
+from inkmill.sources import store
 from inkmill.statements import equivalent_statements
 from inkmill.streaming.collectors import stream_seen_ids
 from inkmill.streaming.runner import Pace
@@ -14,6 +15,7 @@ from tests.brute_force import BRUTE_FORCE
 from tests.datasets import add_file, load
 from tests.support import assert_rows, run_sql
 
+WRITES_PER_BATCH = 3
 SOURCES = {
     "stream_snapshot_log": "stat_docs",
     "stream_chapter_patterns": "chapter_docs",
@@ -24,6 +26,20 @@ SOURCES = {
 }
 
 
+def write_and_stop(*arguments, write=store._write_next):
+    write(*arguments)
+    raise InterruptedError
+
+
+def finishes(run):
+    try:
+        run()
+    except StreamingQueryException as error:
+        assert "InterruptedError" in str(error)
+        return False
+    return True
+
+
 def expected_rows(name, data_dir):
     return BRUTE_FORCE[name](data_dir) if name in BRUTE_FORCE else run_sql(data_dir, equivalent_statements()[name])[1]
 
@@ -34,10 +50,12 @@ def test_stream_survives_disorder_restart_and_replay(spark, rough_data, data, st
     random.Random(0).shuffle(rows)
     data_dir, pace = data(**{source: rows[::2]}), Pace(files_per_batch=1)
 
-    # The first batch is stored, but the stream stops before it can note that.
-    stop_after_storing = mock.patch.object(type(spark.range(0)), "unpersist", side_effect=InterruptedError)
-    with stop_after_storing, pytest.raises(StreamingQueryException):
-        job(spark, data_dir, store_dir, pace=pace)
+    # The stream is stopped right after every write it makes, so the first batch is replayed at each point.
+    with mock.patch.object(store, "_write_next", write_and_stop):
+        stops = 0
+        while stops <= WRITES_PER_BATCH and not finishes(lambda: job(spark, data_dir, store_dir, pace=pace)):
+            stops += 1
+    assert 1 <= stops <= WRITES_PER_BATCH
     delivered_again = [] if source.endswith("_docs") else rows[::6]
     add_file(data_dir, source, rows[1::2] + delivered_again)
 
