@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from inkmill.functions.text import or_default
 from inkmill.operators.columns import named, project
-from inkmill.operators.keyed import lookup
-from inkmill.session import checkpoint, checkpoint_measuring, save_measuring
+from inkmill.operators.keyed import lookup, union_all
+from inkmill.session import checkpoint, checkpoint_measuring, save, save_measuring
+
+# With fewer edges than this, setting finished components aside costs more than it saves.
+EDGES_WORTH_THINNING = 100_000
 
 
 def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
@@ -19,27 +22,37 @@ def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
     return lookup(edges, least, end)
 
 
+def _rewired(edges: DataFrame) -> DataFrame:
+    """The distinct edges after one large-star and one small-star step, and whether each has `moved`."""
+    # Large star: an edge's low end moves on to the least node below it.
+    large = _with_least_neighbour(edges, "low").selectExpr(
+        "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
+    )
+    # Small star: a node keeps only its least neighbour, and hands the other lower ones over to it.
+    small = _with_least_neighbour(large, "high").selectExpr(
+        "IF(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved"
+    )
+    return small.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For `edges` between `source` and `target`: each `node` that isn't the smallest of its `component`.
 
-    Edges are rewired toward smaller nodes until every component is a star, by the large-star and small-star
-    steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The edges never grow in
-    number, and the iterations grow with the logarithm of a component's size rather than its diameter.
+    Edges are rewired toward smaller nodes until every component is a star, as in Kiveris et al., "Connected
+    Components in MapReduce and Beyond" (2014). The edges never grow in number, and the iterations grow with the
+    logarithm of a component's size rather than with its diameter.
     """
     ordered = project(edges, high=F.greatest("source", "target"), low=F.least("source", "target"))
-    edges, unsettled = save_measuring(ordered.where("high != low").distinct(), F.count("*"))
-    while unsettled:
-        # Large star: an edge's low end moves on to the least node below it.
-        large = _with_least_neighbour(edges, "low").selectExpr(
-            "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
-        )
-        # Small star: a node keeps only its least neighbour, and hands the other lower ones over to it.
-        small = _with_least_neighbour(large, "high").selectExpr(
-            "IF(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved"
-        )
-        distinct = small.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        edges, unsettled = save_measuring(distinct, F.count_if("moved"))
-    return project(edges, node="high", component="low")
+    edges, finished = save(ordered.where("high != low").distinct()), []
+    while True:
+        edges, count, moved = save_measuring(_rewired(edges), F.count("*"), F.count_if("moved"))
+        if not moved:
+            return project(union_all([*finished, edges]), node="high", component="low")
+        # Most components are small and finish early: a star is whole once no moved edge touches its centre.
+        if count >= max(EDGES_WORTH_THINNING, 4 * moved):
+            touched = edges.where("moved").selectExpr("explode(array(high, low)) AS low").distinct()
+            finished.append(lookup(edges, touched, "low", "left_anti"))
+            edges = save(lookup(edges, touched, "low", "left_semi"))
 
 
 def _anchored(edges: DataFrame) -> DataFrame:
@@ -56,16 +69,18 @@ def _anchored(edges: DataFrame) -> DataFrame:
         "bigint(predecessors = 1) AS steps",
         "predecessors != 1 AS anchored",
     )
-    adrift, adrift_before = F.expr("count_if(NOT anchored)"), 0
-    nodes, still_adrift = save_measuring(nodes, adrift)
-    while still_adrift not in (0, adrift_before):
-        further = project(nodes, anchor="node", next="anchor", further_steps="steps", arrives="anchored")
-        jumped = nodes.join(further, "anchor").selectExpr(
+    count_adrift, adrift_before, settled = F.expr("count_if(NOT anchored)"), 0, []
+    nodes, adrift = save_measuring(nodes, count_adrift)
+    while adrift not in (0, adrift_before):
+        everyone = union_all([*settled, nodes])
+        further = project(everyone, anchor="node", next="anchor", further_steps="steps", arrives="anchored")
+        jumped = nodes.where("NOT anchored").join(further, "anchor").selectExpr(
             "node", "predecessors", "next AS anchor", "steps + further_steps AS steps", "arrives AS anchored"
         )
-        adrift_before = still_adrift
-        nodes, still_adrift = save_measuring(jumped, adrift)
-    return nodes
+        settled.append(nodes.where("anchored"))
+        adrift_before = adrift
+        nodes, adrift = save_measuring(jumped, count_adrift)
+    return union_all([*settled, nodes])
 
 
 def depths_from_starts(edges: DataFrame) -> DataFrame:

@@ -58,10 +58,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _measuring(rows: DataFrame, measures: Sequence[Column], save: Callable[[DataFrame], DataFrame]) -> tuple:
+def _measuring(rows: DataFrame, measures: Sequence[Column], keep: Callable[[DataFrame], DataFrame]) -> tuple:
     observation = Observation()
-    saved = save(rows.observe(observation, *(measure.alias(str(at)) for at, measure in enumerate(measures))))
-    return saved, *(observation.get[str(at)] for at in range(len(measures)))
+    kept = keep(rows.observe(observation, *(measure.alias(str(at)) for at, measure in enumerate(measures))))
+    return kept, *(observation.get[str(at)] for at in range(len(measures)))
 
 
 def checkpoint_measuring(rows: DataFrame, *measures: Column) -> tuple:
@@ -69,17 +69,18 @@ def checkpoint_measuring(rows: DataFrame, *measures: Column) -> tuple:
     return _measuring(rows, measures, checkpoint)
 
 
-def save_measuring(rows: DataFrame, *measures: Column) -> tuple:
-    """Like `checkpoint_measuring`, but through a Parquet table in the shared folder.
+def save(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but through a Parquet table in the shared folder.
 
     A checkpoint inherits its plan's size estimate, which every self-join of a loop squares. A table has a true size.
     """
+    folder = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
-    def save(observed: DataFrame) -> DataFrame:
-        folder = scratch_folder(rows.sparkSession, "step")
-        observed.write.parquet(folder)
-        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
+def save_measuring(rows: DataFrame, *measures: Column) -> tuple:
+    """The saved `rows`, followed by the values of aggregates taken over them in the same pass."""
     return _measuring(rows, measures, save)
 
 

@@ -84,13 +84,14 @@ def tangled_edges():
     return [
         *itertools.pairwise(range(200)),
         *itertools.pairwise(shuffled),
-        *((spoke, 2999) for spoke in range(2000, 2300)),
+        *((spoke, 20_000) for spoke in range(10_000, 12_000)),
         *itertools.pairwise([3000, 3001, 3002, 3003, 3000, 3004, 3005]),
         *(tuple(chance.sample(range(4000, 4080), 2)) for _ in range(90)),
     ]
 
 
-def test_connected_components(spark):
+def test_connected_components(spark, monkeypatch):
+    monkeypatch.setattr("inkmill.operators.graphs.EDGES_WORTH_THINNING", 0)
     edges = [*tangled_edges(), (5000, 5000), (1, 0)]
     expected = [(node, least) for node, least in graphs.components(edges).items() if node != least]
     assert_rows(connected_components(spark.createDataFrame(edges, "source long, target long")), expected)
