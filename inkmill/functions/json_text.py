@@ -12,7 +12,8 @@ def read_json(text: ColumnOrName, schema: StructType) -> Column:
     """The JSON object in `text` as a struct, or null if the text is anything but one well-formed object.
 
     A value of the wrong shape, such as a list where text belongs, is null and leaves its neighbours
-    alone; `from_json` would lose the whole list around it. Numbers read as their decimal text.
+    alone; `from_json` would lose the whole list around it. Numbers read as their decimal text. Repeated
+    keys are well-formed only under `spark.sql.variant.allowDuplicateKeys`, which `build_session` sets.
     """
     # The parser stops after the first value. Reaching the marker proves that nothing else followed it.
     marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))

@@ -1,9 +1,9 @@
 """Suggesting works to readers from the scores they and others gave.
 
 A score is modelled as the overall mean, plus the work's and the reader's bias, plus the product of their taste
-factors. Scoring every work for every reader would be quadratic. Readers are instead grouped by their strongest
-taste and all works are ranked once per group. Each reader takes as much of that ranking as leaves a shortlist of
-unreviewed works, which is then scored with the reader's own factors.
+factors. Each reader gets exactly the best unreviewed works under that model, without all pairs being scored: the
+product of two tastes is at most that of their lengths, which bounds what a work can promise. Readers go through the
+works in order of promise, and stop as soon as no later work can beat what they have.
 """
 
 from typing import NamedTuple
@@ -14,18 +14,22 @@ from pyspark.sql import functions as F
 from inkmill.functions.text import or_default
 from inkmill.jobs import job
 from inkmill.operators.columns import literal_rows, project
-from inkmill.operators.factorization import FACTORS, dot, factorize
+from inkmill.operators.factorization import dot, factorize
 from inkmill.operators.keyed import top_per_group
-from inkmill.operators.ordering import batch_number, in_sequence
+from inkmill.operators.ordering import in_sequence
 from inkmill.plans.analytics.predictions import score_errors, ten_point_score, within_scale
 from inkmill.plans.sites.records import latest_reviews
-from inkmill.session import checkpoint_measuring, run_together
+from inkmill.session import checkpoint_measuring, run_together, save, save_measuring
 from inkmill.sources.collections import read
 from inkmill.sources.store import Store
 
-SHORTLIST = 30
 HELD_OUT_ONE_IN = 10
 
+# Readers are shown this many works first, and those who aren't done several times as many.
+FIRST_STRETCH = 32
+STRETCH_GROWTH = 8
+WEAKEST_TASTE = 1 / 16
+
 _RESULT = "reader string, position int, record_key string, predicted_score double"
 
 
@@ -63,38 +67,47 @@ def held_out_errors(model: TasteModel, scores: DataFrame) -> dict:
     return score_errors(tested.withColumn("predicted", within_scale(model.expected())), model.mean)
 
 
-def _taste_group() -> Column:
-    """A reader's strongest factor and its sign as a number from 1; 0 for a reader who never gave a score."""
-    leanings = F.concat("reader_taste", F.transform("reader_taste", lambda factor: -factor))
-    return or_default(F.array_position(leanings, F.array_max(leanings)), 0)
+def _taste_strength() -> Column:
+    """The length of a reader's taste, rounded up to a power of the root of two so that few values occur."""
+    squared = F.greatest(dot("reader_taste", "reader_taste"), F.lit(WEAKEST_TASTE**2))
+    return F.sqrt(2 ** F.ceil(F.log2(squared)))
 
 
-def _group_rankings(readers: DataFrame, works: DataFrame) -> DataFrame:
-    """All works for each taste `group`, cut into `stretch`es of a shortlist's length, the most appealing first."""
-    centre = F.array(*(or_default(F.avg(F.col("reader_taste")[index]), 0.0) for index in range(FACTORS)))
-    # There are at most 2 * FACTORS + 1 groups.
-    centres = dict(readers.groupBy("group").agg(centre).collect())
-    by_group = F.map_from_arrays(F.lit(list(centres)), F.lit(list(centres.values())))
-    offered = works.select("*", F.explode(by_group).alias("group", "centre"))
-    offered = offered.withColumn("shortfall", -F.col("work_bias") - dot("centre", "work_taste")).drop("centre")
-    ranked = in_sequence(offered, ["group"], ["shortfall", "record_key"])
-    return project(ranked, *works.columns, "group", stretch=batch_number("position", SHORTLIST))
+def _by_promise(works: DataFrame, strengths: list[float]) -> DataFrame:
+    """Per taste `strength`: all works, with the most they can add to a score and their `position` by that."""
+    offered = works.withColumn("strength", F.explode(F.lit(strengths)))
+    promise = F.col("work_bias") + F.col("strength") * F.sqrt(dot("work_taste", "work_taste"))
+    promising = offered.withColumns({"promise": promise, "order": -promise})
+    return in_sequence(promising, ["strength"], ["order", "record_key"])
 
 
-def suggest(model: TasteModel, reviewed: DataFrame, count: int) -> DataFrame:
-    """For every reader in `reviewed`: the `count` unreviewed works of their shortlist they should like best."""
-    reviews_by_reader = reviewed.groupBy("reader").agg(F.count("*").alias("reviews"))
-    readers, longest = checkpoint_measuring(
-        reviews_by_reader.join(model.readers, "reader", "left").withColumns(
-            {"group": _taste_group(), "stretches": batch_number(F.col("reviews") + max(count, SHORTLIST), SHORTLIST)}
-        ),
-        F.max("stretches"),
+def _not_done(readers: DataFrame, last_places: DataFrame, next_works: DataFrame, mean: float) -> DataFrame:
+    """The readers who have a next work, and whose last place is vacant or could still go to it."""
+    ceiling = mean + or_default("reader_bias", 0.0) + F.col("promise")
+    return (
+        readers.join(next_works.select("strength", "promise"), "strength")
+        .join(last_places.select("reader", "expected"), "reader", "left")
+        .where(F.isnull("expected") | (F.col("expected") < ceiling))
+        .select(*readers.columns)
     )
-    rankings = _group_rankings(readers, model.works).where(F.col("stretch") <= longest)
-    wanted = readers.withColumn("stretch", F.explode(F.sequence(F.lit(1), "stretches")))
-    shortlists = project(wanted.join(rankings, ["group", "stretch"]), "reader", "record_key", expected=model.expected())
-    unreviewed = shortlists.join(reviewed, ["reader", "record_key"], "left_anti")
-    best = top_per_group(unreviewed, "reader", [F.desc("expected"), "record_key"], count)
+
+
+def suggest(model: TasteModel, reviewed: DataFrame, count: int) -> DataFrame:
+    """For every reader in `reviewed`: the `count` unreviewed works with the highest expected score."""
+    everyone = reviewed.select("reader").distinct().join(model.readers, "reader", "left")
+    readers, strengths = save_measuring(everyone.withColumn("strength", _taste_strength()), F.collect_set("strength"))
+    works, position = save(_by_promise(model.works, strengths)), F.col("position")
+
+    best = literal_rows(reviewed.sparkSession, [], "reader string, record_key string, expected double")
+    start, end, remaining = 0, FIRST_STRETCH, True
+    while remaining:
+        shown = readers.join(works.where((position > start) & (position <= end)), "strength")
+        scored = project(shown, "reader", "record_key", expected=model.expected())
+        contenders = best.drop("position").unionByName(scored.join(reviewed, ["reader", "record_key"], "left_anti"))
+        best = save(top_per_group(contenders, "reader", [F.desc("expected"), "record_key"], count))
+        not_done = _not_done(readers, best.where(position == count), works.where(position == end + 1), model.mean)
+        readers, remaining = save_measuring(not_done, F.count("*"))
+        start, end = end, end * STRETCH_GROWTH
     return project(best, "reader", "position", "record_key", predicted_score=within_scale(F.col("expected")))
 
 

@@ -68,7 +68,10 @@ def _descriptions() -> dict[str, dict[str, Column | str]]:
 
 @job
 def legacy_document_repair(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store five collections in the current layout, as `repaired/<name>`, and list the recovered documents."""
+    """Store five collections in the current layout, and list the recovered documents.
+
+    They go to the store's folder `repaired`, which other jobs can take as the first of their data folders.
+    """
     store = Store(spark, store_dir)
     repairs = {
         "chapter_docs": repair_chapters,

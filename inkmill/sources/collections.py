@@ -33,9 +33,11 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """The files of the collection or log `name` as a stream, oldest first."""
     for folder in str(data_dir).split(","):
         if suffix := _suffix(spark, folder, name):
-            # The file source takes no single file, but it does take a glob that matches one.
-            pattern = f"{folder}/{name}.{{{suffix}}}"
-            return spark.readStream.load(pattern, _FORMATS[suffix], SCHEMAS[name], maxFilesPerTrigger=files_per_batch)
+            path = f"{folder}/{name}.{suffix}"
+            if not files.is_folder(spark, path):
+                # The file source takes no single file, but it does take a glob that matches one.
+                path = f"{folder}/{name}.{{{suffix}}}"
+            return spark.readStream.load(path, _FORMATS[suffix], SCHEMAS[name], maxFilesPerTrigger=files_per_batch)
     raise FileNotFoundError(f"{data_dir} holds no files of {name}")
 
 

@@ -1,13 +1,15 @@
 """Estimates against exact figures, proposed links against all pairs, and models on held-out rows."""
 
+import math
 import random
 import re
 from collections import defaultdict
 
+from inkmill.operators.factorization import FACTORS
 from inkmill.plans.analytics import predictions
 from inkmill.plans.analytics.linking import title_link_candidates
 from inkmill.plans.analytics.popularity import follows_percentiles, reviewer_reach_estimate
-from inkmill.plans.analytics.suggestions import reader_suggestions
+from inkmill.plans.analytics.suggestions import TasteModel, reader_suggestions, suggest
 from tests.brute_force.videos import current_works, dig
 from tests.datasets import load
 from tests.rows import attempt, snapshot, work
@@ -133,3 +135,27 @@ def test_suggestions_follow_tastes_and_leave_out_reviewed_works(spark, data, sto
     assert all(number % 2 == int(reader) % 2 for reader, works in suggested.items() for number in works)
     quality = report(store_dir, "reader_suggestions")
     assert quality["rmse"] < 0.5 * quality["baseline_rmse"]
+
+
+def test_suggestions_are_the_best_of_all_pairs_under_the_model(spark):
+    chance = random.Random(3)
+
+    def side(prefix, size):
+        scales = {f"{prefix}{number}": chance.choice([0, 0.1, 1, 2]) for number in range(size)}
+        return [(key, chance.gauss(0, 1), [chance.gauss(0, scales[key]) for _ in range(FACTORS)]) for key in scales]
+
+    readers, works = side("r", 40), side("w", 400)
+    reviewed = {(reader[0], other[0]) for reader in readers for other in chance.sample(works, chance.choice([1, 398]))}
+    expected = []
+    for reader, _, taste in readers:
+        ranked = sorted(works, key=lambda other: -other[1] - math.sumprod(taste, other[2]))
+        unreviewed = [key for key, _, _ in ranked if (reader, key) not in reviewed]
+        expected += [(reader, position, key) for position, key in enumerate(unreviewed[:3], 1)]
+
+    model = TasteModel(
+        6.0,
+        spark.createDataFrame(readers, ["reader", "reader_bias", "reader_taste"]),
+        spark.createDataFrame(works, ["record_key", "work_bias", "work_taste"]),
+    )
+    suggested = suggest(model, spark.createDataFrame(list(reviewed), ["reader", "record_key"]), count=3)
+    assert_rows(suggested.drop("predicted_score"), expected)

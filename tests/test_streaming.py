@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from inkmill.jobs import all_jobs
 from inkmill.sources import store
+from inkmill.sources.collections import read
 from inkmill.statements import equivalent_statements
 from inkmill.streaming.collectors import stream_seen_ids
 from inkmill.streaming.runner import Pace
@@ -67,6 +68,12 @@ def test_stream_reads_a_log_that_is_a_single_file(spark, sample_dir):
     assert_rows(stream_seen_ids(spark, data_dir), expected_rows("stream_seen_ids", data_dir))
 
 
+def test_stream_reads_a_log_that_is_partitioned_into_folders(spark, sample_dir, tmp_path):
+    data_dir = str(sample_dir / "sf0.001")
+    read(spark, data_dir, "source_records").write.partitionBy("source").parquet(f"{tmp_path}/source_records.parquet")
+    assert_rows(stream_seen_ids(spark, str(tmp_path)), expected_rows("stream_seen_ids", data_dir))
+
+
 def test_stream_to_which_nothing_has_arrived_is_empty(spark, tmp_path):
     (tmp_path / "source_records.parquet").mkdir()
     assert stream_seen_ids(spark, str(tmp_path)).isEmpty()
