@@ -101,7 +101,7 @@ def reviews(page: Page) -> Column:
     """A page's reviews: its marked blocks, or else its list items, or else those in its JSON-LD."""
 
     def written(origin: str, selector: str) -> Column:
-        unknown = dict.fromkeys(("author", "score", "posted"), F.lit(None))
+        unknown = dict.fromkeys(("author", "written_score", "posted"), F.lit(None))
         texts = if_filled(page.filled_texts(page.select(selector)))
         return F.transform(texts, lambda text: struct_of(origin=F.lit(origin), text=text, **unknown))
 
@@ -114,7 +114,7 @@ def reviews(page: Page) -> Column:
             origin=F.lit("json_ld"),
             text=review["reviewBody"],
             author=scalar_text(name),
-            score=read_number(review["reviewRating"]["ratingValue"]),
+            written_score=review["reviewRating"]["ratingValue"],
             posted=review["datePublished"],
         )
 
@@ -182,7 +182,8 @@ def ap_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def ap_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews on each stored review page, and where on the page they were found."""
     listed = listed_on_pages(good_pages(read(spark, data_dir, "fetch_log"), "ap_reviews"), reviews(Page()))
-    return listed.select("fetch_id", "position", "source_id", "origin", "text", "author", "score", "posted")
+    scored = listed.withColumn("score", read_number("written_score"))
+    return scored.select("fetch_id", "position", "source_id", "origin", "text", "author", "score", "posted")
 
 
 @job

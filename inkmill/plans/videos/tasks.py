@@ -1,9 +1,9 @@
-"""The searches to run for each work on the video site, and how far they have come."""
+"""What to fetch from the video site: searches for each work, how far they have come, and videos to visit."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkmill.functions.lists import joined
+from inkmill.functions.lists import entry_count, joined
 from inkmill.functions.text import collapsed, if_present, present
 from inkmill.jobs import job
 from inkmill.operators.columns import named, project
@@ -11,6 +11,7 @@ from inkmill.operators.keyed import latest
 from inkmill.operators.nested import unnest
 from inkmill.plans.documents import current_works
 from inkmill.plans.videos.cards import SEARCH_ORDER, search_results, sightings
+from inkmill.plans.videos.details import best_track
 from inkmill.sources.collections import read
 from inkmill.sources.store import Store
 
@@ -67,3 +68,22 @@ def video_search_progress(spark: SparkSession, data_dir: str) -> DataFrame:
         upserted=F.expr("coalesce(sum(videos), 0)"),
     )
     return project(titles, "manga_id", query=_query("title")).join(done, task, "left").groupBy("manga_id").agg(*figures)
+
+
+@job
+def video_visit_plan(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store the sighted videos for which no visit has brought comments, or none a transcript, with their views."""
+    sighted = sightings(search_results(read(spark, data_dir, "video_searches")))
+    videos = latest(sighted.select("video_id", "view_count", *SEARCH_ORDER), "video_id", SEARCH_ORDER)
+    lacking = named(
+        visits=F.count_distinct("detail_id"),
+        needs_comments=F.bool_and(entry_count("comments.likeCount") == 0),
+        needs_transcript=F.bool_and(best_track(F.col("captions")).isNull()),
+    )
+    plan = (
+        videos.drop(*SEARCH_ORDER)
+        .join(read(spark, data_dir, "video_details").groupBy("video_id").agg(*lacking), "video_id", "left")
+        .fillna({"visits": 0, "needs_comments": True, "needs_transcript": True})
+        .where("needs_comments OR needs_transcript")
+    )
+    return Store(spark, store_dir).table("video_visit_plan").replace(plan)

@@ -8,21 +8,25 @@ from inkmill.sources.schemas import SOURCE_RECORD, TEXT, record
 
 FOLDERS = ("source", "YYYY", "MM", "DD")
 SCHEMA = StructType([*SOURCE_RECORD, *record(key_sha1=TEXT, YYYY=TEXT, MM=TEXT, DD=TEXT)])
-IDS_PER_FILE = 500_000
+RECORDS_PER_FILE = 200_000
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def append_to_lake(records: DataFrame, lake_dir: str) -> None:
     """Add whole, distinct records to the lake, beside the files already there.
 
-    A folder gets one file per stretch of record ids, so a quiet source has few files and a busy one many writers.
+    A quiet folder gets one file, and a busy one is shared by as many writers as its size calls for.
     """
     day = F.split(F.col("fetched_at").cast("date").cast("string"), "-")
+    placed = records.withColumns({"key_sha1": F.sha1("_id"), "YYYY": day[0], "MM": day[1], "DD": day[2]})
+    # The broadcast has less than one row per RECORDS_PER_FILE records.
+    busy = placed.groupBy(*FOLDERS).agg(F.ceil(F.count("*") / RECORDS_PER_FILE).alias("files")).where("files > 1")
     # Naming the number keeps small partitions apart: opening files, not their bytes, is what takes them time.
     partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        records.withColumns({"key_sha1": F.sha1("_id"), "YYYY": day[0], "MM": day[1], "DD": day[2]})
-        .repartition(partitions, *FOLDERS, F.expr(f"record_id div {IDS_PER_FILE}"))
+        placed.join(F.broadcast(busy), list(FOLDERS), "left")
+        .repartition(partitions, *FOLDERS, F.pmod(F.xxhash64("record_id"), "files"))
+        .drop("files")
         .write.partitionBy(*FOLDERS)
         .option("timestampNTZFormat", _TIME_FORMAT)
         .json(lake_dir, mode="append", compression="gzip")

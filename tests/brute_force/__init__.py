@@ -17,11 +17,13 @@ BRUTE_FORCE = {
         sites.mu_collect,
         sites.mu_comment_threads,
         sites.stream_comment_append,
+        sites.source_record_ingest,
         videos.video_cards,
         videos.video_view_counts,
         videos.video_collect,
         videos.stream_video_upsert,
         videos.bridge_video_search,
+        videos.video_visit_plan,
         videos.video_search_progress,
         videos.manga_video_reach,
         graphs.recommendation_rank,

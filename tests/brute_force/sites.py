@@ -5,8 +5,10 @@ import json
 import re
 from collections import defaultdict
 
+from inkmill.statements import equivalent_statements
 from tests.brute_force.dom import Node, collapse, parse, trim
 from tests.datasets import load
+from tests.support import run_sql
 
 CHALLENGES = ("verifying you are human", "just a moment", "challenge-platform", "cf_chl_", "turnstile", "ray id:")
 
@@ -280,3 +282,16 @@ def stream_comment_append(data_dir):
                 if content not in seen:
                     seen.add(content)
                     yield source_id, content, author, posted, row["fetch_id"], row["fetched_at"]
+
+
+def source_record_ingest(data_dir):
+    for key, _, status, _, _, reviews, recommendations, _ in mal_collect(data_dir):
+        yield key, "mal", status, reviews, recommendations
+    for key, status, _, reviews, listed, _, _ in ap_collect(data_dir):
+        yield key, "ap", status, reviews, len(listed.split(",")) if listed else 0
+    for key, status, reviews, recommendations, _, _ in mu_collect(data_dir):
+        yield key, "mu", status, reviews, recommendations
+    recency = [row["fetch_id"] for row in entries(data_dir, "al_batch")].index
+    _, answers = run_sql(data_dir, equivalent_statements()["al_collect"])
+    answers.sort(key=lambda row: (row[3] != "error", recency(row[0]), row[1]))
+    yield from {row[2]: (row[2], "al", *row[3:6]) for row in answers}.values()

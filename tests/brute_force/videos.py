@@ -146,6 +146,16 @@ def bridge_video_search(data_dir):
     return [(*key, min(moments), max(moments), len(moments)) for key, moments in times.items()]
 
 
+def video_visit_plan(data_dir):
+    visits = load(data_dir, "video_details")
+    transcribed = {row[0] for row in run_sql(data_dir, equivalent_statements()["video_transcripts"])[1]}
+    for *_, last in by_video(data_dir):
+        own = [visit for visit in visits if visit["video_id"] == last["video_id"]]
+        needs = not any(visit["comments"] for visit in own), last["video_id"] not in transcribed
+        if any(needs):
+            yield last["video_id"], last["views"], len(own), *needs
+
+
 def current_works(data_dir):
     return {doc["id"]: doc for doc in sorted(load(data_dir, "manga_docs"), key=lambda doc: doc["_id"]) if doc["id"]}
 

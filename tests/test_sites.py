@@ -3,8 +3,11 @@
 import pytest
 
 from inkmill.plans.sites import mal_api, mu
+from inkmill.plans.sites.backlog import id_range_backlog
+from inkmill.plans.sites.envelopes import source_record_ingest
 from inkmill.plans.sites.ranking import ranking_crawl
-from inkmill.plans.sites.reports import id_range_backlog, source_run_report
+from inkmill.plans.sites.records import source_reviews
+from inkmill.plans.sites.reports import source_run_report
 from inkmill.plans.sites.stores import lake_archive, multi_source_collect, source_field_upsert, source_replace_upsert
 from inkmill.sources.collections import read
 from inkmill.sources.store import Store
@@ -60,6 +63,23 @@ def test_api_crawl_leaves_one_document_per_work_and_counts_malformed_bodies(spar
     assert report(store_dir, "api_crawl") == {"responses": {"good": 1, "malformed": 1, "failed": 0}}
 
 
+def test_responses_are_ingested_once_as_records_that_other_jobs_can_read(spark, data, store_dir):
+    block = '<div class="borderDark"><div class="score">7</div><div class="text">on mal</div><a href="/reviews/1">'
+    declared = '{"review": [{"author": "a", "reviewBody": "on ap", "reviewRating": {"ratingValue": 8}}]}'
+    log = [
+        fetch(1, "mal_reviews", "1", block, 1),
+        fetch(2, "ap_main", "s", "<h1>Title</h1>"),
+        fetch(3, "ap_reviews", "s", f'<script type="application/ld+json">{declared}</script>'),
+        fetch(4, "mu_main", "2", '<p class="commentText">on mu</p>'),
+    ]
+    data_dir = data(fetch_log=log)
+    assert [source_record_ingest(spark, data_dir, store_dir).count() for _ in range(2)] == [3, 0]
+    assert_rows(
+        source_reviews(spark, store_dir).select("record_key", "score", "text"),
+        [("mal_1", 7, "on mal"), ("ap_s", 8, "on ap"), ("mu_2", None, "on mu")],
+    )
+
+
 def test_ranking_crawl_queues_what_is_not_collected(spark, data, store_dir):
     page = '<a href="/manga/1">a</a><a href="/manga/2">b</a><a href="/manga/3">c</a>'
     records = [attempt(1, "mal_1"), attempt(2, "mal_2", status="error")]

@@ -17,6 +17,7 @@ from inkmill.sources.csv_files import read_csv, write_csv
 from inkmill.sources.lake import append_to_lake, read_lake
 from inkmill.sources.store import Store
 from tests.odd_rows import ATTEMPTS
+from tests.rows import attempt
 from tests.support import assert_rows
 
 
@@ -103,6 +104,15 @@ def test_lake_round_trip_keeps_whole_records_in_daily_gzip_files(spark, data, tm
     assert json.loads(gzip.decompress(file.read_bytes()))["_id"] == "mal_900001"
 
 
+def test_only_a_busy_folder_of_the_lake_is_written_by_several_tasks(spark, data, tmp_path, monkeypatch):
+    monkeypatch.setattr("inkmill.sources.lake.RECORDS_PER_FILE", 10)
+    entries = [attempt(number, "al_1" if number < 10 else "mal_1") for number in range(100)]
+    append_to_lake(read(spark, data(source_records=entries), "source_records"), str(tmp_path))
+    quiet, busy = (list(tmp_path.glob(f"source={source}/**/*.json.gz")) for source in ("al", "mal"))
+    assert len(quiet) == 1 < len(busy)
+    assert read_lake(spark, str(tmp_path)).count() == 100
+
+
 def test_collections_can_be_json_lines(spark, tmp_path):
     (tmp_path / "manga_docs.jsonl").write_text('{"_id": "1", "attributes": {"links": [], "year": 2010.0}}\n')
     assert_rows(
