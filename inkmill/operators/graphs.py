@@ -115,8 +115,9 @@ def page_rank(links: DataFrame, damping: float = 0.85, iterations: int = 20) ->
     Nodes without links spread their score over all nodes. That is whatever didn't travel along a link, so
     one sum, taken while an iteration is saved, accounts for it.
     """
+    links = checkpoint(links.where("size(targets) > 0"))
     # Cached by node, so that an iteration shuffles scores but not links.
-    links = checkpoint(links.where("size(targets) > 0")).repartition("node").persist()
+    links = links.repartition(max(links.rdd.getNumPartitions(), 1), "node").persist()
     ends = project(links, node=F.explode("targets"), incoming=F.lit(1)).union(links.selectExpr("node", "0"))
     nodes, count = checkpoint_measuring(ends.groupBy("node").agg(F.sum("incoming").alias("incoming")), F.count("*"))
 

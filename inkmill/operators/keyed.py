@@ -71,6 +71,14 @@ def count_by(rows: DataFrame, category: str, values: Sequence[str]) -> dict[str,
     return rows.agg(*counts).first().asDict()
 
 
+def count_by_pair(rows: DataFrame, **values: Sequence[str]) -> dict[str, dict[str, int]]:
+    """For two columns with their expected values: how many rows have each pair, as a dict of dicts."""
+    (outer, outer_values), (inner, inner_values) = values.items()
+    expected = rows.where(F.col(outer).isin(*outer_values) & F.col(inner).isin(*inner_values))
+    counts = {(first, second): count for first, second, count in expected.groupBy(outer, inner).count().collect()}
+    return {first: {second: counts.get((first, second), 0) for second in inner_values} for first in outer_values}
+
+
 def row_counts(spark: SparkSession, frames: Mapping[str, DataFrame]) -> DataFrame:
     """The `name` and number of `rows` of each frame, from one aggregation."""
     nothing = literal_rows(spark, [(name, 0) for name in frames], "name string, rows bigint")

@@ -10,7 +10,7 @@ from inkmill.functions.json_text import read_json
 from inkmill.functions.values import iso_text
 from inkmill.jobs import job
 from inkmill.operators.columns import project, struct_of
-from inkmill.operators.keyed import earliest, union_all
+from inkmill.operators.keyed import count_by_pair, earliest, union_all
 from inkmill.plans.documents import CREDIT_TYPES
 from inkmill.plans.responses import FETCH_ORDER, good_json, requests_for_ids
 from inkmill.session import checkpoint, run_together
@@ -83,11 +83,6 @@ def entity_documents(processed: DataFrame, collection: str) -> DataFrame:
     return project(parsed, "json.*", _id="entity_id", fetched_at=iso_text("response.fetched_at")).to(schema)
 
 
-def _count_outcomes(entities: DataFrame) -> dict[str, dict[str, int]]:
-    counts = {(row.phase, row.outcome): row["count"] for row in entities.groupBy("phase", "outcome").count().collect()}
-    return {phase: {outcome: counts.get((phase, outcome), 0) for outcome in OUTCOMES} for phase in PHASES}
-
-
 @job
 def entity_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Insert the fetched covers, creators and groups that documents point to, and give each id's outcome.
@@ -109,6 +104,7 @@ def entity_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = No
         processed = entities.where((F.col("phase") == phase) & (F.col("outcome") == "processed"))
         tables[phase].append(entity_documents(processed, PHASES[phase].collection))
 
-    counts, *_ = run_together(spark, partial(_count_outcomes, entities), *(partial(insert, phase) for phase in PHASES))
+    counting = partial(count_by_pair, entities, phase=list(PHASES), outcome=OUTCOMES)
+    counts, *_ = run_together(spark, counting, *(partial(insert, phase) for phase in PHASES))
     store.report("entity_ingest", counts)
     return entities.select(*_KEY, "outcome", "response.fetch_id", "response.label")

@@ -52,12 +52,19 @@ def _has_usable_id() -> Column:
     return present(trimmed("id"))
 
 
+def _first_doc_ids(candidates: DataFrame, work_ids: list[str]) -> dict[str, str]:
+    """The key of the first document of each of a few works, which is the work's place in the order."""
+    wanted = candidates.where(F.col("manga_id").isin(work_ids))
+    return dict(wanted.groupBy("manga_id").agg(F.min("doc_id")).collect()) if work_ids else {}
+
+
 def _standing(manga_docs: DataFrame, fetched: Mapping[str, DataFrame], progress: Mapping[str, Progress]) -> DataFrame:
-    """Per phase in `fetched` and work: its `first_doc_id`, whether it is `done`, and whether it lies `ahead`."""
+    """Per phase in `fetched` and work: its `first_doc_id`, whether it is `done`, and whether it lies `ahead`.
+
+    The works' documents and what each phase has fetched meet in one aggregation, in place of a join per phase.
+    """
     candidates = project(manga_docs.where(_has_usable_id()), manga_id="id", doc_id="_id", phase=F.lit(None))
-    last_ids = [progress[phase].last_id for phase in fetched if progress[phase].last_id]
-    last_works = candidates.where(F.col("manga_id").isin(last_ids)).groupBy("manga_id").agg(F.min("doc_id"))
-    place_of = dict(last_works.collect()) if last_ids else {}
+    place_of = _first_doc_ids(candidates, [progress[phase].last_id for phase in fetched if progress[phase].last_id])
 
     def state(phase: str) -> Column:
         after = place_of.get(progress[phase].last_id)

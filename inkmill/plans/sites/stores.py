@@ -1,7 +1,7 @@
 """Keeping collected site records: under three merge policies, and in the lake."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from inkmill.functions.text import or_default
 from inkmill.functions.values import utc
 from inkmill.jobs import job
 from inkmill.operators.columns import project
-from inkmill.operators.keyed import count_by, earliest, latest, lookup, union_all
+from inkmill.operators.keyed import count_by_pair, earliest, latest, lookup, union_all
 from inkmill.operators.merging import latest_fields, with_field_stamps
 from inkmill.operators.ordering import in_sequence
 from inkmill.plans.documents import REVIEW_SITES
@@ -37,15 +37,9 @@ def _loads(entries: DataFrame, cuts: Sequence[str]) -> Iterator[DataFrame]:
     yield entries
 
 
-def _list_lengths() -> dict[str, Column]:
-    return {
-        "review_count": F.array_size("reviews").cast("bigint"),
-        "recommendation_count": F.array_size("recommendations").cast("bigint"),
-    }
-
-
-def _list_counts() -> dict[str, Column]:
-    return {"review_count": entry_count("reviews"), "recommendation_count": entry_count("recommendations")}
+def _list_lengths(length: Callable[[str], Column]) -> dict[str, Column]:
+    """A record's numbers of reviews and recommendations. `length` decides what a null list gives."""
+    return {f"{entry}_count": length(f"{entry}s").cast("bigint") for entry in ("review", "recommendation")}
 
 
 def merge_replacing(table: Table, entries: DataFrame) -> DataFrame:
@@ -75,7 +69,7 @@ def source_replace_upsert(
     return project(
         table.read().join(changes, "_id", "left").withColumnRenamed("_id", "record_key"),
         *("record_key", "record_id", "source", "status", "fetched_at", "source_url", "main.title"),
-        **_list_lengths(),
+        **_list_lengths(F.array_size),
         change=or_default("change", "kept"),
     )
 
@@ -95,7 +89,7 @@ def source_field_upsert(
         table.read().withColumnRenamed("_id", "record_key"),
         *("record_key", "record_id", "source", "source_id", "source_url", "status", "fetched_at", "main.title"),
         metadata_error="errors.metadata",
-        **_list_lengths(),
+        **_list_lengths(F.array_size),
     )
 
 
@@ -107,6 +101,23 @@ def _slice_of_works(entries: DataFrame, skip: int, limit: int | None) -> DataFra
     return lookup(entries, keys, ["source", "_id"], "left_semi")
 
 
+def _known_sources(sources: Sequence[str]) -> list[str]:
+    for unknown in sorted(set(sources) - set(REVIEW_SITES)):
+        log.warning("Unknown source %r is skipped; the sources are %s", unknown, ", ".join(REVIEW_SITES))
+    if known := [site for site in REVIEW_SITES if site in sources]:
+        return known
+    raise ValueError(f"None of {list(sources)} is a source")
+
+
+def _count_entries(entries: DataFrame, inserted: DataFrame, sources: Sequence[str]) -> dict[str, dict[str, int]]:
+    """Per source, how many distinct entries were inserted, were of a work already stored, or had failed."""
+    outcome = F.when(F.col("is_new"), "inserted").when(is_successful(), "already_stored").otherwise("failed")
+    attempts = entries.select("record_id", "source", "status").distinct()
+    judged = attempts.join(project(inserted, "record_id", is_new=F.lit(True)), "record_id", "left")
+    outcomes = ("inserted", "already_stored", "failed")
+    return count_by_pair(judged.withColumn("outcome", outcome), source=sources, outcome=outcomes)
+
+
 @job
 def multi_source_collect(
     spark: SparkSession,
@@ -121,11 +132,7 @@ def multi_source_collect(
 
     `skip` and `limit` choose a slice of each source's works, in key order.
     """
-    for unknown in sorted(set(sources) - set(REVIEW_SITES)):
-        log.warning("Unknown source %r is skipped; the sources are %s", unknown, ", ".join(REVIEW_SITES))
-    selected = [site for site in REVIEW_SITES if site in sources]
-    if not selected:
-        raise ValueError(f"None of {list(sources)} is a source")
+    selected = _known_sources(sources)
     store = Store(spark, store_dir)
     tables = {site: store.table(f"collected/{site}", "_id") for site in selected}
     entries = read(spark, data_dir, "source_records").where(F.col("source").isin(selected))
@@ -135,22 +142,13 @@ def multi_source_collect(
     new = earliest(entries.where(is_successful()), "_id", RECORD_ORDER)
     stored = [table.read() for table in tables.values() if table.exists()]
     new = checkpoint(new.join(union_all(stored), "_id", "left_anti") if stored else new)
-    attempts = project(entries, "record_id", "source", successful=is_successful()).distinct()
-    tallies, inserted, *_ = run_together(
-        spark,
-        attempts.groupBy("source").agg(F.count_if("successful"), F.expr("count_if(NOT successful)")).collect,
-        partial(count_by, new, "source", selected),
-        *(partial(table.append, new.where(F.col("source") == site)) for site, table in tables.items()),
-    )
-    report = {
-        site: {"inserted": inserted[site], "already_stored": successful - inserted[site], "failed": failed}
-        for site, successful, failed in tallies
-    }
-    store.report("multi_source_collect", report)
+    appends = (partial(table.append, new.where(F.col("source") == site)) for site, table in tables.items())
+    outcomes, *_ = run_together(spark, partial(_count_entries, entries, new, selected), *appends)
+    store.report("multi_source_collect", outcomes)
     return project(
         union_all(table.read() for table in tables.values()).withColumnRenamed("_id", "record_key"),
         *("record_key", "record_id", "source", "source_id", "status", "fetched_at", "main.title"),
-        **_list_counts(),
+        **_list_lengths(entry_count),
     )
 
 
@@ -186,5 +184,5 @@ def lake_archive(
         key_sha1="key_sha1",
         status="status",
         title="main.title",
-        **_list_counts(),
+        **_list_lengths(entry_count),
     )

@@ -19,7 +19,7 @@ from inkmill.sources.store import Store
 # What a video keeps from its first and from its last sighting. Each list starts with what orders sightings.
 _FROM_FIRST = ("first_seen_at", "first_search_id", "video_url", "channel_title", "channel_id", "channel_url")
 _FROM_LAST = ("last_seen_at", "last_search_id", "title", "view_count", "raw_view_text", "language")
-_SETS = ("manga_ids", "queries")
+SETS = ("manga_ids", "queries")
 
 
 def as_videos(sighted: DataFrame) -> DataFrame:
@@ -39,24 +39,24 @@ def as_videos(sighted: DataFrame) -> DataFrame:
     )
 
 
-def _union(sets: str) -> Column:
-    return F.sort_array(F.array_compact(F.array_distinct(F.flatten(F.collect_set(sets))))).alias(sets)
+def set_unions() -> list[Column]:
+    """Aggregates: for each of a video's `SETS`, its distinct non-null members in ascending order."""
+    members = {name: F.array_compact(F.array_distinct(F.flatten(F.collect_set(name)))) for name in SETS}
+    return [F.sort_array(found).alias(name) for name, found in members.items()]
 
 
-def merged_videos(videos: DataFrame, *totals: Column) -> DataFrame:
-    """One row per video: first-seen fields, last-seen fields, the union of its sets, and any `totals`.
+def merged_videos(videos: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per video: its first-seen fields, its last-seen fields, and any further `aggregates`.
 
     Neither the order of the rows nor repeats matter, and tasks merge their own rows before the shuffle.
     """
-    merged = videos.groupBy("video_id").agg(
-        *named(first=F.min(F.struct(*_FROM_FIRST)), last=F.max(F.struct(*_FROM_LAST))), *map(_union, _SETS), *totals
-    )
-    return merged.select("*", "first.*", "last.*").drop("first", "last")
+    ends = named(first=F.min(F.struct(*_FROM_FIRST)), last=F.max(F.struct(*_FROM_LAST)))
+    return videos.groupBy("video_id").agg(*ends, *aggregates).select("*", "first.*", "last.*").drop("first", "last")
 
 
 def listing(videos: DataFrame, *columns: str) -> DataFrame:
     """Each video's id, the given columns, and its works and queries as text with one on each line."""
-    return project(videos, "video_id", *columns, **{name: joined(name, "\n") for name in _SETS})
+    return project(videos, "video_id", *columns, **{name: joined(name, "\n") for name in SETS})
 
 
 @job
@@ -67,9 +67,10 @@ def video_collect(
     store = Store(spark, store_dir)
     table = store.table("videos", "video_id")
     results = checkpoint(search_results(read(spark, data_dir, "video_searches")))
+    videos = as_videos(sightings(results, min_views))
     _, outcomes = run_together(
         spark,
-        partial(table.merge, as_videos(sightings(results, min_views)), merged_videos),
+        partial(table.merge, videos, lambda rows: merged_videos(rows, *set_unions())),
         partial(count_by, results.select("search_id", "outcome").distinct(), "outcome", OUTCOMES),
     )
     store.report("video_collect", {"pages": outcomes})

@@ -1,6 +1,6 @@
 """The popularity mart: from raw documents, through stored dimension, bridge and fact tables, to its tests."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,41 +91,40 @@ def tag_measures(bridge_manga_tag: DataFrame, dim_tag: DataFrame) -> DataFrame:
     return _word_lists(lookup(bridge_manga_tag, names, "tag_id", "inner"), "tags_list")
 
 
-def related_measures(bridge_manga_related: DataFrame) -> list[DataFrame]:
+def related_measures(bridge_manga_related: DataFrame) -> DataFrame:
     """Per work: how many distinct things it points to, and by what relations."""
     edges = project(bridge_manga_related, "entity_id", manga_id="related_group_id", word="relation_type")
     targets = edges.groupBy("manga_id").agg(F.count_distinct(if_present("entity_id")).alias("num_related_manga"))
-    return [targets, _word_lists(edges, "related_types")]
+    return targets.join(_word_lists(edges, "related_types"), "manga_id", "left")
 
 
-def describe_works(dim_manga: DataFrame, measures: Iterable[DataFrame]) -> DataFrame:
-    """Each work document beside its work's measures. Numbers without data are 0.
-
-    The measures have one row per work and are already partitioned by it, so they are joined to each other
-    first. The documents, where one work may have very many, take part in a single join.
-    """
-    per_work, *others = measures
-    for other in others:
-        per_work = per_work.join(other, "manga_id", "left")
+def describe_works(dim_manga: DataFrame, measures: DataFrame) -> DataFrame:
+    """Each work document beside the `measures` of its work. Numbers without data are 0."""
     works = project(
         dim_manga,
         *("doc_id", "manga_id", "title_en", "year", "status", "demographic", "content_rating", "original_language"),
         manga_created_at="created_at",
         manga_updated_at="updated_at",
     )
-    return lookup(works, per_work, "manga_id").fillna(0, per_work.columns)
+    return lookup(works, measures, "manga_id").fillna(0, measures.columns)
 
 
 def build_mart(tables: Mapping[str, DataFrame], only_related_works: bool = False) -> DataFrame:
-    """The mart from the `MART_INPUTS`. Related entries include people and covers unless told otherwise."""
-    related = tables["bridge_manga_related"]
-    measures = [
-        tables["dim_manga"].select("manga_id").distinct(),
-        popularity_measures(tables["fact_statistics"]),
-        chapter_measures(tables["fact_chapters"]),
-        tag_measures(tables["bridge_manga_tag"], tables["dim_tag"]),
-        *related_measures(related.where("entity_type = 'manga'") if only_related_works else related),
-    ]
+    """The mart from the `MART_INPUTS`. Related entries include people and covers unless told otherwise.
+
+    The measures have one row per work and are already partitioned by it, so they are joined to each other first.
+    The documents, of which one work may have very many, take part in a single join.
+    """
+    related = tables["bridge_manga_related"].where("entity_type = 'manga'" if only_related_works else "true")
+    measures = (
+        tables["dim_manga"]
+        .select("manga_id")
+        .distinct()
+        .join(popularity_measures(tables["fact_statistics"]), "manga_id", "left")
+        .join(chapter_measures(tables["fact_chapters"]), "manga_id", "left")
+        .join(tag_measures(tables["bridge_manga_tag"], tables["dim_tag"]), "manga_id", "left")
+        .join(related_measures(related), "manga_id", "left")
+    )
     return describe_works(tables["dim_manga"], measures)
 
 
@@ -174,5 +173,5 @@ def warehouse_tests(spark: SparkSession, data_dir: str, store_dir: str | None =
     run_together(spark, *(partial(_rebuild, store, data_dir, name) for name in missing))
     tables = {name: store.table(name).read() for name in EXPECTATIONS if store.table(name).exists()}
     if MART not in tables:
-        tables[MART] = describe_works(tables["dim_manga"], [popularity_measures(tables["fact_statistics"])])
+        tables[MART] = describe_works(tables["dim_manga"], popularity_measures(tables["fact_statistics"]))
     return _test(store, tables, "test_failures")

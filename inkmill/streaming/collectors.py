@@ -11,7 +11,7 @@ from inkmill.operators.keyed import earliest
 from inkmill.plans.responses import FETCH_ORDER, has_content, is_blocked
 from inkmill.plans.sites.mu import comment_pages, written_comments
 from inkmill.plans.videos.cards import search_results, sightings
-from inkmill.plans.videos.collect import as_videos, listing, merged_videos
+from inkmill.plans.videos.collect import SETS, as_videos, listing, merged_videos, set_unions
 from inkmill.sources.collections import read_stream
 from inkmill.sources.store import Store
 from inkmill.streaming.runner import CATCH_UP, Pace, run_stream
@@ -90,14 +90,19 @@ def stream_comment_append(
 def stream_video_upsert(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Merge the sightings on arriving search pages into `live_videos`, counting each search once."""
+    """Merge the sightings on arriving search pages into `live_videos`, counting each search once.
+
+    A video's works and queries stay rows of `video_sightings` until the result is read, so no batch has to rewrite
+    the ever longer lists of a video that is on most pages.
+    """
     store = Store(spark, store_dir)
     videos, seen = store.table("live_videos", "video_id"), store.table("video_sightings", "search_id")
 
     def apply(sighted: DataFrame, label: str) -> None:
-        new = as_videos(seen.insert_absent(sighted.distinct(), label)).withColumn("sightings", F.lit(1))
+        new = as_videos(seen.insert_absent(sighted.distinct(), label)).drop(*SETS).withColumn("sightings", F.lit(1))
         videos.merge(new, lambda rows: merged_videos(rows, F.sum("sightings").alias("sightings")), label)
 
     searches = read_stream(spark, data_dir, "video_searches", pace.files_per_batch)
     stored = run_stream(sightings(search_results(searches)), apply, videos, pace)
-    return listing(stored, "channel_id", "title", "view_count", "first_seen_at", "last_seen_at", "sightings")
+    with_sets = stored.join(as_videos(seen.read()).groupBy("video_id").agg(*set_unions()), "video_id")
+    return listing(with_sets, "channel_id", "title", "view_count", "first_seen_at", "last_seen_at", "sightings")

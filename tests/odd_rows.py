@@ -5,6 +5,7 @@ All of them are made up for the tests, including the deliberately broken pages a
 
 import itertools
 
+from tests.random_pages import random_pages
 from tests.rows import (
     attempt,
     card,
@@ -198,6 +199,7 @@ PAGE_FETCHES = [
     _fetch("mu_comments", "odd", comment_page(*["same", "", "Same", "same"] * 25), page=1),
     _fetch("mu_comments", "odd", comment_page("same", "new", "new"), page=2),
     _fetch("mu_comments", "odd", comment_page("after the short page"), page=3),
+    *(_fetch(*page, page=1) for page in random_pages(40)),
 ]
 
 SEARCHES = [
