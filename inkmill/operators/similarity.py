@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkmill.functions.lists import computed_once
+from inkmill.session import checkpoint_measuring
 
-# Long bands keep unrelated texts apart, even ones built on the same phrase; many bands make up the recall.
-HASHES_PER_BAND = 8
 MISS_RATE = 0.003
+SHORTEST_BAND = 8
+# How alike two unrelated texts may be through a phrase they have in common.
+CHANCE_SIMILARITY = 0.25
 
 
 def trigrams(text: Column | str) -> Column:
@@ -19,10 +21,20 @@ def trigrams(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))")))
 
 
-def _band_keys(hashed_sets: Column, bands: int) -> Column:
-    """MinHash keys of non-empty sets. Two sets share a key with probability Jaccard ** HASHES_PER_BAND."""
+def banding(texts: int, threshold: float) -> tuple[int, int]:
+    """The number of MinHash bands and their length for searching among so many texts.
+
+    Bands grow with the logarithm of the table, which keeps chance meetings to about one per text and band. There
+    are then as many of them as find a pair at the threshold with all but `MISS_RATE`.
+    """
+    length = max(SHORTEST_BAND, math.ceil(math.log(texts + 1, 1 / CHANCE_SIMILARITY)))
+    return math.ceil(math.log(MISS_RATE, max(1 - threshold**length, MISS_RATE))), length
+
+
+def _band_keys(hashed_sets: Column, bands: int, length: int) -> Column:
+    """A key per band for non-empty sets. Two sets share one with their Jaccard index to the power of `length`."""
     # Multiplying by an odd number permutes the 64-bit integers.
-    multipliers = np.random.default_rng(0).integers(2**63, size=(bands, HASHES_PER_BAND), dtype=np.uint64) * 2 + 1
+    multipliers = np.random.default_rng(0).integers(2**63, size=(bands, length), dtype=np.uint64) * 2 + 1
 
     @F.arrow_udf("array<bigint>")
     def band_keys(sets: pa.Array) -> pa.Array:
@@ -40,23 +52,29 @@ def similar_pairs(
 ) -> DataFrame:
     """The pairs of rows that meet `condition` and whose texts' trigram `similarity` reaches `threshold`.
 
-    The similarity is the exact Jaccard index. Candidates come from MinHash bands: texts with equal trigrams
-    are always found, a pair right at the threshold is missed with probability `MISS_RATE`, and closer pairs
-    far less often. Texts need three characters. Pass distinct rows, so that copies aren't compared again.
+    The similarity is the exact Jaccard index. Candidates come from MinHash bands: texts with equal trigrams are
+    always found, a pair right at the threshold is missed with probability `MISS_RATE`, and closer pairs far less
+    often. Texts need three characters. Pass distinct rows, so that copies aren't compared again.
     """
-    bands = math.ceil(math.log(MISS_RATE) / math.log(max(1 - threshold**HASHES_PER_BAND, MISS_RATE)))
+    if not 2 * CHANCE_SIMILARITY < threshold <= 1:
+        raise ValueError(f"The threshold must lie above {2 * CHANCE_SIMILARITY} and at most at 1, not at {threshold}")
+    right, texts = checkpoint_measuring(right, F.count("*"))
 
     def banded(rows: DataFrame, text: str, side: str) -> DataFrame:
         hashed = rows.withColumn("_set", F.transform(trigrams(text), lambda trigram: F.xxhash64(trigram)))
-        keyed = hashed.withColumns({f"{side}_size": F.array_size("_set"), "_keys": _band_keys(F.col("_set"), bands)})
+        keys = _band_keys(F.col("_set"), *banding(texts, threshold))
+        keyed = hashed.withColumns({f"{side}_size": F.array_size("_set"), "_keys": keys})
         return keyed.withColumn(f"{side}_key", F.explode("_keys")).drop("_set", "_keys")
 
     sizes = F.col("left_size"), F.col("right_size")
     could_match = (F.col("left_key") == F.col("right_key")) & (F.least(*sizes) / F.greatest(*sizes) >= threshold)
-    candidates = banded(left, left_text, "left").join(banded(right, right_text, "right"), could_match & condition)
+    # Spark's size estimate misses that every row is repeated per band, so it mustn't choose a broadcast.
+    searched = banded(right, right_text, "right").hint("merge")
     shared = F.array_size(F.array_intersect(trigrams(left_text), trigrams(right_text)))
     return (
-        candidates.drop("left_key", "right_key")
+        banded(left, left_text, "left")
+        .join(searched, could_match & condition)
+        .drop("left_key", "right_key")
         .distinct()
         .withColumn("shared", computed_once(shared))
         .selectExpr(*left.columns, *right.columns, "shared / (left_size + right_size - shared) AS similarity")

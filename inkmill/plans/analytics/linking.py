@@ -51,5 +51,9 @@ def link_candidates(manga_docs: DataFrame, source_records: DataFrame, threshold:
 
 @job
 def title_link_candidates(spark: SparkSession, data_dir: str, *, threshold: float = 0.8) -> DataFrame:
-    """Propose missing links between works and review-site records whose titles are nearly the same."""
+    """Propose missing links between works and review-site records whose titles are nearly the same.
+
+    Titles are compared by their trigrams, which forgives misspellings. These are proposals for an editor: a work or
+    a record may be in several.
+    """
     return link_candidates(read(spark, data_dir, "manga_docs"), read(spark, data_dir, "source_records"), threshold)

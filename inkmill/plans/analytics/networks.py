@@ -20,7 +20,10 @@ def work_links(related_docs: DataFrame) -> DataFrame:
 
 @job
 def franchise_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each work's franchise: all works that links of any kind connect it to, named by the smallest id."""
+    """Each work's franchise: all works that links of any kind connect it to, named by the smallest id.
+
+    Direction doesn't matter, and linked works needn't be stored. A work without links is a franchise of one.
+    """
     related = read(spark, data_dir, "related_docs")
     joined = connected_components(work_links(related))
     mentions = union_all([
@@ -34,7 +37,11 @@ def franchise_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def sequel_reading_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each work in a series, with the work where its story starts and the number of sequels since."""
+    """Each work in a series, with the work where its story starts and the number of sequels since.
+
+    A sequel link and the opposite prequel link are the same step. Where several starts lead to a work the nearest
+    wins, and works that only a cycle leads to have neither start nor depth.
+    """
     links = work_links(read(spark, data_dir, "related_docs"))
     steps = links.where("source != target AND relation_type IN ('sequel', 'prequel')").selectExpr(
         "IF(relation_type = 'sequel', source, target) AS source",
@@ -55,6 +62,10 @@ def recommendation_links(source_records: DataFrame) -> DataFrame:
 def recommendation_rank(
     spark: SparkSession, data_dir: str, *, damping: float = 0.85, iterations: int = 20
 ) -> DataFrame:
-    """The PageRank of each `mal` work in the graph of readers' recommendations."""
+    """The PageRank of each `mal` work in the graph of readers' recommendations.
+
+    A work ranks high if works that rank high recommend it, which says more than `recommended_by`, the plain count.
+    The scores add up to 1.
+    """
     ranks = page_rank(recommendation_links(read(spark, data_dir, "source_records")), damping, iterations)
     return project(ranks, mal_id="node", recommended_by="incoming", score="score")

@@ -47,7 +47,10 @@ def weekly_gains(stat_docs: DataFrame) -> DataFrame:
 
 @job
 def trending_manga(spark: SparkSession, data_dir: str, store_dir: str | None = None, *, count: int = 10) -> DataFrame:
-    """Replace the stored `trending_manga`: the works that gained the most follows in each week."""
+    """Replace the stored `trending_manga`: the works that gained the most follows in each week.
+
+    A gain is the difference between the closing follows of two weeks in a row. Weeks start on Monday.
+    """
     gains = weekly_gains(read(spark, data_dir, "stat_docs")).where("gain > 0")
     top = top_per_group(gains, "week_start", [F.desc("gain"), "manga_id"], count)
     titles = current_works(read(spark, data_dir, "manga_docs"), title_en="attributes.title.en")
@@ -58,7 +61,11 @@ def trending_manga(spark: SparkSession, data_dir: str, store_dir: str | None = N
 
 @job
 def follows_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of follows per original language and week."""
+    """The estimated median, 90th and 99th percentile of follows per original language and week.
+
+    They show what counts as popular among comparable works. Every snapshot with readable follows counts, and each
+    percentile is a value that occurs.
+    """
     languages = current_works(read(spark, data_dir, "manga_docs"), language=if_present("attributes.originalLanguage"))
     percentiles = F.percentile_approx("follows", [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)
     return (
@@ -95,7 +102,10 @@ def latest_statistics(spark: SparkSession, data_dir: str, *, work_ids: Sequence[
 
 @job
 def tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per tag: the works that carry it, and their follows, ratings and chapters."""
+    """Per tag: the works that carry it, and their follows, ratings and chapters.
+
+    A work counts by its current document and its last snapshot. The mean rating isn't weighted by follows.
+    """
     collection = partial(read_valid, spark, data_dir)
     released = collection("chapter_docs").groupBy(F.col("mangaId").alias("manga_id"))
     works = (
@@ -136,7 +146,11 @@ def group_releases(chapter_docs: DataFrame, before: str) -> DataFrame:
 
 @job
 def group_release_activity(spark: SparkSession, data_dir: str, *, before: str = "2025-09-01") -> DataFrame:
-    """Per translation group and year: the chapters it published before a time, their works, pages and language."""
+    """Per translation group and year: the chapters it published before a time, their works, pages and language.
+
+    The time keeps out chapters that are only announced. A chapter that groups share counts for each of them, and
+    copies of it count once.
+    """
     key = ["group_id", "year"]
     # Subtotals by language and by work come from one aggregation, so the chapters are read once.
     subtotals = (

@@ -103,8 +103,8 @@ def ten_point_score(text: Column | str) -> Column:
 
 
 def within_scale(score: Column) -> Column:
-    """A predicted score, brought onto the scale of 1 to 10."""
-    return F.least(F.greatest(score, F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))
+    """A predicted score, brought onto the scale of 1 to 10, without the digits that differ from run to run."""
+    return F.round(F.least(F.greatest(score, F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE)), 4)
 
 
 def worded_reviews(source_records: DataFrame) -> DataFrame:

@@ -58,7 +58,10 @@ def snapshot_documents(responses: DataFrame) -> DataFrame:
 
 @job
 def statistics_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Append a snapshot for each work in the batched statistics responses; return the new snapshots."""
+    """Append a snapshot for each work in the batched statistics responses; return the new snapshots.
+
+    A snapshot's key is its work and the second of the response, so every new fetch adds to a work's series.
+    """
     store = Store(spark, store_dir)
     parsed = with_json(of_kind(read(spark, data_dir, "fetch_log"), "statistics"), STATISTICS_RESPONSE)
     parsed = project(parsed, *FETCH_ORDER, "source", "json", outcome=json_outcome(F.isnotnull("json")))
@@ -94,7 +97,11 @@ def chapter_documents(pages: DataFrame) -> DataFrame:
 
 @job
 def chapter_feed_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Insert the listed chapters of works that have none stored; return the inserted chapters."""
+    """Insert the listed chapters of works that have none stored; return the inserted chapters.
+
+    A listing is read from page 1 until a page is missing or empty, since what follows a gap can't be trusted. A
+    chapter that several listings show goes to the work with the smallest id.
+    """
     original = read(spark, data_dir, "chapter_docs").withColumn("feed_page", F.lit(None).cast("int"))
     collection, pages = run_together(
         spark,

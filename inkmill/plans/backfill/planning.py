@@ -163,6 +163,10 @@ def backfill_advance(spark: SparkSession, data_dir: str, store_dir: str, *, phas
 def backfill_status(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, phases: Sequence[str] = tuple(PHASES)
 ) -> DataFrame:
-    """Show where each phase resumes, how many works lie ahead of it, and how many it passed over."""
+    """Show where each phase resumes, how many works lie ahead of it, and how many it passed over.
+
+    A work is passed over if it lies before the resume point but has no document: its request failed, and only
+    `backfill_plan --start-over` will plan it again.
+    """
     manga_docs = read(spark, data_dir, "manga_docs")
     return resume_points(Store(spark, store_dir), manga_docs, _fetched(spark, data_dir, phases))

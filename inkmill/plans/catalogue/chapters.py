@@ -99,13 +99,20 @@ def _chapter_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def preferred_chapters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One translation of each chapter of each work, Vietnamese before English."""
+    """One translation of each chapter of each work, Vietnamese before English.
+
+    Labels compare as text, so '7' and '07' are two chapters. `candidates` counts the uploads there were to choose
+    from.
+    """
     return preferred_translations(_chapter_facts(spark, data_dir))
 
 
 @job
 def volume_chapter_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each work's table of contents by language, volume and chapter."""
+    """Each work's table of contents by language, volume and chapter.
+
+    A missing language, volume or label is listed under 'none'.
+    """
     return table_of_contents(_chapter_facts(spark, data_dir))
 
 

@@ -33,7 +33,10 @@ def social_links(creators: DataFrame) -> DataFrame:
 
 @job
 def creator_work_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One credit per creator and work, as author, artist or both, with the creator's name if stored."""
+    """One credit per creator and work, as author, artist or both, with the creator's name if stored.
+
+    Credits come from all stored copies of a work, so one that a later copy dropped is kept.
+    """
     credits = work_credits(read_valid(spark, data_dir, "manga_docs").withColumnRenamed("id", "manga_id"))
     creators = current_entities(
         read(spark, data_dir, "creator_docs"), "creator_id", stored=F.lit(True), name="data.attributes.name"

@@ -288,23 +288,35 @@ DEFAULT_COVER_SEARCH = CoverSearch(locales=("ja", "ko"), work_statuses=("ongoing
 
 @job
 def catalogue_search(spark: SparkSession, data_dir: str, *, search: WorkSearch = DEFAULT_WORK_SEARCH) -> DataFrame:
-    """Search works by title, people, tags, status, language, rating, time and chapters; sorted and paged."""
+    """Search works by title, people, tags, status, language, rating, time and chapters; sorted and paged.
+
+    A page holds at most 100 hits. Without `search`, a sample search for recent Japanese and Korean works is run.
+    """
     return search_works(*(read(spark, data_dir, name) for name in ("manga_docs", "chapter_docs", "tag_docs")), search)
 
 
 @job
 def chapter_search(spark: SparkSession, data_dir: str, *, search: ChapterSearch = DEFAULT_CHAPTER_SEARCH) -> DataFrame:
-    """Search chapters; future, empty, external and unavailable ones are left out unless asked for."""
+    """Search chapters; future, empty, external and unavailable ones are left out unless asked for.
+
+    A page holds at most 100 hits. Without `search`, a sample search for recent readable chapters is run.
+    """
     return search_chapters(read(spark, data_dir, "chapter_docs"), read(spark, data_dir, "manga_docs"), search)
 
 
 @job
 def creator_search(spark: SparkSession, data_dir: str, *, search: CreatorSearch = DEFAULT_CREATOR_SEARCH) -> DataFrame:
-    """Search creators by name, with the number of works that credit each."""
+    """Search creators by name, with the number of works that credit each.
+
+    A page holds at most 100 hits. Without `search`, a sample search for part of a name is run.
+    """
     return search_creators(read(spark, data_dir, "creator_docs"), read(spark, data_dir, "manga_docs"), search)
 
 
 @job
 def cover_search(spark: SparkSession, data_dir: str, *, search: CoverSearch = DEFAULT_COVER_SEARCH) -> DataFrame:
-    """Search covers by work, uploader and locale, with the address of each image."""
+    """Search covers by work, uploader and locale, with the address of each image.
+
+    A page holds at most 100 hits. Without `search`, a sample search for covers of ongoing works is run.
+    """
     return search_covers(read(spark, data_dir, "cover_docs"), read(spark, data_dir, "manga_docs"), search)

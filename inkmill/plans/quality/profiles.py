@@ -120,13 +120,20 @@ def collection_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each typed column, how many raw values are missing, readable and unreadable, with an example."""
+    """For each typed column, how many raw values are missing, readable and unreadable, with an example.
+
+    Flattening turns unreadable values into nulls without a word; this shows how many there are.
+    """
     return union_all(readability(read(spark, data_dir, name), name) for name in TYPED_FIELDS)
 
 
 @job
 def row_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of the main warehouse tables have each number of filled cells."""
+    """How many rows of the main warehouse tables have each number of filled cells.
+
+    Cells are counted in the raw documents, where '' and unreadable text are filled. A shift in this distribution
+    shows that a source has changed what it sends.
+    """
     rows = union_all(
         project(
             read_valid(spark, data_dir, collection),
@@ -141,7 +148,11 @@ def row_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that documents point to but that aren't stored, with how often and where they first occur."""
+    """The ids that documents point to but that aren't stored, with how often and where they first occur.
+
+    Seven kinds of link are checked, over valid and rejected documents alike. Missing creators, covers and groups
+    are what the backfill has yet to fetch.
+    """
     mentions = []
     for collection, links in _linked_ids().items():
         lists = F.array(*(struct_of(link=F.lit(link), ids=ids) for link, ids in links.items()))

@@ -61,7 +61,11 @@ def work_records(fetch_log: DataFrame) -> DataFrame:
 
 @job
 def al_collect(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store a record for each work in the batched responses not stored yet, and summarise the records."""
+    """Store a record for each work in the batched responses not stored yet, and summarise the records.
+
+    A review is its summary, or its body where that is empty. When a batch fails, each id that was asked for gets an
+    error record, so that it can be told from one that was never requested.
+    """
     table = Store(spark, store_dir).table("al_records", "fetch_id")
     table.insert_absent(work_records(read(spark, data_dir, "fetch_log")))
     return project(

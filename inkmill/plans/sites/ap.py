@@ -163,7 +163,11 @@ def work_records(fetch_log: DataFrame) -> DataFrame:
 
 @job
 def ap_overviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Title, synopsis, rating, image, authors and genres from each stored overview page."""
+    """Title, synopsis, rating, image, authors and genres from each stored overview page.
+
+    The page's meta tags stand in where its visible elements are missing. Challenge pages aren't left out here, so
+    this also shows what they yield.
+    """
     pages = good_pages(read(spark, data_dir, "fetch_log"), "ap_main")
     extracted = project(pages, "fetch_id", "source_id", overview=overview(Page())).dropDuplicates(["fetch_id"])
     lists = {name: joined(name, ", ") for name in ("authors", "genres")}
@@ -172,7 +176,11 @@ def ap_overviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def ap_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The works, by slug, that each stored overview or recommendation page recommends."""
+    """The works, by slug, that each stored overview or recommendation page recommends.
+
+    `origin` says whether the links come from a block that announces recommendations or, less reliably, from the
+    whole page.
+    """
     pages = good_pages(read(spark, data_dir, "fetch_log"), "ap_main", "ap_recs")
     listed = listed_on_pages(pages, recommendations(Page()))
     return listed.select("fetch_id", "slug", "source_id", "position", "url", "origin")
@@ -188,7 +196,11 @@ def ap_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def ap_collect(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Replace each work's record by what its unblocked pages show, and summarise the records."""
+    """Replace each work's record by what its unblocked pages show, and summarise the records.
+
+    The site often answers with a challenge page under code 200; those are counted as `blocked` and passed over. A
+    work whose overview page was never reached has status 'error' and no content.
+    """
     table = Store(spark, store_dir).table("ap_records", "record_key")
     table.upsert(work_records(read(spark, data_dir, "fetch_log")))
     return project(

@@ -25,7 +25,11 @@ def _numbered_works(source_records: DataFrame, *sources: str) -> DataFrame:
 
 @job
 def crawl_resume_point(spark: SparkSession, data_dir: str, *, target: int = 78_000) -> DataFrame:
-    """Where the id-by-id crawl of the JSON service goes on, and how far it is from `target` works."""
+    """Where the id-by-id crawl of the JSON service goes on, and how far it is from `target` works.
+
+    The crawl goes on after the greatest id it has tried. A work counts as collected if its latest attempt is 'ok'
+    or 'partial_error'.
+    """
     entries = _numbered_works(read(spark, data_dir, "source_records"), "mal_api")
     start_id = or_default(F.max("number"), 0) + 1
     collected = F.count_if(F.col("status").isin("ok", "partial_error"))
@@ -62,7 +66,11 @@ def missing_ranges(numbers: DataFrame, up_to: int, batch_size: int) -> DataFrame
 def id_range_backlog(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, up_to: int = 150_000, batch_size: int = 100
 ) -> DataFrame:
-    """Store as `id_backlog` the runs of `mal` ids without any record, with the batches that will fetch them."""
+    """Store as `id_backlog` the runs of `mal` ids without any record, with the batches that will fetch them.
+
+    The range goes to `up_to`, or further if a greater id has been collected. The run report estimates the hours
+    that remain.
+    """
     store = Store(spark, store_dir)
     entries = _numbered_works(read(spark, data_dir, "source_records"), "mal", "mal_api")
     collected = entries.where(~F.col("source_id").startswith("0"))

@@ -184,7 +184,10 @@ def work_records(fetch_log: DataFrame) -> DataFrame:
 
 @job
 def mal_work_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty labelled facts on each stored overview page."""
+    """The twenty labelled facts on each stored overview page.
+
+    Facts stay the text that the page shows, such as '1,558' or 'Unknown'. A missing one is ''.
+    """
     pages = good_pages(read(spark, data_dir, "fetch_log"), "mal_main")
     extracted = project(pages, "fetch_id", "source_id", facts=work_facts(Page())).dropDuplicates(["fetch_id"])
     return extracted.select("fetch_id", "source_id", *(f"facts.{name}" for name in FACT_COLUMNS))
@@ -192,7 +195,10 @@ def mal_work_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def mal_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reviews on each stored review page, with author, score and reaction counts."""
+    """The reviews on each stored review page, with author, score and reaction counts.
+
+    `position` is the review's block on the page, so it has gaps where a block had no id or hardly any text.
+    """
     return listed_on_pages(good_pages(read(spark, data_dir, "fetch_log"), "mal_reviews"), reviews(Page())).selectExpr(
         "fetch_id", "block_number AS position", "source_id", "review_id", "text", "author", "score", "posted",
         "progress", "verdict", "profile_url", "profile_image",
@@ -209,7 +215,11 @@ def mal_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def mal_collect(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Upsert one record per work with its facts, reviews and recommendations, and summarise the records."""
+    """Upsert one record per work with its facts, reviews and recommendations, and summarise the records.
+
+    A record is made from the latest good overview, recommendation and first review page. It is 'ok' if any of them
+    had something, else 'no_reviews'.
+    """
     table = Store(spark, store_dir).table("mal_records", "record_key")
     table.upsert(work_records(read(spark, data_dir, "fetch_log")))
     return project(

@@ -143,7 +143,11 @@ def api_recommendation_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def api_crawl(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Upsert one document per work from the JSON service's responses, and summarise the documents."""
+    """Upsert one document per work from the JSON service's responses, and summarise the documents.
+
+    Pages are read from the first until one is missing or short. A work without metadata is a 'partial_error', and
+    one for which the service had nothing at all is 'no_data'.
+    """
     store = Store(spark, store_dir)
     table = store.table("api_documents", "record_key")
     responses = checkpoint(parsed_responses(read(spark, data_dir, "fetch_log")))

@@ -111,7 +111,10 @@ def thread_records(fetch_log: DataFrame, comments_per_row: int = COMMENTS_PER_RO
 
 @job
 def mu_collect(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Upsert one record per series with its comments and linked series, and summarise the records."""
+    """Upsert one record per series with its comments and linked series, and summarise the records.
+
+    A series for which no request was ever answered is an 'error'.
+    """
     table = Store(spark, store_dir).table("mu_records", "record_key")
     table.upsert(series_records(read(spark, data_dir, "fetch_log")))
     return project(
@@ -127,7 +130,11 @@ def mu_collect(spark: SparkSession, data_dir: str, store_dir: str | None = None)
 
 @job
 def mu_comment_threads(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Replace each series' stored comment thread by what its pages hold, and list all comments in order."""
+    """Replace each series' stored comment thread by what its pages hold, and list all comments in order.
+
+    Pages are read from the first until one is missing or short. A thread is 'forbidden' if only code 403 ever came
+    back.
+    """
     table = Store(spark, store_dir).table("mu_threads", "record_key")
     table.upsert(thread_records(read(spark, data_dir, "fetch_log")))
     return table.read().select("source_id", F.inline("comments"))

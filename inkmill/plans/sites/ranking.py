@@ -44,7 +44,11 @@ def ranked_ids(fetch_log: DataFrame, patience: int = FRUITLESS_PAGES) -> DataFra
 
 @job
 def ranking_crawl(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """List each crawl's work ids in rank order, and store those not yet collected as `ranking_work_list`."""
+    """List each crawl's work ids in rank order, and store those not yet collected as `ranking_work_list`.
+
+    Rankings shift during a crawl, so an id counts where it first appears. A crawl ends after ten pages in a row
+    that bring nothing new.
+    """
     records = read(spark, data_dir, "source_records").where(is_successful() & F.col("_id").startswith("mal_"))
     ranked = ranked_ids(read(spark, data_dir, "fetch_log"))
     keyed = ranked.withColumn("_id", record_key(F.lit("mal"), "mal_id"))

@@ -40,7 +40,10 @@ def latest_reviews(source_records: DataFrame) -> DataFrame:
 
 @job
 def source_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reviews of all sites in one table, with numeric scores and tidied text."""
+    """The reviews of all sites in one table, with numeric scores and tidied text.
+
+    A record's latest attempt that brought any speaks for it, so a later failure loses nothing.
+    """
     return project(
         latest_reviews(read(spark, data_dir, "source_records")),
         *("record_key", "position", "source"),
@@ -72,7 +75,11 @@ def recommended_targets(source_records: DataFrame) -> DataFrame:
 
 @job
 def source_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recommendations of all sites in one table, whether they name their target by id, slug or address."""
+    """The recommendations of all sites in one table, whether they name their target by id, slug or address.
+
+    A record's latest attempt that brought any speaks for it, so a later failure loses nothing. Each target is
+    listed once.
+    """
     return recommended_targets(read(spark, data_dir, "source_records"))
 
 
@@ -109,7 +116,11 @@ def site_links(manga_docs: DataFrame) -> DataFrame:
 
 @job
 def source_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each work's record on every review site it links to, with the site's rating beside the catalogue's."""
+    """Each work's record on every review site it links to, with the site's rating beside the catalogue's.
+
+    The record is the latest successful attempt. Links without one stay, with `matched` false;
+    `site_collection_plan` lists them for the collectors.
+    """
     records = latest_records(
         read(spark, data_dir, "source_records").where(is_successful()),
         site_title="main.title",

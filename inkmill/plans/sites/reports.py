@@ -36,7 +36,11 @@ def attempts_by_status(source_records: DataFrame) -> DataFrame:
 
 @job
 def source_run_report(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Per source: how many attempts succeeded and what they brought. `source_statuses` has it by status."""
+    """Per source: how many attempts succeeded and what they brought. `source_statuses` has it by status.
+
+    An attempt is a success if it reached its work or brought anything. It is working if it brought a review, a
+    recommendation, a title or a synopsis; a gap between the two rates points to selectors that no longer match.
+    """
     by_status = attempts_by_status(read(spark, data_dir, "source_records"))
 
     def percentage(count: str) -> Column:
@@ -61,7 +65,11 @@ def source_run_report(spark: SparkSession, data_dir: str, store_dir: str | None
 
 @job
 def fetch_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per source and kind of request: the rate of finished addresses, and the time the others would take."""
+    """Per source and kind of request: the rate of finished addresses, and the time the others would take.
+
+    An address is finished once it was answered with code 200. The rate is taken over the time from the first
+    request to the last.
+    """
     requests = read(spark, data_dir, "fetch_log").drop("body", "source_id", "page").distinct()
     targets = requests.groupBy("source", "kind", "url").agg(
         *named(

@@ -57,6 +57,9 @@ def video_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def video_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every view-count text on the cards, the number it stands for, and how many cards show it."""
+    """Every view-count text on the cards, the number it stands for, and how many cards show it.
+
+    It shows at a glance whether a new way of writing counts is being misread.
+    """
     texts = video_cards(spark, data_dir).groupBy("view_text").count().where("view_text IS NOT NULL")
     return project(texts, "view_text", view_count=read_view_count("view_text"), cards="count")

@@ -63,7 +63,11 @@ def listing(videos: DataFrame, *columns: str) -> DataFrame:
 def video_collect(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, min_views: int = MIN_VIEWS
 ) -> DataFrame:
-    """Merge the popular English and Vietnamese videos on the search pages into the stored `videos`."""
+    """Merge the popular English and Vietnamese videos on the search pages into the stored `videos`.
+
+    A video keeps its channel from its first sighting and its title and views from its last. Its works and queries
+    only ever grow, so pages may arrive in any order and more than once.
+    """
     store = Store(spark, store_dir)
     table = store.table("videos", "video_id")
     results = checkpoint(search_results(read(spark, data_dir, "video_searches")))
@@ -110,7 +114,10 @@ def reach(sighted: DataFrame) -> DataFrame:
 
 @job
 def manga_video_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each work's videos, channels and views on the video site, beside its follows in the catalogue."""
+    """Each work's videos, channels and views on the video site, beside its follows in the catalogue.
+
+    A video that was found for several works counts in full for each. Views are those of its latest sighting.
+    """
     sighted = checkpoint(sightings(search_results(read(spark, data_dir, "video_searches"))))
     return (
         current_works(read(spark, data_dir, "manga_docs"), title_en="attributes.title.en")

@@ -46,7 +46,11 @@ def latest_view_counts(video_details: DataFrame) -> DataFrame:
 def video_id_collect(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, min_views: int = MIN_VIEWS
 ) -> DataFrame:
-    """Insert into `found_videos` the popular videos whose ids occur in search pages, valid JSON or not."""
+    """Insert into `found_videos` the popular videos whose ids occur in search pages, valid JSON or not.
+
+    This is the fallback for when the cards can't be read. Views come from the video's latest visit, so videos
+    without one are left out.
+    """
     popular = latest_view_counts(read(spark, data_dir, "video_details")).where(F.col("view_count") >= min_views)
     table = Store(spark, store_dir).table("found_videos", "video_id")
     table.insert_absent(popular.join(first_findings(read(spark, data_dir, "video_searches")), "video_id"))

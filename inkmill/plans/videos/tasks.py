@@ -53,7 +53,10 @@ def canonical_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def video_search_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per work: how many of its title searches are done, and how many videos their latest pages brought."""
+    """Per work: how many of its title searches are done, and how many videos their latest pages brought.
+
+    A search is done once it was tried, whatever came back. A video that two searches found counts twice.
+    """
     task, searches = ["manga_id", "query"], read(spark, data_dir, "video_searches")
     works = current_works(read(spark, data_dir, "manga_docs"), titles=_titles())
     titles = project(works, "manga_id", title=F.explode_outer("titles"))

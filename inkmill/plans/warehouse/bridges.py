@@ -135,7 +135,11 @@ def bridge_manga_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def bridge_manga_tag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tags of each work document, and whether and by what name the tag collection knows them."""
+    """The tags of each work document, and whether and by what name the tag collection knows them.
+
+    A work document carries its own copy of each tag's name, which may have gone stale; `dim_name_en` is the current
+    one.
+    """
     tags = project(
         read_valid(spark, data_dir, "tag_docs"), tag_id="_id", known=F.lit(True), dim_name_en="attributes.name.en"
     )
@@ -172,5 +176,8 @@ def bridge_chapter_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def bridge_manga_related(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The related collection as an edge list."""
+    """The related collection as an edge list.
+
+    Edges lead to people, covers and groups as well as to works. Repeated, dangling and self links all stay.
+    """
     return related_edges(read_valid(spark, data_dir, "related_docs"))

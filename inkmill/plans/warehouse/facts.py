@@ -80,5 +80,8 @@ def fact_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def fact_manga_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each work's snapshots, with the follows gained and the time passed since the one before."""
+    """Each work's snapshots, with the follows gained and the time passed since the one before.
+
+    A snapshot with unreadable follows stays in the series, so its own change and the next one are null.
+    """
     return snapshot_changes(read(spark, data_dir, "stat_docs"))

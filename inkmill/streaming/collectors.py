@@ -35,7 +35,11 @@ def request_outcome() -> Column:
 def stream_fetch_outcomes(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep daily counts per source of successful, blocked, missing, throttled and failed requests."""
+    """Keep daily counts per source of successful, blocked, missing, throttled and failed requests.
+
+    A rise in blocked or throttled requests tells a collector to slow down. A late entry counts for its own day, and
+    a repeated one not again.
+    """
     store = Store(spark, store_dir)
     counts, seen = store.table("fetch_outcomes", "source", "day"), store.table("fetches_seen", "fetch_id")
 
@@ -56,7 +60,10 @@ def stream_fetch_outcomes(
 def stream_seen_ids(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append each recommended work to `crawl_queue` the first time that any record names it."""
+    """Append each recommended work to `crawl_queue` the first time that any record names it.
+
+    The queue is only ever appended to, so a collector can follow its folders in order.
+    """
     queue = Store(spark, store_dir).table("crawl_queue", "site", "target_id")
     records = read_stream(spark, data_dir, "source_records", pace.files_per_batch)
     named_targets = project(
@@ -75,7 +82,11 @@ def stream_seen_ids(
 def stream_comment_append(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Add the new comments on arriving pages to `mu_comments`, each as it was first fetched."""
+    """Add the new comments on arriving pages to `mu_comments`, each as it was first fetched.
+
+    Comments are told apart by their content. A page that arrives late can still claim a comment, if it was fetched
+    earlier.
+    """
     table = Store(spark, store_dir).table("mu_comments", "source_id", "content")
 
     def apply(comments: DataFrame, label: str) -> None:

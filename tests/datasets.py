@@ -16,11 +16,11 @@ _DAMAGE_RATE = 0.02
 
 
 def add_file(data_dir, name, rows):
-    """Add one Parquet file of rows to a collection's folder."""
+    """Add one Parquet file of rows to a collection's folder, all at once as a running stream needs it."""
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(exist_ok=True)
-    table = pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name]))
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name])), folder / "_unfinished")
+    (folder / "_unfinished").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def write_collections(data_dir, rows_by_name):

@@ -12,7 +12,7 @@ from inkmill.operators.graphs import connected_components, depths_from_starts
 from inkmill.operators.keyed import latest, lookup, top_per_group
 from inkmill.operators.ordering import in_sequence
 from inkmill.operators.paging import pages_read
-from inkmill.operators.similarity import similar_pairs
+from inkmill.operators.similarity import banding, similar_pairs
 from tests.brute_force import graphs
 from tests.support import AS_IF_LARGE, assert_rows, final_plan, settings
 
@@ -116,6 +116,13 @@ def test_similar_pairs_are_exact_and_nearly_complete(spread):
     assert len(found) == len(set(found)) >= 0.98 * len(expected) > 200
 
 
+@pytest.mark.parametrize("texts", [0, 10**5, 10**10])
+def test_banding_keeps_recall_high_and_chance_meetings_rare_at_any_size(texts):
+    bands, length = banding(texts, 0.8)
+    assert (1 - 0.8**length) ** bands <= 0.003
+    assert texts * 0.25**length <= 1
+
+
 def test_checks_count_failures_and_survive_a_missing_column(spark):
     table = spark.createDataFrame(
         [(1, "a"), (1, "x"), (1, "x"), (None, None), (None, ""), (11, "a")], "n int, s string"

@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the arrival order, across a restart and a replayed batch."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from unittest import mock
 
 import pytest
@@ -14,6 +16,7 @@ from inkmill.streaming.collectors import stream_seen_ids
 from inkmill.streaming.runner import Pace
 from tests.brute_force import BRUTE_FORCE
 from tests.datasets import add_file, load
+from tests.rows import attempt
 from tests.support import assert_rows, run_sql
 
 WRITES_PER_BATCH = 3
@@ -74,6 +77,22 @@ def test_stream_reads_a_log_that_is_partitioned_into_folders(spark, sample_dir,
     assert_rows(stream_seen_ids(spark, str(tmp_path)), expected_rows("stream_seen_ids", data_dir))
 
 
+def test_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, data, store_dir):
+    data_dir = data(source_records=[attempt(1, "mal_1", recommendations=[{"id": "2"}])])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_seen_ids, spark, data_dir, store_dir, pace=Pace(interval="1 second"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(data_dir, "source_records", [attempt(2, "mal_1", recommendations=[{"id": "2"}, {"id": "3"}])])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(running.result().select("record_key"), [("mal_2",), ("mal_3",)])
+
+
 def test_stream_to_which_nothing_has_arrived_is_empty(spark, tmp_path):
     (tmp_path / "source_records.parquet").mkdir()
     assert stream_seen_ids(spark, str(tmp_path)).isEmpty()
