@@ -1,7 +1,5 @@
 """Looking into and tidying the tables of a store."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from inkmill.jobs import job
@@ -9,14 +7,14 @@ from inkmill.sources.store import Store
 
 
 @job
-def stored_table(spark: SparkSession, store_dir: str, *, table: str, key: Sequence[str] = ()) -> DataFrame:
-    """The current rows of a stored table. One that jobs upsert into needs its `key` columns."""
-    return Store(spark, store_dir).table(table, *key).read()
+def stored_table(spark: SparkSession, store_dir: str, *, table: str) -> DataFrame:
+    """The current rows of a stored table, with all its appends and upserts applied."""
+    return Store(spark, store_dir).table(table).read()
 
 
 @job
-def compact_table(spark: SparkSession, store_dir: str, *, table: str, key: Sequence[str] = ()) -> DataFrame:
+def compact_table(spark: SparkSession, store_dir: str, *, table: str) -> DataFrame:
     """Rewrite a stored table as a single folder, which pays off once many small loads have been appended."""
-    stored = Store(spark, store_dir).table(table, *key)
+    stored = Store(spark, store_dir).table(table)
     stored.compact()
     return stored.read()

@@ -18,9 +18,12 @@ from inkmill.functions.text import contains_any, or_default
 from inkmill.operators.columns import project
 from inkmill.operators.keyed import count_by
 from inkmill.operators.nested import unnest
-from inkmill.session import spread
+from inkmill.session import checkpoint_measuring, spread
+from inkmill.sources.store import Table
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
+LAST_REQUEST = ("fetched_at", "last_fetch_id")
+MAX_BROADCAST_IDS = 1_000_000
 
 # Phrases, in lower case, that mark the challenge pages of bot protection.
 CHALLENGE_PHRASES = (
@@ -88,6 +91,25 @@ def latest_filled(name: str) -> Column:
     return latest_where(name, F.isnotnull(name)).alias(name)
 
 
+def last_request() -> list[Column]:
+    """Aggregates: the `LAST_REQUEST` columns, by which a record remembers how much of the log it was made from."""
+    return [F.max("fetched_at").alias("fetched_at"), F.max("fetch_id").alias("last_fetch_id")]
+
+
+def of_outdated_records(fetch_log: DataFrame, kinds: Sequence[str], records: Table) -> DataFrame:
+    """All log entries of the works that have had a request of these kinds since their record was stored.
+
+    A rerun so parses only what changed. If too many works changed to broadcast their ids, the whole log is
+    returned: parsing it again is cheaper than shuffling its bodies, and gives the same records.
+    """
+    if not records.exists():
+        return fetch_log
+    requested = requests_for_ids(fetch_log, *kinds).groupBy("source_id").agg(*last_request())
+    outdated = requested.join(records.read(), ["source_id", "last_fetch_id"], "left_anti")
+    outdated, count = checkpoint_measuring(outdated.select("source_id"), F.count("*"))
+    return fetch_log.join(F.broadcast(outdated), "source_id", "left_semi") if count <= MAX_BROADCAST_IDS else fetch_log
+
+
 def record_identity(site: str) -> dict[str, Column | str]:
     """The columns that say which work of which site a record is about, from its `source_id`."""
     return {

@@ -14,11 +14,14 @@ from inkmill.jobs import job
 from inkmill.operators.columns import named, project, struct_of
 from inkmill.plans.responses import (
     FETCH_ORDER,
+    LAST_REQUEST,
     good_pages,
     is_blocked,
+    last_request,
     latest_filled,
     latest_where,
     listed_on_pages,
+    of_outdated_records,
     on_pages_of,
     record_identity,
     requests_for_ids,
@@ -28,6 +31,8 @@ from inkmill.sources.collections import read
 from inkmill.sources.schemas import TEXT, record, records
 from inkmill.sources.store import Store
 
+PAGE_KINDS = ("ap_main", "ap_recs", "ap_reviews")
+
 # A block is one of recommendations if one of these phrases stands in its opening words.
 RECOMMENDATION_PHRASES = ("recommend", "you might like", "similar")
 OPENING_WORDS = 30
@@ -130,7 +135,7 @@ def reviews(page: Page) -> Column:
 def work_records(fetch_log: DataFrame) -> DataFrame:
     """One record per requested work, from its latest pages of each kind that weren't blocked."""
     page, kind = Page(), F.col("kind")
-    requests = requests_for_ids(fetch_log, "ap_main", "ap_recs", "ap_reviews").withColumn("blocked", is_blocked())
+    requests = requests_for_ids(fetch_log, *PAGE_KINDS).withColumn("blocked", is_blocked())
     extracted = project(
         with_outline(requests, ~F.col("blocked")),
         *FETCH_ORDER,
@@ -148,12 +153,14 @@ def work_records(fetch_log: DataFrame) -> DataFrame:
     )
     works = extracted.groupBy("source_id").agg(
         *map(latest_filled, ("overview", "raw_prefix", "reviews")),
-        *named(links=F.concat(*link_lists), fetched_at=F.max("fetched_at"), blocked=F.count_distinct("blocked_id")),
+        *last_request(),
+        *named(links=F.concat(*link_lists), blocked=F.count_distinct("blocked_id")),
     )
     reached, has_any = F.isnotnull("overview"), entry_count("reviews") + entry_count("links") > 0
     return project(
         works,
-        *("fetched_at", "overview", "raw_prefix", "blocked"),
+        *LAST_REQUEST,
+        *("overview", "raw_prefix", "blocked"),
         **record_identity("ap"),
         status=F.when(~reached, "error").when(has_any, "ok").otherwise("no_reviews"),
         reviews=F.when(reached, F.col("reviews")),
@@ -202,7 +209,7 @@ def ap_collect(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     work whose overview page was never reached has status 'error' and no content.
     """
     table = Store(spark, store_dir).table("ap_records", "record_key")
-    table.upsert(work_records(read(spark, data_dir, "fetch_log")))
+    table.upsert(work_records(of_outdated_records(read(spark, data_dir, "fetch_log"), PAGE_KINDS, table)))
     return project(
         table.read(),
         *("record_key", "status", "overview.title"),

@@ -16,9 +16,12 @@ from inkmill.jobs import job
 from inkmill.operators.columns import project, struct_of
 from inkmill.plans.responses import (
     FETCH_ORDER,
+    LAST_REQUEST,
     good_pages,
+    last_request,
     latest_filled,
     listed_on_pages,
+    of_outdated_records,
     on_pages_of,
     record_identity,
     requests_for_ids,
@@ -29,6 +32,8 @@ from inkmill.sources.collections import read
 from inkmill.sources.schemas import TEXT, record
 from inkmill.sources.store import Store
 
+PAGE_KINDS = ("mal_main", "mal_recs", "mal_reviews")
+
 # The facts on an overview page with their labels, by what follows the label: text, one link or several.
 TEXT_FACTS = {
     "jp_name": "Japanese:",
@@ -166,7 +171,7 @@ def recommendations(page: Page) -> Column:
 def work_records(fetch_log: DataFrame) -> DataFrame:
     """One record per requested work, from its latest overview, recommendation and first review page."""
     page = Page()
-    requests = requests_for_ids(fetch_log, "mal_main", "mal_recs", "mal_reviews")
+    requests = requests_for_ids(fetch_log, *PAGE_KINDS)
     extracted = project(
         with_outline(requests, F.expr("kind != 'mal_reviews' OR page = 1")),
         *FETCH_ORDER,
@@ -176,10 +181,10 @@ def work_records(fetch_log: DataFrame) -> DataFrame:
         recommendations=on_pages_of(["mal_recs"], recommendations(page)),
     )
     parts = ("facts", "reviews", "recommendations")
-    works = extracted.groupBy("source_id").agg(F.max("fetched_at").alias("fetched_at"), *map(latest_filled, parts))
+    works = extracted.groupBy("source_id").agg(*last_request(), *map(latest_filled, parts))
     has_any = F.isnotnull("facts") | (entry_count("reviews") + entry_count("recommendations") > 0)
     status = F.when(has_any, "ok").otherwise("no_reviews")
-    return project(works, "fetched_at", *parts, **record_identity("mal"), status=status)
+    return project(works, *LAST_REQUEST, *parts, **record_identity("mal"), status=status)
 
 
 @job
@@ -221,7 +226,7 @@ def mal_collect(spark: SparkSession, data_dir: str, store_dir: str | None = None
     had something, else 'no_reviews'.
     """
     table = Store(spark, store_dir).table("mal_records", "record_key")
-    table.upsert(work_records(read(spark, data_dir, "fetch_log")))
+    table.upsert(work_records(of_outdated_records(read(spark, data_dir, "fetch_log"), PAGE_KINDS, table)))
     return project(
         table.read(),
         *("record_key", "source_url", "status", "facts.eng_name", "facts.score"),

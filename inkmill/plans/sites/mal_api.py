@@ -16,13 +16,16 @@ from inkmill.operators.ordering import batch_number
 from inkmill.operators.paging import pages_read
 from inkmill.plans.responses import (
     FETCH_ORDER,
+    LAST_REQUEST,
     count_outcomes,
     has_content,
     json_outcome,
+    last_request,
     latest_filled,
     latest_where,
     listed_on_pages,
     of_kind,
+    of_outdated_records,
     record_identity,
     requests_for_ids,
 )
@@ -117,11 +120,10 @@ def _heads(responses: DataFrame) -> DataFrame:
     last_failure = or_default(latest_where(failure, kind == PARTS["metadata"]), "not requested")
     figures = named(
         part=F.lit(1),
-        fetched_at=F.max("fetched_at"),
         http=struct_of(**{name: latest_where("http_code", kind == asked) for name, asked in PARTS.items()}),
         metadata_error=F.when(F.count("metadata") == 0, last_failure),
     )
-    return responses.groupBy("source_id").agg(latest_filled("metadata"), *figures)
+    return responses.groupBy("source_id").agg(latest_filled("metadata"), *last_request(), *figures)
 
 
 def work_documents(responses: DataFrame, pages_per_row: int = PAGES_PER_ROW) -> DataFrame:
@@ -129,7 +131,7 @@ def work_documents(responses: DataFrame, pages_per_row: int = PAGES_PER_ROW) ->
     documents = _heads(responses).join(_paged_lists(responses, pages_per_row), ["source_id", "part"], "full")
     held = entry_count(F.json_object_keys("metadata.json")) + entry_count("recommendations") + entry_count("reviews")
     status = F.when(F.isnull("metadata"), "partial_error").when(held > 0, "ok").otherwise("no_data")
-    kept = ("part", "fetched_at", "http", "metadata_error", *PARTS)
+    kept = ("part", *LAST_REQUEST, "http", "metadata_error", *PARTS)
     return project(documents, *kept, **record_identity("mal"), status=F.when(F.col("part") == 1, status))
 
 
@@ -150,7 +152,8 @@ def api_crawl(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     """
     store = Store(spark, store_dir)
     table = store.table("api_documents", "record_key")
-    responses = checkpoint(parsed_responses(read(spark, data_dir, "fetch_log")))
+    fetch_log = of_outdated_records(read(spark, data_dir, "fetch_log"), list(PARTS.values()), table)
+    responses = checkpoint(parsed_responses(fetch_log))
     documents = work_documents(responses)
     _, outcomes = run_together(spark, partial(table.upsert, documents), partial(count_outcomes, responses))
     store.report("api_crawl", {"responses": outcomes})

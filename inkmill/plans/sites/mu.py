@@ -14,8 +14,11 @@ from inkmill.operators.ordering import batch_number, in_sequence
 from inkmill.operators.paging import pages_read
 from inkmill.plans.responses import (
     FETCH_ORDER,
+    LAST_REQUEST,
     good_pages,
+    last_request,
     latest_filled,
+    of_outdated_records,
     record_identity,
     requests_for_ids,
     with_outline,
@@ -46,11 +49,12 @@ def series_records(fetch_log: DataFrame) -> DataFrame:
     )
     works = extracted.groupBy("source_id").agg(
         *map(latest_filled, ("reviews", "recommendations")),
-        *named(fetched_at=F.max("fetched_at"), answers=F.count("http_code")),
+        *last_request(),
+        F.count("http_code").alias("answers"),
     )
     has_any = entry_count("reviews") + entry_count("recommendations") > 0
     status = F.when(has_any, "ok").when(F.col("answers") == 0, "error").otherwise("no_reviews")
-    return project(works, "fetched_at", "reviews", "recommendations", **record_identity("mu"), status=status)
+    return project(works, *LAST_REQUEST, "reviews", "recommendations", **record_identity("mu"), status=status)
 
 
 def comment_pages(fetch_log: DataFrame) -> DataFrame:
@@ -80,33 +84,40 @@ def written_comments(pages: DataFrame) -> DataFrame:
     return comments.where("content != ''")
 
 
-def thread_records(fetch_log: DataFrame, comments_per_row: int = COMMENTS_PER_ROW) -> DataFrame:
-    """One record per series with its status, the last page read and its comments.
+def _thread_parts(pages: DataFrame, comments_per_row: int) -> DataFrame:
+    """Per series and `part`: its numbered `comments`, in order.
 
-    Pages shift while a thread grows, so a comment that an earlier page already had isn't added again. A
-    thread too long for one row goes on in further rows of its key, numbered by `part`.
+    Pages shift while a thread grows, so a comment that an earlier page already had isn't added again.
     """
-    fetched = checkpoint(latest(comment_pages(fetch_log), ["source_id", "page"], FETCH_ORDER))
-    pages = pages_read(fetched, ["source_id"], is_last=F.array_size("comments") < COMMENTS_PER_PAGE)
     # Spark applies a filter on rank before the shuffle too, which thins out a content that is posted often.
     page_rank = F.rank().over(Window.partitionBy("source_id", "content").orderBy("page"))
     new = written_comments(pages).withColumn("page_rank", page_rank).where("page_rank = 1")
     comment = F.struct("position", "page", "author", "content", "posted")
-    parts = (
+    return (
         in_sequence(new.drop("page_rank", *FETCH_ORDER), ["source_id"], ["page", "place"])
         .groupBy("source_id", batch_number("position", comments_per_row).alias("part"))
         .agg(F.sort_array(F.collect_list(comment)).alias("comments"))
     )
+
+
+def thread_records(fetch_log: DataFrame, comments_per_row: int = COMMENTS_PER_ROW) -> DataFrame:
+    """One record per series with its status, the last page read and its comments.
+
+    A thread too long for one row goes on in further rows of its key, numbered by `part`.
+    """
+    fetched = checkpoint(latest(comment_pages(fetch_log), ["source_id", "page"], FETCH_ORDER))
+    pages = pages_read(fetched, ["source_id"], is_last=F.array_size("comments") < COMMENTS_PER_PAGE)
+    standing = named(part=F.lit(1), forbidden=F.bool_and(F.col("http_code") == 403), last_page=F.max("page"))
     series = (
         requests_for_ids(fetch_log, "mu_comments")
-        .select("source_id", "http_code")
+        .select("source_id", "http_code", *FETCH_ORDER)
         .unionByName(pages.select("source_id", "page"), allowMissingColumns=True)
         .groupBy("source_id")
-        .agg(*named(part=F.lit(1), forbidden=F.bool_and(F.col("http_code") == 403), last_page=F.max("page")))
+        .agg(*last_request(), *standing)
     )
     status = F.when(F.isnotnull("comments"), "ok").when(F.col("forbidden"), "forbidden").otherwise("no_comments")
-    threads = series.join(parts, ["source_id", "part"], "full")
-    return project(threads, "part", "last_page", "comments", **record_identity("mu"), status=status)
+    threads = series.join(_thread_parts(pages, comments_per_row), ["source_id", "part"], "full")
+    return project(threads, "part", *LAST_REQUEST, "last_page", "comments", **record_identity("mu"), status=status)
 
 
 @job
@@ -116,7 +127,7 @@ def mu_collect(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     A series for which no request was ever answered is an 'error'.
     """
     table = Store(spark, store_dir).table("mu_records", "record_key")
-    table.upsert(series_records(read(spark, data_dir, "fetch_log")))
+    table.upsert(series_records(of_outdated_records(read(spark, data_dir, "fetch_log"), ["mu_main"], table)))
     return project(
         table.read(),
         "record_key",
@@ -136,5 +147,5 @@ def mu_comment_threads(spark: SparkSession, data_dir: str, store_dir: str | None
     back.
     """
     table = Store(spark, store_dir).table("mu_threads", "record_key")
-    table.upsert(thread_records(read(spark, data_dir, "fetch_log")))
+    table.upsert(thread_records(of_outdated_records(read(spark, data_dir, "fetch_log"), ["mu_comments"], table)))
     return table.read().select("source_id", F.inline("comments"))

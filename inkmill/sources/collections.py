@@ -24,7 +24,7 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     for folder in str(data_dir).split(","):
         if suffix := _suffix(spark, folder, name):
             return spark.read.load(f"{folder}/{name}.{suffix}", _FORMATS[suffix], SCHEMAS[name])
-        if (table := Store(spark, folder).table(name, "_id")).exists():
+        if (table := Store(spark, folder).table(name)).exists():
             return table.read().select(*SCHEMAS[name].names)
     raise FileNotFoundError(f"{data_dir} holds no collection {name}")
 

@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 UPSERTS_BEFORE_COMPACTION = 16
 MAX_BROADCAST_KEY_BYTES = 16 * 2**20
 _BYTES_PER_KEY_ROW = 32
+_KEY_NOTE = "_key="
 
 
 class _Write(NamedTuple):
@@ -78,11 +79,10 @@ class Table:
         upserts = [write for write in writes[1:] if write.mode == "upsert"]
         if not upserts:
             return self._load(*(write.folder for write in writes))
-        if not self.key:
-            raise ValueError(f"The table at {self.path} has upserts and can't be read without its key")
+        key = self.key or self._noted_key()
         parts = {write: self._load(write.folder).withColumn("_write", F.lit(write.number)) for write in writes}
-        newest = union_all(parts[write] for write in upserts).groupBy(*self.key).agg(F.max("_write").alias("_newest"))
-        rows = lookup(union_all(parts.values()), newest, self.key)
+        newest = union_all(parts[write] for write in upserts).groupBy(*key).agg(F.max("_write").alias("_newest"))
+        rows = lookup(union_all(parts.values()), newest, key)
         return rows.where("_newest IS NULL OR _write >= _newest").drop("_write", "_newest")
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -102,6 +102,8 @@ class Table:
 
     def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Put `rows` in place of all stored rows with their keys. Only `rows` are written."""
+        if not self._noted_key():
+            files.write_text(self.spark, f"{self.path}/{_KEY_NOTE}{','.join(self.key)}", "")
         if sum(write.mode == "upsert" for write in self._current_writes()) >= UPSERTS_BEFORE_COMPACTION:
             self.compact()
         return self._write(rows, "upsert", label)
@@ -137,6 +139,11 @@ class Table:
             return self._load(*earlier)
         return self._load(_write_next(self.spark, self.path, f"{mode}-{label}" if label else mode, rows.write.parquet))
 
+    def _noted_key(self) -> list[str]:
+        """The key under which the table was upserted into, kept in a file name so that readers needn't know it."""
+        notes = files.matching(self.spark, f"{self.path}/{_KEY_NOTE}*")
+        return notes[0].rpartition(_KEY_NOTE)[2].split(",") if notes else []
+
     def _load(self, *folders: str) -> DataFrame:
         if self._schema is None:
             self._schema = self.spark.read.parquet(folders[-1]).schema

@@ -11,19 +11,33 @@ from inkmill.plans.sites.reports import source_run_report
 from inkmill.plans.sites.stores import lake_archive, multi_source_collect, source_field_upsert, source_replace_upsert
 from inkmill.sources.collections import read
 from inkmill.sources.store import Store
+from tests.datasets import add_file
 from tests.rows import attempt, comment_page, fetch
 from tests.support import assert_rows, report
 
 
-def test_a_record_is_replaced_by_key_and_others_stay(spark, data, store_dir):
-    def page(number, series, text):
-        return fetch(number, "mu_main", series, f'<p class="commentText">{text}</p>')
+def series_page(number, series, text, **options):
+    return fetch(number, "mu_main", series, f'<p class="commentText">{text}</p>', **options)
+
 
-    mu.mu_collect(spark, data(fetch_log=[page(1, "1", "old"), page(2, "2", "kept")]), store_dir)
-    records = mu.mu_collect(spark, data(fetch_log=[page(3, "1", "new")]), store_dir)
+def test_a_record_is_replaced_by_key_and_others_stay(spark, data, store_dir):
+    mu.mu_collect(spark, data(fetch_log=[series_page(1, "1", "old"), series_page(2, "2", "kept")]), store_dir)
+    records = mu.mu_collect(spark, data(fetch_log=[series_page(3, "1", "new")]), store_dir)
     assert_rows(records.select("record_key", "review_texts"), [("mu_1", "new"), ("mu_2", "kept")])
 
 
+@pytest.mark.parametrize(("most_ids", "rewritten"), [(1, ["mu_1"]), (0, ["mu_1", "mu_2"])])
+def test_a_rerun_rebuilds_only_works_with_new_requests(spark, data, store_dir, monkeypatch, most_ids, rewritten):
+    monkeypatch.setattr("inkmill.plans.responses.MAX_BROADCAST_IDS", most_ids)
+    data_dir = data(fetch_log=[series_page(1, "1", "newest"), series_page(2, "2", "kept")])
+    mu.mu_collect(spark, data_dir, store_dir)
+    add_file(data_dir, "fetch_log", [series_page(3, "1", "late but older", when="2025-07-01")])
+
+    records = mu.mu_collect(spark, data_dir, store_dir)
+    assert_rows(records.select("record_key", "review_texts"), [("mu_1", "newest"), ("mu_2", "kept")])
+    assert_rows(spark.read.parquet(f"{store_dir}/mu_records/00000002-upsert").select("record_key"), zip(rewritten))
+
+
 def test_threads_have_a_status_and_go_on_in_further_rows(spark, data):
     log = [
         fetch(1, "mu_comments", "long", comment_page(*range(100)), 1),
@@ -57,10 +71,10 @@ def test_api_documents_keep_entries_in_page_order_with_codes_and_errors(spark, d
 
 def test_api_crawl_leaves_one_document_per_work_and_counts_malformed_bodies(spark, data, store_dir):
     data_dir = data(fetch_log=[fetch(1, "api_full", "1", {"data": {"title": "T"}}), fetch(2, "api_full", "1", '{"da')])
-    for _ in range(2):
+    for parsed in (1, 0):
         mal_api.api_crawl(spark, data_dir, store_dir)
+        assert report(store_dir, "api_crawl") == {"responses": {"good": parsed, "malformed": parsed, "failed": 0}}
     assert Store(spark, store_dir).table("api_documents", "record_key").read().count() == 1
-    assert report(store_dir, "api_crawl") == {"responses": {"good": 1, "malformed": 1, "failed": 0}}
 
 
 def test_responses_are_ingested_once_as_records_that_other_jobs_can_read(spark, data, store_dir):

@@ -56,9 +56,8 @@ def test_a_compacted_table_is_one_folder_that_any_reader_can_use(spark, store_di
     table = Store(spark, store_dir).table("t", "key")
     table.append(pairs(spark, ("a", 1), ("b", 1)))
     table.upsert(pairs(spark, ("a", 2)))
-    with pytest.raises(ValueError, match="key"):
-        stored_table(spark, store_dir, table="t")
-    compact_table(spark, store_dir, table="t", key=["key"])
+    assert_rows(stored_table(spark, store_dir, table="t"), [("a", 2), ("b", 1)])
+    compact_table(spark, store_dir, table="t")
     assert_rows(spark.read.parquet(f"{table.path}/00000003-replace"), [("a", 2), ("b", 1)])
 
 
