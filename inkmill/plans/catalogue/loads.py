@@ -1,6 +1,8 @@
 """Getting work documents into the stored catalogue: incrementally, from dumps, and enriched with site ids."""
 
 from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,48 +15,61 @@ from inkmill.operators.columns import named, project
 from inkmill.operators.nested import unnest
 from inkmill.operators.ordering import batch_number, in_sequence
 from inkmill.session import checkpoint, run_together
-from inkmill.sources.collections import read, stored_copy
+from inkmill.sources.collections import read
 from inkmill.sources.json_dumps import read_dump
 from inkmill.sources.schemas import MANGA
 from inkmill.sources.store import Store
 
-FIRST_MARK = "1900-01-01"
 PAGE_SIZE = 100
 
 # The fields that receive a work's id on each review site, with the site's key in `links`.
 SITE_ID_FIELDS = {"al_id": "al", "ap_slug": "ap", "mu_id": "mu", "mal_id": "mal"}
 
 
-def load_increment(store: Store, source: DataFrame) -> DataFrame:
-    """Append the documents beyond the saved mark to the table `catalogue`, move the mark, return the table.
+class Mark(NamedTuple):
+    """The last run and the last document loaded. Its key tells apart documents that were created in one second."""
+
+    run: int = 0
+    created_at: str = "1900-01-01"
+    doc_id: str | None = None
+
+
+def _beyond(source: DataFrame, mark: Mark) -> DataFrame:
+    """The documents after the mark, with their typed `created_at`."""
+    created_at, marked = F.col("created_at"), utc(mark.created_at)
+    later_key = F.lit(True) if mark.doc_id is None else F.col("_id") > mark.doc_id
+    # No offset moves a time by more than a day, so a test on the raw text lets Parquet skip older files.
+    eve = F.date_sub(marked, 1).cast("string")
+    return (
+        source.where(F.col("attributes.createdAt") >= eve)
+        .withColumn("created_at", read_time("attributes.createdAt"))
+        .where((created_at > marked) | ((created_at == marked) & later_key))
+    )
 
-    The mark is a creation time and a document key, so documents that share a second aren't lost. The append
-    is labelled with its run: after a stop before the mark is saved, the run finds its own rows again.
-    """
-    target, marks = store.table("catalogue"), store.table("catalogue_mark")
-    last_run, mark_time, mark_id = marks.read().first() if marks.exists() else (0, FIRST_MARK, None)
-    run, created_at = last_run + 1, F.col("created_at")
-
-    dated = source.withColumn("created_at", read_time("attributes.createdAt"))
-    beyond = dated.where(created_at >= utc(mark_time))
-    if mark_id is not None:
-        beyond = beyond.where((created_at > utc(mark_time)) | (F.col("_id") > mark_id))
-
-    def append() -> None:
-        numbered = in_sequence(beyond.select("created_at", "_id"), [], ["created_at", "_id"])
-        pages = project(numbered, "_id", run=F.lit(run), page=batch_number("position", PAGE_SIZE))
-        loaded = target.append(beyond.join(pages, "_id"), label=f"run{run}")
-        last = F.max(F.struct("created_at", "_id"))
-        mark = named(
-            run=F.lit(run),
-            mark_time=or_default(iso_text(last["created_at"]), mark_time),
-            mark_id=F.ifnull(last["_id"], F.lit(mark_id)),
-        )
-        marks.replace(loaded.agg(*mark))
-
-    _, unreadable = run_together(store.spark, append, dated.where("created_at IS NULL").count)
-    store.report("catalogue_load", {"run": run, "unreadable_creation_times": unreadable})
-    return target.read()
+
+def _append_run(store: Store, source: DataFrame, mark: Mark) -> None:
+    run, new = mark.run + 1, _beyond(source, mark)
+    numbered = in_sequence(new.select("created_at", "_id"), [], ["created_at", "_id"])
+    pages = project(numbered, "_id", run=F.lit(run), page=batch_number("position", PAGE_SIZE))
+    # After a stop before the mark is saved, the label makes the run find its own rows instead of adding them again.
+    loaded = store.table("catalogue").append(new.join(pages, "_id"), label=f"run{run}")
+    last = F.max(F.struct("created_at", "_id"))
+    moved = named(
+        run=F.lit(run),
+        created_at=or_default(iso_text(last["created_at"]), mark.created_at),
+        doc_id=F.ifnull(last["_id"], F.lit(mark.doc_id)),
+    )
+    store.table("catalogue_mark").replace(loaded.agg(*moved))
+
+
+def load_increment(store: Store, source: DataFrame) -> DataFrame:
+    """Append the documents beyond the saved mark to the table `catalogue`, move the mark, and return the table."""
+    marks = store.table("catalogue_mark")
+    mark = Mark(*marks.read().first()) if marks.exists() else Mark()
+    undated = source.where(read_time("attributes.createdAt").isNull())
+    _, unreadable = run_together(store.spark, partial(_append_run, store, source, mark), undated.count)
+    store.report("catalogue_load", {"run": mark.run + 1, "unreadable_creation_times": unreadable})
+    return store.table("catalogue").read()
 
 
 @job
@@ -127,16 +142,17 @@ def catalogue_copy(
 def enrich_external_ids(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Copy each work's review-site ids from its links into fields of the stored `enriched_manga_docs`.
 
-    Only documents whose fields differ from their links are rewritten, so a second run writes nothing.
+    The stored copy is updated by key, and only where a document is new or its fields differ from its links. A
+    second run therefore writes nothing.
     """
-    unset = dict.fromkeys(SITE_ID_FIELDS, F.lit(None).cast("string"))
-    documents = read(spark, data_dir, "manga_docs").withColumns(unset)
-    table = stored_copy(Store(spark, store_dir), "enriched_manga_docs", documents)
-
-    links = F.col("attributes.links")
+    table, links = Store(spark, store_dir).table("enriched_manga_docs", "_id"), F.col("attributes.links")
     site_ids = {field: links[site] for field, site in SITE_ID_FIELDS.items()}
-    outdated = F.array(*site_ids) != F.array(*site_ids.values())
-    table.upsert(table.read().where(outdated).withColumns(site_ids))
+    enriched = read(spark, data_dir, "manga_docs").withColumns(site_ids)
+    if table.exists():
+        stored = project(table.read(), stored_id="_id", stored_site_ids=F.array(*site_ids))
+        unchanged = (F.col("_id") == F.col("stored_id")) & (F.array(*site_ids) == F.col("stored_site_ids"))
+        enriched = enriched.join(stored, unchanged, "left_anti")
+    table.upsert(enriched)
 
     linked = F.arrays_overlap(F.map_keys(links), F.lit(list(SITE_ID_FIELDS.values())))
     return table.read().select(

@@ -48,6 +48,7 @@ WORKS = [
         work(f"odd-t{index:02d}", "timeline", createdAt=time, updatedAt=time, year=year, status=("a", None)[index % 2])
         for index, (time, year) in enumerate(zip(TIMES, NUMBERS))
     ),
+    work("odd-0", "dated-the-day-before", createdAt="2019-12-31T00:30:00-23:45"),
     work("odd-1", "\xa0 "),
     work(
         "odd-2", "nulls", [None], title={"ja": None, "vi": "b"}, altTitles=[None, {}], tags=[None], links={"al": None}

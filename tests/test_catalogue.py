@@ -62,6 +62,14 @@ def test_enriching_twice_leaves_the_other_fields_alone(spark, data, store_dir):
     assert_rows(stored.drop(*SITE_ID_FIELDS), read(spark, data_dir, "manga_docs").collect())
 
 
+def test_enriching_again_writes_only_new_and_relinked_documents(spark, data, store_dir):
+    same = work("1", "a", links={"al": "1"})
+    enrich_external_ids(spark, data(manga_docs=[same, work("2", "b", links={"al": "2"})]), store_dir)
+    later = enrich_external_ids(spark, data(manga_docs=[same, work("2", "b"), work("3", "c")]), store_dir)
+    assert_rows(later.select("doc_id", "al_id"), [("1", "1"), ("2", None), ("3", None)])
+    assert_rows(spark.read.parquet(f"{store_dir}/enriched_manga_docs/00000002-upsert").select("_id"), zip("23"))
+
+
 def test_library_shows_no_half_stored_work_and_loads_each_row_once(spark, data, store_dir):
     data_dir = data(
         manga_docs=[
