@@ -13,14 +13,23 @@ from pyspark.sql.types import DataType
 
 
 def per_text(texts: Column, function: Callable[[str], Any], result: DataType) -> Column:
-    """`function` of each non-null text, as a column of type `result`."""
+    """`function` of each non-null text, as a column of type `result`.
+
+    A text that `function` rejects as malformed or too deeply nested gives null and doesn't stop the job.
+    """
     # Tasks carry the function with them, so executors don't need the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
     arrow_type = to_arrow_type(result)
 
+    def read_text(text: pa.Scalar) -> Any:
+        try:
+            return function(text.as_py()) if text.is_valid else None
+        except (ValueError, RecursionError):
+            return None
+
     @F.arrow_udf(result)
     def read_texts(batch: pa.Array) -> pa.Array:
-        return pa.array((function(text.as_py()) if text.is_valid else None for text in batch), arrow_type)
+        return pa.array(map(read_text, batch), arrow_type)
 
     # The optimizer would otherwise copy the call into later filters and read each text twice.
     return read_texts.asNondeterministic()(F.make_valid_utf8(texts))

@@ -3,15 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from inkmill.functions.text import ColumnOrName, as_column
+from inkmill.functions.text import ColumnOrName, as_column, first_match
 
 # The precomposed letters that mark a text as Vietnamese.
 VIETNAMESE_LETTERS = "ăâêôơưđĂÂÊÔƠƯĐáàảãạấầẩẫậắằẳẵặéèẻẽẹếềểễệíìỉĩịóòỏõọốồổỗộớờởỡợúùủũụứừửữựýỳỷỹỵ"
 
 # The commonest English words, by frequency.
-ENGLISH_WORDS = (
-    "the be to of and a in that have i it for not on with he as you do at this but his by from"
-).split()
+ENGLISH_WORDS = "the be to of and a in that have i it for not on with he as you do at this but his by from".split()
 ENGLISH_WORDS_NEEDED = 3
 
 # In a view count: the words for "views", and the marks of millions (triệu, M) and thousands (nghìn, K, N).
@@ -61,5 +59,5 @@ def read_view_count(text: ColumnOrName) -> Column:
     unit = F.when(words.rlike(_MILLIONS), 1_000_000).when(words.rlike(_THOUSANDS), 1000).otherwise(1)
     written = F.replace(F.regexp_extract(words, "[0-9.,]+", 0), F.lit(","), F.when(unit > 1, ".").otherwise(""))
     # Digits beyond the millionths can't count, and cutting them off keeps the cast from rounding up.
-    number = F.regexp_extract(written, r"^(\d*+(?:\.\d{0,6})?)\d*+$", 1).try_cast("decimal(25, 6)")
+    number = first_match(written, r"^(?=\.?\d)(\d*+(?:\.\d{0,6})?)\d*+$").try_cast("decimal(25, 6)")
     return (number * unit).try_cast("bigint")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from inkmill.functions.text import ColumnOrName, as_column, if_present
+from inkmill.functions.text import ColumnOrName, as_column, first_match, if_present
 
 # Where the collected sites live.
 COVER_HOST = "https://uploads.example"
@@ -50,12 +50,12 @@ def channel_url(channel_id: ColumnOrName) -> Column:
 
 def mentioned_work_id(text: ColumnOrName) -> Column:
     """The digits after the first '/manga/' that digits follow, or null."""
-    return F.regexp_substr(text, F.lit("(?<=/manga/)[0-9]+"))
+    return first_match(text, "/manga/([0-9]+)")
 
 
 def linked_work_id(href: ColumnOrName) -> Column:
     """The path segment after the first '/manga/' if it is all digits, or null."""
-    return if_present(F.regexp_extract(href, r"(?s)^(?>.*?/manga/)([0-9]+)(?:/|\z)", 1))
+    return first_match(href, r"(?s)^(?>.*?/manga/)([0-9]+)(?:/|\z)")
 
 
 def linked_slug(href: ColumnOrName) -> Column:

@@ -33,12 +33,15 @@ OUTLINE = record(
     ),
 )
 
+# What stands between a tag's name and its end; a '>' in a quoted value doesn't end it.
 _INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
-    rf"<(?:(script|style)(?=[\s/>])({_INSIDE_TAG})>(.*?)(?:</\1\s*>|\Z)"
-    rf"|(/?[a-z][^\s/>]*+)({_INSIDE_TAG})>?"
-    r"|!--.*?(?:-->|\Z)|[!?][^>]*+>?)",
-    re.DOTALL | re.IGNORECASE | re.ASCII,
+    rf"""<(?:
+        (script|style)(?=[\s/>]) ({_INSIDE_TAG})> (.*?) (?:</\1\s*>|\Z)  # an element whose content isn't markup
+        | (/?[a-z][^\s/>]*+) ({_INSIDE_TAG})>?                           # a start or end tag
+        | !--.*?(?:-->|\Z) | [!?][^>]*+>?                                # a comment or declaration
+    )""",
+    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
@@ -92,5 +95,5 @@ def _outline(page: str) -> tuple[list[str], list[tuple]]:
 
 
 def outline(pages: Column) -> Column:
-    """HTML as flat lists of its texts and elements (`OUTLINE`). Any text has an outline, however broken."""
+    """HTML as flat lists of its texts and elements (`OUTLINE`). Tags needn't be balanced."""
     return per_text(pages, _outline, OUTLINE)

@@ -50,13 +50,10 @@ def _containers(results: dict) -> Iterator[tuple[Any, Any]]:
         pending += reversed([member for member in members if isinstance(member[1], (dict, list))])
 
 
-def _cards(page: str) -> list[tuple] | None:
+def _cards(page: str) -> list[tuple]:
     _, brace, rest = page.partition(RESULTS_MARKER)[2].partition("{")
     script = html.unescape((brace + rest).replace(r"\x3d", "=").replace(r"\x26", "&"))
-    try:
-        results, _ = json.JSONDecoder().raw_decode(script)
-    except (ValueError, RecursionError):
-        return None
+    results, _ = json.JSONDecoder().raw_decode(script)
     return [_row(card) for key, card in _containers(results) if key == CARD_KEY and _field(card, "videoId")]
 
 

@@ -50,6 +50,15 @@ def collapsed(text: ColumnOrName) -> Column:
     return F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}(?:\p{IsWhite_Space}++|(?<! ))", " "))
 
 
+def first_match(text: ColumnOrName, pattern: str) -> Column:
+    """What the pattern's first group captures in its first match, or null.
+
+    `regexp_extract` gives '' for no match, which is slow to fail a cast on. `regexp_substr` keeps Spark from pruning
+    the other fields of the struct that the text comes from.
+    """
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+
+
 def replaced(text: ColumnOrName, old: str, new: str) -> Column:
     """The text with every `old` turned into `new`."""
     return F.replace(text, F.lit(old), F.lit(new))

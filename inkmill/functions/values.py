@@ -8,13 +8,14 @@ import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from inkmill.functions.text import ColumnOrName, as_column, is_digits, replaced
+from inkmill.functions.text import ColumnOrName, as_column, first_match, is_digits, replaced
 
 _FRACTION = r"(?:\z|\.\d++\z)"
 _NUMBER = r"^-?\d{1,15}+" + _FRACTION
 _EPOCH_SECONDS = r"^(?!\d{16})0*+[1-9]\d{0,9}+" + _FRACTION
 _ZONE = r"(?:\+00:00|Z|[+-](?:[01]\d|2[0-3]):[0-5]\d|)"
-_CLOCK_TIME = r"^(?!0000)\d\d\d\d-\d\d-\d\d(?:\z|T\d\d:\d\d:\d\d(?:|\.\d{1,6})(?=" + _ZONE + r"\z))"
+# A whole time text, of which the date and the time of day are captured without the zone.
+_CLOCK_TIME = r"^(?!0000)(\d\d\d\d-\d\d-\d\d(?:\z|T\d\d:\d\d:\d\d(?:|\.\d{1,6})))" + _ZONE + r"\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -37,9 +38,7 @@ def read_score(text: ColumnOrName) -> Column:
 
 def read_time(text: ColumnOrName) -> Column:
     """An ISO 8601 date, or date and time with an optional fraction and offset. No offset means UTC."""
-    # `regexp_substr` would do the same, but keeps Spark from pruning the other fields of the text's struct.
-    clock = F.get(F.regexp_extract_all(text, F.lit(_CLOCK_TIME), 0), 0)
-    end = F.substring(text, -6, 6)
+    clock, end = first_match(text, _CLOCK_TIME), F.substring(text, -6, 6)
     offset = F.when(end.rlike("^[+-](?!00:00)..:"), end.try_cast("interval hour to minute"))
     return clock.try_cast("timestamp_ntz") - offset.otherwise(F.expr("INTERVAL '0' MINUTE"))
 

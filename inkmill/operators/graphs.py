@@ -69,18 +69,16 @@ def _anchored(edges: DataFrame) -> DataFrame:
         "bigint(predecessors = 1) AS steps",
         "predecessors != 1 AS anchored",
     )
-    count_adrift, adrift_before, settled = F.expr("count_if(NOT anchored)"), 0, []
+    count_adrift, adrift_before = F.expr("count_if(NOT anchored)"), 0
     nodes, adrift = save_measuring(nodes, count_adrift)
     while adrift not in (0, adrift_before):
-        everyone = union_all([*settled, nodes])
-        further = project(everyone, anchor="node", next="anchor", further_steps="steps", arrives="anchored")
+        further = project(nodes, anchor="node", next="anchor", further_steps="steps", arrives="anchored")
         jumped = nodes.where("NOT anchored").join(further, "anchor").selectExpr(
             "node", "predecessors", "next AS anchor", "steps + further_steps AS steps", "arrives AS anchored"
         )
-        settled.append(nodes.where("anchored"))
         adrift_before = adrift
-        nodes, adrift = save_measuring(jumped, count_adrift)
-    return union_all([*settled, nodes])
+        nodes, adrift = save_measuring(nodes.where("anchored").union(jumped), count_adrift)
+    return nodes
 
 
 def depths_from_starts(edges: DataFrame) -> DataFrame:
@@ -116,8 +114,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, iterations: int = 20) ->
     one sum, taken while an iteration is saved, accounts for it.
     """
     links = checkpoint(links.where("size(targets) > 0"))
-    # Cached by node, so that an iteration shuffles scores but not links.
-    links = links.repartition(max(links.rdd.getNumPartitions(), 1), "node").persist()
+    # Cached by node, so that an iteration shuffles scores but not links. A join never reuses a single partition.
+    links = links.repartition(max(links.rdd.getNumPartitions(), 2), "node").persist()
     ends = project(links, node=F.explode("targets"), incoming=F.lit(1)).union(links.selectExpr("node", "0"))
     nodes, count = checkpoint_measuring(ends.groupBy("node").agg(F.sum("incoming").alias("incoming")), F.count("*"))
 

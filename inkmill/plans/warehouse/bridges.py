@@ -77,7 +77,7 @@ def work_texts(manga_docs: DataFrame) -> DataFrame:
 def creator_biographies(creator_docs: DataFrame) -> DataFrame:
     """Each creator document's biography in each language."""
     entries = unnest_map(creator_docs, "data.attributes.biography", "lang_code", "biography")
-    return project(entries, doc_id="_id", lang_code="lang_code", creator_id="data.id", biography="biography")
+    return project(entries, doc_id="_id", creator_id="data.id", lang_code="lang_code", biography="biography")
 
 
 def group_details(group_docs: DataFrame) -> DataFrame:
@@ -159,7 +159,8 @@ def bridge_manga_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bridge_creator_biography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creators' biographies by language, each also as it stands in an ASCII-only CSV cell."""
     biographies = creator_biographies(read_valid(spark, data_dir, "creator_docs"))
-    return biographies.withColumn("csv_text", or_default(replaced(ascii_only("biography"), '"', '""'), ""))
+    cell = or_default(replaced(ascii_only("biography"), '"', '""'), "")
+    return project(biographies, "doc_id", "lang_code", "creator_id", "biography", csv_text=cell)
 
 
 @job

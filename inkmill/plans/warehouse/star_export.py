@@ -10,13 +10,11 @@ from inkmill.functions.text import ascii_only
 from inkmill.jobs import job
 from inkmill.operators.columns import project
 from inkmill.operators.keyed import row_counts
-from inkmill.operators.nested import unnest, unnest_map, unnest_maps
 from inkmill.plans.documents import CREDIT_TYPES, is_valid, snapshots
 from inkmill.plans.quality.quarantine import count_documents
-from inkmill.plans.warehouse import bridges, dimensions, facts
+from inkmill.plans.warehouse import bridges, csv_tables, dimensions, facts
 from inkmill.plans.warehouse.exporting import Layout, as_cells, export_tables
 from inkmill.sources.csv_files import read_csv, write_csv
-from inkmill.sources.schemas import SOCIAL_FIELDS
 from inkmill.sources.store import Store
 
 # Columns that tie a warehouse row to its document; the export leaves them out.
@@ -39,43 +37,8 @@ def _work_covers(docs: DataFrame) -> DataFrame:
     return project(covers, "manga_id", cover_id="related_id", created_at="rel_created_at", updated_at="rel_updated_at")
 
 
-def exported_chapters(docs: DataFrame) -> DataFrame:
-    """The chapter facts with the document's `type` second, and `fetched_at` as the document has it."""
-    chapters = facts.flatten_chapters(docs.withColumn("as_fetched", F.col("fetched_at")), "type", "as_fetched")
-    others = chapters.drop("chapter_id", "fetched_at", "as_fetched").columns
-    return project(chapters, "chapter_id", *others, fetched_at="as_fetched")
-
-
-def exported_creators(docs: DataFrame) -> DataFrame:
-    """The creator dimension with the social columns spelt as in the documents."""
-    spelling = {dimensions.column_name(field): field for field in SOCIAL_FIELDS}
-    return dimensions.flatten_creators(docs).withColumnsRenamed(spelling)
-
-
-def exported_tags(docs: DataFrame) -> DataFrame:
-    """One row per tag."""
-    return docs.selectExpr("_id AS tag_id", "attributes.group", "attributes.version", "attributes.name.en AS name_en")
-
-
-def tag_names(docs: DataFrame) -> DataFrame:
-    """Each tag's name in each language."""
-    names = unnest_map(docs, "attributes.name", "lang_code", "tag_name")
-    return names.selectExpr("_id AS tag_id", "lang_code", "tag_name")
-
-
-def group_alt_names(docs: DataFrame) -> DataFrame:
-    """Each group's alternative names."""
-    names = unnest_maps(docs, "data.attributes.altNames", "lang_code", "alt_name")
-    return names.selectExpr("data.id AS group_id", "lang_code", "alt_name")
-
-
-def group_languages(docs: DataFrame) -> DataFrame:
-    """The languages that each group translates into."""
-    return project(unnest(docs, "data.attributes.focusedLanguages"), group_id="data.id", lang_code="entry")
-
-
 STAR_SCHEMA: Layout = {
-    "chapter_docs": {"fact_chapters": exported_chapters, "bridge_chapter_group": bridges.chapter_groups},
+    "chapter_docs": {"fact_chapters": csv_tables.chapters, "bridge_chapter_group": bridges.chapter_groups},
     "stat_docs": {
         "fact_statistics": facts.flatten_statistics,
         "fact_manga_trends": lambda docs: snapshots(docs).drop("stat_id"),
@@ -88,15 +51,15 @@ STAR_SCHEMA: Layout = {
     },
     "related_docs": {"bridge_manga_related": bridges.related_entries},
     "creator_docs": {
-        "dim_creator": lambda docs: exported_creators(docs).drop("image_url"),
+        "dim_creator": lambda docs: csv_tables.creators(docs).drop("image_url"),
         "bridge_creator_biography": bridges.creator_biographies,
     },
     "group_docs": {
         "dim_group": dimensions.flatten_groups,
-        "bridge_group_altname": group_alt_names,
-        "bridge_group_language": group_languages,
+        "bridge_group_altname": csv_tables.group_alt_names,
+        "bridge_group_language": csv_tables.group_languages,
     },
-    "tag_docs": {"dim_tag": exported_tags, "bridge_tag_name": tag_names},
+    "tag_docs": {"dim_tag": csv_tables.tags, "bridge_tag_name": csv_tables.tag_names},
 }
 
 

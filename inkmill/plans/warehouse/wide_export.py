@@ -11,7 +11,7 @@ from inkmill.jobs import job
 from inkmill.operators.columns import literal_rows, named, project
 from inkmill.operators.nested import unnest, unnest_map, unnest_maps
 from inkmill.plans.documents import chapter_id
-from inkmill.plans.warehouse import bridges, dimensions, star_export
+from inkmill.plans.warehouse import bridges, csv_tables, dimensions
 from inkmill.plans.warehouse.exporting import Layout, as_cells, export_tables
 from inkmill.sources.csv_files import write_csv
 from inkmill.sources.schemas import SOCIAL_FIELDS
@@ -34,7 +34,7 @@ def _alt_titles(docs: DataFrame) -> DataFrame:
 
 
 def _creators(docs: DataFrame) -> DataFrame:
-    return star_export.exported_creators(docs).select(
+    return csv_tables.creators(docs).select(
         "creator_id", "type", "name", "created_at", "updated_at", "version", "image_url", *sorted(SOCIAL_FIELDS)
     )
 
@@ -61,7 +61,7 @@ def _comment_statistics(docs: DataFrame) -> DataFrame:
 
 WIDE_SCHEMA: Layout = {
     "chapter_docs": {
-        "dim_chapter": star_export.exported_chapters,
+        "dim_chapter": csv_tables.chapters,
         "bridge_chapter_relationship": lambda docs: _relationships(docs, "relationships", chapter_id=chapter_id()),
     },
     "stat_docs": {"fact_statistics": _statistics, "fact_statistics_comments": _comment_statistics},
@@ -89,13 +89,13 @@ WIDE_SCHEMA: Layout = {
     },
     "group_docs": {
         "dim_group": dimensions.flatten_groups,
-        "bridge_group_altname": star_export.group_alt_names,
-        "bridge_group_language": star_export.group_languages,
+        "bridge_group_altname": csv_tables.group_alt_names,
+        "bridge_group_language": csv_tables.group_languages,
         "bridge_group_relationship": partial(_relationships, group_id="data.id"),
     },
     "tag_docs": {
-        "dim_tag": star_export.exported_tags,
-        "bridge_tag_name": star_export.tag_names,
+        "dim_tag": csv_tables.tags,
+        "bridge_tag_name": csv_tables.tag_names,
         "bridge_tag_description": partial(
             _map_entries, tag_id="_id", field="attributes.description", key="lang_code", value="description"
         ),

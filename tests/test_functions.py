@@ -130,5 +130,7 @@ def test_an_unsupported_selector_is_refused(spark):
 def test_hostile_result_pages_do_not_fail_the_batch(spark):
     half_an_emoji = 'ytInitialData={"videoRenderer":{"videoId":"v","title":{"runs":"a' + "\\" + 'ud83d"}}}'
     too_deep = 'ytInitialData={"a":' + "[" * 200_000
-    found = texts(spark, [half_an_emoji, too_deep]).select(result_cards(F.col("given"))["title"]).collect()
-    assert found == [(["a?"],), (None,)]
+    endless_entity = 'ytInitialData={"a":"&#' + "9" * 5000 + ';"}'
+    pages = texts(spark, [half_an_emoji, too_deep, endless_entity])
+    assert pages.select(result_cards(F.col("given"))["title"]).collect() == [(["a?"],), (None,), (None,)]
+    assert pages.select(outline(F.col("given")).isNull()).collect() == [(False,), (False,), (True,)]

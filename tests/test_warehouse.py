@@ -4,6 +4,8 @@ import csv
 import json
 from pathlib import Path
 
+import pytest
+
 from inkmill.plans.quality.quarantine import rejected_documents
 from inkmill.plans.quality.repair import legacy_document_repair
 from inkmill.plans.warehouse.history import manga_history
@@ -14,6 +16,7 @@ from inkmill.plans.warehouse.wide_export import wide_csv_export
 from inkmill.sources.collections import read
 from inkmill.sources.store import Store
 from tests.datasets import add_file
+from tests.export_headers import STAR_HEADERS, WIDE_HEADERS
 from tests.rows import at, chapter, entity, link, related, snapshot, work
 from tests.support import assert_rows, report
 
@@ -80,6 +83,13 @@ def test_wide_export_keeps_unicode_and_drops_incomplete_rows(spark, tmp_path, st
     assert row[:5] == ["a", "manga", " Chào\n 星\t", "", "2010"]
 
 
+@pytest.mark.parametrize(("job", "headers"), [(star_schema_export, STAR_HEADERS), (wide_csv_export, WIDE_HEADERS)])
+def test_exports_have_the_headers_that_loaders_expect_even_without_rows(spark, data, store_dir, job, headers):
+    job(spark, data(), store_dir)
+    written = {table: csv_lines(entry["folder"]) for table, entry in report(store_dir, job.__name__)["tables"].items()}
+    assert written == {table: [header.split()] for table, header in headers.items()}
+
+
 def test_csv_load_finds_columns_by_header_and_sets_keyless_rows_aside(spark, tmp_path, store_dir):
     (tmp_path / "works").mkdir()
     (tmp_path / "works" / "a.csv").write_text('year,extra,locked,id\n2010.0,x,True,"a\n""b"""\nNaN,,,c\n1999,,,\n')
