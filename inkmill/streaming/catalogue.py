@@ -16,9 +16,22 @@ from inkmill.sources.store import Store
 from inkmill.streaming.runner import CATCH_UP, Pace, run_stream
 
 
-def _extents(rows: DataFrame) -> DataFrame:
-    """Per work: the sum of `count`, the least `first` and the greatest `last`."""
-    return rows.groupBy("manga_id").agg(*named(count=F.sum("count"), first=F.min("first"), last=F.max("last")))
+def _merged_figures(rows: DataFrame) -> DataFrame:
+    """Per work: how many snapshots it has, and the first and the last of them."""
+    figures = named(snapshots=F.sum("snapshots"), first=F.min("first"), last=F.max("last"))
+    return rows.groupBy("manga_id").agg(*figures)
+
+
+def _merged_patterns(rows: DataFrame) -> DataFrame:
+    """Per work: its chapters, the time over which they came out, and their rhythm."""
+    chapters, first, last = F.sum("num_chapters"), F.min("first_publish_at"), F.max("last_publish_at")
+    pattern = named(
+        num_chapters=chapters,
+        first_publish_at=first,
+        last_publish_at=last,
+        avg_days_between_chapters=days_per_chapter(first, last, chapters),
+    )
+    return rows.groupBy("manga_id").agg(*pattern)
 
 
 @job
@@ -35,7 +48,8 @@ def stream_snapshot_log(
     def log_snapshots(documents: DataFrame, label: str) -> None:
         logged = store.table("snapshot_log").append(snapshots(documents), label)
         snapshot = F.struct(*SNAPSHOT_ORDER, "follows", "rating_avg")
-        figures.merge(project(logged, "manga_id", count=F.lit(1), first=snapshot, last=snapshot), _extents, label)
+        singly = project(logged, "manga_id", snapshots=F.lit(1), first=snapshot, last=snapshot)
+        figures.merge(singly, _merged_figures, label)
 
     def apply(documents: DataFrame, label: str) -> None:
         set_aside = partial(store.table("snapshot_rejects").append, documents.where(~is_snapshot()), label)
@@ -44,7 +58,7 @@ def stream_snapshot_log(
     return project(
         run_stream(read_stream(spark, data_dir, "stat_docs", pace.files_per_batch), apply, figures, pace),
         "manga_id",
-        snapshots="count",
+        "snapshots",
         first_snapshot_time="first.snapshot_time",
         last_snapshot_time="last.snapshot_time",
         first_follows="first.follows",
@@ -63,16 +77,10 @@ def stream_chapter_patterns(
 
     def apply(chapters: DataFrame, label: str) -> None:
         new = seen.insert_absent(chapters.select(*seen.key).distinct(), label)
-        dates = project(chapters, "manga_id", count=F.lit(0), first="publish_at", last="publish_at")
-        changes = dates.unionByName(project(new, "manga_id", count=F.lit(1)), allowMissingColumns=True)
-        patterns.merge(changes, _extents, label)
+        # A copy adds no chapter, but its date may differ and does count.
+        dates = project(chapters, "manga_id", first_publish_at="publish_at", last_publish_at="publish_at")
+        counts = project(new, "manga_id", num_chapters=F.lit(1))
+        patterns.merge(dates.unionByName(counts, allowMissingColumns=True), _merged_patterns, label)
 
     documents = read_stream(spark, data_dir, "chapter_docs", pace.files_per_batch).where(is_valid("chapter_docs"))
-    return project(
-        run_stream(flatten_chapters(documents).select(*seen.key, "publish_at"), apply, patterns, pace),
-        "manga_id",
-        num_chapters="count",
-        first_publish_at="first",
-        last_publish_at="last",
-        avg_days_between_chapters=days_per_chapter(F.col("first"), F.col("last"), F.col("count")),
-    )
+    return run_stream(flatten_chapters(documents).select(*seen.key, "publish_at"), apply, patterns, pace)
