@@ -81,22 +81,11 @@ def _anchored(edges: DataFrame) -> DataFrame:
     return nodes
 
 
-def depths_from_starts(edges: DataFrame) -> DataFrame:
-    """For directed `edges`: each `node`, its `depth` from the nearest node without predecessors, and that `start`.
-
-    Among starts at the same distance the smallest wins. Both are null where no start reaches. Unbranched
-    lines are contracted first, so the search takes an iteration per junction on a path, not per node.
-    """
-    edges = checkpoint(edges.select("source", "target").distinct())
-    nodes = _anchored(edges)
-    origins = project(nodes.where("anchored"), "anchor", "steps", source="node")
-    junctions = project(nodes.where("predecessors > 1"), target="node")
-    into_junctions = edges.join(junctions, "target", "left_semi")
-    routes, improved = save_measuring(into_junctions.join(origins, "source"), F.count("*"))
-
-    reached = nodes.where("predecessors = 0").selectExpr("anchor", "0L AS depth", "node AS start")
+def _reach_junctions(routes: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each junction that `routes` lead to from `starts`, as an `anchor` with its least `depth` and `start`."""
+    reached, frontier, improved = starts.limit(0), starts, True
     while improved:
-        offers = routes.join(reached, "anchor").selectExpr("target", "depth + steps + 1", "start", "true")
+        offers = routes.join(frontier, "anchor").selectExpr("target", "depth + steps + 1", "start", "true")
         best = (
             reached.selectExpr("anchor", "depth", "start", "false AS is_new")
             .union(offers)
@@ -104,7 +93,23 @@ def depths_from_starts(edges: DataFrame) -> DataFrame:
             .agg(F.min(F.struct("depth", "start", "is_new")).alias("best"))
         )
         reached, improved = save_measuring(best.select("anchor", "best.*"), F.count_if("is_new"))
-    return nodes.join(reached, "anchor", "left").selectExpr("node", "start", "depth + steps AS depth")
+        frontier = reached.where("is_new")
+    return reached.drop("is_new")
+
+
+def depths_from_starts(edges: DataFrame) -> DataFrame:
+    """For directed `edges`: each `node`, its `depth` from the nearest node without predecessors, and that `start`.
+
+    Among starts at the same distance the smallest wins. Both are null where no start reaches. Unbranched lines are
+    contracted first, so the search takes an iteration per junction on a path, not per node.
+    """
+    edges = checkpoint(edges.select("source", "target").distinct())
+    nodes = _anchored(edges)
+    into_junctions = edges.join(project(nodes.where("predecessors > 1"), target="node"), "target", "left_semi")
+    routes = save(into_junctions.join(project(nodes.where("anchored"), "anchor", "steps", source="node"), "source"))
+    starts = nodes.where("predecessors = 0").selectExpr("anchor", "0L AS depth", "node AS start")
+    anchors = starts.union(_reach_junctions(routes, starts))
+    return nodes.join(anchors, "anchor", "left").selectExpr("node", "start", "depth + steps AS depth")
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:

@@ -1,6 +1,8 @@
 """Plain Python versions of the jobs that SQL can't state. Each takes a data folder and yields the rows."""
 
+from inkmill.statements import equivalent_statements
 from tests.brute_force import graphs, sites, videos
+from tests.support import run_sql
 
 BRUTE_FORCE = {
     function.__name__: function
@@ -29,3 +31,8 @@ BRUTE_FORCE = {
         graphs.recommendation_rank,
     )
 }
+
+
+def expected_rows(name, data_dir):
+    """What a job should return, by its plain Python version or else by its SQL."""
+    return BRUTE_FORCE[name](data_dir) if name in BRUTE_FORCE else run_sql(data_dir, equivalent_statements()[name])[1]

@@ -25,11 +25,8 @@ def test_percentiles_are_close_in_rank(spark, data):
         for n, value in enumerate(follows[name])
     ]
     odd = [snapshot("x", "a", "1751328000", "NaN"), snapshot("y", "a", "0", "1")]
-    large, single = sorted(
-        follows_percentiles(
-            spark, data(stat_docs=stats + odd, manga_docs=[work("1", "a", originalLanguage="ja")])
-        ).collect()
-    )
+    data_dir = data(stat_docs=stats + odd, manga_docs=[work("1", "a", originalLanguage="ja")])
+    large, single = sorted(follows_percentiles(spark, data_dir).collect())
 
     assert (single.original_language, str(single.week_start), *single[2:]) == ("unknown", "2025-06-30", 1, 7, 7, 7)
     assert large.snapshots == 20_000

@@ -1,5 +1,10 @@
 """Column functions on the edges of their rules. Broken texts, JSON and pages are made up for the tests."""
 
+import contextlib
+import datetime
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +15,7 @@ from inkmill.functions.markup import outline
 from inkmill.functions.pages import Page, attribute
 from inkmill.functions.result_cards import result_cards
 from inkmill.sources.schemas import TEXT, record, records
+from tests.brute_force import dom, sites, videos
 from tests.rows import at
 from tests.support import settings
 
@@ -73,6 +79,33 @@ def test_function_on_its_cases_and_on_null(spark, function, ansi):
         assert dict(texts(spark, expected).select("given", function("given")).collect()) == expected
 
 
+def plain_time(given):
+    if re.fullmatch(r"\d{4}-\d\d-\d\d(T\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:[0-5]\d)?)?", given, re.ASCII):
+        with contextlib.suppress(ValueError):
+            time = at(given)
+            return (time - (time.utcoffset() or datetime.timedelta())).replace(tzinfo=None)
+    return None
+
+
+@pytest.mark.parametrize(
+    ("function", "plain", "valid", "characters"),
+    [
+        (values.read_time, plain_time, ["2020-02-28", "2021-12-30T21:08:59.25-07:30"], "0123456789TZ+-:. "),
+        (values.read_number, sites.number, ["-12.50", "12345678901234"], "0123456789.-e "),
+        (language.read_view_count, videos.view_count, ["1,234 views", "4.1 N lượt xem"], "0189.,kmng\xa0"),
+        (text.collapsed, dom.collapse, ["a b c"], text.WHITE_SPACE + "\x1c\N{ZERO WIDTH SPACE}"),
+    ],
+)
+def test_function_agrees_with_plain_python_on_mistyped_texts(spark, function, plain, valid, characters):
+    chance, given = random.Random(0), list(valid)
+    while len(given) < 5000:
+        original = chance.choice(given[:100])
+        cut = chance.randrange(len(original) + 1)
+        given.append(original[:cut] + chance.choice(["", *characters]) + original[cut + chance.choice([0, 1, 1]):])
+    found = spark.createDataFrame(zip(given), "given string").select("given", function("given"))
+    assert dict(found.collect()) == {sample: plain(sample) for sample in given}
+
+
 def test_a_search_term_is_not_a_pattern(spark):
     found = texts(spark, ["An (A.B) É", "an (axb) É", "an (a.b) é"]).where(text.contains_any_case("given", "(a.b) É"))
     assert found.collect() == [("An (A.B) É",)]

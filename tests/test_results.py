@@ -4,8 +4,8 @@ import pytest
 
 from inkmill.jobs import all_jobs
 from inkmill.statements import equivalent_statements
-from tests.brute_force import BRUTE_FORCE
-from tests.support import assert_rows, run_sql
+from tests.brute_force import BRUTE_FORCE, expected_rows
+from tests.support import AS_IF_LARGE, assert_rows, run_sql, settings
 
 JOBS = all_jobs()
 STATEMENTS = equivalent_statements()
@@ -25,3 +25,9 @@ def test_job_agrees_with_brute_force(spark, rough_data, name):
     expected = list(BRUTE_FORCE[name](rough_data))
     assert expected
     assert_rows(JOBS[name](spark, rough_data), expected)
+
+
+@pytest.mark.parametrize("name", ["manga_history", "id_range_backlog", "ranking_crawl", "mu_comment_threads"])
+def test_job_that_numbers_rows_agrees_when_they_are_spread_over_tasks(spark, rough_data, name):
+    with settings(spark, AS_IF_LARGE):
+        assert_rows(JOBS[name](spark, rough_data), expected_rows(name, rough_data))

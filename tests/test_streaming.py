@@ -11,13 +11,12 @@ from pyspark.errors import StreamingQueryException
 from inkmill.jobs import all_jobs
 from inkmill.sources import store
 from inkmill.sources.collections import read
-from inkmill.statements import equivalent_statements
 from inkmill.streaming.collectors import stream_seen_ids
 from inkmill.streaming.runner import Pace
-from tests.brute_force import BRUTE_FORCE
+from tests.brute_force import expected_rows
 from tests.datasets import add_file, load
 from tests.rows import attempt
-from tests.support import assert_rows, run_sql
+from tests.support import assert_rows
 
 WRITES_PER_BATCH = 3
 SOURCES = {
@@ -44,10 +43,6 @@ def finishes(run):
     return True
 
 
-def expected_rows(name, data_dir):
-    return BRUTE_FORCE[name](data_dir) if name in BRUTE_FORCE else run_sql(data_dir, equivalent_statements()[name])[1]
-
-
 @pytest.mark.parametrize(("name", "source"), SOURCES.items())
 def test_stream_survives_disorder_restart_and_replay(spark, rough_data, data, store_dir, name, source):
     job, rows = all_jobs()[name], load(rough_data, source)
