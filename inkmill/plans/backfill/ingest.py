@@ -26,11 +26,12 @@ from inkmill.plans.responses import (
     requests_for_ids,
     with_json,
 )
+from inkmill.plans.warehouse.dimensions import flatten_tags
 from inkmill.plans.warehouse.facts import flatten_chapters, flatten_statistics
 from inkmill.session import checkpoint, run_together
 from inkmill.sources import schemas
 from inkmill.sources.collections import read, stored_copy
-from inkmill.sources.schemas import TEXT, record
+from inkmill.sources.schemas import TEXT, record, records
 from inkmill.sources.store import Store
 
 NOT_FOUND = "404 - Manga not found"
@@ -40,6 +41,17 @@ CHAPTER_FEED_RESPONSE = record(
     data=ArrayType(schemas.fields_of(schemas.CHAPTER, "id", "type", "attributes", "relationships"))
 )
 WORK_RESPONSE = record(data=schemas.fields_of(schemas.RELATED, "relationships"))
+TAGS_RESPONSE = record(data=records(id=TEXT, attributes=schemas.TAG["attributes"].dataType))
+
+
+@job
+def tag_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Insert the tags that the catalogue's tag listings (kind `tags`) show and that aren't stored; return them."""
+    listings = good_json(of_kind(read(spark, data_dir, "fetch_log"), "tags"), TAGS_RESPONSE)
+    listed = project(unnest(listings, "json.data"), *FETCH_ORDER, "position", "entry.attributes", _id="entry.id")
+    tags = latest(listed.where("_id != ''"), "_id", [*FETCH_ORDER, "position"]).select(*schemas.TAG.names)
+    collection = stored_copy(Store(spark, store_dir), "tag_docs", read(spark, data_dir, "tag_docs"))
+    return flatten_tags(collection.insert_absent(tags))
 
 
 def snapshot_documents(responses: DataFrame) -> DataFrame:

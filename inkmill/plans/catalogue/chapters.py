@@ -1,4 +1,9 @@
-"""Chapters as a reader meets them: the table of contents, the translation to read, and its page images."""
+"""Chapters as a reader meets them: the table of contents, the translation to read, and its page images.
+
+The jobs cover all works unless `work_ids` names some.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,34 +98,44 @@ def page_images(chapters: DataFrame, fetch_log: DataFrame, quality: str = "data"
     )
 
 
-def _chapter_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flatten_chapters(read_valid(spark, data_dir, "chapter_docs"))
+def _chapter_facts(spark: SparkSession, data_dir: str, work_ids: Sequence[str]) -> DataFrame:
+    chapters = flatten_chapters(read_valid(spark, data_dir, "chapter_docs"))
+    return chapters.where(F.col("manga_id").isin(*work_ids)) if work_ids else chapters
 
 
 @job
-def preferred_chapters(spark: SparkSession, data_dir: str) -> DataFrame:
+def preferred_chapters(spark: SparkSession, data_dir: str, *, work_ids: Sequence[str] = ()) -> DataFrame:
     """One translation of each chapter of each work, Vietnamese before English.
 
     Labels compare as text, so '7' and '07' are two chapters. `candidates` counts the uploads there were to choose
     from.
     """
-    return preferred_translations(_chapter_facts(spark, data_dir))
+    return preferred_translations(_chapter_facts(spark, data_dir, work_ids))
 
 
 @job
-def volume_chapter_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_chapter_index(
+    spark: SparkSession, data_dir: str, *, work_ids: Sequence[str] = (), languages: Sequence[str] = ()
+) -> DataFrame:
     """Each work's table of contents by language, volume and chapter.
 
     A missing language, volume or label is listed under 'none'.
     """
-    return table_of_contents(_chapter_facts(spark, data_dir))
+    chapters = _chapter_facts(spark, data_dir, work_ids)
+    return table_of_contents(chapters.where(F.col("translated_language").isin(*languages)) if languages else chapters)
 
 
 @job
 def chapter_page_images(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, quality: str = "data"
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    work_ids: Sequence[str] = (),
+    quality: str = "data",
 ) -> DataFrame:
     """Store the page images of the Vietnamese and English chapters that have none yet; return all pages."""
     pages = Store(spark, store_dir).table("library/pages", "chapter_id")
-    pages.insert_absent(page_images(_chapter_facts(spark, data_dir), read(spark, data_dir, "fetch_log"), quality))
+    chapters = _chapter_facts(spark, data_dir, work_ids)
+    pages.insert_absent(page_images(chapters, read(spark, data_dir, "fetch_log"), quality))
     return pages.read()

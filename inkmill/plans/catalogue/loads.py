@@ -1,4 +1,4 @@
-"""Getting work documents into the stored catalogue: incrementally, from dumps, and enriched with site ids."""
+"""Moving documents into and out of the stored catalogue: incrementally, as dumps, and enriched with site ids."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -16,7 +16,7 @@ from inkmill.operators.nested import unnest
 from inkmill.operators.ordering import batch_number, in_sequence
 from inkmill.session import checkpoint, run_together
 from inkmill.sources.collections import read
-from inkmill.sources.json_dumps import read_dump
+from inkmill.sources.json_dumps import read_dump, write_dump
 from inkmill.sources.schemas import MANGA
 from inkmill.sources.store import Store
 
@@ -126,6 +126,16 @@ def import_dumps(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     return _summary(imported)
 
 
+@job
+def export_dumps(
+    spark: SparkSession, data_dir: str, store_dir: str, *, collection: str = "manga_docs", per_file: int = 5000
+) -> DataFrame:
+    """Dump a collection into JSON array files under `dumps/`, without its keys, and list the files as read back."""
+    dump = partial(write_dump, read(spark, data_dir, collection), documents_per_file=per_file)
+    folder = Store(spark, store_dir).publish(f"dumps/{collection}", dump)
+    return project(read_dump(spark, folder), "file", documents=entry_count("elements"))
+
+
 @job
 def catalogue_copy(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, origin: str = "copy"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from inkmill.functions.links import cover_url
 from inkmill.functions.text import ColumnOrName, as_column, contains_any_case, or_default, present
-from inkmill.functions.values import utc
+from inkmill.functions.values import read_number, utc
 from inkmill.jobs import job
 from inkmill.operators.columns import project
 from inkmill.operators.keyed import latest, lookup
@@ -67,7 +67,10 @@ class WorkSearch(Search):
 
 @dataclass(frozen=True)
 class ChapterSearch(Search):
-    """Filters on chapters and their works. `now` decides what lies in the future; by default the clock does."""
+    """Filters on chapters and their works. `now` decides what lies in the future; by default the clock does.
+
+    Labels are text, so order by `chapter_number` to have 9 before 10.
+    """
 
     works: Sequence[str] = ()
     groups: Sequence[str] = ()
@@ -223,7 +226,7 @@ def search_chapters(chapter_docs: DataFrame, manga_docs: DataFrame, search: Chap
         unless(search.include_unavailable, F.col("is_unavailable")),
     ]
     shown = ["manga_id", "chapter", "translated_language", "publish_at", "pages"]
-    documents = flatten_chapters(chapter_docs, "relationships")
+    documents = flatten_chapters(chapter_docs, "relationships").withColumn("chapter_number", read_number("chapter"))
     hits = _in_works(
         _current_hits(documents, "chapter_id", filters, shown + search.order_columns),
         manga_docs,

@@ -26,13 +26,13 @@ def typed(cells: DataFrame, schema: StructType) -> DataFrame:
 def load_csv_table(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, table: str, columns: str, key: str
 ) -> DataFrame:
-    """Replace a stored table by the CSV files in `<data_dir>/<table>`, read with declared types.
+    """Replace a stored table by the CSV files in `data_dir`, read with declared types.
 
     `columns` is a schema such as 'manga_id string, year bigint'. Rows with an empty `key` are set aside,
     as they were written, in `<table>_rejects`.
     """
     store = Store(spark, store_dir)
-    cells = read_csv(spark, f"{data_dir}/{table}")
+    cells = read_csv(spark, data_dir)
     rows = typed(cells.where(F.isnotnull(key)), StructType.fromDDL(columns))
     loaded, _ = run_together(
         spark,

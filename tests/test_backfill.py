@@ -3,7 +3,7 @@
 import pytest
 
 from inkmill.plans.backfill.entities import entity_ingest
-from inkmill.plans.backfill.ingest import chapter_feed_ingest, related_ingest, statistics_ingest
+from inkmill.plans.backfill.ingest import chapter_feed_ingest, related_ingest, statistics_ingest, tag_ingest
 from inkmill.plans.backfill.planning import (
     Progress,
     backfill_advance,
@@ -48,6 +48,16 @@ def stored(spark, store_dir, name):
     return Store(spark, store_dir).table(name).read()
 
 
+def test_new_tags_are_inserted_as_the_latest_listing_shows_them(spark, data):
+    def listing(number, name, *tag_ids):
+        tags = [{"id": tag_id, "attributes": {"name": {"en": name}, "description": []}} for tag_id in tag_ids]
+        return fetch(number, "tags", None, {"data": [*tags, None]})
+
+    log = [listing(1, "Earlier", "old", "new", ""), listing(2, "Later", "new"), fetch(3, "tags", None, "{cut")]
+    inserted = tag_ingest(spark, data(fetch_log=log, tag_docs=[{"_id": "old"}]))
+    assert_rows(inserted.select("tag_id", "name_en"), [("new", "Later")])
+
+
 def test_statistics_are_appended_once_and_bad_responses_counted(spark, data, store_dir):
     good = fetch(1, "statistics", None, {"statistics": {"a": {"follows": 3}}}, when="1970-01-01T00:00:09.7")
     log = [good, good, fetch(2, "statistics", None, "{cut"), fetch(3, "statistics", None, "{}", code=429)]

@@ -1,11 +1,19 @@
 """Loading the catalogue and the library across stops and reruns, and searching with every filter."""
 
 import json
+from pathlib import Path
 
 import pytest
 
+from inkmill.plans.catalogue.chapters import volume_chapter_index
 from inkmill.plans.catalogue.library import TABLE_KEYS, library_load, library_table
-from inkmill.plans.catalogue.loads import SITE_ID_FIELDS, enrich_external_ids, import_dumps, load_increment
+from inkmill.plans.catalogue.loads import (
+    SITE_ID_FIELDS,
+    enrich_external_ids,
+    export_dumps,
+    import_dumps,
+    load_increment,
+)
 from inkmill.plans.catalogue.search import (
     ChapterSearch,
     CoverSearch,
@@ -17,7 +25,6 @@ from inkmill.plans.catalogue.search import (
     creator_search,
 )
 from inkmill.sources.collections import read
-from inkmill.sources.json_dumps import write_dump
 from inkmill.sources.store import Store
 from tests.datasets import write_collections
 from tests.odd_rows import WORKS
@@ -39,10 +46,12 @@ def test_incremental_load_survives_a_stop_between_append_and_mark(spark, data, s
     assert report(store_dir, "catalogue_load")["unreadable_creation_times"] == 1
 
 
-def test_dumps_round_trip_whole_documents_once_and_refuse_other_files(spark, data, tmp_path, store_dir):
-    original = read(spark, data(manga_docs=[*WORKS, WORKS[-1] | {"_id": "copy"}]), "manga_docs")
-    dumps = tmp_path / "dumps"
-    write_dump(original, str(dumps), documents_per_file=4)
+def test_dumps_round_trip_whole_documents_once_and_refuse_other_files(spark, data, store_dir):
+    data_dir = data(manga_docs=[*WORKS, WORKS[-1] | {"_id": "copy"}])
+    original = read(spark, data_dir, "manga_docs")
+    written = export_dumps(spark, data_dir, store_dir, per_file=4).collect()
+    assert sum(file.documents for file in written) == len(WORKS) + 1
+    dumps = Path(store_dir, "dumps/manga_docs/00000001-replace")
     assert sum(isinstance(json.loads(file.read_text()), list) for file in dumps.glob("part-*")) > 1
     # Files made up to be refused: an object, and an array that was cut off.
     (dumps / "object.json").write_text('{"id": "stray"}')
@@ -149,3 +158,14 @@ def test_search_filters(spark, catalogue, job, search, expected):
 
 def test_a_page_has_at_most_a_hundred_hits(spark, catalogue):
     assert len(creator_search(spark, catalogue, search=CreatorSearch(limit=500)).collect()) == 100
+
+
+def test_one_work_is_listed_in_one_language_and_in_reading_order(spark, data):
+    uploads = [("a", "en", "10"), ("a", "en", "9.5"), ("a", "en", "extra"), ("a", "fr", "1"), ("b", "en", "2")]
+    data_dir = data(
+        chapter_docs=[chapter(label, name, translatedLanguage=code, chapter=label) for name, code, label in uploads]
+    )
+    search = ChapterSearch(works=["a"], languages=["en"], order=["chapter_number"])
+    hits = sorted(chapter_search(spark, data_dir, search=search).collect())
+    assert [hit.chapter for hit in hits] == ["9.5", "10", "extra"]
+    assert volume_chapter_index(spark, data_dir, work_ids=["a"], languages=["en"]).count() == 3

@@ -8,9 +8,10 @@ import pytest
 
 from inkmill.plans.quality.quarantine import rejected_documents
 from inkmill.plans.quality.repair import legacy_document_repair
+from inkmill.plans.warehouse.facts import fact_statistics
 from inkmill.plans.warehouse.history import manga_history
 from inkmill.plans.warehouse.mart import MART, MART_INPUTS, popularity_mart, warehouse_tests
-from inkmill.plans.warehouse.star_export import star_schema_export
+from inkmill.plans.warehouse.star_export import STAR_SCHEMA, star_schema_export
 from inkmill.plans.warehouse.typed_load import load_csv_table
 from inkmill.plans.warehouse.wide_export import wide_csv_export
 from inkmill.sources.collections import read
@@ -94,11 +95,20 @@ def test_csv_load_finds_columns_by_header_and_sets_keyless_rows_aside(spark, tmp
     (tmp_path / "works").mkdir()
     (tmp_path / "works" / "a.csv").write_text('year,extra,locked,id\n2010.0,x,True,"a\n""b"""\nNaN,,,c\n1999,,,\n')
     columns = "id string, year bigint, locked boolean"
-    loaded = load_csv_table(spark, str(tmp_path), store_dir, table="works", columns=columns, key="id")
+    loaded = load_csv_table(spark, str(tmp_path / "works"), store_dir, table="works", columns=columns, key="id")
     assert_rows(loaded, [('a\n"b"', 2010, True), ("c", None, None)])
     assert_rows(Store(spark, store_dir).table("works_rejects").read().select("year"), [("1999",)])
 
 
+def test_an_exported_table_loads_back_as_it_was(spark, rough_data, store_dir):
+    star_schema_export(spark, rough_data, store_dir, skip=[name for name in STAR_SCHEMA if name != "stat_docs"])
+    facts = fact_statistics(spark, rough_data).drop("source")
+    columns = ", ".join(f"{name} {kind}" for name, kind in facts.dtypes)
+    exported = Store(spark, store_dir).published("star_schema/fact_statistics")
+    loaded = load_csv_table(spark, exported, store_dir, table="loaded", columns=columns, key="stat_id")
+    assert_rows(loaded, facts.collect())
+
+
 def test_history_takes_late_documents_and_ignores_a_rerun(spark, data, store_dir):
     def state(key, work_id, year, status):
         return work(key, work_id, updatedAt=f"{year}-01-01", status=status)
