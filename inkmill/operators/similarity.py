@@ -70,7 +70,7 @@ def similar_pairs(
     could_match = (F.col("left_key") == F.col("right_key")) & (F.least(*sizes) / F.greatest(*sizes) >= threshold)
     # Spark's size estimate misses that every row is repeated per band, so it mustn't choose a broadcast.
     searched = banded(right, right_text, "right").hint("merge")
-    shared = F.array_size(F.array_intersect(trigrams(left_text), trigrams(right_text)))
+    shared = F.array_size(F.filter(trigrams(left_text), lambda trigram: F.contains(right_text, trigram)))
     return (
         banded(left, left_text, "left")
         .join(searched, could_match & condition)
