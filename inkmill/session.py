@@ -15,12 +15,17 @@ CONCURRENT_ACTIONS = 8
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Joins on a hot key count on its partition being split.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A response that repeats a key is still well-formed JSON.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Observed counts arrive as events, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Less time goes to planning, which streams and iterative jobs do over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

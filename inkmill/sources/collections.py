@@ -14,6 +14,9 @@ from inkmill.sources.store import Store, Table
 
 _FORMATS = {"parquet": "parquet", "jsonl": "json"}
 
+# By default a stream ignores a file that is moved into place over a week after it was written.
+_ANY_AGE = "36500d"
+
 
 def _suffix(spark: SparkSession, folder: str, name: str) -> str | None:
     return next((suffix for suffix in _FORMATS if files.exists(spark, f"{folder}/{name}.{suffix}")), None)
@@ -37,7 +40,8 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
             if not files.is_folder(spark, path):
                 # The file source takes no single file, but it does take a glob that matches one.
                 path = f"{folder}/{name}.{{{suffix}}}"
-            return spark.readStream.load(path, _FORMATS[suffix], SCHEMAS[name], maxFilesPerTrigger=files_per_batch)
+            reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+            return reader.load(path, _FORMATS[suffix], SCHEMAS[name])
     raise FileNotFoundError(f"{data_dir} holds no files of {name}")
 
 

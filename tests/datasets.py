@@ -20,7 +20,7 @@ def add_file(data_dir, name, rows):
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name])), folder / "_unfinished")
-    (folder / "_unfinished").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    return (folder / "_unfinished").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def write_collections(data_dir, rows_by_name):

@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the arrival order, across a restart and a replayed batch."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -88,6 +89,13 @@ def test_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, data
     assert_rows(running.result().select("record_key"), [("mal_2",), ("mal_3",)])
 
 
+def test_stream_takes_a_file_that_was_written_long_before_it_arrived(spark, data, store_dir):
+    data_dir = data(source_records=[attempt(1, "mal_1", recommendations=[{"id": "2"}])])
+    stream_seen_ids(spark, data_dir, store_dir)
+    os.utime(add_file(data_dir, "source_records", [attempt(2, "mal_1", recommendations=[{"id": "3"}])]), (0, 0))
+    assert_rows(stream_seen_ids(spark, data_dir, store_dir).select("record_key"), [("mal_2",), ("mal_3",)])
+
+
 def test_stream_to_which_nothing_has_arrived_is_empty(spark, tmp_path):
     (tmp_path / "source_records.parquet").mkdir()
     assert stream_seen_ids(spark, str(tmp_path)).isEmpty()
