@@ -16,7 +16,7 @@ def in_sequence(
     """Add each row's `position` (from 1) in its group, by an `order` that is unique there.
 
     If `previous` names columns, their values in the group's preceding row are added as the struct
-    `previous`, which is null in the first row. An empty `key` makes all rows one group.
+    `previous`, which is null in the first row. Keys must not be null; an empty `key` makes all rows one group.
 
     A plain window would sort a whole group in one task. Here the rows are cut into even slices by range,
     windows run inside a slice, and a group that spans slices is told what its earlier slices hold.
@@ -29,7 +29,9 @@ def in_sequence(
     position, before = F.row_number().over(inside).cast("bigint"), F.lag(values).over(inside)
     if last_slice:
         # At most one group continues into each slice, so the broadcast has fewer rows than there are slices.
-        sliced = sliced.join(F.broadcast(_continuations(sliced, key, order, values)), [*key, "_slice"], "left")
+        continuations = F.broadcast(_continuations(sliced, key, order, values))
+        # Each slice gets a task of its own, where hashing would give some tasks several and others none.
+        sliced = sliced.repartitionById(last_slice + 1, "_slice").join(continuations, [*key, "_slice"], "left")
         position, before = position + or_default("_rows_before", 0), F.ifnull(before, "_row_before")
     added = {"position": position, "previous": before} if previous else {"position": position}
     return project(sliced, *rows.columns, **added)

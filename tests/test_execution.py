@@ -43,6 +43,12 @@ def test_the_kind_of_page_is_filtered_in_the_scan(spark, rough_data):
     assert "EqualTo(kind,mal_main)" in planned(spark, rough_data, "mal_work_facts")
 
 
+@pytest.mark.parametrize("name", ["catalogue_search", "chapter_search"])
+def test_a_search_keeps_the_best_hits_instead_of_sorting_all(spark, rough_data, name):
+    plan = planned(spark, rough_data, name)
+    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
 def test_a_task_that_fails_midway_and_is_retried_counts_and_writes_once(spark, data, store_dir, monkeypatch):
     def lose_first_attempt(batches):
         yield from batches

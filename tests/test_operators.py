@@ -2,7 +2,7 @@
 
 import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,9 +39,10 @@ def test_in_sequence_continues_groups_across_slices(spread, key):
     assert_rows(in_sequence(rows, key, ["id"], previous=["value"]), expected)
 
 
-def test_in_sequence_shares_a_hot_group_between_tasks(spread):
+def test_in_sequence_shares_a_hot_group_evenly_between_tasks(spread):
     numbered = in_sequence(with_hot_key(spread, 4000), ["key"], ["id"]).withColumn("task", F.spark_partition_id())
-    assert len({row.task for row in numbered.collect() if row.key == 0}) > 1
+    rows_by_task = Counter(row.task for row in numbered.collect())
+    assert len(rows_by_task) == 8 and max(rows_by_task.values()) < 1.5 * 4000 / 8
 
 
 def test_lookup_against_an_aggregate_splits_the_hot_partition(spread):
