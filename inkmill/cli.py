@@ -59,7 +59,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("inkmill").setLevel(logging.INFO)
 
-    spark, started = build_session(), time.monotonic()
+    spark = build_session()
+    started = time.monotonic()
     result = job(spark, **options)
     if output:
         result.write.parquet(output)

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql.types import ArrayType, IntegerType
 
 from inkmill.functions.batched import per_text
-from inkmill.sources.schemas import TEXT, TEXTS, record, records
+from inkmill.functions.shapes import TEXT, TEXTS, record, records
 
 # `texts` holds what stands between the tags. Elements are in document order, after one for the page itself,
 # so an element's descendants directly follow it. `source` is the content of a script or style element.

@@ -21,7 +21,8 @@ _CONDITIONS = {
 def _condition(selector: str, element: str) -> str:
     for pattern, template in _CONDITIONS.items():
         if part := re.match(pattern, selector):
-            condition, rest = template.format(*part.groups(), element=element), selector[part.end():]
+            condition = template.format(*part.groups(), element=element)
+            rest = selector[part.end():]
             return f"{condition} AND {_condition(rest, element)}" if rest else condition
     raise ValueError(f"Unsupported selector: {selector!r}")
 
@@ -86,7 +87,8 @@ class Page:
 
     def later_siblings(self, element: Column) -> Column:
         """The elements that follow one under the same parent."""
-        start, end = _end(element), _end(F.get(self._elements, element["parent"]))
+        start = _end(element)
+        end = _end(F.get(self._elements, element["parent"]))
         return F.filter(span(self._elements, start, end - start), lambda later: later["parent"] == element["parent"])
 
     def next_sibling(self, element: Column) -> Column:

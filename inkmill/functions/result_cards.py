@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column
 
 from inkmill.functions.batched import per_text
-from inkmill.sources.schemas import TEXT, records
+from inkmill.functions.shapes import TEXT, records
 
 CARDS = records(video_id=TEXT, title=TEXT, channel_title=TEXT, channel_id=TEXT, view_text=TEXT)
 

@@ -38,7 +38,8 @@ def read_score(text: ColumnOrName) -> Column:
 
 def read_time(text: ColumnOrName) -> Column:
     """An ISO 8601 date, or date and time with an optional fraction and offset. No offset means UTC."""
-    clock, end = first_match(text, _CLOCK_TIME), F.substring(text, -6, 6)
+    clock = first_match(text, _CLOCK_TIME)
+    end = F.substring(text, -6, 6)
     offset = F.when(end.rlike("^[+-](?!00:00)..:"), end.try_cast("interval hour to minute"))
     return clock.try_cast("timestamp_ntz") - offset.otherwise(F.expr("INTERVAL '0' MINUTE"))
 

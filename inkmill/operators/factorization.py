@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from inkmill.operators.columns import project
 from inkmill.operators.keyed import lookup
-from inkmill.session import checkpoint
+from inkmill.operators.materialize import checkpoint
 
 FACTORS = 4
 ITERATIONS = 4

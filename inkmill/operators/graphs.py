@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from inkmill.functions.text import or_default
 from inkmill.operators.columns import named, project
 from inkmill.operators.keyed import lookup, union_all
-from inkmill.session import checkpoint, checkpoint_measuring, save, save_measuring
+from inkmill.operators.materialize import checkpoint, checkpoint_measuring, save, save_measuring
 
 # With fewer edges than this, setting finished components aside costs more than it saves.
 EDGES_WORTH_THINNING = 100_000
@@ -43,7 +43,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithm of a component's size rather than with its diameter.
     """
     ordered = project(edges, high=F.greatest("source", "target"), low=F.least("source", "target"))
-    edges, finished = save(ordered.where("high != low").distinct()), []
+    edges = save(ordered.where("high != low").distinct())
+    finished = []
     while True:
         edges, count, moved = save_measuring(_rewired(edges), F.count("*"), F.count_if("moved"))
         if not moved:
@@ -69,7 +70,8 @@ def _anchored(edges: DataFrame) -> DataFrame:
         "bigint(predecessors = 1) AS steps",
         "predecessors != 1 AS anchored",
     )
-    count_adrift, adrift_before = F.expr("count_if(NOT anchored)"), 0
+    count_adrift = F.expr("count_if(NOT anchored)")
+    adrift_before = 0
     nodes, adrift = save_measuring(nodes, count_adrift)
     while adrift not in (0, adrift_before):
         further = project(nodes, anchor="node", next="anchor", further_steps="steps", arrives="anchored")
@@ -83,7 +85,9 @@ def _anchored(edges: DataFrame) -> DataFrame:
 
 def _reach_junctions(routes: DataFrame, starts: DataFrame) -> DataFrame:
     """Each junction that `routes` lead to from `starts`, as an `anchor` with its least `depth` and `start`."""
-    reached, frontier, improved = starts.limit(0), starts, True
+    reached = starts.limit(0)
+    frontier = starts
+    improved = True
     while improved:
         offers = routes.join(frontier, "anchor").selectExpr("target", "depth + steps + 1", "start", "true")
         best = (
@@ -124,8 +128,10 @@ def page_rank(links: DataFrame, damping: float = 0.85, iterations: int = 20) ->
     ends = project(links, node=F.explode("targets"), incoming=F.lit(1)).union(links.selectExpr("node", "0"))
     nodes, count = checkpoint_measuring(ends.groupBy("node").agg(F.sum("incoming").alias("incoming")), F.count("*"))
 
-    received, base = project(nodes, "node", received=F.lit(0.0)), 1 / max(count, 1)
-    from_links, total = or_default("received", 0.0) * damping, F.sum("received")
+    received = project(nodes, "node", received=F.lit(0.0))
+    base = 1 / max(count, 1)
+    from_links = or_default("received", 0.0) * damping
+    total = F.sum("received")
     for _ in range(iterations if count else 0):
         senders = links.join(received.hint("shuffle_hash"), "node", "left").withColumn("score", from_links + base)
         shares = senders.selectExpr("explode(targets) AS node", "score / size(targets) AS received")

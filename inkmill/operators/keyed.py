@@ -59,7 +59,8 @@ def lookup(rows: DataFrame, by_key: DataFrame, key: Names, how: str = "left") ->
     """
     key = _names(key)
     key_hash = F.expr("xxhash64(" + ", ".join(f"string(`{name}`)" for name in key) + ")")
-    left, right = rows.withColumn("_key_hash", key_hash), by_key.withColumn("_key_hash", key_hash)
+    left = rows.withColumn("_key_hash", key_hash)
+    right = by_key.withColumn("_key_hash", key_hash)
     joined = left.join(right, [*key, "_key_hash"], how)
     added = (name for name in joined.columns if name not in left.columns)
     return joined.selectExpr(*(f"`{name}`" for name in (*rows.columns, *added)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from inkmill.functions.text import ColumnOrName, as_column, or_default
 from inkmill.operators.columns import project
-from inkmill.session import checkpoint_measuring
+from inkmill.operators.materialize import checkpoint_measuring
 
 
 def in_sequence(
@@ -25,14 +25,17 @@ def in_sequence(
     sliced, last_slice = checkpoint_measuring(
         rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id()), F.max("_slice")
     )
-    inside, values = Window.partitionBy(*key, "_slice").orderBy(*order), F.struct(*(previous or order))
-    position, before = F.row_number().over(inside).cast("bigint"), F.lag(values).over(inside)
+    inside = Window.partitionBy(*key, "_slice").orderBy(*order)
+    values = F.struct(*(previous or order))
+    position = F.row_number().over(inside).cast("bigint")
+    before = F.lag(values).over(inside)
     if last_slice:
         # At most one group continues into each slice, so the broadcast has fewer rows than there are slices.
         continuations = F.broadcast(_continuations(sliced, key, order, values))
         # Each slice gets a task of its own, where hashing would give some tasks several and others none.
         sliced = sliced.repartitionById(last_slice + 1, "_slice").join(continuations, [*key, "_slice"], "left")
-        position, before = position + or_default("_rows_before", 0), F.ifnull(before, "_row_before")
+        position = position + or_default("_rows_before", 0)
+        before = F.ifnull(before, "_row_before")
     added = {"position": position, "previous": before} if previous else {"position": position}
     return project(sliced, *rows.columns, **added)
 

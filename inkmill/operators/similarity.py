@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkmill.functions.lists import computed_once
-from inkmill.session import checkpoint_measuring
+from inkmill.operators.materialize import checkpoint_measuring
 
 MISS_RATE = 0.003
 SHORTEST_BAND = 8

@@ -36,7 +36,8 @@ def link_candidates(manga_docs: DataFrame, source_records: DataFrame, threshold:
         site=site_of("source"),
     ).where(F.length("record_title") >= SHORTEST_TITLE)
 
-    work_group, record_group = ["work_title", "linked_sites"], ["record_title", "site"]
+    work_group = ["work_title", "linked_sites"]
+    record_group = ["record_title", "site"]
     matches = similar_pairs(
         works.select(*work_group).distinct(),
         "work_title",

@@ -39,7 +39,8 @@ def weekly_gains(stat_docs: DataFrame) -> DataFrame:
     """Per work and week: the closing `follows`, and the `gain` if the week directly before has a figure too."""
     closing = latest(_weekly_follows(stat_docs), ["manga_id", "week_start"], SNAPSHOT_ORDER)
     # A work has one row per week by now, so its window is as short as the calendar.
-    weeks, follows = Window.partitionBy("manga_id").orderBy("week_start"), F.col("follows")
+    weeks = Window.partitionBy("manga_id").orderBy("week_start")
+    follows = F.col("follows")
     adjacent = F.datediff("week_start", F.lag("week_start").over(weeks)) == 7
     gain = F.when(adjacent, follows - F.lag(follows).over(weeks))
     return project(closing, "manga_id", "week_start", "follows", gain=gain)
@@ -132,7 +133,7 @@ def group_releases(chapter_docs: DataFrame, before: str) -> DataFrame:
     groups = F.array_distinct(related_ids("relationships", "scanlation_group"))
     published = project(
         flatten_chapters(chapter_docs.withColumn("groups", groups), "groups").where(F.col("publish_at") < utc(before)),
-        *("chapter_id", "doc_id", "manga_id", "pages", "groups"),
+        "chapter_id", "doc_id", "manga_id", "pages", "groups",
         year=F.year("publish_at"),
         language="translated_language",
     )

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from inkmill.functions.text import if_present, trimmed
 from inkmill.jobs import job
 from inkmill.operators.columns import named, project
+from inkmill.operators.materialize import checkpoint_measuring
+from inkmill.operators.parallel import run_together
 from inkmill.plans.documents import current_works
 from inkmill.plans.sites.records import latest_reviews
-from inkmill.session import checkpoint_measuring, run_together
 from inkmill.sources.collections import read
 from inkmill.sources.store import Store
 
@@ -68,7 +69,8 @@ def demographic_prediction(spark: SparkSession, data_dir: str, store_dir: str |
         works.withColumn("split", split_of("actual", F.col("manga_id"), "unlabelled")),
         F.mode(F.expr("IF(split = 'train', actual, NULL)"), deterministic=True),
     )
-    asked, columns = works.where("split != 'train'"), ("manga_id", "split", "actual")
+    asked = works.where("split != 'train'")
+    columns = ("manga_id", "split", "actual")
     if commonest is None:
         return project(asked, *columns, predicted=F.lit(None).cast("string"))
 
@@ -138,7 +140,8 @@ def review_score_prediction(spark: SparkSession, data_dir: str, store_dir: str |
         reviews.withColumn("split", split_of("actual", F.sha1("record_key"), "unscored")),
         F.expr("avg(IF(split = 'train', actual, NULL))"),
     )
-    asked, columns = reviews.where("split != 'train'"), ("record_key", "position", "split", "actual")
+    asked = reviews.where("split != 'train'")
+    columns = ("record_key", "position", "split", "actual")
     if mean is None:
         return project(asked, *columns, predicted=F.lit(None).cast("double"))
 

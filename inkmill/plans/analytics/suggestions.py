@@ -16,10 +16,11 @@ from inkmill.jobs import job
 from inkmill.operators.columns import literal_rows, project
 from inkmill.operators.factorization import dot, factorize
 from inkmill.operators.keyed import top_per_group
+from inkmill.operators.materialize import checkpoint_measuring, save, save_measuring
 from inkmill.operators.ordering import in_sequence
+from inkmill.operators.parallel import run_together
 from inkmill.plans.analytics.predictions import score_errors, ten_point_score, within_scale
 from inkmill.plans.sites.records import latest_reviews
-from inkmill.session import checkpoint_measuring, run_together, save, save_measuring
 from inkmill.sources.collections import read
 from inkmill.sources.store import Store
 
@@ -96,10 +97,13 @@ def suggest(model: TasteModel, reviewed: DataFrame, count: int) -> DataFrame:
     """For every reader in `reviewed`: the `count` unreviewed works with the highest expected score."""
     everyone = reviewed.select("reader").distinct().join(model.readers, "reader", "left")
     readers, strengths = save_measuring(everyone.withColumn("strength", _taste_strength()), F.collect_set("strength"))
-    works, position = save(_by_promise(model.works, strengths)), F.col("position")
+    works = save(_by_promise(model.works, strengths))
+    position = F.col("position")
 
     best = literal_rows(reviewed.sparkSession, [], "reader string, record_key string, expected double")
-    start, end, remaining = 0, FIRST_STRETCH, True
+    start = 0
+    end = FIRST_STRETCH
+    remaining = True
     while remaining:
         shown = readers.join(works.where((position > start) & (position <= end)), "strength")
         scored = project(shown, "reader", "record_key", expected=model.expected())

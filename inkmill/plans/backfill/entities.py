@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmill.functions.json_text import read_json
+from inkmill.functions.shapes import TEXT, fields_of, record
 from inkmill.functions.values import iso_text
 from inkmill.jobs import job
 from inkmill.operators.columns import project, struct_of
 from inkmill.operators.keyed import count_by_pair, earliest, union_all
+from inkmill.operators.materialize import checkpoint
+from inkmill.operators.parallel import run_together
 from inkmill.plans.documents import CREDIT_TYPES
 from inkmill.plans.responses import FETCH_ORDER, good_json, requests_for_ids
-from inkmill.session import checkpoint, run_together
 from inkmill.sources.collections import read, stored_copy
-from inkmill.sources.schemas import SCHEMAS, TEXT, fields_of, record
+from inkmill.sources.schemas import SCHEMAS
 from inkmill.sources.store import Store
 
 
@@ -89,7 +91,8 @@ def entity_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = No
 
     The job works on the store's copies of the three collections and leaves stored documents as they are.
     """
-    store, collection = Store(spark, store_dir), partial(read, spark, data_dir)
+    store = Store(spark, store_dir)
+    collection = partial(read, spark, data_dir)
     copying = (partial(stored_copy, store, phase.collection, collection(phase.collection)) for phase in PHASES.values())
     tables = dict(zip(PHASES, run_together(spark, *copying)))
     entities = checkpoint(

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
 from inkmill.functions.lists import entry_count
+from inkmill.functions.shapes import TEXT, fields_of, record, records
 from inkmill.functions.text import or_default
 from inkmill.functions.values import epoch_seconds, iso_text
 from inkmill.jobs import job
 from inkmill.operators.columns import project
 from inkmill.operators.keyed import count_by, earliest, latest, lookup
+from inkmill.operators.materialize import checkpoint
 from inkmill.operators.nested import unnest, unnest_map
 from inkmill.operators.paging import pages_read
+from inkmill.operators.parallel import run_together
 from inkmill.plans.responses import (
     FETCH_ORDER,
     count_outcomes,
@@ -28,19 +31,15 @@ from inkmill.plans.responses import (
 )
 from inkmill.plans.warehouse.dimensions import flatten_tags
 from inkmill.plans.warehouse.facts import flatten_chapters, flatten_statistics
-from inkmill.session import checkpoint, run_together
 from inkmill.sources import schemas
 from inkmill.sources.collections import read, stored_copy
-from inkmill.sources.schemas import TEXT, record, records
 from inkmill.sources.store import Store
 
 NOT_FOUND = "404 - Manga not found"
 
 STATISTICS_RESPONSE = record(statistics=MapType(TEXT, schemas.FIGURES))
-CHAPTER_FEED_RESPONSE = record(
-    data=ArrayType(schemas.fields_of(schemas.CHAPTER, "id", "type", "attributes", "relationships"))
-)
-WORK_RESPONSE = record(data=schemas.fields_of(schemas.RELATED, "relationships"))
+CHAPTER_FEED_RESPONSE = record(data=ArrayType(fields_of(schemas.CHAPTER, "id", "type", "attributes", "relationships")))
+WORK_RESPONSE = record(data=fields_of(schemas.RELATED, "relationships"))
 TAGS_RESPONSE = record(data=records(id=TEXT, attributes=schemas.TAG["attributes"].dataType))
 
 
@@ -60,7 +59,7 @@ def snapshot_documents(responses: DataFrame) -> DataFrame:
     entries = project(
         unnest_map(responses, "json.statistics", "mangaId", "statistics"),
         *FETCH_ORDER,
-        *("mangaId", "source", "statistics"),
+        "mangaId", "source", "statistics",
         _id=F.concat("mangaId", F.lit("_"), second),
         snapshotTime=second,
     )
@@ -86,7 +85,7 @@ def statistics_ingest(spark: SparkSession, data_dir: str, store_dir: str | None
     store.report("statistics_ingest", {"responses": outcomes})
     return project(
         flatten_statistics(appended),
-        *("stat_id", "manga_id", "snapshot_time", "follows", "rating_avg", "rating_bayesian"),
+        "stat_id", "manga_id", "snapshot_time", "follows", "rating_avg", "rating_bayesian",
         replies_count="comments_replies_count",
     )
 

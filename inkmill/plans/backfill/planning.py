@@ -15,7 +15,7 @@ from inkmill.jobs import job
 from inkmill.operators.columns import literal_rows, named, project, struct_of
 from inkmill.operators.keyed import union_all
 from inkmill.operators.ordering import batch_number, in_sequence
-from inkmill.session import run_together
+from inkmill.operators.parallel import run_together
 from inkmill.sources.collections import read
 from inkmill.sources.store import Store
 
@@ -125,8 +125,10 @@ def backfill_plan(
     A phase with nothing left is saved as completed and isn't planned again, unless its collection turns out
     to be empty or `start_over` is set.
     """
-    store, manga_docs = Store(spark, store_dir), read(spark, data_dir, "manga_docs")
-    fetched, progress = _fetched(spark, data_dir, phases), load_progress(store)
+    store = Store(spark, store_dir)
+    manga_docs = read(spark, data_dir, "manga_docs")
+    fetched = _fetched(spark, data_dir, phases)
+    progress = load_progress(store)
     for phase in phases:
         if start_over or (progress[phase].completed and fetched[phase].isEmpty()):
             progress[phase] = Progress()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from inkmill.functions.lists import entry_count, joined
+from inkmill.functions.shapes import TEXT, record
 from inkmill.functions.text import if_present, or_default
 from inkmill.jobs import job
 from inkmill.operators.columns import named, project
@@ -19,7 +20,6 @@ from inkmill.plans.documents import read_valid
 from inkmill.plans.responses import FETCH_ORDER, good_json, requests_for_ids
 from inkmill.plans.warehouse.facts import flatten_chapters
 from inkmill.sources.collections import read
-from inkmill.sources.schemas import TEXT, record
 from inkmill.sources.store import Store
 
 # The languages that the library's readers want, the preferred one first, with their labels.

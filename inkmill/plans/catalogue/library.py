@@ -16,12 +16,13 @@ from inkmill.functions.values import read_integer, read_time, seconds_text
 from inkmill.jobs import job
 from inkmill.operators.columns import project
 from inkmill.operators.keyed import latest, union_all
+from inkmill.operators.materialize import checkpoint
 from inkmill.operators.nested import unnest_maps
+from inkmill.operators.parallel import run_together
 from inkmill.plans.catalogue.chapters import readable_chapters
 from inkmill.plans.catalogue.creators import UNKNOWN_NAME, social_links, work_credits
 from inkmill.plans.documents import current_works, first_related_id, last_figures, read_valid
 from inkmill.plans.warehouse.facts import flatten_chapters
-from inkmill.session import checkpoint, run_together
 from inkmill.sources.collections import read
 from inkmill.sources.store import Store, Table
 
@@ -49,7 +50,8 @@ def _table(store: Store, name: str) -> Table:
 
 def library_table(store: Store, name: str) -> DataFrame:
     """A table of the library, without the rows of works whose load hasn't finished."""
-    rows, works = _table(store, name).read(), _table(store, "works")
+    rows = _table(store, name).read()
+    works = _table(store, "works")
     if name == "works" or "manga_id" not in rows.columns:
         return rows
     return rows.join(works.read(), "manga_id", "left_semi") if works.exists() else rows.limit(0)
@@ -137,7 +139,8 @@ def library_load(
     All works are loaded unless `work_ids` names some. Tags that the tag collection doesn't know are skipped
     and listed in `library/unknown_tags`.
     """
-    store, collection = Store(spark, store_dir), partial(read, spark, data_dir)
+    store = Store(spark, store_dir)
+    collection = partial(read, spark, data_dir)
     documents = collection("manga_docs").where(F.col("id").isin(*work_ids) if work_ids else "true")
     works = checkpoint(current_works(documents, "type", "attributes", "relationships"))
 

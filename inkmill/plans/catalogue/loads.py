@@ -12,9 +12,10 @@ from inkmill.functions.text import or_default
 from inkmill.functions.values import iso_text, read_time, utc
 from inkmill.jobs import job
 from inkmill.operators.columns import named, project
+from inkmill.operators.materialize import checkpoint
 from inkmill.operators.nested import unnest
 from inkmill.operators.ordering import batch_number, in_sequence
-from inkmill.session import checkpoint, run_together
+from inkmill.operators.parallel import run_together
 from inkmill.sources.collections import read
 from inkmill.sources.json_dumps import read_dump, write_dump
 from inkmill.sources.schemas import MANGA
@@ -36,7 +37,8 @@ class Mark(NamedTuple):
 
 def _beyond(source: DataFrame, mark: Mark) -> DataFrame:
     """The documents after the mark, with their typed `created_at`."""
-    created_at, marked = F.col("created_at"), utc(mark.created_at)
+    created_at = F.col("created_at")
+    marked = utc(mark.created_at)
     later_key = F.lit(True) if mark.doc_id is None else F.col("_id") > mark.doc_id
     # No offset moves a time by more than a day, so a test on the raw text lets Parquet skip older files.
     eve = F.date_sub(marked, 1).cast("string")
@@ -48,7 +50,8 @@ def _beyond(source: DataFrame, mark: Mark) -> DataFrame:
 
 
 def _append_run(store: Store, source: DataFrame, mark: Mark) -> None:
-    run, new = mark.run + 1, _beyond(source, mark)
+    run = mark.run + 1
+    new = _beyond(source, mark)
     numbered = in_sequence(new.select("created_at", "_id"), [], ["created_at", "_id"])
     pages = project(numbered, "_id", run=F.lit(run), page=batch_number("position", PAGE_SIZE))
     # After a stop before the mark is saved, the label makes the run find its own rows instead of adding them again.
@@ -84,7 +87,8 @@ def catalogue_incremental_load(
 
     One run goes up to each time in `stages` and a last one to the end, so a long load keeps its progress.
     """
-    store, source = Store(spark, store_dir), read(spark, data_dir, "manga_docs")
+    store = Store(spark, store_dir)
+    source = read(spark, data_dir, "manga_docs")
     for until in stages:
         load_increment(store, source.where(read_time("attributes.createdAt") < utc(until)))
     return load_increment(store, source).selectExpr("_id AS doc_id", "id AS manga_id", "created_at", "run", "page")
@@ -155,7 +159,8 @@ def enrich_external_ids(spark: SparkSession, data_dir: str, store_dir: str | Non
     The stored copy is updated by key, and only where a document is new or its fields differ from its links. A
     second run therefore writes nothing.
     """
-    table, links = Store(spark, store_dir).table("enriched_manga_docs", "_id"), F.col("attributes.links")
+    table = Store(spark, store_dir).table("enriched_manga_docs", "_id")
+    links = F.col("attributes.links")
     site_ids = {field: links[site] for field, site in SITE_ID_FIELDS.items()}
     enriched = read(spark, data_dir, "manga_docs").withColumns(site_ids)
     if table.exists():

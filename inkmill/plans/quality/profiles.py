@@ -13,8 +13,10 @@ from inkmill.plans.documents import CREDIT_TYPES, read_valid, related_ids
 from inkmill.sources import schemas
 from inkmill.sources.collections import read
 
-_INTEGER, _FLOAT = ("integer", read_integer), ("float", read_number)
-_TIME, _EPOCH = ("time", read_time), ("time", read_epoch)
+_INTEGER = ("integer", read_integer)
+_FLOAT = ("float", read_number)
+_TIME = ("time", read_time)
+_EPOCH = ("time", read_epoch)
 
 # The raw fields behind the typed warehouse columns, with the expected type and its reader.
 TYPED_FIELDS = {

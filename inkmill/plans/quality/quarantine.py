@@ -15,7 +15,8 @@ from inkmill.sources.store import Store
 
 def count_documents(documents: DataFrame, collection: str, counts: Observation) -> DataFrame:
     """The documents, counted into `counts` as `read`, `valid` and `rejected` while they are processed."""
-    total, valid = F.count("*"), F.count_if(is_valid(collection))
+    total = F.count("*")
+    valid = F.count_if(is_valid(collection))
     return documents.observe(counts, *named(read=total, valid=valid, rejected=total - valid))
 
 

@@ -13,8 +13,8 @@ from inkmill.functions.text import present
 from inkmill.jobs import job
 from inkmill.operators.columns import named, project, struct_of
 from inkmill.operators.keyed import union_all
+from inkmill.operators.parallel import run_together
 from inkmill.plans.documents import rejection_reason, related_ids
-from inkmill.session import run_together
 from inkmill.sources.collections import read
 from inkmill.sources.store import Store
 
@@ -78,7 +78,8 @@ def legacy_document_repair(spark: SparkSession, data_dir: str, store_dir: str |
         "stat_docs": partial(repair_statistics, manga_docs=read(spark, data_dir, "manga_docs")),
         **{name: partial(repair_entities, entity_type=kind) for name, kind in ENTITY_TYPES.items()},
     }
-    counts, descriptions = {name: Observation() for name in repairs}, _descriptions()
+    counts = {name: Observation() for name in repairs}
+    descriptions = _descriptions()
 
     def rewrite(name: str) -> DataFrame:
         docs = repairs[name](read(spark, data_dir, name)).observe(

@@ -4,26 +4,18 @@ Bodies are parsed in the task that scans them. Only what is extracted from them
 repeated deliveries or to choose between several visits.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from inkmill.functions.json_text import read_json
-from inkmill.functions.links import record_key, work_url
 from inkmill.functions.lists import computed_once
 from inkmill.functions.markup import outline
 from inkmill.functions.text import contains_any, or_default
-from inkmill.operators.columns import project
 from inkmill.operators.keyed import count_by
-from inkmill.operators.nested import unnest
-from inkmill.session import checkpoint_measuring, spread
-from inkmill.sources.store import Table
+from inkmill.operators.parallel import spread
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
-LAST_REQUEST = ("fetched_at", "last_fetch_id")
-MAX_BROADCAST_IDS = 1_000_000
 
 # Phrases, in lower case, that mark the challenge pages of bot protection.
 CHALLENGE_PHRASES = (
@@ -79,52 +71,3 @@ def json_outcome(is_good: Column) -> Column:
 def count_outcomes(responses: DataFrame) -> dict[str, int]:
     """How many distinct entries have each `json_outcome`, held in the column `outcome`."""
     return count_by(responses.select("fetch_id", "outcome").distinct(), "outcome", ("good", "malformed", "failed"))
-
-
-def latest_where(value: Column | str, condition: Column) -> Column:
-    """Aggregate: `value` in the latest entry that meets `condition`, or null."""
-    return F.max_by(value, F.when(condition, F.struct(*FETCH_ORDER)))
-
-
-def latest_filled(name: str) -> Column:
-    """Aggregate: the latest non-null value of a column, under the column's name."""
-    return latest_where(name, F.isnotnull(name)).alias(name)
-
-
-def last_request() -> list[Column]:
-    """Aggregates: the `LAST_REQUEST` columns, by which a record remembers how much of the log it was made from."""
-    return [F.max("fetched_at").alias("fetched_at"), F.max("fetch_id").alias("last_fetch_id")]
-
-
-def of_outdated_records(fetch_log: DataFrame, kinds: Sequence[str], records: Table) -> DataFrame:
-    """All log entries of the works that have had a request of these kinds since their record was stored.
-
-    A rerun so parses only what changed. If too many works changed to broadcast their ids, the whole log is
-    returned: parsing it again is cheaper than shuffling its bodies, and gives the same records.
-    """
-    if not records.exists():
-        return fetch_log
-    requested = requests_for_ids(fetch_log, *kinds).groupBy("source_id").agg(*last_request())
-    outdated = requested.join(records.read(), ["source_id", "last_fetch_id"], "left_anti")
-    outdated, count = checkpoint_measuring(outdated.select("source_id"), F.count("*"))
-    return fetch_log.join(F.broadcast(outdated), "source_id", "left_semi") if count <= MAX_BROADCAST_IDS else fetch_log
-
-
-def record_identity(site: str) -> dict[str, Column | str]:
-    """The columns that say which work of which site a record is about, from its `source_id`."""
-    return {
-        "record_key": record_key(F.lit(site), "source_id"),
-        "source_id": "source_id",
-        "source_url": work_url(site, "source_id"),
-    }
-
-
-def on_pages_of(kinds: Sequence[str], extracted: Column) -> Column:
-    """`extracted` for the outlined pages of the given kinds, and null for every other entry."""
-    return F.when(F.col("kind").isin(*kinds) & F.isnotnull("outline"), extracted)
-
-
-def listed_on_pages(pages: DataFrame, entries: Column) -> DataFrame:
-    """One row per struct in each distinct response's list: `fetch_id`, `source_id`, `position`, its fields."""
-    lists = project(pages, "fetch_id", "source_id", entries=entries).dropDuplicates(["fetch_id"])
-    return unnest(lists, "entries").select("fetch_id", "source_id", "position", "entry.*")

@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmill.functions.lists import entry_count, joined
+from inkmill.functions.shapes import TEXT, TEXTS, record, records
 from inkmill.functions.text import if_present
 from inkmill.jobs import job
 from inkmill.operators.columns import project, struct_of
 from inkmill.operators.nested import unnest
-from inkmill.plans.responses import FETCH_ORDER, of_kind, record_identity, with_json
+from inkmill.plans.responses import FETCH_ORDER, of_kind, with_json
+from inkmill.plans.sites.assembly import record_identity
 from inkmill.sources.collections import read
-from inkmill.sources.schemas import TEXT, TEXTS, record, records
 from inkmill.sources.store import Store
 
 _MEDIA = records(
@@ -70,7 +71,7 @@ def al_collect(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     table.insert_absent(work_records(read(spark, data_dir, "fetch_log")))
     return project(
         table.read(),
-        *("fetch_id", "position", "record_key", "status"),
+        "fetch_id", "position", "record_key", "status",
         review_count=entry_count("reviews"),
         recommendation_count=entry_count("recommendations"),
         review_texts=joined("reviews", "\n"),

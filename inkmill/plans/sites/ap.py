@@ -8,15 +8,14 @@ from inkmill.functions.json_text import read_json, scalar_text
 from inkmill.functions.links import AP_HOST, linked_slug
 from inkmill.functions.lists import distinct_by, entry_count, first_entry, if_filled, joined, using
 from inkmill.functions.pages import Page, attribute, is_inside
+from inkmill.functions.shapes import TEXT, record, records
 from inkmill.functions.text import or_default, trimmed
 from inkmill.functions.values import read_number
 from inkmill.jobs import job
 from inkmill.operators.columns import named, project, struct_of
-from inkmill.plans.responses import (
-    FETCH_ORDER,
+from inkmill.plans.responses import FETCH_ORDER, good_pages, is_blocked, requests_for_ids, with_outline
+from inkmill.plans.sites.assembly import (
     LAST_REQUEST,
-    good_pages,
-    is_blocked,
     last_request,
     latest_filled,
     latest_where,
@@ -24,11 +23,8 @@ from inkmill.plans.responses import (
     of_outdated_records,
     on_pages_of,
     record_identity,
-    requests_for_ids,
-    with_outline,
 )
 from inkmill.sources.collections import read
-from inkmill.sources.schemas import TEXT, record, records
 from inkmill.sources.store import Store
 
 PAGE_KINDS = ("ap_main", "ap_recs", "ap_reviews")
@@ -156,11 +152,12 @@ def work_records(fetch_log: DataFrame) -> DataFrame:
         *last_request(),
         *named(links=F.concat(*link_lists), blocked=F.count_distinct("blocked_id")),
     )
-    reached, has_any = F.isnotnull("overview"), entry_count("reviews") + entry_count("links") > 0
+    reached = F.isnotnull("overview")
+    has_any = entry_count("reviews") + entry_count("links") > 0
     return project(
         works,
         *LAST_REQUEST,
-        *("overview", "raw_prefix", "blocked"),
+        "overview", "raw_prefix", "blocked",
         **record_identity("ap"),
         status=F.when(~reached, "error").when(has_any, "ok").otherwise("no_reviews"),
         reviews=F.when(reached, F.col("reviews")),
@@ -212,7 +209,7 @@ def ap_collect(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     table.upsert(work_records(of_outdated_records(read(spark, data_dir, "fetch_log"), PAGE_KINDS, table)))
     return project(
         table.read(),
-        *("record_key", "status", "overview.title"),
+        "record_key", "status", "overview.title",
         review_count=entry_count("reviews"),
         recommended_slugs=joined("recommendations.slug", ","),
         blocked="blocked",

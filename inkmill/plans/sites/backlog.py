@@ -51,7 +51,9 @@ def missing_ranges(numbers: DataFrame, up_to: int, batch_size: int) -> DataFrame
     """
     beyond_end = numbers.agg((F.greatest(F.max("number"), F.lit(up_to)) + 1).alias("number"))
     ordered = in_sequence(numbers.select("number").distinct().union(beyond_end), [], ["number"], previous=["number"])
-    first, last, existing_before = or_default("previous.number", 0) + 1, F.col("number") - 1, F.col("position") - 1
+    first = or_default("previous.number", 0) + 1
+    last = F.col("number") - 1
+    existing_before = F.col("position") - 1
     return project(
         ordered.where(first <= last),
         first_id=first,

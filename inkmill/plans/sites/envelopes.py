@@ -15,9 +15,10 @@ from inkmill.functions.text import ColumnOrName, present
 from inkmill.jobs import job
 from inkmill.operators.columns import project, struct_of
 from inkmill.operators.keyed import latest, union_all
+from inkmill.operators.materialize import checkpoint
+from inkmill.operators.parallel import run_together
 from inkmill.plans.responses import FETCH_ORDER
 from inkmill.plans.sites import al, ap, mal, mu
-from inkmill.session import checkpoint, run_together
 from inkmill.sources.collections import read
 from inkmill.sources.schemas import SOURCE_RECORD
 from inkmill.sources.store import Store

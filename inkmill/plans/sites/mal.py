@@ -10,26 +10,23 @@ from inkmill.functions.json_text import read_json
 from inkmill.functions.links import linked_work_id
 from inkmill.functions.lists import distinct_by, entry_count, first_entry, joined, using
 from inkmill.functions.pages import Page, attribute
+from inkmill.functions.shapes import TEXT, record
 from inkmill.functions.text import if_present, or_default
 from inkmill.functions.values import read_integer, read_score
 from inkmill.jobs import job
 from inkmill.operators.columns import project, struct_of
-from inkmill.plans.responses import (
-    FETCH_ORDER,
+from inkmill.plans.responses import FETCH_ORDER, good_pages, requests_for_ids, with_outline
+from inkmill.plans.sites.assembly import (
     LAST_REQUEST,
-    good_pages,
     last_request,
     latest_filled,
     listed_on_pages,
     of_outdated_records,
     on_pages_of,
     record_identity,
-    requests_for_ids,
-    with_outline,
 )
 from inkmill.plans.sites.records import STORED_REASON_LENGTH, STORED_REVIEW_LENGTH
 from inkmill.sources.collections import read
-from inkmill.sources.schemas import TEXT, record
 from inkmill.sources.store import Store
 
 PAGE_KINDS = ("mal_main", "mal_recs", "mal_reviews")
@@ -229,7 +226,7 @@ def mal_collect(spark: SparkSession, data_dir: str, store_dir: str | None = None
     table.upsert(work_records(of_outdated_records(read(spark, data_dir, "fetch_log"), PAGE_KINDS, table)))
     return project(
         table.read(),
-        *("record_key", "source_url", "status", "facts.eng_name", "facts.score"),
+        "record_key", "source_url", "status", "facts.eng_name", "facts.score",
         review_count=entry_count("reviews"),
         recommendation_count=entry_count("recommendations"),
         recommended_ids=joined("recommendations.target_id", ","),

@@ -8,30 +8,26 @@ from pyspark.sql import functions as F
 from inkmill.functions.json_text import read_json
 from inkmill.functions.links import mentioned_work_id
 from inkmill.functions.lists import computed_once, entry_count, first_entry, using
+from inkmill.functions.shapes import TEXT, record, records
 from inkmill.functions.text import or_default
 from inkmill.jobs import job
 from inkmill.operators.columns import named, project, struct_of
 from inkmill.operators.keyed import latest
+from inkmill.operators.materialize import checkpoint
 from inkmill.operators.ordering import batch_number
 from inkmill.operators.paging import pages_read
-from inkmill.plans.responses import (
-    FETCH_ORDER,
+from inkmill.operators.parallel import run_together
+from inkmill.plans.responses import FETCH_ORDER, count_outcomes, has_content, json_outcome, of_kind, requests_for_ids
+from inkmill.plans.sites.assembly import (
     LAST_REQUEST,
-    count_outcomes,
-    has_content,
-    json_outcome,
     last_request,
     latest_filled,
     latest_where,
     listed_on_pages,
-    of_kind,
     of_outdated_records,
     record_identity,
-    requests_for_ids,
 )
-from inkmill.session import checkpoint, run_together
 from inkmill.sources.collections import read
-from inkmill.sources.schemas import TEXT, record, records
 from inkmill.sources.store import Store
 
 ENTRIES_PER_PAGE = 20

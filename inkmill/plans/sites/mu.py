@@ -9,21 +9,12 @@ from inkmill.functions.pages import Page, attribute
 from inkmill.jobs import job
 from inkmill.operators.columns import named, project, struct_of
 from inkmill.operators.keyed import latest
+from inkmill.operators.materialize import checkpoint
 from inkmill.operators.nested import unnest
 from inkmill.operators.ordering import batch_number, in_sequence
 from inkmill.operators.paging import pages_read
-from inkmill.plans.responses import (
-    FETCH_ORDER,
-    LAST_REQUEST,
-    good_pages,
-    last_request,
-    latest_filled,
-    of_outdated_records,
-    record_identity,
-    requests_for_ids,
-    with_outline,
-)
-from inkmill.session import checkpoint
+from inkmill.plans.responses import FETCH_ORDER, good_pages, requests_for_ids, with_outline
+from inkmill.plans.sites.assembly import LAST_REQUEST, last_request, latest_filled, of_outdated_records, record_identity
 from inkmill.sources.collections import read
 from inkmill.sources.store import Store
 

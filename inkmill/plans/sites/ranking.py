@@ -9,13 +9,13 @@ from inkmill.functions.text import or_default, zero_padded
 from inkmill.jobs import job
 from inkmill.operators.columns import project
 from inkmill.operators.keyed import earliest, latest, lookup
+from inkmill.operators.materialize import checkpoint
 from inkmill.operators.nested import unnest
 from inkmill.operators.ordering import in_sequence
 from inkmill.operators.paging import pages_read
 from inkmill.plans.responses import FETCH_ORDER, good_pages
 from inkmill.plans.sites.mal import WORK_LINK
 from inkmill.plans.sites.records import is_successful
-from inkmill.session import checkpoint
 from inkmill.sources.collections import read
 from inkmill.sources.store import Store
 

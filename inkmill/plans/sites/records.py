@@ -46,7 +46,7 @@ def source_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     return project(
         latest_reviews(read(spark, data_dir, "source_records")),
-        *("record_key", "position", "source"),
+        "record_key", "position", "source",
         review_id="review.reviewId",
         author="review.user",
         score=read_score(trimmed("review.score")),

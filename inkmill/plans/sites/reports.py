@@ -17,7 +17,7 @@ def attempts_by_status(source_records: DataFrame) -> DataFrame:
     """Per source and status: the number of attempts, and sums of what they brought."""
     attempts = project(
         source_records,
-        *("record_id", "source", "status"),
+        "record_id", "source", "status",
         reviews=entry_count("reviews.reviewId"),
         recommendations=entry_count("recommendations.id"),
         described=present("main.title") | present("main.synopsis"),
@@ -81,7 +81,8 @@ def fetch_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
             timed=F.count("elapsed_ms"),
         )
     )
-    done, pending = F.count_if("is_done"), F.count_if(~F.col("is_done"))
+    done = F.count_if("is_done")
+    pending = F.count_if(~F.col("is_done"))
     seconds = seconds_between(F.min("first_at"), F.max("last_at")).cast("double")
     per_hour = F.try_divide(done * 3600.0, seconds)
     figures = named(

@@ -13,11 +13,12 @@ from inkmill.functions.values import utc
 from inkmill.jobs import job
 from inkmill.operators.columns import project
 from inkmill.operators.keyed import count_by_pair, earliest, latest, lookup, union_all
+from inkmill.operators.materialize import checkpoint
 from inkmill.operators.merging import latest_fields, with_field_stamps
 from inkmill.operators.ordering import in_sequence
+from inkmill.operators.parallel import run_together
 from inkmill.plans.documents import REVIEW_SITES
 from inkmill.plans.sites.records import RECORD_ORDER, is_successful
-from inkmill.session import checkpoint, run_together
 from inkmill.sources import files
 from inkmill.sources.collections import read
 from inkmill.sources.lake import append_to_lake, read_lake
@@ -68,7 +69,7 @@ def source_replace_upsert(
     changes = merge_replacing(table, last).select("_id").join(known, "_id", "left").fillna({"change": "inserted"})
     return project(
         table.read().join(changes, "_id", "left").withColumnRenamed("_id", "record_key"),
-        *("record_key", "record_id", "source", "status", "fetched_at", "source_url", "main.title"),
+        "record_key", "record_id", "source", "status", "fetched_at", "source_url", "main.title",
         **_list_lengths(F.array_size),
         change=or_default("change", "kept"),
     )
@@ -87,7 +88,7 @@ def source_field_upsert(
         merge_by_field(table, load)
     return project(
         table.read().withColumnRenamed("_id", "record_key"),
-        *("record_key", "record_id", "source", "source_id", "source_url", "status", "fetched_at", "main.title"),
+        "record_key", "record_id", "source", "source_id", "source_url", "status", "fetched_at", "main.title",
         metadata_error="errors.metadata",
         **_list_lengths(F.array_size),
     )
@@ -147,14 +148,15 @@ def multi_source_collect(
     store.report("multi_source_collect", outcomes)
     return project(
         union_all(table.read() for table in tables.values()).withColumnRenamed("_id", "record_key"),
-        *("record_key", "record_id", "source", "source_id", "status", "fetched_at", "main.title"),
+        "record_key", "record_id", "source", "source_id", "status", "fetched_at", "main.title",
         **_list_lengths(entry_count),
     )
 
 
 def archive(entries: DataFrame, lake_dir: str) -> None:
     """Append the entries that the lake doesn't hold yet, looking only into the folders of their days."""
-    spark, new = entries.sparkSession, entries.dropDuplicates(["record_id"])
+    spark = entries.sparkSession
+    new = entries.dropDuplicates(["record_id"])
     if files.exists(spark, lake_dir):
         day = F.col("fetched_at").cast("date").cast("string")
         first_day, last_day = entries.agg(F.min(day), F.max(day)).first()

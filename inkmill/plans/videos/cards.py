@@ -10,7 +10,7 @@ from inkmill.functions.text import contains_any, or_default
 from inkmill.jobs import job
 from inkmill.operators.columns import project, where_computed
 from inkmill.operators.nested import unnest
-from inkmill.session import spread
+from inkmill.operators.parallel import spread
 from inkmill.sources.collections import read
 
 SEARCH_ORDER = ("fetched_at", "search_id")

@@ -10,9 +10,10 @@ from inkmill.functions.lists import joined
 from inkmill.jobs import job
 from inkmill.operators.columns import named, project
 from inkmill.operators.keyed import count_by, lookup
+from inkmill.operators.materialize import checkpoint
+from inkmill.operators.parallel import run_together
 from inkmill.plans.documents import current_works, last_figures
 from inkmill.plans.videos.cards import MIN_VIEWS, OUTCOMES, search_results, sightings
-from inkmill.session import checkpoint, run_together
 from inkmill.sources.collections import read
 from inkmill.sources.store import Store
 
@@ -26,7 +27,7 @@ def as_videos(sighted: DataFrame) -> DataFrame:
     """Each sighting as a row of the video table, as if it were the video's only one."""
     return project(
         sighted,
-        *("video_id", "channel_title", "channel_id", "title", "view_count", "language"),
+        "video_id", "channel_title", "channel_id", "title", "view_count", "language",
         video_url=video_url("video_id"),
         channel_url=channel_url("channel_id"),
         raw_view_text="view_text",

@@ -77,7 +77,8 @@ def best_track(captions: Column) -> Column:
 @job
 def video_transcripts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store one transcript per video: published captions before speech recognition, Vietnamese before English."""
-    store, visits = Store(spark, store_dir), read(spark, data_dir, "video_details")
+    store = Store(spark, store_dir)
+    visits = read(spark, data_dir, "video_details")
     tracks = project(visits, "video_id", *VISIT_ORDER, track=computed_once(best_track(F.col("captions"))))
     first = earliest(tracks.where("track IS NOT NULL"), "video_id", VISIT_ORDER)
     table = store.table("video_transcripts", "video_id")

@@ -57,12 +57,14 @@ def video_search_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A search is done once it was tried, whatever came back. A video that two searches found counts twice.
     """
-    task, searches = ["manga_id", "query"], read(spark, data_dir, "video_searches")
+    task = ["manga_id", "query"]
+    searches = read(spark, data_dir, "video_searches")
     works = current_works(read(spark, data_dir, "manga_docs"), titles=_titles())
     titles = project(works, "manga_id", title=F.explode_outer("titles"))
     found = sightings(search_results(searches)).groupBy("search_id").agg(F.count_distinct("video_id").alias("videos"))
     done = latest(searches.select(*task, *SEARCH_ORDER), task, SEARCH_ORDER).join(found, "search_id", "left")
-    tasks, finished = F.count("query"), F.count("search_id")
+    tasks = F.count("query")
+    finished = F.count("search_id")
     figures = named(
         tasks=tasks,
         done=finished,

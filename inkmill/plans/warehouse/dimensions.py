@@ -87,7 +87,8 @@ def flatten_covers(cover_docs: DataFrame) -> DataFrame:
 
 def flatten_tags(tag_docs: DataFrame) -> DataFrame:
     """The tag dimension: a row per tag and language, or one with language '' for a tag without texts."""
-    names, descriptions = F.col("attributes.name"), F.col("attributes.description")
+    names = F.col("attributes.name")
+    descriptions = F.col("attributes.description")
     languages = F.array_union(*(F.ifnull(F.map_keys(texts), F.array()) for texts in (names, descriptions)))
     language = F.col("lang_code")
     return project(

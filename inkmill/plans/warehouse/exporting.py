@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from inkmill.functions.values import iso_text
-from inkmill.session import run_together
+from inkmill.operators.parallel import run_together
 from inkmill.sources.collections import read
 
 log = logging.getLogger(__name__)

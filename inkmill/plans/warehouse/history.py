@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from inkmill.jobs import job
 from inkmill.operators.columns import project
 from inkmill.operators.keyed import latest, lookup
+from inkmill.operators.materialize import checkpoint
 from inkmill.operators.ordering import in_sequence
 from inkmill.plans.documents import read_valid
 from inkmill.plans.warehouse.dimensions import flatten_works
-from inkmill.session import checkpoint
 from inkmill.sources.store import Store
 
 TRACKED = ("title_en", "status", "content_rating")
@@ -46,7 +46,8 @@ def manga_history(spark: SparkSession, data_dir: str, store_dir: str | None = No
     that arrives late takes its place in the middle of a history.
     """
     store = Store(spark, store_dir)
-    history, seen = store.table("manga_history", "manga_id"), store.table("manga_states")
+    history = store.table("manga_history", "manga_id")
+    seen = store.table("manga_states")
     states = new = work_states(read_valid(spark, data_dir, "manga_docs"))
     if seen.exists():
         new = checkpoint(new.join(seen.read(), "doc_id", "left_anti"))

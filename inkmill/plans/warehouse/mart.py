@@ -11,13 +11,13 @@ from inkmill.jobs import job
 from inkmill.operators.checks import check_results, failing_values
 from inkmill.operators.columns import named, project
 from inkmill.operators.keyed import lookup
+from inkmill.operators.parallel import run_together
 from inkmill.plans.documents import read_valid
 from inkmill.plans.quality.quarantine import quarantine
 from inkmill.plans.warehouse.bridges import creator_biographies, related_edges, work_tags
 from inkmill.plans.warehouse.dimensions import flatten_tags, flatten_works
 from inkmill.plans.warehouse.expectations import EXPECTATIONS
 from inkmill.plans.warehouse.facts import flatten_chapters, flatten_statistics
-from inkmill.session import run_together
 from inkmill.sources.store import Store
 
 MART = "fact_manga_popularity"
@@ -56,7 +56,9 @@ def days_per_chapter(first: Column, last: Column, chapters: Column) -> Column:
 
 def chapter_measures(fact_chapters: DataFrame) -> DataFrame:
     """Per work: its distinct chapters, and when and at what rhythm they came out."""
-    chapters, first, last = F.count_distinct("chapter_id"), F.min("publish_at"), F.max("publish_at")
+    chapters = F.count_distinct("chapter_id")
+    first = F.min("publish_at")
+    last = F.max("publish_at")
     return fact_chapters.groupBy("manga_id").agg(
         *named(
             num_chapters=chapters,
@@ -102,7 +104,7 @@ def describe_works(dim_manga: DataFrame, measures: DataFrame) -> DataFrame:
     """Each work document beside the `measures` of its work. Numbers without data are 0."""
     works = project(
         dim_manga,
-        *("doc_id", "manga_id", "title_en", "year", "status", "demographic", "content_rating", "original_language"),
+        "doc_id", "manga_id", "title_en", "year", "status", "demographic", "content_rating", "original_language",
         manga_created_at="created_at",
         manga_updated_at="updated_at",
     )

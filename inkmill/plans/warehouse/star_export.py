@@ -76,7 +76,8 @@ def star_schema_export(
     documents_read, rows_written = {}, {}
 
     def export(collection: str, documents: DataFrame, table: str) -> DataFrame:
-        read_in, written = Observation(), Observation()
+        read_in = Observation()
+        written = Observation()
         # Counting keeps whole structs in the scan, so it goes with the first table, which needs most of them.
         counts_documents = table == next(iter(STAR_SCHEMA[collection]))
         if counts_documents:

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from inkmill.functions.values import read_integer, read_number, read_time
 from inkmill.jobs import job
-from inkmill.session import run_together
+from inkmill.operators.parallel import run_together
 from inkmill.sources.csv_files import read_csv
 from inkmill.sources.store import Store
 

@@ -114,7 +114,8 @@ def wide_csv_export(
     store = Store(spark, store_dir)
 
     def export(collection: str, documents: DataFrame, table: str) -> dict:
-        rows, counts = WIDE_SCHEMA[collection][table](documents).drop("doc_id", "position"), Observation()
+        rows = WIDE_SCHEMA[collection][table](documents).drop("doc_id", "position")
+        counts = Observation()
         complete = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in rows.columns[:LEADING_COLUMNS]))
         counted = rows.observe(counts, *named(written=F.count_if(complete), dropped=F.count_if(~complete)))
         cells = as_cells(counted.where(complete), without_controls)

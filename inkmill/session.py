@@ -1,16 +1,12 @@
-"""The Spark session, its shared working folder, and keeping its cores busy."""
+"""The Spark session and its shared working folder."""
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-CONCURRENT_ACTIONS = 8
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -55,48 +51,3 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def _measuring(rows: DataFrame, measures: Sequence[Column], keep: Callable[[DataFrame], DataFrame]) -> tuple:
-    observation = Observation()
-    kept = keep(rows.observe(observation, *(measure.alias(str(at)) for at, measure in enumerate(measures))))
-    return kept, *(observation.get[str(at)] for at in range(len(measures)))
-
-
-def checkpoint_measuring(rows: DataFrame, *measures: Column) -> tuple:
-    """The checkpointed `rows`, followed by the values of aggregates taken over them in the same pass."""
-    return _measuring(rows, measures, checkpoint)
-
-
-def save(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but through a Parquet table in the shared folder.
-
-    A checkpoint inherits its plan's size estimate, which every self-join of a loop squares. A table has a true size.
-    """
-    folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-def save_measuring(rows: DataFrame, *measures: Column) -> tuple:
-    """The saved `rows`, followed by the values of aggregates taken over them in the same pass."""
-    return _measuring(rows, measures, save)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """`rows` on all cores, ahead of costly parsing. Only an input that would leave half of them idle is shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
-
-
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions concurrently, so that small ones use the cores that large ones leave."""
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from inkmill.sources.schemas import SOURCE_RECORD, TEXT, record
+from inkmill.functions.shapes import TEXT, record
+from inkmill.sources.schemas import SOURCE_RECORD
 
 FOLDERS = ("source", "YYYY", "MM", "DD")
 SCHEMA = StructType([*SOURCE_RECORD, *record(key_sha1=TEXT, YYYY=TEXT, MM=TEXT, DD=TEXT)])

@@ -4,23 +4,9 @@ Documents hold numbers and times as text, because the same field arrives as `201
 They are typed when they are flattened.
 """
 
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, LongType, StructType, TimestampNTZType
 
-TEXT = StringType()
-FLAG = BooleanType()
-TEXTS = MapType(TEXT, TEXT)
+from inkmill.functions.shapes import FLAG, TEXT, TEXTS, record, records
 
 # The fields in which a creator document links to the creator's pages elsewhere.
 SOCIAL_FIELDS = (
@@ -29,21 +15,6 @@ SOCIAL_FIELDS = (
 )
 
 
-def record(**fields: DataType) -> StructType:
-    """A struct of nullable fields, in the order given."""
-    return StructType([StructField(name, kind) for name, kind in fields.items()])
-
-
-def records(**fields: DataType) -> ArrayType:
-    """A list of such structs."""
-    return ArrayType(record(**fields))
-
-
-def fields_of(schema: StructType, *names: str) -> StructType:
-    """The part of a schema that has the given fields."""
-    return StructType([schema[name] for name in names])
-
-
 def _entity(**fields: DataType) -> StructType:
     """A stored response about one entity: under `data` today, at the top level in the older layout."""
     attributes = record(**fields, createdAt=TEXT, updatedAt=TEXT, version=TEXT)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from inkmill.operators.keyed import lookup, union_all
-from inkmill.session import checkpoint_measuring, scratch_folder
+from inkmill.operators.materialize import checkpoint_measuring
+from inkmill.session import scratch_folder
 from inkmill.sources import files
 
 log = logging.getLogger(__name__)
@@ -36,7 +37,8 @@ class _Write(NamedTuple):
 
 def _writes(spark: SparkSession, path: str, only_finished: bool = True) -> list[_Write]:
     """The writes under `path`, oldest first."""
-    marker, writes = "/_SUCCESS" if only_finished else "", []
+    marker = "/_SUCCESS" if only_finished else ""
+    writes = []
     for match in files.matching(spark, f"{path}/[0-9]*{marker}"):
         folder = match.removesuffix(marker)
         number, mode, *label = folder.rpartition("/")[2].split("-", 2)

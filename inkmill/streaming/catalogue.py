@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from inkmill.jobs import job
 from inkmill.operators.columns import named, project
+from inkmill.operators.parallel import run_together
 from inkmill.plans.documents import SNAPSHOT_ORDER, is_snapshot, is_valid, snapshots
 from inkmill.plans.warehouse.facts import flatten_chapters
 from inkmill.plans.warehouse.mart import days_per_chapter
-from inkmill.session import run_together
 from inkmill.sources.collections import read_stream
 from inkmill.sources.store import Store
 from inkmill.streaming.runner import CATCH_UP, Pace, run_stream
@@ -24,7 +24,9 @@ def _merged_figures(rows: DataFrame) -> DataFrame:
 
 def _merged_patterns(rows: DataFrame) -> DataFrame:
     """Per work: its chapters, the time over which they came out, and their rhythm."""
-    chapters, first, last = F.sum("num_chapters"), F.min("first_publish_at"), F.max("last_publish_at")
+    chapters = F.sum("num_chapters")
+    first = F.min("first_publish_at")
+    last = F.max("last_publish_at")
     pattern = named(
         num_chapters=chapters,
         first_publish_at=first,
@@ -73,7 +75,8 @@ def stream_chapter_patterns(
 ) -> DataFrame:
     """Keep each work's chapter count and release rhythm current; a copy of a chapter never counts again."""
     store = Store(spark, store_dir)
-    patterns, seen = store.table("chapter_patterns", "manga_id"), store.table("chapters_seen", "manga_id", "chapter_id")
+    patterns = store.table("chapter_patterns", "manga_id")
+    seen = store.table("chapters_seen", "manga_id", "chapter_id")
 
     def apply(chapters: DataFrame, label: str) -> None:
         new = seen.insert_absent(chapters.select(*seen.key).distinct(), label)

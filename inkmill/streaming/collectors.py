@@ -41,7 +41,8 @@ def stream_fetch_outcomes(
     a repeated one not again.
     """
     store = Store(spark, store_dir)
-    counts, seen = store.table("fetch_outcomes", "source", "day"), store.table("fetches_seen", "fetch_id")
+    counts = store.table("fetch_outcomes", "source", "day")
+    seen = store.table("fetches_seen", "fetch_id")
 
     def totals(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*counts.key).agg(*(F.sum(name).alias(name) for name in ("requests", *REQUEST_OUTCOMES)))
@@ -107,7 +108,8 @@ def stream_video_upsert(
     the ever longer lists of a video that is on most pages.
     """
     store = Store(spark, store_dir)
-    videos, seen = store.table("live_videos", "video_id"), store.table("video_sightings", "search_id")
+    videos = store.table("live_videos", "video_id")
+    seen = store.table("video_sightings", "search_id")
 
     def apply(sighted: DataFrame, label: str) -> None:
         new = as_videos(seen.insert_absent(sighted.distinct(), label)).drop(*SETS).withColumn("sightings", F.lit(1))

@@ -17,11 +17,14 @@ def components(edges):
 def depths(edges):
     """Each node with its nearest start and depth, by breadth-first search."""
     nodes = {node for edge in edges for node in edge}
-    level, found, depth = {node: node for node in nodes - {target for _, target in edges}}, {}, 0
+    level = {node: node for node in nodes - {target for _, target in edges}}
+    found = {}
+    depth = 0
     while level:
         found |= {node: (start, depth) for node, start in level.items()}
         offers = sorted((level[source], target) for source, target in edges if source in level and target not in found)
-        level, depth = {target: start for start, target in reversed(offers)}, depth + 1
+        level = {target: start for start, target in reversed(offers)}
+        depth = depth + 1
     return [(node, *found.get(node, (None, None))) for node in nodes]
 
 

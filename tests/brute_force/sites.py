@@ -150,9 +150,13 @@ def mal_collect(data_dir):
 def ranking_crawl(data_dir):
     collected = {row["_id"] for row in load(data_dir, "source_records") if row["status"] in ("ok", "no_reviews")}
     for run, rows in by_id(entries(data_dir, "mal_ranking")):
-        pages, seen, fruitless, page_number = {row["page"]: page for row, page in good(rows)}, set(), 0, 0
+        pages = {row["page"]: page for row, page in good(rows)}
+        seen = set()
+        fruitless = 0
+        page_number = 0
         while fruitless < 10:
-            page_number, fruitless = page_number + 1, fruitless + 1
+            page_number = page_number + 1
+            fruitless = fruitless + 1
             page = pages.get(page_number, parse(""))
             for link in page.select("a.hoverinfo_trigger") or page.select("td.title a") or page.select("a"):
                 if (found := work_id(link)) and found not in seen:
@@ -229,12 +233,14 @@ def is_blocked(row):
 def ap_collect(data_dir):
     for source_id, rows in by_id(entries(data_dir, "ap_main", "ap_recs", "ap_reviews")):
         bodies = {row["kind"]: row["body"] for row, _ in good(rows) if not is_blocked(row)}
-        key, blocked = f"ap_{source_id}", sum(map(is_blocked, rows))
+        key = f"ap_{source_id}"
+        blocked = sum(map(is_blocked, rows))
         if "ap_main" not in bodies:
             yield key, "error", None, 0, "", blocked, None
             continue
         main, more, reviewed = (parse(bodies.get(kind, "")) for kind in ("ap_main", "ap_recs", "ap_reviews"))
-        listed, reviews = dict.fromkeys(entry[0] for entry in slugs(main) + slugs(more)), written_reviews(reviewed)
+        listed = dict.fromkeys(entry[0] for entry in slugs(main) + slugs(more))
+        reviews = written_reviews(reviewed)
         status = "ok" if listed or reviews else "no_reviews"
         yield key, status, overview(main)[0], len(reviews), ",".join(listed), blocked, bodies["ap_main"][:20000]
 
@@ -264,7 +270,9 @@ def comments(page):
 
 def mu_comment_threads(data_dir):
     for source_id, rows in by_id(entries(data_dir, "mu_comments")):
-        pages, seen, positions = {row["page"]: comments(page) for row, page in good(rows)}, {""}, itertools.count(1)
+        pages = {row["page"]: comments(page) for row, page in good(rows)}
+        seen = {""}
+        positions = itertools.count(1)
         for page_number in itertools.takewhile(pages.__contains__, itertools.count(1)):
             for comment in pages[page_number]:
                 if comment[1] not in seen:

@@ -25,7 +25,8 @@ def dig(value, *path, kind):
 
 
 def results_object(page):
-    rest, depth = "{" + page.partition("ytInitialData")[2].partition("{")[2], 0
+    rest = "{" + page.partition("ytInitialData")[2].partition("{")[2]
+    depth = 0
     for token in re.finditer(r'"(?:[^"\\]|\\.)*"|[{}]', rest):
         depth += {"{": 1, "}": -1}.get(token[0], 0)
         if not depth:
@@ -166,7 +167,8 @@ def video_search_progress(data_dir):
     for work_id, _, _, query in run_sql(data_dir, equivalent_statements()["video_search_tasks"])[1]:
         queries[work_id].append((work_id, query))
     for work_id in current_works(data_dir):
-        tasks, done = len(queries[work_id]), [latest[task] for task in queries[work_id] if task in latest]
+        tasks = len(queries[work_id])
+        done = [latest[task] for task in queries[work_id] if task in latest]
         upserted = sum(len(sightings(search)) for search in done)
         yield work_id, tasks, len(done), tasks - len(done), 0 < tasks == len(done), upserted
 

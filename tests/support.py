@@ -23,7 +23,8 @@ def rows_of(frame):
 
 def assert_rows(frame, expected):
     """The DataFrame has exactly the expected rows, in any order, with doubles equal up to rounding."""
-    actual, expected = rows_of(frame), sorted(map(tuple, expected), key=_order)
+    actual = rows_of(frame)
+    expected = sorted(map(tuple, expected), key=_order)
     for one, other in zip(actual, expected):
         assert one == tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in other)
     assert len(actual) == len(expected)

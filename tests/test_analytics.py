@@ -115,7 +115,8 @@ def test_one_scored_review_is_enough_to_learn_from(spark, data):
 
 def test_suggestions_follow_tastes_and_leave_out_reviewed_works(spark, data, store_dir):
     # Made-up readers: the even ones love the even works and the odd ones the odd works.
-    chance, reviews = random.Random(0), defaultdict(list)
+    chance = random.Random(0)
+    reviews = defaultdict(list)
     for reader in range(80):
         for number in chance.sample(range(90), 30):
             reviews[f"mal_{number}"].append({"user": str(reader), "score": "9" if reader % 2 == number % 2 else "2"})
@@ -141,7 +142,8 @@ def test_suggestions_are_the_best_of_all_pairs_under_the_model(spark):
         scales = {f"{prefix}{number}": chance.choice([0, 0.1, 1, 2]) for number in range(size)}
         return [(key, chance.gauss(0, 1), [chance.gauss(0, scales[key]) for _ in range(FACTORS)]) for key in scales]
 
-    readers, works = side("r", 40), side("w", 400)
+    readers = side("r", 40)
+    works = side("w", 400)
     reviewed = {(reader[0], other[0]) for reader in readers for other in chance.sample(works, chance.choice([1, 398]))}
     expected = []
     for reader, _, taste in readers:

@@ -22,6 +22,7 @@ def test_options_take_the_types_of_the_parameters():
 
 
 def test_a_job_writes_its_result(spark, data, tmp_path):
-    data_dir, output = data(manga_docs=[work("1", "a", status="hiatus"), work("2", "b")]), str(tmp_path / "hits")
+    data_dir = data(manga_docs=[work("1", "a", status="hiatus"), work("2", "b")])
+    output = str(tmp_path / "hits")
     main(["catalogue_search", "--data-dir", data_dir, "--search", '{"statuses": ["hiatus"]}', "--output", output])
     assert_rows(spark.read.parquet(output).select("manga_id"), [("a",)])

@@ -14,7 +14,7 @@ from inkmill.functions.lists import distinct_by
 from inkmill.functions.markup import outline
 from inkmill.functions.pages import Page, attribute
 from inkmill.functions.result_cards import result_cards
-from inkmill.sources.schemas import TEXT, record, records
+from inkmill.functions.shapes import TEXT, record, records
 from tests.brute_force import dom, sites, videos
 from tests.rows import at
 from tests.support import settings
@@ -97,7 +97,8 @@ def plain_time(given):
     ],
 )
 def test_function_agrees_with_plain_python_on_mistyped_texts(spark, function, plain, valid, characters):
-    chance, given = random.Random(0), list(valid)
+    chance = random.Random(0)
+    given = list(valid)
     while len(given) < 5000:
         original = chance.choice(given[:100])
         cut = chance.randrange(len(original) + 1)
@@ -125,7 +126,8 @@ def test_json_of_the_wrong_shape_is_missing_and_spares_its_neighbours(spark):
 
 def test_distinct_by_keeps_the_first_place_and_the_chosen_entry(spark):
     entries = F.expr("array(('b', 1), ('a', 2), (NULL, 3), ('b', 4), NULL)")
-    first, last = distinct_by(entries, "col1"), distinct_by(entries, "col1", keep_last=True)
+    first = distinct_by(entries, "col1")
+    last = distinct_by(entries, "col1", keep_last=True)
     assert spark.range(1).select(first, last).first() == ([("b", 1), ("a", 2)], [("b", 4), ("a", 2)])
 
 
@@ -140,7 +142,8 @@ def test_distinct_by_keeps_the_first_place_and_the_chosen_entry(spark):
     ],
 )
 def test_selecting_from_untidy_html(spark, html, selector, expected):
-    page, pages = Page(), texts(spark, [html]).select(outline(F.col("given")).alias("outline"))
+    page = Page()
+    pages = texts(spark, [html]).select(outline(F.col("given")).alias("outline"))
     assert pages.select(page.texts(page.select(selector))).first()[0] == expected
 
 
@@ -151,7 +154,8 @@ def test_the_first_of_repeated_attributes_counts_and_is_decoded(spark):
 
 def test_a_page_of_any_depth_or_with_invalid_bytes_has_an_outline(spark):
     html = F.expr("concat('<b>', repeat('<div></p>', 100000), '<a>', string(unhex('61FF')))")
-    page, pages = Page(), spark.range(1).select(outline(html).alias("outline"))
+    page = Page()
+    pages = spark.range(1).select(outline(html).alias("outline"))
     assert pages.select(page.text(page.first("b a"))).first()[0] == "a\N{REPLACEMENT CHARACTER}"
 
 

@@ -111,7 +111,8 @@ def test_similar_pairs_are_exact_and_nearly_complete(spread):
     scored = {(a, b, len(grams[a] & grams[b]) / len(grams[a] | grams[b])) for a in titles for b in misspelt}
     expected = {pair for pair in scored if pair[2] >= 0.8}
 
-    left, right = spread.createDataFrame(zip(titles), "a string"), spread.createDataFrame(zip(misspelt), "b string")
+    left = spread.createDataFrame(zip(titles), "a string")
+    right = spread.createDataFrame(zip(misspelt), "b string")
     found = similar_pairs(left, "a", right, "b", 0.8, F.lit(True)).collect()
     assert {pair for pair in expected if pair[2] == 1} <= set(found) <= expected
     assert len(found) == len(set(found)) >= 0.98 * len(expected) > 200

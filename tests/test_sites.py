@@ -28,7 +28,7 @@ def test_a_record_is_replaced_by_key_and_others_stay(spark, data, store_dir):
 
 @pytest.mark.parametrize(("most_ids", "rewritten"), [(1, ["mu_1"]), (0, ["mu_1", "mu_2"])])
 def test_a_rerun_rebuilds_only_works_with_new_requests(spark, data, store_dir, monkeypatch, most_ids, rewritten):
-    monkeypatch.setattr("inkmill.plans.responses.MAX_BROADCAST_IDS", most_ids)
+    monkeypatch.setattr("inkmill.plans.sites.assembly.MAX_BROADCAST_IDS", most_ids)
     data_dir = data(fetch_log=[series_page(1, "1", "newest"), series_page(2, "2", "kept")])
     mu.mu_collect(spark, data_dir, store_dir)
     add_file(data_dir, "fetch_log", [series_page(3, "1", "late but older", when="2025-07-01")])
@@ -104,7 +104,8 @@ def test_ranking_crawl_queues_what_is_not_collected(spark, data, store_dir):
 @pytest.mark.parametrize(("job", "title"), [(source_replace_upsert, None), (source_field_upsert, "late")])
 def test_merging_a_late_attempt_twice_gives_what_merging_in_order_gives(spark, data, store_dir, job, title):
     oldest = attempt(1, "mal_1", "2025-07-01", main={"title": "oldest"})
-    late, newest = attempt(3, "mal_1", "2025-07-02", main={"title": "late"}), attempt(2, "mal_1", "2025-07-03", "error")
+    late = attempt(3, "mal_1", "2025-07-02", main={"title": "late"})
+    newest = attempt(2, "mal_1", "2025-07-03", "error")
     for load in ([oldest, newest], [late], [late, oldest]):
         merged = job(spark, data(source_records=load), store_dir, cuts=())
     assert_rows(merged.select("record_id", "status", "title"), [(2, "error", title)])

@@ -89,7 +89,8 @@ def test_a_store_without_a_folder_lies_in_the_shared_one(spark):
 
 
 def test_csv_round_trip_keeps_every_character(spark, tmp_path):
-    chance, pieces = random.Random(0), ['"', '""', "\\", ",", "\n", "\r", "\r\n", " ", "\t", "#", "a", "星", "😀", "null"]
+    chance = random.Random(0)
+    pieces = ['"', '""', "\\", ",", "\n", "\r", "\r\n", " ", "\t", "#", "a", "星", "😀", "null"]
     rows = [tuple("".join(chance.choices(pieces, k=chance.randint(0, 5))) or None for _ in "abc") for _ in range(2000)]
     write_csv(spark.createDataFrame(rows, "a string, b string, c string"), str(tmp_path / "t"))
     assert_rows(read_csv(spark, str(tmp_path / "t")), rows)

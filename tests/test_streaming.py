@@ -46,9 +46,11 @@ def finishes(run):
 
 @pytest.mark.parametrize(("name", "source"), SOURCES.items())
 def test_stream_survives_disorder_restart_and_replay(spark, rough_data, data, store_dir, name, source):
-    job, rows = all_jobs()[name], load(rough_data, source)
+    job = all_jobs()[name]
+    rows = load(rough_data, source)
     random.Random(0).shuffle(rows)
-    data_dir, pace = data(**{source: rows[::2]}), Pace(files_per_batch=1)
+    data_dir = data(**{source: rows[::2]})
+    pace = Pace(files_per_batch=1)
 
     # The stream is stopped right after every write it makes, so the first batch is replayed at each point.
     with mock.patch.object(store, "_write_next", write_and_stop):
