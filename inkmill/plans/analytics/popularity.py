@@ -118,7 +118,8 @@ def tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
         works=F.count("*"),
         completed_works=F.count_if(F.col("status") == "completed"),
         total_follows=F.sum("follows"),
-        avg_rating=F.avg("rating_avg"),
+        # A tag's works lie in many tasks. Decimals add up to the same in whatever order those finish.
+        avg_rating=F.expr("try_divide(double(sum(cast(rating_avg AS decimal(28, 12)))), count(rating_avg))"),
         total_chapters=F.sum("chapters"),
     )
     return (
