@@ -49,6 +49,16 @@ WORKS = [
         for index, (time, year) in enumerate(zip(TIMES, NUMBERS))
     ),
     work("odd-0", "dated-the-day-before", createdAt="2019-12-31T00:30:00-23:45"),
+    work(
+        "odd-edge",
+        "edge",
+        title={"en": "THE edge"},
+        createdAt="2019-01-01",
+        status="ongoing",
+        originalLanguage="ko",
+        contentRating="safe",
+        tags=[{"id": "odd-lantern"}],
+    ),
     work("odd-1", "\xa0 "),
     work(
         "odd-2", "nulls", [None], title={"ja": None, "vi": "b"}, altTitles=[None, {}], tags=[None], links={"al": None}
@@ -71,6 +81,10 @@ CHAPTERS = [
         "odd-2", "nulls", "shared", [link("scanlation_group", "odd-g")] * 2, translatedLanguage="vi", publishAt=TIMES[2]
     ),
     chapter("odd-3", "nulls", "", translatedLanguage="en", chapter="Unknown", volume="none"),
+    chapter("odd-edge", "edge", None, [link("author", "odd-not-harvested")], translatedLanguage="en"),
+    chapter(
+        "odd-now", "edge", None, [link("scanlation_group", "odd-g")], translatedLanguage="en", publishAt="2025-09-01"
+    ),
     chapter("odd-4", "", None, [None, link("manga", ""), link("manga", "messy")]),
 ]
 
@@ -80,6 +94,10 @@ STATISTICS = [
     snapshot("odd-3", "messy", "9999999999", "-4.5"),
     snapshot("odd-4", "messy", "10000000000", "1"),
     snapshot("odd-5", "messy", "0.5", "1"),
+    # The last second of a Sunday and the first of the next two Mondays: a gain, and then none.
+    snapshot("odd-6", "edge", "1578268799", "5"),
+    snapshot("odd-7", "edge", "1578268800", "6"),
+    snapshot("odd-8", "edge", "1578873600", "6"),
     snapshot("nulls", None, None, "3"),
     snapshot("unknown-work", "", None, "3"),
 ]
@@ -96,6 +114,7 @@ RELATED = [
 ATTEMPTS = [
     _attempt("mal_900001", "2025-07-31T23:59:59.999999", main={"title": MESSY, "rating": "8."}, source_id="150001"),
     _attempt("mal_900001", "2025-08-01", "error", main={}, reviews=[], source_id="0150003"),
+    _attempt("mal_900002", "2025-08-01", "error", main={"synopsis": "only this"}),
     _attempt("mal_7", "2025-03-09T02:30:00", source="mal_api", source_id="007", errors={"metadata": "404"}),
     _attempt(
         "ap_odd",
@@ -127,6 +146,7 @@ JSON_FETCHES = [
     _fetch("chapter_feed", "odd-a", {"data": {"id": "odd-y"}}, page=2, when="2025-07-11"),
     _fetch("chapter_feed", "odd-a", {"data": [{"id": "odd-late"}]}, page=3),
     _fetch("chapter_feed", "odd-b", {"data": [{"id": "odd-x"}, {"id": "odd-z", "attributes": []}]}, page=1),
+    _fetch("chapter_feed", "odd-bb", {"data": [{"id": "odd-z"}]}, page=1),
     _fetch("chapter_feed", "odd-c", {"data": [{"id": "odd-zero"}]}, page=0),
     _fetch("chapter_feed", "odd-c", {"data": [{"id": "odd-far"}]}, page=2**31 - 1),
     _fetch("images", "shared", {"result": "error"}),
@@ -140,6 +160,9 @@ JSON_FETCHES = [
     _fetch("api_reviews", "odd", {"data": [None] * 20}, page=1),
     _fetch("api_reviews", "odd", {"data": None}, page=2),
     _fetch("api_reviews", "odd", {"data": [{}]}, page=3),
+    *(_fetch("api_reviews", "odd-2", {"data": [{}] * 19}, page=page) for page in (1, 2)),
+    *(_fetch("api_recs", "odd-2", {"data": [{}] * 20}, page=page) for page in range(1, 7)),
+    _fetch("api_recs", None, {"data": [{"href": "/manga/3", "recommendation_url": "/manga/2", "url": "/manga/1"}]}),
     _fetch("api_recs", None, {"data": [None, "/manga/5", {"z": "/manga/x /manga/6", "a": "/manga/7"}, {"entry": [3]}]}),
 ]
 
@@ -192,6 +215,7 @@ PAGE_FETCHES = [
         "odd",
         '<div>Similar <a href="/manga/">x</a></div><div>You <b>might</b>like <a href="/manga/z#1">z</a></div>',
     ),
+    _fetch("ap_recs", "odd-3", f'<div>{"word " * 29}similar <a href="/manga/a">a</a></div>'),
     _fetch("ap_recs", "odd-2", f'<div>{"word " * 30}similar <a href="/manga/a/manga/b/">b</a></div>'),
     _fetch("ap_reviews", "odd", '<p class="reviewText">&nbsp;</p><script type="application/ld+json">{"review":'
            '[1,{"author":"a","reviewRating":{"ratingValue":"4.5"}},{"author":7,"reviewBody":"<b>&amp;"}]}</script>'),
@@ -200,6 +224,8 @@ PAGE_FETCHES = [
     _fetch("mu_comments", "odd", comment_page(*["same", "", "Same", "same"] * 25), page=1),
     _fetch("mu_comments", "odd", comment_page("same", "new", "new"), page=2),
     _fetch("mu_comments", "odd", comment_page("after the short page"), page=3),
+    _fetch("mu_comments", "odd-2", comment_page(*range(99)), page=1),
+    _fetch("mu_comments", "odd-2", comment_page("after a page that is one short"), page=2),
     *(_fetch(*page, page=1) for page in random_pages(40)),
 ]
 
@@ -223,9 +249,11 @@ SEARCHES = [
     search(next(_numbers), "messy", [card("odd-captcha", "verify you are human")], query="x manga"),
     search(next(_numbers), "messy", [card("odd-entity", "a &quot; breaks the page")]),
     search(next(_numbers), "messy", "{} ytInitialData"),
+    search(next(_numbers), "edge", [card(f"odd-place{place:02d}") for place in range(1, 52)]),
 ]
 
 VISITS = [
+    *(visit(next(_numbers), f"odd-place{place}", fallback_views=2000) for place in (50, 51)),
     *(visit(next(_numbers), f"odd-{n}", snippet={"title": title}) for n, title in enumerate(
         ["Brücke", "café", "CAFÉ", "a | b", "đ 😀", "đ 星", "\xa0", "the it's of, THE in", "e\u0301"]
     )),
@@ -243,7 +271,10 @@ ODD_ROWS = {
     "chapter_docs": CHAPTERS,
     "stat_docs": STATISTICS,
     "related_docs": RELATED,
-    "tag_docs": [{"_id": "odd", "attributes": {"name": {}, "description": {"fr": None}, "version": "x"}}],
+    "tag_docs": [
+        {"_id": "odd", "attributes": {"name": {}, "description": {"fr": None}, "version": "x"}},
+        {"_id": "odd-lantern", "attributes": {"name": {"en": "Lantern Tales"}}},
+    ],
     "creator_docs": [entity("odd-c", "odd-c", name="OX", biography={"en": MESSY, "ja": "星", "vi": None}, skeb="")],
     "cover_docs": [entity("odd-v", "odd-v", [link("manga", None), link("manga", "messy")], fileName="f.png")],
     "group_docs": [
