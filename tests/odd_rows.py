@@ -49,6 +49,7 @@ WORKS = [
         for index, (time, year) in enumerate(zip(TIMES, NUMBERS))
     ),
     work("odd-0", "dated-the-day-before", createdAt="2019-12-31T00:30:00-23:45"),
+    work("odd-00", "dated-before-the-first-mark", createdAt="1899-12-31T23:00:00-02:00"),
     work(
         "odd-edge",
         "edge",
@@ -99,12 +100,14 @@ STATISTICS = [
     snapshot("odd-7", "edge", "1578268800", "6"),
     snapshot("odd-8", "edge", "1578873600", "6"),
     snapshot("nulls", None, None, "3"),
+    {"_id": "edge"},
     snapshot("unknown-work", "", None, "3"),
 ]
 
 RELATED = [
     *(related(f"ring{index}", link("manga", f"ring{(index + 1) % 3}", "sequel")) for index in range(3)),
     related("behind-ring", link("manga", "ring0", "prequel")),
+    related("edge", link("author", "odd-fetched-twice")),
     related("alone", link("manga", "alone", "sequel"), None),
     related("start-b", link("manga", "meet", "sequel")),
     related("start-a", link("manga", "meet", "sequel"), link("manga", "meet", "sequel")),
@@ -115,6 +118,9 @@ ATTEMPTS = [
     _attempt("mal_900001", "2025-07-31T23:59:59.999999", main={"title": MESSY, "rating": "8."}, source_id="150001"),
     _attempt("mal_900001", "2025-08-01", "error", main={}, reviews=[], source_id="0150003"),
     _attempt("mal_900002", "2025-08-01", "error", main={"synopsis": "only this"}),
+    _attempt("mu_odd", "2025-07-12"),
+    _attempt("mu_odd", "2025-07-11"),
+    _attempt("elsewhere_1"),
     _attempt("mal_7", "2025-03-09T02:30:00", source="mal_api", source_id="007", errors={"metadata": "404"}),
     _attempt(
         "ap_odd",
@@ -140,6 +146,8 @@ JSON_FETCHES = [
     _fetch("statistics", None, [{"statistics": {"listed": None}}]),
     _fetch("manga", "odd-gone", "{'data': {}}"),
     _fetch("manga", "odd-gone", None, code=404),
+    _fetch("manga", "odd-gone", {}),
+    *(_fetch("author", "odd-fetched-twice", {}, when=day) for day in ("2025-07-12", "2025-07-11")),
     _fetch("manga", "odd-shapes", {"data": {"relationships": [1, None, {"type": "manga"}]}}),
     _fetch("chapter_feed", "odd-a", {"data": [{"id": "odd-x"}, 3, {"id": ""}, {"id": "odd-1"}]}, page=1),
     _fetch("chapter_feed", "odd-a", {"data": [{"id": "odd-lost"}]}, page=2),
@@ -203,6 +211,8 @@ PAGE_FETCHES = [
     *(_fetch("mal_ranking", "odd", _ranking(*ids), page=page) for page, ids in [
         (10, [1234567, 1, "x", 1]), (15, [1]), (20, [900001]), (31, [3]),
     ]),
+    _fetch("mal_ranking", "odd-mixed", f'{_ranking(1)}<td class="title">{_ranking(2)}</td>', page=1),
+    _fetch("mal_ranking", "odd-mixed", f'<td class=title>{_ranking(3)}<a class=hoverinfo_trigger href=/manga/4>', 2),
     _fetch("mal_ranking", "odd-late", _ranking(1), page=11),
     _fetch(
         "ap_main",
