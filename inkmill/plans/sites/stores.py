@@ -19,9 +19,8 @@ from inkmill.operators.ordering import in_sequence
 from inkmill.operators.parallel import run_together
 from inkmill.plans.documents import REVIEW_SITES
 from inkmill.plans.sites.records import RECORD_ORDER, is_successful
-from inkmill.sources import files
 from inkmill.sources.collections import read
-from inkmill.sources.lake import append_to_lake, read_lake
+from inkmill.sources.lake import append_to_lake, not_yet_archived, read_lake
 from inkmill.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
@@ -153,18 +152,6 @@ def multi_source_collect(
     )
 
 
-def archive(entries: DataFrame, lake_dir: str) -> None:
-    """Append the entries that the lake doesn't hold yet, looking only into the folders of their days."""
-    spark = entries.sparkSession
-    new = entries.dropDuplicates(["record_id"])
-    if files.exists(spark, lake_dir):
-        day = F.col("fetched_at").cast("date").cast("string")
-        first_day, last_day = entries.agg(F.min(day), F.max(day)).first()
-        archived = read_lake(spark, lake_dir).where(F.concat_ws("-", "YYYY", "MM", "DD").between(first_day, last_day))
-        new = new.join(archived, "record_id", "left_anti")
-    append_to_lake(new, lake_dir)
-
-
 @job
 def lake_archive(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, cuts: Sequence[str] = DEFAULT_CUTS
@@ -175,7 +162,7 @@ def lake_archive(
     """
     lake_dir = Store(spark, store_dir).path("lake")
     for load in _loads(read(spark, data_dir, "source_records"), cuts):
-        archive(load, lake_dir)
+        append_to_lake(not_yet_archived(load, lake_dir).dropDuplicates(["record_id"]), lake_dir)
     return project(
         read_lake(spark, lake_dir),
         "record_id",

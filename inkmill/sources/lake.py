@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from inkmill.functions.shapes import TEXT, record
+from inkmill.functions.shapes import TEXT, fields_of, record
+from inkmill.sources import files
 from inkmill.sources.schemas import SOURCE_RECORD
 
 FOLDERS = ("source", "YYYY", "MM", "DD")
@@ -39,3 +40,14 @@ def read_lake(spark: SparkSession, lake_dir: str) -> DataFrame:
     records = spark.read.option("timestampNTZFormat", _TIME_FORMAT).json(lake_dir, schema=SCHEMA)
     # A folder name can't tell an empty source from a null one, which doesn't occur.
     return records.fillna({"source": ""})
+
+
+def not_yet_archived(records: DataFrame, lake_dir: str) -> DataFrame:
+    """The records that the lake doesn't hold. Only the folders of their own days are listed and read."""
+    spark = records.sparkSession
+    days = records.select(F.col("fetched_at").cast("date")).distinct().collect()
+    patterns = (f"{lake_dir}/source=*/YYYY={day.year:04d}/MM={day:%m}/DD={day:%d}" for (day,) in days)
+    folders = [folder for pattern in patterns for folder in files.matching(spark, pattern)]
+    if not folders:
+        return records
+    return records.join(spark.read.json(folders, schema=fields_of(SCHEMA, "record_id")), "record_id", "left_anti")

@@ -126,9 +126,10 @@ def test_collecting_a_slice_and_then_everything_keeps_first_successes(spark, dat
 
 
 def test_the_lake_takes_each_attempt_once_across_runs(spark, data, store_dir):
-    for load in ([], [attempt(1, "mal_1")] * 2, [attempt(1, "mal_1"), attempt(2, "mal_1")], []):
+    first = [attempt(1, "mal_1"), attempt(2, "al_1", "2025-08-01")]
+    for load in ([], first * 2, [*first, attempt(3, "mal_1")], []):
         archived = lake_archive(spark, data(source_records=load), store_dir, cuts=())
-    assert_rows(archived.select("record_id"), [(1,), (2,)])
+    assert_rows(archived.select("record_id"), [(1,), (2,), (3,)])
 
 
 def test_backlog_handles_a_huge_id_and_reports_the_work_left(spark, data, store_dir):
