@@ -141,25 +141,30 @@ def _test(store: Store, tables: Mapping[str, DataFrame], failures_table: str) ->
     return check_results(failing, declared)
 
 
+def _rebuild_mart(store: Store, data_dir: str, only_related_works: bool) -> DataFrame:
+    run_together(store.spark, *(partial(_rebuild, store, data_dir, name) for name in MART_INPUTS))
+    tables = {name: store.table(name).read() for name in MART_INPUTS}
+    mart = store.table(MART).replace(build_mart(tables, only_related_works))
+    results = _test(store, {MART: mart}, "mart_test_failures").collect()
+    store.report("mart_tests", {f"{row.column_name}.{row.test}": row.failures for row in results})
+    return mart
+
+
 @job
 def popularity_mart(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, only_related_works: bool = False
 ) -> DataFrame:
     """Rebuild the popularity mart: ratings, follows, chapter rhythm, tags and relations per work document.
 
-    The store receives the six input tables, the rejected documents, the mart, and the values that fail
-    the mart's tests.
+    Ratings are means and follows are sums over all of a work's statistics, not only its latest. The store receives
+    the six input tables, the rejected documents, the mart, and the values that fail the mart's tests.
     """
     store = Store(spark, store_dir)
-    run_together(
+    mart, _ = run_together(
         spark,
-        *(partial(_rebuild, store, data_dir, name) for name in MART_INPUTS),
+        partial(_rebuild_mart, store, data_dir, only_related_works),
         partial(quarantine, store, data_dir, ["manga_docs", "chapter_docs", "stat_docs"], "mart_rejects"),
     )
-    tables = {name: store.table(name).read() for name in MART_INPUTS}
-    mart = store.table(MART).replace(build_mart(tables, only_related_works))
-    results = _test(store, {MART: mart}, "mart_test_failures").collect()
-    store.report("mart_tests", {f"{row.column_name}.{row.test}": row.failures for row in results})
     return mart
 
 
