@@ -45,16 +45,18 @@ def stream_snapshot_log(
     Statistics documents that aren't snapshots go to `snapshot_rejects`.
     """
     store = Store(spark, store_dir)
+    log = store.table("snapshot_log", "stat_id")
+    rejects = store.table("snapshot_rejects", "_id")
     figures = store.table("snapshot_figures", "manga_id")
 
     def log_snapshots(documents: DataFrame, label: str) -> None:
-        logged = store.table("snapshot_log").append(snapshots(documents), label)
+        logged = log.insert_absent(snapshots(documents), label)
         snapshot = F.struct(*SNAPSHOT_ORDER, "follows", "rating_avg")
         singly = project(logged, "manga_id", snapshots=F.lit(1), first=snapshot, last=snapshot)
         figures.merge(singly, _merged_figures, label)
 
     def apply(documents: DataFrame, label: str) -> None:
-        set_aside = partial(store.table("snapshot_rejects").append, documents.where(~is_snapshot()), label)
+        set_aside = partial(rejects.insert_absent, documents.where(~is_snapshot()), label)
         run_together(spark, partial(log_snapshots, documents, label), set_aside)
 
     return project(

@@ -29,17 +29,17 @@ CATCH_UP = Pace()
 def run_stream(arriving: DataFrame, apply: Callable[[DataFrame, str], object], result: Table, pace: Pace) -> DataFrame:
     """Call `apply(batch, label)` for each micro-batch, and return the table `result` as that leaves it.
 
-    Progress is saved beside `result`. A batch that is replayed after a stop has the same label, so writes
-    made under it happen once.
+    Progress is saved beside `result`. A batch that is replayed after a stop has the same label, so writes made
+    under it happen once. A stream that has lost its progress gets new labels, and goes through its input again.
     """
+
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply(batch, f"batch{number}-{stream_id}")
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    (
-        arriving.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch{number}"))
-        .option("checkpointLocation", f"{result.path}/progress")
-        .trigger(**trigger)
-        .start()
-        .awaitTermination()
-    )
+    writer = arriving.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{result.path}/progress")
+    writer.trigger(**trigger).start().awaitTermination()
     if not result.exists():
         apply(result.spark.createDataFrame([], arriving.schema), "")
     return result.read()

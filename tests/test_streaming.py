@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from unittest import mock
@@ -12,11 +13,12 @@ from pyspark.errors import StreamingQueryException
 from inkmill.jobs import all_jobs
 from inkmill.sources import store
 from inkmill.sources.collections import read
+from inkmill.streaming.catalogue import stream_snapshot_log
 from inkmill.streaming.collectors import stream_seen_ids
 from inkmill.streaming.runner import Pace
 from tests.brute_force import expected_rows
 from tests.datasets import add_file, load
-from tests.rows import attempt
+from tests.rows import attempt, snapshot
 from tests.support import assert_rows
 
 WRITES_PER_BATCH = 3
@@ -98,6 +100,14 @@ def test_stream_takes_a_file_that_was_written_long_before_it_arrived(spark, data
     assert_rows(stream_seen_ids(spark, data_dir, store_dir).select("record_key"), [("mal_2",), ("mal_3",)])
 
 
+def test_stream_that_lost_its_progress_neither_skips_nor_repeats(spark, data, store_dir, tmp_path):
+    data_dir = data(stat_docs=[snapshot("a_1", "a", "1")])
+    stream_snapshot_log(spark, data_dir, store_dir)
+    restored = shutil.copytree(store_dir, tmp_path / "restored", ignore=shutil.ignore_patterns("progress"))
+    add_file(data_dir, "stat_docs", [snapshot("a_2", "a", "2")])
+    assert_rows(stream_snapshot_log(spark, data_dir, str(restored)).select("manga_id", "snapshots"), [("a", 2)])
+
+
 def test_stream_to_which_nothing_has_arrived_is_empty(spark, tmp_path):
     (tmp_path / "source_records.parquet").mkdir()
     assert stream_seen_ids(spark, str(tmp_path)).isEmpty()
