@@ -110,6 +110,17 @@ def _fetched(spark: SparkSession, data_dir: str, phases: Sequence[str]) -> dict[
     return {phase: read(spark, data_dir, PHASES[phase][0]) for phase in phases}
 
 
+def _store_plan(store: Store, pending: DataFrame, phases: Sequence[str], batch_size: int) -> DataFrame:
+    """Replace the stored batches of `phases` by those of the `pending` works. Other phases keep theirs."""
+    table = store.table("backfill_plan")
+    replanned = F.col("phase").isin(*phases)
+    numbered = in_sequence(pending.select("phase", "manga_id", "first_doc_id"), ["phase"], ["first_doc_id"])
+    batches = project(numbered, "phase", "manga_id", "position", batch=batch_number("position", batch_size))
+    if table.exists():
+        batches = batches.unionByName(table.read().where(~replanned))
+    return table.replace(batches).where(replanned)
+
+
 @job
 def backfill_plan(
     spark: SparkSession,
@@ -133,14 +144,11 @@ def backfill_plan(
         if start_over or (progress[phase].completed and fetched[phase].isEmpty()):
             progress[phase] = Progress()
 
-    def write_plan() -> DataFrame:
-        still_open = F.col("phase").isin([phase for phase in phases if not progress[phase].completed])
-        pending = _standing(manga_docs, fetched, progress).where(still_open).where("ahead AND NOT done")
-        numbered = in_sequence(pending.select("phase", "manga_id", "first_doc_id"), ["phase"], ["first_doc_id"])
-        batches = project(numbered, "phase", "manga_id", "position", batch=batch_number("position", batch_size))
-        return store.table("backfill_plan").replace(batches)
-
-    plan, invalid_ids = run_together(spark, write_plan, manga_docs.where(~_has_usable_id()).count)
+    still_open = F.col("phase").isin([phase for phase in phases if not progress[phase].completed])
+    pending = _standing(manga_docs, fetched, progress).where(still_open).where("ahead AND NOT done")
+    plan, invalid_ids = run_together(
+        spark, partial(_store_plan, store, pending, phases, batch_size), manga_docs.where(~_has_usable_id()).count
+    )
     totals = dict(plan.groupBy("phase").max("batch").collect())
     save_progress(store, {phase: progress[phase]._replace(completed=phase not in totals) for phase in phases})
     store.report("backfill_plan", {"invalid_ids": invalid_ids, "batches": totals})
@@ -149,7 +157,7 @@ def backfill_plan(
 
 
 @job
-def backfill_advance(spark: SparkSession, data_dir: str, store_dir: str, *, phase: str, batch: int) -> DataFrame:
+def backfill_advance(spark: SparkSession, store_dir: str, *, phase: str, batch: int) -> DataFrame:
     """Record that a phase has processed the stored plan up to and including a batch; return all progress."""
     store = Store(spark, store_dir)
     processed = F.col("batch") <= batch

@@ -22,7 +22,7 @@ WORKS = [work("1", "c"), work("2", "a"), work("3", "b"), work("4", "c"), work("5
 def test_a_phase_resumes_after_its_last_batch(spark, data, store_dir):
     data_dir = data(manga_docs=WORKS, related_docs=[related("a"), related("b"), related("c")])
     backfill_plan(spark, data_dir, store_dir, batch_size=2)
-    backfill_advance(spark, data_dir, store_dir, phase="chapters", batch=1)
+    backfill_advance(spark, store_dir, phase="chapters", batch=1)
 
     assert report(store_dir, "backfill_plan")["invalid_ids"] == 2
     assert load_progress(Store(spark, store_dir)) == {
@@ -31,6 +31,10 @@ def test_a_phase_resumes_after_its_last_batch(spark, data, store_dir):
     assert_rows(backfill_status(spark, data_dir, store_dir, phases=["chapters"]), [("chapters", "a", 3, "b", 1, 2)])
     assert_rows(backfill_plan(spark, data_dir, store_dir, phases=["chapters"]), [("chapters", "b", 1, 1, 1)])
 
+    # Planning one phase again leaves the others' batches as they were.
+    backfill_advance(spark, store_dir, phase="statistics", batch=2)
+    assert load_progress(Store(spark, store_dir))["statistics"] == Progress(completed=True, last_id="b")
+
 
 def test_progress_is_not_believed_for_an_unknown_work_or_an_empty_collection(spark, data, store_dir):
     done = Progress(completed=True, last_id="c")
