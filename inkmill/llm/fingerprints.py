@@ -54,7 +54,7 @@ class Fingerprinter:
     def of_texts(self, texts: pa.Array) -> pa.ListArray:
         """The fingerprints of a batch of texts."""
         hashes, counts = shingle_hashes(texts, self.shingle_words)
-        minima = np.full(len(texts) * self.bins, _EMPTY)
+        minima = np.full(len(texts) * self.bins, _EMPTY, np.uint64)
         within, bin_number = np.divmod(hashes, self.bins)
         np.minimum.at(minima, owners(counts) * self.bins + bin_number.astype(np.int64), within)
         dense = self._densified(minima.reshape(-1, self.bins))

@@ -7,7 +7,7 @@ neural probabilistic language models", 2012).
 
 import numpy as np
 
-from inkmill.llm.arrays import offsets_of, ranges, sigmoid
+from inkmill.llm.arrays import offsets_of, owners, ranges, sigmoid
 
 LEARNING_RATE = 0.15
 STEP_TOKENS = 1024
@@ -22,7 +22,7 @@ _SCORED_AT_ONCE = 256
 def _summed_by(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     """A matrix of `count` rows, to which each vector of `values` is added at its one of `rows`."""
     width = values.shape[-1]
-    cells = rows.reshape(-1, 1) * width + np.arange(width)
+    cells = np.arange(count * width).reshape(count, width).take(rows, axis=0)
     return np.bincount(cells.ravel(), values.ravel(), count * width).reshape(count, width)
 
 
@@ -53,7 +53,7 @@ class LogBilinear:
         """Row i has, for each unit of a ragged array, the one that stands i + 1 places before it."""
         room = offsets_of(lengths + self._context)
         places = ranges(room[:-1] + self._context, lengths)
-        padded = np.full(room[-1], len(self._noise))
+        padded = np.full(room[-1], len(self._noise), np.min_scalar_type(len(self._noise)))
         padded[places] = units
         return np.stack([padded[places - back] for back in range(1, self._context + 1)])
 
@@ -80,14 +80,15 @@ class LogBilinear:
 
     def learn(self, units: np.ndarray, lengths: np.ndarray, random: np.random.Generator) -> None:
         """Take AdaGrad steps over all units of a ragged array, in random order."""
-        histories = self._histories(units, lengths)
         # The last group is filled up with tokens from the first.
         groups = np.resize(random.permutation(len(units)), (-(-len(units) // GROUP_TOKENS), GROUP_TOKENS))
-        noise = random.choice(len(self._noise), (len(groups), NOISE_UNITS), p=self._noise)
+        histories, units = self._histories(units, lengths).take(groups, axis=1), units.take(groups)
+        noise = random.permutation(owners(random.multinomial(len(groups) * NOISE_UNITS, self._noise)))
+        noise = noise.reshape(-1, NOISE_UNITS)
         weights, squares = self.state
         for start in range(0, len(groups), STEP_TOKENS // GROUP_TOKENS):
             step = slice(start, start + STEP_TOKENS // GROUP_TOKENS)
-            gradient = self.gradient(histories[:, groups[step]], units[groups[step]], noise[step])
+            gradient = self.gradient(histories[:, step], units[step], noise[step])
             squares += gradient**2
             weights += LEARNING_RATE * gradient / np.sqrt(squares)
 

@@ -12,6 +12,7 @@ import re
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -50,18 +51,14 @@ class MergeTable:
 
     def __init__(self, vocabulary: dict[str, int], merges: list):
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
-        keys = np.array([vocabulary[left] << 32 | vocabulary[right] for left, right in pairs], np.int64)
+        self._pairs = pd.Index([vocabulary[left] << 32 | vocabulary[right] for left, right in pairs], np.int64)
         self._merged = np.array([vocabulary[left + right] for left, right in pairs], np.int32)
-        self._ranks = np.argsort(keys).astype(np.int32)
-        self._keys = keys[self._ranks]
 
     def _ranks_at(self, at: np.ndarray, symbols: np.ndarray, owner: np.ndarray) -> np.ndarray:
         """The rank of the pair that starts at each given place."""
         following = np.minimum(at + 1, len(symbols) - 1)
-        keys = symbols[at].astype(np.int64) << 32 | symbols[following]
-        found = np.searchsorted(self._keys[:-1], keys)
-        mergeable = (self._keys[found] == keys) & (owner[at] == owner[following]) & (at < following)
-        return np.where(mergeable, self._ranks[found], _NO_MERGE)
+        ranks = self._pairs.get_indexer(symbols[at].astype(np.int64) << 32 | symbols[following]).astype(np.int32)
+        return np.where((ranks >= 0) & (owner[at] == owner[following]) & (at < following), ranks, _NO_MERGE)
 
     def apply(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A ragged array of symbols after all merges. Rows leave the working arrays as soon as they are finished."""
