@@ -112,27 +112,26 @@ class KernelMachine:
         return self.landmarks.expansion(words, self.coefficients.astype(np.float32))
 
 
-def _least_squared_hinge(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
+def _least_squared_hinge(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
     """The weights of a linear SVM with squared hinge loss, by Newton steps over the examples inside the margin."""
 
     def objective(weights: np.ndarray) -> float:
-        return weights @ weights + costs @ np.maximum(1 - signs * (features @ weights), 0) ** 2
+        return weights @ weights + cost * np.sum(np.maximum(1 - signs * (features @ weights), 0) ** 2)
 
     weights = np.zeros(features.shape[1], np.float32)
     while True:
         inside = signs * (features @ weights) < 1
-        roots = np.sqrt(costs[inside], dtype=np.float32)
-        scaled = features[inside] * roots[:, None]
-        optimum = np.linalg.solve(scaled.T @ scaled + np.eye(len(weights)), (roots * signs[inside]) @ scaled)
+        active = features[inside]
+        optimum = np.linalg.solve(active.T @ active + np.eye(len(weights)) / cost, signs[inside] @ active)
         best = min((weights + (optimum - weights).astype(np.float32) / 2**halved for halved in range(5)), key=objective)
         if objective(best) >= 0.999 * objective(weights):
             return weights
         weights = best
 
 
-def fit_machine(landmarks: Landmarks, sentences: pa.ListArray, labels: np.ndarray, costs: np.ndarray) -> KernelMachine:
-    """The SVM that tells the sentences with a true label from the others, where `costs` weigh their errors."""
+def fit_machine(landmarks: Landmarks, sentences: pa.ListArray, labels: np.ndarray, cost: float) -> KernelMachine:
+    """The SVM that tells the sentences with a true label from the others, where `cost` weighs its errors."""
     to_features = landmarks.nystroem_map()
     features = np.pad(landmarks.sentence_kernel(sentences) @ to_features, ((0, 0), (0, 1)), constant_values=1)
-    weights = _least_squared_hinge(features, np.where(labels, 1, -1).astype(np.float32), costs)
+    weights = _least_squared_hinge(features, np.where(labels, 1, -1).astype(np.float32), cost)
     return KernelMachine(landmarks, to_features @ weights[:-1], float(weights[-1]))

@@ -52,7 +52,7 @@ class Training:
 
     Landmarks are the `suspects` words that best predict the label, and the `look_alikes` clean words that the machine
     confuses most with them. Each turn adds the `clean_sentences` that it judges worst. Toxic sentences are also learned
-    with a letter inserted in every word, where an error costs `disguised_cost` times as much.
+    with a letter inserted in every word. `cost` weighs errors against the width of the margin.
     """
 
     max_examples: int = 20_000
@@ -61,7 +61,6 @@ class Training:
     clean_sentences: int = 5_000
     turns: int = 3
     cost: float = 2.0
-    disguised_cost: float = 0.25
 
 
 def _letters(words: pa.Array) -> pa.Array:
@@ -111,7 +110,7 @@ class _Reader:
         margins, worst = self._margins(words, lengths), np.full(len(texts), -1.0)
         np.maximum.at(worst, owners(counts), margins)
         toxic = row_sums(np.clip(margins, 0, 1), counts)
-        return np.column_stack((np.minimum(worst, 2), np.log1p(toxic), np.log1p(counts), np.ones(len(texts))))
+        return np.column_stack((np.minimum(worst, 1), np.log1p(toxic), np.log1p(counts), np.ones(len(texts))))
 
     def worst_sentences(self, texts: pa.Array) -> pa.ListArray:
         """Each text's worst sentence and its other toxic ones, as their margins and the letters of their words."""
@@ -240,10 +239,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
         clean += newly_clean
         look_alikes = _look_alikes(machine, newly_clean, training.look_alikes // training.turns)
         sentences = pa.array(toxic + _disguised(toxic) + clean, pa.list_(pa.string()))
-        sizes = len(toxic), len(toxic), len(clean)
-        costs = training.cost * np.repeat([1, training.disguised_cost, 1], sizes)
-        landmarks = Landmarks(machine.landmarks.words + look_alikes)
-        machine = fit_machine(landmarks, sentences, np.repeat([True, True, False], sizes), costs)
+        is_toxic = np.arange(len(sentences)) < 2 * len(toxic)
+        machine = fit_machine(Landmarks(machine.landmarks.words + look_alikes), sentences, is_toxic, training.cost)
     return ToxicityModel(machine, _calibrate(examples, machine))
 
 
