@@ -88,9 +88,10 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int, block_postings: int = BLO
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
     query_blocks, row_blocks = blocks_of(queries), blocks_of(rows)
-    columns, tile = ("vec_id", "terms", "weights"), ("query_block", "row_block")
-    asking = project(queries, *columns, query_block=own(query_blocks), row_block=every(row_blocks))
-    asked = project(rows, *columns, query_block=every(query_blocks), row_block=own(row_blocks))
+    # Naming the columns anew tells the two sides apart where both come from one table.
+    columns, tile = {name: name for name in ("vec_id", "terms", "weights")}, ("query_block", "row_block")
+    asking = project(queries, **columns, query_block=own(query_blocks), row_block=every(row_blocks))
+    asked = project(rows, **columns, query_block=every(query_blocks), row_block=own(row_blocks))
     # One more than k, since the query's own row may be among them.
     found = asking.groupBy(*tile).cogroup(asked.groupBy(*tile)).applyInArrow(
         lambda some, others: _search_block(some, others, k + 1), "query_id bigint, vec_id bigint, score bigint"
