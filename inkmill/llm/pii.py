@@ -40,13 +40,14 @@ ACCEPTED_LOG_ODDS = 0.4
 FEATURE_SLOTS = 1 << 16
 _WORDING_FEATURES = 6
 
+_UNCOVERED = regex.compile(b"\0+")
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "is_certain": pa.bool_()}))
 _NUMBERS = pa.list_(pa.int32())
 _DESCRIPTIONS = pa.list_(pa.struct({"kind": pa.string(), "votes": _NUMBERS, "wording": _NUMBERS}))
 
 
 def _matches(pattern: Pattern, is_certain: bool, text: str) -> Iterator[Candidate]:
-    for match in regex.finditer(f"{pattern.guard}(?:{pattern.expression})", text):
+    for match in regex.finditer(f"{pattern.guard}(?:{pattern.expression})", text, overlapped=pattern.overlaps_itself):
         start, end = match.span(match.lastgroup or 0)
         if pattern.accepts(text[start:end]):
             sides = text[max(start - VIEW_CHARACTERS, 0) : start], text[end : end + VIEW_CHARACTERS]
@@ -87,7 +88,7 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, iterations: in
 
 @dataclass(frozen=True)
 class SpanModel:
-    """The labelers' `reliabilities`, and the classifier's weights for their votes, each by kind, and for the wording."""
+    """The labelers' `reliabilities` by kind, and the classifier's weights for their votes and for the wording."""
 
     reliabilities: np.ndarray
     vote_weights: np.ndarray
@@ -102,10 +103,10 @@ class SpanModel:
         chosen, covered = [], bytearray(max((candidate.end for candidate in candidates), default=0))
         for candidate in candidates:
             if not candidate.is_certain:
-                if covered[candidate.start] or not self._accepts(candidate):
+                free = _UNCOVERED.search(covered, candidate.start, candidate.end)
+                if not free or not self._accepts(candidate):
                     continue
-                if (overlap := covered.find(1, candidate.start, candidate.end)) >= 0:
-                    candidate = candidate._replace(end=overlap)
+                candidate = candidate._replace(start=free.start(), end=free.end())
             covered[candidate.start : candidate.end] = b"\1" * (candidate.end - candidate.start)
             chosen.append(candidate)
         return sorted(chosen, key=lambda span: (KINDS.index(span.kind), span.start))

@@ -34,6 +34,7 @@ class Pattern(NamedTuple):
     # Keeps a backtracking matcher from trying again inside a run at whose start it has failed.
     guard: str = ""
     accepts: Callable[[str], bool] = bool
+    overlaps_itself: bool = False
 
 
 # Matches of these are always personal data.
@@ -65,7 +66,7 @@ POSSIBLE = (
     Pattern("secret", rf"\b(?:{_KEY_PREFIXES})[A-Za-z0-9_-]{{16,}}"),
     Pattern("address", rf"\b[0-9]{{1,5}}(?: {_PROPER}){{1,3}} (?:{_STREETS})\b"),
     Pattern("name", rf"\b(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Mme|Sra?)\.? (?P<span>{_PROPER}(?: {_PROPER})?)"),
-    Pattern("name", rf"(?:{_PROPER} )?(?P<span>{_PROPER} {_PROPER})", r"\b"),
+    Pattern("name", f"{_PROPER} {_PROPER}", r"\b", overlaps_itself=True),
 )
 
 # The usual way to write each kind.
@@ -100,8 +101,8 @@ GIVEN_NAMES = frozenset(
     wolfgang""".split()
 )
 NOT_NAMES = frozenset(
-    """a an and avenue bay church city college company county hotel in institute island lake license of park river road
-    saint san school square st street the this university""".split()
+    """a an and avenue bay church city college company county dear hotel in institute island lake license of park river
+    road saint san school square st street the this university""".split()
 )
 MAIL_DOMAINS = frozenset("at au be ca ch co com de edu es eu fr gov info io it jp mx net nl org uk us".split())
 CARD_PREFIXES = ("34", "35", "37", "4", "51", "52", "53", "54", "55", "6011", "62", "65")

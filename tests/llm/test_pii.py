@@ -23,6 +23,7 @@ MASKED = {
     "ssn 123-45-6789": "ssn <SSN>",
     'token = "9b0b3c6a43eb78aa99cbd7049c572391"': 'token = "<SECRET>"',
     "Dear Sarah Quillfeather, ask Dr. Inkwell": "Dear <NAME>, ask Dr. <NAME>",
+    "Then Mary Jane Blotter and John Nib Left": "Then <NAME> and <NAME> Left",
     "she lives at 12 Paper Mill Lane": "she lives at <ADDRESS>",
 }
 HARMLESS = [
@@ -55,8 +56,9 @@ def test_certain_spans_equal_plain_matching_and_stay_among_all_spans(spark, tmp_
     found = queries.personal_data_spans(spark, str(tmp_path)).collect()
     assert len(found) == len(texts) and all(any(row[f"n_{kind}"] for row in found) for kind in PLAIN)
     for row in found:
+        text = texts[row.doc_id] or ""
         spans = {
-            kind: [f"{kind}:{one.start()}:{one.end()}" for one in re.finditer(pattern, texts[row.doc_id] or "") if ok(one[0])]
+            kind: [f"{kind}:{one.start()}:{one.end()}" for one in re.finditer(pattern, text) if ok(one[0])]
             for kind, (pattern, ok) in PLAIN.items()
         }
         certain = sum(spans.values(), [])
@@ -90,6 +92,7 @@ def test_the_classifier_learns_surroundings_that_no_labeler_knows(spark):
 def test_reliabilities_are_recovered_without_any_true_label():
     chance, true_reliabilities = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.55, 0.3])
     truth = chance.choice([-1, 1], (30_000, 1))
-    votes = truth * np.where(chance.random((30_000, 5)) < true_reliabilities, 1, -1) * (chance.random((30_000, 5)) < 0.6)
+    opinions = np.where(chance.random((30_000, 5)) < true_reliabilities, truth, -truth)
+    votes = opinions * (chance.random((30_000, 5)) < 0.6)
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
     assert estimate_reliabilities(patterns, counts) == pytest.approx(true_reliabilities, abs=0.02)
