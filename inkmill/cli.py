@@ -8,7 +8,7 @@ import logging
 import time
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from inkmill.jobs import all_jobs
 from inkmill.session import build_session
@@ -43,18 +43,18 @@ def _add_job(commands, name: str, job: Callable) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output (default: %(default)s)")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One command per job, with an option for each of the job's parameters."""
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """One command per job, by default the registered ones, with an option for each of the job's parameters."""
     parser = argparse.ArgumentParser(prog="inkmill", description=__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="job", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         _add_job(commands, name, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
     """Run the job that the command line names."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output, show = (options.pop(name) for name in ("job", "output", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("inkmill").setLevel(logging.INFO)
