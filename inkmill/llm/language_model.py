@@ -25,7 +25,6 @@ from inkmill.llm.frames import settle, settle_counting
 from inkmill.llm.log_bilinear import LogBilinear
 from inkmill.llm.words import split_words
 from inkmill.operators.columns import named, project
-from inkmill.operators.keyed import lookup
 from inkmill.operators.parallel import spread
 
 # No word holds white space, so none can be mistaken for the end token.
@@ -124,7 +123,8 @@ def fit_language_model(documents: DataFrame, design: Design = Design()) -> Langu
     """Count and learn from every token of every `text`. Without texts, the model finds all units equally likely."""
     texts = project(documents, text=whole_text())
     counted = spread(texts).mapInArrow(_count_tokens, "token string, count bigint")
-    counts, distinct, total = settle_counting(counted.groupBy("token").agg(F.sum("count").alias("count")), F.sum("count"))
+    summed = counted.groupBy("token").agg(F.sum("count").alias("count"))
+    counts, distinct, total = settle_counting(summed, F.sum("count"))
     total = total or 0
 
     is_common = (F.col("count") >= total / design.common_tokens) & (F.octet_length("token") <= COMMON_TOKEN_BYTES)

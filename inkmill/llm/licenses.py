@@ -49,7 +49,8 @@ def _term_frequencies(texts: DataFrame, key: str) -> DataFrame:
 def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
     """Each `term` with its `idf` among the licences and its `postings` in the templates."""
     flat = [(name, text.lower()) for name, texts in templates.items() for text in texts]
-    listed = literal_rows(spark, [(at, *row) for at, row in enumerate(flat)], "template int, license string, text string")
+    numbered = [(number, *template) for number, template in enumerate(flat)]
+    listed = literal_rows(spark, numbered, "template int, license string, text string")
     terms = _term_frequencies(listed, "template").join(listed.drop("text"), "template")
     idf = 1 + F.log((1 + len(templates)) / (1 + F.size(F.collect_set("license").over(Window.partitionBy("term")))))
     weighted = terms.withColumn("idf", idf).withColumn("weight", F.col("tf") * F.col("idf"))
@@ -85,7 +86,7 @@ def _inherited(folders: DataFrame, granted: DataFrame) -> DataFrame:
 def scan_licenses(
     files: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, least_cosine: float = LEAST_COSINE
 ) -> DataFrame:
-    """For each row of `doc_id`, `path` and `text`: the first two, its `license`, the match's `cosine`, and its `origin`.
+    """For each row of `doc_id`, `path` and `text`: the first two, its `license`, and that one's `cosine` and `origin`.
 
     The origin is 'own' or 'inherited', and `license_path` names the file that states the licence. All four are null
     where none is found. Paths are separated by slashes and should start with the repository's name. A null or empty
@@ -109,7 +110,8 @@ def scan_licenses(
     stated = project(scanned, "row", "path", "folder", "is_license_file", text=F.explode("passages"))
     stated = stated.withColumn("passage", F.md5("text"))
     # Licence texts repeat endlessly, so each distinct passage is scored once.
-    matches = settle(_best_matches(stated.select("passage", "text").dropDuplicates(["passage"]), templates, least_cosine))
+    distinct = stated.select("passage", "text").distinct()
+    matches = settle(_best_matches(distinct, templates, least_cosine))
     own = settle(latest(lookup(stated.drop("text"), matches, "passage", "inner"), "row", _PREFERENCE))
 
     granted = latest(own.where("is_license_file"), "folder", [*_PREFERENCE, "path"])

@@ -11,7 +11,7 @@ its target by at most half a document.
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkmill.llm.frames import settle, settle_counting
@@ -84,7 +84,8 @@ def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
     per_weight = 0.0
     while True:
         is_full = F.col("weight") * per_weight >= most
-        supplied, open_weight = sources.agg(F.sum(F.when(is_full, most)), F.sum(F.when(~is_full, F.col("weight")))).first()
+        sums = F.sum(F.when(is_full, most)), F.sum(F.when(~is_full, F.col("weight")))
+        supplied, open_weight = sources.agg(*sums).first()
         raised = (mix.share * total - (supplied or 0)) / open_weight if open_weight else per_weight
         if raised <= per_weight:
             return sources.withColumn("target", F.least(F.col("weight") * per_weight, most))
@@ -121,7 +122,8 @@ def _cutoffs(ranked: DataFrame) -> DataFrame:
 
     middle = F.sum("size").over(in_source.orderBy("rank", "doc_id")) - F.col("size") / 2
     candidates = lookup(sliced, last, ["source_key", "slice"], "inner").withColumn("middle", middle)
-    return candidates.where("middle > wanted").groupBy("source_key").agg(F.min(F.struct("rank", "doc_id")).alias("cutoff"))
+    left_out = candidates.where("middle > wanted")
+    return left_out.groupBy("source_key").agg(F.min(F.struct("rank", "doc_id")).alias("cutoff"))
 
 
 def _plan(measured: DataFrame, mix: Mix) -> DataFrame:

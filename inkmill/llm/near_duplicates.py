@@ -144,7 +144,8 @@ def _undecided(members: DataFrame, threshold: float) -> DataFrame:
 
     groups = undecided.groupBy("pivot", "group").count()
     largest = groups.groupBy("pivot").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
-    return lookup(undecided, largest, "pivot").selectExpr("pivot", "doc_id", "load", "group", "group != largest AS probing")
+    is_outside = F.col("group") != F.col("largest")
+    return project(lookup(undecided, largest, "pivot"), "pivot", "doc_id", "load", "group", probing=is_outside)
 
 
 def _spanning_links(left: np.ndarray, right: np.ndarray, similar: np.ndarray) -> pa.Table:

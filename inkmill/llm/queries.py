@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmill.llm import language_model, mixing, near_duplicates, packing, pii, search, tokens, toxicity
+from inkmill.llm.fingerprints import fingerprint_documents
 from inkmill.llm.frames import fold, read_table, settle
+from inkmill.llm.licenses import scan_licenses
 from inkmill.llm.pii_rules import CERTAIN
 from inkmill.operators.columns import project
 
@@ -46,8 +48,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document a fingerprint of 128 bytes, by which it can later be compared with any other."""
+    return fingerprint_documents(read_table(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say how many words a mix as large as the corpus takes from each document, with sources weighing 1, 2, 3, 1, ..."""
+    """Say how many words a mix as large as the corpus takes from each document. Sources weigh 1, 2, 3, 1, ..."""
     allotted = mixing.allot_copies(read_table(spark, data_dir, "documents"), CORPUS_MIX)
     return allotted.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "copies", "source")
 
@@ -58,7 +65,8 @@ def pack_documents(documents: DataFrame, with_ids: bool, tokenizer_dir: str | No
     described = ["doc_id", "piece", "start", "length", "ids_crc32"]
     payload = ["ids"] if with_ids else []
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).select(*described, *payload)
-    return packing.pack_pieces(pieces, packing.shards_for(documents)).select(*described, "sequence_id", "offset", *payload)
+    packed = packing.pack_pieces(pieces, packing.shards_for(documents))
+    return packed.select(*described, "sequence_id", "offset", *payload)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -99,3 +107,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         for kind, *_ in CERTAIN
     }
     return project(found, "doc_id", **counts, base_sha256=F.sha2(_listed(certain), 256), spans=_listed(F.col("spans")))
+
+
+def file_licenses(spark: SparkSession, data_dir: str, table: str = "files") -> DataFrame:
+    """Find the licence of each row of a table of doc_id, path and text: its own, or that of the folders above it."""
+    return scan_licenses(read_table(spark, data_dir, table))

@@ -88,7 +88,8 @@ def _sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
     data, lengths = utf8_bytes(words)
     starts = offsets_of(lengths)[:-1]
-    opens = np.isin(data[starts - 1], list(b".!?")) | np.isin(data[starts], list(b"\r\n")) | (ranges(0, word_counts) == 0)
+    opens = np.isin(data[starts - 1], list(b".!?")) | np.isin(data[starts], list(b"\r\n"))
+    opens |= ranges(0, word_counts) == 0
     opens = ranges(0, np.diff(np.flatnonzero(opens), append=len(opens))) % SENTENCE_WORDS == 0
     return words, np.diff(np.flatnonzero(opens), append=len(opens)), row_sums(opens, word_counts)
 
@@ -137,7 +138,7 @@ class ToxicityModel:
 
 
 def _examples(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """A sample of `text` and `toxic` without near copies, which would make a toxic text's every rare word look toxic."""
+    """A sample of `text` and `toxic` without near copies, which would cast suspicion on a text's every rare word."""
     labelled = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     sample = labelled.agg(F.expr("max(int(toxic)) = 1 AS toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")

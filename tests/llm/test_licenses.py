@@ -62,8 +62,8 @@ def test_cosine_is_that_of_the_tf_idf_vectors(spark):
     stated, template = vector(text), vector(templates["one"][0])
     product = sum(weight * template.get(term, 0) for term, weight in stated.items())
     (row,) = scan_licenses(files(spark, [(1, "x", text)]), templates, least_cosine=0.1).collect()
-    assert row.license == "one"
-    assert row.cosine == pytest.approx(product / math.hypot(*stated.values()) / math.hypot(*template.values()), abs=1e-6)
+    cosine = product / math.hypot(*stated.values()) / math.hypot(*template.values())
+    assert (row.license, row.cosine) == ("one", pytest.approx(cosine, abs=1e-6))
 
 
 def test_equal_licence_files_go_by_the_alphabet_and_no_files_give_no_rows(spark):

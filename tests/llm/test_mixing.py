@@ -45,7 +45,8 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark):
     assert all(abs(taken[source] - target) <= 96 / 2 for source, target in targets.items())
     assert "Python" not in final_plan(allotted)
     with settings(spark, AS_IF_LARGE):
-        assert rows_of(allot_copies(documents(spark, uneven_rows()[::-1]).repartition(5), CORPUS_MIX)) == rows_of(allotted)
+        rearranged = documents(spark, uneven_rows()[::-1]).repartition(5)
+        assert rows_of(allot_copies(rearranged, CORPUS_MIX)) == rows_of(allotted)
 
 
 def test_a_sample_of_unit_sizes_has_a_fixed_size_and_chances_by_priority(spark):

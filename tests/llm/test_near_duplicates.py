@@ -39,7 +39,8 @@ def tangled_texts():
     chain = [edited(start, range(0, 18 * step, 6)) for step in range(10)]
     sharing = [f"{passage} {prose(n, n)}" for n in range(1, 40)]
     refrains = [" ".join([prose("refrain", 8)] * times) for times in (4, 10, 11, 30)]
-    texts = [*variants, *twins, *chain, *sharing, *refrains, *[variants[0].upper()] * 60, *map(prose, "abc", (3, 9, 90))]
+    shouted = [variants[0].upper()] * 60
+    texts = [*variants, *twins, *chain, *sharing, *refrains, *shouted, *map(prose, "abc", (3, 9, 90))]
     chance.shuffle(texts)
     return texts
 
