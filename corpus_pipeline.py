@@ -44,7 +44,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` in `sf_dir`. Between two, the rows are kept as Parquet in the shared folder."""
+    """Apply the stages to the `documents` in `sf_dir`. Rows pass between them as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
     for _, stage in cleaning:
