@@ -20,6 +20,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under `path`."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in ascending order."""
     system, location = _locate(spark, pattern)

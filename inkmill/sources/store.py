@@ -1,54 +1,41 @@
 """Where jobs keep their tables, exports, models and run reports.
 
-Every write goes to a new numbered folder and counts only once that holds `_SUCCESS`. A stopped write therefore
-leaves things as they were, and a job can read a table while it writes the next state of it. Nothing is ever
-deleted here. A table has one writer at a time.
+Every write goes to a new numbered folder and counts only once it has finished. A stopped write therefore leaves things
+as they were, and a job can read a table while it writes the next state of it. Nothing is ever deleted here. A table
+has one writer at a time.
 """
 
+import contextlib
 import json
 import logging
-from collections.abc import Callable, Sequence
+import math
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
-from typing import Any, NamedTuple
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from inkmill.operators.keyed import lookup, union_all
 from inkmill.operators.materialize import checkpoint_measuring
 from inkmill.session import scratch_folder
-from inkmill.sources import files
+from inkmill.sources import files, writes
+from inkmill.sources.writes import Write
 
 log = logging.getLogger(__name__)
 
-UPSERTS_BEFORE_COMPACTION = 16
+WRITES_BEFORE_COMPACTION = 16
+BUCKET_BYTES = 16 * 2**20
 MAX_BROADCAST_KEY_BYTES = 16 * 2**20
 _BYTES_PER_KEY_ROW = 32
 _KEY_NOTE = "_key="
 
 
-class _Write(NamedTuple):
-    number: int
-    mode: str
-    label: str
-    folder: str
-
-
-def _writes(spark: SparkSession, path: str, only_finished: bool = True) -> list[_Write]:
-    """The writes under `path`, oldest first."""
-    marker = "/_SUCCESS" if only_finished else ""
-    writes = []
-    for match in files.matching(spark, f"{path}/[0-9]*{marker}"):
-        folder = match.removesuffix(marker)
-        number, mode, *label = folder.rpartition("/")[2].split("-", 2)
-        writes.append(_Write(int(number), mode, "".join(label), folder))
-    return writes
-
-
 def _write_next(spark: SparkSession, path: str, name: str, write: Callable[[str], None]) -> str:
     """Have `write` fill the next numbered folder under `path`, and return that folder."""
-    number = max((begun.number for begun in _writes(spark, path, only_finished=False)), default=0) + 1
+    number = max((begun.number for begun in writes.begun(spark, path)), default=0) + 1
     folder = f"{path}/{number:08d}-{name}"
     write(folder)
     if not files.exists(spark, f"{folder}/_SUCCESS"):
@@ -56,6 +43,10 @@ def _write_next(spark: SparkSession, path: str, name: str, write: Callable[[str]
     return folder
 
 
+def _without_vacancies(rows: DataFrame) -> DataFrame:
+    return rows.where("_vacancy IS NULL").drop("_vacancy") if "_vacancy" in rows.columns else rows
+
+
 class Table:
     """A stored Parquet table. `key` names the never-null columns by which rows are inserted and replaced.
 
@@ -71,25 +62,15 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(_writes(self.spark, self.path))
+        return bool(writes.current(self.spark, self.path))
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't change the returned DataFrame."""
-        writes = self._current_writes()
-        if not writes:
-            raise FileNotFoundError(f"No table is stored at {self.path}")
-        upserts = [write for write in writes[1:] if write.mode == "upsert"]
-        if not upserts:
-            return self._load(*(write.folder for write in writes))
-        key = self.key or self._noted_key()
-        parts = {write: self._load(write.folder).withColumn("_write", F.lit(write.number)) for write in writes}
-        newest = union_all(parts[write] for write in upserts).groupBy(*key).agg(F.max("_write").alias("_newest"))
-        rows = lookup(union_all(parts.values()), newest, key)
-        return rows.where("_newest IS NULL OR _write >= _newest").drop("_write", "_newest")
-
-    def replace(self, rows: DataFrame) -> DataFrame:
+        return _without_vacancies(self._applied(self._current()))
+
+    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make `rows` the whole table."""
-        return self._write(rows, "replace")
+        return self._write(rows, "replace", label)
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add `rows`, whatever their keys."""
@@ -106,10 +87,13 @@ class Table:
         """Put `rows` in place of all stored rows with their keys. Only `rows` are written."""
         if not self._noted_key():
             files.write_text(self.spark, f"{self.path}/{_KEY_NOTE}{','.join(self.key)}", "")
-        if sum(write.mode == "upsert" for write in self._current_writes()) >= UPSERTS_BEFORE_COMPACTION:
-            self.compact()
         return self._write(rows, "upsert", label)
 
+    def refill(self, keys: DataFrame, rows: DataFrame, label: str = "") -> DataFrame:
+        """Like `upsert`, for a table of child rows: those of all `keys` go, even where `rows` has none for a key."""
+        vacancies = keys.select(*self.key, F.lit(True).alias("_vacancy")).distinct()
+        return _without_vacancies(self.upsert(rows.unionByName(vacancies, allowMissingColumns=True), label))
+
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str = "") -> DataFrame:
         """Upsert `rows` combined with the stored rows of their keys. `combine` must accept its own results."""
         rows = combine(rows)
@@ -117,28 +101,67 @@ class Table:
             rows = combine(union_all(self._beside_stored(rows)))
         return self.upsert(rows, label)
 
-    def compact(self) -> None:
-        """Rewrite the table as one folder, after which the earlier folders are no longer read."""
-        self.replace(self.read().hint("rebalance"))
+    def compact(self, whole: bool = True) -> None:
+        """Rewrite the table as one folder, in buckets by key if it is large, and read the earlier ones no more.
+
+        Unless `whole`, an older folder that outweighs all later ones stays, so that a row is seldom rewritten.
+        """
+        current = self._current()
+        sizes = [files.size(self.spark, write.folder) for write in current]
+        kept = 0 if whole else next((at for at, size in enumerate(sizes) if size <= 4 * sum(sizes[at + 1 :])), 0)
+        modes = {write.mode for write in current[kept:]}
+        since, mode = (current[kept].since, *modes) if kept and len(modes) == 1 else (0, "replace")
+        rows = self._applied([write for write in current if write.number >= since])
+        buckets = math.ceil(sum(sizes[kept if since else 0 :]) / BUCKET_BYTES) if self.key else 1
+        writer = rows.hint("rebalance").write
+        if buckets > 1:
+            by_bucket = rows.withColumn("_bucket", self._bucket(buckets)).hint("rebalance", "_bucket")
+            writer = by_bucket.sortWithinPartitions("_bucket", *self.key).write.partitionBy("_bucket")
+        name = f"{mode}-{writes.compaction_label(since, buckets)}" if since or buckets > 1 else mode
+        _write_next(self.spark, self.path, name, writer.parquet)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.concat_ws("\n", *self.key)), F.lit(buckets))
 
     def _beside_stored(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """`rows`, computed once, and the stored rows that share their keys.
 
-        A small load shouldn't cost as much as the table. Its key range lets Parquet skip the files outside it,
-        and if its keys measure small they are broadcast, so that the table isn't shuffled.
+        A small load shouldn't cost as much as the table. Only the buckets of its keys are read, its key range lets
+        Parquet skip the files outside it, and if its keys measure small they are broadcast in place of a shuffle.
         """
-        leading = F.col(self.key[0])
+        current, leading = self._current(), F.col(self.key[0])
+        bucketed = [write for write in current if write.buckets > 1]
         key_bytes = F.octet_length(F.concat_ws("", *self.key)) + _BYTES_PER_KEY_ROW
-        rows, size, least, greatest = checkpoint_measuring(rows, F.sum(key_bytes), F.min(leading), F.max(leading))
+        touching = (F.collect_set(self._bucket(write.buckets)) for write in bucketed)
+        measures = F.sum(key_bytes), F.min(leading), F.max(leading), *touching
+        rows, size, least, greatest, *touched = checkpoint_measuring(rows, *measures)
         keys = rows.select(*self.key)
         keys = F.broadcast(keys) if (size or 0) <= MAX_BROADCAST_KEY_BYTES else keys.distinct()
-        return rows, lookup(self.read().where(leading.between(least, greatest)), keys, self.key, "left_semi")
+        stored = self._applied(current, dict(zip(bucketed, touched))).where(leading.between(least, greatest))
+        return rows, lookup(stored, keys, self.key, "left_semi")
+
+    def _applied(self, applied: list[Write], buckets: dict[Write, list[int]] | None = None) -> DataFrame:
+        """The rows that these writes leave. Of a write in `buckets`, only the listed ones are read."""
+        upserts = [write for write in applied[1:] if write.mode == "upsert"]
+        if not upserts and all(write.buckets <= 1 for write in applied):
+            return self._load(*(write.folder for write in applied))
+        parts = {write: self._load(write.folder).withColumn("_write", F.lit(write.number)) for write in applied}
+        parts |= {write: parts[write].where(F.col("_bucket").isin(some)) for write, some in (buckets or {}).items()}
+        parts = {write: part.drop("_bucket") for write, part in parts.items()}
+        rows = union_all(parts.values())
+        if upserts:
+            key = self.key or self._noted_key()
+            newest = union_all(parts[write] for write in upserts).groupBy(*key).agg(F.max("_write").alias("_newest"))
+            rows = lookup(rows, newest, key).where("_newest IS NULL OR _write >= _newest")
+        return rows.drop("_write", "_newest")
 
     def _write(self, rows: DataFrame, mode: str, label: str = "") -> DataFrame:
         self._schema = rows.schema
-        earlier = [write.folder for write in _writes(self.spark, self.path) if write.label == label] if label else []
-        if earlier:
-            return self._load(*earlier)
+        for write in writes.begun(self.spark, self.path) if label else []:
+            if write.label == label and writes.counts(self.spark, write):
+                return self._load(write.folder)
+        if mode != "replace" and len(writes.current(self.spark, self.path)) >= WRITES_BEFORE_COMPACTION:
+            self.compact(whole=False)
         return self._load(_write_next(self.spark, self.path, f"{mode}-{label}" if label else mode, rows.write.parquet))
 
     def _noted_key(self) -> list[str]:
@@ -148,13 +171,13 @@ class Table:
 
     def _load(self, *folders: str) -> DataFrame:
         if self._schema is None:
-            self._schema = self.spark.read.parquet(folders[-1]).schema
+            self._schema = self.spark.read.parquet(folders[-1]).drop("_bucket").schema
         return self.spark.read.schema(self._schema).parquet(*folders)
 
-    def _current_writes(self) -> list[_Write]:
-        writes = _writes(self.spark, self.path)
-        since = max((write.number for write in writes if write.mode == "replace"), default=0)
-        return [write for write in writes if write.number >= since]
+    def _current(self) -> list[Write]:
+        if current := writes.current(self.spark, self.path):
+            return current
+        raise FileNotFoundError(f"No table is stored at {self.path}")
 
 
 class Store:
@@ -173,16 +196,22 @@ class Store:
         """The table called `name`, which needn't exist yet, with its key columns if it has any."""
         return self._tables.setdefault((name, *key), Table(self.spark, self.path(name), key))
 
+    @contextlib.contextmanager
+    def jointly(self, subfolder: str = ".") -> Iterator[str]:
+        """A label for one write to each of several tables in a folder. None counts before the block has ended."""
+        label = f"{writes.JOINT_LABEL}{uuid.uuid4().hex}"
+        yield label
+        files.write_text(self.spark, writes.commit_marker(self.path(subfolder), label), "")
+
     def publish(self, name: str, write: Callable[[str], None]) -> str:
         """Replace the files called `name` by what `write` puts in a new folder, and return that folder."""
         return _write_next(self.spark, self.path(name), "replace", write)
 
     def published(self, name: str) -> str:
         """The folder that was last published as `name`."""
-        writes = _writes(self.spark, self.path(name))
-        if not writes:
-            raise FileNotFoundError(f"Nothing is published at {self.path(name)}")
-        return writes[-1].folder
+        if current := writes.current(self.spark, self.path(name)):
+            return current[-1].folder
+        raise FileNotFoundError(f"Nothing is published at {self.path(name)}")
 
     def report(self, name: str, figures: dict[str, Any]) -> None:
         """Log the figures of a run and keep them as `reports/<name>.json`, with when and where it ran."""
