@@ -1,5 +1,7 @@
 """Reading JSON of uncertain shape into a declared schema."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
@@ -7,17 +9,20 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructTy
 from inkmill.functions.lists import first_entry, using
 from inkmill.functions.text import ColumnOrName
 
+# No text can know this in advance, and so pass itself off as having ended.
+_END_MARKER = uuid.uuid4().hex
+
 
 def read_json(text: ColumnOrName, schema: StructType) -> Column:
     """The JSON object in `text` as a struct, or null if the text is anything but one well-formed object.
 
     A value of the wrong shape, such as a list where text belongs, is null and leaves its neighbours
     alone; `from_json` would lose the whole list around it. Numbers read as their decimal text. Repeated
-    keys are well-formed only under `spark.sql.variant.allowDuplicateKeys`, which `build_session` sets.
+    keys are well-formed only under `spark.sql.variant.allowDuplicateKeys`, one of the `JOB_SETTINGS`.
     """
     # The parser stops after the first value. Reaching the marker proves that nothing else followed it.
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    whole = first_entry(F.array(marked), lambda value: F.try_variant_get(value, "$[1]", "string") == "end")
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
+    whole = first_entry(F.array(marked), lambda value: F.try_variant_get(value, "$[1]", "string") == _END_MARKER)
     return using(F.try_variant_get(whole, "$[0]", _outline(schema)), lambda value: _fill(value, schema))
 
 

@@ -10,10 +10,11 @@ import re
 from collections import Counter
 
 from pyspark.sql import Column
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from inkmill.functions.batched import per_text
 from inkmill.functions.shapes import TEXT, TEXTS, record, records
+from inkmill.functions.text import WHITE_SPACE
 
 # `texts` holds what stands between the tags. Elements are in document order, after one for the page itself,
 # so an element's descendants directly follow it. `source` is the content of a script or style element.
@@ -33,6 +34,11 @@ OUTLINE = record(
     ),
 )
 
+# The same with the page's `words`, and for each text and the page's end how many of them stand before it.
+WORDED_OUTLINE = StructType([*OUTLINE, *record(words=ArrayType(TEXT), words_before=ArrayType(IntegerType()))])
+
+_WORD = re.compile(f"[^{WHITE_SPACE}]+")
+
 # What stands between a tag's name and its end; a '>' in a quoted value doesn't end it.
 _INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
@@ -94,6 +100,12 @@ def _outline(page: str) -> tuple[list[str], list[tuple]]:
     return texts, elements
 
 
-def outline(pages: Column) -> Column:
-    """HTML as flat lists of its texts and elements (`OUTLINE`). Tags needn't be balanced."""
-    return per_text(pages, _outline, OUTLINE)
+def _worded_outline(page: str) -> tuple[list[str], list[tuple], list[str], list[int]]:
+    texts, elements = _outline(page)
+    words = [_WORD.findall(text) for text in texts]
+    return texts, elements, [*itertools.chain(*words)], [0, *itertools.accumulate(map(len, words))]
+
+
+def outline(pages: Column, worded: bool = False) -> Column:
+    """HTML as flat lists of its texts and elements (`OUTLINE` or `WORDED_OUTLINE`). Tags needn't be balanced."""
+    return per_text(pages, _worded_outline, WORDED_OUTLINE) if worded else per_text(pages, _outline, OUTLINE)

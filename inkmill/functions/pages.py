@@ -76,6 +76,13 @@ class Page:
         """The texts of the elements that have any."""
         return F.array_remove(self.texts(elements), "")
 
+    def opening(self, element: Column, count: int) -> Column:
+        """The first `count` words of an element's text, whatever its length. The outline must be a worded one."""
+        words_before = F.col(f"{self._name}.words_before")
+        first = F.get(words_before, element["first_text"])
+        held = F.get(words_before, element["first_text"] + element["text_count"]) - first
+        return F.array_join(span(F.col(f"{self._name}.words"), first, F.least(held, F.lit(count))), " ")
+
     def text_after(self, element: Column) -> Column:
         """The collapsed text between an element's end and the next tag."""
         return collapsed(F.get(self._texts, element["first_text"] + element["text_count"]))

@@ -1,5 +1,7 @@
-"""Storing the covers, creators and translation groups that other documents point to."""
+"""Planning and storing the covers, creators and translation groups that other documents point to."""
 
+import math
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -13,10 +15,12 @@ from inkmill.jobs import job
 from inkmill.operators.columns import project, struct_of
 from inkmill.operators.keyed import count_by_pair, earliest, union_all
 from inkmill.operators.materialize import checkpoint
+from inkmill.operators.ordering import batch_number, in_sequence
 from inkmill.operators.parallel import run_together
+from inkmill.plans.backfill.progress import Progress, load_progress, save_progress
 from inkmill.plans.documents import CREDIT_TYPES
 from inkmill.plans.responses import FETCH_ORDER, good_json, requests_for_ids
-from inkmill.sources.collections import read, stored_copy
+from inkmill.sources.collections import Collection, read
 from inkmill.sources.schemas import SCHEMAS
 from inkmill.sources.store import Store
 
@@ -52,9 +56,25 @@ def mentioned_entities(related_docs: DataFrame, chapter_docs: DataFrame) -> Data
     return project(links, phase=F.coalesce(*phases), entity_id="id").where("phase IS NOT NULL").distinct()
 
 
-def entity_responses(fetch_log: DataFrame) -> DataFrame:
+def mentioned_and_stored(store: Store, data_dir: str, phases: Sequence[str]) -> DataFrame:
+    """The `mentioned_entities` of the given phases, and whether each `is_stored` under its id."""
+    if not phases or set(phases) - set(PHASES):
+        raise ValueError(f"Choose phases from {list(PHASES)}, not {list(phases)}")
+
+    def documents(name: str) -> DataFrame:
+        return Collection(store, data_dir, name).read()
+
+    stored = union_all(
+        project(documents(PHASES[phase].collection), phase=F.lit(phase), entity_id="_id", is_stored=F.lit(True))
+        for phase in phases
+    )
+    mentioned = mentioned_entities(documents("related_docs"), documents("chapter_docs"))
+    return mentioned.where(F.col("phase").isin(*phases)).join(stored, _KEY, "left").fillna({"is_stored": False})
+
+
+def entity_responses(fetch_log: DataFrame, phases: Sequence[str]) -> DataFrame:
     """Per `phase` and `entity_id`: the earliest good response, with its `body` and the entity's `label`."""
-    responses = good_json(requests_for_ids(fetch_log, *(phase.request_kind for phase in PHASES.values())), _LABELS)
+    responses = good_json(requests_for_ids(fetch_log, *(PHASES[phase].request_kind for phase in phases)), _LABELS)
     attributes = F.col("json.data.attributes")
     meanings = (
         F.when(F.col("kind") == phase.request_kind, struct_of(phase=F.lit(name), label=attributes[phase.label_field]))
@@ -64,14 +84,11 @@ def entity_responses(fetch_log: DataFrame) -> DataFrame:
     return earliest(project(described, *FETCH_ORDER, "body", "meaning.*", entity_id="source_id"), _KEY, FETCH_ORDER)
 
 
-def entity_outcomes(mentioned: DataFrame, stored: dict[str, DataFrame], responses: DataFrame) -> DataFrame:
+def entity_outcomes(mentioned: DataFrame, responses: DataFrame) -> DataFrame:
     """Each mentioned entity with its `outcome`, and with its `response` if that is to be stored."""
-    stored_ids = union_all(
-        project(docs, phase=F.lit(phase), entity_id="_id", is_stored=F.lit(True)) for phase, docs in stored.items()
-    )
     outcome = F.when(F.col("is_stored"), "skipped").when(F.isnull("fetch_id"), "error").otherwise("processed")
     return project(
-        mentioned.join(stored_ids, _KEY, "left").join(responses, _KEY, "left"),
+        mentioned.join(responses, _KEY, "left"),
         *_KEY,
         outcome=outcome,
         response=F.when(outcome == "processed", F.struct(*FETCH_ORDER, "body", "label")),
@@ -86,28 +103,52 @@ def entity_documents(processed: DataFrame, collection: str) -> DataFrame:
 
 
 @job
-def entity_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def entity_ingest(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, phases: Sequence[str] = tuple(PHASES)
+) -> DataFrame:
     """Insert the fetched covers, creators and groups that documents point to, and give each id's outcome.
 
-    The job works on the store's copies of the three collections and leaves stored documents as they are.
+    Documents that the store has gained count as well, both for what is pointed to and for what is stored.
     """
     store = Store(spark, store_dir)
-    collection = partial(read, spark, data_dir)
-    copying = (partial(stored_copy, store, phase.collection, collection(phase.collection)) for phase in PHASES.values())
-    tables = dict(zip(PHASES, run_together(spark, *copying)))
-    entities = checkpoint(
-        entity_outcomes(
-            mentioned_entities(collection("related_docs"), collection("chapter_docs")),
-            {phase: table.read() for phase, table in tables.items()},
-            entity_responses(collection("fetch_log")),
-        )
-    )
+    mentioned = mentioned_and_stored(store, data_dir, phases)
+    entities = checkpoint(entity_outcomes(mentioned, entity_responses(read(spark, data_dir, "fetch_log"), phases)))
 
     def insert(phase: str) -> None:
+        name = PHASES[phase].collection
         processed = entities.where((F.col("phase") == phase) & (F.col("outcome") == "processed"))
-        tables[phase].append(entity_documents(processed, PHASES[phase].collection))
+        Collection(store, data_dir, name).insert_absent(entity_documents(processed, name))
 
-    counting = partial(count_by_pair, entities, phase=list(PHASES), outcome=OUTCOMES)
-    counts, *_ = run_together(spark, counting, *(partial(insert, phase) for phase in PHASES))
+    counting = partial(count_by_pair, entities, phase=phases, outcome=OUTCOMES)
+    counts, *_ = run_together(spark, counting, *(partial(insert, phase) for phase in phases))
     store.report("entity_ingest", counts)
     return entities.select(*_KEY, "outcome", "response.fetch_id", "response.label")
+
+
+@job
+def entity_backfill_plan(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, batch_size: int = 100, start_over: bool = False
+) -> DataFrame:
+    """List, in request batches, the covers, creators and groups that are pointed to but not stored.
+
+    The collections themselves say what is done, so a restart plans only what is still missing. A phase with nothing
+    left is saved as completed and isn't planned again, unless its collection is empty or `start_over` is set.
+    """
+    store = Store(spark, store_dir)
+    progress = load_progress(store, PHASES)
+    mentioned = checkpoint(mentioned_and_stored(store, data_dir, list(PHASES)))
+    counts = count_by_pair(mentioned, phase=list(PHASES), is_stored=[True, False])
+
+    def is_open(phase: str) -> bool:
+        collection = Collection(store, data_dir, PHASES[phase].collection)
+        return start_over or not progress[phase].completed or collection.read().isEmpty()
+
+    totals = {phase: math.ceil(counts[phase][False] / batch_size) if is_open(phase) else 0 for phase in PHASES}
+    total_batches = F.coalesce(*(F.when(F.col("phase") == phase, total) for phase, total in totals.items()))
+    numbered = in_sequence(mentioned.where(total_batches > 0).where("NOT is_stored"), ["phase"], ["entity_id"])
+    batches = {"batch": batch_number("position", batch_size), "total_batches": total_batches.cast("bigint")}
+    plan = store.table("entity_backfill_plan").replace(project(numbered, *_KEY, "position", **batches))
+    save_progress(store, {phase: Progress(completed=not total) for phase, total in totals.items()})
+    found = {phase: {"found": sum(ids.values()), "stored": ids[True]} for phase, ids in counts.items()}
+    store.report("entity_backfill_plan", found)
+    return plan

@@ -1,6 +1,6 @@
 """Storing what the backfill fetched: catalogue responses become documents of the stored collections.
 
-Each job works on the store's copy of a collection and inserts only absent keys, so it can be run again.
+A job adds to the store only what neither that nor the raw collection holds, so it can be run again as both grow.
 """
 
 from functools import partial
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
 from inkmill.functions.lists import entry_count
-from inkmill.functions.shapes import TEXT, fields_of, record, records
+from inkmill.functions.shapes import TEXT, fields_of, record
 from inkmill.functions.text import or_default
 from inkmill.functions.values import epoch_seconds, iso_text
 from inkmill.jobs import job
@@ -29,10 +29,9 @@ from inkmill.plans.responses import (
     requests_for_ids,
     with_json,
 )
-from inkmill.plans.warehouse.dimensions import flatten_tags
 from inkmill.plans.warehouse.facts import flatten_chapters, flatten_statistics
 from inkmill.sources import schemas
-from inkmill.sources.collections import read, stored_copy
+from inkmill.sources.collections import Collection, read
 from inkmill.sources.store import Store
 
 NOT_FOUND = "404 - Manga not found"
@@ -40,17 +39,6 @@ NOT_FOUND = "404 - Manga not found"
 STATISTICS_RESPONSE = record(statistics=MapType(TEXT, schemas.FIGURES))
 CHAPTER_FEED_RESPONSE = record(data=ArrayType(fields_of(schemas.CHAPTER, "id", "type", "attributes", "relationships")))
 WORK_RESPONSE = record(data=fields_of(schemas.RELATED, "relationships"))
-TAGS_RESPONSE = record(data=records(id=TEXT, attributes=schemas.TAG["attributes"].dataType))
-
-
-@job
-def tag_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Insert the tags that the catalogue's tag listings (kind `tags`) show and that aren't stored; return them."""
-    listings = good_json(of_kind(read(spark, data_dir, "fetch_log"), "tags"), TAGS_RESPONSE)
-    listed = project(unnest(listings, "json.data"), *FETCH_ORDER, "position", "entry.attributes", _id="entry.id")
-    tags = latest(listed.where("_id != ''"), "_id", [*FETCH_ORDER, "position"]).select(*schemas.TAG.names)
-    collection = stored_copy(Store(spark, store_dir), "tag_docs", read(spark, data_dir, "tag_docs"))
-    return flatten_tags(collection.insert_absent(tags))
 
 
 def snapshot_documents(responses: DataFrame) -> DataFrame:
@@ -76,9 +64,7 @@ def statistics_ingest(spark: SparkSession, data_dir: str, store_dir: str | None
     store = Store(spark, store_dir)
     parsed = with_json(of_kind(read(spark, data_dir, "fetch_log"), "statistics"), STATISTICS_RESPONSE)
     parsed = project(parsed, *FETCH_ORDER, "source", "json", outcome=json_outcome(F.isnotnull("json")))
-    collection, responses = run_together(
-        spark, partial(stored_copy, store, "stat_docs", read(spark, data_dir, "stat_docs")), partial(checkpoint, parsed)
-    )
+    collection, responses = Collection(store, data_dir, "stat_docs"), checkpoint(parsed)
     appended, outcomes = run_together(
         spark, partial(collection.insert_absent, snapshot_documents(responses)), partial(count_outcomes, responses)
     )
@@ -113,12 +99,8 @@ def chapter_feed_ingest(spark: SparkSession, data_dir: str, store_dir: str | Non
     A listing is read from page 1 until a page is missing or empty, since what follows a gap can't be trusted. A
     chapter that several listings show goes to the work with the smallest id.
     """
-    original = read(spark, data_dir, "chapter_docs").withColumn("feed_page", F.lit(None).cast("int"))
-    collection, pages = run_together(
-        spark,
-        partial(stored_copy, Store(spark, store_dir), "chapter_docs", original),
-        lambda: checkpoint(feed_pages(read(spark, data_dir, "fetch_log"))),
-    )
+    collection = Collection(Store(spark, store_dir), data_dir, "chapter_docs")
+    pages = checkpoint(feed_pages(read(spark, data_dir, "fetch_log")))
     wanted = lookup(pages, collection.read().select("mangaId").distinct(), "mangaId", "left_anti")
     inserted = flatten_chapters(collection.insert_absent(chapter_documents(wanted)), "feed_page")
     return inserted.selectExpr(
@@ -152,15 +134,14 @@ def related_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = N
     A marker counts as fetched, so the backfill doesn't ask for its work again.
     """
     store = Store(spark, store_dir)
-    original = read(spark, data_dir, "related_docs").withColumn("fetch_id", F.lit(None).cast("bigint"))
-    collection = stored_copy(store, "related_docs", original)
+    collection = Collection(store, data_dir, "related_docs")
     stored_ids = project(collection.read(), "_id", is_stored=F.lit(True))
     outcome = F.when(F.col("is_stored"), "skipped").when(F.isnull("fetch_id"), "failed").otherwise("processed")
     requested = related_documents(read(spark, data_dir, "fetch_log")).join(stored_ids, "_id", "left")
     requested = checkpoint(requested.withColumn("outcome", outcome))
     _, outcomes = run_together(
         spark,
-        partial(collection.append, requested.where("outcome = 'processed'").select(*original.columns)),
+        partial(collection.insert_absent, requested.where("outcome = 'processed'").drop("is_stored", "outcome")),
         partial(count_by, requested, "outcome", ("processed", "skipped", "failed")),
     )
     store.report("related_ingest", outcomes)

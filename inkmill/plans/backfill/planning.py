@@ -6,7 +6,6 @@ processed and whether it is complete.
 
 from collections.abc import Mapping, Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from inkmill.operators.columns import literal_rows, named, project, struct_of
 from inkmill.operators.keyed import union_all
 from inkmill.operators.ordering import batch_number, in_sequence
 from inkmill.operators.parallel import run_together
+from inkmill.plans.backfill.progress import Progress, load_progress, save_progress
 from inkmill.sources.collections import read
 from inkmill.sources.store import Store
 
@@ -28,27 +28,6 @@ PHASES = {
 }
 
 
-class Progress(NamedTuple):
-    """How far a phase has come."""
-
-    completed: bool = False
-    last_id: str | None = None
-
-
-def load_progress(store: Store) -> dict[str, Progress]:
-    """The saved progress of every phase; a phase that was never saved hasn't begun."""
-    table = store.table("backfill_progress")
-    saved = table.read().collect() if table.exists() else []
-    return dict.fromkeys(PHASES, Progress()) | {row.phase: Progress(row.completed, row.last_id) for row in saved}
-
-
-def save_progress(store: Store, changed: Mapping[str, Progress]) -> DataFrame:
-    """Save the progress of some phases, keeping that of the others."""
-    rows = [(phase, *progress) for phase, progress in (load_progress(store) | changed).items()]
-    saved = literal_rows(store.spark, rows, "phase string, completed boolean, last_id string")
-    return store.table("backfill_progress").replace(saved)
-
-
 def _has_usable_id() -> Column:
     return present(trimmed("id"))
 
@@ -85,12 +64,17 @@ def _standing(manga_docs: DataFrame, fetched: Mapping[str, DataFrame], progress:
     )
 
 
+def unfetched_works(manga_docs: DataFrame, phase: str, fetched: DataFrame) -> DataFrame:
+    """The works for which `fetched`, the collection of a phase, has no document."""
+    return _standing(manga_docs, {phase: fetched}, {phase: Progress()}).where("NOT done").select("manga_id")
+
+
 def resume_points(store: Store, manga_docs: DataFrame, fetched: Mapping[str, DataFrame]) -> DataFrame:
     """Per phase in `fetched`: where the saved progress resumes, and the unfetched works ahead and behind.
 
     A phase whose last work is unknown starts over.
     """
-    progress = load_progress(store)
+    progress = load_progress(store, PHASES)
     last_ids = [(phase, progress[phase].last_id) for phase in fetched]
     figures = _standing(manga_docs, fetched, progress).groupBy("phase").agg(
         F.expr("count_if(NOT ahead) + 1 AS resume_position"),
@@ -140,7 +124,7 @@ def backfill_plan(
     store = Store(spark, store_dir)
     manga_docs = read(spark, data_dir, "manga_docs")
     fetched = _fetched(spark, data_dir, phases)
-    progress = load_progress(store)
+    progress = load_progress(store, PHASES)
     for phase in phases:
         if start_over or (progress[phase].completed and fetched[phase].isEmpty()):
             progress[phase] = Progress()

@@ -43,14 +43,14 @@ def is_blocked() -> Column:
     return or_default((F.col("http_code") == 403) | contains_any(F.lower("body"), CHALLENGE_PHRASES), False)
 
 
-def with_outline(responses: DataFrame, wanted: Column | bool = True) -> DataFrame:
+def with_outline(responses: DataFrame, wanted: Column | bool = True, worded: bool = False) -> DataFrame:
     """Add the `outline` of each `wanted` page that has content; it is null for the others."""
-    return spread(responses).withColumn("outline", outline(F.when(has_content() & wanted, F.col("body"))))
+    return spread(responses).withColumn("outline", outline(F.when(has_content() & wanted, F.col("body")), worded))
 
 
-def good_pages(fetch_log: DataFrame, *kinds: str) -> DataFrame:
+def good_pages(fetch_log: DataFrame, *kinds: str, worded: bool = False) -> DataFrame:
     """The HTML responses of the given kinds that have content, with their `outline`."""
-    return of_kind(fetch_log, *kinds).where(has_content()).withColumn("outline", outline(F.col("body")))
+    return of_kind(fetch_log, *kinds).where(has_content()).withColumn("outline", outline(F.col("body"), worded))
 
 
 def with_json(responses: DataFrame, schema: StructType) -> DataFrame:
@@ -68,6 +68,6 @@ def json_outcome(is_good: Column) -> Column:
     return F.when(is_good, "good").when(has_content(), "malformed").otherwise("failed")
 
 
-def count_outcomes(responses: DataFrame) -> dict[str, int]:
+def count_outcomes(responses: DataFrame, entry_id: str = "fetch_id") -> dict[str, int]:
     """How many distinct entries have each `json_outcome`, held in the column `outcome`."""
-    return count_by(responses.select("fetch_id", "outcome").distinct(), "outcome", ("good", "malformed", "failed"))
+    return count_by(responses.select(entry_id, "outcome").distinct(), "outcome", ("good", "malformed", "failed"))

@@ -8,15 +8,20 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+# What the jobs rely on. Reading a collection applies these to whatever session it is given.
+JOB_SETTINGS = {
     # Joins on a hot key count on its partition being split.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A response that repeats a key is still well-formed JSON.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+SETTINGS = {
+    **JOB_SETTINGS,
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     # Observed counts arrive as events, which a full queue would drop.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -32,6 +37,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def apply_job_settings(spark: SparkSession) -> None:
+    """Give a session those of the `JOB_SETTINGS` that its owner hasn't chosen otherwise."""
+    for name, value in JOB_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

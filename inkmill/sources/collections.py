@@ -1,16 +1,20 @@
-"""Reading the raw collections and logs, always with their declared schemas.
+"""Reading the raw collections and logs, always with their declared schemas, and adding to them.
 
 A data folder holds each of them as `<name>.parquet` or as JSON lines in `<name>.jsonl`, either of which may be one
-file or a folder of files. A store serves as a data folder for the collections that jobs have copied into it.
-`data_dir` may list several folders with commas, and the first that holds a collection is used: with
-`<store>,<raw>`, jobs see what the ingest jobs have added.
+file or a folder of files. A store serves as a data folder for the documents that jobs have added. `data_dir` may list
+several folders with commas, which are read as one: with `<store>,<raw>`, jobs see the additions beside the raw rows.
+Where folders share a key, raw files win over a store, and otherwise the earlier folder does.
 """
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
+from inkmill.operators.columns import literal_rows
+from inkmill.session import apply_job_settings
 from inkmill.sources import files
 from inkmill.sources.schemas import SCHEMAS
-from inkmill.sources.store import Store, Table
+from inkmill.sources.store import Store
 
 _FORMATS = {"parquet": "parquet", "jsonl": "json"}
 
@@ -22,18 +26,37 @@ def _suffix(spark: SparkSession, folder: str, name: str) -> str | None:
     return next((suffix for suffix in _FORMATS if files.exists(spark, f"{folder}/{name}.{suffix}")), None)
 
 
+def _filled_up(rows: DataFrame, further: DataFrame) -> DataFrame:
+    """`rows`, and those of `further` whose key, the first column, isn't among them."""
+    key = rows.columns[0]
+    return rows.unionByName(further.join(rows.select(key), key, "left_anti"), allowMissingColumns=True)
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The collection or log `name`. Raises FileNotFoundError if no folder holds it."""
-    for folder in str(data_dir).split(","):
+    apply_job_settings(spark)
+    raw, stored = [], []
+    for folder in dict.fromkeys(str(data_dir).split(",")):
         if suffix := _suffix(spark, folder, name):
-            return spark.read.load(f"{folder}/{name}.{suffix}", _FORMATS[suffix], SCHEMAS[name])
-        if (table := Store(spark, folder).table(name)).exists():
-            return table.read().select(*SCHEMAS[name].names)
-    raise FileNotFoundError(f"{data_dir} holds no collection {name}")
+            raw.append(spark.read.load(f"{folder}/{name}.{suffix}", _FORMATS[suffix], SCHEMAS[name]))
+        elif (table := Store(spark, folder).table(name)).exists():
+            stored.append(table.read().select(*SCHEMAS[name].names))
+    if not raw + stored:
+        raise FileNotFoundError(f"{data_dir} holds no collection {name}")
+    return functools.reduce(_filled_up, raw + stored)
+
+
+def read_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read`, for a collection or log that needn't exist yet."""
+    try:
+        return read(spark, data_dir, name)
+    except FileNotFoundError:
+        return literal_rows(spark, [], SCHEMAS[name].toDDL())
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """The files of the collection or log `name` as a stream, oldest first."""
+    apply_job_settings(spark)
     for folder in str(data_dir).split(","):
         if suffix := _suffix(spark, folder, name):
             path = f"{folder}/{name}.{suffix}"
@@ -45,9 +68,17 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     raise FileNotFoundError(f"{data_dir} holds no files of {name}")
 
 
-def stored_copy(store: Store, name: str, documents: DataFrame) -> Table:
-    """The store's writable copy of a collection, made from `documents` the first time it is needed."""
-    table = store.table(name, "_id")
-    if not table.exists():
-        table.replace(documents)
-    return table
+class Collection:
+    """A collection that jobs add to. Its raw documents, if any, stay where they are; the store holds the additions."""
+
+    def __init__(self, store: Store, data_dir: str, name: str):
+        self._raw = read_or_empty(store.spark, data_dir, name)
+        self._added = store.table(name, "_id")
+
+    def read(self) -> DataFrame:
+        """All documents. Columns that only the added ones have are null in the others."""
+        return _filled_up(self._raw, self._added.read()) if self._added.exists() else self._raw
+
+    def insert_absent(self, documents: DataFrame) -> DataFrame:
+        """Add the documents whose `_id` is new, and return them."""
+        return self._added.insert_absent(documents.join(self._raw.select("_id"), "_id", "left_anti"))

@@ -1,4 +1,4 @@
-"""Declared schemas of the eight document collections and the four collector logs.
+"""Declared schemas of the eight document collections and the five collector logs.
 
 Documents hold numbers and times as text, because the same field arrives as `2010`, `2010.0` or `"2010"`.
 They are typed when they are flattened.
@@ -177,6 +177,8 @@ VIDEO_DETAIL = record(
     captions=records(method=TEXT, language=TEXT, segments=records(start=DoubleType(), text=TEXT)),
 )
 
+TAG_LISTING = record(listing_id=LongType(), fetched_at=TimestampNTZType(), http_code=IntegerType(), body=TEXT)
+
 DOCUMENT_SCHEMAS = {
     "manga_docs": MANGA,
     "chapter_docs": CHAPTER,
@@ -193,6 +195,7 @@ LOG_SCHEMAS = {
     "fetch_log": FETCH,
     "video_searches": VIDEO_SEARCH,
     "video_details": VIDEO_DETAIL,
+    "tag_listings": TAG_LISTING,
 }
 
 SCHEMAS = DOCUMENT_SCHEMAS | LOG_SCHEMAS

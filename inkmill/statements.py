@@ -61,6 +61,8 @@ def _written_out(statement: str) -> str:
     return statement
 
 
-def equivalent_statements(folder: Path = Path(__file__).parent) -> dict[str, str]:
-    """The statements under `folder`, by job."""
-    return {path.stem: _written_out(path.read_text("utf-8")) for path in sorted(folder.glob("**/sql/*.sql"))}
+def equivalent_statements(*folders: Path) -> dict[str, str]:
+    """The statements under `folders`, by job. Without any, those of the library's batch jobs and streams."""
+    folders = folders or [Path(__file__).with_name(package) for package in ("plans", "streaming")]
+    paths = sorted(path for folder in folders for path in folder.glob("**/sql/*.sql"))
+    return {path.stem: _written_out(path.read_text("utf-8")) for path in paths}

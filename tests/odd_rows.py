@@ -14,6 +14,7 @@ from tests.rows import (
     entity,
     fetch,
     link,
+    listing,
     related,
     search,
     snapshot,
@@ -276,6 +277,25 @@ VISITS = [
           ]),
 ]
 
+LISTINGS = [
+    listing(900_001, {"data": [{"id": "refused"}]}, 503, "2001-01-01"),
+    listing(900_002, {"data": [None, {"id": ""}, {"id": 7}]}, when="2001-01-02"),
+    listing(900_003, '{"data": [{"id": "cut"}', when="2001-01-02"),
+    listing(
+        900_004,
+        {
+            "data": [
+                {"id": "a", "attributes": {"name": {"vi": "Trà", "en": "Tea"}, "description": [], "version": 2}},
+                {"id": "a", "attributes": {"name": {"en": "Again"}}},
+                {"id": "b", "attributes": {"name": [], "group": "theme", "version": "3.0"}},
+                {"id": "bare"},
+            ]
+        },
+        when="2001-01-03",
+    ),
+    listing(900_005, {"data": [{"id": "tied"}]}, when="2001-01-03"),
+]
+
 ODD_ROWS = {
     "manga_docs": WORKS,
     "chapter_docs": CHAPTERS,
@@ -294,4 +314,5 @@ ODD_ROWS = {
     "fetch_log": JSON_FETCHES + PAGE_FETCHES,
     "video_searches": SEARCHES,
     "video_details": VISITS,
+    "tag_listings": LISTINGS,
 }

@@ -59,6 +59,12 @@ def fetch(number, kind, source_id, body, page=None, code=200, when="2025-07-10")
     }
 
 
+def listing(number, body, code=200, when="2025-07-10"):
+    """An entry of the tag listings. A body that isn't text is written as JSON."""
+    text = body if isinstance(body, str) else json.dumps(body)
+    return {"listing_id": number, "fetched_at": at(when), "http_code": code, "body": text}
+
+
 def card(video_id, title="A plain title", views="5,000 views", channel="c1"):
     owner = {"text": f"Channel {channel}", "navigationEndpoint": {"browseEndpoint": {"browseId": channel}}}
     fields = {

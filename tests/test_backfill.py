@@ -2,19 +2,17 @@
 
 import pytest
 
-from inkmill.plans.backfill.entities import entity_ingest
-from inkmill.plans.backfill.ingest import chapter_feed_ingest, related_ingest, statistics_ingest, tag_ingest
-from inkmill.plans.backfill.planning import (
-    Progress,
-    backfill_advance,
-    backfill_plan,
-    backfill_status,
-    load_progress,
-    save_progress,
-)
+from inkmill.plans.backfill.entities import entity_backfill_plan, entity_ingest
+from inkmill.plans.backfill.ingest import chapter_feed_ingest, related_ingest, statistics_ingest
+from inkmill.plans.backfill.planning import backfill_advance, backfill_plan, backfill_status
+from inkmill.plans.backfill.progress import Progress, load_progress, save_progress
+from inkmill.plans.backfill.run import PHASES, backfill_run
+from inkmill.plans.backfill.tags import tag_ingest
+from inkmill.sources.collections import read
 from inkmill.sources.store import Store
-from tests.rows import chapter, entity, fetch, link, related, snapshot, work
-from tests.support import assert_rows, report
+from tests.datasets import add_file
+from tests.rows import chapter, entity, fetch, link, listing, related, snapshot, work
+from tests.support import assert_rows, report, stopping_before
 
 WORKS = [work("1", "c"), work("2", "a"), work("3", "b"), work("4", "c"), work("5", " "), work("6", None)]
 
@@ -48,18 +46,21 @@ def test_an_unknown_phase_is_refused(spark, data):
         backfill_plan(spark, data(), phases=["covers"])
 
 
-def stored(spark, store_dir, name):
-    return Store(spark, store_dir).table(name).read()
+def stored(spark, store_dir, data_dir, name):
+    return read(spark, f"{store_dir},{data_dir}", name)
 
 
-def test_new_tags_are_inserted_as_the_latest_listing_shows_them(spark, data):
-    def listing(number, name, *tag_ids):
-        tags = [{"id": tag_id, "attributes": {"name": {"en": name}, "description": []}} for tag_id in tag_ids]
-        return fetch(number, "tags", None, {"data": [*tags, None]})
+def test_tags_are_loaded_until_there_are_some_and_then_never_again(spark, data, store_dir):
+    store = Store(spark, store_dir)
+    save_progress(store, {"tags": Progress(completed=True)})
+    data_dir = data(tag_listings=[listing(1, "{cut"), listing(2, {"data": []}), listing(3, "", code=500)])
+    assert tag_ingest(spark, data_dir, store_dir).isEmpty() and not load_progress(store)["tags"].completed
+    assert report(store_dir, "tag_ingest") == {"responses": {"good": 1, "malformed": 1, "failed": 1}}
 
-    log = [listing(1, "Earlier", "old", "new", ""), listing(2, "Later", "new"), fetch(3, "tags", None, "{cut")]
-    inserted = tag_ingest(spark, data(fetch_log=log, tag_docs=[{"_id": "old"}]))
-    assert_rows(inserted.select("tag_id", "name_en"), [("new", "Later")])
+    for number, when in ((4, "2025-07-10"), (5, "2025-07-01")):
+        add_file(data_dir, "tag_listings", [listing(number, {"data": [{"id": f"of-{number}"}]}, when=when)])
+        assert_rows(tag_ingest(spark, data_dir, store_dir).select("tag_id"), [("of-4",)])
+    assert load_progress(store)["tags"].completed
 
 
 def test_statistics_are_appended_once_and_bad_responses_counted(spark, data, store_dir):
@@ -67,9 +68,8 @@ def test_statistics_are_appended_once_and_bad_responses_counted(spark, data, sto
     log = [good, good, fetch(2, "statistics", None, "{cut"), fetch(3, "statistics", None, "{}", code=429)]
     data_dir = data(fetch_log=log, stat_docs=[snapshot("a_1", "a", "1")])
     assert [statistics_ingest(spark, data_dir, store_dir).count() for _ in range(2)] == [1, 0]
-    assert_rows(
-        stored(spark, store_dir, "stat_docs").select("_id", "statistics.follows"), [("a_1", None), ("a_9", "3")]
-    )
+    snapshots = stored(spark, store_dir, data_dir, "stat_docs").select("_id", "statistics.follows")
+    assert_rows(snapshots, [("a_1", None), ("a_9", "3")])
     assert report(store_dir, "statistics_ingest") == {"responses": {"good": 1, "malformed": 1, "failed": 1}}
 
 
@@ -83,7 +83,7 @@ def test_chapters_are_inserted_once_and_stamped(spark, data, store_dir):
     log = [fetch(number, "chapter_feed", name, {"data": [{"id": f"of-{name}"}]}, 1) for number, name in enumerate("ab")]
     data_dir = data(fetch_log=log, chapter_docs=[chapter("old", "a")])
     assert [chapter_feed_ingest(spark, data_dir, store_dir).count() for _ in range(2)] == [1, 0]
-    chapters = stored(spark, store_dir, "chapter_docs").select("_id", "mangaId", "fetched_at")
+    chapters = stored(spark, store_dir, data_dir, "chapter_docs").select("_id", "mangaId", "fetched_at")
     assert_rows(chapters, [("old", "a", None), ("of-b", "b", "2025-07-10T00:00:00")])
 
 
@@ -115,5 +115,98 @@ def test_entities_are_inserted_once_beside_the_stored_ones(spark, data, store_di
             "skipped": 2 - processed,
             "error": 0,
         }
-    creators = stored(spark, store_dir, "creator_docs").select("_id", "data.attributes.name")
+    creators = stored(spark, store_dir, data_dir, "creator_docs").select("_id", "data.attributes.name")
     assert_rows(creators, [("old", "Stored"), ("new", "Fetched")])
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "document", "response"),
+    [
+        (related_ingest, "related_docs", related("b"), fetch(1, "manga", "b", "", code=404)),
+        (entity_ingest, "creator_docs", entity("c", "c"), fetch(1, "author", "c", {})),
+        (
+            chapter_feed_ingest,
+            "chapter_docs",
+            chapter("c", "b"),
+            fetch(1, "chapter_feed", "a", {"data": [{"id": "c"}]}, 1),
+        ),
+        (
+            statistics_ingest,
+            "stat_docs",
+            snapshot("a_9", "a", "9"),
+            fetch(1, "statistics", None, {"statistics": {"a": {}}}, when="1970-01-01T00:00:09"),
+        ),
+    ],
+)
+def test_a_raw_document_that_appears_later_is_neither_lost_nor_overridden(
+    spark, data, store_dir, job, name, document, response
+):
+    data_dir = data(related_docs=[related("a", link("author", "c"))])
+    job(spark, data_dir, store_dir)
+    add_file(data_dir, name, [document])
+    add_file(data_dir, "fetch_log", [response])
+    job(spark, data_dir, store_dir)
+    assert Store(spark, store_dir).table(name).read().isEmpty()
+    assert_rows(stored(spark, store_dir, data_dir, name), read(spark, data_dir, name).collect())
+
+
+def test_a_raw_document_takes_the_place_of_a_stored_marker(spark, data, store_dir):
+    data_dir = data(fetch_log=[fetch(1, "manga", "a", "", code=404)])
+    assert related_ingest(spark, data_dir, store_dir).first().origin == "marker"
+    add_file(data_dir, "related_docs", [related("a")])
+    assert_rows(related_ingest(spark, data_dir, store_dir).select("origin"), [("stored",)])
+
+
+def test_entities_are_planned_until_they_are_stored(spark, data, store_dir):
+    data_dir = data(
+        related_docs=[related("a", link("author", "x"), link("artist", "y"), link("cover_art", "v"))],
+        cover_docs=[entity("v", "v")],
+        fetch_log=[fetch(1, "author", "x", {})],
+    )
+    planned = entity_backfill_plan(spark, data_dir, store_dir, batch_size=1)
+    assert_rows(planned, [("creators", "x", 1, 1, 2), ("creators", "y", 2, 2, 2)])
+    entity_ingest(spark, data_dir, store_dir)
+    add_file(data_dir, "related_docs", [related("b", link("cover_art", "w"), link("scanlation_group", "g"))])
+
+    # Covers and groups were both completed, but no group is stored.
+    assert_rows(entity_backfill_plan(spark, data_dir, store_dir).select("entity_id"), zip("gy"))
+    assert report(store_dir, "entity_backfill_plan")["creators"] == {"found": 2, "stored": 1}
+    assert_rows(entity_backfill_plan(spark, data_dir, store_dir, start_over=True).select("entity_id"), zip("gwy"))
+
+
+def test_the_whole_backfill_builds_on_its_own_results_and_goes_on_after_a_stop(spark, tmp_path, store_dir):
+    data_dir = str(tmp_path)
+    add_file(data_dir, "manga_docs", WORKS)
+    add_file(data_dir, "creator_docs", [entity("known", "known")])
+    add_file(data_dir, "tag_listings", [listing(1, {"data": [{"id": "t"}, {"id": "u"}]})])
+    links = [link("author", "known"), link("artist", "new"), link("cover_art", "unfetched")]
+    log = [
+        fetch(1, "statistics", None, {"statistics": {"a": {}, "b": {}}}),
+        fetch(2, "chapter_feed", "a", {"data": [{"id": "c", "relationships": [link("scanlation_group", "g")]}]}, 1),
+        fetch(3, "manga", "a", {"data": {"relationships": links}}),
+        fetch(4, "manga", "b", "", code=404),
+        fetch(5, "manga", "c", "{cut"),
+        fetch(6, "author", "new", {}),
+        fetch(7, "group", "g", {}),
+    ]
+    add_file(data_dir, "fetch_log", log)
+
+    first = backfill_run(spark, data_dir, store_dir, phases=["tags", "statistics"])
+    assert_rows(first, [("tags", 1, 0, 2, 2, 1, 0), ("statistics", 2, 0, 2, 2, 3, 1)])
+    with stopping_before("related_docs"):
+        backfill_run(spark, data_dir, store_dir)
+    progress = load_progress(Store(spark, store_dir))
+    assert [progress[phase].completed for phase in PHASES] == [True] * 3 + [False] * 4
+
+    assert_rows(
+        backfill_run(spark, data_dir, store_dir),
+        [
+            ("tags", 1, 2, 0, 2, 0, 0), ("statistics", 2, 2, 0, 2, 1, 1), ("chapters", 3, 1, 0, 1, 2, 2),
+            ("related", 4, 0, 2, 2, 3, 1), ("cover_arts", 5, 0, 0, 0, 1, 1), ("creators", 6, 1, 1, 2, 1, 0),
+            ("groups", 7, 0, 1, 1, 1, 0),
+        ],
+    )
+    responses = report(store_dir, "backfill_run")["responses"]
+    assert "chapters" not in responses and responses["related"] == {"good": 1, "malformed": 1, "failed": 1}
+    assert backfill_run(spark, data_dir, store_dir, phases=["chapters"], reset=True).first().inserted == 0
+    assert list(report(store_dir, "backfill_run")["responses"]) == ["chapters"]

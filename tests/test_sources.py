@@ -3,6 +3,7 @@
 import gzip
 import json
 import random
+import re
 from pathlib import Path
 from unittest import mock
 
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 from inkmill.plans.maintenance import compact_table, stored_table
 from inkmill.session import shared_folder
 from inkmill.sources import store as store_module
+from inkmill.sources import writes
 from inkmill.sources.collections import read
 from inkmill.sources.csv_files import read_csv, write_csv
 from inkmill.sources.lake import append_to_lake, read_lake
 from inkmill.sources.store import Store
 from tests.odd_rows import ATTEMPTS
-from tests.rows import attempt
-from tests.support import assert_rows
+from tests.rows import attempt, work
+from tests.support import assert_rows, final_plan
 
 
 def pairs(spark, *rows):
@@ -43,7 +45,7 @@ def test_table_applies_its_writes_in_order(spark, store_dir):
 
 
 def test_merges_survive_compaction_and_keys_too_large_to_broadcast(spark, store_dir, monkeypatch):
-    monkeypatch.setattr(store_module, "UPSERTS_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr(store_module, "WRITES_BEFORE_COMPACTION", 2)
     monkeypatch.setattr(store_module, "MAX_BROADCAST_KEY_BYTES", 0)
     table = Store(spark, store_dir).table("t", "key")
     for label in ("x", "y", "z", "x"):
@@ -61,6 +63,54 @@ def test_a_compacted_table_is_one_folder_that_any_reader_can_use(spark, store_di
     assert_rows(spark.read.parquet(f"{table.path}/00000003-replace"), [("a", 2), ("b", 1)])
 
 
+def test_appends_compact_themselves_without_rewriting_a_large_older_folder(spark, store_dir, monkeypatch):
+    monkeypatch.setattr(store_module, "WRITES_BEFORE_COMPACTION", 3)
+    table = Store(spark, store_dir).table("t", "key")
+    table.append(spark.range(20_000).selectExpr("md5(string(id)) AS key", "id AS value"))
+    for key in "abcde":
+        table.insert_absent(pairs(spark, (key, -1), ("a", -2)).where("key != 'a' OR value = -2"))
+    current = writes.current(spark, table.path)
+    assert len(current) <= 3 and current[0].number == 1
+    assert table.read().count() == 20_005
+
+
+def test_a_small_load_reads_only_the_buckets_of_its_keys(spark, store_dir, monkeypatch):
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", 2000)
+    table = Store(spark, store_dir).table("t", "key")
+    table.append(spark.range(3000).selectExpr("string(id) AS key", "1L AS value"))
+    table.compact()
+    assert len(list(Path(table.path).glob("*/_bucket=*"))) > 8
+
+    _, stored = table._beside_stored(pairs(spark, ("77", 5)))
+    assert re.search(r"PartitionFilters: \[[^]]*_bucket#\d+ = \d+", final_plan(stored))
+    table.merge(pairs(spark, ("77", 5), ("new", 1)), totals)
+    table.insert_absent(pairs(spark))
+    reread = stored_table(spark, store_dir, table="t")
+    assert reread.columns == ["key", "value"]
+    assert_rows(reread.selectExpr("count(*)", "sum(value)", "max_by(key, value)"), [(3001, 3006, "77")])
+
+
+def test_joint_writes_count_together_or_not_at_all(spark, store_dir):
+    store = Store(spark, store_dir)
+    one, other = store.table("set/one"), store.table("set/other")
+    with pytest.raises(InterruptedError), store.jointly("set") as label:
+        one.append(pairs(spark, ("lost", 1)), label)
+        raise InterruptedError
+    with store.jointly("set") as label:
+        other.append(one.append(pairs(spark, ("kept", 1)), label), label)
+        assert not one.exists()
+    assert_rows(one.read().union(other.read()), [("kept", 1)] * 2)
+
+
+def test_several_folders_are_read_as_one_in_which_raw_and_earlier_rows_win(spark, data, store_dir):
+    first = data(manga_docs=[work("1", "first")])
+    second = data(manga_docs=[work("1", "second"), work("2", "second")])
+    added = read(spark, data(manga_docs=[work("2", "added"), work("3", "added")]), "manga_docs")
+    Store(spark, store_dir).table("manga_docs").append(added)
+    documents = read(spark, f"{store_dir},{first},{second}", "manga_docs")
+    assert_rows(documents.select("_id", "id"), [("1", "first"), ("2", "second"), ("3", "added")])
+
+
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, store_dir):
     table = Store(spark, store_dir).table("t", "key")
     table.replace(pairs(spark, ("a", 1)))
