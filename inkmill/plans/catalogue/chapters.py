@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from inkmill.functions.lists import entry_count, joined
+from inkmill.functions.lists import joined
 from inkmill.functions.shapes import TEXT, record
 from inkmill.functions.text import if_present, or_default
 from inkmill.jobs import job
@@ -67,16 +67,16 @@ def table_of_contents(chapters: DataFrame) -> DataFrame:
         language=or_default(if_present("translated_language"), "none"),
         volume=or_default(if_present("volume"), "none"),
         chapter=or_default(if_present("chapter"), "none"),
-    )
-    ids = F.collect_set("chapter_id")
+    ).distinct()
+    ids = F.collect_list("chapter_id")
     entries = uploads.groupBy(*volume, "chapter").agg(
-        *named(uploads=entry_count(ids), chapter_ids=joined(F.sort_array(ids), ","))
+        *named(uploads=F.count("*"), chapter_ids=joined(F.sort_array(ids), ","))
     )
-    return lookup(entries, entries.groupBy(*volume).agg(F.sum("uploads").alias("volume_uploads")), volume)
+    return lookup(entries, uploads.groupBy(*volume).agg(F.count("*").alias("volume_uploads")), volume)
 
 
-def page_images(chapters: DataFrame, fetch_log: DataFrame, quality: str = "data") -> DataFrame:
-    """The numbered pages of each readable chapter, from its first manifest; `quality` may be 'dataSaver'."""
+def first_manifests(fetch_log: DataFrame, quality: str = "data") -> DataFrame:
+    """Per `chapter_id`: the image `folder` and `files` in its first manifest. `quality` may be 'dataSaver'."""
     manifests = project(
         good_json(requests_for_ids(fetch_log, "images"), MANIFEST).where("json.result = 'ok'"),
         *FETCH_ORDER,
@@ -84,15 +84,19 @@ def page_images(chapters: DataFrame, fetch_log: DataFrame, quality: str = "data"
         folder=F.concat("json.baseUrl", F.lit(f"/{quality}/"), "json.chapter.hash", F.lit("/")),
         files=F.col("json.chapter")[quality],
     )
-    described = readable_chapters(chapters).select("chapter_id", "doc_id", "manga_id", "translated_language")
-    current = latest(described, "chapter_id", "doc_id")
-    matched = earliest(manifests, "chapter_id", FETCH_ORDER).join(current, "chapter_id")
+    return earliest(manifests, "chapter_id", FETCH_ORDER)
+
+
+def page_images(chapters: DataFrame, manifests: DataFrame) -> DataFrame:
+    """The numbered pages of each of the `chapters`, which have a `language`, by their `first_manifests`."""
+    current = latest(chapters.select("chapter_id", "doc_id", "manga_id", "language"), "chapter_id", "doc_id")
+    matched = manifests.join(current, "chapter_id")
     return project(
         unnest(matched.withColumn("total_pages", F.array_size("files")), "files"),
         "chapter_id",
         page_number="position",
         manga_id="manga_id",
-        language="translated_language",
+        language="language",
         total_pages="total_pages",
         page_url=F.concat("folder", "entry"),
     )
@@ -136,6 +140,7 @@ def chapter_page_images(
 ) -> DataFrame:
     """Store the page images of the Vietnamese and English chapters that have none yet; return all pages."""
     pages = Store(spark, store_dir).table("library/pages", "chapter_id")
-    chapters = _chapter_facts(spark, data_dir, work_ids)
-    pages.insert_absent(page_images(chapters, read(spark, data_dir, "fetch_log"), quality))
+    chapters = readable_chapters(_chapter_facts(spark, data_dir, work_ids))
+    manifests = first_manifests(read(spark, data_dir, "fetch_log"), quality)
+    pages.insert_absent(page_images(chapters.withColumnRenamed("translated_language", "language"), manifests))
     return pages.read()

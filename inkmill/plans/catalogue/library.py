@@ -1,7 +1,7 @@
-"""The reading library: works with their titles, tags, languages, creators and chapters, as related tables.
+"""The reading library: works with their titles, tags, languages, creators, chapters and pages, as related tables.
 
-A load only inserts keys that are absent, and writes a work's own row after everything that belongs to it.
-`library_table` shows nothing of a work before that row exists, so no work is ever half stored.
+A load only inserts keys that are absent. Its writes to all tables come to count together, so no reader ever sees
+part of a work or of a chapter.
 """
 
 from collections.abc import Sequence
@@ -14,18 +14,20 @@ from inkmill.functions.links import cover_url
 from inkmill.functions.text import or_default, preferred_text
 from inkmill.functions.values import read_integer, read_time, seconds_text
 from inkmill.jobs import job
-from inkmill.operators.columns import project
-from inkmill.operators.keyed import latest, union_all
+from inkmill.operators.columns import named, project
+from inkmill.operators.keyed import latest, lookup, union_all
 from inkmill.operators.materialize import checkpoint
 from inkmill.operators.nested import unnest_maps
 from inkmill.operators.parallel import run_together
-from inkmill.plans.catalogue.chapters import readable_chapters
+from inkmill.plans.catalogue.chapters import first_manifests, page_images, readable_chapters
 from inkmill.plans.catalogue.creators import UNKNOWN_NAME, social_links, work_credits
 from inkmill.plans.documents import current_works, first_related_id, last_figures, read_valid
 from inkmill.plans.warehouse.facts import flatten_chapters
-from inkmill.sources.collections import read
+from inkmill.sources.collections import read, read_or_empty
 from inkmill.sources.store import Store, Table
 
+LIBRARIAN = "librarian"
+
 TABLE_KEYS = {
     "works": ("manga_id",),
     "alt_titles": ("manga_id", "language", "title"),
@@ -35,6 +37,7 @@ TABLE_KEYS = {
     "social_links": ("creator_id",),
     "credits": ("manga_id", "creator_id"),
     "chapters": ("manga_id", "chapter_id"),
+    "pages": ("chapter_id",),
     "downloads": ("user_id", "manga_id"),
 }
 
@@ -48,15 +51,6 @@ def _table(store: Store, name: str) -> Table:
     return store.table(f"library/{name}", *TABLE_KEYS[name])
 
 
-def library_table(store: Store, name: str) -> DataFrame:
-    """A table of the library, without the rows of works whose load hasn't finished."""
-    rows = _table(store, name).read()
-    works = _table(store, "works")
-    if name == "works" or "manga_id" not in rows.columns:
-        return rows
-    return rows.join(works.read(), "manga_id", "left_semi") if works.exists() else rows.limit(0)
-
-
 def _work_rows(works: DataFrame, cover_docs: DataFrame, stat_docs: DataFrame) -> DataFrame:
     covers = project(cover_docs, cover_id="_id", file_name="data.attributes.fileName")
     described = project(
@@ -83,9 +77,10 @@ def _work_rows(works: DataFrame, cover_docs: DataFrame, stat_docs: DataFrame) ->
     )
 
 
-def _chapter_rows(works: DataFrame, chapter_docs: DataFrame) -> DataFrame:
-    chapters = project(
-        readable_chapters(flatten_chapters(chapter_docs)),
+def _load_chapters(store: Store, works: DataFrame, chapter_docs: DataFrame, fetch_log: DataFrame, label: str) -> int:
+    """Insert the works' absent chapters with their pages, and count those that have no images."""
+    described = project(
+        readable_chapters(flatten_chapters(chapter_docs)).join(works, "manga_id", "left_semi"),
         "manga_id",
         "chapter_id",
         "doc_id",
@@ -94,7 +89,12 @@ def _chapter_rows(works: DataFrame, chapter_docs: DataFrame) -> DataFrame:
         language="translated_language",
         published_at=seconds_text("publish_at"),
     )
-    return latest(chapters, TABLE_KEYS["chapters"], "doc_id").drop("doc_id").join(works, "manga_id", "left_semi")
+    manifests = checkpoint(first_manifests(fetch_log))
+    totals = project(manifests, "chapter_id", total_pages=F.nullif(F.array_size("files"), F.lit(0)))
+    chapters = lookup(latest(described, TABLE_KEYS["chapters"], "doc_id"), totals, "chapter_id")
+    new = _table(store, "chapters").insert_absent(chapters, label)
+    _table(store, "pages").insert_absent(page_images(new, manifests), label)
+    return new.where("total_pages IS NULL").count()
 
 
 def _creator_tables(works: DataFrame, creator_docs: DataFrame) -> dict[str, DataFrame]:
@@ -125,13 +125,43 @@ def overview(store: Store) -> DataFrame:
     return shown.join(counts, "manga_id", "left").fillna(0, list(_COUNTED))
 
 
+def load_works(store: Store, data_dir: str, user_id: str, work_ids: Sequence[str]) -> None:
+    """Insert the given works, or all, with everything that belongs to them, and record the user's downloads."""
+    spark = store.spark
+    collection = partial(read, spark, data_dir)
+    documents = collection("manga_docs").where(F.col("id").isin(*work_ids) if work_ids else "true")
+    works = checkpoint(current_works(documents, "type", "attributes", "relationships"))
+
+    tags = _distinct_entries(works, "attributes.tags.id", "tag_id")
+    known_tags = project(collection("tag_docs"), tag_id="_id")
+    unknown_tags = tags.join(known_tags, "tag_id", "left_anti")
+    alt_titles = unnest_maps(works, "attributes.altTitles", "language", "title").where("title IS NOT NULL")
+    tables = {
+        "works": _work_rows(works, collection("cover_docs"), collection("stat_docs")),
+        "alt_titles": alt_titles.select(*TABLE_KEYS["alt_titles"]).distinct(),
+        "tags": tags.join(known_tags, "tag_id", "left_semi"),
+        "languages": _distinct_entries(works, "attributes.availableTranslatedLanguages", "language"),
+        **_creator_tables(works, collection("creator_docs")),
+        "downloads": project(works, "manga_id", user_id=F.lit(user_id)),
+    }
+    chapter_inputs = read_valid(spark, data_dir, "chapter_docs"), read_or_empty(spark, data_dir, "fetch_log")
+    with store.jointly("library") as label:
+        without_images, skipped_tags, *_ = run_together(
+            spark,
+            partial(_load_chapters, store, works, *chapter_inputs, label),
+            lambda: store.table("library/unknown_tags").replace(unknown_tags, label).count(),
+            *(partial(_table(store, name).insert_absent, rows, label) for name, rows in tables.items()),
+        )
+    store.report("library_load", {"unknown_tags_skipped": skipped_tags, "chapters_without_images": without_images})
+
+
 @job
 def library_load(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
     *,
-    user_id: str = "librarian",
+    user_id: str = LIBRARIAN,
     work_ids: Sequence[str] = (),
 ) -> DataFrame:
     """Load works into the reading library for a user, and show what the library holds of each work.
@@ -140,26 +170,22 @@ def library_load(
     and listed in `library/unknown_tags`.
     """
     store = Store(spark, store_dir)
-    collection = partial(read, spark, data_dir)
-    documents = collection("manga_docs").where(F.col("id").isin(*work_ids) if work_ids else "true")
-    works = checkpoint(current_works(documents, "type", "attributes", "relationships"))
+    load_works(store, data_dir, user_id, work_ids)
+    return overview(store)
 
-    tags = _distinct_entries(works, "attributes.tags.id", "tag_id")
-    known_tags = project(collection("tag_docs"), tag_id="_id")
-    alt_titles = unnest_maps(works, "attributes.altTitles", "language", "title").where("title IS NOT NULL")
-    belongings = {
-        "chapters": _chapter_rows(works, read_valid(spark, data_dir, "chapter_docs")),
-        "alt_titles": alt_titles.select(*TABLE_KEYS["alt_titles"]).distinct(),
-        "tags": tags.join(known_tags, "tag_id", "left_semi"),
-        "languages": _distinct_entries(works, "attributes.availableTranslatedLanguages", "language"),
-        **_creator_tables(works, collection("creator_docs")),
-    }
-    *_, skipped_tags = run_together(
-        spark,
-        *(partial(_table(store, name).insert_absent, rows) for name, rows in belongings.items()),
-        lambda: store.table("library/unknown_tags").replace(tags.join(known_tags, "tag_id", "left_anti")).count(),
+
+@job
+def library_chapters(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, work_ids: Sequence[str] = ()
+) -> DataFrame:
+    """Load works into the reading library, and list its chapters with their page totals and first and last pages.
+
+    Pages are stored only together with a new chapter. A chapter whose images weren't fetched has none.
+    """
+    store = Store(spark, store_dir)
+    load_works(store, data_dir, LIBRARIAN, work_ids)
+    outer_pages = _table(store, "pages").read().where("page_number IN (1, total_pages)")
+    ends = outer_pages.groupBy("chapter_id", "total_pages").agg(
+        *named(first_page_url=F.min_by("page_url", "page_number"), last_page_url=F.max_by("page_url", "page_number"))
     )
-    _table(store, "works").insert_absent(_work_rows(works, collection("cover_docs"), collection("stat_docs")))
-    _table(store, "downloads").insert_absent(project(works, "manga_id", user_id=F.lit(user_id)))
-    store.report("library_load", {"unknown_tags_skipped": skipped_tags})
-    return overview(store)
+    return lookup(_table(store, "chapters").read().drop("doc_id"), ends, ["chapter_id", "total_pages"])

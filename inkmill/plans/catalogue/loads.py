@@ -12,8 +12,8 @@ from inkmill.functions.text import or_default
 from inkmill.functions.values import iso_text, read_time, utc
 from inkmill.jobs import job
 from inkmill.operators.columns import named, project
+from inkmill.operators.keyed import lookup
 from inkmill.operators.materialize import checkpoint
-from inkmill.operators.nested import unnest
 from inkmill.operators.ordering import batch_number, in_sequence
 from inkmill.operators.parallel import run_together
 from inkmill.sources.collections import read
@@ -118,13 +118,15 @@ def import_dumps(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     """
     store = Store(spark, store_dir)
     dumps = checkpoint(read_dump(spark, data_dir))
-    key = F.format_string("%08x%s%08x", F.unix_seconds("modified_at"), F.md5("file"), "position")
-    parsed = project(unnest(dumps, "elements"), _id=key, document=F.from_json("entry", MANGA))
+    malformed = dumps.where("element IS NULL").select("file")
+    elements = lookup(dumps, malformed, "file", "left_anti").hint("rebalance")
+    key = F.format_string("%08x%s%08x", "second", F.md5("file"), "position")
+    parsed = project(elements, _id=key, document=F.from_json("element", MANGA))
     documents = parsed.select("_id", *(f"document.{name}" for name in MANGA.names if name != "_id"))
     imported, refused = run_together(
         spark,
         lambda: store.table("manga_docs", "_id").insert_absent(documents),
-        lambda: store.table("refused_dumps").replace(dumps.where("elements IS NULL").select("file")).count(),
+        lambda: store.table("refused_dumps").replace(malformed).count(),
     )
     store.report("import_dumps", {"refused_files": refused})
     return _summary(imported)
@@ -137,7 +139,7 @@ def export_dumps(
     """Dump a collection into JSON array files under `dumps/`, without its keys, and list the files as read back."""
     dump = partial(write_dump, read(spark, data_dir, collection), documents_per_file=per_file)
     folder = Store(spark, store_dir).publish(f"dumps/{collection}", dump)
-    return project(read_dump(spark, folder), "file", documents=entry_count("elements"))
+    return read_dump(spark, folder).groupBy("file").agg(F.count("element").alias("documents"))
 
 
 @job

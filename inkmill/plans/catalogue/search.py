@@ -21,7 +21,6 @@ from inkmill.jobs import job
 from inkmill.operators.columns import project
 from inkmill.operators.keyed import latest, lookup
 from inkmill.plans.documents import CREDIT_TYPES, current_entities, is_valid, related_ids
-from inkmill.plans.warehouse.bridges import work_tags
 from inkmill.plans.warehouse.dimensions import flatten_covers, flatten_works
 from inkmill.plans.warehouse.facts import flatten_chapters
 from inkmill.sources.collections import read
@@ -165,6 +164,19 @@ def _has_title(part: str) -> Column:
     return in_any_language(F.col("attributes.title")) | F.exists("attributes.altTitles", in_any_language)
 
 
+def _tag_filters(tag_docs: DataFrame, search: WorkSearch) -> list[Column]:
+    """Filters on a document's tag ids. The few tags that a search names by id or English name are resolved once."""
+    asked = [*search.included_tags, *search.excluded_tags]
+    tags = project(tag_docs.where("_id != ''"), "_id", name="attributes.name.en")
+    meant = tags.where(F.col("_id").isin(asked) | F.col("name").isin(asked)).collect() if asked else []
+
+    def has(wanted: str) -> Column:
+        ids = F.lit([tag["_id"] for tag in meant if wanted in tuple(tag)]).cast("array<string>")
+        return or_default(F.arrays_overlap("attributes.tags.id", ids), False)
+
+    return [*map(has, search.included_tags), *(~has(tag) for tag in search.excluded_tags)]
+
+
 def search_works(
     manga_docs: DataFrame, chapter_docs: DataFrame, tag_docs: DataFrame, search: WorkSearch
 ) -> DataFrame:
@@ -180,20 +192,12 @@ def search_works(
         _one_of("content_rating", search.content_ratings),
         _since("created_at", search.created_since),
         _since("updated_at", search.updated_since),
+        *_tag_filters(tag_docs, search),
     ]
     shown = ["title_en", "status", "year", "created_at"]
     documents = flatten_works(manga_docs.where(is_valid("manga_docs")), "attributes", "relationships")
     hits = _current_hits(documents, "manga_id", filters, shown + search.order_columns)
 
-    def tagged(*tags: str) -> DataFrame:
-        meant = tag_docs.where(F.col("_id").isin(*tags) | F.col("attributes.name.en").isin(*tags))
-        return work_tags(manga_docs).join(project(meant, tag_id="_id"), "tag_id", "left_semi")
-
-    for tag in search.included_tags:
-        hits = _having(hits, "doc_id", tagged(tag))
-    if search.excluded_tags:
-        hits = _having(hits, "doc_id", tagged(*search.excluded_tags), wanted=False)
-
     chapters = chapter_docs.withColumnRenamed("mangaId", "manga_id")
     unavailable = or_default("attributes.isUnavailable", False)
     if search.has_available_chapters is not None:

@@ -1,10 +1,18 @@
 """Dumps: folders of files that each hold one JSON array of documents."""
 
+import itertools
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkmill.functions import json_arrays
+
+_ROWS_AT_ONCE = 2000
+
 
 def write_dump(documents: DataFrame, folder: str, documents_per_file: int = 5000, min_files: int = 1) -> None:
     """Dump documents, without their store key `_id`, one per line of an array.
@@ -25,13 +33,30 @@ def write_dump(documents: DataFrame, folder: str, documents_per_file: int = 5000
 
 
 def read_dump(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty file: `file`, `modified_at` and `elements`, the JSON text of each element.
+    """The JSON text of each `element` of the files' arrays, with its `file`, that file's `second` and its `position`.
 
-    `elements` is null for a file that doesn't hold a well-formed array.
+    If a non-empty file turns out not to be one well-formed array, its last row has a null element. Files are read
+    in fragments and cut as those stream by, so a task holds no more than an element of one, however large it is.
     """
-    content = F.regexp_replace("value", "^\ufeff", "")
-    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.from_json(content, "array<string>", {"allowSingleQuotes": "false"}).alias("elements"),
+    fragments = spark.read.text(folder, lineSep="{", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file",
+        "unix_seconds(_metadata.file_modification_time) AS second",
+        "make_valid_utf8(value) AS text",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
     )
+    # Tasks carry the cutting with them, so executors don't need the package installed.
+    cloudpickle.register_pickle_by_value(json_arrays)
+    array_elements = json_arrays.array_elements
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for (file, second), of_file in itertools.groupby(rows, lambda row: row[:2]):
+            texts = ("{" * (number > 0) + text for number, (_, _, text) in enumerate(of_file))
+            elements = array_elements(map("".join, itertools.batched(texts, _ROWS_AT_ONCE)))
+            for some in itertools.batched(enumerate(elements, 1), _ROWS_AT_ONCE):
+                positions, found = zip(*some)
+                columns = [[file] * len(some), [second] * len(some), positions, pa.array(found, pa.string())]
+                yield pa.record_batch(columns, ["file", "second", "position", "element"])
+
+    in_order = fragments.repartition("file").sortWithinPartitions("file", "place").drop("place")
+    return in_order.mapInArrow(cut, "file string, second bigint, position bigint, element string")

@@ -5,10 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from inkmill.plans.catalogue.chapters import volume_chapter_index
-from inkmill.plans.catalogue.library import TABLE_KEYS, library_load, library_table
+from inkmill.functions.json_arrays import array_elements
+from inkmill.plans.catalogue.chapters import chapter_page_images, volume_chapter_index
+from inkmill.plans.catalogue.details import chapter_details, creator_details, work_details
+from inkmill.plans.catalogue.library import TABLE_KEYS, library_chapters, library_load
 from inkmill.plans.catalogue.loads import (
     SITE_ID_FIELDS,
+    catalogue_copy,
     enrich_external_ids,
     export_dumps,
     import_dumps,
@@ -24,12 +27,13 @@ from inkmill.plans.catalogue.search import (
     cover_search,
     creator_search,
 )
+from inkmill.plans.maintenance import stored_table
 from inkmill.sources.collections import read
 from inkmill.sources.store import Store
-from tests.datasets import write_collections
+from tests.datasets import add_file, write_collections
 from tests.odd_rows import WORKS
-from tests.rows import chapter, entity, link, work
-from tests.support import assert_rows, report, stopping_before
+from tests.rows import chapter, entity, fetch, link, work
+from tests.support import assert_rows, report, rows_of, settings, stopping_before
 
 
 def test_incremental_load_survives_a_stop_between_append_and_mark(spark, data, store_dir):
@@ -63,6 +67,38 @@ def test_dumps_round_trip_whole_documents_once_and_refuse_other_files(spark, dat
     assert report(store_dir, "import_dumps") == {"refused_files": 2}
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        " [ ] ", '[{"a": "{x", "b": [{}, {"c": "\\"{"}]} , 1,"{",null]\n',
+        "[{},]", "[{} {}]", "[{}] x", "[,{}]", "{}", '[{"a":{',
+    ],
+)
+def test_an_array_is_cut_as_it_streams_by_just_if_it_is_well_formed(text):
+    first, *later = text.split("{")
+    elements = list(array_elements([first, *("{" + fragment for fragment in later)]))
+    try:
+        expected = json.loads(text)
+    except ValueError:
+        expected = None
+    assert list(map(json.loads, elements)) == expected if isinstance(expected, list) else elements[-1] is None
+
+
+def test_a_dump_that_many_tasks_read_keeps_its_order(spark, tmp_path):
+    documents = [{"id": f"{number:05d}", "attributes": {"title": {"en": "{星}"}}} for number in range(5000)]
+    (tmp_path / "all.json").write_text("\ufeff" + json.dumps(documents, ensure_ascii=False), "utf-8")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
+        imported = sorted(import_dumps(spark, str(tmp_path)).collect())
+    assert [(row.manga_id, row.title_en) for row in imported] == [(document["id"], "{星}") for document in documents]
+
+
+def test_copied_works_stand_beside_the_raw_ones_once(spark, data, store_dir):
+    other = data(manga_docs=[work("1", "copied")])
+    assert [catalogue_copy(spark, other, store_dir).count() for _ in range(2)] == [1, 0]
+    both = read(spark, f"{store_dir},{data(manga_docs=[work('1', 'a'), work('2', 'b')])}", "manga_docs")
+    assert_rows(both.select("id"), [("a",), ("b",), ("copied",)])
+
+
 def test_enriching_twice_leaves_the_other_fields_alone(spark, data, store_dir):
     data_dir = data(manga_docs=WORKS)
     first = enrich_external_ids(spark, data_dir, store_dir).collect()
@@ -79,26 +115,72 @@ def test_enriching_again_writes_only_new_and_relinked_documents(spark, data, sto
     assert_rows(spark.read.parquet(f"{store_dir}/enriched_manga_docs/00000002-upsert").select("_id"), zip("23"))
 
 
-def test_library_shows_no_half_stored_work_and_loads_each_row_once(spark, data, store_dir):
-    data_dir = data(
+def manifest(number, chapter_id, *images):
+    body = {"result": "ok", "baseUrl": "u", "chapter": {"hash": "h", "data": images}}
+    return fetch(number, "images", chapter_id, body)
+
+
+def shelf(data, alt_title):
+    return data(
         manga_docs=[
-            work("1", "a", [link("author", "c")], tags=[{"id": "t"}, {"id": "?"}], altTitles=[{"en": "A"}],
+            work("1", "a", [link("author", "c")], tags=[{"id": "t"}, {"id": "?"}], altTitles=[{"en": alt_title}],
                  availableTranslatedLanguages=["en"]),
             work("2", "b"),
         ],
         tag_docs=[{"_id": "t"}],
         creator_docs=[entity("c", "c", skeb="url")],
         chapter_docs=[chapter("1", "a", translatedLanguage="vi"), chapter("2", "b", translatedLanguage="vi")],
+        fetch_log=[manifest(1, "1", "only.png"), manifest(2, "2", "other.png")],
     )
-    with stopping_before("library/works"):
-        library_load(spark, data_dir, store_dir, work_ids=["a"])
-    assert library_table(Store(spark, store_dir), "chapters").isEmpty()
 
-    library_load(spark, data_dir, store_dir, user_id="reader", work_ids=["a"])
-    stored = {name: library_table(Store(spark, store_dir), name).collect() for name in TABLE_KEYS}
-    assert {len(rows) for rows in stored.values()} == {1}
+
+@pytest.mark.parametrize("last_table", ["works", "pages", "downloads"])
+def test_library_shows_no_half_stored_work_and_loads_each_row_once(spark, data, store_dir, last_table):
+    with stopping_before(f"library/{last_table}"):
+        library_load(spark, shelf(data, "Before"), store_dir, work_ids=["a"])
+    assert not any(Store(spark, store_dir).table(f"library/{name}").exists() for name in TABLE_KEYS)
+
+    library_load(spark, shelf(data, "After"), store_dir, user_id="reader", work_ids=["a"])
+    stored = {name: stored_table(spark, store_dir, table=f"library/{name}").collect() for name in TABLE_KEYS}
+    assert {len(rows) for rows in stored.values()} == {1} and stored["alt_titles"][0].title == "After"
     assert (stored["creators"], stored["downloads"]) == ([("c", "Unknown", "")], [("a", "reader")])
-    assert report(store_dir, "library_load") == {"unknown_tags_skipped": 1}
+    assert report(store_dir, "library_load") == {"unknown_tags_skipped": 1, "chapters_without_images": 0}
+
+
+def test_the_library_takes_pages_only_with_a_new_chapter(spark, data, store_dir):
+    data_dir = data(manga_docs=[work("1", "a")], chapter_docs=[chapter("old", "a", translatedLanguage="en")])
+    library_chapters(spark, data_dir, store_dir)
+    assert report(store_dir, "library_load")["chapters_without_images"] == 1
+    add_file(data_dir, "chapter_docs", [chapter("new", "a", translatedLanguage="en")])
+    add_file(data_dir, "fetch_log", [manifest(1, "old", "x"), manifest(2, "new", "1", "2", "3")])
+    chapters = library_chapters(spark, data_dir, store_dir).select("chapter_id", "total_pages", "last_page_url")
+    assert_rows(chapters, [("old", None, None), ("new", 3, "u/data/h/3")])
+    assert stored_table(spark, store_dir, table="library/pages").count() == 3
+
+
+def test_page_images_are_stored_once_per_chapter(spark, data, store_dir):
+    first = rows_of(chapter_page_images(spark, shelf(data, ""), store_dir, work_ids=["a"]))
+    both = rows_of(chapter_page_images(spark, shelf(data, ""), store_dir))
+    assert len(both) == 2 and both[:1] == first
+
+
+def test_details_follow_the_chosen_links_and_can_give_whole_records(spark, data):
+    data_dir = data(
+        manga_docs=[work("1", "a", [link("artist", "p"), link("cover_art", "v"), link("author", "gone")], year="2001")],
+        creator_docs=[entity("1", "p", name="Old"), entity("2", "p", [link("manga", "a")], name="P", skeb="url")],
+        chapter_docs=[chapter("c", None, None, [link("scanlation_group", "g"), link("manga", "a")])],
+        group_docs=[entity("g", "g", website="site")],
+    )
+    only_artists = work_details(spark, data_dir, ids=["a", "unknown"], include=["artist"])
+    assert_rows(only_artists.select("artists", "author_ids", "cover_id", "unresolved"), [("P", "", None, 0)])
+    assert work_details(spark, data_dir, include=[]).first().artist_ids == ""
+
+    shown = "attributes.year", "linked.resolved", "linked.creator.skeb"
+    whole_work = work_details(spark, data_dir, whole=True).select(*shown)
+    assert_rows(whole_work, [("2001", [True, False, False], ["url", None, None])])
+    whole_chapter = chapter_details(spark, data_dir, whole=True).select("linked.work.year", "linked.group.website")
+    assert_rows(whole_chapter, [(["2001", None], [None, "site"])])
+    assert_rows(creator_details(spark, data_dir, whole=True).select("id", "linked.work.year"), [("p", ["2001"])])
 
 
 @pytest.fixture(scope="module")
