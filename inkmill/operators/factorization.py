@@ -4,6 +4,8 @@ MLlib's ALS holds all ratings of a key in one task. Here a key's normal equation
 up for its own rows, so a key with a third of all ratings costs no more than any other third.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,22 +15,25 @@ from inkmill.operators.columns import project
 from inkmill.operators.keyed import lookup
 from inkmill.operators.materialize import checkpoint
 
-FACTORS = 4
-ITERATIONS = 4
 
-# Ridge penalties. They keep a key with few ratings close to the average one.
-BIAS_PENALTY = 2.0
-FACTOR_PENALTY = 10.0
+@dataclass(frozen=True)
+class Factorization:
+    """How many factors a key has and how they are fitted. Penalties keep a key with few ratings near the average."""
+
+    rank: int = 4
+    iterations: int = 4
+    bias_penalty: float = 2.0
+    factor_penalty: float = 10.0
 
 
 def dot(one: str, other: str) -> Column:
     """The dot product of two columns of factors."""
-    return F.expr(" + ".join(f"{one}[{index}] * {other}[{index}]" for index in range(FACTORS)))
+    return F.expr(f"aggregate(zip_with({one}, {other}, (x, y) -> x * y), 0D, (total, product) -> total + product)")
 
 
-def _ridge_solution(gram: str, moments: str) -> Column:
+def _ridge_solution(gram: str, moments: str, fitting: Factorization) -> Column:
     """The weights from each row's normal equations, given as a flat Gram matrix and a vector."""
-    penalties = np.diag([BIAS_PENALTY] + [FACTOR_PENALTY] * FACTORS)
+    penalties = np.diag([fitting.bias_penalty] + [fitting.factor_penalty] * fitting.rank)
     size = len(penalties)
 
     @F.arrow_udf("array<double>")
@@ -40,22 +45,22 @@ def _ridge_solution(gram: str, moments: str) -> Column:
     return solve(gram, moments)
 
 
-def _fit_side(ratings: DataFrame, key: str) -> DataFrame:
+def _fit_side(ratings: DataFrame, key: str, fitting: Factorization) -> DataFrame:
     """The best `bias` and `factors` of each key, from ratings that carry those of their other side."""
-    features = ["1D", *(f"factors[{index}]" for index in range(FACTORS))]
+    features = ["1D", *(f"factors[{index}]" for index in range(fitting.rank))]
     gram = ", ".join(f"sum({row} * {column})" for row in features for column in features)
     moments = ", ".join(f"sum({feature} * (value - bias))" for feature in features)
     equations = ratings.groupBy(key).agg(F.expr(f"array({gram}) AS gram"), F.expr(f"array({moments}) AS moments"))
-    solved = project(equations, key, weights=_ridge_solution("gram", "moments"))
-    return checkpoint(solved.selectExpr(key, "weights[0] AS bias", f"slice(weights, 2, {FACTORS}) AS factors"))
+    solved = project(equations, key, weights=_ridge_solution("gram", "moments", fitting))
+    return checkpoint(solved.selectExpr(key, "weights[0] AS bias", f"slice(weights, 2, {fitting.rank}) AS factors"))
 
 
-def factorize(ratings: DataFrame, row_key: str, column_key: str) -> tuple[DataFrame, DataFrame]:
+def factorize(ratings: DataFrame, row_key: str, column_key: str, fitting: Factorization) -> tuple[DataFrame, DataFrame]:
     """Tables of `bias` and `factors` by each key, such that both biases plus the dot product approach `value`."""
-    noise = F.array(*(F.hash(column_key, F.lit(index)) / 2**31 for index in range(FACTORS)))
+    noise = F.array(*(F.hash(column_key, F.lit(index)) / 2**31 for index in range(fitting.rank)))
     with_columns = ratings.withColumns({"bias": F.lit(0.0), "factors": noise})
-    for _ in range(ITERATIONS):
-        rows = _fit_side(with_columns, row_key)
-        columns = _fit_side(lookup(ratings, rows, row_key), column_key)
+    for _ in range(fitting.iterations):
+        rows = _fit_side(with_columns, row_key, fitting)
+        columns = _fit_side(lookup(ratings, rows, row_key), column_key, fitting)
         with_columns = lookup(ratings, columns, column_key)
     return rows, columns

@@ -1,9 +1,13 @@
 """Graph algorithms made of joins and aggregations.
 
-A node's neighbours are only ever aggregated or joined, never gathered, so hubs do no harm. Each iteration
-is saved in the shared folder, which keeps plans short and lets a run survive lost executors.
+A node's neighbours are never gathered in one task, so hubs do no harm. Each iteration is saved in the shared
+folder, which keeps plans short and lets a run survive lost executors.
 """
 
+import heapq
+from collections import defaultdict
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +19,9 @@ from inkmill.operators.materialize import checkpoint, checkpoint_measuring, save
 # With fewer edges than this, setting finished components aside costs more than it saves.
 EDGES_WORTH_THINNING = 100_000
 
+# A task searches through a block of about this many routes by itself.
+BLOCK_ROUTES = 200_000
+
 
 def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
     """Edges from `high` to `low`, with the `least` node below their given end that it has an edge to."""
@@ -83,29 +90,61 @@ def _anchored(edges: DataFrame) -> DataFrame:
     return nodes
 
 
+def _in_blocks(routes: DataFrame) -> DataFrame:
+    """`routes` with their `block`. Small components share blocks, and only one that is too large for any is divided."""
+    components = connected_components(project(routes, "target", source="anchor")).withColumnRenamed("node", "anchor")
+    grouped = lookup(routes, components, "anchor").withColumn("component", F.coalesce("component", "anchor"))
+    grouped, count = save_measuring(grouped, F.count("*"))
+    parts = grouped.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROUTES).alias("parts"))
+    part = F.pmod(F.xxhash64("anchor", "target"), F.col("parts"))
+    block = F.pmod(F.xxhash64("component") % 2**32 + part, F.lit(count // BLOCK_ROUTES + 1))
+    return save(project(lookup(grouped, parts, "component"), "anchor", "target", "steps", block=block))
+
+
 def _reach_junctions(routes: DataFrame, starts: DataFrame) -> DataFrame:
-    """Each junction that `routes` lead to from `starts`, as an `anchor` with its least `depth` and `start`."""
-    reached = starts.limit(0)
-    frontier = starts
-    improved = True
-    while improved:
-        offers = routes.join(frontier, "anchor").selectExpr("target", "depth + steps + 1", "start", "true")
-        best = (
-            reached.selectExpr("anchor", "depth", "start", "false AS is_new")
-            .union(offers)
-            .groupBy("anchor")
-            .agg(F.min(F.struct("depth", "start", "is_new")).alias("best"))
-        )
-        reached, improved = save_measuring(best.select("anchor", "best.*"), F.count_if("is_new"))
-        frontier = reached.where("is_new")
-    return reached.drop("is_new")
+    """Each junction that `routes` lead to from `starts`, as an `anchor` with its least `depth` and `start`.
+
+    In an iteration, every block follows its routes from the frontier as far as they go. Only a path that changes
+    blocks needs another, and only what improved is written.
+    """
+
+    def search(entries: pa.Table, block: pa.Table) -> pa.Table:
+        onward = defaultdict(list)
+        for anchor, target, steps, _ in zip(*block.to_pydict().values()) if len(entries) else ():
+            onward[anchor].append((target, steps + 1))
+        queue = sorted(zip(*entries.select(["depth", "start", "anchor"]).to_pydict().values()))
+        entered, settled = set(queue), {}
+        while queue:
+            depth, start, node = found = heapq.heappop(queue)
+            if settled.setdefault(node, found) is found:
+                for target, length in onward[node]:
+                    heapq.heappush(queue, (depth + length, start, target))
+        arrivals = [dict(zip(("depth", "start", "anchor"), found)) for found in set(settled.values()) - entered]
+        return pa.Table.from_pylist(arrivals, entries.select(["anchor", "depth", "start"]).schema)
+
+    routes = _in_blocks(routes)
+    departures = save(routes.select("anchor", "block").distinct())
+
+    def least(offers: DataFrame) -> DataFrame:
+        return offers.groupBy("anchor").agg(F.min(F.struct("depth", "start")).alias("best"))
+
+    improvements, frontier = [starts.limit(0)], starts
+    while True:
+        entries = frontier.join(departures, "anchor").groupBy("block")
+        offers = least(entries.cogroup(routes.groupBy("block")).applyInArrow(search, starts.schema))
+        known = least(union_all(improvements)).withColumnRenamed("best", "known")
+        better = offers.join(known, "anchor", "left").where("known IS NULL OR best < known")
+        frontier, improved = save_measuring(better.select("anchor", "best.*"), F.count("*"))
+        if not improved:
+            return known.select("anchor", "known.*")
+        improvements.append(frontier)
 
 
 def depths_from_starts(edges: DataFrame) -> DataFrame:
     """For directed `edges`: each `node`, its `depth` from the nearest node without predecessors, and that `start`.
 
     Among starts at the same distance the smallest wins. Both are null where no start reaches. Unbranched lines are
-    contracted first, so the search takes an iteration per junction on a path, not per node.
+    contracted into single routes first.
     """
     edges = checkpoint(edges.select("source", "target").distinct())
     nodes = _anchored(edges)

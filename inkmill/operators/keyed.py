@@ -7,9 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkmill.operators.columns import literal_rows, project
+from inkmill.operators.materialize import save
 
 Names = str | Sequence[str]
 
+BLOCK_ROWS = 1000
+
 
 def _names(names: Names) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
@@ -66,6 +69,30 @@ def lookup(rows: DataFrame, by_key: DataFrame, key: Names, how: str = "left") ->
     return joined.selectExpr(*(f"`{name}`" for name in (*rows.columns, *added)))
 
 
+def join_in_blocks(left: DataFrame, right: DataFrame, key: Names) -> DataFrame:
+    """The inner join of two tables in both of which a key may be hot. Each is read twice.
+
+    Adaptive execution sees only the bytes that go into a join, not the pairs that they make. Here a hot key's rows
+    are salted into blocks of about `BLOCK_ROWS`, and each pair of blocks is a join key of its own.
+    """
+    key = _names(key)
+    sides = project(left, *key, is_left=F.lit(True)).union(project(right, *key, is_left=F.lit(False)))
+    blocks = sides.groupBy(*key).agg(
+        F.ceil(F.count_if("is_left") / BLOCK_ROWS).alias("_lefts"),
+        F.ceil(F.count_if(~F.col("is_left")) / BLOCK_ROWS).alias("_rights"),
+    )
+    hot = save(blocks.where("_lefts > 1 OR _rights > 1"))
+
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = lookup(rows, hot, key).fillna(1, [own, other]).where(F.col(other) > 0)
+        in_own = sized.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+        return in_own.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    # A broadcast would leave a hot key's pairs to the few tasks that happen to read it.
+    repeated = salted(right, "_rights", "_lefts").hint("merge")
+    return salted(left, "_lefts", "_rights").join(repeated, [*key, "_lefts", "_rights"]).drop("_lefts", "_rights")
+
+
 def count_by(rows: DataFrame, category: str, values: Sequence[str]) -> dict[str, int]:
     """How many rows have each of the given values in the column `category`."""
     counts = (F.count_if(F.col(category) == value).alias(value) for value in values)

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkmill.functions.lists import computed_once
-from inkmill.operators.materialize import checkpoint_measuring
+from inkmill.operators.columns import project
+from inkmill.operators.keyed import join_in_blocks, lookup
+from inkmill.operators.materialize import checkpoint, checkpoint_measuring
 
 MISS_RATE = 0.003
 SHORTEST_BAND = 8
@@ -58,25 +60,24 @@ def similar_pairs(
     """
     if not 2 * CHANCE_SIMILARITY < threshold <= 1:
         raise ValueError(f"The threshold must lie above {2 * CHANCE_SIMILARITY} and at most at 1, not at {threshold}")
-    right, texts = checkpoint_measuring(right, F.count("*"))
+    left = checkpoint(left.withColumn("left_id", F.monotonically_increasing_id()))
+    right, texts = checkpoint_measuring(right.withColumn("right_id", F.monotonically_increasing_id()), F.count("*"))
 
     def banded(rows: DataFrame, text: str, side: str) -> DataFrame:
-        hashed = rows.withColumn("_set", F.transform(trigrams(text), lambda trigram: F.xxhash64(trigram)))
-        keys = _band_keys(F.col("_set"), *banding(texts, threshold))
-        keyed = hashed.withColumns({f"{side}_size": F.array_size("_set"), "_keys": keys})
-        return keyed.withColumn(f"{side}_key", F.explode("_keys")).drop("_set", "_keys")
+        """Only a row's id and size travel with each of its bands."""
+        hashed = project(rows, f"{side}_id", members=F.transform(trigrams(text), lambda trigram: F.xxhash64(trigram)))
+        keys = _band_keys(F.col("members"), *banding(texts, threshold))
+        keyed = checkpoint(project(hashed, f"{side}_id", **{f"{side}_size": F.array_size("members")}, band=keys))
+        return keyed.withColumn("band", F.explode("band"))
 
     sizes = F.col("left_size"), F.col("right_size")
-    could_match = (F.col("left_key") == F.col("right_key")) & (F.least(*sizes) / F.greatest(*sizes) >= threshold)
-    # Spark's size estimate misses that every row is repeated per band, so it mustn't choose a broadcast.
-    searched = banded(right, right_text, "right").hint("merge")
+    met = join_in_blocks(banded(left, left_text, "left"), banded(right, right_text, "right"), "band")
+    candidates = met.where(F.least(*sizes) / F.greatest(*sizes) >= threshold).drop("band").distinct()
+    pairs = lookup(lookup(candidates, left, "left_id", "inner"), right, "right_id", "inner").where(condition)
     shared = F.array_size(F.filter(trigrams(left_text), lambda trigram: F.contains(right_text, trigram)))
     return (
-        banded(left, left_text, "left")
-        .join(searched, could_match & condition)
-        .drop("left_key", "right_key")
-        .distinct()
-        .withColumn("shared", computed_once(shared))
+        pairs.withColumn("shared", computed_once(shared))
         .selectExpr(*left.columns, *right.columns, "shared / (left_size + right_size - shared) AS similarity")
+        .drop("left_id", "right_id")
         .where(F.col("similarity") >= threshold)
     )

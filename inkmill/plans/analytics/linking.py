@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from inkmill.functions.links import site_of
 from inkmill.functions.text import present
 from inkmill.jobs import job
+from inkmill.operators.keyed import join_in_blocks
+from inkmill.operators.materialize import checkpoint
 from inkmill.operators.similarity import similar_pairs
 from inkmill.plans.documents import current_works
 from inkmill.plans.sites.records import latest_records
@@ -35,6 +37,7 @@ def link_candidates(manga_docs: DataFrame, source_records: DataFrame, threshold:
         record_title=comparable_title("main.title"),
         site=site_of("source"),
     ).where(F.length("record_title") >= SHORTEST_TITLE)
+    works, records = checkpoint(works), checkpoint(records)
 
     work_group = ["work_title", "linked_sites"]
     record_group = ["record_title", "site"]
@@ -46,7 +49,7 @@ def link_candidates(manga_docs: DataFrame, source_records: DataFrame, threshold:
         threshold,
         condition=F.expr("NOT array_contains(linked_sites, site)"),
     )
-    pairs = matches.join(works, work_group).join(records, record_group)
+    pairs = join_in_blocks(checkpoint(join_in_blocks(checkpoint(matches), works, work_group)), records, record_group)
     return pairs.select("manga_id", "record_key", "site", "similarity")
 
 

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,10 @@ DEMOGRAPHIC_MODEL = "models/demographic"
 REVIEW_SCORE_MODEL = "models/review_score"
 LOWEST_SCORE, HIGHEST_SCORE = 1, 10
 
+# Terms are hashed into this many features, so every one counts and no vocabulary has to be gathered.
+TAG_FEATURES = 2**14
+WORD_FEATURES = 2**16
+
 
 def split_of(label: str, hex_key: Column, unlabelled: str) -> Column:
     """`unlabelled` without a label, else 'test' if the key starts with 0 to 3, else 'train'."""
@@ -34,7 +38,7 @@ def split_of(label: str, hex_key: Column, unlabelled: str) -> Column:
 
 
 def _terms(terms: Column) -> Column:
-    # A term that every row has gives rows without any of their own a feature, and the vocabulary an entry.
+    # A term that every row has gives rows without any of their own a feature.
     return F.array_append(F.ifnull(terms, F.array().cast("array<string>")), "")
 
 
@@ -76,8 +80,9 @@ def demographic_prediction(spark: SparkSession, data_dir: str, store_dir: str |
 
     stages = [
         StringIndexer(inputCol="actual", outputCol="label", handleInvalid="keep"),
-        CountVectorizer(inputCol="terms", outputCol="features"),
-        NaiveBayes(),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=TAG_FEATURES),
+        # Most features never occur, so the usual smoothing of 1 for each would drown the counts.
+        NaiveBayes(smoothing=0.02),
     ]
     model = Pipeline(stages=stages).fit(works.where("split = 'train'"))
     predictions = predict_demographics(model, asked).select(*columns, "predicted")
@@ -146,8 +151,8 @@ def review_score_prediction(spark: SparkSession, data_dir: str, store_dir: str |
         return project(asked, *columns, predicted=F.lit(None).cast("double"))
 
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="features"),
-        LinearRegression(labelCol="actual", regParam=0.1),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=WORD_FEATURES),
+        LinearRegression(labelCol="actual", regParam=0.1, solver="l-bfgs", tol=1e-3),
     ]
     model = Pipeline(stages=stages).fit(reviews.where("split = 'train'"))
     predictions = predict_scores(model, asked).select(*columns, "predicted")

@@ -1,23 +1,25 @@
 """Suggesting works to readers from the scores they and others gave.
 
 A score is modelled as the overall mean, plus the work's and the reader's bias, plus the product of their taste
-factors. Each reader gets exactly the best unreviewed works under that model, without all pairs being scored: the
-product of two tastes is at most that of their lengths, which bounds what a work can promise. Readers go through the
-works in order of promise, and stop as soon as no later work can beat what they have.
+factors. Each reader gets exactly the best unreviewed works under that model, without all pairs being scored. Works are
+sorted into the buckets of a grid over their bias and factors, and the box around a bucket bounds what its works can
+score for a reader. Only the buckets that can reach the reader's best are scored; these lie in the grid's sparse rim.
 """
 
+from dataclasses import replace
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmill.functions.text import or_default
 from inkmill.jobs import job
-from inkmill.operators.columns import literal_rows, project
-from inkmill.operators.factorization import dot, factorize
-from inkmill.operators.keyed import top_per_group
-from inkmill.operators.materialize import checkpoint_measuring, save, save_measuring
-from inkmill.operators.ordering import in_sequence
+from inkmill.operators.columns import literal_rows, named, project
+from inkmill.operators.factorization import Factorization, dot, factorize
+from inkmill.operators.keyed import join_in_blocks, lookup, top_per_group
+from inkmill.operators.materialize import checkpoint, checkpoint_measuring
 from inkmill.operators.parallel import run_together
 from inkmill.plans.analytics.predictions import score_errors, ten_point_score, within_scale
 from inkmill.plans.sites.records import latest_reviews
@@ -26,10 +28,9 @@ from inkmill.sources.store import Store
 
 HELD_OUT_ONE_IN = 10
 
-# Readers are shown this many works first, and those who aren't done several times as many.
-FIRST_STRETCH = 32
-STRETCH_GROWTH = 8
-WEAKEST_TASTE = 1 / 16
+# The grid spans the bias and the first factors in steps of one deviation, so it has at most 9 ** 5 buckets.
+GRID_AXES = 5
+GRID_REACH = 4
 
 _RESULT = "reader string, position int, record_key string, predicted_score double"
 
@@ -54,9 +55,9 @@ def reviewed_works(source_records: DataFrame) -> DataFrame:
     return scores.groupBy("reader", "record_key").agg(F.avg("score").alias("actual"))
 
 
-def learn_tastes(scores: DataFrame, mean: float) -> TasteModel:
+def learn_tastes(scores: DataFrame, mean: float, fitting: Factorization) -> TasteModel:
     """Fit the model to the `actual` scores."""
-    readers, works = factorize(scores.withColumn("value", F.col("actual") - mean), "reader", "record_key")
+    readers, works = factorize(scores.withColumn("value", F.col("actual") - mean), "reader", "record_key", fitting)
     return TasteModel(
         mean, readers.toDF("reader", "reader_bias", "reader_taste"), works.toDF("record_key", "work_bias", "work_taste")
     )
@@ -64,82 +65,91 @@ def learn_tastes(scores: DataFrame, mean: float) -> TasteModel:
 
 def held_out_errors(model: TasteModel, scores: DataFrame) -> dict:
     """The model's error on scores it hasn't seen, beside that of guessing the mean."""
-    tested = scores.join(model.readers, "reader", "left").join(model.works, "record_key", "left")
+    tested = lookup(lookup(scores, model.readers, "reader"), model.works, "record_key")
     return score_errors(tested.withColumn("predicted", within_scale(model.expected())), model.mean)
 
 
-def _taste_strength() -> Column:
-    """The length of a reader's taste, rounded up to a power of the root of two so that few values occur."""
-    squared = F.greatest(dot("reader_taste", "reader_taste"), F.lit(WEAKEST_TASTE**2))
-    return F.sqrt(2 ** F.ceil(F.log2(squared)))
+def _in_buckets(works: DataFrame) -> tuple[DataFrame, pa.Table]:
+    """The works with their `bucket`, and each bucket's number of `works` and its `low` and `high` corner."""
+    points = works.withColumn("point", F.array_prepend("work_taste", F.col("work_bias")))
+    axes = points.select(F.posexplode("point")).groupBy("pos").agg(F.stddev_pop("col"))
+    deviations = [deviation or 1.0 for _, deviation in sorted(axes.collect())]
+    coordinates = [F.col("point")[axis] for axis in range(len(deviations))]
+    steps = (F.round(coordinate / deviation) for coordinate, deviation in zip(coordinates, deviations[:GRID_AXES]))
+    cell = (F.greatest(F.least(step, F.lit(GRID_REACH)), F.lit(-GRID_REACH)).cast("int") for step in steps)
+    bucketed = checkpoint(points.withColumn("bucket", F.xxhash64(*cell)))
+    box = named(works=F.count("*"), low=F.array(*map(F.min, coordinates)), high=F.array(*map(F.max, coordinates)))
+    return bucketed.drop("point"), bucketed.groupBy("bucket").agg(*box).toArrow()
 
 
-def _by_promise(works: DataFrame, strengths: list[float]) -> DataFrame:
-    """Per taste `strength`: all works, with the most they can add to a score and their `position` by that."""
-    offered = works.withColumn("strength", F.explode(F.lit(strengths)))
-    promise = F.col("work_bias") + F.col("strength") * F.sqrt(dot("work_taste", "work_taste"))
-    promising = offered.withColumns({"promise": promise, "order": -promise})
-    return in_sequence(promising, ["strength"], ["order", "record_key"])
+def _buckets_in_reach(boxes: pa.Table, taste: str, wanted: Column) -> Column:
+    """The buckets that can hold any of a reader's `wanted` best works."""
+    buckets, sizes = boxes["bucket"].to_numpy(), boxes["works"].to_numpy()
+    low, high = (np.array(boxes[corner].to_pylist()) for corner in ("low", "high"))
+    centres, radii = (low + high) / 2, (high - low) / 2 + 1e-9
 
+    def in_reach(factors: list[float] | None, count: int) -> np.ndarray:
+        direction = np.append(1, factors or np.zeros(low.shape[1] - 1))
+        middle, leeway = centres @ direction, radii @ np.abs(direction)
+        surest = np.argpartition(leeway - middle, min(count, len(sizes) - 1))[:count]
+        surest = surest[np.argsort((leeway - middle)[surest])]
+        # The surest buckets that hold enough works guarantee a score, which any other must be able to match.
+        last = surest[np.searchsorted(np.cumsum(sizes[surest])[:-1], count)]
+        return buckets[middle + leeway >= (middle - leeway)[last]]
 
-def _not_done(readers: DataFrame, last_places: DataFrame, next_works: DataFrame, mean: float) -> DataFrame:
-    """The readers who have a next work, and whose last place is vacant or could still go to it."""
-    ceiling = mean + or_default("reader_bias", 0.0) + F.col("promise")
-    return (
-        readers.join(next_works.select("strength", "promise"), "strength")
-        .join(last_places.select("reader", "expected"), "reader", "left")
-        .where(F.isnull("expected") | (F.col("expected") < ceiling))
-        .select(*readers.columns)
-    )
+    @F.arrow_udf("array<bigint>")
+    def for_readers(tastes: pa.Array, counts: pa.Array) -> pa.Array:
+        return pa.array(map(in_reach, tastes.to_pylist(), counts.to_pylist()), pa.list_(pa.int64()))
+
+    return for_readers.asNondeterministic()(taste, wanted)
 
 
 def suggest(model: TasteModel, reviewed: DataFrame, count: int) -> DataFrame:
     """For every reader in `reviewed`: the `count` unreviewed works with the highest expected score."""
-    everyone = reviewed.select("reader").distinct().join(model.readers, "reader", "left")
-    readers, strengths = save_measuring(everyone.withColumn("strength", _taste_strength()), F.collect_set("strength"))
-    works = save(_by_promise(model.works, strengths))
-    position = F.col("position")
-
-    best = literal_rows(reviewed.sparkSession, [], "reader string, record_key string, expected double")
-    start = 0
-    end = FIRST_STRETCH
-    remaining = True
-    while remaining:
-        shown = readers.join(works.where((position > start) & (position <= end)), "strength")
-        scored = project(shown, "reader", "record_key", expected=model.expected())
-        contenders = best.drop("position").unionByName(scored.join(reviewed, ["reader", "record_key"], "left_anti"))
-        best = save(top_per_group(contenders, "reader", [F.desc("expected"), "record_key"], count))
-        not_done = _not_done(readers, best.where(position == count), works.where(position == end + 1), model.mean)
-        readers, remaining = save_measuring(not_done, F.count("*"))
-        start, end = end, end * STRETCH_GROWTH
+    works, boxes = _in_buckets(model.works)
+    readers = reviewed.groupBy("reader").count().join(model.readers, "reader", "left")
+    reach = _buckets_in_reach(boxes, "reader_taste", F.col("count") + count)
+    probes = checkpoint(readers.withColumn("bucket", F.explode(reach)).drop("count"))
+    scored = project(join_in_blocks(probes, works, "bucket"), "reader", "record_key", expected=model.expected())
+    unreviewed = scored.join(reviewed, ["reader", "record_key"], "left_anti")
+    best = top_per_group(unreviewed, "reader", [F.desc("expected"), "record_key"], count)
     return project(best, "reader", "position", "record_key", predicted_score=within_scale(F.col("expected")))
 
 
 @job
 def reader_suggestions(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, count: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    count: int = 5,
+    fitting: Factorization = Factorization(),
 ) -> DataFrame:
     """Suggest to each reader works that they haven't reviewed and can be expected to score highly.
 
-    A tenth of the scores is held out, and the run report gives the error on those beside that of guessing the
-    mean. The store keeps the model's two tables and the suggestions.
+    The model that suggests, and that the store keeps, is fitted on all scores. For the run report it is also fitted
+    without a tenth of them, and its error on those stands beside that of biases alone and of guessing the mean.
     """
     store = Store(spark, store_dir)
     held_out = F.pmod(F.xxhash64("reader", "record_key"), HELD_OUT_ONE_IN) == 0
-    reviewed, mean = checkpoint_measuring(
-        reviewed_works(read(spark, data_dir, "source_records")), F.avg(F.when(~held_out, F.col("actual")))
-    )
+    means = F.avg("actual"), F.avg(F.when(~held_out, F.col("actual")))
+    source_records = read(spark, data_dir, "source_records")
+    reviewed, mean, training_mean = checkpoint_measuring(reviewed_works(source_records), *means)
     if mean is None:
         return store.table("reader_suggestions").replace(literal_rows(spark, [], _RESULT))
-
     scores = reviewed.where("actual IS NOT NULL")
-    model = learn_tastes(scores.where(~held_out), mean)
-    suggestions, errors, *_ = run_together(
-        spark,
-        lambda: store.table("reader_suggestions").replace(suggest(model, reviewed, count)),
-        lambda: held_out_errors(model, scores.where(held_out)),
-        lambda: store.table("models/reader_tastes").replace(model.readers),
-        lambda: store.table("models/work_tastes").replace(model.works),
-    )
-    store.report("reader_suggestions", {"mean_score": mean, **errors})
+
+    def serve() -> DataFrame:
+        model = learn_tastes(scores, mean, fitting)
+        with store.jointly("models") as label:
+            store.table("models/reader_tastes").replace(model.readers, label)
+            store.table("models/work_tastes").replace(model.works, label)
+        return store.table("reader_suggestions").replace(suggest(model, reviewed, count))
+
+    def measure(rank: int) -> dict:
+        trial = learn_tastes(scores.where(~held_out), training_mean or mean, replace(fitting, rank=rank))
+        return held_out_errors(trial, scores.where(held_out))
+
+    suggestions, errors, by_biases = run_together(spark, serve, lambda: measure(fitting.rank), lambda: measure(0))
+    store.report("reader_suggestions", {"mean_score": mean, **errors, "bias_only_rmse": by_biases["rmse"]})
     return suggestions

@@ -5,11 +5,12 @@ import random
 import re
 from collections import defaultdict
 
-from inkmill.operators.factorization import FACTORS
+from inkmill.operators.factorization import Factorization
 from inkmill.plans.analytics import predictions
 from inkmill.plans.analytics.linking import title_link_candidates
 from inkmill.plans.analytics.popularity import follows_percentiles, reviewer_reach_estimate
 from inkmill.plans.analytics.suggestions import TasteModel, reader_suggestions, suggest
+from inkmill.sources.store import Store
 from tests.brute_force.videos import current_works, dig
 from tests.datasets import load
 from tests.rows import attempt, snapshot, work
@@ -132,7 +133,13 @@ def test_suggestions_follow_tastes_and_leave_out_reviewed_works(spark, data, sto
     assert len(suggested) == 80 and {len(works) for works in suggested.values()} == {5}
     assert all(number % 2 == int(reader) % 2 for reader, works in suggested.items() for number in works)
     quality = report(store_dir, "reader_suggestions")
-    assert quality["rmse"] < 0.5 * quality["baseline_rmse"]
+    assert quality["rmse"] < 0.5 * min(quality["baseline_rmse"], quality["bias_only_rmse"])
+
+
+def test_the_served_model_holds_every_scored_work(spark, data, store_dir):
+    scored_once = [attempt(number, f"mal_{number}", reviews=[{"user": "one", "score": "7"}]) for number in range(60)]
+    reader_suggestions(spark, data(source_records=scored_once), store_dir, fitting=Factorization(rank=1, iterations=1))
+    assert Store(spark, store_dir).table("models/work_tastes").read().count() == 60
 
 
 def test_suggestions_are_the_best_of_all_pairs_under_the_model(spark):
@@ -140,7 +147,7 @@ def test_suggestions_are_the_best_of_all_pairs_under_the_model(spark):
 
     def side(prefix, size):
         scales = {f"{prefix}{number}": chance.choice([0, 0.1, 1, 2]) for number in range(size)}
-        return [(key, chance.gauss(0, 1), [chance.gauss(0, scales[key]) for _ in range(FACTORS)]) for key in scales]
+        return [(key, chance.gauss(0, 1), [chance.gauss(0, scales[key]) for _ in range(4)]) for key in scales]
 
     readers = side("r", 40)
     works = side("w", 400)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from inkmill.operators import checks
 from inkmill.operators.graphs import connected_components, depths_from_starts
-from inkmill.operators.keyed import latest, lookup, top_per_group
+from inkmill.operators.keyed import join_in_blocks, latest, lookup, top_per_group
 from inkmill.operators.ordering import in_sequence
 from inkmill.operators.paging import pages_read
 from inkmill.operators.similarity import banding, similar_pairs
@@ -103,6 +103,26 @@ def test_depths_from_starts(spark):
     assert_rows(depths_from_starts(spark.createDataFrame(edges, "source long, target long")), graphs.depths(edges))
 
 
+def test_depths_along_a_long_ladder_take_few_iterations(spark):
+    edges = [(node, node + step) for node in range(2000) for step in (1, 2)]
+    assert_rows(depths_from_starts(spark.createDataFrame(edges, "source long, target long")), graphs.depths(edges))
+
+
+def test_depths_are_the_same_when_a_component_is_divided_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr("inkmill.operators.graphs.BLOCK_ROUTES", 40)
+    chance = random.Random(0)
+    edges = [(chance.randrange(60), chance.randrange(5, 60)) for _ in range(200)]
+    assert_rows(depths_from_starts(spark.createDataFrame(edges, "source long, target long")), graphs.depths(edges))
+
+
+def test_joining_in_blocks_gives_every_pair_once_and_spreads_a_hot_key(spread, monkeypatch):
+    monkeypatch.setattr("inkmill.operators.keyed.BLOCK_ROWS", 20)
+    left, right = with_hot_key(spread, 400), with_hot_key(spread, 150).withColumnRenamed("id", "other")
+    joined = join_in_blocks(left, right, "key")
+    assert_rows(joined, left.join(right, "key").collect())
+    assert joined.where("key = 0").select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_similar_pairs_are_exact_and_nearly_complete(spread):
     chance = random.Random(2)
     titles = ["the tale of " + "".join(chance.choices("abcdefghij", k=chance.randint(8, 30))) for _ in range(200)]
