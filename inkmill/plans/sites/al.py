@@ -51,10 +51,12 @@ def work_records(fetch_log: DataFrame) -> DataFrame:
     batches = project(
         with_json(of_kind(fetch_log, "al_batch"), BATCH_RESPONSE),
         *FETCH_ORDER,
+        "http_code",
         failed=F.isnull("json"),
         works=F.when(F.isnull("json"), requested).otherwise(answered),
     )
-    works = unnest(batches.dropDuplicates(["fetch_id"]), "works").select(*FETCH_ORDER, "position", "failed", "entry.*")
+    works = unnest(batches.dropDuplicates(["fetch_id"]), "works")
+    works = works.select(*FETCH_ORDER, "http_code", "position", "failed", "entry.*")
     has_any = entry_count("reviews") + entry_count("recommendations") > 0
     status = F.when(F.col("failed"), "error").when(has_any, "ok").otherwise("no_reviews")
     return project(works, *works.drop("failed", "source_id").columns, **record_identity("al"), status=status)

@@ -79,19 +79,20 @@ def recommendations(page: Page) -> Column:
         return struct_of(slug=linked_slug(url), url=url, link=link)
 
     def announces(block: Column) -> Column:
-        opening = F.lower(F.substring_index(page.text(block), " ", OPENING_WORDS))
-        return opening.rlike("|".join(RECOMMENDATION_PHRASES))
+        return F.lower(page.opening(block, OPENING_WORDS)).rlike("|".join(RECOMMENDATION_PHRASES))
 
     def listed(targets: Column, origin: str) -> Column:
         distinct = distinct_by(targets, "slug", keep_last=True)
         return F.transform(distinct, lambda entry: entry.withField("origin", F.lit(origin)).dropFields("link"))
 
     def choose(targets: Column) -> Column:
-        per_block = F.transform(
-            F.filter(page.select("section, div"), announces),
-            lambda block: F.filter(targets, lambda entry: is_inside(entry["link"], block)),
-        )
-        in_block = first_entry(per_block, lambda held: F.array_size(held) > 0)
+        def holds_any(block: Column) -> Column:
+            return announces(block) & F.exists(targets, lambda entry: is_inside(entry["link"], block))
+
+        def held_by(block: Column) -> Column:
+            return if_filled(F.filter(targets, lambda entry: is_inside(entry["link"], block)))
+
+        in_block = using(first_entry(page.select("section, div"), holds_any), held_by)
         return F.coalesce(listed(in_block, "block"), F.slice(listed(targets, "page"), 1, LINKS_WITHOUT_BLOCK))
 
     linked = F.transform(page.select("a[href*='/manga/']"), target)
@@ -133,7 +134,7 @@ def work_records(fetch_log: DataFrame) -> DataFrame:
     page, kind = Page(), F.col("kind")
     requests = requests_for_ids(fetch_log, *PAGE_KINDS).withColumn("blocked", is_blocked())
     extracted = project(
-        with_outline(requests, ~F.col("blocked")),
+        with_outline(requests, ~F.col("blocked"), worded=True),
         *FETCH_ORDER,
         "source_id",
         "kind",
@@ -185,7 +186,7 @@ def ap_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     `origin` says whether the links come from a block that announces recommendations or, less reliably, from the
     whole page.
     """
-    pages = good_pages(read(spark, data_dir, "fetch_log"), "ap_main", "ap_recs")
+    pages = good_pages(read(spark, data_dir, "fetch_log"), "ap_main", "ap_recs", worded=True)
     listed = listed_on_pages(pages, recommendations(Page()))
     return listed.select("fetch_id", "slug", "source_id", "position", "url", "origin")
 

@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkmill.functions.links import record_key, work_url
-from inkmill.operators.columns import project
-from inkmill.operators.materialize import checkpoint_measuring
+from inkmill.operators.columns import named, project
+from inkmill.operators.materialize import save
 from inkmill.operators.nested import unnest
 from inkmill.plans.responses import FETCH_ORDER, requests_for_ids
 from inkmill.sources.store import Table
 
-LAST_REQUEST = ("fetched_at", "last_fetch_id")
-MAX_BROADCAST_IDS = 1_000_000
+LAST_REQUEST = ("fetched_at", "last_fetch_id", "request_digest")
 
 
 def on_pages_of(kinds: Sequence[str], extracted: Column) -> Column:
@@ -38,28 +37,30 @@ def latest_filled(name: str) -> Column:
 
 
 def last_request() -> list[Column]:
-    """Aggregates: the `LAST_REQUEST` columns, by which a record remembers how much of the log it was made from."""
-    return [F.max("fetched_at").alias("fetched_at"), F.max("fetch_id").alias("last_fetch_id")]
+    """Aggregates: the `LAST_REQUEST` columns, by which a record remembers which entries of the log it was made from.
+
+    The digest changes with every further entry, also with one that lands late and has a smaller id.
+    """
+    digest = F.sum(F.hash("fetch_id"))
+    return named(fetched_at=F.max("fetched_at"), last_fetch_id=F.max("fetch_id"), request_digest=digest)
 
 
 def of_outdated_records(fetch_log: DataFrame, kinds: Sequence[str], records: Table) -> DataFrame:
-    """All log entries of the works that have had a request of these kinds since their record was stored.
+    """All log entries of the works whose requests of these kinds aren't those that their record was made from.
 
-    A rerun so parses only what changed. If too many works changed to broadcast their ids, the whole log is
-    returned: parsing it again is cheaper than shuffling its bodies, and gives the same records.
+    A rerun so parses only what changed. The ids are saved first, which tells Spark whether it can broadcast them.
     """
     if not records.exists():
         return fetch_log
     requested = requests_for_ids(fetch_log, *kinds).groupBy("source_id").agg(*last_request())
-    outdated = requested.join(records.read(), ["source_id", "last_fetch_id"], "left_anti")
-    outdated, count = checkpoint_measuring(outdated.select("source_id"), F.count("*"))
-    return fetch_log.join(F.broadcast(outdated), "source_id", "left_semi") if count <= MAX_BROADCAST_IDS else fetch_log
+    outdated = requested.join(records.read(), ["source_id", *LAST_REQUEST], "left_anti")
+    return fetch_log.join(save(outdated.select("source_id")), "source_id", "left_semi")
 
 
-def record_identity(site: str) -> dict[str, Column | str]:
+def record_identity(site: str) -> dict[str, Column]:
     """The columns that say which work of which site a record is about, from its `source_id`."""
     return {
         "record_key": record_key(F.lit(site), "source_id"),
-        "source_id": "source_id",
+        "source_id": F.col("source_id"),
         "source_url": work_url(site, "source_id"),
     }

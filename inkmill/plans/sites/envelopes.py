@@ -1,99 +1,187 @@
 """Bringing the records extracted from each site's responses into the one layout of `source_records`.
 
 Each site has its own fields. Here they become a `main` map, `reviews` and `recommendations` with common fields, so
-that the jobs on collected records can run straight on what the fetch log holds.
+that the jobs on collected records can run straight on what the fetch log holds. Of paged lists, every page that was
+ever fetched well counts, in its latest good version.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkmill.functions.lists import entry_count
-from inkmill.functions.text import ColumnOrName, present
+from inkmill.functions.lists import distinct_by, entry_count
+from inkmill.functions.pages import Page
+from inkmill.functions.text import ColumnOrName, or_default, present
 from inkmill.jobs import job
-from inkmill.operators.columns import project, struct_of
+from inkmill.operators.columns import named, project, struct_of
 from inkmill.operators.keyed import latest, union_all
 from inkmill.operators.materialize import checkpoint
 from inkmill.operators.parallel import run_together
-from inkmill.plans.responses import FETCH_ORDER
-from inkmill.plans.sites import al, ap, mal, mu
+from inkmill.plans.responses import FETCH_ORDER, good_pages, has_content, is_blocked, requests_for_ids
+from inkmill.plans.sites import al, ap, mal, mal_api, mu
+from inkmill.plans.sites.assembly import record_identity
 from inkmill.sources.collections import read
 from inkmill.sources.schemas import SOURCE_RECORD
 from inkmill.sources.store import Store
 
+# An entry's `record_id` is its last fetch id, followed by so many bits that tell apart the entries which share that.
+# Entries are thus numbered in order of arrival, and above all that collectors number themselves.
+_SERIAL_BITS = 20
+_FIRST_RECORD_ID = 2**62
 
-def _main(**facts: ColumnOrName) -> Column:
+
+def _text_map(**facts: ColumnOrName) -> Column:
     """A map of those of the facts that are present."""
     by_name = F.map_from_arrays(F.lit(list(facts)), F.array(*facts.values()))
     return F.map_filter(by_name, lambda _, fact: present(fact))
 
 
-def _renamed(entries: str, **fields: str) -> Column:
+def _renamed(entries: ColumnOrName, **fields: str) -> Column:
     """A list of structs with only the given fields, each under its keyword."""
     return F.transform(entries, lambda entry: struct_of(**{name: entry[own] for name, own in fields.items()}))
 
 
 def _texts_as_reviews() -> Column:
-    return F.transform("reviews", lambda text: struct_of(text=text))
+    return F.transform("reviews", lambda text: struct_of(user=F.lit(None), date=F.lit(None), text=text))
+
+
+def _requested(requests: DataFrame, site: str) -> DataFrame:
+    """Per work of `requests` with an `outcome`: when it was last asked for, and the maps `http` and `errors`.
+
+    By kind of request, they hold the latest response's code and, where none was good, what went wrong.
+    """
+    last = F.max_by(F.struct(F.col("http_code").cast("string").alias("code"), "outcome"), F.struct(*FETCH_ORDER))
+    ends = named(fetched_at=F.max("fetched_at"), fetch_id=F.max("fetch_id"))
+    distinct = requests.select("source_id", "kind", *FETCH_ORDER, "http_code", "outcome").distinct()
+    kinds = distinct.groupBy("source_id", "kind").agg(
+        *ends, *named(last=last, serial=F.count("*"), is_good=F.bool_or(F.col("outcome") == "good"))
+    )
+
+    def by_kind(text: Column) -> Column:
+        return F.map_from_entries(F.sort_array(F.collect_list(F.when(text.isNotNull(), F.struct("kind", text)))))
+
+    error = F.when(~F.col("is_good"), F.concat_ws(" ", "last.outcome", "last.code"))
+    maps = named(serial=F.sum("serial"), http=by_kind(F.col("last.code")), errors=by_kind(error))
+    return kinds.groupBy("source_id").agg(*ends, *maps).withColumns(record_identity(site))
+
+
+def _requested_pages(fetch_log: DataFrame, site: str, kinds: Sequence[str]) -> DataFrame:
+    outcome = F.when(is_blocked(), "blocked").when(has_content(), "good").otherwise("failed")
+    return _requested(requests_for_ids(fetch_log, *kinds).withColumn("outcome", outcome), site)
+
+
+def _from_all_pages(pages: DataFrame, name: str, entries: Column) -> DataFrame:
+    """Per `source_id`: as `name`, one list of the `entries` on all its good `pages`, in page order."""
+    listed = project(pages, *FETCH_ORDER, "source_id", "page", entries=entries)
+    in_order = F.sort_array(F.collect_list(F.struct("page", "entries")))
+    by_work = latest(listed, ["source_id", "page"], FETCH_ORDER).groupBy("source_id")
+    return by_work.agg(F.flatten(in_order["entries"]).alias(name))
+
+
+def _with_parts(requested: DataFrame, *parts: DataFrame) -> DataFrame:
+    for part in parts:
+        requested = requested.join(part, "source_id", "left")
+    return requested
+
+
+def _has_entries() -> Column:
+    return entry_count("reviews") + entry_count("recommendations") > 0
 
 
 def _from_mal(fetch_log: DataFrame) -> DataFrame:
-    return mal.work_records(fetch_log).withColumns({
-        "main": _main(title="facts.eng_name", rating="facts.score", synopsis="facts.synopsis"),
-        "reviews": _renamed("reviews", reviewId="review_id", user="author", score="score", date="posted", text="text"),
+    unpaged = mal.work_records(fetch_log.where("kind != 'mal_reviews'")).select("source_id", "facts", "recommendations")
+    fields = {"reviewId": "review_id", "user": "author", "score": "score", "date": "posted", "text": "text"}
+    paged = _from_all_pages(good_pages(fetch_log, "mal_reviews"), "reviews", _renamed(mal.reviews(Page()), **fields))
+    return _with_parts(_requested_pages(fetch_log, "mal", mal.PAGE_KINDS), unpaged, paged).withColumns({
+        "status": F.when(F.isnotnull("facts") | _has_entries(), "ok").otherwise("no_reviews"),
+        "main": _text_map(title="facts.eng_name", rating="facts.score", synopsis="facts.synopsis"),
+        "reviews": distinct_by("reviews", "reviewId"),
         "recommendations": _renamed("recommendations", id="target_id", title="title", url="url", reason="reason"),
     })
 
 
+def _from_mal_api(fetch_log: DataFrame) -> DataFrame:
+    responses = checkpoint(mal_api.parsed_responses(fetch_log))
+    described = project(responses.where("metadata IS NOT NULL"), "source_id", *FETCH_ORDER, "metadata")
+    metadata = latest(described, "source_id", FETCH_ORDER).drop(*FETCH_ORDER)
+    lists = {
+        "reviews": _renamed("reviews", user="user", score="rating", text="content"),
+        "recommendations": _renamed("recommendations", id="rec_manga_id"),
+    }
+    paged = (_from_all_pages(responses.where(F.isnotnull(name)), name, entries) for name, entries in lists.items())
+    return _with_parts(_requested(responses, "mal"), metadata, *paged).withColumns({
+        "status": mal_api.document_status(_has_entries()),
+        "main": _text_map(title="metadata.data.title", rating="metadata.data.score"),
+    })
+
+
 def _from_ap(fetch_log: DataFrame) -> DataFrame:
-    return ap.work_records(fetch_log).withColumns({
-        "main": _main(title="overview.title", rating="overview.rating", synopsis="overview.synopsis"),
+    shown = ap.work_records(fetch_log).select("source_id", "status", "overview", "reviews", "recommendations")
+    return _with_parts(_requested_pages(fetch_log, "ap", ap.PAGE_KINDS), shown).withColumns({
+        "main": _text_map(title="overview.title", rating="overview.rating", synopsis="overview.synopsis"),
         "reviews": _renamed("reviews", user="author", score="written_score", date="posted", text="text"),
         "recommendations": _renamed("recommendations", slug="slug", url="url"),
     })
 
 
 def _from_mu(fetch_log: DataFrame) -> DataFrame:
-    return mu.series_records(fetch_log).withColumn("reviews", _texts_as_reviews())
+    series = mu.series_records(fetch_log).select("source_id", "status", "reviews", "recommendations")
+    written = F.filter("comments", lambda comment: comment["content"] != "")
+    comments = _renamed(written, user="author", date="posted", text="content")
+    threads = _from_all_pages(mu.comment_pages(fetch_log), "thread", comments)
+    works = _with_parts(_requested_pages(fetch_log, "mu", ["mu_main", "mu_comments"]), series, threads)
+    return works.withColumns({
+        "status": F.when(entry_count("thread") > 0, "ok").otherwise(or_default("status", "no_comments")),
+        "reviews": F.flatten(F.array_compact(F.array(_texts_as_reviews(), F.array_distinct("thread")))),
+    })
 
 
 def _from_al(fetch_log: DataFrame) -> DataFrame:
+    def title(titles: Column) -> Column:
+        return F.coalesce(titles["english"], titles["romaji"])
+
     answers = al.work_records(fetch_log).withColumn("answered", F.col("status") != "error")
+    code = F.col("http_code").cast("string")
     return latest(answers, "record_key", ["answered", *FETCH_ORDER, "position"]).withColumns({
-        "main": _main(title=F.coalesce("title.english", "title.romaji")),
+        "serial": F.col("position"),
+        "http": _text_map(al_batch=code),
+        "errors": _text_map(al_batch=F.when(~F.col("answered"), F.concat_ws(" ", F.lit("failed"), code))),
+        "main": _text_map(title=title(F.col("title"))),
         "reviews": _texts_as_reviews(),
-        "recommendations": _renamed("recommendations", id="id"),
+        "recommendations": F.transform("recommendations", lambda work: struct_of(id=work.id, title=title(work.title))),
     })
 
 
-SITE_RECORDS: dict[str, Callable[[DataFrame], DataFrame]] = {
+SOURCE_RECORDS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "mal": _from_mal,
+    "mal_api": _from_mal_api,
     "ap": _from_ap,
     "mu": _from_mu,
     "al": _from_al,
 }
 
 
-def envelopes(fetch_log: DataFrame, site: str) -> DataFrame:
-    """A site's records as `source_records` entries. Equal content gets the same `record_id`, and so counts once."""
-    records = SITE_RECORDS[site](fetch_log).withColumns({"_id": F.col("record_key"), "source": F.lit(site)})
-    return records.to(SOURCE_RECORD).withColumn("record_id", F.xxhash64(F.to_json(F.struct("*"))))
+def envelopes(fetch_log: DataFrame, source: str) -> DataFrame:
+    """A source's records as `source_records` entries. The same requests give the same `record_id`."""
+    arrival = F.shiftleft("fetch_id", _SERIAL_BITS).bitwiseOR(F.col("serial") % 2**_SERIAL_BITS)
+    identity = {"record_id": arrival.bitwiseOR(_FIRST_RECORD_ID), "_id": F.col("record_key"), "source": F.lit(source)}
+    return SOURCE_RECORDS[source](fetch_log).withColumns(identity).to(SOURCE_RECORD)
 
 
 @job
 def source_record_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Add what the fetch log shows of each work on the four review sites to the stored `source_records`.
+    """Add what the fetch log shows of each work on the review sites and the JSON service to `source_records`.
 
     Returns the new entries. With the store as their data folder, all jobs on collected records can then run on them.
     """
     fetch_log = read(spark, data_dir, "fetch_log")
 
-    def extract(site: str) -> DataFrame:
-        return checkpoint(envelopes(fetch_log, site))
+    def extract(source: str) -> DataFrame:
+        return checkpoint(envelopes(fetch_log, source))
 
-    entries = union_all(run_together(spark, *(partial(extract, site) for site in SITE_RECORDS)))
+    entries = union_all(run_together(spark, *(partial(extract, source) for source in SOURCE_RECORDS)))
     return project(
         Store(spark, store_dir).table("source_records", "record_id").insert_absent(entries),
         record_key="_id",

@@ -14,7 +14,7 @@ from inkmill.jobs import job
 from inkmill.operators.columns import named, project, struct_of
 from inkmill.operators.keyed import latest
 from inkmill.operators.materialize import checkpoint
-from inkmill.operators.ordering import batch_number
+from inkmill.operators.nested import unnest
 from inkmill.operators.paging import pages_read
 from inkmill.operators.parallel import run_together
 from inkmill.plans.responses import FETCH_ORDER, count_outcomes, has_content, json_outcome, of_kind, requests_for_ids
@@ -32,7 +32,6 @@ from inkmill.sources.store import Store
 
 ENTRIES_PER_PAGE = 20
 RECOMMENDATION_PAGES = 5
-PAGES_PER_ROW = 500
 
 # The parts of a document and the kind of request that brings each.
 PARTS = {"metadata": "api_full", "recommendations": "api_recs", "reviews": "api_reviews"}
@@ -95,18 +94,12 @@ def parsed_responses(fetch_log: DataFrame) -> DataFrame:
     return project(parsed, *FETCH_ORDER, "source_id", "kind", "page", "http_code", "parts.*", outcome=outcome)
 
 
-def _paged_lists(responses: DataFrame, pages_per_row: int) -> DataFrame:
-    """Per work and `part`: the `recommendations` and `reviews` on the pages that are read, in page order."""
+def listed_pages(responses: DataFrame) -> DataFrame:
+    """The pages of `recommendations` and of `reviews` that are read for each work."""
     wanted = f"outcome = 'good' AND (kind = 'api_reviews' OR kind = 'api_recs' AND page <= {RECOMMENDATION_PAGES})"
-    lists = ("recommendations", "reviews")
-    paged = responses.where(wanted).select("source_id", "kind", "page", *FETCH_ORDER, *lists)
+    paged = responses.where(wanted).select("source_id", "kind", "page", *FETCH_ORDER, "recommendations", "reviews")
     is_short = entry_count("recommendations") + entry_count("reviews") < ENTRIES_PER_PAGE
-    parts = (
-        pages_read(latest(paged, ["source_id", "kind", "page"], FETCH_ORDER), ["source_id", "kind"], is_short)
-        .groupBy("source_id", batch_number("page", pages_per_row).alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("page", *lists))).alias("pages"))
-    )
-    return project(parts, "source_id", "part", **{name: F.flatten(F.array_compact(f"pages.{name}")) for name in lists})
+    return pages_read(latest(paged, ["source_id", "kind", "page"], FETCH_ORDER), ["source_id", "kind"], is_short)
 
 
 def _heads(responses: DataFrame) -> DataFrame:
@@ -115,20 +108,29 @@ def _heads(responses: DataFrame) -> DataFrame:
     failure = F.concat_ws(" ", "outcome", F.col("http_code").cast("string"))
     last_failure = or_default(latest_where(failure, kind == PARTS["metadata"]), "not requested")
     figures = named(
-        part=F.lit(1),
         http=struct_of(**{name: latest_where("http_code", kind == asked) for name, asked in PARTS.items()}),
         metadata_error=F.when(F.count("metadata") == 0, last_failure),
     )
     return responses.groupBy("source_id").agg(latest_filled("metadata"), *last_request(), *figures)
 
 
-def work_documents(responses: DataFrame, pages_per_row: int = PAGES_PER_ROW) -> DataFrame:
-    """One document per work. Reviews too many for one row go on in further rows, numbered by `part`."""
-    documents = _heads(responses).join(_paged_lists(responses, pages_per_row), ["source_id", "part"], "full")
-    held = entry_count(F.json_object_keys("metadata.json")) + entry_count("recommendations") + entry_count("reviews")
-    status = F.when(F.isnull("metadata"), "partial_error").when(held > 0, "ok").otherwise("no_data")
-    kept = ("part", *LAST_REQUEST, "http", "metadata_error", *PARTS)
-    return project(documents, *kept, **record_identity("mal"), status=F.when(F.col("part") == 1, status))
+def document_status(has_entries: Column) -> Column:
+    """A work's status, from its `metadata` and from whether it has any recommendation or review."""
+    has_any = has_entries | (entry_count(F.json_object_keys("metadata.json")) > 0)
+    return F.when(F.isnull("metadata"), "partial_error").when(has_any, "ok").otherwise("no_data")
+
+
+def work_documents(responses: DataFrame, pages: DataFrame) -> DataFrame:
+    """One document per work, with its few pages of recommendations and the number of its reviews."""
+    recommending = F.collect_list(F.when(F.isnotnull("recommendations"), F.struct("page", "recommendations")))
+    listed = named(
+        recommendations=F.flatten(F.sort_array(recommending)["recommendations"]),
+        review_count=F.sum(entry_count("reviews")),
+    )
+    documents = _heads(responses).join(pages.groupBy("source_id").agg(*listed), "source_id", "left")
+    status = document_status(entry_count("recommendations") + F.col("review_count") > 0)
+    kept = (*LAST_REQUEST, "http", "metadata_error", "metadata", "recommendations", "review_count")
+    return project(documents.fillna({"review_count": 0}), *kept, **record_identity("mal"), status=status)
 
 
 @job
@@ -144,19 +146,26 @@ def api_crawl(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     """Upsert one document per work from the JSON service's responses, and summarise the documents.
 
     Pages are read from the first until one is missing or short. A work without metadata is a 'partial_error', and
-    one for which the service had nothing at all is 'no_data'.
+    one for which the service had nothing at all is 'no_data'. Reviews have no limit, so they are the rows of
+    `api_reviews`, by page and position, beside the work's row in `api_documents`.
     """
     store = Store(spark, store_dir)
     table = store.table("api_documents", "record_key")
     fetch_log = of_outdated_records(read(spark, data_dir, "fetch_log"), list(PARTS.values()), table)
     responses = checkpoint(parsed_responses(fetch_log))
-    documents = work_documents(responses)
-    _, outcomes = run_together(spark, partial(table.upsert, documents), partial(count_outcomes, responses))
+    pages = checkpoint(listed_pages(responses))
+    review_rows = unnest(pages, "reviews").select("source_id", "page", "position", "entry.*")
+    with store.jointly() as label:
+        outcomes, *_ = run_together(
+            spark,
+            partial(count_outcomes, responses),
+            partial(table.upsert, work_documents(responses, pages), label),
+            partial(store.table("api_reviews", "source_id").refill, responses, review_rows, label),
+        )
     store.report("api_crawl", {"responses": outcomes})
-    summary = named(
-        title=F.max("metadata.data.title"),
-        status=F.max("status"),
-        recommendation_count=F.sum(entry_count("recommendations")),
-        review_count=F.sum(entry_count("reviews")),
+    return project(
+        table.read(),
+        "record_key", "source_id", "metadata.data.title", "status",
+        recommendation_count=entry_count("recommendations"),
+        review_count="review_count",
     )
-    return table.read().groupBy("record_key", "source_id").agg(*summary)

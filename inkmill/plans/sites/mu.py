@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from inkmill.functions.links import linked_series_id
 from inkmill.functions.lists import entry_count, joined, using
 from inkmill.functions.pages import Page, attribute
+from inkmill.functions.text import or_default
 from inkmill.jobs import job
 from inkmill.operators.columns import named, project, struct_of
 from inkmill.operators.keyed import latest
 from inkmill.operators.materialize import checkpoint
 from inkmill.operators.nested import unnest
-from inkmill.operators.ordering import batch_number, in_sequence
+from inkmill.operators.ordering import in_sequence
 from inkmill.operators.paging import pages_read
 from inkmill.plans.responses import FETCH_ORDER, good_pages, requests_for_ids, with_outline
 from inkmill.plans.sites.assembly import LAST_REQUEST, last_request, latest_filled, of_outdated_records, record_identity
@@ -19,7 +20,6 @@ from inkmill.sources.collections import read
 from inkmill.sources.store import Store
 
 COMMENTS_PER_PAGE = 100
-COMMENTS_PER_ROW = 10_000
 
 
 def series_records(fetch_log: DataFrame) -> DataFrame:
@@ -75,40 +75,37 @@ def written_comments(pages: DataFrame) -> DataFrame:
     return comments.where("content != ''")
 
 
-def _thread_parts(pages: DataFrame, comments_per_row: int) -> DataFrame:
-    """Per series and `part`: its numbered `comments`, in order.
+def thread_pages(fetch_log: DataFrame) -> DataFrame:
+    """The latest good version of each series' comment pages, from the first up to one that is missing or short."""
+    fetched = checkpoint(latest(comment_pages(fetch_log), ["source_id", "page"], FETCH_ORDER))
+    return pages_read(fetched, ["source_id"], is_last=F.array_size("comments") < COMMENTS_PER_PAGE)
+
+
+def thread_comments(pages: DataFrame) -> DataFrame:
+    """One row per comment of each series, with its `position` in the thread.
 
     Pages shift while a thread grows, so a comment that an earlier page already had isn't added again.
     """
     # Spark applies a filter on rank before the shuffle too, which thins out a content that is posted often.
     page_rank = F.rank().over(Window.partitionBy("source_id", "content").orderBy("page"))
     new = written_comments(pages).withColumn("page_rank", page_rank).where("page_rank = 1")
-    comment = F.struct("position", "page", "author", "content", "posted")
-    return (
-        in_sequence(new.drop("page_rank", *FETCH_ORDER), ["source_id"], ["page", "place"])
-        .groupBy("source_id", batch_number("position", comments_per_row).alias("part"))
-        .agg(F.sort_array(F.collect_list(comment)).alias("comments"))
-    )
+    numbered = in_sequence(new.drop("page_rank", *FETCH_ORDER), ["source_id"], ["page", "place"])
+    return numbered.select("source_id", "position", "page", "author", "content", "posted")
 
 
-def thread_records(fetch_log: DataFrame, comments_per_row: int = COMMENTS_PER_ROW) -> DataFrame:
-    """One record per series with its status, the last page read and its comments.
-
-    A thread too long for one row goes on in further rows of its key, numbered by `part`.
-    """
-    fetched = checkpoint(latest(comment_pages(fetch_log), ["source_id", "page"], FETCH_ORDER))
-    pages = pages_read(fetched, ["source_id"], is_last=F.array_size("comments") < COMMENTS_PER_PAGE)
-    standing = named(part=F.lit(1), forbidden=F.bool_and(F.col("http_code") == 403), last_page=F.max("page"))
-    series = (
+def thread_records(fetch_log: DataFrame, pages: DataFrame, comments: DataFrame) -> DataFrame:
+    """One record per requested series, with its status, the last page read and its number of comments."""
+    forbidden = F.bool_and(F.col("http_code") == 403)
+    threads = (
         requests_for_ids(fetch_log, "mu_comments")
-        .select("source_id", "http_code", *FETCH_ORDER)
-        .unionByName(pages.select("source_id", "page"), allowMissingColumns=True)
         .groupBy("source_id")
-        .agg(*last_request(), *standing)
+        .agg(*last_request(), *named(forbidden=forbidden))
+        .join(pages.groupBy("source_id").agg(F.max("page").alias("last_page")), "source_id", "left")
+        .join(comments.groupBy("source_id").count(), "source_id", "left")
     )
-    status = F.when(F.isnotnull("comments"), "ok").when(F.col("forbidden"), "forbidden").otherwise("no_comments")
-    threads = series.join(_thread_parts(pages, comments_per_row), ["source_id", "part"], "full")
-    return project(threads, "part", *LAST_REQUEST, "last_page", "comments", **record_identity("mu"), status=status)
+    status = F.when(F.col("count") > 0, "ok").when(F.col("forbidden"), "forbidden").otherwise("no_comments")
+    described = {**record_identity("mu"), "status": status, "comment_count": or_default("count", 0)}
+    return project(threads, *LAST_REQUEST, "last_page", **described)
 
 
 @job
@@ -134,9 +131,14 @@ def mu_collect(spark: SparkSession, data_dir: str, store_dir: str | None = None)
 def mu_comment_threads(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Replace each series' stored comment thread by what its pages hold, and list all comments in order.
 
-    Pages are read from the first until one is missing or short. A thread is 'forbidden' if only code 403 ever came
-    back.
+    Pages are read from the first until one is missing or short. `mu_threads` has one record per series, which is
+    'forbidden' if only code 403 ever came back, and `mu_thread_comments` a row for each of its comments.
     """
-    table = Store(spark, store_dir).table("mu_threads", "record_key")
-    table.upsert(thread_records(of_outdated_records(read(spark, data_dir, "fetch_log"), ["mu_comments"], table)))
-    return table.read().select("source_id", F.inline("comments"))
+    store = Store(spark, store_dir)
+    threads, comments = store.table("mu_threads", "record_key"), store.table("mu_thread_comments", "source_id")
+    fetch_log = of_outdated_records(read(spark, data_dir, "fetch_log"), ["mu_comments"], threads)
+    pages = thread_pages(fetch_log)
+    with store.jointly() as label:
+        written = comments.refill(requests_for_ids(fetch_log, "mu_comments"), thread_comments(pages), label)
+        threads.upsert(thread_records(fetch_log, pages, written), label)
+    return comments.read()

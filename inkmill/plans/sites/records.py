@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmill.functions.links import linked_target, record_key, site_of
-from inkmill.functions.lists import distinct_by, entry_count
+from inkmill.functions.lists import distinct_by, entry_count, joined
 from inkmill.functions.text import ColumnOrName, collapsed, if_present, trimmed
 from inkmill.functions.values import read_number, read_score
 from inkmill.jobs import job
-from inkmill.operators.columns import project, struct_of
-from inkmill.operators.keyed import latest, lookup, top_per_group
+from inkmill.operators.columns import named, project, struct_of
+from inkmill.operators.keyed import join_in_blocks, latest, lookup, top_per_group
+from inkmill.operators.materialize import checkpoint
 from inkmill.operators.nested import unnest, unnest_map
 from inkmill.plans.documents import REVIEW_SITES, current_works, last_figures
 from inkmill.sources.collections import read
@@ -133,3 +134,24 @@ def source_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
         "manga_id", "site", "site_id", "record_id IS NOT NULL AS matched", "record_id", "site_title", "site_rating",
         "review_count", "rating_avg AS catalogue_rating",
     )
+
+
+@job
+def catalogue_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review sites' recommendations as links between catalogue works, with the sites that agree on each.
+
+    A recommendation connects every work that links to its record with every other work that links to its target.
+    """
+    manga_docs = read(spark, data_dir, "manga_docs")
+    links = checkpoint(site_links(manga_docs).select("manga_id", "site", "record_key"))
+    targets = checkpoint(recommended_targets(read(spark, data_dir, "source_records")).select("record_key", "target_id"))
+    from_works = join_in_blocks(links, targets, "record_key")
+    leading = checkpoint(project(from_works, "manga_id", "site", record_key=record_key(F.col("site"), "target_id")))
+    pairs = join_in_blocks(leading, project(links, "record_key", recommended_id="manga_id"), "record_key")
+
+    sites = F.sort_array(F.collect_set("site"))
+    by_pair = pairs.where("manga_id != recommended_id").groupBy("manga_id", "recommended_id")
+    agreed = by_pair.agg(*named(sites=joined(sites, ","), site_count=entry_count(sites)))
+    titles = current_works(manga_docs, recommended_title="attributes.title.en")
+    titled = lookup(agreed, titles.withColumnRenamed("manga_id", "recommended_id"), "recommended_id")
+    return titled.select("manga_id", "recommended_id", "recommended_title", "sites", "site_count")

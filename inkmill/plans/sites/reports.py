@@ -1,17 +1,19 @@
 """How the collectors are doing."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkmill.functions.lists import entry_count
 from inkmill.functions.text import present
-from inkmill.functions.values import seconds_between
+from inkmill.functions.values import seconds_between, week_start
 from inkmill.jobs import job
 from inkmill.operators.columns import named, project
 from inkmill.plans.sites.records import is_successful
 from inkmill.sources.collections import read
 from inkmill.sources.store import Store
 
+SECONDS_PER_DAY = 86_400
+
 
 def attempts_by_status(source_records: DataFrame) -> DataFrame:
     """Per source and status: the number of attempts, and sums of what they brought."""
@@ -96,3 +98,30 @@ def fetch_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
         eta_hours=F.try_divide(pending, per_hour),
     )
     return targets.groupBy("source", "kind").agg(*figures)
+
+
+@job
+def throughput_comparison(spark: SparkSession, data_dir: str, *, daily_goal: int = 87_000) -> DataFrame:
+    """Per source, kind of request and week: the time per address, and how much faster that is than the week before.
+
+    The week before is the nearest earlier one with any request. `meets_goal` says whether a whole day at this pace
+    would cover `daily_goal` addresses.
+    """
+    elapsed = seconds_between(F.min("fetched_at"), F.max("fetched_at")).cast("double")
+    weeks = (
+        read(spark, data_dir, "fetch_log")
+        .groupBy("source", "kind", week_start("fetched_at").alias("week_start"))
+        .agg(*named(targets=F.count_distinct("url"), elapsed_seconds=elapsed))
+    )
+    pace = F.nullifzero("elapsed_seconds") / F.col("targets")
+    in_time = Window.partitionBy("source", "kind").orderBy("week_start")
+    pace_before = F.lag(pace).over(in_time)
+    return project(
+        weeks,
+        *weeks.columns,
+        seconds_per_target=pace,
+        daily_capacity=SECONDS_PER_DAY / pace,
+        meets_goal=SECONDS_PER_DAY / pace >= daily_goal,
+        previous_week=F.lag("week_start").over(in_time),
+        percent_faster=100 * (pace_before - pace) / pace_before,
+    )

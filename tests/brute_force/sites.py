@@ -292,13 +292,39 @@ def stream_comment_append(data_dir):
                     yield source_id, content, author, posted, row["fetch_id"], row["fetched_at"]
 
 
+def all_pages(data_dir, kind):
+    """By id: the latest good version of every page of a kind."""
+    pages = defaultdict(list)
+    for source_id, rows in by_id(entries(data_dir, kind)):
+        pages[source_id] += {row["page"]: page for row, page in good(rows)}.values()
+    return pages
+
+
+def api_records(data_dir):
+    for source_id, rows in by_id(entries(data_dir, "api_full", "api_recs", "api_reviews")):
+        answers = [(row, json_object(row["body"])) for row in rows if row["http_code"] == 200]
+        pages = {(row["kind"], row["page"]): answer for row, answer in answers if answer is not None}
+        metadata = [answer for row, answer in answers if row["kind"] == "api_full" and answer is not None]
+        lists = [(kind, page["data"]) for (kind, _), page in pages.items() if isinstance(page.get("data"), list)]
+        counts = [sum(len(data) for kind, data in lists if kind == wanted) for wanted in ("api_reviews", "api_recs")]
+        status = "partial_error" if not metadata else "ok" if metadata[-1] or any(counts) else "no_data"
+        yield f"mal_{source_id}", "mal_api", status, *counts
+
+
 def source_record_ingest(data_dir):
-    for key, _, status, _, _, reviews, recommendations, _ in mal_collect(data_dir):
-        yield key, "mal", status, reviews, recommendations
+    review_pages = all_pages(data_dir, "mal_reviews")
+    for key, _, status, _, _, _, recommendations, _ in mal_collect(data_dir):
+        ids = {review[0] for page in review_pages[key.removeprefix("mal_")] for _, review in review_blocks(page)}
+        yield key, "mal", "ok" if ids else status, len(ids), recommendations
+    yield from api_records(data_dir)
     for key, status, _, reviews, listed, _, _ in ap_collect(data_dir):
         yield key, "ap", status, reviews, len(listed.split(",")) if listed else 0
-    for key, status, reviews, recommendations, _, _ in mu_collect(data_dir):
-        yield key, "mu", status, reviews, recommendations
+    threads = all_pages(data_dir, "mu_comments")
+    series = {f"mu_{source_id}": ("no_comments", 0, 0) for source_id in threads}
+    series |= {row[0]: row[1:4] for row in mu_collect(data_dir)}
+    for key, (status, reviews, recommendations) in series.items():
+        thread = {comment for page in threads[key.removeprefix("mu_")] for comment in comments(page) if comment[1]}
+        yield key, "mu", "ok" if thread else status, reviews + len(thread), recommendations
     recency = [row["fetch_id"] for row in entries(data_dir, "al_batch")].index
     _, answers = run_sql(data_dir, equivalent_statements()["al_collect"])
     answers.sort(key=lambda row: (row[3] != "error", recency(row[0]), row[1]))

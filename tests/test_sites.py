@@ -2,14 +2,13 @@
 
 import pytest
 
-from inkmill.plans.sites import mal_api, mu
-from inkmill.plans.sites.backlog import id_range_backlog
+from inkmill.plans.sites import al, ap, mal, mal_api, mu
+from inkmill.plans.sites.backlog import crawl_resume_point, id_range_backlog
 from inkmill.plans.sites.envelopes import source_record_ingest
 from inkmill.plans.sites.ranking import ranking_crawl
 from inkmill.plans.sites.records import source_reviews
 from inkmill.plans.sites.reports import source_run_report
 from inkmill.plans.sites.stores import lake_archive, multi_source_collect, source_field_upsert, source_replace_upsert
-from inkmill.sources.collections import read
 from inkmill.sources.store import Store
 from tests.datasets import add_file
 from tests.rows import attempt, comment_page, fetch
@@ -26,35 +25,46 @@ def test_a_record_is_replaced_by_key_and_others_stay(spark, data, store_dir):
     assert_rows(records.select("record_key", "review_texts"), [("mu_1", "new"), ("mu_2", "kept")])
 
 
-@pytest.mark.parametrize(("most_ids", "rewritten"), [(1, ["mu_1"]), (0, ["mu_1", "mu_2"])])
-def test_a_rerun_rebuilds_only_works_with_new_requests(spark, data, store_dir, monkeypatch, most_ids, rewritten):
-    monkeypatch.setattr("inkmill.plans.sites.assembly.MAX_BROADCAST_IDS", most_ids)
+def test_a_rerun_rebuilds_only_works_with_new_requests(spark, data, store_dir):
     data_dir = data(fetch_log=[series_page(1, "1", "newest"), series_page(2, "2", "kept")])
     mu.mu_collect(spark, data_dir, store_dir)
     add_file(data_dir, "fetch_log", [series_page(3, "1", "late but older", when="2025-07-01")])
 
     records = mu.mu_collect(spark, data_dir, store_dir)
     assert_rows(records.select("record_key", "review_texts"), [("mu_1", "newest"), ("mu_2", "kept")])
-    assert_rows(spark.read.parquet(f"{store_dir}/mu_records/00000002-upsert").select("record_key"), zip(rewritten))
+    assert_rows(spark.read.parquet(f"{store_dir}/mu_records/00000002-upsert").select("record_key"), [("mu_1",)])
 
 
-def test_threads_have_a_status_and_go_on_in_further_rows(spark, data):
+def test_a_file_that_lands_late_with_a_smaller_id_gives_what_a_fresh_run_gives(spark, data, store_dir):
+    data_dir = data(fetch_log=[series_page(3, "1", "old"), fetch(5, "mu_main", "1", "", code=500, when="2025-07-20")])
+    mu.mu_collect(spark, data_dir, store_dir)
+    add_file(data_dir, "fetch_log", [series_page(4, "1", "newer", when="2025-07-15")])
+    assert_rows(mu.mu_collect(spark, data_dir, store_dir).select("review_texts"), [("newer",)])
+
+
+def stored(spark, store_dir, name):
+    return Store(spark, store_dir).table(name).read()
+
+
+def test_a_thread_is_one_record_with_its_comments_as_rows(spark, data, store_dir):
     log = [
         fetch(1, "mu_comments", "long", comment_page(*range(100)), 1),
         fetch(2, "mu_comments", "long", comment_page(99, 100), 2),
         fetch(3, "mu_comments", "shut", "", 1, code=403),
         fetch(4, "mu_comments", "quiet", "", 1, code=403),
-        fetch(5, "mu_comments", "quiet", comment_page(), 1),
+        fetch(5, "mu_comments", "quiet", comment_page("soon withdrawn"), 1),
     ]
-    threads = mu.thread_records(read(spark, data(fetch_log=log), "fetch_log"), comments_per_row=70)
+    data_dir = data(fetch_log=log)
+    assert mu.mu_comment_threads(spark, data_dir, store_dir).count() == 102
+    add_file(data_dir, "fetch_log", [fetch(6, "mu_comments", "quiet", comment_page(), 1)])
+    assert_rows(mu.mu_comment_threads(spark, data_dir, store_dir).groupBy("source_id").count(), [("long", 101)])
     assert_rows(
-        threads.selectExpr("record_key", "part", "status", "last_page", "array_size(comments)"),
-        [("mu_long", 1, "ok", 2, 70), ("mu_long", 2, "ok", None, 31), ("mu_shut", 1, "forbidden", None, None),
-         ("mu_quiet", 1, "no_comments", 1, None)],
+        stored(spark, store_dir, "mu_threads").select("record_key", "status", "last_page", "comment_count"),
+        [("mu_long", "ok", 2, 101), ("mu_shut", "forbidden", None, 0), ("mu_quiet", "no_comments", 1, 0)],
     )
 
 
-def test_api_documents_keep_entries_in_page_order_with_codes_and_errors(spark, data):
+def test_api_documents_keep_entries_in_page_order_with_codes_and_errors(spark, data, store_dir):
     log = [
         fetch(1, "api_full", "1", "{}", code=404),
         fetch(2, "api_recs", "1", {"data": [{"url": "/manga/8"}]}, 1),
@@ -62,9 +72,9 @@ def test_api_documents_keep_entries_in_page_order_with_codes_and_errors(spark, d
         fetch(4, "api_reviews", "1", {"data": [{"user": "second"}] * 20}, 2),
         fetch(5, "api_reviews", "1", {"data": [{"user": "first"}] * 20}, 1),
     ]
-    responses = mal_api.parsed_responses(read(spark, data(fetch_log=log), "fetch_log"))
-    head, rest = sorted(mal_api.work_documents(responses, pages_per_row=2).collect())
-    assert [review.user for review in head.reviews + rest.reviews] == ["first"] * 20 + ["second"] * 20 + ["third"]
+    mal_api.api_crawl(spark, data(fetch_log=log), store_dir)
+    [head], reviews = (sorted(stored(spark, store_dir, name).collect()) for name in ("api_documents", "api_reviews"))
+    assert [review.user for review in reviews] == ["first"] * 20 + ["second"] * 20 + ["third"]
     assert head.recommendations == [("8", "link", '{"url":"/manga/8"}')]
     assert (head.status, head.metadata_error, head.http) == ("partial_error", "failed 404", (404, 200, 200))
 
@@ -94,6 +104,80 @@ def test_responses_are_ingested_once_as_records_that_other_jobs_can_read(spark,
     )
 
 
+def review_block(number):
+    return f'<div class="borderDark"><div class="text">review {number}</div><a href="/reviews/{number}"></a></div>'
+
+
+def al_batch(number):
+    recommended = {"edges": [{"node": {"mediaRecommendation": {"id": 9, "title": {"romaji": "Nine"}}}}]}
+    media = {"id": 8, "title": {"english": "Eight"}, "reviews": {"nodes": [{"body": "b"}]}}
+    return fetch(number, "al_batch", "8", {"data": {"Page": {"media": [media | {"recommendations": recommended}]}}})
+
+
+def test_every_kind_and_page_is_ingested_with_codes_errors_and_the_order_of_arrival(spark, data, store_dir):
+    log = [
+        fetch(1, "mal_reviews", "1", review_block(1), 1),
+        fetch(2, "mal_reviews", "1", review_block(1) + review_block(2), 3),
+        fetch(3, "mal_main", "1", "", code=429),
+        fetch(4, "mu_comments", "2", comment_page("in the thread"), 2),
+        fetch(5, "api_full", "7", {"data": {"title": "Seven"}}),
+        fetch(6, "api_reviews", "7", {"data": [{"content": "by the service"}]}, 1),
+        fetch(7, "api_full", "41", "{cut"),
+        al_batch(8),
+    ]
+    source_record_ingest(spark, data(fetch_log=log), store_dir)
+    entries = stored(spark, store_dir, "source_records").orderBy("record_id")
+    assert entries.select("_id", "status", "reviews.text", "http", "errors").collect() == [
+        ("mal_1", "ok", ["review 1", "review 2"], {"mal_main": "429", "mal_reviews": "200"},
+         {"mal_main": "failed 429"}),
+        ("mu_2", "ok", ["in the thread"], {"mu_comments": "200"}, {}),
+        ("mal_7", "ok", ["by the service"], {"api_full": "200", "api_reviews": "200"}, {}),
+        ("mal_41", "partial_error", None, {"api_full": "200"}, {"api_full": "malformed 200"}),
+        ("al_8", "ok", ["b"], {"al_batch": "200"}, {}),
+    ]
+    assert entries.tail(1)[0].recommendations[0].title == "Nine"
+    assert_rows(crawl_resume_point(spark, store_dir, target=10), [(2, 42, 2, 8, 49)])
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "shown", "expected"),
+    [
+        (al.al_collect, "al_records", ["title.english", "reviews", "recommendations.id"], ("Eight", ["b"], ["9"])),
+        (mal.mal_collect, "mal_records", ["facts.eng_name", "reviews.review_id"], ("One", ["5"])),
+        (ap.ap_collect, "ap_records", ["overview.title", "recommendations.slug", "blocked"], ("S", ["t"], 1)),
+    ],
+)
+def test_a_collector_stores_each_record_once(spark, data, store_dir, job, table, shown, expected):
+    log = [
+        al_batch(1),
+        fetch(2, "mal_main", "1", "<div><span>English:</span> One</div>"),
+        fetch(3, "mal_reviews", "1", review_block(5), 1),
+        fetch(4, "ap_main", "s", '<h1>S</h1><a href="/manga/t">t</a>'),
+        fetch(5, "ap_main", "s", "Just a moment"),
+    ]
+    data_dir = data(fetch_log=log)
+    for _ in range(2):
+        job(spark, data_dir, store_dir)
+    assert_rows(stored(spark, store_dir, table).select(*shown), [expected])
+
+
+def test_repeated_keys_are_well_formed_and_trailing_junk_is_not_in_any_session(spark, data):
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    log = [
+        fetch(1, "api_full", "1", '{"data": {"title": "X", "title": "X"}}'),
+        fetch(2, "api_full", "2", '{"data":{"title":"X"}},"end"]junk'),
+    ]
+    crawled = mal_api.api_crawl(plain, data(fetch_log=log))
+    assert_rows(crawled.select("source_id", "status"), [("1", "ok"), ("2", "partial_error")])
+
+
+def test_the_recommendation_block_is_found_beneath_very_many_unclosed_ones(spark, data):
+    page = '<a href="/manga/menu">m</a>' + "<div>some words " * 20_000 + '<div>Similar <a href="/manga/deep">d</a>'
+    found = ap.ap_recommendations(spark, data(fetch_log=[fetch(1, "ap_recs", "s", page)]))
+    assert_rows(found.select("slug", "origin"), [("deep", "block")])
+
+
 def test_ranking_crawl_queues_what_is_not_collected(spark, data, store_dir):
     page = '<a href="/manga/1">a</a><a href="/manga/2">b</a><a href="/manga/3">c</a>'
     records = [attempt(1, "mal_1"), attempt(2, "mal_2", status="error")]
