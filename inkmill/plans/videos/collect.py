@@ -10,7 +10,7 @@ from inkmill.functions.lists import joined
 from inkmill.jobs import job
 from inkmill.operators.columns import named, project
 from inkmill.operators.keyed import count_by, lookup
-from inkmill.operators.materialize import checkpoint
+from inkmill.operators.materialize import checkpoint, save_measuring
 from inkmill.operators.parallel import run_together
 from inkmill.plans.documents import current_works, last_figures
 from inkmill.plans.videos.cards import MIN_VIEWS, OUTCOMES, search_results, sightings
@@ -67,17 +67,28 @@ def video_collect(
     """Merge the popular English and Vietnamese videos on the search pages into the stored `videos`.
 
     A video keeps its channel from its first sighting and its title and views from its last. Its works and queries
-    only ever grow, so pages may arrive in any order and more than once.
+    only ever grow, so pages may arrive in any order and more than once. `video_searches_read` remembers the pages,
+    so a run parses only the new ones and rewrites only their videos.
     """
     store = Store(spark, store_dir)
     table = store.table("videos", "video_id")
-    results = checkpoint(search_results(read(spark, data_dir, "video_searches")))
+    pages = store.table("video_searches_read", "search_id")
+    searches = read(spark, data_dir, "video_searches")
+    # A page that was read with a stricter least number of views has more to give.
+    sufficient = F.col("min_views") <= min_views
+    if pages.exists():
+        unread = searches.select("search_id").subtract(pages.read().where(sufficient).select("search_id"))
+        unread, first = save_measuring(unread, F.min("search_id"))
+        searches = searches.where(F.col("search_id") >= first).join(unread, "search_id", "left_semi")
+    results = checkpoint(search_results(searches))
     videos = as_videos(sightings(results, min_views))
-    _, outcomes = run_together(
-        spark,
-        partial(table.merge, videos, lambda rows: merged_videos(rows, *set_unions())),
-        partial(count_by, results.select("search_id", "outcome").distinct(), "outcome", OUTCOMES),
-    )
+    with store.jointly() as label:
+        run_together(
+            spark,
+            partial(table.merge, videos, lambda rows: merged_videos(rows, *set_unions()), label),
+            partial(pages.append, project(results, "search_id", "outcome", min_views=F.lit(min_views)), label),
+        )
+    outcomes = count_by(pages.read().select("search_id", "outcome").distinct(), "outcome", OUTCOMES)
     store.report("video_collect", {"pages": outcomes})
     shown = ("video_url", "channel_title", "channel_id", "title", "view_count", "raw_view_text", "language")
     return listing(table.read(), *shown, "first_seen_at", "last_seen_at")

@@ -1,7 +1,7 @@
 """What the video jobs store and report, across loads and reruns. Pages and comments are made up."""
 
 from inkmill.plans.videos.collect import video_collect
-from inkmill.plans.videos.details import video_comments, video_transcripts
+from inkmill.plans.videos.details import video_comments, video_id_collect, video_transcripts
 from inkmill.plans.videos.tasks import video_search_tasks
 from inkmill.sources.store import Store
 from tests.rows import card, search, visit, work
@@ -29,6 +29,24 @@ def test_videos_keep_first_fields_take_last_fields_and_grow_their_sets(spark, da
     assert report(store_dir, "video_collect") == {"pages": {"parsed": 3, "failed": 1, "captcha": 1, "unparsable": 1}}
 
 
+def test_a_page_is_parsed_again_only_for_a_lower_least_number_of_views(spark, data, store_dir):
+    video_collect(spark, data(video_searches=[search(1, "a", [card("v")])]), store_dir)
+    # The page is swapped under its id, which shows whether it is read.
+    swapped = data(video_searches=[search(1, "a", [card("w")])])
+    assert_rows(video_collect(spark, swapped, store_dir).select("video_id"), zip("v"))
+    assert_rows(video_collect(spark, swapped, store_dir, min_views=1).select("video_id"), zip("vw"))
+
+
+def test_videos_found_by_id_are_inserted_once(spark, data, store_dir):
+    def found(number, video_id, views):
+        details = [visit(number, video_id, fallback_views=views)]
+        return data(video_searches=[search(number, "a", [card(video_id)])], video_details=details)
+
+    for load in (found(1, "aaaaaaaaaaa", 5000), found(2, "aaaaaaaaaaa", 6000), found(3, "bbbbbbbbbbb", 7000)):
+        videos = video_id_collect(spark, load, store_dir)
+    assert_rows(videos.select("video_id", "view_count"), [("aaaaaaaaaaa", 5000), ("bbbbbbbbbbb", 7000)])
+
+
 def test_comments_and_transcripts_of_stored_videos_are_left_alone(spark, data, store_dir):
     def spoken(number, video_id, text):
         track = {"method": "api", "language": "en", "segments": [{"text": text}]}
