@@ -29,6 +29,12 @@ def is_valid(collection: str) -> Column:
     return F.expr(" AND ".join(REQUIREMENTS.get(collection, {}).values()) or "true")
 
 
+def is_rejected(collection: str) -> Column:
+    """The opposite of `is_valid`, in a form that lets Parquet skip the files without any such document."""
+    missed = (f"{rule.split()[0]} IS NULL OR NOT {rule}" for rule in REQUIREMENTS.get(collection, {}).values())
+    return F.expr(" OR ".join(missed) or "false")
+
+
 def rejection_reason(collection: str) -> Column:
     """The first requirement that a document of `collection` misses; null for a valid one."""
     missed = (

@@ -1,14 +1,16 @@
 """Setting aside the documents that can't be flattened."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from inkmill.jobs import job
 from inkmill.operators.columns import named, project
-from inkmill.operators.keyed import union_all
-from inkmill.plans.documents import REQUIREMENTS, is_valid, rejection_reason
+from inkmill.operators.keyed import row_counts, union_all
+from inkmill.operators.parallel import run_together
+from inkmill.plans.documents import REQUIREMENTS, is_rejected, is_valid, rejection_reason
 from inkmill.sources.collections import read
 from inkmill.sources.store import Store
 
@@ -23,22 +25,23 @@ def count_documents(documents: DataFrame, collection: str, counts: Observation)
 def rejects(documents: DataFrame, collection: str) -> DataFrame:
     """The rejected documents of a collection, each whole as JSON, with the reason."""
     return project(
-        documents,
+        documents.where(is_rejected(collection)),
         collection=F.lit(collection),
         doc_id="_id",
         reason=rejection_reason(collection),
         document=F.to_json(F.struct("*")),
-    ).where("reason IS NOT NULL")
+    )
 
 
 def quarantine(store: Store, data_dir: str, collections: Iterable[str], table: str) -> DataFrame:
     """Replace `table` by the rejects of the collections, and report their counts under the same name."""
-    counts = {name: Observation() for name in collections}
-    rejected = union_all(
-        rejects(count_documents(read(store.spark, data_dir, name), name, counts[name]), name) for name in counts
-    )
-    stored = store.table(table).replace(rejected)
-    store.report(table, {name: observed.get for name, observed in counts.items()})
+    documents = {name: read(store.spark, data_dir, name) for name in collections}
+    by_collection = (F.count_if(F.col("collection") == name).alias(name) for name in documents)
+    rejected = union_all(rejects(documents[name], name) for name in documents)
+    writing = partial(store.table(table).replace, rejected.observe(counts := Observation(), *by_collection))
+    stored, totals = run_together(store.spark, writing, row_counts(store.spark, documents).collect)
+    missed = counts.get
+    store.report(table, {name: {"read": n, "valid": n - missed[name], "rejected": missed[name]} for name, n in totals})
     return stored
 
 

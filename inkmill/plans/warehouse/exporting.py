@@ -1,5 +1,7 @@
 """What the CSV exports share: going through the collections, and rendering typed rows as text."""
 
+import contextlib
+import json
 import logging
 from collections.abc import Callable, Collection, Mapping
 from functools import partial
@@ -11,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from inkmill.functions.values import iso_text
 from inkmill.operators.parallel import run_together
+from inkmill.sources import files
 from inkmill.sources.collections import read
+from inkmill.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -58,3 +62,16 @@ def export_tables(
             actions += [partial(attempt, collection, documents, table) for table in layout[collection]]
     run_together(spark, *actions)
     return dict(sorted(results.items())), problems
+
+
+def write_manifest(store: Store, export: str, layout: Layout, fresh: Collection[str]) -> None:
+    """Name each table's current `files` in `<export>/manifest.json`, the one path that a loader needs to know.
+
+    A table that this run didn't write is `stale`, and has the files of the last run that did.
+    """
+    manifest = {}
+    for table in sorted(table for tables in layout.values() for table in tables):
+        manifest[table] = {"stale": table not in fresh, "files": []}
+        with contextlib.suppress(FileNotFoundError):
+            manifest[table]["files"] = files.matching(store.spark, store.published(f"{export}/{table}") + "/*.csv")
+    files.write_text(store.spark, store.path(f"{export}/manifest.json"), json.dumps(manifest, indent=2) + "\n")

@@ -42,17 +42,18 @@ def versions(states: DataFrame) -> DataFrame:
 def manga_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Bring the stored history of titles, statuses and content ratings up to date.
 
-    Only works with new documents are rewritten. The store remembers every state it has seen, so a document
-    that arrives late takes its place in the middle of a history.
+    Only works with new or changed documents are rewritten. The store remembers every state it has seen, so a
+    document that is updated in place closes its old version, and a late one takes its place in the middle.
     """
     store = Store(spark, store_dir)
     history = store.table("manga_history", "manga_id")
-    seen = store.table("manga_states")
+    seen = store.table("manga_states", "doc_id", "updated_at")
     states = new = work_states(read_valid(spark, data_dir, "manga_docs"))
     if seen.exists():
-        new = checkpoint(new.join(seen.read(), "doc_id", "left_anti"))
-        states = new.unionByName(lookup(seen.read(), new.select("manga_id").distinct(), "manga_id", "left_semi"))
+        new = checkpoint(new.subtract(seen.read()))
+        earlier = lookup(seen.read(), new.select("manga_id").distinct(), "manga_id", "left_semi")
+        states = new.unionByName(earlier.join(new, seen.key, "left_anti"))
     # States count as seen only once their history is stored, so a stop in between loses nothing.
     history.upsert(versions(states))
-    seen.append(new)
+    seen.upsert(new)
     return history.read()

@@ -13,7 +13,7 @@ from inkmill.operators.keyed import row_counts
 from inkmill.plans.documents import CREDIT_TYPES, is_valid, snapshots
 from inkmill.plans.quality.quarantine import count_documents
 from inkmill.plans.warehouse import bridges, csv_tables, dimensions, facts
-from inkmill.plans.warehouse.exporting import Layout, as_cells, export_tables
+from inkmill.plans.warehouse.exporting import Layout, as_cells, export_tables, write_manifest
 from inkmill.sources.csv_files import read_csv, write_csv
 from inkmill.sources.store import Store
 
@@ -69,8 +69,8 @@ def star_schema_export(
 ) -> DataFrame:
     """Write the star schema as CSV under `star_schema/` and count each table's rows as read back.
 
-    Each table's files replace those of the last run. `skip` names collections to leave out. The run report has the
-    documents read and rejected per collection, and the rows written and their folder per table.
+    Each table's files replace those of the last run in `star_schema/manifest.json`, which loaders go by. `skip` names
+    collections to leave out. The run report has the documents read and rejected per collection, and the rows written.
     """
     store = Store(spark, store_dir)
     documents_read, rows_written = {}, {}
@@ -91,5 +91,6 @@ def star_schema_export(
         return read_csv(spark, folder, cells.columns, multi_line=False)
 
     read_back, problems = export_tables(spark, data_dir, STAR_SCHEMA, skip, export)
+    write_manifest(store, "star_schema", STAR_SCHEMA, read_back)
     store.report("star_schema_export", {"documents": documents_read, "tables": rows_written, "problems": problems})
     return row_counts(spark, read_back).toDF("table_name", "row_count")

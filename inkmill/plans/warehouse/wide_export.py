@@ -12,7 +12,7 @@ from inkmill.operators.columns import literal_rows, named, project
 from inkmill.operators.nested import unnest, unnest_map, unnest_maps
 from inkmill.plans.documents import chapter_id
 from inkmill.plans.warehouse import bridges, csv_tables, dimensions
-from inkmill.plans.warehouse.exporting import Layout, as_cells, export_tables
+from inkmill.plans.warehouse.exporting import Layout, as_cells, export_tables, write_manifest
 from inkmill.sources.csv_files import write_csv
 from inkmill.sources.schemas import SOCIAL_FIELDS
 from inkmill.sources.store import Store
@@ -110,6 +110,7 @@ def wide_csv_export(
     """Write the wide CSV tables under `wide_schema/` and count the rows written and dropped per table.
 
     A row is dropped if one of its first three columns is null. `skip` names collections to leave out.
+    `wide_schema/manifest.json` names the current files.
     """
     store = Store(spark, store_dir)
 
@@ -123,6 +124,7 @@ def wide_csv_export(
         return {**counts.get, "folder": folder}
 
     exported, problems = export_tables(spark, data_dir, WIDE_SCHEMA, skip, export)
+    write_manifest(store, "wide_schema", WIDE_SCHEMA, exported)
     store.report("wide_csv_export", {"tables": exported, "problems": problems})
     summary = [(table, counts["written"], counts["dropped"]) for table, counts in exported.items()]
     return literal_rows(spark, summary, "table_name string, rows_written bigint, rows_dropped bigint")

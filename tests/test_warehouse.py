@@ -74,6 +74,23 @@ def test_star_export_goes_on_past_missing_and_broken_collections(spark, tmp_path
     assert csv_lines(tables["bridge_manga_tag"]["folder"]) == [["manga_id", "tag_id", "tag_name_en", "tag_group"]]
 
 
+def test_the_manifest_names_the_newest_files_and_marks_a_failed_table_as_stale(spark, tmp_path, store_dir):
+    add_file(tmp_path, "related_docs", [related("a", link("manga", "b"))])
+    tags = add_file(tmp_path, "tag_docs", [{"_id": "t"}])
+    star_schema_export(spark, str(tmp_path), store_dir)
+    # A file that is deliberately not Parquet.
+    tags.write_text("broken")
+    star_schema_export(spark, str(tmp_path), store_dir)
+
+    manifest = json.loads(Path(store_dir, "star_schema", "manifest.json").read_text())
+    states = {
+        table: (entry["stale"], [Path(file).parent.name for file in entry["files"]])
+        for table, entry in manifest.items()
+    }
+    assert states["bridge_manga_related"] == (False, ["00000002-replace"])
+    assert (states["dim_tag"], states["dim_manga"]) == ((True, ["00000001-replace"]), (True, []))
+
+
 def test_wide_export_keeps_unicode_and_drops_incomplete_rows(spark, tmp_path, store_dir):
     add_file(tmp_path, "manga_docs", [work("1", "a", title={"en": " Chào\r\n\x01星\t"}, year="2010.0"), work("2", "b")])
     counts = wide_csv_export(spark, str(tmp_path), store_dir)
@@ -128,6 +145,13 @@ def test_history_takes_late_documents_and_ignores_a_rerun(spark, data, store_dir
         )
 
 
+def test_history_closes_the_version_of_a_document_that_is_updated_in_place(spark, data, store_dir):
+    for year, status in ((2020, "ongoing"), (2022, "mistyped"), (2022, "completed")):
+        document = work("1", "a", updatedAt=f"{year}-01-01", status=status)
+        history = manga_history(spark, data(manga_docs=[document]), store_dir)
+    assert_rows(history.select("status", "valid_to"), [("ongoing", at("2022-01-01")), ("completed", None)])
+
+
 def test_quarantine_holds_whole_documents(spark, data, store_dir):
     rejected_documents(spark, data(manga_docs=[work("1", None, title={"en": "Kept"}), work("2", " ")]), store_dir)
     [row] = Store(spark, store_dir).table("quarantine").read().collect()
