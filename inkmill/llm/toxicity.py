@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkmill.functions.text import ColumnOrName
@@ -40,7 +40,10 @@ TRAINING_WORD_LETTERS = 40
 COPY_HASHES = 8
 
 # The log-likelihood ratio from which a word's link to the label counts, unless even the best words are near it.
-SIGNIFICANT_SURPRISE = 6.0
+SIGNIFICANT_SURPRISE = 8.0
+
+# Words that agree in so many first letters count as forms of one another.
+STEM_LETTERS = 6
 
 _PRIOR_WEIGHTS = (2.0, 1.0, 0.0, -1.0)
 _SPELLED_OUT = r"(?:^|[^\p{L}\p{M}])(\p{L}(?: \p{L}){2,})(?:[^\p{L}\p{M}]|$)"
@@ -157,7 +160,15 @@ def _examples(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 
 
 def _suspects(examples: DataFrame, toxic_share: float, most: int) -> list[str]:
-    """The words that occur mostly in toxic texts, by how unlikely that is to be chance."""
+    """The words that occur mostly in toxic texts, by how unlikely that is to be chance.
+
+    A rare form of a word also draws on the evidence for its other forms.
+    """
+
+    def surprise_at(toxic: Column, clean: Column) -> Column:
+        share = F.try_divide(toxic, toxic + clean)
+        against = F.when(clean > 0, clean * F.log((1 - share) / (1 - toxic_share))).otherwise(0.0)
+        return F.when(share > (1 + toxic_share) / 2, toxic * F.log(share / toxic_share) + against).otherwise(0.0)
 
     def words_of(texts: pa.Array) -> pa.Array:
         words, counts = spaced_words(_closed_up(texts))
@@ -168,11 +179,10 @@ def _suspects(examples: DataFrame, toxic_share: float, most: int) -> list[str]:
     counts = words.where(F.length("word").between(1, TRAINING_WORD_LETTERS)).groupBy("word").agg(
         *named(toxic=F.count_if("toxic"), clean=F.count_if(~F.col("toxic")))
     )
-    share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
-    log_ratio = F.col("toxic") * F.log(share / toxic_share) + F.when(
-        F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - toxic_share))
-    ).otherwise(0.0)
-    ranked = project(counts.where(share > (1 + toxic_share) / 2), "word", surprise=log_ratio)
+    stem = Window.partitionBy(F.substring("word", 1, STEM_LETTERS))
+    of_other_forms = surprise_at(*(F.sum(name).over(stem) - F.col(name) for name in ("toxic", "clean")))
+    judged = project(counts, "word", own=surprise_at(F.col("toxic"), F.col("clean")), lent=of_other_forms)
+    ranked = judged.where("own > 0").selectExpr("word", f"own + least(lent, {SIGNIFICANT_SURPRISE}) AS surprise")
     best = ranked.orderBy(F.desc("surprise"), "word").limit(most).collect()
     return [word for word, surprise in best if surprise >= min(SIGNIFICANT_SURPRISE, best[0].surprise / 3)]
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from inkmill.llm import queries, words
@@ -102,10 +103,17 @@ def test_pieces_of_odd_rows_give_back_their_documents(spark):
     assert_rows(queries.pack_documents(documents(spark, []), with_ids=False), [])
 
 
-def test_shards_fill_their_sequences_and_reruns_agree(spark):
+def test_shards_fill_their_sequences_and_reruns_and_retries_agree(spark):
     texts = [prose(seed, 1 + seed % 40) for seed in range(900)]
     pieces = token_pieces(documents(spark, texts), tokenizer_path(queries.PACKING_TOKENIZER), 0, 128).checkpoint()
     packed = pack_pieces(pieces, 3, 128)
     rows = packed.collect()
     assert assert_gapless(rows, 128) <= 1.06 * sum(row.length for row in rows) / 128
     assert rows_of(packed) == rows_of(pack_pieces(pieces, 3, 128))
+
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("an executor loss, made up for the test")
+
+    assert rows_of(packed.mapInArrow(lose_first_attempt, packed.schema)) == rows_of(packed)
