@@ -91,13 +91,14 @@ def id_range_backlog(
 
 @job
 def site_collection_plan(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, batch_size: int = 100
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, batch_size: int = 100, limit: int | None = None
 ) -> DataFrame:
     """Store, in request batches per site, the ids that works link to but that have no successful record yet.
 
-    Ids that were never tried come first, and those that keep failing last.
+    Ids that were never tried come first, and those that keep failing last. For a trial run, `limit` plans for only
+    the first so many works that have links.
     """
-    links = site_links(read(spark, data_dir, "manga_docs"))
+    links = site_links(read(spark, data_dir, "manga_docs"), limit)
     attempts = read(spark, data_dir, "source_records").withColumnRenamed("_id", "record_key")
     tried = attempts.groupBy("record_key").agg(
         *named(failed_attempts=F.count_distinct("record_id"), collected=F.bool_or(is_successful()))

@@ -108,9 +108,13 @@ def recommenders_of_work(spark: SparkSession, data_dir: str, *, site: str = "mal
     )
 
 
-def site_links(manga_docs: DataFrame) -> DataFrame:
-    """One row per work and review `site` that its current document links to, with the `record_key` there."""
-    links = unnest_map(current_works(manga_docs, "attributes.links"), "links", "site", "link")
+def site_links(manga_docs: DataFrame, limit: int | None = None) -> DataFrame:
+    """One row per work and review `site` that its current document links to, with the `record_key` there.
+
+    With a `limit`, only so many of the works that have links count, in the order in which they were stored.
+    """
+    works = current_works(manga_docs, "attributes.links").where("links IS NOT NULL")
+    links = unnest_map(works if limit is None else works.orderBy("doc_id").limit(limit), "links", "site", "link")
     site_ids = project(links.where(F.col("site").isin(*REVIEW_SITES)), "manga_id", "site", site_id=trimmed("link"))
     return site_ids.where("site_id != ''").withColumn("record_key", record_key(F.col("site"), "site_id"))
 

@@ -3,15 +3,15 @@
 import pytest
 
 from inkmill.plans.sites import al, ap, mal, mal_api, mu
-from inkmill.plans.sites.backlog import crawl_resume_point, id_range_backlog
+from inkmill.plans.sites.backlog import crawl_resume_point, id_range_backlog, site_collection_plan
 from inkmill.plans.sites.envelopes import source_record_ingest
 from inkmill.plans.sites.ranking import ranking_crawl
-from inkmill.plans.sites.records import source_reviews
-from inkmill.plans.sites.reports import source_run_report
+from inkmill.plans.sites.records import catalogue_recommendations, source_reviews
+from inkmill.plans.sites.reports import source_run_report, throughput_comparison
 from inkmill.plans.sites.stores import lake_archive, multi_source_collect, source_field_upsert, source_replace_upsert
 from inkmill.sources.store import Store
 from tests.datasets import add_file
-from tests.rows import attempt, comment_page, fetch
+from tests.rows import attempt, comment_page, fetch, work
 from tests.support import assert_rows, report
 
 
@@ -226,6 +226,35 @@ def test_backlog_handles_a_huge_id_and_reports_the_work_left(spark, data, store_
     }
 
 
+def test_a_trial_plan_covers_the_first_works_that_have_links(spark, data):
+    works = [work("1", "a"), work("2", "c", links={"al": "2", "mu": "3"}), work("3", "b", links={"al": "1"})]
+    assert_rows(site_collection_plan(spark, data(manga_docs=works), limit=1).select("site_id"), zip("23"))
+
+
+def test_recommendations_connect_all_other_works_that_share_a_key(spark, data):
+    works = [
+        work("1", "a", links={"mal": "1", "al": " 5 "}),
+        work("2", "b", links={"mal": "2", "al": "6"}, title={"en": "B"}),
+        work("3", "twin", links={"mal": "2"}),
+    ]
+    records = [
+        attempt(1, "mal_1", recommendations=[{"id": "2"}, {"id": "1"}, {"id": "unknown"}]),
+        attempt(2, "al_5", recommendations=[{"url": "/manga/6/b"}]),
+    ]
+    linked = catalogue_recommendations(spark, data(manga_docs=works, source_records=records))
+    assert_rows(linked, [("a", "b", "B", "al,mal", 2), ("a", "twin", None, "mal", 1)])
+
+
+def test_a_week_is_compared_with_the_nearest_earlier_one(spark, data):
+    times = ["07-01T00:00:00", "07-01T00:00:04", "07-15T00:00:00", "07-15T00:00:01", "07-21T00:00:00"]
+    log = [fetch(number, "mu_main", str(number % 2), "", when=f"2025-{time}") for number, time in enumerate(times)]
+    weeks = throughput_comparison(spark, data(fetch_log=log))
+    assert_rows(
+        weeks.selectExpr("day(week_start)", "seconds_per_target", "meets_goal", "day(previous_week)", "percent_faster"),
+        [(30, 2.0, False, None, None), (14, 0.5, True, 30, 75.0), (21, None, None, 14, None)],
+    )
+
+
 def test_run_report_keeps_the_count_of_each_status(spark, data, store_dir):
     source_run_report(
         spark, data(source_records=[attempt(1, "al_1")] * 2 + [attempt(2, "al_1", status="error")]), store_dir
