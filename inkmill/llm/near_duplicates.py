@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkmill.llm.arrays import mix, offsets_of, ranges
@@ -91,10 +91,12 @@ def _in_tiles(members: DataFrame, vectors: DataFrame, judge: Callable[..., pa.Ta
 
     `judge(left, right, similarities)` turns the two blocks of a tile and their similarity matrix into rows.
     """
-    blocks = members.groupBy("pivot").agg(
-        F.ceil(F.sum(F.when(F.col("probing"), F.col("load"))) / TILE_SHINGLES).alias("lefts"),
-        F.ceil(F.sum("load") / TILE_SHINGLES).alias("rights"),
-    )
+
+    def blocks_for(load: Column) -> Column:
+        return F.least(F.ceil(F.sum(load) / TILE_SHINGLES), F.count(load))
+
+    probing_load = F.when(F.col("probing"), F.col("load"))
+    blocks = members.groupBy("pivot").agg(*named(lefts=blocks_for(probing_load), rights=blocks_for(F.col("load"))))
     placed = lookup(members, blocks.where("lefts > 0"), "pivot", "inner").selectExpr(
         "*",
         "IF(probing, pmod(xxhash64(doc_id), lefts), -1) AS own_left",

@@ -59,7 +59,8 @@ def test_groups_are_the_same_when_circles_span_tiles_and_shingles_are_tallied(sp
         assert_rows(duplicate_groups(documents(spark, tangled_texts())), groups_from_all_pairs(tangled_texts()))
 
 
-def test_one_row_of_each_group_of_odd_rows_stays_with_all_its_columns(spark):
+def test_one_row_of_each_group_of_odd_rows_stays_even_if_a_text_outgrows_a_tile(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 20_000)
     near_copy_of_long = 40, edited(prose("long", 60_000), range(0, 60_000, 500))
     rows = with_clashing_columns(documents(spark, [*odd_rows(), near_copy_of_long, (4, "another text for this id")]))
     kept = drop_near_duplicates(rows)
