@@ -1,80 +1,82 @@
 """Data tests that are declared per table and column."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkmill.operators.columns import literal_rows, project
+from inkmill.operators.columns import literal_rows, project, struct_of
 from inkmill.operators.keyed import union_all
 
 log = logging.getLogger(__name__)
 
 
 class Check(NamedTuple):
-    """A named test. `failing` turns a column called `value` into its failing values and their `failures`."""
+    """A named test. A value that `suspects` picks out fails if it occurs more often than is `tolerated`.
+
+    It is then one failure, or with `per_row` one for each of its rows.
+    """
 
     name: str
-    failing: Callable[[DataFrame], DataFrame]
+    suspects: Callable[[Column], Column]
+    per_row: bool
+    tolerated: int = 0
 
 
 Declarations = Mapping[str, Mapping[str, Sequence[Check]]]
 
 
-def _each_row(values: DataFrame) -> DataFrame:
-    return values.groupBy("value").agg(F.count("*").alias("failures"))
-
-
-def _each_value(values: DataFrame, more_often_than: int = 0) -> DataFrame:
-    return _each_row(values).where(F.col("failures") > more_often_than).withColumn("failures", F.lit(1))
-
-
 def not_null() -> Check:
     """Each row with a null is a failure. Nulls pass every other check."""
-    return Check("not_null", lambda values: _each_row(values.where("value IS NULL")))
+    return Check("not_null", F.isnull, per_row=True)
 
 
 def unique() -> Check:
     """Each value that occurs more than once is one failure."""
-    return Check("unique", lambda values: _each_value(values.where("value IS NOT NULL"), more_often_than=1))
+    return Check("unique", F.isnotnull, per_row=False, tolerated=1)
 
 
 def accepted_range(lowest: float, highest: float) -> Check:
     """Each row outside the range is a failure."""
-    return Check("accepted_range", lambda values: _each_row(values.where(~values.value.between(lowest, highest))))
+    return Check("accepted_range", lambda value: ~value.between(lowest, highest), per_row=True)
 
 
 def accepted_values(*accepted: str) -> Check:
     """Each distinct value other than the accepted ones is one failure."""
-    return Check("accepted_values", lambda values: _each_value(values.where(~values.value.isin(*accepted))))
+    return Check("accepted_values", lambda value: ~value.isin(*accepted), per_row=False)
+
+
+def _suspect(table: str, column: str, check: Check, value: Column) -> Column:
+    described = {"table_name": table, "column_name": column, "test": check.name}
+    counting = {"per_row": check.per_row, "tolerated": check.tolerated}
+    return struct_of(**{name: F.lit(fact) for name, fact in (described | counting).items()}, value=value.cast("string"))
 
 
 def failing_values(spark: SparkSession, tables: Mapping[str, DataFrame], declared: Declarations) -> DataFrame:
     """The failing `value`s of all declared checks, with the `failures` that each accounts for.
 
-    A check that can't run, say on a column that is gone, fails once and doesn't stop the others.
+    Each table is scanned once, and all checks share one aggregation. A check that can't run, say on a column that
+    is gone, fails once and doesn't stop the others.
     """
-    found = []
+    found, by_table = [], defaultdict(list)
     for table, column, check in _flatten(declared):
+        suspect = F.when(check.suspects(F.col(column)), _suspect(table, column, check, F.col(column)))
         try:
-            failing = check.failing(project(tables[table], value=column))
+            tables[table].select(suspect)
         except AnalysisException as error:
             log.error("Can't run %s on %s.%s: %s", check.name, table, column, error)
-            failing = project(spark.range(1), value=F.lit(error.getCondition()), failures=F.lit(1))
-        found.append(
-            project(
-                failing,
-                table_name=F.lit(table),
-                column_name=F.lit(column),
-                test=F.lit(check.name),
-                value=F.col("value").cast("string"),
-                failures=F.col("failures").cast("bigint"),
-            )
-        )
-    return union_all(found)
+            broken = _suspect(table, column, check._replace(tolerated=0), F.lit(error.getCondition()))
+            found.append(project(spark.range(1), suspect=broken))
+        else:
+            by_table[table].append(suspect)
+    found += (project(tables[table], suspect=F.explode(F.array(*suspects))) for table, suspects in by_table.items())
+    counted = union_all(found).where("suspect IS NOT NULL").select("suspect.*")
+    failing = counted.groupBy(*counted.columns).count().where("count > tolerated")
+    return failing.selectExpr("table_name", "column_name", "test", "value", "IF(per_row, count, 1) AS failures")
 
 
 def check_results(failing: DataFrame, declared: Declarations) -> DataFrame:

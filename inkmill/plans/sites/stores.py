@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmill.functions.lists import entry_count
-from inkmill.functions.text import or_default
 from inkmill.functions.values import utc
 from inkmill.jobs import job
-from inkmill.operators.columns import project
+from inkmill.operators.columns import named, project
 from inkmill.operators.keyed import count_by_pair, earliest, latest, lookup, union_all
 from inkmill.operators.materialize import checkpoint
 from inkmill.operators.merging import latest_fields, with_field_stamps
@@ -64,14 +63,12 @@ def source_replace_upsert(
     *earlier, last = _loads(read(spark, data_dir, "source_records"), cuts)
     for load in earlier:
         merge_replacing(table, load)
-    known = project(table.read() if table.exists() else last.limit(0), "_id", change=F.lit("replaced"))
-    changes = merge_replacing(table, last).select("_id").join(known, "_id", "left").fillna({"change": "inserted"})
-    return project(
-        table.read().join(changes, "_id", "left").withColumnRenamed("_id", "record_key"),
-        "record_key", "record_id", "source", "status", "fetched_at", "source_url", "main.title",
-        **_list_lengths(F.array_size),
-        change=or_default("change", "kept"),
-    )
+    fields = "record_id", "source", "status", "fetched_at", "source_url"
+    shown = F.struct(*fields, *named(title="main.title", **_list_lengths(F.array_size)))
+    before = project(table.read() if table.exists() else last.limit(0), record_key="_id", old=shown)
+    both = before.join(project(merge_replacing(table, last), record_key="_id", new=shown), "record_key", "full")
+    change = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("replaced")
+    return project(both.withColumn("now", F.coalesce("new", "old")), "record_key", "now.*", change=change)
 
 
 @job
