@@ -3,10 +3,10 @@
 Nearly all shingles of a corpus occur in one text only. Such a shingle can't add to any overlap, so a vector lists
 only the shared ones and holds the rest as a single `private` weight, which leaves every weighted Jaccard similarity
 as it is. To find the shared ones, postings travel in packed blocks to the bucket of their shingle; only those that
-meet another there become rows.
+meet another there are kept, in one list per shingle.
 
-The postings of a frequent shingle never gather in one task. They are set aside and replaced by a tally, and get
-their frequency from a join that Spark can split.
+The postings of a frequent shingle never gather in one task. They are set aside in short lists and replaced by a
+tally, and those lists get their frequency from a join that Spark can split.
 """
 
 import math
@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkmill.llm.arrays import runs
-from inkmill.llm.batches import bounded
+from inkmill.llm.arrays import row_sums, runs, to_lists
+from inkmill.llm.batches import bounded, structs
 from inkmill.llm.frames import settle
 from inkmill.llm.words import shingle_hashes
 from inkmill.operators.columns import named, project
@@ -37,7 +37,7 @@ SMOOTHING = 0.01
 # `count` is the term frequency, and 0 in a tally. `holders` is how many texts the entry stands for, and 0 in a posting
 # that was set aside.
 _POSTING = np.dtype([("shingle", "<i8"), ("doc_id", "<i8"), ("count", "<i4"), ("holders", "<i8")])
-_POSTING_SCHEMA = "shingle bigint, doc_id bigint, count int, holders bigint"
+_LIST_SCHEMA = "shingle bigint, holders bigint, is_tallied boolean, postings array<struct<doc_id bigint, count int>>"
 
 
 def inverse_frequency(holders: Column, texts: int) -> Column:
@@ -90,31 +90,37 @@ def _blocks(batches: Iterable[pa.RecordBatch], width: int, buckets: int) -> Iter
         yield pa.record_batch({"bucket": keys, "block": pa.array(blocks, pa.binary())})
 
 
-def _as_rows(postings: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({name: np.ascontiguousarray(postings[name]) for name in _POSTING.names})
+def _as_lists(postings: np.ndarray) -> pa.RecordBatch:
+    """One row for each run of a shingle, which has the same `holders` throughout. Tallies only leave a mark."""
+    starts, lengths = runs(postings["shingle"])
+    is_posting = postings["count"] > 0
+    listed = row_sums(is_posting, lengths)
+    lists = to_lists(structs(doc_id=postings["doc_id"][is_posting], count=postings["count"][is_posting]), listed)
+    heads = {name: postings[name][starts] for name in ("shingle", "holders")}
+    return pa.record_batch({**heads, "is_tallied": listed < lengths, "postings": lists})
 
 
 def _count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The entries of a bucket's shared shingles, each with the total of its `holders`, and all that were set aside."""
+    """The lists of a bucket's shared shingles, each with the total of its `holders`, and all that were set aside."""
     held = np.empty(0, _POSTING)
     for batch in batches:
         held = np.concatenate([held, *map(_unpacked, batch["block"])])
-        yield _as_rows(held[held["holders"] == 0])
+        yield _as_lists(held[held["holders"] == 0])
         counted = np.flatnonzero(held["holders"])
         held, aside = _tallied(held.take(counted[np.argsort(held["shingle"][counted])]), FREQUENT_IN_BUCKET)
-        yield _as_rows(aside)
+        yield _as_lists(aside)
     starts, lengths = runs(held["shingle"])
     held["holders"] = np.repeat(np.add.reduceat(held["holders"], starts), lengths)
-    yield _as_rows(held[held["holders"] > 1])
+    yield _as_lists(held[held["holders"] > 1])
 
 
 def shared_postings(texts: DataFrame, width: int, buckets: int) -> DataFrame:
     """For each `shingle` that several `texts` hold: their number as `holders`, and each one's `doc_id` and `count`."""
     blocks = texts.mapInArrow(lambda batches: _blocks(batches, width, buckets), "bucket bigint, block binary")
-    entries = settle(blocks.groupBy("bucket").applyInArrow(_count_bucket, _POSTING_SCHEMA))
-    tallies = entries.where("count = 0").select("shingle", "holders").distinct()
-    frequent = lookup(entries.where("holders = 0").drop("holders"), tallies, "shingle")
-    return entries.where("count > 0 AND holders > 0").unionByName(frequent)
+    lists = settle(blocks.groupBy("bucket").applyInArrow(_count_bucket, _LIST_SCHEMA))
+    tallies = lists.where("is_tallied").select("shingle", "holders")
+    frequent = lookup(lists.where("holders = 0").drop("holders"), tallies, "shingle")
+    return lists.where("holders > 0").unionByName(frequent).select("shingle", "holders", F.inline("postings"))
 
 
 def tf_idf_vectors(texts: DataFrame, sizes: DataFrame, width: int) -> DataFrame:
