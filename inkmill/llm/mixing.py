@@ -113,16 +113,20 @@ def _cutoffs(ranked: DataFrame) -> DataFrame:
     sliced = ranked.withColumn("slice", position)
     in_source = Window.partitionBy("source_key")
     slices = sliced.groupBy("source_key", "slice", "target").agg(
-        *named(offered=F.expr("sum(IF(rank IS NULL, 0, size))"), given=F.expr("sum(certain * size)"))
+        F.expr("sum(IF(rank IS NULL, 0, size)) AS offered"),
+        F.expr("sum(certain * size) AS given"),
+        F.expr("min(rank) AS rank"),
     )
     reached = F.sum("given").over(in_source) + F.sum("offered").over(in_source.orderBy("slice"))
-    wanted = project(slices, "source_key", "slice", "offered", wanted=F.col("target") - reached + F.col("offered"))
-    unfilled = wanted.where("slice IS NOT NULL AND wanted < offered")
-    last = unfilled.groupBy("source_key").agg(*named(slice=F.min("slice"), wanted=F.min_by("wanted", "slice")))
+    slices = slices.withColumn("wanted", F.col("target") - reached + F.col("offered"))
+    surplus = settle(slices.where("slice IS NOT NULL AND wanted < offered"))
+    last = surplus.where("wanted >= 0").select("source_key", "slice", "wanted")
 
     middle = F.sum("size").over(in_source.orderBy("rank", "doc_id")) - F.col("size") / 2
-    candidates = lookup(sliced, last, ["source_key", "slice"], "inner").withColumn("middle", middle)
-    left_out = candidates.where("middle > wanted")
+    in_last = lookup(sliced, last, ["source_key", "slice"], "inner").withColumn("middle", middle)
+    # The last slice may be taken whole. The next one's least rank then ends the sample, before any id.
+    beyond = surplus.where("wanted < 0").selectExpr("source_key", "rank", "NULL")
+    left_out = in_last.where("middle > wanted").select("source_key", "rank", "doc_id").union(beyond)
     return left_out.groupBy("source_key").agg(F.min(F.struct("rank", "doc_id")).alias("cutoff"))
 
 

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from inkmill.llm.mixing import Mix, allot_copies, given_weights, mix_documents
 from inkmill.llm.queries import CORPUS_MIX
@@ -49,6 +50,13 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark):
         assert rows_of(allot_copies(rearranged, CORPUS_MIX)) == rows_of(allotted)
 
 
+def test_the_sample_ends_in_time_wherever_in_a_slice_the_target_falls(spark):
+    rows = spark.range(4000).selectExpr("id AS doc_id", "string(id % 400) AS source", "1 + pmod(hash(id), 50) AS words")
+    allotted = allot_copies(rows, Mix(given_weights({"0": 1}, otherwise=1), share=0.4, size="words"))
+    misses = allotted.groupBy("source", "target").agg(F.expr("abs(sum(copies * size) - target) AS miss")).collect()
+    assert len(misses) == 400 and max(row.miss for row in misses) <= 50 / 2
+
+
 def test_a_sample_of_unit_sizes_has_a_fixed_size_and_chances_by_priority(spark):
     rows = spark.range(12_000).selectExpr("id AS doc_id", "'web' AS source", "array(1, 2, 4, 9)[id % 4] AS worth")
     mix = Mix(given_weights({"web": 1}), share=0.25, size="1", priority="document.worth")
