@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from inkmill.functions.lists import computed_once
 from inkmill.functions.text import or_default
 from inkmill.llm.frames import settle
 from inkmill.llm.license_templates import CUES, RESERVED, TEMPLATES
@@ -39,11 +40,17 @@ def _passages(lower_text: Column, is_license_file: Column) -> Column:
 
 
 def _term_frequencies(texts: DataFrame, key: str) -> DataFrame:
-    """For each `key` and each `term` of its lower-case `text`, the damped frequency `tf`."""
+    """For each `key` and each `term` of its lower-case `text`, the damped frequency `tf`.
+
+    Terms are counted inside their row, as the runs of a sorted list, so that they needn't be shuffled.
+    """
     words = project(texts, key, words=F.regexp_extract_all("text", F.lit(r"\p{L}+|[0-9]+(?:\.[0-9]+)?"), 0))
     pairs = "transform(slice(words, 2, size(words)), (word, before) -> concat(words[before], ' ', word))"
-    terms = words.selectExpr(key, f"explode(concat(words, {pairs})) AS term")
-    return terms.groupBy(key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+    terms = project(words, key, terms=computed_once(F.expr(f"sort_array(concat(words, {pairs}))")))
+    run_ends = "array_compact(transform(terms, (term, at) -> IF(term = get(terms, at + 1), NULL, at)))"
+    counted = "(last, run) -> struct(terms[last] AS term, 1 + ln(last - coalesce(get(ends, run - 1), -1)) AS tf)"
+    with_ends = terms.withColumn("ends", computed_once(F.expr(run_ends)))
+    return with_ends.selectExpr(key, f"inline(transform(ends, {counted}))")
 
 
 def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -65,11 +72,15 @@ def _best_matches(passages: DataFrame, templates: Mapping[str, Sequence[str]], l
     index = _template_index(passages.sparkSession, templates)
     # The index is as large as the templates that the caller holds in memory, whatever the size of the corpus.
     terms = _term_frequencies(passages, "passage").join(F.broadcast(index), "term", "left")
-    weighted = terms.withColumn("weight", F.col("tf") * or_default("idf", UNKNOWN_IDF))
-    norms = weighted.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    products = weighted.select("passage", "weight", F.inline("postings")).groupBy("passage", "template", "license")
-    overlaps = products.agg(F.round(F.sum(F.col("weight") * F.col("unit_weight")), 9).alias("overlap"))
-    nearest = latest(overlaps.drop("template"), "passage", ["overlap", "license"]).join(norms, "passage")
+    weight = F.col("tf") * or_default("idf", UNKNOWN_IDF)
+    products = terms.select("passage", weight.alias("weight"), F.posexplode_outer("postings").alias("at", "posting"))
+    # A term adds to the passage's norm only along with its first posting, if it has any.
+    sums = products.groupBy("passage", "posting.template", "posting.license").agg(
+        F.expr("round(sum(weight * posting.unit_weight), 9) AS overlap"),
+        F.expr("sum(IF(at > 0, 0, weight * weight)) AS squares"),
+    )
+    best = named(best=F.max(F.struct("overlap", "license")), norm=F.sqrt(F.sum("squares")))
+    nearest = sums.groupBy("passage").agg(*best).select("passage", "best.*", "norm")
     cosine = F.round(F.col("overlap") / F.col("norm"), 6)
     matches = project(nearest, "passage", "license", "overlap", cosine=cosine, is_grant=F.col("license") != RESERVED)
     return matches.where(F.col("cosine") >= least_cosine)
