@@ -63,7 +63,8 @@ def stream_seen_ids(
 ) -> DataFrame:
     """Append each recommended work to `crawl_queue` the first time that any record names it.
 
-    The queue is only ever appended to, so a collector can follow its folders in order.
+    The queue is only ever appended to, so a collector can follow its `append-batch` folders in order. Other folders
+    are compactions of those.
     """
     queue = Store(spark, store_dir).table("crawl_queue", "site", "target_id")
     records = read_stream(spark, data_dir, "source_records", pace.files_per_batch)
