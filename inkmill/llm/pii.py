@@ -23,8 +23,7 @@ from inkmill.llm.arrays import from_lists, sigmoid
 from inkmill.llm.batches import over_texts
 from inkmill.llm.frames import settle
 from inkmill.llm.pii_rules import CERTAIN, KINDS, LABELERS, POSSIBLE, Candidate, Pattern
-from inkmill.operators.columns import project
-from inkmill.operators.keyed import top_per_group
+from inkmill.operators.columns import named, project
 from inkmill.operators.parallel import spread
 
 # Labelers and features see this much of a candidate and of each side of it.
@@ -166,8 +165,8 @@ def _fit_classifier(examples: pa.Table, reliabilities: np.ndarray, steps: int =
 def fit_span_model(documents: DataFrame, max_examples: int = 50_000, examples_per_pattern: int = 1000) -> SpanModel:
     """Estimate the reliabilities from all candidates in every `text`, and train the classifier on a sample of them.
 
-    The sample has up to `examples_per_pattern` of each kind and pattern of votes, so that rare ones are learned too,
-    and `max_examples` in all. For a kind without candidates, the model takes the majority of the votes.
+    The sample has up to about `examples_per_pattern` of each kind and pattern of votes, so that rare ones count too,
+    and at most `max_examples` in all. For a kind without candidates, the model takes the majority of the votes.
     """
 
     def describe(texts: pa.Array) -> pa.Array:
@@ -179,14 +178,17 @@ def fit_span_model(documents: DataFrame, max_examples: int = 50_000, examples_pe
     candidates = settle(found.groupBy("kind", "votes", "wording").count())
 
     # There are at most three outcomes per labeler, which bounds these rows.
-    patterns = sorted(candidates.groupBy("kind", "votes").agg(F.sum("count")).collect())
-    kinds, counts = np.array([row[0] for row in patterns], str), np.array([row[2] for row in patterns])
-    votes = np.array([row[1] for row in patterns]).reshape(-1, len(LABELERS))
+    patterns = candidates.groupBy("kind", "votes").agg(*named(occurrences=F.sum("count"), wordings=F.count("*")))
+    rows = sorted(patterns.collect())
+    kinds, counts = np.array([row.kind for row in rows], str), np.array([row.occurrences for row in rows])
+    votes = np.array([row.votes for row in rows]).reshape(-1, len(LABELERS))
     reliabilities = np.stack([estimate_reliabilities(votes[kinds == kind], counts[kinds == kind]) for kind in KINDS])
 
-    at_random = F.xxhash64("kind", "votes", "wording")
-    sample = top_per_group(candidates, ["kind", "votes"], [at_random], examples_per_pattern)
-    return _fit_classifier(sample.orderBy("position", at_random).limit(max_examples).toArrow(), reliabilities)
+    # A random fraction of its pattern's size is about the place that a wording would have if those were shuffled.
+    place = (0.5 + F.xxhash64("kind", "votes", "wording") / 2.0**64) * F.col("wordings")
+    placed = candidates.join(F.broadcast(patterns), ["kind", "votes"]).withColumn("place", place)
+    sample = placed.where(F.col("place") <= examples_per_pattern).orderBy("place").limit(max_examples)
+    return _fit_classifier(sample.toArrow(), reliabilities)
 
 
 def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
