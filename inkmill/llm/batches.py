@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -17,6 +17,10 @@ from inkmill.llm.arrays import runs
 BATCH_BYTES = 2 << 20
 ROW_BYTES = 256
 
+# What Spark sends at once is held several times over, on both sides of the socket.
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TRANSFER_BYTES = 4 * BATCH_BYTES
+
 
 def whole_text(text: ColumnOrName = "text") -> Column:
     """The text as valid UTF-8, and empty where it is null."""
@@ -25,7 +29,8 @@ def whole_text(text: ColumnOrName = "text") -> Column:
 
 def _cuts(texts: pa.Array) -> Iterator[tuple[int, int]]:
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES
-    return zip(*runs(np.cumsum(sizes) // BATCH_BYTES))
+    parts = round(sizes.sum() / BATCH_BYTES)
+    return zip(*runs(np.cumsum(sizes) * parts // (sizes.sum() + 1)))
 
 
 def bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,7 +42,11 @@ def over_texts(text: ColumnOrName, function: Callable[[pa.Array], pa.Array], res
     """A column of the SQL type `result` that `function` computes for a batch of texts at a time.
 
     Each task gets its own copy of `function`, which may therefore remember things from batch to batch.
+    Unless the session's owner has chosen a size for Arrow's transfers, they are limited to `TRANSFER_BYTES`.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_TRANSFER_SETTING, None) is None:
+        settings.set(_TRANSFER_SETTING, TRANSFER_BYTES)
     data_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(data_type)
 
@@ -46,6 +55,7 @@ def over_texts(text: ColumnOrName, function: Callable[[pa.Array], pa.Array], res
         for texts in batches:
             for cut in _cuts(texts):
                 yield function(texts.slice(*cut)).cast(arrow_type)
+            pa.default_memory_pool().release_unused()
 
     # The optimizer would otherwise copy the call into later filters and process each text twice.
     return of_texts.asNondeterministic()(whole_text(text))
