@@ -48,6 +48,19 @@ def from_lists(lists: pa.ListArray | pa.ChunkedArray) -> tuple[np.ndarray, np.nd
     return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
 
 
+def to_binaries(values: np.ndarray, lengths: np.ndarray) -> pa.LargeBinaryArray:
+    """A ragged array as one Arrow binary value per row, without a copy."""
+    buffers = [None, pa.py_buffer(offsets_of(values.itemsize * lengths)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
+
+
+def from_binaries(binaries: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of Arrow strings or binary values as a ragged array, without a copy."""
+    _, offsets, data = (binaries := binaries.cast(pa.binary())).buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(binaries) + 1, 4 * binaries.offset)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], np.diff(offsets).astype(np.int64)
+
+
 def mix(numbers: np.ndarray) -> np.ndarray:
     """A random-looking unsigned 64-bit number for each integer: the output function of SplitMix64."""
     mixed = numbers.astype(np.uint64)

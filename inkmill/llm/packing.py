@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkmill.llm.arrays import from_lists, offsets_of, ranges, to_lists
+from inkmill.llm.arrays import from_lists, ranges, to_binaries, to_lists
 from inkmill.llm.batches import over_texts, structs
 from inkmill.llm.tokens import BytePairEncoder
 from inkmill.operators.parallel import spread
@@ -38,9 +38,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacit
         piece = ranges(0, counts)
         end = np.repeat(sizes % capacity + 1, counts) + piece * capacity
         length = np.minimum(end, capacity)
-        buffers = [None, pa.py_buffer(offsets_of(ids.itemsize * length)), pa.py_buffer(ids)]
-        packed = pa.Array.from_buffers(pa.large_binary(), len(piece), buffers)
-        return to_lists(structs(piece=piece, start=end - length, length=length, ids=packed), counts)
+        return to_lists(structs(piece=piece, start=end - length, length=length, ids=to_binaries(ids, length)), counts)
 
     pieces = over_texts("text", cut, "array<struct<piece int, start bigint, length bigint, ids binary>>")
     return spread(documents.select("doc_id", "text")).select("doc_id", F.inline(pieces))

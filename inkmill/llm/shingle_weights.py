@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkmill.llm.arrays import row_sums, runs, to_lists
+from inkmill.llm.arrays import from_binaries, offsets_of, ranges, row_sums, runs, to_binaries, to_lists
 from inkmill.llm.batches import bounded, structs
 from inkmill.llm.frames import settle
 from inkmill.llm.words import shingle_hashes
@@ -38,6 +38,7 @@ SMOOTHING = 0.01
 # that was set aside.
 _POSTING = np.dtype([("shingle", "<i8"), ("doc_id", "<i8"), ("count", "<i4"), ("holders", "<i8")])
 _LIST_SCHEMA = "shingle bigint, holders bigint, is_tallied boolean, postings array<struct<doc_id bigint, count int>>"
+_PACKED_AT_ONCE = 8192
 
 
 def inverse_frequency(holders: Column, texts: int) -> Column:
@@ -46,14 +47,35 @@ def inverse_frequency(holders: Column, texts: int) -> Column:
     return F.floor(1000 * (1 + F.log((texts + prior) / (holders + prior))))
 
 
-def _packed(postings: np.ndarray) -> bytes:
-    """The postings' first bytes, then their second ones and so on, which lets the shuffle compress them well."""
-    return postings.view(np.uint8).reshape(-1, _POSTING.itemsize).T.tobytes()
+def _planes(postings: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Views of one byte of many postings, each with the places of those bytes in blocks of these `sizes`.
 
-
-def _unpacked(block: pa.Scalar) -> np.ndarray:
-    planes = np.frombuffer(block.as_buffer(), np.uint8).reshape(_POSTING.itemsize, -1)
-    return planes.T.copy().view(_POSTING).ravel()
+    A block has its postings' first bytes, then their second ones and so on, which lets the shuffle compress it well.
+    Blocks get smaller as the corpus grows, so no step is taken block by block.
+    """
+    first, strides = ranges(offsets_of(sizes)[:-1] * _POSTING.itemsize, sizes), np.repeat(sizes, sizes)
+    as_bytes = postings.view(np.uint8).reshape(-1, _POSTING.itemsize)
+    for start in range(0, len(postings), _PACKED_AT_ONCE):
+        part = slice(start, start + _PACKED_AT_ONCE)
+        places = first[part]
+        for plane in as_bytes[part].T:
+            yield plane, places
+            places = places + strides[part]
+
+
+def _packed(postings: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    data = np.empty(postings.nbytes, np.uint8)
+    for plane, places in _planes(postings, sizes):
+        data[places] = plane
+    return to_binaries(data, sizes * _POSTING.itemsize).cast(pa.binary())
+
+
+def _unpacked(blocks: pa.Array) -> np.ndarray:
+    data, lengths = from_binaries(blocks)
+    postings = np.empty(len(data) // _POSTING.itemsize, _POSTING)
+    for plane, places in _planes(postings, lengths // _POSTING.itemsize):
+        plane[:] = data.take(places)
+    return postings
 
 
 def _tallied(postings: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,11 +105,11 @@ def _blocks(batches: Iterable[pa.RecordBatch], width: int, buckets: int) -> Iter
     for batch in bounded(batches):
         postings, aside = _tallied(_postings(batch, width), FREQUENT_IN_BATCH)
         bucket = ((postings["shingle"] >> 32) + 2**31) * buckets >> 32
-        starts, _ = runs(bucket)
-        blocks = [_packed(block) for block in (*np.split(postings, starts[1:]), aside)]
+        starts, sizes = runs(bucket)
+        blocks = pa.concat_arrays([_packed(postings, sizes), _packed(aside, np.array([len(aside)]))])
         # What was set aside only passes through a bucket, so any one will do.
         keys = np.append(bucket[starts], batch["doc_id"][0].as_py() % buckets)
-        yield pa.record_batch({"bucket": keys, "block": pa.array(blocks, pa.binary())})
+        yield pa.record_batch({"bucket": keys, "block": blocks})
 
 
 def _as_lists(postings: np.ndarray) -> pa.RecordBatch:
@@ -104,7 +126,7 @@ def _count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """The lists of a bucket's shared shingles, each with the total of its `holders`, and all that were set aside."""
     held = np.empty(0, _POSTING)
     for batch in batches:
-        held = np.concatenate([held, *map(_unpacked, batch["block"])])
+        held = np.concatenate((held, _unpacked(batch["block"])))
         yield _as_lists(held[held["holders"] == 0])
         counted = np.flatnonzero(held["holders"])
         held, aside = _tallied(held.take(counted[np.argsort(held["shingle"][counted])]), FREQUENT_IN_BUCKET)

@@ -59,6 +59,16 @@ def test_groups_are_the_same_when_circles_span_tiles_and_shingles_are_tallied(sp
         assert_rows(duplicate_groups(documents(spark, tangled_texts())), groups_from_all_pairs(tangled_texts()))
 
 
+@pytest.mark.parametrize("buckets", [1, 300, 30_000_000])
+def test_shared_shingles_are_counted_exactly_however_many_buckets_they_are_dealt_to(spark, buckets):
+    texts = tangled_texts()[:20]
+    counted = [Counter(shingles_of(text)) for text in texts]
+    holders = Counter(shingle for counts in counted for shingle in counts)
+    postings = [(holders[one], at, n) for at, counts in enumerate(counted) for one, n in counts.items()]
+    shared = shingle_weights.shared_postings(documents(spark, texts), 5, buckets)
+    assert_rows(shared.drop("shingle"), [posting for posting in postings if posting[0] > 1])
+
+
 def test_one_row_of_each_group_of_odd_rows_stays_even_if_a_text_outgrows_a_tile(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 20_000)
     near_copy_of_long = 40, edited(prose("long", 60_000), range(0, 60_000, 500))
