@@ -2,6 +2,9 @@
 
 A task holds the pre-tokens that it hasn't met before as one ragged array of symbols. In each pass every pre-token
 merges its own lowest-ranked pair, wherever that occurs in it. The symbols that survive are the tokens.
+
+A pre-token is first cut between any two bytes that no merge joins. That changes no token, and a very long word then
+takes as many passes as its longest part, not one for every rank that occurs in it.
 """
 
 import functools
@@ -20,9 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from inkmill.llm.arrays import from_lists, offsets_of, owners, row_sums, runs, to_lists
+from inkmill.llm.arrays import from_binaries, from_lists, offsets_of, owners, ranges, row_sums, runs, to_lists
 from inkmill.llm.batches import over_texts, whole_text
-from inkmill.llm.words import WordMemo, spaced_words, utf8_bytes
+from inkmill.llm.words import WordMemo, spaced_words
 from inkmill.operators.columns import project
 from inkmill.operators.parallel import spread
 
@@ -46,11 +49,18 @@ def _byte_letters() -> list[str]:
     return [chr(byte if chr(byte).isprintable() and byte != 0x20 else next(substitutes)) for byte in range(256)]
 
 
+def _seams(pairs: list[list[str]]) -> np.ndarray:
+    """For every two bytes: whether a merge joins a symbol that ends in the first to one that starts with the second."""
+    byte_of = {letter: byte for byte, letter in enumerate(_byte_letters())}
+    is_seam = np.zeros((256, 256), bool)
+    is_seam[[byte_of[left[-1]] for left, _ in pairs], [byte_of[right[0]] for _, right in pairs]] = True
+    return is_seam
+
+
 class MergeTable:
     """The ranked merges of a vocabulary."""
 
-    def __init__(self, vocabulary: dict[str, int], merges: list):
-        pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
+    def __init__(self, vocabulary: dict[str, int], pairs: list[list[str]]):
         self._pairs = pd.Index([vocabulary[left] << 32 | vocabulary[right] for left, right in pairs], np.int64)
         self._merged = np.array([vocabulary[left + right] for left, right in pairs], np.int32)
 
@@ -98,7 +108,8 @@ class BytePairEncoder:
         if not byte_level or steps["ByteLevel"]["add_prefix_space"] or model.get("ignore_merges"):
             raise ValueError(f"{path} doesn't describe a plain byte-level BPE tokenizer.")
         vocabulary, suffix = model["vocab"], model["end_of_word_suffix"] or ""
-        self._merges = MergeTable(vocabulary, model["merges"])
+        pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        self._merges, self._is_seam = MergeTable(vocabulary, pairs), _seams(pairs)
         self._inner = np.array([vocabulary[letter] for letter in _byte_letters()], np.int32)
         self._final = np.array([vocabulary[letter + suffix] for letter in _byte_letters()], np.int32)
         self._special = {token["content"]: token["id"] for token in description["added_tokens"]}
@@ -130,17 +141,21 @@ class BytePairEncoder:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         by_word = pa.array(self._pre_tokens(words.to_pylist()), pa.list_(pa.string()))
         pre_tokens = by_word.flatten()
-        data, lengths = utf8_bytes(pre_tokens)
+        data, lengths = from_binaries(pre_tokens)
         symbols, ends = self._inner[data], offsets_of(lengths)[1:] - 1
         symbols[ends] = self._final[data[ends]]
 
-        kept = np.ones(len(symbols), bool)
+        kept, opens_part = np.ones(len(symbols), bool), ranges(0, lengths) == 0
+        opens_part[1:] |= ~self._is_seam[data[:-1], data[1:]]
         for content, token in self._special.items():
             is_special = pc.equal(pre_tokens, content).to_numpy(zero_copy_only=False)
             kept &= ~np.repeat(is_special, lengths)
-            symbols[ends[is_special]], kept[ends[is_special]] = token, True
-        ids, counts = self._merges.apply(symbols[kept], row_sums(kept, lengths))
-        return to_lists(ids, row_sums(counts, by_word.value_lengths().to_numpy()))
+            last = ends[is_special]
+            symbols[last], kept[last], opens_part[last] = token, True, True
+        part_lengths = np.diff(np.flatnonzero(opens_part[kept]), append=kept.sum())
+        ids, counts = self._merges.apply(symbols[kept], part_lengths)
+        parts_by_word = row_sums(row_sums(opens_part & kept, lengths), by_word.value_lengths().to_numpy())
+        return to_lists(ids, row_sums(counts, parts_by_word))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""

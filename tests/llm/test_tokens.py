@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import string
 import struct
 import zlib
 from collections import defaultdict
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 from inkmill.llm import queries, words
 from inkmill.llm.packing import BestFit, pack_pieces, token_pieces
-from inkmill.llm.tokens import BytePairEncoder, count_tokens, tokenizer_path
+from inkmill.llm.tokens import BytePairEncoder, MergeTable, count_tokens, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose, with_clashing_columns
 from tests.support import assert_rows, rows_of
 
@@ -47,6 +48,19 @@ def test_every_latin_greek_and_cyrillic_character_is_classed_as_by_the_library(a
     agrees([f"a{letter}b 1{letter}2 .{letter}. {letter} {letter}" for letter in map(chr, range(0x600))])
 
 
+def test_a_very_long_word_is_merged_in_short_parts_into_the_same_tokens(agrees, monkeypatch):
+    longest, apply = [], MergeTable.apply
+
+    def measuring(table, symbols, lengths):
+        longest.append(lengths.max())
+        return apply(table, symbols, lengths)
+
+    monkeypatch.setattr(MergeTable, "apply", measuring)
+    alphabets = string.ascii_lowercase, [chr(code) for code in range(0x4E00, 0x5E00)]
+    agrees(["".join(random.Random(0).choices(letters, k=100_000)) for letters in alphabets])
+    assert max(longest) < 1000
+
+
 def test_a_full_memo_starts_afresh_without_changing_results(agrees, monkeypatch):
     monkeypatch.setattr(words, "REMEMBERED_BYTES", 2000)
     for seed in range(4):
