@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkmill.functions.text import ColumnOrName
-from inkmill.llm.arrays import from_lists, mix, offsets_of, owners, ranges, row_sums, sigmoid, to_lists
+from inkmill.llm.arrays import from_binaries, from_lists, mix, offsets_of, owners, ranges, row_sums, sigmoid, to_lists
 from inkmill.llm.batches import over_texts, structs, whole_text
 from inkmill.llm.frames import settle, settle_counting
 from inkmill.llm.string_kernel import KernelMachine, Landmarks, fit_machine
-from inkmill.llm.words import WordMemo, shingle_hashes, spaced_words, utf8_bytes
+from inkmill.llm.words import WordMemo, shingle_hashes, spaced_words
 from inkmill.operators.columns import named, project
 from inkmill.operators.parallel import spread
 
@@ -89,7 +89,7 @@ def _sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     kept[1:] |= pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)
     words, word_counts = words.filter(kept), row_sums(kept, word_counts)
 
-    data, lengths = utf8_bytes(words)
+    data, lengths = from_binaries(words)
     starts = offsets_of(lengths)[:-1]
     opens = np.isin(data[starts - 1], list(b".!?")) | np.isin(data[starts], list(b"\r\n"))
     opens |= ranges(0, word_counts) == 0

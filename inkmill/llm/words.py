@@ -6,19 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from inkmill.llm.arrays import mix, offsets_of, ranges, row_sums
+from inkmill.llm.arrays import from_binaries, mix, offsets_of, ranges, row_sums
 
 SHINGLE_WORDS = 5
 REMEMBERED_BYTES = 32 << 20
 
 
-def utf8_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The strings' bytes as a ragged array, without a copy."""
-    _, offsets, data = (strings := strings.cast(pa.string())).buffers()
-    offsets = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset)
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], np.diff(offsets).astype(np.int64)
-
-
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of the texts, and how many each text has."""
     parts = pc.ascii_split_whitespace(texts.cast(pa.string()))
@@ -29,7 +22,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Like `split_words`, but a word keeps the white space before it, so the words add up to their text again."""
-    data, lengths = utf8_bytes(texts)
+    data, lengths = from_binaries(texts)
     bounds = offsets_of(lengths)
     space = (data == 0x20) | (data - 0x09 <= 0x0D - 0x09)
     cuts = np.flatnonzero(space[1:] & ~space[:-1]) + 1
@@ -48,7 +41,7 @@ def shingle_hashes(texts: pa.Array, width: int = SHINGLE_WORDS) -> tuple[np.ndar
     A text of fewer words, or of none, is a single shingle.
     """
     words, word_counts = split_words(pc.utf8_lower(texts))
-    data, lengths = utf8_bytes(words)
+    data, lengths = from_binaries(words)
     word_hashes = np.add.reduceat(mix(ranges(0, lengths) << 8 | data), offsets_of(lengths)[:-1])
 
     room = offsets_of(np.maximum(word_counts, width))
