@@ -27,26 +27,29 @@ def whole_text(text: ColumnOrName = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def _cuts(texts: pa.Array) -> Iterator[tuple[int, int]]:
+def limit_transfers(spark: SparkSession) -> None:
+    """Limit Arrow's transfers to `TRANSFER_BYTES`, unless the session's owner has chosen a size for them."""
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, TRANSFER_BYTES)
+
+
+def _cuts(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[tuple[int, int]]:
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES
-    parts = round(sizes.sum() / BATCH_BYTES)
+    parts = round(sizes.sum() / batch_bytes)
     return zip(*runs(np.cumsum(sizes) * parts // (sizes.sum() + 1)))
 
 
-def bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about `BATCH_BYTES` of `text`. A longer text stays whole."""
-    return (batch.slice(*cut) for batch in batches for cut in _cuts(batch["text"]))
+def bounded(batches: Iterable[pa.RecordBatch], batch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about `batch_bytes` of `text`. A longer text stays whole."""
+    return (batch.slice(*cut) for batch in batches for cut in _cuts(batch["text"], batch_bytes))
 
 
 def over_texts(text: ColumnOrName, function: Callable[[pa.Array], pa.Array], result: str) -> Column:
     """A column of the SQL type `result` that `function` computes for a batch of texts at a time.
 
     Each task gets its own copy of `function`, which may therefore remember things from batch to batch.
-    Unless the session's owner has chosen a size for Arrow's transfers, they are limited to `TRANSFER_BYTES`.
     """
-    settings = SparkSession.active().conf
-    if settings.get(_TRANSFER_SETTING, None) is None:
-        settings.set(_TRANSFER_SETTING, TRANSFER_BYTES)
+    limit_transfers(SparkSession.active())
     data_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(data_type)
 

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from inkmill.operators.keyed import latest
 from inkmill.operators.materialize import save_measuring
+from inkmill.session import apply_job_settings
 
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The corpus table `<data_dir>/<name>.parquet`."""
+    apply_job_settings(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -24,6 +26,7 @@ def settle_counting(rows: DataFrame, *measures: Column) -> tuple:
 
     Spark frees the step's shuffle files at once, since nothing reads them again.
     """
+    apply_job_settings(rows.sparkSession)
     settings = rows.sparkSession.conf
     before = settings.get(_CLEANUP_SETTING)
     settings.set(_CLEANUP_SETTING, "true")

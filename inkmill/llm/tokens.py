@@ -43,7 +43,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The letter that spells each byte in a byte-level vocabulary: itself if it is visible, else one from U+0100 on."""
     substitutes = itertools.count(0x100)
     return [chr(byte if chr(byte).isprintable() and byte != 0x20 else next(substitutes)) for byte in range(256)]
@@ -51,7 +51,7 @@ def _byte_letters() -> list[str]:
 
 def _seams(pairs: list[list[str]]) -> np.ndarray:
     """For every two bytes: whether a merge joins a symbol that ends in the first to one that starts with the second."""
-    byte_of = {letter: byte for byte, letter in enumerate(_byte_letters())}
+    byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
     is_seam = np.zeros((256, 256), bool)
     is_seam[[byte_of[left[-1]] for left, _ in pairs], [byte_of[right[0]] for _, right in pairs]] = True
     return is_seam
@@ -110,8 +110,8 @@ class BytePairEncoder:
         vocabulary, suffix = model["vocab"], model["end_of_word_suffix"] or ""
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self._merges, self._is_seam = MergeTable(vocabulary, pairs), _seams(pairs)
-        self._inner = np.array([vocabulary[letter] for letter in _byte_letters()], np.int32)
-        self._final = np.array([vocabulary[letter + suffix] for letter in _byte_letters()], np.int32)
+        self._inner = np.array([vocabulary[letter] for letter in byte_letters()], np.int32)
+        self._final = np.array([vocabulary[letter + suffix] for letter in byte_letters()], np.int32)
         self._special = {token["content"]: token["id"] for token in description["added_tokens"]}
         self._pattern = regex.compile(steps["Split"]["pattern"]["Regex"] if "Split" in steps else BYTE_LEVEL_PATTERN)
         self._text_rules = json.dumps(description | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []})
