@@ -14,6 +14,10 @@ JOBS = (
     queries.toxicity_scores,
     queries.personal_data_spans,
     queries.file_licenses,
+    queries.conversation_trie,
+    queries.token_ids,
+    queries.token_round_trip,
+    queries.phrase_collocations,
 )
 
 if __name__ == "__main__":

@@ -1,6 +1,7 @@
 """The corpus operators with their production settings, applied to the tables of a data folder.
 
-The folder holds `documents` (doc_id, text, source), `labels` (doc_id, toxic) and `embeddings` (vec_id, embedding).
+The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id, toxic), `embeddings` (vec_id, embedding)
+and `conversations` (conv_id, turn, role, text).
 """
 
 from pathlib import Path
@@ -9,10 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmill.llm import language_model, mixing, near_duplicates, packing, pii, search, tokens, toxicity
+from inkmill.llm.encoding import decoded, encode_documents
 from inkmill.llm.fingerprints import fingerprint_documents
 from inkmill.llm.frames import fold, read_table, settle
 from inkmill.llm.licenses import scan_licenses
+from inkmill.llm.phrases import collocations
 from inkmill.llm.pii_rules import CERTAIN
+from inkmill.llm.prefix_trie import prefix_trie, with_ending_digests
 from inkmill.operators.columns import project
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
@@ -112,3 +116,27 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_licenses(spark: SparkSession, data_dir: str, table: str = "files") -> DataFrame:
     """Find the licence of each row of a table of doc_id, path and text: its own, or that of the folders above it."""
     return scan_licenses(read_table(spark, data_dir, table))
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every opening that a conversation has, with its members and the bytes that sharing it would save."""
+    return with_ending_digests(prefix_trie(read_table(spark, data_dir, "conversations")))
+
+
+def token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document as token ids, and each passage that several of them share only once."""
+    tokenizer_file = tokens.tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir)
+    return encode_documents(read_table(spark, data_dir, "documents"), tokenizer_file)
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode every document, and give digests of both results, by which another tokenizer can be checked."""
+    text = decoded("ids", tokens.tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir))
+    encoded = token_ids(spark, data_dir, tokenizer_dir)
+    digests = {"ids_sha256": F.sha2("ids", 256), "decoded_sha256": F.sha2(text, 256)}
+    return project(encoded, "doc_id", "n_tokens", **digests, reused_bytes="reused_bytes")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2000 most closely bound phrases of two to four words, among those that occur 30 times."""
+    return collocations(read_table(spark, data_dir, "documents"))

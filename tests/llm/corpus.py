@@ -3,6 +3,10 @@
 import random
 import re
 
+import duckdb
+
+from inkmill.llm import queries
+
 SYLLABLES = "ba be da de fa fe ga ge ka ke la le ma me na ne pa pe va ve za ze é ü ñ".split()
 
 ODD_TEXTS = [
@@ -69,3 +73,12 @@ def with_clashing_columns(rows):
 def ids_of(rows):
     """The `doc_id` of every row in ascending order, with null as -1."""
     return sorted(-1 if row.doc_id is None else row.doc_id for row in rows.select("doc_id").collect())
+
+
+def run_statement(name, data_dir, table):
+    """The rows that DuckDB gives for a query's statement over one table. There must be some."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(str(data_dir / f"{table}.parquet")).create_view(table)
+        rows = connection.sql(queries.statement(name)).fetchall()
+    assert rows
+    return rows

@@ -3,12 +3,11 @@
 import math
 import random
 
-import duckdb
 import pytest
 
 from inkmill.llm import queries
 from inkmill.llm.search import quantized, top_k
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import run_statement, with_clashing_columns
 from tests.support import assert_rows
 
 
@@ -43,8 +42,5 @@ def test_fewer_rows_than_asked_for_are_all_returned(spark):
 
 
 def test_the_query_agrees_with_its_sql(spark, sample_dir):
-    with duckdb.connect() as connection:
-        connection.read_parquet(str(sample_dir / "sf0.01" / "embeddings.parquet")).create_view("embeddings")
-        expected = connection.sql(queries.statement("nearest_vectors")).fetchall()
-    assert expected
+    expected = run_statement("nearest_vectors", sample_dir / "sf0.01", "embeddings")
     assert_rows(queries.nearest_vectors(spark, str(sample_dir / "sf0.01")), expected)
