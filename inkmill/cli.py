@@ -24,7 +24,7 @@ def _reading(annotation: typing.Any) -> dict:
         fields = ", ".join(field.name for field in dataclasses.fields(annotation))
         return {"type": lambda text: annotation(**json.loads(text)), "help": f"a JSON object with any of: {fields}"}
     if typing.get_origin(annotation) is Sequence:
-        return {"nargs": "*", "help": "default: %(default)s"}
+        return {"nargs": "*", "type": typing.get_args(annotation)[0], "help": "default: %(default)s"}
     if isinstance(annotation, types.UnionType):
         return {"type": typing.get_args(annotation)[0]}
     return {"type": annotation, "help": "default: %(default)s"}

@@ -12,6 +12,7 @@ from inkmill.operators.materialize import save
 Names = str | Sequence[str]
 
 BLOCK_ROWS = 1000
+MOST_PUSHED_KEYS = 1000
 
 
 def _names(names: Names) -> list[str]:
@@ -69,6 +70,18 @@ def lookup(rows: DataFrame, by_key: DataFrame, key: Names, how: str = "left") ->
     return joined.selectExpr(*(f"`{name}`" for name in (*rows.columns, *added)))
 
 
+def among(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The rows whose `column` is among the values in the one column of `keys`, which may be read twice.
+
+    Up to `MOST_PUSHED_KEYS` become a filter, by which Parquet skips row groups. More of them are joined.
+    """
+    keys = keys.toDF("_wanted").distinct()
+    few = [key for key, in keys.take(MOST_PUSHED_KEYS + 1)]
+    if len(few) <= MOST_PUSHED_KEYS:
+        return rows.where(F.col(column).isin(few))
+    return lookup(rows.withColumn("_wanted", F.col(column)), keys, "_wanted", "left_semi").drop("_wanted")
+
+
 def join_in_blocks(left: DataFrame, right: DataFrame, key: Names) -> DataFrame:
     """The inner join of two tables in both of which a key may be hot. Each is read twice.
 

@@ -6,17 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkmill.functions.text import ColumnOrName, as_column, or_default
-from inkmill.operators.columns import project
+from inkmill.operators.columns import named, project
 from inkmill.operators.materialize import checkpoint_measuring
 
 
 def in_sequence(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], previous: Sequence[str] = ()
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], previous: Sequence[str] = (), running: str | None = None
 ) -> DataFrame:
     """Add each row's `position` (from 1) in its group, by an `order` that is unique there.
 
     If `previous` names columns, their values in the group's preceding row are added as the struct
-    `previous`, which is null in the first row. Keys must not be null; an empty `key` makes all rows one group.
+    `previous`, which is null in the first row. If `running` names a column of numbers, its sum up to and including
+    the row is added as `running_total`. Keys must not be null; an empty `key` makes all rows one group.
 
     A plain window would sort a whole group in one task. Here the rows are cut into even slices by range,
     windows run inside a slice, and a group that spans slices is told what its earlier slices hold.
@@ -29,27 +30,34 @@ def in_sequence(
     values = F.struct(*(previous or order))
     position = F.row_number().over(inside).cast("bigint")
     before = F.lag(values).over(inside)
+    amount = F.col(running) if running else F.lit(0)
+    total = F.sum(amount).over(inside.rowsBetween(Window.unboundedPreceding, 0))
     if last_slice:
         # At most one group continues into each slice, so the broadcast has fewer rows than there are slices.
-        continuations = F.broadcast(_continuations(sliced, key, order, values))
+        continuations = F.broadcast(_continuations(sliced, key, order, values, amount))
         # Each slice gets a task of its own, where hashing would give some tasks several and others none.
         sliced = sliced.repartitionById(last_slice + 1, "_slice").join(continuations, [*key, "_slice"], "left")
         position = position + or_default("_rows_before", 0)
         before = F.ifnull(before, "_row_before")
-    added = {"position": position, "previous": before} if previous else {"position": position}
-    return project(sliced, *rows.columns, **added)
+        total = total + or_default("_total_before", 0)
+    added = ({"previous": before} if previous else {}) | ({"running_total": total} if running else {})
+    return project(sliced, *rows.columns, position=position, **added)
 
 
-def _continuations(sliced: DataFrame, key: Sequence[str], order: Sequence[str], values: Column) -> DataFrame:
-    """For each group and slice but the group's first: its rows in earlier slices, and the last one's `values`."""
+def _continuations(
+    sliced: DataFrame, key: Sequence[str], order: Sequence[str], values: Column, amount: Column
+) -> DataFrame:
+    """For each group and slice but the group's first: its earlier rows, their `amount`, and the last one's `values`."""
     across = Window.partitionBy(*key).orderBy("_slice")
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     return (
         sliced.groupBy(*key, "_slice")
-        .agg(F.count("*").alias("_rows"), F.max_by(values, F.struct(*order)).alias("_last"))
+        .agg(*named(_rows=F.count("*"), _total=F.sum(amount), _last=F.max_by(values, F.struct(*order))))
         .select(
             *key,
             "_slice",
-            F.sum("_rows").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_rows_before"),
+            F.sum("_rows").over(earlier).alias("_rows_before"),
+            F.sum("_total").over(earlier).alias("_total_before"),
             F.lag("_last").over(across).alias("_row_before"),
         )
         .where("_rows_before IS NOT NULL")

@@ -1,6 +1,9 @@
 """Small file operations on whatever file system a path names (local, HDFS or an object store)."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterable
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -26,6 +29,34 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, and absolute."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def sizes(spark: SparkSession, path: str, only: Iterable[str] | None = None) -> dict[str, int]:
+    """The bytes of each file at any depth under `path`, or `only` of some. Files are named as by `_metadata.file_path`.
+
+    Unlike a scan, which has no row for it, this also finds an empty file.
+    """
+    system, location = _locate(spark, path)
+    found = {}
+    for root in system.globStatus(location) or []:
+        listing = system.listFiles(root.getPath(), True)
+        while listing.hasNext():
+            status = listing.next()
+            found[status.getPath().toUri().toString().replace(":///", ":/", 1)] = status.getLen()
+    names = found if only is None else (name.replace(":///", ":/", 1) for name in only)
+    return {name: found[name] for name in names}
+
+
+def as_rows(spark: SparkSession, listed: dict[str, int]) -> DataFrame:
+    """Files with their `sizes`, as a table of `file` and `bytes`."""
+    columns = {"file": pa.array(list(listed), pa.string()), "bytes": pa.array(list(listed.values()), pa.int64())}
+    return spark.createDataFrame(pa.table(columns))
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in ascending order."""
     system, location = _locate(spark, pattern)

@@ -80,3 +80,17 @@ def stopping_before(table_name):
 
 # Settings under which a few rows are spread over tasks and joined as many rows would be.
 AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def scanned_rows(frame):
+    """How many rows the Parquet readers handed on, before any filter of Spark's, when the DataFrame was collected."""
+
+    def below(plan):
+        if plan.nodeName().startswith("Scan parquet"):
+            return plan.metrics().apply("numOutputRows").value()
+        if plan.nodeName() == "AdaptiveSparkPlan" or "QueryStage" in plan.nodeName():
+            return below(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan.plan())
+        return sum(below(plan.children().apply(child)) for child in range(plan.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
