@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from inkmill.functions.lists import first_entry, using
-from inkmill.functions.text import ColumnOrName
+from inkmill.functions.text import ColumnOrName, as_column
 
 # No text can know this in advance, and so pass itself off as having ended.
 _END_MARKER = uuid.uuid4().hex
@@ -20,10 +20,20 @@ def read_json(text: ColumnOrName, schema: StructType) -> Column:
     alone; `from_json` would lose the whole list around it. Numbers read as their decimal text. Repeated
     keys are well-formed only under `spark.sql.variant.allowDuplicateKeys`, one of the `JOB_SETTINGS`.
     """
+    return using(whole_value(text, _outline(schema)), lambda value: _fill(value, schema))
+
+
+def whole_object(text: ColumnOrName) -> Column:
+    """The JSON object in `text` as VARIANT, or null if the text is anything but one well-formed object."""
+    return F.when(as_column(text).rlike(r"^\s*+\{"), whole_value(text))
+
+
+def whole_value(text: ColumnOrName, kind: str = "variant") -> Column:
+    """The JSON value in `text` as the SQL type `kind`, or null if the text is anything but one well-formed value."""
     # The parser stops after the first value. Reaching the marker proves that nothing else followed it.
     marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
     whole = first_entry(F.array(marked), lambda value: F.try_variant_get(value, "$[1]", "string") == _END_MARKER)
-    return using(F.try_variant_get(whole, "$[0]", _outline(schema)), lambda value: _fill(value, schema))
+    return F.try_variant_get(whole, "$[0]", kind)
 
 
 def scalar_text(value: Column) -> Column:

@@ -43,6 +43,23 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def tally(entries: Column) -> Column:
+    """Each distinct `entry` of a list with its `count`, ascending. Sorting keeps long lists cheap."""
+
+    def of_sorted(listed: Column) -> Column:
+        def counted(ends: Column) -> Column:
+            def run(end: Column, at: Column) -> Column:
+                count = end - or_default(F.get(ends, at - 1), -1)
+                return F.struct(F.get(listed, end).alias("entry"), count.alias("count"))
+
+            return F.transform(ends, run)
+
+        last_places = F.transform(listed, lambda entry, at: F.when(~entry.eqNullSafe(F.get(listed, at + 1)), at))
+        return using(F.array_compact(last_places), counted)
+
+    return using(F.sort_array(entries), of_sorted)
+
+
 def distinct_by(entries: ColumnOrName, field: str, keep_last: bool = False) -> Column:
     """One entry per non-null value of `field`, in order of first appearance.
 
