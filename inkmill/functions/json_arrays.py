@@ -1,37 +1,34 @@
-"""Cutting a JSON array of any size into its elements, while its text streams by."""
+"""Cutting a JSON array into its elements block by block, where no block has seen the ones before it.
+
+All that a block must be told is whether it starts inside a string, and at what depth. A block may end anywhere but
+inside an escape.
+"""
 
-import json
 import re
-from collections.abc import Iterable, Iterator
-
-_NEXT_SIGN = re.compile(r"[^ \t\r\n]")
-
-# By what came last: the punctuation that may follow. An element may follow '[' and ','.
-_MAY_FOLLOW = {"": "[", "[": "]", ",": "", "element": ",]", "]": ""}
-
-
-def array_elements(chunks: Iterable[str]) -> Iterator[str | None]:
-    """The text of each element, and a final None unless the chunks add up to one well-formed array.
-
-    A chunk may end anywhere but inside a number, a keyword or an escape.
-    """
-    decode, last, text, at = json.JSONDecoder().raw_decode, "", "", 0
-    for chunk in chunks:
-        text, at = text[at:] + chunk, 0
-        while sign := _NEXT_SIGN.search(text, at):
-            if sign[0] in _MAY_FOLLOW[last]:
-                last, at = sign[0], sign.end()
-                continue
-            try:
-                if last not in ("[", ","):
-                    raise ValueError("An element is out of place")
-                _, at = decode(text, sign.start())
-            except (ValueError, RecursionError) as error:
-                if getattr(error, "pos", 0) == len(text) or str(error).startswith("Unterminated string"):
-                    break
-                yield None
-                return
-            last = "element"
-            yield text[sign.start() : at]
-    if last != "]":
-        yield None
+
+import numpy as np
+
+_ESCAPE = re.compile(rb"\\.", re.DOTALL)
+
+
+def _signs(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per byte: itself unless it is escaped, whether an odd number of quotes ends there, and its change of depth."""
+    signs = np.frombuffer(_ESCAPE.sub(b"  ", block), np.uint8)
+    change = np.isin(signs, list(b"[{")).astype(np.int8) - np.isin(signs, list(b"]}"))
+    return signs, np.logical_xor.accumulate(signs == ord('"')), change
+
+
+def summary(block: bytes) -> tuple[int, int, int]:
+    """A block's number of quotes, and how it changes the depth if it starts outside a string, and if inside one."""
+    signs, is_odd, change = _signs(block)
+    return int((signs == ord('"')).sum()), int(change[~is_odd].sum()), int(change[is_odd].sum())
+
+
+def pieces(block: bytes, in_string: bool, depth: int) -> list[bytes]:
+    """The block, cut before each of the outer array's own signs: its brackets and its commas."""
+    signs, is_odd, change = _signs(block)
+    counts = is_odd == in_string
+    depths = depth + np.cumsum(change * counts) - change
+    is_own = (signs == ord("[")) & (depths == 0) | np.isin(signs, list(b",]")) & (depths == 1)
+    cuts = [0, *np.flatnonzero(counts & is_own), len(block)]
+    return [block[start:end] for start, end in zip(cuts, cuts[1:])]

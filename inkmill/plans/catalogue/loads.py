@@ -12,12 +12,11 @@ from inkmill.functions.text import or_default
 from inkmill.functions.values import iso_text, read_time, utc
 from inkmill.jobs import job
 from inkmill.operators.columns import named, project
-from inkmill.operators.keyed import lookup
-from inkmill.operators.materialize import checkpoint
 from inkmill.operators.ordering import batch_number, in_sequence
 from inkmill.operators.parallel import run_together
 from inkmill.sources.collections import read
 from inkmill.sources.json_dumps import read_dump, write_dump
+from inkmill.sources.json_lines import WHOLE, verbatim
 from inkmill.sources.schemas import MANGA
 from inkmill.sources.store import Store
 
@@ -113,16 +112,16 @@ def _summary(added: DataFrame) -> DataFrame:
 def import_dumps(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add the works in a folder of JSON array files to the stored `manga_docs`, and summarise each.
 
-    Files that aren't an array are refused whole and listed in `refused_dumps`. A document's new key is made
-    of its file's time and name and its place there: keys grow with time, and importing twice adds nothing.
+    Files that aren't an array, empty ones too, are refused whole and listed in `refused_dumps`. A document is kept
+    whole, with its undeclared fields. Its new key is made of its file's time and name and its place there: keys grow
+    with time, and importing twice adds nothing.
     """
     store = Store(spark, store_dir)
-    dumps = checkpoint(read_dump(spark, data_dir))
-    malformed = dumps.where("element IS NULL").select("file")
-    elements = lookup(dumps, malformed, "file", "left_anti").hint("rebalance")
+    elements, malformed = read_dump(spark, data_dir)
     key = F.format_string("%08x%s%08x", "second", F.md5("file"), "position")
-    parsed = project(elements, _id=key, document=F.from_json("element", MANGA))
-    documents = parsed.select("_id", *(f"document.{name}" for name in MANGA.names if name != "_id"))
+    whole = {"_document": F.try_parse_json("element"), "_verbatim": verbatim(F.col("element")), "_file": "file"}
+    parsed = project(elements, _id=key, document=F.from_json("element", MANGA), **whole)
+    documents = parsed.select("_id", *(f"document.{name}" for name in MANGA.names if name != "_id"), *WHOLE)
     imported, refused = run_together(
         spark,
         lambda: store.table("manga_docs", "_id").insert_absent(documents),
@@ -139,7 +138,7 @@ def export_dumps(
     """Dump a collection into JSON array files under `dumps/`, without its keys, and list the files as read back."""
     dump = partial(write_dump, read(spark, data_dir, collection), documents_per_file=per_file)
     folder = Store(spark, store_dir).publish(f"dumps/{collection}", dump)
-    return read_dump(spark, folder).groupBy("file").agg(F.count("element").alias("documents"))
+    return read_dump(spark, folder)[0].groupBy("file").agg(F.count("element").alias("documents"))
 
 
 @job
@@ -148,9 +147,10 @@ def catalogue_copy(
 ) -> DataFrame:
     """Add the work documents of another catalogue to the stored `manga_docs` under new keys, and summarise each.
 
-    A new key is the old one followed by `origin`: catalogues don't collide, and copying twice adds nothing.
+    A new key is the old one followed by `origin`: catalogues don't collide, and copying twice adds nothing. Fields
+    that the schema doesn't declare are copied too, as part of the whole `_document`.
     """
-    documents = read(spark, data_dir, "manga_docs").withColumn("_id", F.concat("_id", F.lit(f"-{origin}")))
+    documents = read(spark, data_dir, "manga_docs", whole=True).withColumn("_id", F.concat("_id", F.lit(f"-{origin}")))
     return _summary(Store(spark, store_dir).table("manga_docs", "_id").insert_absent(documents))
 
 

@@ -11,7 +11,7 @@ from inkmill.operators.columns import named, project
 from inkmill.operators.keyed import row_counts, union_all
 from inkmill.operators.parallel import run_together
 from inkmill.plans.documents import REQUIREMENTS, is_rejected, is_valid, rejection_reason
-from inkmill.sources.collections import read
+from inkmill.sources.collections import read, unreadable_lines
 from inkmill.sources.store import Store
 
 
@@ -33,19 +33,31 @@ def rejects(documents: DataFrame, collection: str) -> DataFrame:
     )
 
 
+def _line_rejects(lines: DataFrame, collection: str) -> DataFrame:
+    """Unreadable lines as rejects. Having no key, such a line is known by its file and its digest."""
+    doc_id = F.concat_ws("#", "file", F.md5("raw_line"))
+    return project(lines, collection=F.lit(collection), doc_id=doc_id, reason="reason", document="raw_line")
+
+
 def quarantine(store: Store, data_dir: str, collections: Iterable[str], table: str) -> DataFrame:
     """Replace `table` by the rejects of the collections, and report their counts under the same name."""
     documents = {name: read(store.spark, data_dir, name) for name in collections}
+    lines = {name: unreadable_lines(store.spark, data_dir, name) for name in documents}
     by_collection = (F.count_if(F.col("collection") == name).alias(name) for name in documents)
-    rejected = union_all(rejects(documents[name], name) for name in documents)
+    of_lines = (_line_rejects(broken, name) for name, broken in lines.items() if broken is not None)
+    rejected = union_all([*(rejects(documents[name], name) for name in documents), *of_lines])
     writing = partial(store.table(table).replace, rejected.observe(counts := Observation(), *by_collection))
-    stored, totals = run_together(store.spark, writing, row_counts(store.spark, documents).collect)
+    valid = row_counts(store.spark, {name: rows.where(is_valid(name)) for name, rows in documents.items()})
+    stored, totals = run_together(store.spark, writing, valid.collect)
     missed = counts.get
-    store.report(table, {name: {"read": n, "valid": n - missed[name], "rejected": missed[name]} for name, n in totals})
+    store.report(table, {name: {"read": n + missed[name], "valid": n, "rejected": missed[name]} for name, n in totals})
     return stored
 
 
 @job
 def rejected_documents(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Put the documents that lack an id, a work or figures in the `quarantine` table, and list the reasons."""
+    """Put the documents that lack an id, a work or figures in the `quarantine` table, and list the reasons.
+
+    Where a collection is JSON lines, its broken lines are there too, each with its text and its file.
+    """
     return quarantine(Store(spark, store_dir), data_dir, REQUIREMENTS, "quarantine").drop("document")

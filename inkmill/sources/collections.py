@@ -4,26 +4,30 @@ A data folder holds each of them as `<name>.parquet` or as JSON lines in `<name>
 file or a folder of files. A store serves as a data folder for the documents that jobs have added. `data_dir` may list
 several folders with commas, which are read as one: with `<store>,<raw>`, jobs see the additions beside the raw rows.
 Where folders share a key, raw files win over a store, and otherwise the earlier folder does.
+
+A line that isn't one JSON object with a key is no document. `unreadable_lines` has those, for the quarantine.
 """
 
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inkmill.operators.columns import literal_rows
+from inkmill.operators.keyed import union_all
 from inkmill.session import apply_job_settings
-from inkmill.sources import files
+from inkmill.sources import files, json_lines
 from inkmill.sources.schemas import SCHEMAS
 from inkmill.sources.store import Store
 
-_FORMATS = {"parquet": "parquet", "jsonl": "json"}
+_SUFFIXES = ("parquet", "jsonl")
 
 # By default a stream ignores a file that is moved into place over a week after it was written.
 _ANY_AGE = "36500d"
 
 
 def _suffix(spark: SparkSession, folder: str, name: str) -> str | None:
-    return next((suffix for suffix in _FORMATS if files.exists(spark, f"{folder}/{name}.{suffix}")), None)
+    return next((suffix for suffix in _SUFFIXES if files.exists(spark, f"{folder}/{name}.{suffix}")), None)
 
 
 def _filled_up(rows: DataFrame, further: DataFrame) -> DataFrame:
@@ -32,15 +36,42 @@ def _filled_up(rows: DataFrame, further: DataFrame) -> DataFrame:
     return rows.unionByName(further.join(rows.select(key), key, "left_anti"), allowMissingColumns=True)
 
 
-def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The collection or log `name`. Raises FileNotFoundError if no folder holds it."""
+def _folders(data_dir: str) -> list[str]:
+    return list(dict.fromkeys(str(data_dir).split(",")))
+
+
+def _parsed(lines: DataFrame, name: str) -> DataFrame:
+    return json_lines.parse_lines(json_lines.with_file(lines), SCHEMAS[name], SCHEMAS[name].names[0])
+
+
+def _raw(spark: SparkSession, path: str, name: str, whole: bool) -> DataFrame:
+    schema = SCHEMAS[name]
+    if path.endswith(".jsonl"):
+        return json_lines.documents(_parsed(spark.read.text(path), name), schema)
+    if whole and (found := spark.read.parquet(path, mergeSchema=True)).schema.simpleString() != schema.simpleString():
+        lines = json_lines.with_file(found).select(F.to_json(F.struct(found["*"])).alias("value"), "_file")
+        return json_lines.documents(json_lines.parse_lines(lines, schema), schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def read(spark: SparkSession, data_dir: str, name: str, whole: bool = False) -> DataFrame:
+    """The collection or log `name`. Raises FileNotFoundError if no folder holds it.
+
+    With `whole`, the columns of `json_lines.WHOLE` follow. They are null where the declared ones hold everything.
+    """
     apply_job_settings(spark)
     raw, stored = [], []
-    for folder in dict.fromkeys(str(data_dir).split(",")):
+
+    def declared(rows: DataFrame) -> DataFrame:
+        kept = json_lines.WHOLE if whole else {}
+        absent = {column: F.lit(None).cast(kind) for column, kind in kept.items() if column not in rows.columns}
+        return (rows.withColumns(absent) if absent else rows).select(*SCHEMAS[name].names, *kept)
+
+    for folder in _folders(data_dir):
         if suffix := _suffix(spark, folder, name):
-            raw.append(spark.read.load(f"{folder}/{name}.{suffix}", _FORMATS[suffix], SCHEMAS[name]))
+            raw.append(declared(_raw(spark, f"{folder}/{name}.{suffix}", name, whole)))
         elif (table := Store(spark, folder).table(name)).exists():
-            stored.append(table.read().select(*SCHEMAS[name].names))
+            stored.append(declared(table.read()))
     if not raw + stored:
         raise FileNotFoundError(f"{data_dir} holds no collection {name}")
     return functools.reduce(_filled_up, raw + stored)
@@ -54,17 +85,32 @@ def read_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return literal_rows(spark, [], SCHEMAS[name].toDDL())
 
 
+def unreadable_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """The `file`, `reason` and `raw_line` of each line that is no document and isn't blank; None without JSON lines."""
+    folders = [folder for folder in _folders(data_dir) if _suffix(spark, folder, name) == "jsonl"]
+    parsed = [_parsed(spark.read.text(f"{folder}/{name}.jsonl"), name) for folder in folders]
+    return union_all(map(json_lines.broken_lines, parsed)).where("reason != 'blank'") if parsed else None
+
+
+def stored_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """How much room the collection or log `name` takes in all folders."""
+    paths = (f"{folder}/{name}{ending}" for folder in _folders(data_dir) for ending in ("", ".parquet", ".jsonl"))
+    return sum(files.size(spark, path) for path in paths if files.exists(spark, path))
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """The files of the collection or log `name` as a stream, oldest first."""
     apply_job_settings(spark)
-    for folder in str(data_dir).split(","):
+    for folder in _folders(data_dir):
         if suffix := _suffix(spark, folder, name):
             path = f"{folder}/{name}.{suffix}"
             if not files.is_folder(spark, path):
                 # The file source takes no single file, but it does take a glob that matches one.
                 path = f"{folder}/{name}.{{{suffix}}}"
             reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
-            return reader.load(path, _FORMATS[suffix], SCHEMAS[name])
+            if suffix == "parquet":
+                return reader.load(path, "parquet", SCHEMAS[name])
+            return json_lines.documents(_parsed(reader.text(path), name), SCHEMAS[name]).drop(*json_lines.WHOLE)
     raise FileNotFoundError(f"{data_dir} holds no files of {name}")
 
 

@@ -6,12 +6,24 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkmill.functions import json_arrays
+from inkmill.functions.json_text import whole_value
+from inkmill.functions.text import or_default
+from inkmill.operators.columns import project
+from inkmill.operators.materialize import save
+from inkmill.session import apply_job_settings
+from inkmill.sources import files
 
-_ROWS_AT_ONCE = 2000
+# Spark splits a file between tasks at its opening braces. A block is so many of the fragments between them.
+FRAGMENTS_PER_BLOCK = 1000
+
+_BLOCK = ["file", "split", "block"]
+_PLACE = "file string, second bigint, split bigint, block bigint"
+_BLANK = r"^[ \t\r\n]*+\z"
+_COMPRESSED = r"\.(?:gz|bz2|deflate|lz4|snappy|zst)$"
 
 
 def write_dump(documents: DataFrame, folder: str, documents_per_file: int = 5000, min_files: int = 1) -> None:
@@ -32,31 +44,76 @@ def write_dump(documents: DataFrame, folder: str, documents_per_file: int = 5000
     )
 
 
-def read_dump(spark: SparkSession, folder: str) -> DataFrame:
-    """The JSON text of each `element` of the files' arrays, with its `file`, that file's `second` and its `position`.
+def _blocks(fragments: DataFrame) -> DataFrame:
+    """The files' `text` in blocks, each with its `_PLACE` and its `json_arrays.summary`."""
+    summary, size = json_arrays.summary, FRAGMENTS_PER_BLOCK
+    names = ["file", "second", "split", "block", "text", "quotes", "if_outside", "if_inside"]
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for (file, second, split), of_split in itertools.groupby(rows, lambda row: row[:3]):
+            texts = (b"{" * (split > 0 or number > 0) + row[3] for number, row in enumerate(of_split))
+            for block, text in enumerate(map(b"".join, itertools.batched(texts, size))):
+                yield pa.record_batch([[value] for value in (file, second, split, block, text, *summary(text))], names)
+
+    place = "_metadata.file_path", "unix_seconds(_metadata.file_modification_time)", "_metadata.file_block_start"
+    result = f"{_PLACE}, text binary, quotes bigint, if_outside bigint, if_inside bigint"
+    return fragments.selectExpr(*place, "binary(value)").toDF(*names[:3], "text").mapInArrow(gather, result)
+
+
+def _pieces(blocks: DataFrame) -> DataFrame:
+    """Each file's `text` from one of its array's own signs to the next, by `position`; 0 is what precedes the first."""
+    pieces = json_arrays.pieces
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = map(pieces, *(batch[name].to_pylist() for name in ("text", "in_string", "depth")))
+            yield batch.select(range(4)).append_column("pieces", pa.array(found, pa.list_(pa.binary())))
+
+    # Only a few numbers per block pass through the windows, which take a file at a time.
+    earlier = Window.partitionBy("file").orderBy("split", "block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.drop("text").withColumn("in_string", or_default(F.sum("quotes").over(earlier), 0) % 2 == 1)
+    depth = or_default(F.sum(F.expr("IF(in_string, if_inside, if_outside)")).over(earlier), 0)
+    told = blocks.join(project(starts, *_BLOCK, "in_string", depth=depth), _BLOCK)
+    told = told.select("file", "second", "split", "block", "text", "in_string", "depth")
+    in_pieces = save(told.mapInArrow(cut, f"{_PLACE}, pieces array<binary>").withColumn("signs", F.size("pieces") - 1))
 
-    If a non-empty file turns out not to be one well-formed array, its last row has a null element. Files are read
-    in fragments and cut as those stream by, so a task holds no more than an element of one, however large it is.
+    offsets = project(in_pieces, *_BLOCK, before=or_default(F.sum("signs").over(earlier), 0))
+    listed = in_pieces.join(offsets, _BLOCK).select("*", F.posexplode("pieces").alias("at", "text"))
+    listed = listed.withColumn("position", F.col("before") + F.col("at"))
+    glued = F.concat_ws("", F.sort_array(F.collect_list(F.struct("split", "block", "text")))["text"].cast("array<string>"))
+    at_edges = listed.where("at IN (0, signs)").groupBy("file", "second", "position").agg(glued.alias("text"))
+    return at_edges.union(listed.where("at NOT IN (0, signs)").selectExpr("file", "second", "position", "string(text)"))
+
+
+def read_dump(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The elements of the files that are one well-formed array each, and the name of every other `file`.
+
+    An `element` is JSON text, with its `file`, that file's `second` and its `position`. A file of any size is cut by
+    many tasks: blocks are summarised, told from the summaries where they stand, and then cut each by itself.
     """
-    fragments = spark.read.text(folder, lineSep="{", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file",
-        "unix_seconds(_metadata.file_modification_time) AS second",
-        "make_valid_utf8(value) AS text",
-        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
-    )
+    apply_job_settings(spark)
     # Tasks carry the cutting with them, so executors don't need the package installed.
     cloudpickle.register_pickle_by_value(json_arrays)
-    array_elements = json_arrays.array_elements
+    fragments = spark.read.text(folder, lineSep="{", recursiveFileLookup=True)
+    position, sign, element = F.col("position"), F.col("sign"), F.col("element")
+    signed = _pieces(save(_blocks(fragments))).selectExpr(
+        "file", "second", "position", "octet_length(text) AS length", "IF(position > 0, left(text, 1), '') AS sign",
+        "substr(make_valid_utf8(text), IF(position > 0, 2, 1)) AS element",
+    )
+    is_element = F.when(position == 1, sign == "[").otherwise(sign == ",") & whole_value(element).isNotNull()
+    judged = save(signed.withColumns({"is_element": is_element, "is_blank": element.rlike(_BLANK)}))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for (file, second), of_file in itertools.groupby(rows, lambda row: row[:2]):
-            texts = ("{" * (number > 0) + text for number, (_, _, text) in enumerate(of_file))
-            elements = array_elements(map("".join, itertools.batched(texts, _ROWS_AT_ONCE)))
-            for some in itertools.batched(enumerate(elements, 1), _ROWS_AT_ONCE):
-                positions, found = zip(*some)
-                columns = [[file] * len(some), [second] * len(some), positions, pa.array(found, pa.string())]
-                yield pa.record_batch(columns, ["file", "second", "position", "element"])
-
-    in_order = fragments.repartition("file").sortWithinPartitions("file", "place").drop("place")
-    return in_order.mapInArrow(cut, "file string, second bigint, position bigint, element string")
+    # A file is nothing, then elements or an empty opening, then its closing bracket and nothing.
+    verdicts = judged.groupBy("file").agg(
+        F.sum("length").alias("length"),
+        F.expr("""bool_or(position = 0 AND is_blank) AND max(IF(sign = ']' AND is_blank, position, -1)) = max(position)
+            AND (count_if(is_element) = count(*) - 2 OR count(*) = 3 AND bool_or(sign = '[' AND is_blank))
+            AS is_array"""),
+    )
+    # The reader drops a byte order mark, and a brace at the very end. Only the file's size shows that brace.
+    ends_in_brace = (F.col("bytes") - F.col("length")).isin(1, 4) & ~F.col("file").rlike(_COMPRESSED)
+    listed = files.as_rows(spark, files.sizes(spark, folder, fragments.inputFiles())).join(verdicts, "file", "left")
+    refused = save(listed.where(F.expr("is_array IS NOT TRUE") | ends_in_brace).select("file"))
+    elements = judged.where("is_element").select("file", "second", "position", "element")
+    return elements.join(refused, "file", "left_anti"), refused

@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from inkmill.functions.json_arrays import array_elements
 from inkmill.plans.catalogue.chapters import chapter_page_images, volume_chapter_index
 from inkmill.plans.catalogue.details import chapter_details, creator_details, work_details
 from inkmill.plans.catalogue.library import TABLE_KEYS, library_chapters, library_load
@@ -28,7 +27,9 @@ from inkmill.plans.catalogue.search import (
     creator_search,
 )
 from inkmill.plans.maintenance import stored_table
+from inkmill.sources import json_dumps
 from inkmill.sources.collections import read
+from inkmill.sources.json_lines import WHOLE
 from inkmill.sources.store import Store
 from tests.datasets import add_file, write_collections
 from tests.odd_rows import WORKS
@@ -57,31 +58,28 @@ def test_dumps_round_trip_whole_documents_once_and_refuse_other_files(spark, dat
     assert sum(file.documents for file in written) == len(WORKS) + 1
     dumps = Path(store_dir, "dumps/manga_docs/00000001-replace")
     assert sum(isinstance(json.loads(file.read_text()), list) for file in dumps.glob("part-*")) > 1
-    # Files made up to be refused: an object, and an array that was cut off.
+    # Files made up to be refused: an object, an array that was cut off, and one without a byte.
+    (dumps / "no bytes.json").touch()
     (dumps / "object.json").write_text('{"id": "stray"}')
     (dumps / "cut.json").write_text('[{"id": "whole"}, {"id": ')
 
     assert import_dumps(spark, str(dumps), store_dir).select("doc_id").distinct().count() == len(WORKS) + 1
     assert import_dumps(spark, str(dumps), store_dir).isEmpty()
-    assert_rows(Store(spark, store_dir).table("manga_docs").read().drop("_id"), original.drop("_id").collect())
-    assert report(store_dir, "import_dumps") == {"refused_files": 2}
-
-
-@pytest.mark.parametrize(
-    "text",
-    [
-        " [ ] ", '[{"a": "{x", "b": [{}, {"c": "\\"{"}]} , 1,"{",null]\n',
-        "[{},]", "[{} {}]", "[{}] x", "[,{}]", "{}", '[{"a":{',
-    ],
-)
-def test_an_array_is_cut_as_it_streams_by_just_if_it_is_well_formed(text):
-    first, *later = text.split("{")
-    elements = list(array_elements([first, *("{" + fragment for fragment in later)]))
-    try:
-        expected = json.loads(text)
-    except ValueError:
-        expected = None
-    assert list(map(json.loads, elements)) == expected if isinstance(expected, list) else elements[-1] is None
+    stored = Store(spark, store_dir).table("manga_docs").read()
+    assert_rows(stored.drop("_id", *WHOLE), original.drop("_id").collect())
+    assert report(store_dir, "import_dumps") == {"refused_files": 3}
+
+
+def test_an_array_is_cut_block_by_block_just_if_it_is_well_formed(spark, tmp_path, monkeypatch):
+    arrays = [" [ ] ", "[1]", '[{"a": "{x,]", "b": [{}, {"c": "\\"{", "d": "\\\\"}]} , 1,"{",null, [[{}], {}]]\n']
+    others = ["[{},]", "[{} {}]", "[{}] x", "[,{}]", "{}", '[{"a":{', "[{}]{", "[{}][]", "x[]", "[{}}", "[,]", "]", " ", "{"]
+    for number, text in enumerate(arrays + others):
+        (tmp_path / f"{number:02d}").write_text(text)
+    monkeypatch.setattr(json_dumps, "FRAGMENTS_PER_BLOCK", 1)
+    elements, refused = json_dumps.read_dump(spark, str(tmp_path))
+    found = [(int(row.file[-2:]), row.position, json.loads(row.element)) for row in sorted(elements.collect())]
+    assert found == [(at, *element) for at, text in enumerate(arrays) for element in enumerate(json.loads(text), 1)]
+    assert sorted((arrays + others)[int(row.file[-2:])] for row in refused.collect()) == sorted(others)
 
 
 def test_a_dump_that_many_tasks_read_keeps_its_order(spark, tmp_path):
