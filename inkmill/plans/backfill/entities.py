@@ -40,6 +40,7 @@ PHASES = {
     "groups": EntityPhase("group_docs", "group", ("scanlation_group",), "name"),
 }
 OUTCOMES = ("processed", "skipped", "error")
+RESPONSE_FIELDS = ("result", "response", "data")
 
 _KEY = ["phase", "entity_id"]
 _LABELS = record(data=record(attributes=record(name=TEXT, fileName=TEXT)))
@@ -98,7 +99,7 @@ def entity_outcomes(mentioned: DataFrame, responses: DataFrame) -> DataFrame:
 def entity_documents(processed: DataFrame, collection: str) -> DataFrame:
     """The responses of processed entities as documents of `collection`, keyed by entity id."""
     schema = SCHEMAS[collection]
-    parsed = processed.withColumn("json", read_json("response.body", fields_of(schema, "result", "response", "data")))
+    parsed = processed.withColumn("json", read_json("response.body", fields_of(schema, *RESPONSE_FIELDS)))
     return project(parsed, "json.*", _id="entity_id", fetched_at=iso_text("response.fetched_at")).to(schema)
 
 

@@ -1,6 +1,6 @@
 """The video cards on stored search pages, and which of them count as sightings of a video."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmill.functions.language import read_view_count, title_language
@@ -21,13 +21,17 @@ OUTCOMES = ("parsed", "failed", "captcha", "unparsable")
 CAPTCHA_PHRASES = ("Our systems have detected unusual traffic", "verify you are human")
 
 
+def refusal() -> Column:
+    """'failed' or 'captcha' for a search whose page has no results to read, else null."""
+    is_captcha = contains_any(F.col("html"), CAPTCHA_PHRASES)
+    return F.when(~F.col("http_code").eqNullSafe(200), "failed").when(is_captcha, "captcha")
+
+
 def search_results(video_searches: DataFrame) -> DataFrame:
     """Each search with its `outcome` and, in place of the page, the `cards` that have a video id."""
-    html = F.col("html")
-    refusal = F.when(~F.col("http_code").eqNullSafe(200), "failed").when(contains_any(html, CAPTCHA_PHRASES), "captcha")
-    pages = spread(video_searches).withColumn("refusal", refusal)
+    pages = spread(video_searches).withColumn("refusal", refusal())
     return project(
-        pages.withColumn("cards", result_cards(F.when(F.isnull("refusal"), html))),
+        pages.withColumn("cards", result_cards(F.when(F.isnull("refusal"), F.col("html")))),
         *SEARCH_ORDER,
         "manga_id",
         "query",
