@@ -100,7 +100,7 @@ def related_measures(bridge_manga_related: DataFrame) -> DataFrame:
     return targets.join(_word_lists(edges, "related_types"), "manga_id", "left")
 
 
-def describe_works(dim_manga: DataFrame, measures: DataFrame) -> DataFrame:
+def describe_works(dim_manga: DataFrame, measures: DataFrame, evenly_bucketed: bool = False) -> DataFrame:
     """Each work document beside the `measures` of its work. Numbers without data are 0."""
     works = project(
         dim_manga,
@@ -108,14 +108,18 @@ def describe_works(dim_manga: DataFrame, measures: DataFrame) -> DataFrame:
         manga_created_at="created_at",
         manga_updated_at="updated_at",
     )
-    return lookup(works, measures, "manga_id").fillna(0, measures.columns)
+    described = works.join(measures, "manga_id", "left") if evenly_bucketed else lookup(works, measures, "manga_id")
+    return described.select(*works.columns, *measures.columns[1:]).fillna(0, measures.columns)
 
 
-def build_mart(tables: Mapping[str, DataFrame], only_related_works: bool = False) -> DataFrame:
+def build_mart(
+    tables: Mapping[str, DataFrame], only_related_works: bool = False, evenly_bucketed: bool = False
+) -> DataFrame:
     """The mart from the `MART_INPUTS`. Related entries include people and covers unless told otherwise.
 
     The measures have one row per work and are already partitioned by it, so they are joined to each other first.
-    The documents, of which one work may have very many, take part in a single join.
+    The documents, of which one work may have very many, take part in a single join. That has a shuffle, in which a hot
+    work can be split, unless they are known to be `evenly_bucketed` by work.
     """
     related = tables["bridge_manga_related"].where("entity_type = 'manga'" if only_related_works else "true")
     measures = (
@@ -127,7 +131,7 @@ def build_mart(tables: Mapping[str, DataFrame], only_related_works: bool = False
         .join(tag_measures(tables["bridge_manga_tag"], tables["dim_tag"]), "manga_id", "left")
         .join(related_measures(related), "manga_id", "left")
     )
-    return describe_works(tables["dim_manga"], measures)
+    return describe_works(tables["dim_manga"], measures, evenly_bucketed)
 
 
 def _rebuild(store: Store, data_dir: str, name: str) -> DataFrame:
