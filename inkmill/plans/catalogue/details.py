@@ -3,6 +3,9 @@
 Every job covers all records unless `ids` names some; an unknown id gives no row. `include` names the types of link to
 follow. With `whole`, a job returns each record's `id`, `attributes` and `relationships`, and as `linked` its links with
 all attributes of their targets, in place of the flat summary.
+
+With `ids`, the scans are filtered by them and by the ids that they link to. On a `lookup_copy` they then read only
+a few row groups.
 """
 
 from collections.abc import Sequence
@@ -17,7 +20,8 @@ from inkmill.functions.text import ColumnOrName, if_present
 from inkmill.functions.values import read_integer, read_time
 from inkmill.jobs import job
 from inkmill.operators.columns import literal_rows, named, project, struct_of
-from inkmill.operators.keyed import latest, lookup
+from inkmill.operators.keyed import among, latest, lookup
+from inkmill.operators.materialize import save
 from inkmill.plans.documents import CREDIT_TYPES, chapter_id, related_ids
 from inkmill.sources.collections import read
 
@@ -38,23 +42,37 @@ TARGETS = {
 }
 
 
-def _documents(spark: SparkSession, data_dir: str, collection: str) -> DataFrame:
-    """A collection's documents that have an id, in one layout: `_id`, `id`, `attributes` and `relationships`."""
+def _documents(spark: SparkSession, data_dir: str, collection: str, ids: Sequence[str] = ()) -> DataFrame:
+    """A collection's documents with an id, or one of `ids`, in one layout: `_id`, `id`, `attributes`, `relationships`."""
+
+    def is_wanted(name: str) -> Column:
+        return F.col(name).isin(*ids) if ids else F.lit(True)
+
     documents = read(spark, data_dir, collection)
     if collection == "chapter_docs":
-        return documents.withColumn("id", chapter_id())
-    return (documents if collection == "manga_docs" else documents.select("_id", "data.*")).where("id != ''")
+        # Only a filter on the stored columns reaches the scan.
+        return documents.where(is_wanted("id") | is_wanted("_id")).withColumn("id", chapter_id()).where(is_wanted("id"))
+    documents = documents if collection == "manga_docs" else documents.select("_id", "data.*")
+    return documents.where("id != ''").where(is_wanted("id"))
 
 
-def _targets(spark: SparkSession, data_dir: str, include: Sequence[str], whole: bool) -> DataFrame:
-    """Every possible target's current document as its `kind`, `id` and `label`, and with `whole` its attributes."""
+def _targets(
+    spark: SparkSession, data_dir: str, include: Sequence[str], whole: bool, asking: DataFrame | None
+) -> DataFrame:
+    """The current documents of all targets, or of those that links are `asking` for, as `kind`, `id` and `label`.
+
+    With `whole`, their attributes follow.
+    """
     if unknown := set(include).difference(*(target.link_types for target in TARGETS.values())):
         raise ValueError(f"There are no links of the types {sorted(unknown)}")
     targets = literal_rows(spark, [], "kind string, id string, _id string, label string")
     for kind, target in TARGETS.items():
         if set(include) & set(target.link_types):
             fields = {"label": f"attributes.{target.label}"} | ({kind: "attributes"} if whole else {})
-            described = project(_documents(spark, data_dir, target.collection), "id", "_id", kind=F.lit(kind), **fields)
+            documents = _documents(spark, data_dir, target.collection)
+            if asking is not None:
+                documents = among(documents, "id", asking.where(F.col("kind") == kind).select("id"))
+            described = project(documents, "id", "_id", kind=F.lit(kind), **fields)
             targets = targets.unionByName(latest(described, "id", "_id"), allowMissingColumns=True)
     return targets
 
@@ -74,7 +92,7 @@ def _look_up(
     **summary: ColumnOrName,
 ) -> DataFrame:
     """Per `id`: the `summary` columns of its current document or the whole of it, and its distinct links, `linked`."""
-    documents = _documents(spark, data_dir, collection).where(F.col("id").isin(*ids) if ids else "true")
+    documents = _documents(spark, data_dir, collection, ids)
     own = F.struct("attributes", "relationships") if whole else struct_of(**summary)
     followed = F.array_distinct(F.filter(links, lambda link: link["type"].isin(list(include)) & (link["id"] != "")))
     records = latest(project(documents, "_id", record_id="id", own=own, links=followed), "record_id", "_id")
@@ -84,7 +102,8 @@ def _look_up(
     kinds = (F.when(F.col("link.type").isin(*target.link_types), kind) for kind, target in TARGETS.items())
     own = F.expr("IF(place > 0, NULL, own)")
     asking = project(unnested, "record_id", "place", "link.*", kind=F.coalesce(*kinds), own=own)
-    targets = _targets(spark, data_dir, include, whole)
+    asking = save(asking) if ids else asking
+    targets = _targets(spark, data_dir, include, whole, asking if ids else None)
     link = F.struct("place", "type", "id", F.isnotnull("_id").alias("resolved"), *targets.columns[3:])
     in_order = F.array_sort(
         F.collect_list(F.when(F.isnotnull("place"), link)), lambda one, other: one["place"] - other["place"]
