@@ -21,6 +21,9 @@ from inkmill.sources.store import Store
 
 COMMENTS_PER_PAGE = 100
 
+# A comment in either of the site's layouts.
+COMMENT_BLOCKS = "div#comments div.postbody, div#comments li.comment"
+
 
 def series_records(fetch_log: DataFrame) -> DataFrame:
     """One record per requested series, with the comments and linked series on its latest page."""
@@ -59,7 +62,7 @@ def comment_pages(fetch_log: DataFrame) -> DataFrame:
             posted=page.text(page.first("span.date", among=parts)),
         )
 
-    blocks = page.select("div#comments div.postbody, div#comments li.comment")
+    blocks = page.select(COMMENT_BLOCKS)
     return project(
         good_pages(fetch_log.where("source_id != ''"), "mu_comments"),
         *FETCH_ORDER,

@@ -1,7 +1,8 @@
 """Running a stream into stored tables, exactly once.
 
 Entries count however late they arrive, so no watermark could ever release state. The state therefore lives in
-the stored tables, not on the executors, and each micro-batch is aggregated before it is merged into them.
+the stored tables, not on the executors, and each micro-batch is aggregated before it is merged into them. A stream that
+also uses Spark's state store has that in RocksDB, which isn't bounded by the executors' heaps.
 """
 
 from collections.abc import Callable
@@ -9,8 +10,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from inkmill.session import by_default
 from inkmill.sources.store import Table
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -39,7 +48,11 @@ def run_stream(arriving: DataFrame, apply: Callable[[DataFrame, str], object], r
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = arriving.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{result.path}/progress")
-    writer.trigger(**trigger).start().awaitTermination()
+    # Timeouts always ask for another batch, so a stream that is to end must run none without data.
+    idling = {"spark.sql.streaming.noDataMicroBatches.enabled": "true" if pace.interval else "false"}
+    with by_default(result.spark, _STATE_SETTINGS | idling):
+        query = writer.trigger(**trigger).start()
+    query.awaitTermination()
     if not result.exists():
         apply(result.spark.createDataFrame([], arriving.schema), "")
     return result.read()

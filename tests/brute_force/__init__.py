@@ -20,6 +20,8 @@ BRUTE_FORCE = {
         sites.mu_comment_threads,
         sites.stream_comment_append,
         sites.source_record_ingest,
+        sites.stream_page_frontier,
+        videos.embedded_key_search,
         videos.video_cards,
         videos.video_view_counts,
         videos.video_collect,

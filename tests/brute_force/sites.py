@@ -329,3 +329,20 @@ def source_record_ingest(data_dir):
     _, answers = run_sql(data_dir, equivalent_statements()["al_collect"])
     answers.sort(key=lambda row: (row[3] != "error", recency(row[0]), row[1]))
     yield from {row[2]: (row[2], "al", *row[3:6]) for row in answers}.values()
+
+
+def stream_page_frontier(data_dir):
+    for kind, full in {"chapter_feed": 1, "api_recs": 20, "api_reviews": 20, "mu_comments": 100}.items():
+        for source_id, rows in by_id(entries(data_dir, kind)):
+            items = {}
+            for row in (row for row in rows if row["http_code"] == 200 and row["body"] and (row["page"] or 0) >= 1):
+                if kind == "mu_comments":
+                    items[row["page"]] = len(comments(parse(row["body"])))
+                elif (body := json_object(row["body"])) is not None:
+                    items[row["page"]] = len(body["data"]) if isinstance(body.get("data"), list) else 0
+            read, ended = 0, False
+            while read + 1 in items and not ended:
+                read += 1
+                ended = items[read] < full or (kind, read) == ("api_recs", 5)
+            state = ("ended", None) if ended else ("open", read + 1)
+            yield kind, source_id, *state, read, sum(items[page + 1] for page in range(read)), len(items) - read

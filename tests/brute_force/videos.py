@@ -47,11 +47,33 @@ def runs(label):
     return dig(label, "runs", kind=str) or "".join(dig(piece, "text", kind=str) or "" for piece in pieces)
 
 
-def cards(search):
+def search_results(search):
     page = search["html"] or ""
-    if search["http_code"] != 200 or re.search("Our systems have detected unusual traffic|verify you are human", page):
-        return
-    for name, card in nested(results_object(page)):
+    is_captcha = re.search("Our systems have detected unusual traffic|verify you are human", page)
+    return results_object(page) if search["http_code"] == 200 and not is_captcha else None
+
+
+def hits(value, key, path=()):
+    inner = value.items() if isinstance(value, dict) else enumerate(value) if isinstance(value, list) else ()
+    for step, entry in inner:
+        if step == key:
+            yield (*path, step), entry
+        if step != key or not isinstance(entry, dict):
+            yield from hits(entry, key, (*path, step))
+
+
+def embedded_key_search(data_dir):
+    types = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
+    for search in load(data_dir, "video_searches"):
+        for key in ("videoId", "runs", "contents"):
+            for path, value in hits(search_results(search), key):
+                pointer = "".join("/" + str(step).replace("~", "~0").replace("/", "~1") for step in path)
+                held = dig(value, kind=str), len(value) if isinstance(value, dict | list) else None
+                yield search["search_id"], pointer, key, len(path), types.get(type(value), "null"), *held
+
+
+def cards(search):
+    for name, card in nested(search_results(search)):
         if name == "videoRenderer" and dig(card, "videoId", kind=str):
             owner = dig(card, "ownerText", "runs", 0, kind=dict)
             labels = [card[key] for key in ("viewCountText", "shortViewCountText") if isinstance(card.get(key), dict)]

@@ -31,3 +31,14 @@ def test_job_agrees_with_brute_force(spark, rough_data, name):
 def test_job_that_numbers_rows_agrees_when_they_are_spread_over_tasks(spark, rough_data, name):
     with settings(spark, AS_IF_LARGE):
         assert_rows(JOBS[name](spark, rough_data), expected_rows(name, rough_data))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "collector_runs", "crawl_to_target", "embedded_key_search", "name_index_update", "stream_page_frontier",
+        "undeclared_fields", "work_dossiers",
+    ],
+)
+def test_job_that_measures_its_input_gives_no_rows_for_none(spark, data, name):
+    assert_rows(JOBS[name](spark, data()), [])
