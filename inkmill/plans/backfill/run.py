@@ -56,6 +56,11 @@ def _standing(store: Store, data_dir: str, phase: str) -> tuple[int, int]:
     return tuple(run_together(store.spark, documents.count, lacking.count))
 
 
+def _log_digest(fetch_log: DataFrame, kind: str) -> str:
+    """A text that changes with every further entry of a kind, also with one that lands late."""
+    return str(tuple(of_kind(fetch_log, kind).agg(F.count("*"), F.sum(F.hash("fetch_id"))).first()))
+
+
 def _response_outcomes(fetch_log: DataFrame, kind: str) -> dict[str, int]:
     responses = with_json(of_kind(fetch_log, kind), record(result=TEXT))
     return count_outcomes(responses.withColumn("outcome", json_outcome(F.isnotnull("json"))))
@@ -72,8 +77,9 @@ def backfill_run(
 ) -> DataFrame:
     """Store what was fetched for each phase in turn, and show what each collection gained and still lacks.
 
-    A phase that has gone through is saved as completed, and is skipped from then on unless its collection is empty
-    or `reset` is set. A stopped run goes on with the phase that it was in. Stored documents are never changed.
+    A phase is saved as completed once it lacks nothing, and until then the planners list what it does lack. It is
+    skipped while its requests and its collection are as its last run left them, unless that collection is empty or
+    `reset` is set. A stopped run goes on with the phase that it was in. Stored documents are never changed.
     """
     if unknown := set(phases) - set(PHASES):
         raise ValueError(f"Choose phases from {list(PHASES)}, not {sorted(unknown)}")
@@ -81,17 +87,24 @@ def backfill_run(
     progress = load_progress(store, PHASES) | dict.fromkeys(phases if reset else (), Progress())
     save_progress(store, progress)
 
+    marks = store.table("backfill_ingested")
+    ingested = dict(marks.read().collect()) if marks.exists() else {}
     rows, responses = [], {}
     for position, phase in ((position, phase) for position, phase in enumerate(PHASES, 1) if phase in phases):
         before, lacked = after, lacking = _standing(store, data_dir, phase)
         if phase == "tags" and not before:
             fill_tags(store, read(spark, data_dir, "tag_listings"))
             after, lacking = _standing(store, data_dir, phase)
-        elif phase != "tags" and not (before and progress[phase].completed):
-            counting = partial(_response_outcomes, read(spark, data_dir, "fetch_log"), PHASES[phase].request_kind)
-            _, responses[phase] = run_together(spark, partial(_INGESTS[phase], spark, data_dir, store.folder), counting)
-            after, lacking = _standing(store, data_dir, phase)
-        save_progress(store, {phase: progress[phase]._replace(completed=phase != "tags" or after > 0)})
+        elif kind := PHASES[phase].request_kind:
+            fetch_log = read(spark, data_dir, "fetch_log")
+            requests = _log_digest(fetch_log, kind)
+            if reset or not before or ingested.get(phase) != f"{requests} {before} {lacked}":
+                ingest_phase = partial(_INGESTS[phase], spark, data_dir, store.folder)
+                _, responses[phase] = run_together(spark, ingest_phase, partial(_response_outcomes, fetch_log, kind))
+                after, lacking = _standing(store, data_dir, phase)
+                ingested[phase] = f"{requests} {after} {lacking}"
+                marks.replace(literal_rows(spark, list(ingested.items()), "phase string, state string"))
+        save_progress(store, {phase: progress[phase]._replace(completed=not lacking)})
         rows.append((phase, position, before, after - before, after, lacked, lacking))
     store.report("backfill_run", {"responses": responses})
     return literal_rows(spark, rows, _RESULT)

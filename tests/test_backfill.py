@@ -196,7 +196,7 @@ def test_the_whole_backfill_builds_on_its_own_results_and_goes_on_after_a_stop(s
     with stopping_before("related_docs"):
         backfill_run(spark, data_dir, store_dir)
     progress = load_progress(Store(spark, store_dir))
-    assert [progress[phase].completed for phase in PHASES] == [True] * 3 + [False] * 4
+    assert [progress[phase].completed for phase in PHASES] == [True] + [False] * 6
 
     assert_rows(
         backfill_run(spark, data_dir, store_dir),
@@ -210,3 +210,18 @@ def test_the_whole_backfill_builds_on_its_own_results_and_goes_on_after_a_stop(s
     assert "chapters" not in responses and responses["related"] == {"good": 1, "malformed": 1, "failed": 1}
     assert backfill_run(spark, data_dir, store_dir, phases=["chapters"], reset=True).first().inserted == 0
     assert list(report(store_dir, "backfill_run")["responses"]) == ["chapters"]
+
+
+def test_a_run_leaves_unfetched_works_to_the_plan_and_ingests_them_later(spark, data, store_dir):
+    data_dir = data(manga_docs=WORKS, fetch_log=[fetch(1, "manga", "a", {})])
+
+    def planned():
+        return sorted(row.manga_id for row in backfill_plan(spark, both, store_dir, phases=["related"]).collect())
+
+    both = f"{store_dir},{data_dir}"
+    assert planned() == ["a", "b", "c"]
+    assert backfill_run(spark, data_dir, store_dir, phases=["related"]).first().pending_after == 2
+    assert planned() == ["b", "c"]
+    add_file(data_dir, "fetch_log", [fetch(2, "manga", "b", {}), fetch(3, "manga", "c", {})])
+    assert_rows(backfill_run(spark, data_dir, store_dir, phases=["related"]), [("related", 4, 1, 2, 3, 2, 0)])
+    assert load_progress(Store(spark, store_dir))["related"].completed
