@@ -4,8 +4,8 @@
 2. Each of those is taken from one document that has it, and is encoded.
 3. Its ids go to all documents that have it, which encode the rest of their text and mend the joins.
 
-Texts meet the tables of steps 2 and 3 in joins on a key that no two different rows share. Spark broadcasts those
-tables if they measure small, and otherwise shuffles the texts evenly.
+Texts meet the tables of steps 2 and 3 in joins on a key that no two different rows share. Unless Spark broadcasts those
+tables, the texts are shuffled for that: evenly, compressed, and once for both joins.
 """
 
 import hashlib
@@ -16,16 +16,17 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkmill.functions.text import ColumnOrName
-from inkmill.llm.arrays import from_binaries, from_lists, offsets_of, row_sums, to_binaries, to_lists
-from inkmill.llm.batches import bounded, over_texts, structs, whole_text
+from inkmill.llm.arrays import from_binaries, from_lists, offsets_of, row_sums, runs, to_binaries, to_lists
+from inkmill.llm.batches import BATCH_BYTES, ROW_BYTES, over_texts, structs, whole_text
 from inkmill.llm.chunks import Encode, between, chunk_cuts, join_pieces
 from inkmill.llm.frames import settle
 from inkmill.llm.tokens import BytePairEncoder, byte_letters
-from inkmill.operators.columns import project
+from inkmill.operators.columns import named, project, struct_of
 from inkmill.operators.keyed import lookup
 from inkmill.operators.parallel import spread
 
@@ -36,14 +37,29 @@ _DIGEST_BYTES = 16
 _CHUNKS = "array<struct<digest binary, start int, length int>>"
 
 
-def _packed(ids: pa.ListArray) -> pa.Array:
+def _packed(ids: pa.ListArray, width: np.dtype = _ID) -> pa.Array:
     values, counts = from_lists(ids)
-    return to_binaries(np.ascontiguousarray(values, _ID), counts).cast(pa.binary())
+    return to_binaries(np.ascontiguousarray(values, width), counts).cast(pa.binary())
 
 
-def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _unpacked(packed: pa.Array, width: np.dtype = _ID) -> tuple[np.ndarray, np.ndarray]:
     data, lengths = from_binaries(packed)
-    return data.view(_ID), lengths // _ID.itemsize
+    return data.view(width).astype(_ID, copy=False), lengths // width.itemsize
+
+
+def _compressed(texts: pa.Array) -> pa.Array:
+    return pa.array(map(zstandard.ZstdCompressor(level=1).compress, texts.cast(pa.binary()).to_pylist()), pa.binary())
+
+
+def _with_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with a compressed `document` in batches of bounded size, which have its `text` as well."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        for cut in zip(*runs(np.cumsum(batch["document"].field("size").to_numpy() + ROW_BYTES) // BATCH_BYTES)):
+            rows = batch.slice(*cut)
+            texts = pa.array(map(decompress, rows["document"].field("text").to_pylist()), pa.binary())
+            yield rows.append_column("text", texts.view(pa.string()))
+            pa.default_memory_pool().release_unused()
 
 
 def _chunks(texts: pa.Array, average_bytes: int) -> pa.ListArray:
@@ -56,30 +72,40 @@ def _chunks(texts: pa.Array, average_bytes: int) -> pa.ListArray:
     return to_lists(structs(digest=digests, start=starts, length=np.diff(cuts)), counts)
 
 
-def _assembled(encode: Encode, texts: pa.Array, reused: pa.ListArray) -> pa.ListArray:
+def _assembled(encode: Encode, texts: pa.Array, reused: pa.ListArray, width: np.dtype) -> pa.ListArray:
     """The ids of each text, given those of some of its chunks, in order."""
     chunks, bounds = reused.flatten(), offsets_of(from_binaries(texts)[1])
     starts = np.repeat(bounds[:-1], reused.value_lengths().fill_null(0)) + chunks.field("start").to_numpy()
     cuts = np.unique(np.concatenate([bounds, starts, starts + chunks.field("length").to_numpy()]))
     is_new = ~np.isin(cuts[:-1], starts)
-    known, new = to_lists(*_unpacked(chunks.field("ids"))), encode(between(texts, cuts).filter(is_new))
+    known, new = to_lists(*_unpacked(chunks.field("ids"), width)), encode(between(texts, cuts).filter(is_new))
     pieces = pa.concat_arrays([known, new]).take(np.argsort(np.argsort(is_new, stable=True)))
     return join_pieces(encode, texts, cuts, pieces)
 
 
-def _shared_chunks(texts: DataFrame, occurrences: DataFrame, encode: Encode) -> DataFrame:
-    """The `digest` and `ids` of every chunk that occurs more than once."""
-    sources = occurrences.groupBy("digest").agg(
-        F.count("*").alias("times"), F.min(F.struct("row", "start", "length")).alias("source")
-    )
-    wanted = F.collect_list(F.struct("digest", "source.start", "source.length")).alias("wanted")
-    suppliers = settle(sources.where("times > 1").groupBy("source.row").agg(wanted))
-    supplied = project(texts.join(suppliers, "row"), "wanted", data=F.col("text").cast("binary"))
-    chunks = supplied.selectExpr(
-        "inline(transform(wanted, at -> struct(at.digest, string(substr(data, at.start + 1, at.length)) AS text)))"
-    )
-    # A supplier's row may be there several times.
-    return project(chunks.distinct(), "digest", ids=over_texts("text", lambda some: _packed(encode(some)), "binary"))
+def _uses(texts: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Each place in a `row` that has a chunk which occurs more than once. One of a chunk's places `is_source`."""
+    chunks = over_texts("text", lambda some: _chunks(some, chunk_bytes), _CHUNKS)
+    occurrences, place = settle(texts.select("row", F.inline(chunks))), F.struct("row", "start")
+    shared = occurrences.groupBy("digest").agg(*named(times=F.count("*"), source=F.min(place))).where("times > 1")
+    uses = lookup(occurrences, shared, "digest", "inner")
+    return settle(project(uses, *occurrences.columns, is_source=F.col("source") == place).distinct())
+
+
+def _shared_ids(documents: DataFrame, uses: DataFrame, encode: Encode, width: np.dtype) -> DataFrame:
+    """The `digest` and `ids` of every shared chunk, from its source."""
+
+    def supply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _with_texts(batches):
+            chunks, bounds = batch["wanted"].flatten(), offsets_of(from_binaries(batch["text"])[1])
+            starts = np.repeat(bounds[:-1], batch["wanted"].value_lengths()) + chunks.field("start").to_numpy()
+            edges = np.column_stack([starts, starts + chunks.field("length").to_numpy()]).ravel()
+            ids = encode(between(batch["text"], edges)[::2])
+            yield pa.record_batch({"digest": chunks.field("digest"), "ids": _packed(ids, width)})
+
+    wanted = F.sort_array(F.collect_list(F.struct("start", "length", "digest"))).alias("wanted")
+    sources = documents.join(uses.where("is_source").groupBy("row").agg(wanted), "row").dropDuplicates(["row"])
+    return sources.mapInArrow(supply, "digest binary, ids binary")
 
 
 def encode_documents(documents: DataFrame, tokenizer_file: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -90,39 +116,43 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, chunk_bytes: int
     is encoded whole. Repeated rows and null ids stay as they are, other columns are ignored, and no rows give none.
     """
     encode = BytePairEncoder(tokenizer_file).encode
+    width = np.min_scalar_type(max(_tokens(_description(tokenizer_file))))
     row = F.expr(f"unhex(left(sha2(concat(ifnull(string(doc_id), ''), ':', text), 256), {2 * _DIGEST_BYTES}))")
     texts = project(spread(documents.select("doc_id", "text")), "doc_id", text=whole_text())
-    # A key that can't be null spares the joins a filter, for which Spark would hash every text once more.
+    # The joins share a shuffle only if they ask the same of it: no filter for null keys, and all of one struct.
     texts = texts.withColumn("row", F.ifnull(row, F.lit(b"")))
-    chunks = over_texts("text", lambda some: _chunks(some, chunk_bytes), _CHUNKS)
-    occurrences = settle(texts.select("row", F.inline(chunks)))
-    shared = settle(_shared_chunks(texts, occurrences, encode))
+    compressed = over_texts("text", _compressed, "binary")
+    document = struct_of(doc_id="doc_id", size=F.octet_length("text").cast("bigint"), text=compressed)
+    travelling, uses = project(texts, "row", document=document), _uses(texts, chunk_bytes)
 
-    uses = settle(lookup(occurrences, shared.select("digest"), "digest", "left_semi").distinct())
+    with_ids = lookup(uses, _shared_ids(travelling, uses, encode, width), "digest", "inner")
     in_order = F.sort_array(F.collect_list(F.struct("start", "length", "ids")))
-    reused = lookup(uses, shared, "digest", "inner").groupBy("row").agg(in_order.alias("reused"))
-    users = settle(uses.select("row").distinct())
-    sharing, alone = texts.join(users, "row", "left_semi"), texts.join(users, "row", "left_anti")
-    prepared = sharing.join(reused.hint("merge"), "row").unionByName(alone, allowMissingColumns=True)
+    reused = with_ids.groupBy("row").agg(*named(reused=in_order, reused_bytes=F.sum("length")))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
-            ids = _assembled(encode, batch["text"], batch["reused"])
-            yield batch.select(["doc_id", "reused_bytes"]).append_column("ids", _packed(ids))
-            pa.default_memory_pool().release_unused()
+        for batch in _with_texts(batches):
+            ids = _assembled(encode, batch["text"], batch["reused"], width)
+            found = {"n_tokens": ids.value_lengths().cast(pa.int64()), "ids": _packed(ids)}
+            reused_bytes = batch["reused_bytes"].fill_null(0)
+            yield pa.record_batch({"doc_id": batch["document"].field("doc_id"), **found, "reused_bytes": reused_bytes})
+
+    result = f"doc_id {dict(texts.dtypes)['doc_id']}, n_tokens bigint, ids binary, reused_bytes bigint"
+    return travelling.join(reused, "row", "left").mapInArrow(assemble, result)
+
 
-    reused_bytes = F.expr("ifnull(aggregate(reused, 0L, (total, chunk) -> total + chunk.length), 0L)")
-    prepared = project(prepared, "doc_id", "text", "reused", reused_bytes=reused_bytes)
-    result = prepared.selectExpr("doc_id", "reused_bytes", "binary(NULL) AS ids").schema
-    n_tokens = f"bigint(length(ids) DIV {_ID.itemsize}) AS n_tokens"
-    return prepared.mapInArrow(assemble, result).selectExpr("doc_id", n_tokens, "ids", "reused_bytes")
+def _description(tokenizer_file: str) -> dict:
+    return json.loads(Path(tokenizer_file).read_text("utf-8"))
+
+
+def _tokens(description: dict) -> dict[int, str]:
+    tokens = {number: token for token, number in description["model"]["vocab"].items()}
+    return tokens | {token["id"]: token["content"] for token in description["added_tokens"]}
 
 
 def _spellings(tokenizer_file: str) -> tuple[pa.Array, bytes]:
     """The bytes that each id decodes to, and those that go between two tokens."""
-    description = json.loads(Path(tokenizer_file).read_text("utf-8"))
-    tokens = {number: token for token, number in description["model"]["vocab"].items()}
-    tokens |= {token["id"]: token["content"] for token in description["added_tokens"]}
+    description = _description(tokenizer_file)
+    tokens = _tokens(description)
     decoder = (description["decoder"] or {}).get("type")
     if decoder not in (None, "ByteLevel") or len(tokens) != max(tokens) + 1:
         raise ValueError(f"{tokenizer_file} has a decoder other than the byte-level one, or gaps between its ids.")

@@ -98,6 +98,13 @@ def test_odd_documents_and_copies_are_encoded_and_decoded_as_by_the_library(spar
     assert all(reused[doc_id] > 0.6 * reused[50] for doc_id in (51, *range(100, 130)))
 
 
+def test_texts_are_compressed_and_shuffled_once(spark):
+    rows = documents(spark, [prose(at % 5, 300) for at in range(10)])
+    with support.settings(spark, support.AS_IF_LARGE):
+        plan = support.final_plan(encode_documents(rows, tokenizer_path(queries.COUNTING_TOKENIZER)))
+    assert plan.count("ArrowEvalPython") == 1 and "ReusedExchange" in plan
+
+
 def test_no_rows_give_none_and_any_ids_decode(spark, tokenizer):
     path, _, library = tokenizer
     support.assert_rows(encode_documents(documents(spark, []), path), [])
