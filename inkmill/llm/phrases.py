@@ -17,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from inkmill.llm.frames import settle, settle_counting
 from inkmill.operators.columns import project
 from inkmill.operators.keyed import lookup, top_per_group, union_all
 from inkmill.operators.parallel import spread
+from inkmill.session import by_default
 
 # No phrase runs across these characters, and words are also parted by the blanks.
 BREAKS = b".,;:!?\n\v\f\r"
@@ -38,6 +40,11 @@ GROUPS_PER_TASK = 500_000
 
 _RELATION = "block bigint, occurrences binary, code int, head {key}, tail {key}, times bigint"
 
+# Relations are mostly ascending or small numbers, which these encodings store in a few bits each.
+_ENCODINGS = {"piece": "DELTA_BINARY_PACKED", "position": "BYTE_STREAM_SPLIT", "code": "BYTE_STREAM_SPLIT"}
+_PACKING = {"compression": "zstd", "use_dictionary": False, "column_encoding": _ENCODINGS}
+_STORAGE = {"spark.sql.parquet.compression.codec": "zstd", "parquet.writer.version": "v2"}
+
 
 class Phrases(NamedTuple):
     """`totals` has each `lang` with its number of words, `n`. `by_length` has the frequent phrases of 1, 2, ... words.
@@ -60,10 +67,8 @@ def _block_rows(block: int, places: dict, heads: pa.DictionaryArray, tails: pa.D
     pairs = heads.indices.to_numpy().astype(np.int64) << 32 | tails.indices.to_numpy()
     coded = pa.array(pairs).dictionary_encode()
     distinct = coded.dictionary.to_numpy()
-    occurrences, packed = pa.record_batch({**places, "code": coded.indices}), pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(packed, occurrences.schema, options=options) as writer:
-        writer.write_batch(occurrences)
+    packed = pa.BufferOutputStream()
+    pq.write_table(pa.table({**places, "code": coded.indices}), packed, **_PACKING)
     groups = {
         "block": np.full(len(distinct), block),
         "code": np.arange(len(distinct), dtype=np.int32),
@@ -93,7 +98,7 @@ def _word_block(block: int, languages: pa.Array, texts: pa.Array) -> pa.Table:
 
 def _extended_block(stored: pa.Table, frequent: pa.Table) -> pa.Table:
     """A block's occurrences of the next length, from its stored ones and the `code` and `id` of their frequent phrases."""
-    occurrences = pa.ipc.open_stream(stored["occurrences"][0].as_buffer()).read_all()
+    occurrences = pq.ParquetFile(stored["occurrences"][0].as_buffer()).read(use_threads=False)
     piece, position, code = (column.to_numpy() for column in occurrences.columns)
     rows = np.full(code.max(initial=0) + 1, -1, np.int32)
     rows[frequent["code"].to_numpy()] = np.arange(len(frequent))
@@ -119,6 +124,11 @@ def _word_relation(documents: DataFrame, block_bytes: int) -> DataFrame:
     return texts.mapInArrow(in_blocks, _RELATION.format(key="string"))
 
 
+def _stored(relation: DataFrame) -> tuple[DataFrame, int]:
+    with by_default(relation.sparkSession, _STORAGE):
+        return settle_counting(relation)
+
+
 def _described(counted: DataFrame, shorter: DataFrame | None) -> DataFrame:
     """The frequent groups of one length as `Phrases` describes them, by means of the `shorter` ones."""
     if shorter is None:
@@ -137,7 +147,7 @@ def frequent_phrases(documents: DataFrame, min_count: int, longest: int, block_b
 
     A to Z count as lower case, and occurrences may overlap. See `collocations` for odd rows.
     """
-    relation, size = settle_counting(_word_relation(documents, block_bytes))
+    relation, size = _stored(_word_relation(documents, block_bytes))
     totals = relation.where("code IS NOT NULL").groupBy(F.col("head").alias("lang")).agg(F.sum("times").alias("n"))
     by_length: list[DataFrame] = []
     while True:
@@ -153,7 +163,7 @@ def frequent_phrases(documents: DataFrame, min_count: int, longest: int, block_b
         frequent = groups.join(ids.hint("shuffle_hash"), key).select("block", "code", "id")
         blocks = project(relation.where("code IS NULL"), "occurrences", block="block")
         extended = blocks.groupBy("block").cogroup(frequent.groupBy("block"))
-        relation, size = settle_counting(extended.applyInArrow(_extended_block, _RELATION.format(key="bigint")))
+        relation, size = _stored(extended.applyInArrow(_extended_block, _RELATION.format(key="bigint")))
 
 
 def _standing_alone(phrases: DataFrame, longer: DataFrame, nested_percent: int) -> DataFrame:
