@@ -1,9 +1,7 @@
 """The wording by which common licences are recognised: their usual one-line notices, titles and standard passages."""
 
 RESERVED = "all-rights-reserved"
-
-# A passage is compared with the templates if it holds one of these, in any case.
-CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "public domain", "creative commons")
+UNKNOWN = "unknown"
 
 
 def _notices(identifier: str, *names: str) -> list[str]:
@@ -52,6 +50,7 @@ _ISC_GRANT = (
     "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
     "granted, provided that the above copyright notice and this permission notice appear in all copies."
 )
+_CC0_TITLE = "CC0 1.0 Universal Public Domain Dedication"
 _MOZILLA_HEADER = (
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
     "distributed with this file, You can obtain one at"
@@ -73,10 +72,11 @@ TEMPLATES = {
     "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
-    "CC0-1.0": [*_notices("CC0-1.0", "CC0 1.0 Universal"), "CC0 1.0 Universal Public Domain Dedication"],
+    "CC0-1.0": [*_notices("CC0-1.0", "CC0 1.0 Universal"), "CC0 1.0 Universal", _CC0_TITLE],
     "GPL-2.0": _gnu("GPL-2.0", "General Public", "2", "June 1991"),
     "GPL-3.0": _gnu("GPL-3.0", "General Public", "3", "29 June 2007"),
     "ISC": [*_notices("ISC", "the ISC License"), _ISC_GRANT],
+    "LGPL-2.0": _gnu("LGPL-2.0", "Library General Public", "2", "June 1991"),
     "LGPL-2.1": _gnu("LGPL-2.1", "Lesser General Public", "2.1", "February 1999"),
     "LGPL-3.0": _gnu("LGPL-3.0", "Lesser General Public", "3", "29 June 2007"),
     "MIT": [*_notices("MIT", "the MIT License"), "MIT License", _MIT_GRANT],

@@ -1,22 +1,27 @@
 """Which licence covers each file, in DataFrame functions alone.
 
 A file's own licence is that of the template nearest to one of its passages by the cosine of sparse TF-IDF vectors over
-words and word pairs. Passages are the lines and paragraphs that speak of rights, in the header or anywhere below it,
-and a licence file as a whole. A file without its own takes that of the nearest licence file in its folder or above.
+words and word pairs. Passages are all its lines and paragraphs, and a licence file as a whole. A file without its own
+licence takes that of the nearest licence file in its folder or above.
+
+Most text can't be near any template. That is told from terms which follow from the templates, and of which a passage
+must have one to reach the least cosine at all, so no match is lost by passing over the rest.
 """
 
-import functools
-import operator
+import itertools
+import math
+import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inkmill.functions.lists import computed_once
+from inkmill.functions.lists import computed_once, using
 from inkmill.functions.text import or_default
 from inkmill.llm.frames import settle
-from inkmill.llm.license_templates import CUES, RESERVED, TEMPLATES
-from inkmill.operators.columns import literal_rows, named, project
+from inkmill.llm.license_templates import RESERVED, TEMPLATES, UNKNOWN
+from inkmill.operators.columns import literal_rows, named, project, struct_of
 from inkmill.operators.keyed import latest, lookup
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(([-_][^/.]*)?(\.(txt|md|rst|lesser))?)$"
@@ -25,18 +30,64 @@ LEAST_COSINE = 0.6
 # The weight of a term that no template has, such as a holder's name. It is that of a middling one.
 UNKNOWN_IDF = 2.0
 
-# Of several matches in a file or folder a grant beats a reservation of rights, and then the longer match wins.
-_PREFERENCE = ("is_grant", "overlap", "cosine", "license")
+# A passage that starts in so many first lines is part of the header, whose statement beats any that is quoted below.
+HEADER_LINES = 40
+
+# Next, a grant beats a reservation of rights and that an unknown licence, and then the longer match wins.
+_PREFERENCE = ("leads", "standing", "overlap", "cosine", "license")
+
+_WORD = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
+_SPDX_TAG = "spdx-license-identifier:"
+
+# Words of so many letters are rare enough in ordinary text to be looked for alone.
+_TELLING_LETTERS = 7
+
 
+def _telling_terms(weights: Mapping[str, float], least_cosine: float) -> set[str]:
+    """Terms of a template's unit vector without which a passage shares no word pair with it, or too little weight."""
+    long_words = sorted((term for term in weights if " " not in term and len(term) >= _TELLING_LETTERS), key=len)
+    pairs = sorted((term for term in weights if " " in term), key=weights.get)
+    telling, left = set(), dict(weights)
+    for term in reversed(pairs + long_words):
+        if term in left and math.hypot(*left.values()) >= least_cosine - 1e-6:
+            telling.add(term)
+            left = {other: weight for other, weight in left.items() if other != term and term not in other.split()}
+    return telling
 
-def _speaks_of_rights(text: Column) -> Column:
-    return functools.reduce(operator.or_, (text.contains(cue) for cue in CUES))
 
+def _telling_pattern(index: DataFrame, least_cosine: float) -> str:
+    """A pattern that every lower-case passage holds which matches a template of the index."""
+    vectors: dict[int, dict[str, float]] = defaultdict(dict)
+    for term, _, postings in sorted(index.collect()):
+        for posting in postings:
+            vectors[posting.template][term] = posting.unit_weight
+    terms = sorted({term for weights in vectors.values() for term in _telling_terms(weights, least_cosine)})
 
-def _passages(lower_text: Column, is_license_file: Column) -> Column:
-    parts = F.concat(F.split(lower_text, r"\n"), F.split(lower_text, r"\n[^\S\n]*\n"))
+    def any_of(some: list[str]) -> str:
+        def rest(term: str) -> str:
+            return r"[^\p{L}0-9]*+".join(map(re.escape, term[1:].split(" ")))
+
+        by_initial = itertools.groupby(some, lambda term: term[0])
+        return "|".join(f"{initial}(?:{'|'.join(map(rest, group))})" for initial, group in by_initial) or "(?!)"
+
+    numbers, words = ([term for term in terms if term[0].isalpha() == is_word] for is_word in (False, True))
+    return rf"(?<![a-z])(?:{any_of(words)})|(?=[0-9])(?:{any_of(numbers)})"
+
+
+def _passages(lower_text: Column, is_license_file: Column, telling: str) -> Column:
+    """The `text` of each passage that may match, and whether it starts `in_header`."""
+    parts = F.array_union(F.split(lower_text, r"\n"), F.split(lower_text, r"\n[^\S\n]*\n"))
     whole = F.when(is_license_file, F.array(lower_text)).otherwise(F.array())
-    return F.when(_speaks_of_rights(lower_text), F.array_union(F.filter(parts, _speaks_of_rights), whole))
+    chosen = F.array_union(F.filter(parts, lambda part: part.rlike(telling)), whole)
+
+    def placed(header_length: Column) -> Column:
+        def passage(part: Column) -> Column:
+            return struct_of(text=part, in_header=F.left(lower_text, header_length + F.length(part)).contains(part))
+
+        return F.transform(chosen, passage)
+
+    header = F.substring_index(lower_text, "\n", HEADER_LINES)
+    return F.when(lower_text.rlike(telling), using(F.length(header), placed))
 
 
 def _term_frequencies(texts: DataFrame, key: str) -> DataFrame:
@@ -44,7 +95,7 @@ def _term_frequencies(texts: DataFrame, key: str) -> DataFrame:
 
     Terms are counted inside their row, as the runs of a sorted list, so that they needn't be shuffled.
     """
-    words = project(texts, key, words=F.regexp_extract_all("text", F.lit(r"\p{L}+|[0-9]+(?:\.[0-9]+)?"), 0))
+    words = project(texts, key, words=F.regexp_extract_all("text", F.lit(_WORD), 0))
     pairs = "transform(slice(words, 2, size(words)), (word, before) -> concat(words[before], ' ', word))"
     terms = project(words, key, terms=computed_once(F.expr(f"sort_array(concat(words, {pairs}))")))
     run_ends = "array_compact(transform(terms, (term, at) -> IF(term = get(terms, at + 1), NULL, at)))"
@@ -54,7 +105,10 @@ def _term_frequencies(texts: DataFrame, key: str) -> DataFrame:
 
 
 def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Each `term` with its `idf` among the licences and its `postings` in the templates."""
+    """Each `term` with its `idf` among the licences and its `postings` in the templates.
+
+    A template's marks are those of its words that its licence's id has too: its name and its version.
+    """
     flat = [(name, text.lower()) for name, texts in templates.items() for text in texts]
     numbered = [(number, *template) for number, template in enumerate(flat)]
     listed = literal_rows(spark, numbered, "template int, license string, text string")
@@ -62,28 +116,42 @@ def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]])
     idf = 1 + F.log((1 + len(templates)) / (1 + F.size(F.collect_set("license").over(Window.partitionBy("term")))))
     weighted = terms.withColumn("idf", idf).withColumn("weight", F.col("tf") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
-    posting = F.struct("template", "license", (F.col("weight") / F.col("norm")).alias("unit_weight"))
-    index = weighted.withColumn("norm", norm).groupBy("term", "idf").agg(F.collect_list(posting).alias("postings"))
-    return settle(index)
+    id_words = F.regexp_extract_all(F.lower("license"), F.lit(_WORD), 0)
+    is_mark = F.arrays_overlap(id_words, F.array("term", F.concat("term", F.lit(".0"))))
+    marks = F.count_if(is_mark).over(Window.partitionBy("template"))
+    described = weighted.withColumns({"unit_weight": F.col("weight") / norm, "is_mark": is_mark, "marks": marks})
+    posting = F.struct("template", "license", "unit_weight", "is_mark", "marks")
+    return settle(described.groupBy("term", "idf").agg(F.collect_list(posting).alias("postings")))
+
 
+def _best_matches(passages: DataFrame, index: DataFrame, least_cosine: float) -> DataFrame:
+    """Each `passage` that is near enough to a template and shares a word pair with it, with a `license`.
 
-def _best_matches(passages: DataFrame, templates: Mapping[str, Sequence[str]], least_cosine: float) -> DataFrame:
-    """Each `passage` that is near enough to a template, with the nearest one's `license`."""
-    index = _template_index(passages.sparkSession, templates)
+    That is the licence of the nearest such template whose marks the passage all has, or else unknown.
+    """
     # The index is as large as the templates that the caller holds in memory, whatever the size of the corpus.
     terms = _term_frequencies(passages, "passage").join(F.broadcast(index), "term", "left")
     weight = F.col("tf") * or_default("idf", UNKNOWN_IDF)
-    products = terms.select("passage", weight.alias("weight"), F.posexplode_outer("postings").alias("at", "posting"))
+    weighed = project(terms, "passage", "postings", weight=weight, is_pair=F.col("term").contains(" "))
+    products = weighed.select("passage", "weight", "is_pair", F.posexplode_outer("postings").alias("at", "posting"))
     # A term adds to the passage's norm only along with its first posting, if it has any.
-    sums = products.groupBy("passage", "posting.template", "posting.license").agg(
+    sums = products.groupBy("passage", "posting.template", "posting.license", "posting.marks").agg(
         F.expr("round(sum(weight * posting.unit_weight), 9) AS overlap"),
         F.expr("sum(IF(at > 0, 0, weight * weight)) AS squares"),
+        F.expr("bool_or(is_pair) AND license IS NOT NULL AS has_pair"),
+        F.expr("count_if(posting.is_mark) = marks AS agrees"),
+    )
+    nearest = sums.groupBy("passage").agg(
+        F.expr("max(struct(overlap, license)) FILTER (WHERE has_pair AND agrees) AS named"),
+        F.expr(f"struct(max(overlap) FILTER (WHERE has_pair) AS overlap, '{UNKNOWN}' AS license) AS alike"),
+        F.expr("sqrt(sum(squares)) AS norm"),
     )
-    best = named(best=F.max(F.struct("overlap", "license")), norm=F.sqrt(F.sum("squares")))
-    nearest = sums.groupBy("passage").agg(*best).select("passage", "best.*", "norm")
-    cosine = F.round(F.col("overlap") / F.col("norm"), 6)
-    matches = project(nearest, "passage", "license", "overlap", cosine=cosine, is_grant=F.col("license") != RESERVED)
-    return matches.where(F.col("cosine") >= least_cosine)
+
+    def cosine(match: str) -> Column:
+        return F.round(F.col(f"{match}.overlap") / F.col("norm"), 6)
+
+    best = F.coalesce(*(F.when(cosine(match) >= least_cosine, F.col(match)) for match in ("named", "alike")))
+    return project(nearest.withColumn("best", best).where("best IS NOT NULL"), "passage", "best.*", cosine=cosine("best"))
 
 
 def _inherited(folders: DataFrame, granted: DataFrame) -> DataFrame:
@@ -100,13 +168,17 @@ def scan_licenses(
     """For each row of `doc_id`, `path` and `text`: the first two, its `license`, and that one's `cosine` and `origin`.
 
     The origin is 'own' or 'inherited', and `license_path` names the file that states the licence. All four are null
-    where none is found. Paths are separated by slashes and should start with the repository's name. A null or empty
-    text can only inherit, and a null path can't. Equal matches go to the last licence and path in the alphabet.
-    Repeated rows and null ids stay as they are, and other columns are ignored.
+    where none is found. A licence file or an SPDX tag that matches no template, or a notice that names another
+    licence or version, gives 'unknown', which is inherited like any other.
+
+    Paths are separated by slashes and should start with the repository's name. A text of any length is read whole, a
+    null or empty one can only inherit, and a null path can't. Equal matches go to the last licence and path in the
+    alphabet. Repeated rows and null ids stay as they are, other columns are ignored, and no files give no rows.
     """
+    index = _template_index(files.sparkSession, templates)
     is_license_file = or_default(F.col("path").rlike(LICENSE_FILE), False)
     folder_names = F.array_remove(F.split(F.regexp_replace("path", "(^|/)[^/]*$", ""), "/"), "")
-    lowered = project(files, "doc_id", "path", text=F.lower("text"), is_license_file=is_license_file)
+    lowered = project(files, "doc_id", "path", text=computed_once(F.lower("text")), is_license_file=is_license_file)
     scanned = settle(
         project(
             lowered,
@@ -115,15 +187,23 @@ def scan_licenses(
             "is_license_file",
             row=F.monotonically_increasing_id(),
             folder=F.array_join(F.array_prepend(folder_names, ""), "/"),
-            passages=_passages(F.col("text"), F.col("is_license_file")),
+            is_tagged=F.substring_index("text", "\n", HEADER_LINES).contains(_SPDX_TAG),
+            has_text=F.col("text") != "",
+            passages=_passages(F.col("text"), F.col("is_license_file"), _telling_pattern(index, least_cosine)),
         )
     )
-    stated = project(scanned, "row", "path", "folder", "is_license_file", text=F.explode("passages"))
-    stated = stated.withColumn("passage", F.md5("text"))
+    place = "row", "path", "folder", "is_license_file"
+    stated = scanned.select(*place, F.inline("passages")).withColumn("passage", F.md5("text"))
     # Licence texts repeat endlessly, so each distinct passage is scored once.
     distinct = stated.select("passage", "text").distinct()
-    matches = settle(_best_matches(distinct, templates, least_cosine))
-    own = settle(latest(lookup(stated.drop("text"), matches, "passage", "inner"), "row", _PREFERENCE))
+    matched = lookup(stated.drop("text"), settle(_best_matches(distinct, index, least_cosine)), "passage", "inner")
+    claiming = scanned.where("is_tagged OR is_license_file AND has_text")
+    unmatched = project(claiming, *place, in_header="is_tagged", license=F.lit(UNKNOWN))
+    ranks = {
+        "leads": F.expr(f"in_header AND license != '{RESERVED}'"),
+        "standing": F.expr(f"CASE license WHEN '{UNKNOWN}' THEN 0 WHEN '{RESERVED}' THEN 1 ELSE 2 END"),
+    }
+    own = settle(latest(matched.unionByName(unmatched, allowMissingColumns=True).withColumns(ranks), "row", _PREFERENCE))
 
     granted = latest(own.where("is_license_file"), "folder", [*_PREFERENCE, "path"])
     inherited = _inherited(scanned.select("folder"), granted.select("folder", "license", "cosine", "path"))

@@ -1,13 +1,14 @@
 """Files get the licence they state, or that of the nearest licence file above them."""
 
 import math
+import random
 import re
 import textwrap
 from collections import Counter
 
 import pytest
 
-from inkmill.llm.license_templates import RESERVED, TEMPLATES
+from inkmill.llm.license_templates import RESERVED, TEMPLATES, UNKNOWN
 from inkmill.llm.licenses import scan_licenses
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import assert_rows, final_plan
@@ -24,6 +25,7 @@ def as_header(license_id):
 
 def test_own_licences_win_and_others_come_from_the_nearest_folder_above(spark):
     mit = f"Copyright (c) 2020 Some Body\n\n{textwrap.fill(TEMPLATES['MIT'][-1])}"
+    lines = "\ncode\n" * 250
     cases = [
         ("a/LICENSE", mit, "MIT", "own", "a/LICENSE"),
         ("a/src/deep/x.py", "code", "MIT", "inherited", "a/LICENSE"),
@@ -35,7 +37,13 @@ def test_own_licences_win_and_others_come_from_the_nearest_folder_above(spark):
         ("a/vendor/COPYING.txt", as_header("Apache-2.0"), "Apache-2.0", "own", "a/vendor/COPYING.txt"),
         ("/a//vendor/lib/y.py", None, "Apache-2.0", "inherited", "a/vendor/COPYING.txt"),
         ("a/vendored/z.py", "", "MIT", "inherited", "a/LICENSE"),
-        ("a/docs/LICENSE", "She lost her driving license last year.", "MIT", "inherited", "a/LICENSE"),
+        ("a/docs/story", "She lost her driving license last year.\nMit.", "MIT", "inherited", "a/LICENSE"),
+        ("a/closed/LICENSE", "You may run one copy, and show it to nobody.", UNKNOWN, "own", "a/closed/LICENSE"),
+        ("a/closed/code.c", "code", UNKNOWN, "inherited", "a/closed/LICENSE"),
+        ("a/tagged.c", "// SPDX-License-Identifier: BUSL-1.1", UNKNOWN, "own", "a/tagged.c"),
+        ("a/old.c", as_header("GPL-3.0").replace("version 3", "version 1"), UNKNOWN, "own", "a/old.c"),
+        ("a/art/LICENSE", "Released under CC BY-NC 4.0", "CC-BY-NC-4.0", "own", "a/art/LICENSE"),
+        ("a/quoting.c", f"SPDX-License-Identifier: GPL-3.0{lines}{as_header('Apache-2.0')}", "GPL-3.0", "own", "a/quoting.c"),
         ("ab/other.py", "code", None, None, None),
         ("b/long.txt", prose(0, 60_000) + "\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "own", "b/long.txt"),
         (None, "All rights reserved.", RESERVED, "own", None),
@@ -70,3 +78,45 @@ def test_equal_licence_files_go_by_the_alphabet_and_no_files_give_no_rows(spark)
     rows = files(spark, [(1, "LICENSE-A", "MIT License"), (2, "LICENSE-B", "MIT License"), (3, "src/x", "")])
     assert scan_licenses(rows).where("doc_id = 3").first().license_path == "LICENSE-B"
     assert_rows(scan_licenses(rows.limit(0)), [])
+
+
+def test_every_template_finds_itself(spark):
+    rows = [(at, name, text) for name, texts in TEMPLATES.items() for at, text in enumerate(texts)]
+    assert_rows(scan_licenses(files(spark, rows)).select("path", "license", "cosine"), [(name, name, 1.0) for _, name, _ in rows])
+
+
+def test_a_random_tree_is_scanned_as_by_scoring_every_line(spark):
+    templates = {"ab-1": ["use ab 1 as you see fit"], "cd-2": ["use cd 2 but do not sell it", "forbidden by cd"]}
+    chance, idf = random.Random(0), {}
+
+    def vector(text):
+        counts = Counter(text.split() + [" ".join(pair) for pair in zip(text.split(), text.split()[1:])])
+        return {term: (1 + math.log(count)) * idf.get(term, 2) for term, count in counts.items()}
+
+    holders = Counter(term for texts in templates.values() for term in set().union(*map(vector, texts)))
+    idf |= {term: 1 + math.log(3 / (1 + count)) for term, count in holders.items()}
+
+    def own(path, text):
+        found, stated = [(False, 0, UNKNOWN)] * path.endswith("LICENSE"), vector(text)
+        for name, template in ((name, vector(one)) for name, texts in templates.items() for one in texts):
+            shared = stated.keys() & template.keys()
+            product = sum(stated[term] * template[term] for term in shared)
+            cosine = product / math.hypot(*stated.values()) / math.hypot(*template.values())
+            if cosine >= 0.6 and any(" " in term for term in shared):
+                agrees = template.keys() & name.split("-") <= shared
+                found.append((agrees, cosine, name if agrees else UNKNOWN))
+        return max(found)[2] if found else None
+
+    def garbled():
+        words = chance.choice(sum(templates.values(), [])).split()
+        return " ".join(word if chance.random() < 0.7 else chance.choice(["x", "1", "cd"]) for word in words)
+
+    folders = ["/".join(chance.choices("abc", k=chance.randint(1, 4))) for _ in range(400)]
+    texts = {f"{folder}/{at if at % 15 else 'LICENSE'}": garbled() for at, folder in enumerate(folders)}
+    expected = []
+    for path, text in texts.items():
+        above = [f"{path[:at]}/LICENSE" for at, letter in enumerate(path) if letter == "/"]
+        sources = [source for source in above if source in texts] + [path] * bool(own(path, text))
+        expected.append((path, own(sources[-1], texts[sources[-1]]), sources[-1]) if sources else (path, None, None))
+    scanned = scan_licenses(files(spark, [(0, *file) for file in texts.items()]), templates)
+    assert_rows(scanned.select("path", "license", "license_path"), expected)
