@@ -26,9 +26,9 @@ from inkmill.llm.pii_rules import CERTAIN, KINDS, LABELERS, POSSIBLE, Candidate,
 from inkmill.operators.columns import named, project
 from inkmill.operators.parallel import spread
 
-# Labelers and features see this much of a candidate and of each side of it.
-VIEW_CHARACTERS = 80
+# Labelers and features see a whole candidate, and this many words on each side of it.
 CONTEXT_WORDS = 3
+_NEXT_WORDS, _LAST_WORDS = (regex.compile(r"\w+(?:-\w+)?", direction) for direction in (0, regex.REVERSE))
 
 # Before any evidence, a labeler counts as right in 7 of 10 votes.
 PRIOR_RIGHT, PRIOR_VOTES = 7, 10
@@ -49,10 +49,9 @@ def _matches(pattern: Pattern, is_certain: bool, text: str) -> Iterator[Candidat
     for match in regex.finditer(f"{pattern.guard}(?:{pattern.expression})", text, overlapped=pattern.overlaps_itself):
         start, end = match.span(match.lastgroup or 0)
         if pattern.accepts(text[start:end]):
-            sides = text[max(start - VIEW_CHARACTERS, 0) : start], text[end : end + VIEW_CHARACTERS]
-            before, after = (regex.findall(r"[\w-]+", side.lower()) for side in sides)
-            seen = text[start : min(end, start + VIEW_CHARACTERS)]
-            yield Candidate(pattern.kind, start, end, is_certain, seen, before[-CONTEXT_WORDS:], after[:CONTEXT_WORDS])
+            sides = _LAST_WORDS.finditer(text, 0, start), _NEXT_WORDS.finditer(text, end)
+            before, after = ([word[0].lower() for word in itertools.islice(side, CONTEXT_WORDS)] for side in sides)
+            yield Candidate(pattern.kind, start, end, is_certain, text[start:end], before[::-1], after)
 
 
 def _candidates(texts: pa.Array) -> Iterator[list[Candidate]]:
@@ -192,7 +191,7 @@ def fit_span_model(documents: DataFrame, max_examples: int = 50_000, examples_pe
 
 
 def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
-    """For each row: its `doc_id` and `spans`. Repeated rows and null ids stay, and other columns are ignored."""
+    """For each row, if any: its `doc_id` and `spans`. Repeated rows and null ids stay; other columns are ignored."""
     return project(spread(documents.select("doc_id", "text")), "doc_id", spans=model.spans())
 
 

@@ -96,3 +96,10 @@ def test_reliabilities_are_recovered_without_any_true_label():
     votes = opinions * (chance.random((30_000, 5)) < 0.6)
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
     assert estimate_reliabilities(patterns, counts) == pytest.approx(true_reliabilities, abs=0.02)
+
+
+def test_a_candidate_is_judged_whole_and_by_words_at_any_distance(spark):
+    texts = [f"{'n' * letters} [at] example [dot] com" for letters in (55, 64, 75, 5000)] + [f"call{' ' * 500}5550147"]
+    rows = documents(spark, texts)
+    masked = mask_personal_data(rows, fit_span_model(rows))
+    assert_rows(masked.select("text"), zip(["<EMAIL>"] * 4 + [f"call{' ' * 500}<PHONE>"]))
