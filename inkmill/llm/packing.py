@@ -94,8 +94,9 @@ def pack_pieces(
     """Add to each row of `token_pieces` its `sequence_id` and its `offset` there, which leaves no gaps.
 
     Pieces are dealt to `shards` in turn, so a document that is repeated often or is very long loads none of them
-    more than the others. A shard's pieces arrive in a shuffled order, which mixes sources within a sequence.
-    Other columns are carried along, except those of the two added names.
+    more than the others. A shard's pieces arrive in a shuffled order, which mixes sources within a sequence and
+    spreads the copies of a document over different ones. Other columns are carried along, except those of the two added
+    names.
     """
     pieces = pieces.drop("sequence_id", "offset")
     schema = pieces.selectExpr("*", "bigint(NULL) AS sequence_id", "bigint(NULL) AS offset").schema
@@ -108,6 +109,8 @@ def pack_pieces(
             number, offset = np.fromiter(map(bins.place, batch["length"].to_pylist()), (np.int64, 2)).T
             yield pa.record_batch([*batch.columns, first_id + number, offset], names)
 
-    # A retried task deals its rows as the lost one did, and the sort fixes the order in which they are placed.
-    arrival = F.xxhash64("doc_id", "piece"), "doc_id", "piece", "length"
-    return pieces.repartition(shards).sortWithinPartitions(*arrival).mapInArrow(pack_shard, schema)
+    # A retried task deals its rows as the lost one did, and the first sort numbers them as it did. The second
+    # shuffles them by that number, which also parts the copies of a piece.
+    numbered = pieces.repartition(shards).sortWithinPartitions("doc_id", "piece", "length")
+    arriving = numbered.select(F.struct("*").alias("row"), F.xxhash64(F.monotonically_increasing_id()).alias("arrival"))
+    return arriving.sortWithinPartitions("arrival").select("row.*").mapInArrow(pack_shard, schema)

@@ -131,3 +131,9 @@ def test_shards_fill_their_sequences_and_reruns_and_retries_agree(spark):
             raise OSError("an executor loss, made up for the test")
 
     assert rows_of(packed.mapInArrow(lose_first_attempt, packed.schema)) == rows_of(packed)
+
+
+def test_the_copies_of_a_document_go_to_different_sequences(spark):
+    pieces = spark.range(3000).selectExpr("id % 1000 AS doc_id", "0 AS piece", "500L AS length")
+    together = pack_pieces(pieces, 2).groupBy("sequence_id", "doc_id").count().where("count > 1")
+    assert together.count() < 20
