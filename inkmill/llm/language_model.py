@@ -7,6 +7,7 @@ member. So probabilities are normalised over the whole vocabulary, which stays a
 """
 
 import copy
+import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -14,12 +15,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkmill.functions.text import or_default
-from inkmill.llm.arrays import row_sums, to_lists
+from inkmill.llm.arrays import from_lists, row_sums, to_lists
 from inkmill.llm.batches import bounded, over_texts, structs, whole_text
 from inkmill.llm.frames import settle, settle_counting
 from inkmill.llm.log_bilinear import LogBilinear
@@ -29,15 +29,22 @@ from inkmill.operators.parallel import spread
 
 # No word holds white space, so none can be mistaken for the end token.
 END_TOKEN = "\n"
+
+# A longer token takes the room of several among those that tasks carry, and must be commoner accordingly.
 COMMON_TOKEN_BYTES = 32
 
+# Weights are averaged as whole multiples of this, so that the order of the sum can't matter.
+_RESOLUTION = 2.0**-32
+
 
 @dataclass(frozen=True)
 class Design:
     """The size of the model and how it is trained.
 
-    Tasks carry the counts of the short tokens that make up one `common_tokens`-th of the corpus or more, which are at
-    most that many; other counts are joined. Training passes once over all texts, a part in each of `averagings`.
+    Tasks carry the counts of the tokens that make up one `common_tokens`-th of the corpus or more, which are at most
+    that many; other counts are joined. Training passes once over all texts, which are dealt by their hashes into shards
+    of about `shard_tokens`. Several shards are learned side by side and then averaged, at least `averagings` times,
+    and the more often the larger the corpus is.
     """
 
     token_units: int = 256
@@ -45,6 +52,7 @@ class Design:
     context: int = 4
     dimensions: int = 16
     averagings: int = 3
+    shard_tokens: int = 1 << 20
     common_tokens: int = 1 << 20
 
 
@@ -86,24 +94,38 @@ def _unit_masses(counts: DataFrame, units: Units) -> np.ndarray:
     return masses
 
 
-def _train(network: LogBilinear, units: Units, texts: DataFrame, seed: int) -> None:
-    """Let every task train the network on its own texts, and average the results by their numbers of tokens."""
+def _learn_side_by_side(network: LogBilinear, texts: DataFrame, shards: int, tokens: int) -> None:
+    """Let each `shard` of the encoded texts train its own copy, and average the copies by their shares of `tokens`."""
 
-    def train_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, tokens = copy.deepcopy(network), 0
-        random = np.random.default_rng([seed, TaskContext.get().partitionId()])
-        for batch in bounded(batches):
-            distinct, places, lengths = _tokens(batch["text"])
-            own.learn(units.of(distinct)[places], lengths, random)
-            tokens += len(places)
-        if tokens:
-            weighted = np.append(own.state.ravel(), 1.0) * tokens
-            yield pa.record_batch({"place": np.arange(len(weighted)), "value": weighted})
+    def train_alone(shard: pa.Table) -> pa.Table:
+        own, shard = copy.deepcopy(network), shard.sort_by("hash")
+        random = np.random.default_rng(shard["hash"][0].as_py() % 2**64)
+        units, lengths = from_lists(shard["units"])
+        own.learn(units, lengths, random)
+        weighted = np.rint(own.state.ravel().astype(np.float64) * (len(units) / tokens / _RESOLUTION))
+        return pa.table({"place": np.arange(len(weighted)), "value": weighted.astype(np.int64)})
 
-    trained = texts.mapInArrow(train_alone, "place bigint, value double")
+    dealt = texts.repartitionById(shards, "shard").groupBy("shard")
+    trained = dealt.applyInArrow(train_alone, "place bigint, value bigint")
     sums = trained.groupBy("place").agg(F.sum("value").alias("value")).toArrow().sort_by("place")["value"].to_numpy()
-    if len(sums):
-        network.state[:] = (sums[:-1] / sums[-1]).reshape(network.state.shape)
+    network.state[:] = (sums * _RESOLUTION).reshape(network.state.shape)
+
+
+def _train(network: LogBilinear, units: Units, documents: DataFrame, total: int, design: Design) -> None:
+    """Pass once over all texts, in an order that depends on them alone and not on how they are partitioned."""
+
+    def encode(texts: pa.Array) -> pa.Array:
+        distinct, places, lengths = _tokens(texts)
+        return to_lists(units.of(distinct)[places], lengths)
+
+    turns = max(design.averagings, round((total / design.shard_tokens) ** (1 / 3)))
+    shards = math.ceil(total / design.shard_tokens / turns) or 1
+    encoded = project(documents, hash=F.xxhash64("doc_id", "text"), units=over_texts("text", encode, "array<int>"))
+    slot = F.pmod("hash", turns * shards)
+    places = {"turn": slot % turns, "shard": F.floor(slot / turns).cast("int"), "length": F.size("units")}
+    dealt = settle(encoded.withColumns(places).sortWithinPartitions("turn"))
+    for turn, tokens in sorted(dealt.groupBy("turn").sum("length").collect()):
+        _learn_side_by_side(network, dealt.where(F.col("turn") == turn), shards, tokens)
 
 
 @dataclass(frozen=True)
@@ -120,21 +142,23 @@ class LanguageModel:
 
 
 def fit_language_model(documents: DataFrame, design: Design = Design()) -> LanguageModel:
-    """Count and learn from every token of every `text`. Without texts, the model finds all units equally likely."""
-    texts = project(documents, text=whole_text())
-    counted = spread(texts).mapInArrow(_count_tokens, "token string, count bigint")
+    """Count and learn from every token of every `text`. Without texts, the model finds all units equally likely.
+
+    The same rows give the same model however they are partitioned. `doc_id` only spreads copies over the shards.
+    """
+    texts = spread(project(documents, "doc_id", text=whole_text()))
+    counted = texts.select("text").mapInArrow(_count_tokens, "token string, count bigint")
     summed = counted.groupBy("token").agg(F.sum("count").alias("count"))
     counts, distinct, total = settle_counting(summed, F.sum("count"))
     total = total or 0
 
-    is_common = (F.col("count") >= total / design.common_tokens) & (F.octet_length("token") <= COMMON_TOKEN_BYTES)
+    is_common = F.col("count") >= F.ceil(F.octet_length("token") / COMMON_TOKEN_BYTES) * (total / design.common_tokens)
     common = counts.where(is_common).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
     units = Units(pa.array(common["token"][: design.token_units].to_pylist(), pa.string()), design.ending_units)
     masses = _unit_masses(counts, units)
 
     network = LogBilinear(masses, design.context, design.dimensions)
-    for part in range(design.averagings):
-        _train(network, units, texts.where(F.pmod(F.xxhash64("text"), F.lit(design.averagings)) == part), part)
+    _train(network, units, texts, total, design)
     return LanguageModel(counts, total, distinct, common, units, masses, network)
 
 

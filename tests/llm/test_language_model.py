@@ -66,4 +66,33 @@ def test_held_out_documents_are_likelier_than_under_unigrams(spark, sample_dir):
     held_out = queries.language_model_scores(spark, str(sample_dir / "sf0.01")).where("held_out").collect()
     assert all(zlib.crc32(str(row.doc_id).encode()) % 7 == 2 for row in held_out)
     assert sum(row.score > row.base_score for row in held_out) > 0.9 * len(held_out)
-    assert sum(row.score - row.base_score for row in held_out) / sum(row.n_tokens for row in held_out) > 0.15
+    assert sum(row.score - row.base_score for row in held_out) / sum(row.n_tokens for row in held_out) > 0.3
+
+
+def test_the_model_is_the_same_however_its_texts_are_partitioned(spark):
+    rows, design = documents(spark, [prose(at % 150, 100) for at in range(200)]), Design(shard_tokens=2000)
+    one, other = (fit_language_model(rows.repartition(count), design).network.state for count in (1, 48))
+    assert np.array_equal(one, other)
+
+
+def test_the_network_agrees_with_a_plain_forward_pass_and_a_numerical_gradient():
+    chance, frequencies = np.random.default_rng(0), np.arange(1.0, 6)
+    network = LogBilinear(frequencies, context=2, dimensions=3)
+    network.state[0] = weights = chance.normal(0, 0.5, network.state.shape[1])
+
+    def lifts(flat, last, before_last):
+        inputs, positions, outputs, biases = network._parts(flat)
+        return outputs @ (inputs[last] @ positions[0] + inputs[before_last] @ positions[1]) + biases
+
+    units, histories, noise = [3, 0, 4], [(5, 5), (3, 5), (0, 3)], [1, 3]
+    scores = [frequencies * np.exp(lifts(weights, *history)) for history in histories]
+    plain = [math.log(score[unit] / score.sum()) for score, unit in zip(scores, units)]
+    assert network.log_probabilities(np.array(units), np.array([3])) == pytest.approx(plain, rel=1e-4)
+
+    def likelihood(flat):
+        odds = [lifts(flat, *history) - math.log(len(noise)) for history in histories]
+        return -sum(np.logaddexp(0, -row[unit]) + np.logaddexp(0, row[noise]).sum() for row, unit in zip(odds, units))
+
+    numerical = [(likelihood(weights + step) - likelihood(weights - step)) / 2e-5 for step in 1e-5 * np.eye(len(weights))]
+    gradient = network.gradient(np.array(histories).T[:, None], np.array([units]), np.array([noise]))
+    assert gradient == pytest.approx(numerical, abs=1e-4)
