@@ -6,6 +6,7 @@ Hashing", 2017), and only a few low-order bits of each bin are stored (Li and K
 """
 
 import functools
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -99,3 +100,14 @@ def fingerprint_documents(documents: DataFrame, fingerprinter: Fingerprinter = F
     Repeated rows and null ids stay as they are, and other columns are ignored.
     """
     return project(spread(documents.select("doc_id", "text")), "doc_id", fingerprint=fingerprinter.fingerprint("text"))
+
+
+def compare_texts(rows: DataFrame, others: Sequence[str], fingerprinter: Fingerprinter = Fingerprinter()) -> DataFrame:
+    """The rows with the `fingerprint` of their `text`, and for each of the text columns `others` two more columns.
+
+    `<other>_fingerprint` is its fingerprint, and `near_<other>` its likeness to `text`. Columns of these names are
+    replaced. A null text is empty.
+    """
+    prints = {f"{other}_fingerprint": fingerprinter.fingerprint(other) for other in others}
+    likenesses = {f"near_{other}": fingerprinter.likeness("fingerprint", name) for other, name in zip(others, prints)}
+    return rows.withColumns({"fingerprint": fingerprinter.fingerprint("text"), **prints}).withColumns(likenesses)

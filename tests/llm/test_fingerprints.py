@@ -2,9 +2,14 @@
 
 import statistics
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from inkmill.llm.fingerprints import Fingerprinter, as_hex, fingerprint_documents
+from inkmill.llm.arrays import mix
+from inkmill.llm.fingerprints import Fingerprinter, as_hex, compare_texts, fingerprint_documents
+from inkmill.llm.neighbours import with_next_text
+from inkmill.llm.words import shingle_hashes
 from tests.llm.corpus import documents, edited, odd_rows, prose, shingles_of, with_clashing_columns
 from tests.support import assert_rows
 
@@ -41,3 +46,26 @@ def test_odd_rows_have_equal_fingerprints_just_where_their_words_are_equal(spark
     assert by_id[0] == by_id[1] == by_id[2] and by_id[4] == by_id[20]
     assert len(set(by_id.values())) == len(by_id) - 3
     assert_rows(fingerprint_documents(rows.limit(0)), [])
+
+
+@pytest.mark.parametrize("words", [0, 9, 300])
+def test_a_fingerprint_is_that_of_plain_binning_and_densification(words):
+    fingerprinter, texts, least = Fingerprinter(bins=16), pa.array([prose(words, words)]), {}
+    for value in sorted(shingle_hashes(texts)[0].tolist()):
+        least.setdefault(value % 16, value // 16)
+    salts = mix(np.arange(16 * 16)).tolist()
+    lenders = [own if own in least else min(least, key=lambda other: salts[16 * other + own]) for own in range(16)]
+    low_bits = mix(np.array([least[lender] ^ salt for lender, salt in zip(lenders, salts)], np.uint64)) % 16
+    ((number,),) = fingerprinter.of_texts(texts).to_pylist()
+    assert [number >> 4 * place & 15 for place in range(16)] == low_bits.tolist()
+
+
+def test_neighbours_are_found_among_distinct_ids_and_compared(spark):
+    rows = [(None, "loose"), (1, None), (5, "five"), (5, "five"), (5, "also five"), (9, "five"), (9, "five")]
+    beside = with_next_text(with_clashing_columns(documents(spark, rows)))
+    following = ["", "five", "", "", "", "five", "five"]
+    assert_rows(beside, [(doc_id, text or "", other) for (doc_id, text), other in zip(rows, following)])
+    compared = compare_texts(with_clashing_columns(beside), ["next_text"])
+    assert [row.doc_id for row in compared.where("near_next_text = 1").collect()] == [9, 9]
+    assert_rows(with_next_text(documents(spark, [(None, "a")])), [(None, "a", "")])
+    assert_rows(with_next_text(documents(spark, [])), [])
