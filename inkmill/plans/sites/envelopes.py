@@ -15,13 +15,13 @@ from inkmill.functions.lists import distinct_by, entry_count
 from inkmill.functions.pages import Page
 from inkmill.functions.text import ColumnOrName, or_default, present
 from inkmill.jobs import job
-from inkmill.operators.columns import named, project, struct_of
+from inkmill.operators.columns import literal_rows, named, project, struct_of
 from inkmill.operators.keyed import latest, union_all
-from inkmill.operators.materialize import checkpoint
+from inkmill.operators.materialize import checkpoint, save_measuring
 from inkmill.operators.parallel import run_together
-from inkmill.plans.responses import FETCH_ORDER, good_pages, has_content, is_blocked, requests_for_ids
+from inkmill.plans.responses import FETCH_ORDER, good_pages, has_content, is_blocked, of_kind, requests_for_ids
 from inkmill.plans.sites import al, ap, mal, mal_api, mu
-from inkmill.plans.sites.assembly import record_identity
+from inkmill.plans.sites.assembly import last_request, record_identity
 from inkmill.sources.collections import read
 from inkmill.sources.schemas import SOURCE_RECORD
 from inkmill.sources.store import Store
@@ -31,6 +31,8 @@ from inkmill.sources.store import Store
 _SERIAL_BITS = 20
 _FIRST_RECORD_ID = 2**62
 
+_MU_KINDS = ("mu_main", "mu_comments")
+
 
 def _text_map(**facts: ColumnOrName) -> Column:
     """A map of those of the facts that are present."""
@@ -131,7 +133,7 @@ def _from_mu(fetch_log: DataFrame) -> DataFrame:
     written = F.filter("comments", lambda comment: comment["content"] != "")
     comments = _renamed(written, user="author", date="posted", text="content")
     threads = _from_all_pages(mu.comment_pages(fetch_log), "thread", comments)
-    works = _with_parts(_requested_pages(fetch_log, "mu", ["mu_main", "mu_comments"]), series, threads)
+    works = _with_parts(_requested_pages(fetch_log, "mu", _MU_KINDS), series, threads)
     return works.withColumns({
         "status": F.when(entry_count("thread") > 0, "ok").otherwise(or_default("status", "no_comments")),
         "reviews": F.flatten(F.array_compact(F.array(_texts_as_reviews(), F.array_distinct("thread")))),
@@ -163,6 +165,27 @@ SOURCE_RECORDS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+# The kinds of request that each source's records are made from.
+SOURCE_KINDS = {
+    "mal": mal.PAGE_KINDS,
+    "mal_api": tuple(mal_api.PARTS.values()),
+    "ap": ap.PAGE_KINDS,
+    "mu": _MU_KINDS,
+    "al": ("al_batch",),
+}
+
+
+def _with_subject(fetch_log: DataFrame) -> DataFrame:
+    """The sources' requests with their `origin` and `subject`, all of whose requests must be read together.
+
+    That is a work, except at `al`: only a batch's body says which works it answers, so all batches are one subject.
+    """
+    origin = F.coalesce(*(F.when(F.col("kind").isin(*kinds), source) for source, kinds in SOURCE_KINDS.items()))
+    subject = F.when(origin == "al", "").otherwise(or_default("source_id", ""))
+    requests = of_kind(fetch_log, *(kind for kinds in SOURCE_KINDS.values() for kind in kinds))
+    return requests.withColumns({"origin": origin, "subject": subject})
+
+
 def envelopes(fetch_log: DataFrame, source: str) -> DataFrame:
     """A source's records as `source_records` entries. The same requests give the same `record_id`."""
     arrival = F.shiftleft("fetch_id", _SERIAL_BITS).bitwiseOR(F.col("serial") % 2**_SERIAL_BITS)
@@ -175,15 +198,24 @@ def source_record_ingest(spark: SparkSession, data_dir: str, store_dir: str | No
     """Add what the fetch log shows of each work on the review sites and the JSON service to `source_records`.
 
     Returns the new entries. With the store as their data folder, all jobs on collected records can then run on them.
+    A rerun parses only the works that have further requests, which `ingested_requests` tells.
     """
-    fetch_log = read(spark, data_dir, "fetch_log")
+    store, fetch_log = Store(spark, store_dir), _with_subject(read(spark, data_dir, "fetch_log"))
+    seen = store.table("ingested_requests", "origin", "subject")
+    changed = fetch_log.groupBy(*seen.key).agg(*last_request())
+    changed = changed.join(seen.read(), changed.columns, "left_anti") if seen.exists() else changed
+    changed, sources = save_measuring(changed, F.collect_set("origin"))
+    fetch_log = fetch_log.join(changed, seen.key, "left_semi") if seen.exists() else fetch_log
 
     def extract(source: str) -> DataFrame:
-        return checkpoint(envelopes(fetch_log, source))
+        return checkpoint(envelopes(fetch_log.drop(*seen.key), source))
 
-    entries = union_all(run_together(spark, *(partial(extract, source) for source in SOURCE_RECORDS)))
+    extracted = run_together(spark, *(partial(extract, source) for source in sources))
+    entries = union_all([*extracted, literal_rows(spark, [], SOURCE_RECORD.toDDL())])
+    inserted = store.table("source_records", "record_id").insert_absent(entries)
+    seen.upsert(changed)
     return project(
-        Store(spark, store_dir).table("source_records", "record_id").insert_absent(entries),
+        inserted,
         record_key="_id",
         source="source",
         status="status",

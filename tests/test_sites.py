@@ -2,7 +2,7 @@
 
 import pytest
 
-from inkmill.plans.sites import al, ap, mal, mal_api, mu
+from inkmill.plans.sites import al, ap, envelopes, mal, mal_api, mu
 from inkmill.plans.sites.backlog import crawl_resume_point, id_range_backlog, site_collection_plan
 from inkmill.plans.sites.envelopes import source_record_ingest
 from inkmill.plans.sites.ranking import ranking_crawl
@@ -104,6 +104,21 @@ def test_responses_are_ingested_once_as_records_that_other_jobs_can_read(spark,
     )
 
 
+def test_a_rerun_parses_only_the_works_with_further_requests(spark, data, store_dir, monkeypatch):
+    data_dir = data(fetch_log=[fetch(1, "mu_main", "1", "<p>"), fetch(2, "mu_main", "2", "<p>")])
+    parsed, extract = [], envelopes.envelopes
+
+    def noting(fetch_log, source):
+        parsed.append(sorted(row.fetch_id for row in fetch_log.collect()))
+        return extract(fetch_log, source)
+
+    monkeypatch.setattr(envelopes, "envelopes", noting)
+    assert [source_record_ingest(spark, data_dir, store_dir).count() for _ in range(2)] == [2, 0]
+    add_file(data_dir, "fetch_log", [fetch(3, "mu_comments", "2", comment_page("late"), 1, when="2025-07-01")])
+    assert_rows(source_record_ingest(spark, data_dir, store_dir), [("mu_2", "mu", "ok", 1, 0)])
+    assert parsed == [[1, 2], [2, 3]]
+
+
 def review_block(number):
     return f'<div class="borderDark"><div class="text">review {number}</div><a href="/reviews/{number}"></a></div>'
 
