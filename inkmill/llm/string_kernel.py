@@ -7,7 +7,7 @@ distinct word needs to be compared with the landmarks only once.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +21,11 @@ GAP_DECAY = 0.8
 MOST_SKIPPED = 2
 
 # The normalised kernel is raised to this power, so that the faint likeness of many harmless words doesn't add up.
-DEGREE = 3
+DEGREE = 2
+
+# The margin of a sentence without words. It isn't learned: the clean training sentences are only the hardest ones, and
+# would let it rise until a sentence that is like no landmark counts as toxic.
+BIAS = -0.5
 
 # A feature is sorted as one number: the word's place in its chunk, then the hashed letters, then the letters skipped.
 _CHUNK_WORDS = 1 << 11
@@ -51,7 +55,7 @@ def _subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndar
 class Landmarks:
     """The words through which the kernel is approximated, in an inverted index of their subsequences."""
 
-    def __init__(self, words: Sequence[str]):
+    def __init__(self, words: Collection[str]):
         if len(words) > _CHUNK_WORDS:
             raise ValueError(f"There can be {_CHUNK_WORDS} landmarks at most.")
         self.words = list(words)
@@ -113,17 +117,20 @@ class KernelMachine:
 
 
 def _least_squared_hinge(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
-    """The weights of a linear SVM with squared hinge loss, by Newton steps over the examples inside the margin."""
+    """The weights of a linear SVM with `BIAS` and squared hinge loss, by Newton steps over the examples in the margin."""
+
+    def shortfalls(weights: np.ndarray) -> np.ndarray:
+        return np.maximum(1 - signs * (features @ weights + BIAS), 0)
 
     def objective(weights: np.ndarray) -> float:
-        return weights @ weights + cost * np.sum(np.maximum(1 - signs * (features @ weights), 0) ** 2)
+        return weights @ weights + cost * np.sum(shortfalls(weights) ** 2)
 
     weights = np.zeros(features.shape[1], np.float32)
     while True:
-        inside = signs * (features @ weights) < 1
+        inside = shortfalls(weights) > 0
         active = features[inside]
-        optimum = np.linalg.solve(active.T @ active + np.eye(len(weights)) / cost, signs[inside] @ active)
-        best = min((weights + (optimum - weights).astype(np.float32) / 2**halved for halved in range(5)), key=objective)
+        optimum = np.linalg.solve(active.T @ active + np.eye(len(weights)) / cost, (signs[inside] - BIAS) @ active)
+        best = min((weights + (optimum - weights).astype(np.float32) / 2**halved for halved in range(9)), key=objective)
         if objective(best) >= 0.999 * objective(weights):
             return weights
         weights = best
@@ -132,6 +139,6 @@ def _least_squared_hinge(features: np.ndarray, signs: np.ndarray, cost: float) -
 def fit_machine(landmarks: Landmarks, sentences: pa.ListArray, labels: np.ndarray, cost: float) -> KernelMachine:
     """The SVM that tells the sentences with a true label from the others, where `cost` weighs its errors."""
     to_features = landmarks.nystroem_map()
-    features = np.pad(landmarks.sentence_kernel(sentences) @ to_features, ((0, 0), (0, 1)), constant_values=1)
+    features = landmarks.sentence_kernel(sentences) @ to_features
     weights = _least_squared_hinge(features, np.where(labels, 1, -1).astype(np.float32), cost)
-    return KernelMachine(landmarks, to_features @ weights[:-1], float(weights[-1]))
+    return KernelMachine(landmarks, to_features @ weights, BIAS)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from inkmill.functions.text import ColumnOrName
 from inkmill.llm.arrays import from_binaries, from_lists, mix, offsets_of, owners, ranges, row_sums, sigmoid, to_lists
 from inkmill.llm.batches import over_texts, structs, whole_text
-from inkmill.llm.frames import settle, settle_counting
+from inkmill.llm.frames import settle
 from inkmill.llm.string_kernel import KernelMachine, Landmarks, fit_machine
 from inkmill.llm.words import WordMemo, shingle_hashes, spaced_words
 from inkmill.operators.columns import named, project
@@ -32,11 +32,7 @@ THRESHOLD = 0.5
 # A longer sentence is judged in parts of this many words.
 SENTENCE_WORDS = 16
 
-# A labelled text gives at most so many training sentences per turn, without words longer than so many letters.
-SENTENCES_PER_TEXT = 8
-TRAINING_WORD_LETTERS = 40
-
-# Labelled texts that agree in one of so many MinHash values count as copies of each other.
+# Labelled texts that agree in one of so many MinHash values are compared, to see whether they are copies.
 COPY_HASHES = 8
 
 # The log-likelihood ratio from which a word's link to the label counts, unless even the best words are near it.
@@ -53,14 +49,18 @@ _SPELLED_OUT = r"(?:^|[^\p{L}\p{M}])(\p{L}(?: \p{L}){2,})(?:[^\p{L}\p{M}]|$)"
 class Training:
     """How the model is fitted: on a random sample of at most `max_examples` labelled texts, in `turns` turns.
 
-    Landmarks are the `suspects` words that best predict the label, and the `look_alikes` clean words that the machine
-    confuses most with them. Each turn adds the `clean_sentences` that it judges worst. Toxic sentences are also learned
-    with a letter inserted in every word. `cost` weighs errors against the width of the margin.
+    Texts whose shingles have a Jaccard similarity of `copy_similarity` share the weight of one. Landmarks are the
+    `suspects` words that best predict the label, fragments of those, and the `look_alikes` clean words that the machine
+    confuses most with them. Each turn takes a random sample of at most `toxic_sentences`, which are also learned with
+    inserted letters and gaps, and adds the `clean_sentences` that it judges worst. `cost` weighs errors against the
+    width of the margin.
     """
 
     max_examples: int = 20_000
+    copy_similarity: float = 0.5
     suspects: int = 256
     look_alikes: int = 128
+    toxic_sentences: int = 5_000
     clean_sentences: int = 5_000
     turns: int = 3
     cost: float = 2.0
@@ -121,7 +121,7 @@ class _Reader:
         words, lengths, counts = _sentences(texts)
         margins = self._margins(words, lengths)
         order, place = np.lexsort((-margins, owners(counts))), ranges(0, counts)
-        chosen = (place == 0) | (margins[order] > 0) & (place < SENTENCES_PER_TEXT)
+        chosen = (place == 0) | (margins[order] > 0)
         sentences = to_lists(words, lengths).take(order[chosen])
         spelled = to_lists(_letters(sentences.flatten()), lengths[order[chosen]])
         return to_lists(structs(margin=margins[order[chosen]], words=spelled), row_sums(chosen, counts))
@@ -140,8 +140,8 @@ class ToxicityModel:
         return over_texts(text, lambda texts: pa.array(sigmoid(reader.evidence(texts) @ weights)), "double")
 
 
-def _examples(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """A sample of `text` and `toxic` without near copies, which would cast suspicion on a text's every rare word."""
+def _examples(documents: DataFrame, labels: DataFrame, most: int, copy_similarity: float) -> DataFrame:
+    """A sample of `text` and `toxic`. Near copies share a `weight` of 1, or they'd cast suspicion on every rare word."""
     labelled = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     sample = labelled.agg(F.expr("max(int(toxic)) = 1 AS toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
@@ -149,14 +149,24 @@ def _examples(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     def min_hashes(batch: pa.Array) -> pa.Array:
         hashes, counts = shingle_hashes(batch)
         least = [np.minimum.reduceat(mix(hashes + salt), offsets_of(counts)[:-1]) for salt in range(COPY_HASHES)]
-        return to_lists(np.column_stack(least).ravel().view(np.int64), np.full(len(batch), COPY_HASHES))
-
-    texts = texts.groupBy("doc_id", "toxic").agg(F.max(whole_text()).alias("text"))
-    hashed = settle(texts.withColumn("hashes", over_texts("text", min_hashes, "array<bigint>")))
-    by_hash = project(hashed, "doc_id", "toxic", hash=F.explode("hashes")).groupBy("hash", "toxic")
-    firsts = by_hash.agg(F.min("doc_id").alias("doc_id"))
-    originals = firsts.groupBy("doc_id").count().where(F.col("count") == COPY_HASHES)
-    return hashed.join(F.broadcast(originals), "doc_id", "left_semi").select("text", "toxic")
+        bands = to_lists(np.column_stack(least).ravel().view(np.int64), np.full(len(batch), COPY_HASHES))
+        return structs(hashes=bands, shingles=to_lists(hashes.view(np.int64), counts))
+
+    texts = settle(texts.groupBy("doc_id", "toxic").agg(F.max(whole_text()).alias("text")))
+    sketch = over_texts("text", min_hashes, "struct<hashes array<bigint>, shingles array<bigint>>")
+    hashed = settle(project(spread(texts), "doc_id", "toxic", sketch=sketch).select("doc_id", "toxic", "sketch.*"))
+    banded = project(hashed, "doc_id", "toxic", hash=F.explode("hashes"))
+    firsts = banded.groupBy("hash", "toxic").agg(F.min("doc_id").alias("original"))
+    pairs = banded.join(firsts, ["hash", "toxic"]).where("original < doc_id").select("doc_id", "original").distinct()
+    # There are at most `COPY_HASHES` pairs for each text of the bounded sample.
+    paired = hashed.join(F.broadcast(pairs), "doc_id")
+    originals = project(hashed, original="doc_id", theirs="shingles").join(F.broadcast(pairs), "original", "left_semi")
+    similarity = F.size(F.array_intersect("shingles", "theirs")) / F.size(F.array_union("shingles", "theirs"))
+    copies = paired.join(originals.hint("merge"), "original").where(similarity >= copy_similarity)
+    of_copies = copies.groupBy("doc_id").agg(F.min("original").alias("original"))
+    group_size = F.count("*").over(Window.partitionBy(F.coalesce("original", "doc_id")))
+    weights = project(texts.select("doc_id").join(of_copies, "doc_id", "left"), "doc_id", weight=1 / group_size)
+    return spread(texts).join(F.broadcast(settle(weights)), "doc_id").drop("doc_id")
 
 
 def _suspects(examples: DataFrame, toxic_share: float, most: int) -> list[str]:
@@ -175,9 +185,9 @@ def _suspects(examples: DataFrame, toxic_share: float, most: int) -> list[str]:
         coded = words.dictionary_encode()
         return to_lists(_letters(coded.dictionary).take(coded.indices), counts)
 
-    words = project(examples, "toxic", word=F.explode(F.array_distinct(over_texts("text", words_of, "array<string>"))))
-    counts = words.where(F.length("word").between(1, TRAINING_WORD_LETTERS)).groupBy("word").agg(
-        *named(toxic=F.count_if("toxic"), clean=F.count_if(~F.col("toxic")))
+    word = F.explode(F.array_distinct(over_texts("text", words_of, "array<string>")))
+    counts = project(examples, "toxic", "weight", word=word).where("word != ''").groupBy("word").agg(
+        *named(toxic=F.expr("round(sum(IF(toxic, weight, 0)), 6)"), clean=F.expr("round(sum(IF(toxic, 0, weight)), 6)"))
     )
     stem = Window.partitionBy(F.substring("word", 1, STEM_LETTERS))
     of_other_forms = surprise_at(*(F.sum(name).over(stem) - F.col(name) for name in ("toxic", "clean")))
@@ -187,24 +197,37 @@ def _suspects(examples: DataFrame, toxic_share: float, most: int) -> list[str]:
     return [word for word, surprise in best if surprise >= min(SIGNIFICANT_SURPRISE, best[0].surprise / 3)]
 
 
-def _worst_sentences(examples: DataFrame, machine: KernelMachine, clean_sentences: int) -> tuple[list, list]:
-    """The sentences that the toxic texts owe their label to, and the clean sentences that look most toxic."""
+def _worst_sentences(examples: DataFrame, machine: KernelMachine, training: Training) -> tuple[list, list]:
+    """Distinct sentences that the toxic texts owe their label to, and the clean sentences that look most toxic."""
     worst = over_texts("text", _Reader(machine).worst_sentences, "array<struct<margin double, words array<string>>>")
-    short_words = F.filter("words", lambda word: F.length(word).between(1, TRAINING_WORD_LETTERS))
-    sentences = examples.select("toxic", F.inline(worst)).withColumn("words", short_words).where("size(words) > 0")
-    rows = sorted(sentences.toArrow().to_pylist(), key=lambda row: (-round(row["margin"], 4), row["words"]))
-    clean = [row["words"] for row in rows if not row["toxic"]]
-    return [row["words"] for row in rows if row["toxic"]], clean[:clean_sentences]
+    listed = examples.select("toxic", F.inline(worst)).withColumn("words", F.array_remove("words", ""))
+    margin = F.round(F.max("margin"), 4).alias("margin")
+    sentences = settle(listed.where("size(words) > 0").groupBy("toxic", "words").agg(margin))
+    toxic = sentences.where("toxic").orderBy(F.xxhash64("words")).take(training.toxic_sentences)
+    clean = sentences.where("NOT toxic").orderBy(F.desc("margin"), "words").take(training.clean_sentences)
+    return [row.words for row in toxic], [row.words for row in clean]
 
 
-def _disguised(sentences: list[list[str]]) -> list[list[str]]:
+def _disguised(sentences: list[list[str]], suspects: set[str]) -> list[list[str]]:
+    """Each sentence that has a suspect, three times: with a letter inserted in its suspects, with two, and with a gap."""
     chance = random.Random(0)
 
-    def with_letter(word: str) -> str:
-        at = chance.randint(1, len(word))
-        return word[:at] + chance.choice(string.ascii_lowercase) + word[at:]
+    def with_letter(word: str, letters: str = string.ascii_lowercase) -> str:
+        at = chance.randint(1, max(len(word) - 1, 1))
+        return word[:at] + chance.choice(letters) + word[at:]
+
+    disguises = with_letter, lambda word: with_letter(with_letter(word)), lambda word: with_letter(word, " ")
+    return [
+        " ".join(disguise(word) if word in suspects else word for word in sentence).split()
+        for disguise in disguises
+        for sentence in sentences
+        if not suspects.isdisjoint(sentence)
+    ]
 
-    return [[with_letter(word) for word in sentence] for sentence in sentences]
+
+def _fragments(suspects: list[str]) -> list[str]:
+    """The first and the last three quarters of each suspect, which are near what a gap leaves of it."""
+    return [part for word in suspects for part in (word[: len(word) * 3 // 4], word[len(word) // 4 :]) if part]
 
 
 def _look_alikes(machine: KernelMachine, clean: list[list[str]], most: int) -> list[str]:
@@ -222,12 +245,13 @@ def _calibrate(examples: DataFrame, machine: KernelMachine) -> np.ndarray:
     def evidence_of(texts: pa.Array) -> pa.Array:
         return to_lists(reader.evidence(texts).ravel(), np.full(len(texts), width))
 
-    seen = project(examples, "toxic", evidence=over_texts("text", evidence_of, "array<double>")).toArrow()
+    seen = project(examples, "toxic", "weight", evidence=over_texts("text", evidence_of, "array<double>")).toArrow()
     evidence, labels = from_lists(seen["evidence"])[0].reshape(-1, width), seen["toxic"].to_numpy()
+    weighed = evidence * seen["weight"].to_numpy()[:, None]
     for _ in range(50):
         chances = sigmoid(evidence @ weights)
-        curvature = evidence.T * np.maximum(chances * (1 - chances), 1e-3) @ evidence + np.eye(width)
-        weights -= 0.5 * np.linalg.solve(curvature, (chances - labels) @ evidence + weights - _PRIOR_WEIGHTS)
+        curvature = weighed.T * np.maximum(chances * (1 - chances), 1e-3) @ evidence + np.eye(width)
+        weights -= 0.5 * np.linalg.solve(curvature, (chances - labels) @ weighed + weights - _PRIOR_WEIGHTS)
     return weights
 
 
@@ -237,21 +261,20 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
     Null ids and null labels are passed over. An id counts once, with its greatest text and label. Unless there are
     both toxic and clean texts, the model knows no toxic word. Other columns are ignored.
     """
-    examples, _, toxic_share = settle_counting(
-        _examples(documents, labels, training.max_examples), F.avg(F.col("toxic").cast("double"))
-    )
-    examples = spread(examples)
+    examples = _examples(documents, labels, training.max_examples, training.copy_similarity)
+    toxic_share = examples.selectExpr("sum(IF(toxic, weight, 0)) / sum(weight)").first()[0]
     suspects = _suspects(examples, toxic_share, training.suspects) if toxic_share and toxic_share < 1 else []
     # To begin with, a sentence is toxic if it holds a suspect.
     machine = KernelMachine(Landmarks(suspects), np.ones(len(suspects)), -0.9)
     clean: list[list[str]] = []
     for _ in range(training.turns if suspects else 0):
-        toxic, newly_clean = _worst_sentences(examples, machine, training.clean_sentences)
+        toxic, newly_clean = _worst_sentences(examples, machine, training)
         clean += newly_clean
         look_alikes = _look_alikes(machine, newly_clean, training.look_alikes // training.turns)
-        sentences = pa.array(toxic + _disguised(toxic) + clean, pa.list_(pa.string()))
-        is_toxic = np.arange(len(sentences)) < 2 * len(toxic)
-        machine = fit_machine(Landmarks(machine.landmarks.words + look_alikes), sentences, is_toxic, training.cost)
+        sentences = pa.array(toxic + _disguised(toxic, set(suspects)) + clean, pa.list_(pa.string()))
+        is_toxic = np.arange(len(sentences)) < len(sentences) - len(clean)
+        landmarks = Landmarks(dict.fromkeys(machine.landmarks.words + look_alikes + _fragments(suspects)))
+        machine = fit_machine(landmarks, sentences, is_toxic, training.cost)
     return ToxicityModel(machine, _calibrate(examples, machine))
 
 

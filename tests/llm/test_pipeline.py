@@ -3,12 +3,14 @@
 import struct
 from collections import Counter
 
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from inkmill.llm.frames import settle
 from inkmill.llm.queries import PACKING_TOKENIZER
 from inkmill.llm.tokens import tokenizer_path
-from tests.llm.corpus import documents, edited, prose
+from tests.llm.corpus import documents, edited, odd_rows, prose, with_clashing_columns
 
 
 def test_the_sequences_hold_the_clean_distinct_masked_and_mixed_documents(spark, tmp_path):
@@ -31,3 +33,18 @@ def test_the_sequences_hold_the_clean_distinct_masked_and_mixed_documents(spark,
     tokenizer = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER))
     for piece in pieces:
         assert tokenizer.decode(struct.unpack(f"<{piece.length}I", piece.ids)[:-1]) == texts[piece.doc_id]
+
+
+@pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
+def test_odd_rows_and_no_rows_pass_every_stage_with_their_columns(spark, tmp_path, rows):
+    docs = with_clashing_columns(documents(spark, rows))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(3, 0), (None, None)], "doc_id bigint, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    columns, counts = docs.columns, {}
+    for name, stage in corpus_pipeline.STAGES:
+        assert docs.columns == columns
+        docs = settle(stage(spark, docs, str(tmp_path)))
+        counts[name] = docs.count()
+    # The null, the empty and the blank text are copies of each other, and one row is there twice.
+    assert (counts["toxicity"], counts["near_dedup"], counts["pii"]) == (len(rows), *[max(len(rows) - 3, 0)] * 2)
+    assert docs.where("piece = 0").count() == counts["mixing"]

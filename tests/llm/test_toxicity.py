@@ -10,8 +10,8 @@ import pytest
 
 from inkmill.llm import queries
 from inkmill.llm.frames import read_table
-from inkmill.llm.string_kernel import Landmarks
-from inkmill.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from inkmill.llm.string_kernel import DEGREE, Landmarks
+from inkmill.llm.toxicity import _examples, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import documents, edited, ids_of, odd_rows, prose, with_clashing_columns
 from tests.support import assert_rows
 
@@ -29,7 +29,7 @@ def kernel_by_enumeration(one, other):
 
     one, other = subsequences(one), subsequences(other)
     product = sum(weight * other[letters] for letters, weight in one.items())
-    return (product / math.hypot(*one.values()) / math.hypot(*other.values())) ** 3 if product else 0
+    return (product / math.hypot(*one.values()) / math.hypot(*other.values())) ** DEGREE if product else 0
 
 
 def test_kernel_equals_the_sum_over_subsequences_and_is_exact_on_its_landmarks():
@@ -63,6 +63,19 @@ def test_disguised_insults_are_found_and_harmless_words_are_not(spark, model):
     assert [word for at, word in enumerate(insults + harmless) if scores[at] >= 0.5] == insults
 
 
+def test_a_gap_inside_an_insult_is_no_disguise(spark, model):
+    insults = ["grumb wit", "gr umbwit", "snorkhou nd", "twit louse"]
+    scores = score_toxicity(documents(spark, [f"{prose('a', 5)} {word} {prose('b', 5)}" for word in insults]), model)
+    assert [insults[at] for at, score in sorted(scores.collect()) if score >= 0.5] == insults
+
+
+def test_verified_copies_share_a_weight_and_a_common_footer_costs_none(spark):
+    footer, copied = prose("footer", 30), prose("copied", 200)
+    texts = [*(f"{prose(at, 60)} {footer}" for at in range(20)), *(edited(copied, [at]) for at in range(4))]
+    examples = _examples(documents(spark, texts), labels(spark, [(at, 0) for at in range(24)]), 100, 0.5)
+    assert_rows(examples.select("text", "weight"), zip(texts, [1.0] * 20 + [0.25] * 4))
+
+
 def test_odd_rows_are_kept_whole_and_insults_at_the_very_end_count(spark, model):
     insulting = 50, f"{prose('long', 60_000)} grumbwit. You snorkhound."
     rows = with_clashing_columns(documents(spark, [*odd_rows(), insulting]))
