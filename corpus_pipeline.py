@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes what the one before it kept. All but the last return the columns of `documents`.
+Each stage takes what the one before it kept. All but the last return the columns of `documents`, further ones too,
+whatever their names. A text of any length is processed whole. Null, empty and blank texts are clean and are copies of
+each other, and so are repeated rows. An empty table passes through every stage and gives no sequences.
 """
 
 from pyspark.sql import DataFrame, SparkSession
