@@ -1,11 +1,14 @@
 """DataFrame helpers that the corpus operators share."""
 
+import contextlib
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmill.operators.keyed import latest
 from inkmill.operators.materialize import save_measuring
-from inkmill.session import apply_job_settings
+from inkmill.session import apply_job_settings, scratch_folder
 
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -21,19 +24,24 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+@contextlib.contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    apply_job_settings(spark)
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
+
+
 def settle_counting(rows: DataFrame, *measures: Column) -> tuple:
     """`rows` as read back from the shared folder, followed by their number and any other aggregates over them.
 
     Spark frees the step's shuffle files at once, since nothing reads them again.
     """
-    apply_job_settings(rows.sparkSession)
-    settings = rows.sparkSession.conf
-    before = settings.get(_CLEANUP_SETTING)
-    settings.set(_CLEANUP_SETTING, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return save_measuring(rows, F.count("*"), *measures)
-    finally:
-        settings.set(_CLEANUP_SETTING, before)
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -41,6 +49,24 @@ def settle(rows: DataFrame) -> DataFrame:
     return settle_counting(rows)[0]
 
 
+class Spool:
+    """A large working table, `rows`, in a folder of its own. Only one of its `parts` has shuffle files at a time."""
+
+    def __init__(self, parts: Sequence[DataFrame]):
+        spark = parts[0].sparkSession
+        self._folder = scratch_folder(spark, "spool")
+        with _freeing_shuffles(spark):
+            for part in parts:
+                part.write.option("parquet.writer.version", "v2").parquet(self._folder, "append", compression="zstd")
+        self.rows = spark.read.schema(parts[0].schema).parquet(self._folder)
+
+    def discard(self) -> None:
+        """Remove the folder that this spool made. Whatever was made from its rows must have been settled."""
+        spark = self.rows.sparkSession
+        folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def one_row_per_id(rows: DataFrame, key: str, order: str) -> DataFrame:
     """The rows that have a `key`; of those that share one, the last by `order`. Only they are shuffled whole."""
     rows = rows.where(F.col(key).isNotNull())

@@ -24,11 +24,10 @@ from pyspark.sql import functions as F
 
 from inkmill.llm.arrays import from_binaries, offsets_of, ranges, runs, to_binaries
 from inkmill.llm.batches import bounded, limit_transfers, whole_text
-from inkmill.llm.frames import settle, settle_counting
+from inkmill.llm.frames import Spool, settle, settle_counting
 from inkmill.operators.columns import project
 from inkmill.operators.keyed import lookup, top_per_group, union_all
 from inkmill.operators.parallel import spread
-from inkmill.session import by_default
 
 # No phrase runs across these characters, and words are also parted by the blanks.
 BREAKS = b".,;:!?\n\v\f\r"
@@ -37,13 +36,14 @@ UNKNOWN_LANGUAGE = "und"
 
 BLOCK_BYTES = 8 << 20
 GROUPS_PER_TASK = 500_000
+MOST_PASSES = 4
 
+_PHRASE = ["head", "tail"]
 _RELATION = "block bigint, occurrences binary, code int, head {key}, tail {key}, times bigint"
 
-# Relations are mostly ascending or small numbers, which these encodings store in a few bits each.
+# Occurrences are mostly ascending or small numbers, which these encodings store in a few bits each.
 _ENCODINGS = {"piece": "DELTA_BINARY_PACKED", "position": "BYTE_STREAM_SPLIT", "code": "BYTE_STREAM_SPLIT"}
 _PACKING = {"compression": "zstd", "use_dictionary": False, "column_encoding": _ENCODINGS}
-_STORAGE = {"spark.sql.parquet.compression.codec": "zstd", "parquet.writer.version": "v2"}
 
 
 class Phrases(NamedTuple):
@@ -124,9 +124,39 @@ def _word_relation(documents: DataFrame, block_bytes: int) -> DataFrame:
     return texts.mapInArrow(in_blocks, _RELATION.format(key="string"))
 
 
-def _stored(relation: DataFrame) -> tuple[DataFrame, int]:
-    with by_default(relation.sparkSession, _STORAGE):
-        return settle_counting(relation)
+class _Relation:
+    """The stored occurrences of one length. A large one is shuffled a share at a time, which bounds the disk in use."""
+
+    def __init__(self, parts: list[DataFrame]):
+        self.spool = Spool(parts)
+        self.groups = self.spool.rows.where("code IS NOT NULL")
+        # Tasks are sized by the counted rows, so that their groups fit in memory, and a pass fills all cores twice.
+        tasks = math.ceil(self.spool.rows.count() / GROUPS_PER_TASK) or 1
+        self._passes = min(tasks // (2 * self.groups.sparkSession.sparkContext.defaultParallelism) or 1, MOST_PASSES)
+        self._tasks = math.ceil(tasks / self._passes)
+
+    def _shares(self, rows: DataFrame, *key: str) -> list[DataFrame]:
+        return [rows.where(F.pmod(F.xxhash64(*key), self._passes) == share) for share in range(self._passes)]
+
+    def _by_phrase(self, rows: DataFrame) -> list[DataFrame]:
+        return [share.repartition(self._tasks, *_PHRASE) for share in self._shares(rows, *_PHRASE)]
+
+    def counted(self, min_count: int) -> DataFrame:
+        """The `head`, `tail` and count `a` of each frequent group."""
+        sums = (share.groupBy(*_PHRASE).agg(F.sum("times").alias("a")) for share in self._by_phrase(self.groups))
+        return Spool([share.where(F.col("a") >= min_count) for share in sums]).rows
+
+    def extended(self, frequent: DataFrame) -> "_Relation":
+        """The next length's relation, which takes this one's place, from the occurrences of the `frequent` groups."""
+        sides = zip(self._by_phrase(self.groups), self._by_phrase(frequent.select(*_PHRASE, "id")))
+        kept = Spool([own.join(ids.hint("shuffle_hash"), _PHRASE).select("block", "code", "id") for own, ids in sides])
+        blocks = project(self.spool.rows.where("occurrences IS NOT NULL"), "occurrences", block="block")
+        sides = zip(self._shares(blocks, "block"), self._shares(kept.rows, "block"))
+        paired = (stored.groupBy("block").cogroup(codes.groupBy("block")) for stored, codes in sides)
+        longer = _Relation([pair.applyInArrow(_extended_block, _RELATION.format(key="bigint")) for pair in paired])
+        self.spool.discard()
+        kept.discard()
+        return longer
 
 
 def _described(counted: DataFrame, shorter: DataFrame | None) -> DataFrame:
@@ -147,23 +177,14 @@ def frequent_phrases(documents: DataFrame, min_count: int, longest: int, block_b
 
     A to Z count as lower case, and occurrences may overlap. See `collocations` for odd rows.
     """
-    relation, size = _stored(_word_relation(documents, block_bytes))
-    totals = relation.where("code IS NOT NULL").groupBy(F.col("head").alias("lang")).agg(F.sum("times").alias("n"))
-    by_length: list[DataFrame] = []
-    while True:
-        # Sized by the counted rows, so that a task's groups fit in memory for the count and for the join.
-        tasks, key = math.ceil(size / GROUPS_PER_TASK) or 1, ["head", "tail"]
-        groups = relation.where("code IS NOT NULL").repartition(tasks, *key)
-        counted = groups.groupBy(*key).agg(F.sum("times").alias("a")).where(F.col("a") >= min_count)
-        by_length.append(settle(_described(counted, by_length[-1] if by_length else None)))
-        if len(by_length) >= longest:
-            return Phrases(totals, by_length)
-
-        ids = by_length[-1].select(*key, "id").repartition(tasks, *key)
-        frequent = groups.join(ids.hint("shuffle_hash"), key).select("block", "code", "id")
-        blocks = project(relation.where("code IS NULL"), "occurrences", block="block")
-        extended = blocks.groupBy("block").cogroup(frequent.groupBy("block"))
-        relation, size = _stored(extended.applyInArrow(_extended_block, _RELATION.format(key="bigint")))
+    relation = _Relation([_word_relation(documents, block_bytes)])
+    totals = settle(relation.groups.groupBy(F.col("head").alias("lang")).agg(F.sum("times").alias("n")))
+    by_length = [settle(_described(relation.counted(min_count), None))]
+    while len(by_length) < longest:
+        relation = relation.extended(by_length[-1])
+        by_length.append(settle(_described(relation.counted(min_count), by_length[-1])))
+    relation.spool.discard()
+    return Phrases(totals, by_length)
 
 
 def _standing_alone(phrases: DataFrame, longer: DataFrame, nested_percent: int) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from inkmill.llm import queries
+from inkmill.llm import phrases, queries
 from inkmill.llm.phrases import collocations
 from tests.llm.corpus import ODD_TEXTS, run_statement, with_clashing_columns
 from tests.support import AS_IF_LARGE, assert_rows, settings
@@ -52,7 +52,8 @@ def test_a_few_phrases_by_hand(spark):
 
 
 @pytest.mark.parametrize("longest, per_language, block_bytes", [(4, 2000, 1 << 20), (5, 7, 3000)])
-def test_blocks_of_any_size_give_the_plain_result(spark, longest, per_language, block_bytes):
+def test_blocks_and_passes_of_any_size_give_the_plain_result(spark, monkeypatch, longest, per_language, block_bytes):
+    monkeypatch.setattr(phrases, "GROUPS_PER_TASK", block_bytes // 15)
     chance = random.Random(longest)
     words = ["a", "B", "b", "É", "é", "😀", "￮", "x\xa0y", "one two three four five", "left right", ".", "\r", "\t"]
     rows = [(chance.choice(["en", "en", "", "und", None]), " ".join(chance.choices(words, k=40))) for _ in range(300)]
