@@ -151,7 +151,8 @@ def _best_matches(passages: DataFrame, index: DataFrame, least_cosine: float) ->
         return F.round(F.col(f"{match}.overlap") / F.col("norm"), 6)
 
     best = F.coalesce(*(F.when(cosine(match) >= least_cosine, F.col(match)) for match in ("named", "alike")))
-    return project(nearest.withColumn("best", best).where("best IS NOT NULL"), "passage", "best.*", cosine=cosine("best"))
+    matched = nearest.withColumn("best", best).where("best IS NOT NULL")
+    return project(matched, "passage", "best.*", cosine=cosine("best"))
 
 
 def _inherited(folders: DataFrame, granted: DataFrame) -> DataFrame:
@@ -203,7 +204,8 @@ def scan_licenses(
         "leads": F.expr(f"in_header AND license != '{RESERVED}'"),
         "standing": F.expr(f"CASE license WHEN '{UNKNOWN}' THEN 0 WHEN '{RESERVED}' THEN 1 ELSE 2 END"),
     }
-    own = settle(latest(matched.unionByName(unmatched, allowMissingColumns=True).withColumns(ranks), "row", _PREFERENCE))
+    statements = matched.unionByName(unmatched, allowMissingColumns=True).withColumns(ranks)
+    own = settle(latest(statements, "row", _PREFERENCE))
 
     granted = latest(own.where("is_license_file"), "folder", [*_PREFERENCE, "path"])
     inherited = _inherited(scanned.select("folder"), granted.select("folder", "license", "cosine", "path"))

@@ -97,7 +97,7 @@ def _word_block(block: int, languages: pa.Array, texts: pa.Array) -> pa.Table:
 
 
 def _extended_block(stored: pa.Table, frequent: pa.Table) -> pa.Table:
-    """A block's occurrences of the next length, from its stored ones and the `code` and `id` of their frequent phrases."""
+    """A block's occurrences of the next length, from its stored ones and each frequent phrase's `code` and `id`."""
     occurrences = pq.ParquetFile(stored["occurrences"][0].as_buffer()).read(use_threads=False)
     piece, position, code = (column.to_numpy() for column in occurrences.columns)
     rows = np.full(code.max(initial=0) + 1, -1, np.int32)
@@ -189,7 +189,8 @@ def frequent_phrases(documents: DataFrame, min_count: int, longest: int, block_b
 
 def _standing_alone(phrases: DataFrame, longer: DataFrame, nested_percent: int) -> DataFrame:
     """The phrases that no longer one nearly always surrounds. If any does, so does one with a single word more."""
-    around = longer.select(F.explode(F.array("head", "tail")).alias("id"), "a").groupBy("id").agg(F.max("a").alias("most"))
+    parts = longer.select(F.explode(F.array("head", "tail")).alias("id"), "a")
+    around = parts.groupBy("id").agg(F.max("a").alias("most"))
     is_nested = f"CAST(most AS DECIMAL(19)) * 100 >= CAST(a AS DECIMAL(19)) * {nested_percent:d}"
     return phrases.join(around, "id", "left").where(f"({is_nested}) IS NOT TRUE").drop("most")
 

@@ -1,5 +1,6 @@
 WITH paths AS (
-    SELECT conv_id, list((role, text) ORDER BY turn NULLS FIRST, sha256(concat_ws(':', strlen(role), role, text))) AS path
+    SELECT conv_id,
+        list((role, text) ORDER BY turn NULLS FIRST, sha256(concat_ws(':', strlen(role), role, text))) AS path
     FROM (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations)
     WHERE conv_id IS NOT NULL GROUP BY conv_id
 ),

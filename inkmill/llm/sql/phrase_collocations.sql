@@ -8,7 +8,8 @@ WITH pieces AS (
 ),
 counts AS (
     SELECT lang, phrase, count(*) AS a FROM (
-        SELECT lang, unnest(list_transform(range(1, len(words) - size + 2), lambda i: words[i : i + size - 1])) AS phrase
+        SELECT lang,
+            unnest(list_transform(range(1, len(words) - size + 2), lambda i: words[i : i + size - 1])) AS phrase
         FROM (SELECT *, unnest([1, 2, 3, 4]) AS size FROM pieces)
     )
     GROUP BY ALL HAVING count(*) >= 30

@@ -117,7 +117,7 @@ class KernelMachine:
 
 
 def _least_squared_hinge(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
-    """The weights of a linear SVM with `BIAS` and squared hinge loss, by Newton steps over the examples in the margin."""
+    """The weights of a linear SVM with `BIAS` and squared hinge loss, by Newton steps over those in the margin."""
 
     def shortfalls(weights: np.ndarray) -> np.ndarray:
         return np.maximum(1 - signs * (features @ weights + BIAS), 0)

@@ -141,7 +141,7 @@ class ToxicityModel:
 
 
 def _examples(documents: DataFrame, labels: DataFrame, most: int, copy_similarity: float) -> DataFrame:
-    """A sample of `text` and `toxic`. Near copies share a `weight` of 1, or they'd cast suspicion on every rare word."""
+    """A sample of `text` and `toxic`. Near copies share a `weight` of 1, or their rare words would be suspects."""
     labelled = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     sample = labelled.agg(F.expr("max(int(toxic)) = 1 AS toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
@@ -209,7 +209,7 @@ def _worst_sentences(examples: DataFrame, machine: KernelMachine, training: Trai
 
 
 def _disguised(sentences: list[list[str]], suspects: set[str]) -> list[list[str]]:
-    """Each sentence that has a suspect, three times: with a letter inserted in its suspects, with two, and with a gap."""
+    """Each sentence with a suspect, three times: with a letter inserted in its suspects, with two, and with a gap."""
     chance = random.Random(0)
 
     def with_letter(word: str, letters: str = string.ascii_lowercase) -> str:

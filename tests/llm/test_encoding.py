@@ -84,7 +84,8 @@ def test_a_window_widens_until_the_change_has_died_out():
 def test_odd_documents_and_copies_are_encoded_and_decoded_as_by_the_library(spark, tokenizer, plan):
     path, _, library = tokenizer
     passage = prose("shared", 400)
-    rows = [*odd_rows(), (50, passage), (50, passage), (None, passage), (51, edited(passage, {200})), (52, prose(5, 400))]
+    rows = [*odd_rows(), (50, passage), (50, passage), (None, passage)]
+    rows += [(51, edited(passage, {200})), (52, prose(5, 400))]
     rows += [(100 + at, f"{prose(at, 3 * at)}{passage[at:]} {prose(-at, at)}") for at in range(30)]
     with support.settings(spark, plan):
         encoded = encode_documents(with_clashing_columns(documents(spark, rows)), path, chunk_bytes=64).checkpoint()

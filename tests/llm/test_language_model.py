@@ -93,6 +93,7 @@ def test_the_network_agrees_with_a_plain_forward_pass_and_a_numerical_gradient()
         odds = [lifts(flat, *history) - math.log(len(noise)) for history in histories]
         return -sum(np.logaddexp(0, -row[unit]) + np.logaddexp(0, row[noise]).sum() for row, unit in zip(odds, units))
 
-    numerical = [(likelihood(weights + step) - likelihood(weights - step)) / 2e-5 for step in 1e-5 * np.eye(len(weights))]
+    steps = 1e-5 * np.eye(len(weights))
+    numerical = [(likelihood(weights + step) - likelihood(weights - step)) / 2e-5 for step in steps]
     gradient = network.gradient(np.array(histories).T[:, None], np.array([units]), np.array([noise]))
     assert gradient == pytest.approx(numerical, abs=1e-4)

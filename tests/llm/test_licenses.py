@@ -25,7 +25,7 @@ def as_header(license_id):
 
 def test_own_licences_win_and_others_come_from_the_nearest_folder_above(spark):
     mit = f"Copyright (c) 2020 Some Body\n\n{textwrap.fill(TEMPLATES['MIT'][-1])}"
-    lines = "\ncode\n" * 250
+    quoting = "SPDX-License-Identifier: GPL-3.0" + "\ncode\n" * 250 + as_header("Apache-2.0")
     cases = [
         ("a/LICENSE", mit, "MIT", "own", "a/LICENSE"),
         ("a/src/deep/x.py", "code", "MIT", "inherited", "a/LICENSE"),
@@ -43,7 +43,7 @@ def test_own_licences_win_and_others_come_from_the_nearest_folder_above(spark):
         ("a/tagged.c", "// SPDX-License-Identifier: BUSL-1.1", UNKNOWN, "own", "a/tagged.c"),
         ("a/old.c", as_header("GPL-3.0").replace("version 3", "version 1"), UNKNOWN, "own", "a/old.c"),
         ("a/art/LICENSE", "Released under CC BY-NC 4.0", "CC-BY-NC-4.0", "own", "a/art/LICENSE"),
-        ("a/quoting.c", f"SPDX-License-Identifier: GPL-3.0{lines}{as_header('Apache-2.0')}", "GPL-3.0", "own", "a/quoting.c"),
+        ("a/quoting.c", quoting, "GPL-3.0", "own", "a/quoting.c"),
         ("ab/other.py", "code", None, None, None),
         ("b/long.txt", prose(0, 60_000) + "\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "own", "b/long.txt"),
         (None, "All rights reserved.", RESERVED, "own", None),
@@ -82,7 +82,8 @@ def test_equal_licence_files_go_by_the_alphabet_and_no_files_give_no_rows(spark)
 
 def test_every_template_finds_itself(spark):
     rows = [(at, name, text) for name, texts in TEMPLATES.items() for at, text in enumerate(texts)]
-    assert_rows(scan_licenses(files(spark, rows)).select("path", "license", "cosine"), [(name, name, 1.0) for _, name, _ in rows])
+    scanned = scan_licenses(files(spark, rows))
+    assert_rows(scanned.select("path", "license", "cosine"), [(name, name, 1.0) for _, name, _ in rows])
 
 
 def test_a_random_tree_is_scanned_as_by_scoring_every_line(spark):

@@ -39,8 +39,8 @@ def plain_collocations(rows, min_count, longest, per_language):
 
 
 def test_a_few_phrases_by_hand(spark):
-    rows = [("en", "New York City. new york\tcity; NEW YORK CITY, new york city! new york"), ("en", "new. york ha ha ha")]
-    rows += [(None, "Éa b. éa b\nÉa  B"), ("de", "new york")]
+    rows = [("en", "New York City. new york\tcity; NEW YORK CITY, new york city! new york")]
+    rows += [("en", "new. york ha ha ha"), (None, "Éa b. éa b\nÉa  B"), ("de", "new york")]
     assert_rows(
         collocations(texts_of(spark, rows), min_count=2),
         [

@@ -39,7 +39,8 @@ def test_the_sequences_hold_the_clean_distinct_masked_and_mixed_documents(spark,
 def test_odd_rows_and_no_rows_pass_every_stage_with_their_columns(spark, tmp_path, rows):
     docs = with_clashing_columns(documents(spark, rows))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    spark.createDataFrame([(3, 0), (None, None)], "doc_id bigint, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    labels = spark.createDataFrame([(3, 0), (None, None)], "doc_id bigint, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
     columns, counts = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns

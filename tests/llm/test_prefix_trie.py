@@ -78,7 +78,7 @@ def test_a_small_trie_by_hand(spark):
 def test_shards_merge_into_the_plain_trie(spark, shard_turns):
     chance = random.Random(shard_turns)
     steps = [("user", "a"), ("user", "bé"), ("bot", "a"), ("", ""), ("user", "")]
-    paths = {conv_id: tuple(chance.choices(steps, [9, 3, 1, 1, 1], k=chance.randrange(7))) for conv_id in range(-20, 250)}
+    paths = {at: tuple(chance.choices(steps, [9, 3, 1, 1, 1], k=chance.randrange(7))) for at in range(-20, 250)}
     paths |= {2**62 + copy: (steps[1],) * 3 for copy in range(120)} | {300: (steps[0],) * 60, 301: (steps[0],) * 45}
     rows = [(conv_id, turn, *step) for conv_id, path in paths.items() for turn, step in enumerate(path)]
     listed = spark.createDataFrame(zip(paths), "conv_id bigint")
