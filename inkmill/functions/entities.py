@@ -58,5 +58,8 @@ def _after_ampersand(piece: Column) -> Column:
 
 def unescaped(text: Column) -> Column:
     """The text with its named and numbered character references decoded, once."""
-    pieces = F.transform(F.split(text, "&"), lambda piece, at: F.when(at == 0, piece).otherwise(_after_ampersand(piece)))
-    return F.array_join(pieces, "")
+
+    def decoded(piece: Column, at: Column) -> Column:
+        return F.when(at == 0, piece).otherwise(_after_ampersand(piece))
+
+    return F.array_join(F.transform(F.split(text, "&"), decoded), "")

@@ -113,9 +113,10 @@ class SubstringIndex:
         return met.agg(F.array_size(F.collect_set("probe")).alias("met")).where("met = needed").select("term", "key")
 
     def search(self, terms: Sequence[str]) -> DataFrame:
-        """Each `term` with every entry that holds it: the number of texts that `matches`, and the shortest, `best_text`."""
+        """Each `term` with every entry that holds it: how many texts it `matches`, and the shortest, `best_text`."""
         candidates, shards = save_measuring(self.candidates(terms), F.collect_set(F.pmod("key", SHARDS)))
-        versions = among(self._read("entries").where(F.col("shard").isin(list(shards))), "key", candidates.select("key"))
+        in_shards = self._read("entries").where(F.col("shard").isin(list(shards)))
+        versions = among(in_shards, "key", candidates.select("key"))
         current = latest(versions, ["key", *self._identity], "version").join(candidates, "key")
         holding = F.filter("texts", lambda text: _folded(text).contains(_folded(F.col("term"))))
         by_length = F.transform("holding", lambda text: struct_of(length=F.length(text), text=text))

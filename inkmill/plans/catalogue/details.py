@@ -43,7 +43,7 @@ TARGETS = {
 
 
 def _documents(spark: SparkSession, data_dir: str, collection: str, ids: Sequence[str] = ()) -> DataFrame:
-    """A collection's documents with an id, or one of `ids`, in one layout: `_id`, `id`, `attributes`, `relationships`."""
+    """The documents with an id, or one of `ids`, in one layout: `_id`, `id`, `attributes`, `relationships`."""
 
     def is_wanted(name: str) -> Column:
         return F.col(name).isin(*ids) if ids else F.lit(True)

@@ -105,7 +105,7 @@ def work_dossiers(
     most_followed: int = 10,
     whole: bool = False,
 ) -> DataFrame:
-    """List all that is stored about some works: their copies, chapters, statistics, relations, creators, covers and groups.
+    """List all documents about some works: copies, chapters, statistics, relations, creators, covers and groups.
 
     Without `ids`, the works are the `most_followed` ones. They are looked up in the store's `lookup_copy`, which is
     made first if there is none. With `whole`, each document comes along as JSON.

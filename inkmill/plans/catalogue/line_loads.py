@@ -19,7 +19,7 @@ _COUNTS = ("read", "stored", "quarantined")
 
 
 def _unloaded(listed: dict[str, int], ledger: Table) -> dict[str, int]:
-    """Those of the listed files, with their sizes, that aren't in the ledger. Like the listing, it has a row per file."""
+    """The listed files, with their sizes, that aren't in the ledger. Like the listing, it has a row per file."""
     loaded = dict(ledger.read().select("file", "bytes").collect()) if ledger.exists() else {}
     if changed := sorted(file for file, size in listed.items() if loaded.get(file, size) != size):
         raise ValueError(f"{len(changed)} files have changed since they were loaded, such as {changed[0]}")

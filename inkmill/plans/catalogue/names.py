@@ -19,7 +19,7 @@ _INDEX = "name_index"
 
 
 def document_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document `_id` of a work or a creator: its `IDENTITY`, and its titles in all languages or its name as `texts`."""
+    """Per document `_id` of a work or a creator: its `IDENTITY`, and all its titles or its name as `texts`."""
     titles = F.array_compact(F.array_prepend(F.ifnull("attributes.altTitles", F.array()), F.col("attributes.title")))
     works = {"entity": F.lit("work"), "entity_id": "id", "texts": F.flatten(F.transform(titles, F.map_values))}
     creators = {"entity": F.lit("creator"), "entity_id": "data.id", "texts": F.array("data.attributes.name")}

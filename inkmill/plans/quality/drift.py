@@ -103,7 +103,7 @@ def _declarations(kind: DataType, path: str = r"\$") -> Iterator[tuple[str, str]
 
 
 def undeclared(history: DataFrame) -> DataFrame:
-    """The rows of a `path_history` that the ingests can't read, and whether their schema `lacks` the 'path' or the 'type'."""
+    """The rows of a `path_history` that the ingests can't read, and whether a schema `lacks` the 'path' or 'type'."""
 
     def lacking(schema: StructType) -> Column:
         declared = list(_declarations(schema))

@@ -15,7 +15,8 @@ WITH RECURSIVE good AS (
     )
 ), history AS (
     SELECT kind, path, CASE coalesce(json_type(node), 'NULL') WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
-        WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type,
+        WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+        ELSE 'number' END AS json_type,
         count(*) AS occurrences, count(DISTINCT recency) AS responses, min(fetched_at) AS first_seen_at,
         max(fetched_at) AS last_seen_at, min(recency) = min(origin) AS is_original
     FROM nodes JOIN (SELECT kind, min(recency) AS origin FROM good GROUP BY 1) USING (kind)

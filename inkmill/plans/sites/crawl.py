@@ -132,6 +132,7 @@ def crawl_to_target(
         crawl_run(spark, data_dir, store.folder, target=target)
     described = "mal_id", "metadata.data.title", "status"
     ahead, _ = _assembled(_answers_after(read(spark, data_dir, "fetch_log"), _standing(store).last_id))
-    listed = ahead.selectExpr(*described, "int(NULL) AS run", "bigint(NULL) AS collected", "bigint(NULL) AS passed_over")
+    unreached = "int(NULL) AS run", "bigint(NULL) AS collected", "bigint(NULL) AS passed_over"
+    listed = ahead.selectExpr(*described, *unreached)
     works = store.table("crawled_works", "mal_id")
     return listed.union(works.read().select(*described, *listed.columns[3:])) if works.exists() else listed

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from inkmill.functions.text import or_default
 from inkmill.functions.values import iso_text, seconds_between
 from inkmill.jobs import job
-from inkmill.operators.columns import named, project
+from inkmill.operators.columns import named
 from inkmill.operators.keyed import lookup
 from inkmill.operators.sessions import with_sessions
 from inkmill.sources.collections import read

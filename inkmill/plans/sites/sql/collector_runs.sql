@@ -2,7 +2,8 @@ WITH gaps AS (
     SELECT *, epoch_us(fetched_at) - lag(epoch_us(fetched_at)) OVER (PARTITION BY source ORDER BY recency) AS idle
     FROM fetches
 ), entries AS (
-    SELECT *, count(*) FILTER (idle IS NULL OR idle > 1800e6) OVER (PARTITION BY source ORDER BY recency) AS run FROM gaps
+    SELECT *, count(*) FILTER (idle IS NULL OR idle > 1800e6) OVER (PARTITION BY source ORDER BY recency) AS run
+    FROM gaps
 ), runs AS (
     SELECT source, run, min(fetched_at) AS started_at, max(fetched_at) AS ended_at, count(*) AS requests,
         epoch_us(max(fetched_at)) - epoch_us(min(fetched_at)) AS micros, count(DISTINCT url) AS urls,

@@ -42,7 +42,7 @@ _SIZES = "table_name string, key_column string, row_count bigint, distinct_keys
 
 
 def table_sizes(spark: SparkSession, database: Database) -> DataFrame:
-    """Each table that the database lists, with its rows and how they spread over its key. A foreign table has no key."""
+    """Each table that the database lists, with its rows and how they spread over its key. Foreign ones have none."""
 
     def measured(table: str) -> DataFrame:
         key = KEY_COLUMNS.get(table)

@@ -21,7 +21,8 @@ tables(table_name, key_column, keys) AS (
         WHERE r.type = 'scanlation_group' AND r.id <> ''
     UNION ALL SELECT 'bridge_creator_biography', 'creator_id', list(id) FROM people, unnest(map_keys(a.biography))
     UNION ALL SELECT 'bridge_tag_name', 'tag_id', list(_id) FROM tag_docs, unnest(map_keys(attributes.name))
-    UNION ALL SELECT 'bridge_group_altname', 'group_id', list(id) FROM teams, unnest(a.altNames) t(n), unnest(map_keys(n))
+    UNION ALL SELECT 'bridge_group_altname', 'group_id', list(id)
+        FROM teams, unnest(a.altNames) t(n), unnest(map_keys(n))
     UNION ALL SELECT 'bridge_group_language', 'group_id', list(id) FROM teams, unnest(a.focusedLanguages)
 ),
 counts AS (SELECT table_name, count(*) AS n FROM (SELECT table_name, unnest(keys) AS key FROM tables) GROUP BY 1, key)

@@ -75,7 +75,7 @@ class Database:
         return largest <= max(BUCKET_BYTES, UNEVEN_FACTOR * statistics.median(others or [0]))
 
     def read(self, table: str) -> DataFrame:
-        """The table of that name. An uneven one is read in ordinary splits, which are reduced before they are shuffled."""
+        """The table of that name. An uneven one is read in ordinary splits, which are reduced before a shuffle."""
         rows = self._spark.table(self._named(table))
         return rows if self.is_even(table) else self._spark.read.schema(rows.schema).parquet(*rows.inputFiles())
 

@@ -81,7 +81,8 @@ def _pieces(blocks: DataFrame) -> DataFrame:
     offsets = project(in_pieces, *_BLOCK, before=or_default(F.sum("signs").over(earlier), 0))
     listed = in_pieces.join(offsets, _BLOCK).select("*", F.posexplode("pieces").alias("at", "text"))
     listed = listed.withColumn("position", F.col("before") + F.col("at"))
-    glued = F.concat_ws("", F.sort_array(F.collect_list(F.struct("split", "block", "text")))["text"].cast("array<string>"))
+    in_order = F.sort_array(F.collect_list(F.struct("split", "block", "text")))
+    glued = F.concat_ws("", in_order["text"].cast("array<string>"))
     at_edges = listed.where("at IN (0, signs)").groupBy("file", "second", "position").agg(glued.alias("text"))
     return at_edges.union(listed.where("at NOT IN (0, signs)").selectExpr("file", "second", "position", "string(text)"))
 

@@ -33,10 +33,8 @@ def parse_lines(lines: DataFrame, schema: StructType, key: str | None = None) ->
     given = lines.withColumnRenamed("value", "_line")
     parsed = given.withColumn("_document", computed_once(whole_object(line)))
     parsed = parsed.withColumn("_fields", computed_once(F.when(F.isnotnull("_document"), F.from_json(line, schema))))
-    declared = {
-        field.name: F.col(field.name).cast(field.dataType) if field.name in given.columns else F.col("_fields")[field.name]
-        for field in schema
-    }
+    declared = {name: F.col("_fields")[name] for name in schema.names}
+    declared |= {field.name: F.col(field.name).cast(field.dataType) for field in schema if field.name in given.columns}
     problem = (
         F.when(~F.is_valid_utf8(line), "not_utf8")
         .when(F.isnull("_document"), F.when(line.rlike(r"^\s*+\z"), "blank").otherwise("not_an_object"))

@@ -72,7 +72,8 @@ def test_dumps_round_trip_whole_documents_once_and_refuse_other_files(spark, dat
 
 def test_an_array_is_cut_block_by_block_just_if_it_is_well_formed(spark, tmp_path, monkeypatch):
     arrays = [" [ ] ", "[1]", '[{"a": "{x,]", "b": [{}, {"c": "\\"{", "d": "\\\\"}]} , 1,"{",null, [[{}], {}]]\n']
-    others = ["[{},]", "[{} {}]", "[{}] x", "[,{}]", "{}", '[{"a":{', "[{}]{", "[{}][]", "x[]", "[{}}", "[,]", "]", " ", "{"]
+    others = ["[{},]", "[{} {}]", "[{}] x", "[,{}]", "{}", '[{"a":{']
+    others += ["[{}]{", "[{}][]", "x[]", "[{}}", "[,]", "]", " ", "{"]
     for number, text in enumerate(arrays + others):
         (tmp_path / f"{number:02d}").write_text(text)
     monkeypatch.setattr(json_dumps, "FRAGMENTS_PER_BLOCK", 1)

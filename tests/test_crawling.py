@@ -49,7 +49,8 @@ def test_runs_agree_when_a_source_is_spread_over_tasks(spark, rough_data):
 def test_the_crawl_stops_at_its_target_and_resumes_after_its_last_id(spark, data, store_dir):
     # Ids 2 to 7 have no data and don't count; '09' and 'x' are no ids.
     log = [fetch(number, "api_full", str(number), {}) for number in range(2, 8)]
-    log += [fetch(10 + at, "api_full", key, {"data": {"title": key}}) for at, key in enumerate(["9", "100", "200", "09", "x"])]
+    titled = enumerate(["9", "100", "200", "09", "x"], 10)
+    log += [fetch(number, "api_full", key, {"data": {"title": key}}) for number, key in titled]
     log += [page(20, "api_reviews", "10", 1, 3), page(21, "api_reviews", "200", 1, 5)]
     data_dir, store = data(fetch_log=log), Store(spark, store_dir)
     with stopping_before("crawled_reviews"):
@@ -78,10 +79,12 @@ def test_the_frontier_keeps_early_pages_through_quiet_times_and_restarts(spark,
         assert_rows(listings, expected_rows("stream_page_frontier", data_dir))
         return {row.source_id: row[2:] for row in listings.collect()}
 
-    first = [page(number, "api_recs", "r", number, 20) for number in (1, 3, 4, 5, 6)] + [page(7, "api_reviews", "v", 1, 2)]
+    first = [page(number, "api_recs", "r", number, 20) for number in (1, 3, 4, 5, 6)]
+    first += [page(7, "api_reviews", "v", 1, 2)]
     first += [fetch(8, "mu_comments", "m", comment_page(*[""] * 100), 1), fetch(9, "chapter_feed", "f", "{cut", 1)]
     assert arrive(*first) == {
-        "r": ("open", 2, 1, 20, 4), "v": ("ended", None, 1, 2, 0), "m": ("open", 2, 1, 100, 0), "f": ("open", 1, 0, 0, 0),
+        "r": ("open", 2, 1, 20, 4), "v": ("ended", None, 1, 2, 0),
+        "m": ("open", 2, 1, 100, 0), "f": ("open", 1, 0, 0, 0),
     }
     # A newer response reopens one listing, an older one changes nothing, and the others go quiet.
     time.sleep(0.01)

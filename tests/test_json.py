@@ -32,8 +32,12 @@ WHOLE_LINES = [
 BROKEN_LINES = ['{"n": 5, "cut": "of', '{"n": 6} {"n": 7}', '{"n": 8},', '[{"n": 9}]', "null", "{'n': 1}", '{"n": NaN}']
 
 
+def exact_values(texts):
+    return sorted((json.loads(text, parse_float=Decimal) for text in texts), key=sorted)
+
+
 def documents_of(rows):
-    return sorted((json.loads(text, parse_float=Decimal) for text, in rows.select(document_text()).collect()), key=sorted)
+    return exact_values(text for text, in rows.select(document_text()).collect())
 
 
 def test_every_line_is_stored_whole_or_quarantined_and_no_file_is_loaded_twice(spark, tmp_path, store_dir):
@@ -56,7 +60,7 @@ def test_every_line_is_stored_whole_or_quarantined_and_no_file_is_loaded_twice(s
 
     copied = copy_collection(spark, store_dir, collection="things", to_store_dir=str(tmp_path / "other"))
     assert_rows(copied.select("n"), zip([1, 3, None, None, None, None]))
-    assert documents_of(copied) == sorted((json.loads(line, parse_float=Decimal) for line in [*WHOLE_LINES, "{}"]), key=sorted)
+    assert documents_of(copied) == exact_values([*WHOLE_LINES, "{}"])
     broken = Store(spark, store_dir).table("things_quarantine").read()
     assert_rows(
         broken.selectExpr("right(file, 7)", "reason", "binary(raw_line)"),
@@ -81,7 +85,8 @@ def test_broken_lines_of_a_collection_are_rejected_and_counted(spark, tmp_path,
 
 def test_lines_take_columns_from_their_folders_in_batches_and_in_streams(spark, tmp_path):
     (folder := tmp_path / "fetch_log.jsonl" / "source=mal").mkdir(parents=True)
-    (folder / "part").write_text('{"fetch_id": 1, "fetched_at": "2025-07-10T08:00:00", "http_code": 404}\n{"fetch_id": 2')
+    lines = '{"fetch_id": 1, "fetched_at": "2025-07-10T08:00:00", "http_code": 404}', '{"fetch_id": 2'
+    (folder / "part").write_text("\n".join(lines))
     assert_rows(read(spark, str(tmp_path), "fetch_log").select("fetch_id", "source"), [(1, "mal")])
     assert_rows(stream_fetch_outcomes(spark, str(tmp_path)).select("source", "requests", "not_found"), [("mal", 1, 1)])
 
@@ -138,8 +143,9 @@ def test_keys_are_found_at_any_depth_and_other_pages_are_counted(spark, data, st
     for _ in range(400):
         deep = [{"x": deep}]
     shallow = [{"k": {"k": 1, "j": "a &amp; b }"}}, {"~/": {"k": [{"k": 2.5}, True]}, "K": 0}]
-    searches = [search(1, "w", shallow), search(1, "w", shallow), search(2, "w", deep), search(3, "w", shallow, code=429)]
-    searches += [search(4, "w", "verify you are human"), search(5, "w", 'ytInitialData = {"k": '), search(6, "w", '{"k":1}')]
+    searches = [search(1, "w", shallow), search(1, "w", shallow), search(2, "w", deep)]
+    searches += [search(3, "w", shallow, code=429), search(4, "w", "verify you are human")]
+    searches += [search(5, "w", 'ytInitialData = {"k": '), search(6, "w", '{"k":1}')]
     found = embedded_key_search(spark, data(video_searches=searches), store_dir, keys=["k", "j"])
     assert_rows(
         Store(spark, store_dir).table("embedded_keys").read(),
@@ -152,7 +158,8 @@ def test_keys_are_found_at_any_depth_and_other_pages_are_counted(spark, data, st
         ],
     )
     assert found.count() == 5
-    assert report(store_dir, "embedded_key_search")["pages"] == {"parsed": 2, "failed": 1, "captcha": 1, "unparsable": 2}
+    pages = report(store_dir, "embedded_key_search")["pages"]
+    assert pages == {"parsed": 2, "failed": 1, "captcha": 1, "unparsable": 2}
 
 
 def test_the_search_needs_neither_python_nor_a_shuffle(spark, data):
@@ -163,8 +170,10 @@ def test_the_search_needs_neither_python_nor_a_shuffle(spark, data):
 
 def test_character_references_are_decoded_as_by_python(spark):
     chance = random.Random(0)
-    parts = ["&", "&", "&#", "&#x", ";", "amp", "lt", "not", "in", "NotEqualTilde", "é", " ", "0", "1", "39", "D8", "FE", "FF"]
-    texts = ["".join(chance.choices(parts, k=8)) for _ in range(3000)] + ["&#99999999999999999999;", "&#x10FFFF;&#x110000"]
+    parts = ["&", "&", "&#", "&#x", ";", "amp", "lt", "not", "in", "NotEqualTilde", "é", " "]
+    parts += ["0", "1", "39", "D8", "FE", "FF"]
+    texts = ["".join(chance.choices(parts, k=8)) for _ in range(3000)]
+    texts += ["&#99999999999999999999;", "&#x10FFFF;&#x110000"]
     texts += [f"&#{number};" for number in (*range(200), 0xFDD0, 0xFEFF, 0x1F600)]
     decoded = spark.createDataFrame(zip(texts), "text string").select("text", unescaped(F.col("text")))
     assert dict(decoded.collect()) == {text: html.unescape(text) for text in texts}

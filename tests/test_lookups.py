@@ -9,7 +9,6 @@ from inkmill.operators.substrings import SubstringIndex
 from inkmill.plans.catalogue import details
 from inkmill.plans.catalogue.dossiers import lookup_copy, work_dossiers
 from inkmill.plans.catalogue.names import name_index_update, name_search
-from inkmill.sources.collections import read
 from tests.rows import chapter, entity, link, snapshot, work
 from tests.support import assert_rows, final_plan, scanned_rows
 
@@ -48,7 +47,8 @@ def test_the_index_finds_what_a_scan_finds_and_reads_little(spark, tmp_path):
     index.update(spark.createDataFrame(entries.items(), "name string, texts array<string>"))
 
     long = entries["long"][0]
-    terms = ["", "a", "😀", "É", "b\n", "Ab", "abc", "aaaa", "é😀", long[7:4000], long[:900] + "z" + long[901:], long[-2:]]
+    terms = ["", "a", "😀", "É", "b\n", "Ab", "abc", "aaaa", "é😀"]
+    terms += [long[7:4000], long[:900] + "z" + long[901:], long[-2:]]
     expected = []
     for term in set(terms):
         for name, texts in entries.items():
@@ -61,9 +61,10 @@ def test_the_index_finds_what_a_scan_finds_and_reads_little(spark, tmp_path):
 
 def test_a_few_ids_read_a_few_row_groups_of_the_lookup_copy(spark, data, store_dir, monkeypatch):
     groups = [entity(f"key{at}", scattered(-at), name=f"Group {at}") for at in range(3000)]
+    own_ids = [scattered(at + 0.5) if at % 3 else None for at in range(6000)]
     chapters = [
-        chapter(scattered(at), f"w{at % 50}", scattered(at + 0.5) if at % 3 else None, [link("scanlation_group", scattered(-at))])
-        for at in range(6000)
+        chapter(scattered(at), f"w{at % 50}", own_id, [link("scanlation_group", scattered(-at))])
+        for at, own_id in enumerate(own_ids)
     ]
     works = [work("m", "w7", [link("author", "p"), link("artist", "p")], title={"en": "Seven"})]
     data_dir = data(

@@ -23,9 +23,11 @@ def test_published_tables_are_found_by_name_and_joined_without_a_shuffle(spark,
         related_docs=[related("a", link("manga", "b", "sequel"))],
         tag_docs=[{"_id": "t", "attributes": {"name": {"en": "Sea"}, "version": "2.0"}}],
     )
-    listed = {row[0]: row[1:] for row in publish_warehouse(spark, data_dir, store_dir, database="Shelf", buckets=3).collect()}
+    published = publish_warehouse(spark, data_dir, store_dir, database="Shelf", buckets=3)
+    listed = {row[0]: row[1:] for row in published.collect()}
     assert len(listed) == 17 and listed["dim_group"] == ("group_id", 0, 0, 0)
-    assert listed["dim_manga"] == listed[MART] == ("manga_id", 3, 2, 2) and listed["fact_chapters"] == ("manga_id", 3, 1, 3)
+    assert listed["dim_manga"] == listed[MART] == ("manga_id", 3, 2, 2)
+    assert listed["fact_chapters"] == ("manga_id", 3, 1, 3)
     assert_rows(spark.sql("SELECT title_en, year FROM shelf.dim_manga WHERE doc_id = '1'"), [('Đèn\n"x"', 2010)])
     assert_rows(spark.table(f"shelf.{MART}"), run_sql(data_dir, equivalent_statements()["popularity_mart"])[1])
     columns = [column for table in listed for column in spark.table(f"shelf.{table}").dtypes]
