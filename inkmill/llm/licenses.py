@@ -14,7 +14,7 @@ import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkmill.functions.lists import computed_once, using
@@ -40,13 +40,14 @@ _WORD = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
 _SPDX_TAG = "spdx-license-identifier:"
 
 # Words of so many letters are rare enough in ordinary text to be looked for alone.
-_TELLING_LETTERS = 7
+_TELLING_LETTERS = 5
 
 
-def _telling_terms(weights: Mapping[str, float], least_cosine: float) -> set[str]:
-    """Terms of a template's unit vector without which a passage shares no word pair with it, or too little weight."""
+def _telling_terms(postings: Mapping[str, Row], least_cosine: float) -> set[str]:
+    """Terms of a template without which a passage shares none of its key pairs, or too little of its weight."""
+    weights = {term: posting.unit_weight for term, posting in postings.items()}
     long_words = sorted((term for term in weights if " " not in term and len(term) >= _TELLING_LETTERS), key=len)
-    pairs = sorted((term for term in weights if " " in term), key=weights.get)
+    pairs = sorted((term for term in weights if postings[term].is_key_pair), key=len)
     telling, left = set(), dict(weights)
     for term in reversed(pairs + long_words):
         if term in left and math.hypot(*left.values()) >= least_cosine - 1e-6:
@@ -57,15 +58,15 @@ def _telling_terms(weights: Mapping[str, float], least_cosine: float) -> set[str
 
 def _telling_pattern(index: DataFrame, least_cosine: float) -> str:
     """A pattern that every lower-case passage holds which matches a template of the index."""
-    vectors: dict[int, dict[str, float]] = defaultdict(dict)
+    vectors: dict[int, dict[str, Row]] = defaultdict(dict)
     for term, _, postings in sorted(index.collect()):
         for posting in postings:
-            vectors[posting.template][term] = posting.unit_weight
-    terms = sorted({term for weights in vectors.values() for term in _telling_terms(weights, least_cosine)})
+            vectors[posting.template][term] = posting
+    terms = sorted({term for vector in vectors.values() for term in _telling_terms(vector, least_cosine)})
 
     def any_of(some: list[str]) -> str:
         def rest(term: str) -> str:
-            return r"[^\p{L}0-9]*+".join(map(re.escape, term[1:].split(" ")))
+            return r"[^\p{L}0-9]*+".join(map(re.escape, term[1:].split(" "))) + "(?![a-z])" * term[-1].isalpha()
 
         by_initial = itertools.groupby(some, lambda term: term[0])
         return "|".join(f"{initial}(?:{'|'.join(map(rest, group))})" for initial, group in by_initial) or "(?!)"
@@ -107,7 +108,8 @@ def _term_frequencies(texts: DataFrame, key: str) -> DataFrame:
 def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
     """Each `term` with its `idf` among the licences and its `postings` in the templates.
 
-    A template's marks are those of its words that its licence's id has too: its name and its version.
+    A template's marks are those of its words that its licence's id has too: its name and its version. Its key
+    pairs are the word pairs with a mark or a long word, unlike "of the", or all pairs if there are no such.
     """
     flat = [(name, text.lower()) for name, texts in templates.items() for text in texts]
     numbered = [(number, *template) for number, template in enumerate(flat)]
@@ -117,28 +119,35 @@ def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]])
     weighted = terms.withColumn("idf", idf).withColumn("weight", F.col("tf") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
     id_words = F.regexp_extract_all(F.lower("license"), F.lit(_WORD), 0)
-    is_mark = F.arrays_overlap(id_words, F.array("term", F.concat("term", F.lit(".0"))))
-    marks = F.count_if(is_mark).over(Window.partitionBy("template"))
-    described = weighted.withColumns({"unit_weight": F.col("weight") / norm, "is_mark": is_mark, "marks": marks})
-    posting = F.struct("template", "license", "unit_weight", "is_mark", "marks")
+
+    def names_licence(word: Column) -> Column:
+        return F.arrays_overlap(id_words, F.array(word, F.concat(word, F.lit(".0"))))
+
+    template, is_pair = Window.partitionBy("template"), F.col("term").contains(" ")
+    tells = F.exists(F.split("term", " "), lambda word: names_licence(word) | (F.length(word) >= _TELLING_LETTERS))
+    described = weighted.withColumns({"is_mark": names_licence(F.col("term")), "tells": is_pair & tells}).withColumns({
+        "unit_weight": F.col("weight") / norm,
+        "marks": F.count_if("is_mark").over(template),
+        "is_key_pair": is_pair & (F.col("tells") | ~F.bool_or("tells").over(template)),
+    })
+    posting = F.struct("template", "license", "unit_weight", "is_mark", "marks", "is_key_pair")
     return settle(described.groupBy("term", "idf").agg(F.collect_list(posting).alias("postings")))
 
 
 def _best_matches(passages: DataFrame, index: DataFrame, least_cosine: float) -> DataFrame:
-    """Each `passage` that is near enough to a template and shares a word pair with it, with a `license`.
+    """Each `passage` that is near enough to a template and has one of its key pairs, with a `license`.
 
     That is the licence of the nearest such template whose marks the passage all has, or else unknown.
     """
     # The index is as large as the templates that the caller holds in memory, whatever the size of the corpus.
     terms = _term_frequencies(passages, "passage").join(F.broadcast(index), "term", "left")
     weight = F.col("tf") * or_default("idf", UNKNOWN_IDF)
-    weighed = project(terms, "passage", "postings", weight=weight, is_pair=F.col("term").contains(" "))
-    products = weighed.select("passage", "weight", "is_pair", F.posexplode_outer("postings").alias("at", "posting"))
+    products = terms.select("passage", weight.alias("weight"), F.posexplode_outer("postings").alias("at", "posting"))
     # A term adds to the passage's norm only along with its first posting, if it has any.
     sums = products.groupBy("passage", "posting.template", "posting.license", "posting.marks").agg(
         F.expr("round(sum(weight * posting.unit_weight), 9) AS overlap"),
         F.expr("sum(IF(at > 0, 0, weight * weight)) AS squares"),
-        F.expr("bool_or(is_pair) AND license IS NOT NULL AS has_pair"),
+        F.expr("bool_or(posting.is_key_pair) AS has_pair"),
         F.expr("count_if(posting.is_mark) = marks AS agrees"),
     )
     nearest = sums.groupBy("passage").agg(

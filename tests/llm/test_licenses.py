@@ -103,7 +103,8 @@ def test_a_random_tree_is_scanned_as_by_scoring_every_line(spark):
             shared = stated.keys() & template.keys()
             product = sum(stated[term] * template[term] for term in shared)
             cosine = product / math.hypot(*stated.values()) / math.hypot(*template.values())
-            if cosine >= 0.6 and any(" " in term for term in shared):
+            paired = {word for term in shared if " " in term for word in term.split()}
+            if cosine >= 0.6 and paired & {"forbidden", *name.split("-")}:
                 agrees = template.keys() & name.split("-") <= shared
                 found.append((agrees, cosine, name if agrees else UNKNOWN))
         return max(found)[2] if found else None
