@@ -1,137 +1,162 @@
-"""A subsequence kernel on words, and a support vector machine over sentences in its Nyström approximation.
+"""A subsequence kernel on strings, and a support vector machine in its Nyström approximation.
 
-Two words are alike by the subsequences of three letters that they share, each weakened by the letters it skips (Lodhi
-et al., "Text Classification using String Kernels", 2002). An inserted letter therefore only lengthens some gaps. The
-kernel of two sentences is the sum over their pairs of words, so a sentence's margin is a sum over its words, and each
-distinct word needs to be compared with the landmarks only once.
+Two strings are alike by the subsequences of three symbols that they share, however far apart those lie (after Lodhi et
+al., "Text Classification using String Kernels", 2002). Every character that a subsequence skips weakens it by the same
+decay. An inserted letter or space therefore takes none away and costs one decay, while a missing letter takes many.
+
+The first and the last letter count once more, as symbols of their own. Work is linear in the length of a string.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 
-from inkmill.llm.arrays import offsets_of, owners, ranges, runs
+from inkmill.llm.arrays import offsets_of, owners, ranges
+
+GAP_DECAY = 0.85
+
+# The number of shared subsequences is raised to this power, so that having nearly all counts far more than having many.
+DEGREE = 4
 
-GAP_DECAY = 0.8
+# That number is measured in those of a word of three letters.
+UNIT = 10
 
-# Subsequences that skip more letters count as 0, which keeps the work linear in a word's length.
-MOST_SKIPPED = 2
+_CHUNK_STRINGS = 1000
+_CODE_POINTS = 0x110000
 
-# The normalised kernel is raised to this power, so that the faint likeness of many harmless words doesn't add up.
-DEGREE = 3
 
-# A feature is sorted as one number: the word's place in its chunk, then the hashed letters, then the letters skipped.
-_CHUNK_WORDS = 1 << 11
-_LETTER_BITS, _SKIP_BITS = 50, 2
-_LETTER_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+def _symbols(strings: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of each string, as a ragged array."""
+    marked = [f"{text[:1]}{text}{text[-1:]}" for text in strings]
+    symbols = np.frombuffer("".join(marked).encode("utf-32-le"), np.int32).copy()
+    lengths = np.fromiter(map(len, marked), np.int64, len(marked))
+    bounds = offsets_of(lengths[lengths > 0])
+    symbols[bounds[:-1]] += _CODE_POINTS
+    symbols[bounds[1:] - 1] += 2 * _CODE_POINTS
+    return symbols, lengths
 
 
-def _subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words' feature vectors of length 1, as the word, the subsequence and the weight of each entry."""
-    marked = [f"^{word}$" for word in words]
-    letters = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32)
-    first, second, third = _LETTER_FACTORS[:, None] * letters
-    word = owners(np.fromiter(map(len, marked), np.int64))
-    keys = []
-    for skipped in range(MOST_SKIPPED + 1):
-        at = np.flatnonzero(word[: -skipped - 2] == word[skipped + 2 :])
-        ends, frame = first[at] + third[at + skipped + 2], word[at] << _LETTER_BITS + _SKIP_BITS | skipped
-        for middle in range(1, skipped + 2):
-            keys.append((ends + second[at + middle] >> 64 - _LETTER_BITS).view(np.int64) << _SKIP_BITS | frame)
-    keys = np.sort(np.concatenate(keys))
-    starts, _ = runs(keys >> _SKIP_BITS)
-    weights = np.add.reduceat((GAP_DECAY ** np.arange(2**_SKIP_BITS))[keys & 2**_SKIP_BITS - 1], starts)
-    word, subsequence = keys[starts] >> _LETTER_BITS + _SKIP_BITS, keys[starts] >> _SKIP_BITS & 2**_LETTER_BITS - 1
-    return word, subsequence, weights / np.sqrt(np.bincount(word, weights**2))[word]
+def _triples(symbols: Sequence[int]) -> set[tuple[int, ...]]:
+    found: list[set] = [{()}, set(), set(), set()]
+    for symbol in symbols:
+        for length in (3, 2, 1):
+            found[length] |= {(*shorter, symbol) for shorter in found[length - 1]}
+    return found[3]
 
 
 class Landmarks:
-    """The words through which the kernel is approximated, in an inverted index of their subsequences."""
-
-    def __init__(self, words: Sequence[str]):
-        if len(words) > _CHUNK_WORDS:
-            raise ValueError(f"There can be {_CHUNK_WORDS} landmarks at most.")
-        self.words = list(words)
-        landmark, subsequence, weight = _subsequences(self.words)
-        order = np.argsort(subsequence)
-        starts, holders = runs(subsequence[order])
-        self._landmark, self._weight = landmark[order], weight[order]
-        self._subsequences = np.append(subsequence[order][starts], 2**_LETTER_BITS)
-        self._starts, self._holders = starts, holders
-
-    def _chunks(self, words: pa.Array) -> Iterator[np.ndarray]:
-        for start in range(0, max(len(words), 1), _CHUNK_WORDS):
-            chunk = words[start : start + _CHUNK_WORDS].to_pylist()
-            word, subsequence, weight = _subsequences(chunk)
-            found = np.searchsorted(self._subsequences, subsequence)
-            hits = np.flatnonzero(self._subsequences[found] == subsequence)
-            holders = self._holders[found[hits]]
-            entries = ranges(self._starts[found[hits]], holders)
-            cells = np.repeat(word[hits] * len(self.words), holders) + self._landmark[entries]
-            products = np.repeat(weight[hits], holders) * self._weight[entries]
-            cosines = np.bincount(cells, products, len(chunk) * len(self.words)).astype(np.float32)
-            yield math.prod([cosines] * DEGREE).reshape(len(chunk), len(self.words))
-
-    def kernel(self, words: pa.Array) -> np.ndarray:
-        """The kernel of each word with each landmark."""
-        return np.concatenate(list(self._chunks(words)))
-
-    def expansion(self, words: pa.Array, coefficients: np.ndarray) -> np.ndarray:
-        """`kernel(words) @ coefficients`, without holding the whole matrix."""
-        return np.concatenate([chunk @ coefficients for chunk in self._chunks(words)])
-
-    def sentence_kernel(self, sentences: pa.ListArray) -> np.ndarray:
-        """The kernel of each sentence, a list of at least one word, with each landmark."""
-        summed = np.empty((len(sentences), len(self.words)), np.float32)
-        for start in range(0, len(sentences), _CHUNK_WORDS):
-            chunk = sentences[start : start + _CHUNK_WORDS]
-            words = chunk.flatten().dictionary_encode()
-            by_word = self.kernel(words.dictionary)[words.indices.to_numpy()]
-            summed[start : start + len(chunk)] = np.add.reduceat(by_word, offsets_of(chunk.value_lengths())[:-1])
-        return summed
+    """The strings through which the kernel is approximated. Each stands for its feature vector at unit length."""
+
+    def __init__(self, strings: Sequence[str]):
+        self.strings = [text for text in strings if text]
+        symbols, lengths = _symbols(self.strings)
+        self._alphabet, codes = np.unique(symbols, return_inverse=True)
+        bounds = offsets_of(lengths)
+        own = [np.array(sorted(_triples(codes[start:end].tolist()))).T for start, end in zip(bounds, bounds[1:])]
+        self._norms = (np.array([triples.shape[1] for triples in own]) / UNIT) ** (DEGREE / 2)
+
+        # Pairs of symbols that start a landmark's subsequence are numbered from 1, and all others share the 0.
+        is_used = np.zeros((len(self._alphabet),) * 2, bool)
+        for first, second, _ in own:
+            is_used[first, second] = True
+        self._pairs = np.cumsum(is_used, dtype=np.int32).reshape(is_used.shape) * is_used
+        self._own = [(self._pairs[first, second], third) for first, second, third in own]
+
+    def _shared(self, strings: Sequence[str]) -> np.ndarray:
+        """For each landmark and string, the number of subsequences that both have.
+
+        A string has three symbols in order if the earliest place where it completes the first two precedes the last
+        place of the third.
+        """
+        symbols, lengths = _symbols(strings)
+        is_known = np.isin(symbols, self._alphabet, kind="table")
+        string, place = owners(lengths)[is_known], ranges(0, lengths)[is_known]
+        code, never = np.searchsorted(self._alphabet, symbols[is_known]), lengths.max(initial=0)
+        place = place.astype(np.min_scalar_type(never))
+
+        def table(rows: int, start: int, choose: np.ufunc, row: np.ndarray, at: np.ndarray | slice) -> np.ndarray:
+            cells = np.full(rows * len(strings), start, place.dtype)
+            choose.at(cells, row * len(strings) + string[at], place[at])
+            return cells.reshape(rows, len(strings))
+
+        earliest = table(len(self._alphabet), never, np.minimum, code, slice(None))
+        latest = table(len(self._alphabet), 0, np.maximum, code, slice(None))
+        firsts = np.flatnonzero(earliest[code, string] == place)
+        following = np.cumsum(np.bincount(string))[string[firsts]] - firsts - 1
+        second = ranges(firsts + 1, following)
+        pair = self._pairs[np.repeat(code[firsts], following), code[second]]
+        completed = table(self._pairs.max(initial=0) + 1, never, np.minimum, pair, second)
+        shared = np.empty((len(self._own), len(strings)), np.float32)
+        for row, (pairs, thirds) in zip(shared, self._own):
+            has = completed.take(pairs, axis=0) < latest.take(thirds, axis=0)
+            row[:] = has.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(thirds)))
+        return shared
+
+    def _chunks(self, strings: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For some strings at a time: their powers of shared subsequences by landmark, and their decays."""
+        for start in range(0, max(len(strings), 1), _CHUNK_STRINGS):
+            chunk = strings[start : start + _CHUNK_STRINGS]
+            shared = self._shared(chunk)
+            powers = shared / UNIT**DEGREE
+            for _ in range(DEGREE - 1):
+                powers *= shared
+            yield powers, GAP_DECAY ** (np.fromiter(map(len, chunk), np.int64, len(chunk)) - 1)
+
+    def kernel(self, strings: Sequence[str]) -> np.ndarray:
+        """The kernel of each string with each landmark."""
+        return np.concatenate([(powers * decays).T / self._norms for powers, decays in self._chunks(strings)])
+
+    def expansion(self, strings: Sequence[str], coefficients: np.ndarray) -> np.ndarray:
+        """`kernel(strings) @ coefficients`, without holding the whole matrix."""
+        scaled = (coefficients / self._norms).astype(np.float32)
+        return np.concatenate([scaled @ powers * decays for powers, decays in self._chunks(strings)])
+
+    def likeness(self) -> np.ndarray:
+        """Coefficients under which each landmark adds 1 to its own expansion, or less if the decay leaves little."""
+        return 1 / np.maximum(np.diag(self.kernel(self.strings)), 1e-3)
 
     def nystroem_map(self) -> np.ndarray:
         """The matrix that turns kernels with the landmarks into features whose products approximate the kernel."""
-        values, vectors = np.linalg.eigh(self.kernel(pa.array(self.words, pa.string())).astype(np.float64))
-        return (vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])).astype(np.float32)
+        gram = (self._shared(self.strings).astype(np.float64) / UNIT) ** DEGREE / np.outer(self._norms, self._norms)
+        values, vectors = np.linalg.eigh(gram)
+        return vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
 
 
 @dataclass(frozen=True)
 class KernelMachine:
-    """A sentence's margin is `bias` plus its words' kernels with the `landmarks` times the `coefficients`."""
+    """A string's margin is `bias` plus its kernels with the `landmarks` times the `coefficients`."""
 
     landmarks: Landmarks
     coefficients: np.ndarray
     bias: float
 
-    def word_margins(self, words: pa.Array) -> np.ndarray:
-        """What each word adds to the margin of a sentence."""
-        return self.landmarks.expansion(words, self.coefficients.astype(np.float32))
+    def margins(self, strings: Sequence[str]) -> np.ndarray:
+        """The margin of each string."""
+        return self.bias + self.landmarks.expansion(strings, self.coefficients)
 
 
-def _least_squared_hinge(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
+def _least_squared_hinge(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """The weights of a linear SVM with squared hinge loss, by Newton steps over the examples inside the margin."""
 
     def objective(weights: np.ndarray) -> float:
-        return weights @ weights + cost * np.sum(np.maximum(1 - signs * (features @ weights), 0) ** 2)
+        return weights @ weights + costs @ np.maximum(1 - signs * (features @ weights), 0) ** 2
 
-    weights = np.zeros(features.shape[1], np.float32)
+    weights = np.zeros(features.shape[1])
     while True:
         inside = signs * (features @ weights) < 1
-        active = features[inside]
-        optimum = np.linalg.solve(active.T @ active + np.eye(len(weights)) / cost, signs[inside] @ active)
-        best = min((weights + (optimum - weights).astype(np.float32) / 2**halved for halved in range(5)), key=objective)
+        roots = np.sqrt(costs[inside])
+        active = features[inside] * roots[:, None]
+        optimum = np.linalg.solve(active.T @ active + np.eye(len(weights)), (signs[inside] * roots) @ active)
+        best = min((weights + (optimum - weights) / 2**halved for halved in range(8)), key=objective)
         if objective(best) >= 0.999 * objective(weights):
             return weights
         weights = best
 
 
-def fit_machine(landmarks: Landmarks, sentences: pa.ListArray, labels: np.ndarray, cost: float) -> KernelMachine:
-    """The SVM that tells the sentences with a true label from the others, where `cost` weighs its errors."""
+def fit_machine(landmarks: Landmarks, strings: Sequence[str], labels: np.ndarray, costs: np.ndarray) -> KernelMachine:
+    """The SVM that tells the strings with a true label from the others, where `costs` weigh the error on each."""
     to_features = landmarks.nystroem_map()
-    features = np.pad(landmarks.sentence_kernel(sentences) @ to_features, ((0, 0), (0, 1)), constant_values=1)
-    weights = _least_squared_hinge(features, np.where(labels, 1, -1).astype(np.float32), cost)
+    features = np.pad(landmarks.kernel(strings) @ to_features, ((0, 0), (0, 1)), constant_values=1)
+    weights = _least_squared_hinge(features, np.where(labels, 1.0, -1.0), costs)
     return KernelMachine(landmarks, to_features @ weights[:-1], float(weights[-1]))

@@ -1,21 +1,23 @@
 """Scoring texts for toxicity with a string-kernel support vector machine over their sentences.
 
-The machine is trained on labelled sentences. A labelled text may be one sentence or many: those of a clean text are
-all clean, and a toxic text lends its label to those that the machine finds worst, so choosing sentences and fitting
-take turns (Andrews, Tsochantaridis and Hofmann, "Support Vector Machines for Multiple-Instance Learning", 2002). A
-logistic curve then turns a text's worst margin and its number of toxic sentences into a probability.
+A sentence is a bag of spans: its words, and runs of words that may be one word with gaps. Its margin is that of its
+worst span, its witness, so its length doesn't matter. The machine is trained on labelled sentences. Those of a clean
+text are all clean, and a toxic text lends its label to those that the machine finds worst, so choosing witnesses and
+fitting take turns (Andrews, Tsochantaridis and Hofmann, "Support Vector Machines for Multiple-Instance Learning",
+2002). A logistic curve then turns the margins of a text's sentences into a probability.
 """
 
+import math
 import random
 import string
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkmill.functions.text import ColumnOrName
@@ -25,123 +27,152 @@ from inkmill.llm.frames import settle, settle_counting
 from inkmill.llm.string_kernel import KernelMachine, Landmarks, fit_machine
 from inkmill.llm.words import WordMemo, shingle_hashes, spaced_words
 from inkmill.operators.columns import named, project
+from inkmill.operators.keyed import lookup, top_per_group
 from inkmill.operators.parallel import spread
 
 THRESHOLD = 0.5
 
-# A longer sentence is judged in parts of this many words.
-SENTENCE_WORDS = 16
-
-# A labelled text gives at most so many training sentences per turn, without words longer than so many letters.
-SENTENCES_PER_TEXT = 8
-TRAINING_WORD_LETTERS = 40
-
-# Labelled texts that agree in one of so many MinHash values count as copies of each other.
-COPY_HASHES = 8
-
-# The log-likelihood ratio from which a word's link to the label counts, unless even the best words are near it.
-SIGNIFICANT_SURPRISE = 8.0
+# How much of a labelled text is its own is estimated from this many of its shingles.
+COPY_HASHES = 16
 
 # Words that agree in so many first letters count as forms of one another.
 STEM_LETTERS = 6
 
+# Signs that are commonly written in place of letters.
+STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
+
+# The disguises that are learned. Each inserts one character from each of its sets.
+DISGUISES = ((string.ascii_lowercase,), (string.ascii_lowercase,) * 2, (" ",))
+
 _PRIOR_WEIGHTS = (2.0, 1.0, 0.0, -1.0)
-_SPELLED_OUT = r"(?:^|[^\p{L}\p{M}])(\p{L}(?: \p{L}){2,})(?:[^\p{L}\p{M}]|$)"
 
 
 @dataclass(frozen=True)
 class Training:
     """How the model is fitted: on a random sample of at most `max_examples` labelled texts, in `turns` turns.
 
-    Landmarks are the `suspects` words that best predict the label, and the `look_alikes` clean words that the machine
-    confuses most with them. Each turn adds the `clean_sentences` that it judges worst. Toxic sentences are also learned
-    with a letter inserted in every word. `cost` weighs errors against the width of the margin.
+    Landmarks are the `suspects` words that best predict the label, and the `look_alikes` clean spans that the machine
+    confuses most with them. A turn learns from the sentences of each label that have the worst `witnesses` distinct
+    witnesses. Each suspect among them is also learned in `variants` random forms of each disguise. `cost` weighs errors
+    against the width of the margin.
     """
 
     max_examples: int = 20_000
     suspects: int = 256
     look_alikes: int = 128
-    clean_sentences: int = 5_000
-    turns: int = 3
+    witnesses: int = 5_000
+    variants: int = 12
+    turns: int = 2
     cost: float = 2.0
 
 
 def _letters(words: pa.Array) -> pa.Array:
-    """Words in lower case and without anything but letters, so that "I.d.i.o.t!!" is no disguise."""
-    return pc.replace_substring_regex(pc.utf8_lower(words), r"[^\p{L}\p{M}]+", "")
-
+    """Words in lower case and without anything but letters, so that "I.d.1.o.t!!" is no disguise."""
+    words = pc.utf8_lower(words)
+    for sign, letter in STAND_INS.items():
+        words = pc.replace_substring(words, sign, letter)
+    return pc.replace_substring_regex(words, r"[^\p{L}\p{M}]+", "")
 
-def _closed_up(texts: pa.Array) -> pa.Array:
-    """The texts with words that are s p e l l e d out written together."""
-    has_gaps = pc.match_substring_regex(texts, _SPELLED_OUT)
 
-    def closed(match: regex.Match) -> str:
-        return match[0].replace(match[1], match[1].replace(" ", ""))
+def _is_in(values: pa.Array, known: pa.Array) -> np.ndarray:
+    return pc.is_in(values, known).to_numpy(zero_copy_only=False)
 
-    mended = [regex.sub(_SPELLED_OUT, closed, text) for text in texts.filter(has_gaps).to_pylist()]
-    return pc.replace_with_mask(texts, has_gaps, pa.array(mended, texts.type))
 
+def _best_of_each(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The place of the first greatest value in each row. No row may be empty."""
+    starts = offsets_of(lengths)[:-1]
+    greatest = np.flatnonzero(values == np.repeat(np.maximum.reduceat(values, starts), lengths))
+    return greatest[np.searchsorted(greatest, starts)]
 
-def _sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The texts' words without immediate repeats, the length of each sentence, and the sentences in each text."""
-    words, word_counts = spaced_words(_closed_up(texts))
-    kept = ranges(0, word_counts) == 0
-    kept[1:] |= pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)
-    words, word_counts = words.filter(kept), row_sums(kept, word_counts)
 
-    data, lengths = from_binaries(words)
-    starts = offsets_of(lengths)[:-1]
-    opens = np.isin(data[starts - 1], list(b".!?")) | np.isin(data[starts], list(b"\r\n"))
-    opens |= ranges(0, word_counts) == 0
-    opens = ranges(0, np.diff(np.flatnonzero(opens), append=len(opens))) % SENTENCE_WORDS == 0
-    return words, np.diff(np.flatnonzero(opens), append=len(opens)), row_sums(opens, word_counts)
+def _disguised(word: str, insertions: tuple[str, ...], chance: random.Random) -> str:
+    for characters in insertions:
+        at = chance.randint(1, max(len(word) - 1, 1))
+        word = word[:at] + chance.choice(characters) + word[at:]
+    return word
 
 
 class _Reader:
     """Applies a machine to every sentence of the texts that a task meets."""
 
-    def __init__(self, machine: KernelMachine):
-        self._bias = machine.bias
-        of_letters = WordMemo(lambda words: pa.array(machine.word_margins(words)))
-        self._word_margins = WordMemo(lambda words: of_letters(_letters(words)))
-
-    def _margins(self, words: pa.Array, lengths: np.ndarray) -> np.ndarray:
-        return self._bias + row_sums(self._word_margins(words).to_numpy(), lengths)
+    def __init__(self, machine: KernelMachine, suspects: list[str]):
+        self._margins = WordMemo(lambda spans: pa.array(machine.margins(spans.to_pylist())))
+        beginnings = {word[:end] for word in suspects for end in range(1, len(word) + 1)}
+        self._beginnings = pa.array(sorted(beginnings), pa.string())
+
+    def _runs(self, letters: pa.Array, codes: np.ndarray, is_last: np.ndarray) -> Iterator[tuple[np.ndarray, pa.Array]]:
+        """The first word and the span of each run of two words, then of three, and so on.
+
+        A run crosses a gap if its letters up to the one after the gap begin a suspect. Only its first gap is kept, so
+        a word that is s p e l l e d out pays for one.
+        """
+        starts = ends = np.flatnonzero(_is_in(letters, self._beginnings)[codes] & ~is_last)
+        rests = pa.repeat("", len(starts))
+        while len(starts):
+            heads, following = letters.take(codes[starts]), letters.take(codes[ends + 1])
+            reach = pc.binary_join_element_wise(heads, rests, pc.utf8_slice_codeunits(following, 0, 1), "")
+            crosses = _is_in(reach, self._beginnings) & (pc.binary_length(following).to_numpy() > 0)
+            rests = pc.binary_join_element_wise(rests, following, "").filter(crosses)
+            heads, starts, ends = heads.filter(crosses), starts[crosses], ends[crosses] + 1
+            yield starts, pc.binary_join_element_wise(heads, rests, " ")
+            goes_on = _is_in(pc.binary_join_element_wise(heads, rests, ""), self._beginnings) & ~is_last[ends]
+            starts, ends, rests = starts[goes_on], ends[goes_on], rests.filter(goes_on)
+
+    def sentences(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The witness and the margin of each sentence, and the number of sentences in each text."""
+        words, word_counts = spaced_words(texts)
+        coded, is_first = words.dictionary_encode(), ranges(0, word_counts) == 0
+        letters, codes = _letters(coded.dictionary), coded.indices.to_numpy()
+        runs = list(self._runs(letters, codes, np.roll(is_first, -1)))
+        spans = pa.concat_arrays([letters, *(some for _, some in runs)])
+        margins, worst, before = self._margins(spans).to_numpy(), codes.copy(), len(letters)
+        for starts, _ in runs:
+            places = before + np.arange(len(starts))
+            worst[starts] = np.where(margins[places] > margins[worst[starts]], places, worst[starts])
+            before += len(starts)
+
+        data, lengths = from_binaries(words)
+        starts = offsets_of(lengths)[:-1]
+        opens = np.isin(data[starts - 1], list(b".!?")) | np.isin(data[starts], list(b"\r\n")) | is_first
+        witnesses = worst[_best_of_each(margins[worst], np.diff(np.flatnonzero(opens), append=len(opens)))]
+        return spans.take(witnesses), margins[witnesses], row_sums(opens, word_counts)
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """For each text: its worst margin, the logarithms of its toxic and of all its sentences, and a constant."""
-        words, lengths, counts = _sentences(texts)
-        margins, worst = self._margins(words, lengths), np.full(len(texts), -1.0)
+        _, margins, counts = self.sentences(texts)
+        worst = np.full(len(texts), -1.0)
         np.maximum.at(worst, owners(counts), margins)
         toxic = row_sums(np.clip(margins, 0, 1), counts)
-        return np.column_stack((np.minimum(worst, 1), np.log1p(toxic), np.log1p(counts), np.ones(len(texts))))
+        return np.column_stack((np.minimum(worst, 2), np.log1p(toxic), np.log1p(counts), np.ones(len(texts))))
 
-    def worst_sentences(self, texts: pa.Array) -> pa.ListArray:
-        """Each text's worst sentence and its other toxic ones, as their margins and the letters of their words."""
-        words, lengths, counts = _sentences(texts)
-        margins = self._margins(words, lengths)
-        order, place = np.lexsort((-margins, owners(counts))), ranges(0, counts)
-        chosen = (place == 0) | (margins[order] > 0) & (place < SENTENCES_PER_TEXT)
-        sentences = to_lists(words, lengths).take(order[chosen])
-        spelled = to_lists(_letters(sentences.flatten()), lengths[order[chosen]])
-        return to_lists(structs(margin=margins[order[chosen]], words=spelled), row_sums(chosen, counts))
+    def witnesses(self, texts: pa.Array) -> pa.ListArray:
+        """For each sentence of each text: its witness, its margin, and whether it is to blame if the text is toxic."""
+        spans, margins, counts = self.sentences(texts)
+        blamed = margins > 0
+        blamed[_best_of_each(margins, counts[counts > 0])] = True
+        return to_lists(structs(span=spans, margin=margins, blamed=blamed), counts)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine for sentences, and the logistic `weights` of a text's evidence."""
+    """The machine for spans, the `suspects` whose gaps are crossed, and the logistic `weights` of a text's evidence."""
 
     machine: KernelMachine
+    suspects: list[str]
     weights: np.ndarray
 
     def score(self, text: ColumnOrName = "text") -> Column:
         """The probability that a whole text is toxic. A null text counts as empty, which has no toxic sentence."""
-        reader, weights = _Reader(self.machine), self.weights
+        reader, weights = _Reader(self.machine, self.suspects), self.weights
         return over_texts(text, lambda texts: pa.array(sigmoid(reader.evidence(texts) @ weights)), "double")
 
 
-def _examples(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """A sample of `text` and `toxic` without near copies, which would cast suspicion on a text's every rare word."""
+def weighted_examples(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """A sample of at most `most` labelled texts: `doc_id`, `text`, `toxic` and `weight`.
+
+    A shingle's weight of 1 is divided among the texts of one label that have it, and a text weighs the mean of its
+    shingles. Copies thus count about once together, and don't cast suspicion on their every rare word.
+    """
     labelled = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     sample = labelled.agg(F.expr("max(int(toxic)) = 1 AS toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
@@ -153,110 +184,130 @@ def _examples(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 
     texts = texts.groupBy("doc_id", "toxic").agg(F.max(whole_text()).alias("text"))
     hashed = settle(texts.withColumn("hashes", over_texts("text", min_hashes, "array<bigint>")))
-    by_hash = project(hashed, "doc_id", "toxic", hash=F.explode("hashes")).groupBy("hash", "toxic")
-    firsts = by_hash.agg(F.min("doc_id").alias("doc_id"))
-    originals = firsts.groupBy("doc_id").count().where(F.col("count") == COPY_HASHES)
-    return hashed.join(F.broadcast(originals), "doc_id", "left_semi").select("text", "toxic")
+    drawn = project(hashed, "doc_id", "toxic", hash=F.explode("hashes"))
+    shares = lookup(drawn, drawn.groupBy("hash", "toxic").count(), ["hash", "toxic"])
+    weights = shares.groupBy("doc_id").agg(F.round(F.avg(1 / F.col("count")), 9).alias("weight"))
+    return hashed.join(F.broadcast(weights), "doc_id").drop("hashes")
 
 
 def _suspects(examples: DataFrame, toxic_share: float, most: int) -> list[str]:
     """The words that occur mostly in toxic texts, by how unlikely that is to be chance.
 
-    A rare form of a word also draws on the evidence for its other forms.
+    A word must be more surprising than the luckiest of so many would be by chance, unless even the best are near
+    that. A rare form of a word also draws on the evidence for its other forms.
     """
 
     def surprise_at(toxic: Column, clean: Column) -> Column:
         share = F.try_divide(toxic, toxic + clean)
-        against = F.when(clean > 0, clean * F.log((1 - share) / (1 - toxic_share))).otherwise(0.0)
+        against = F.when(clean > 1e-6, clean * F.log((1 - share) / (1 - toxic_share))).otherwise(0.0)
         return F.when(share > (1 + toxic_share) / 2, toxic * F.log(share / toxic_share) + against).otherwise(0.0)
 
     def words_of(texts: pa.Array) -> pa.Array:
-        words, counts = spaced_words(_closed_up(texts))
+        words, counts = spaced_words(texts)
         coded = words.dictionary_encode()
         return to_lists(_letters(coded.dictionary).take(coded.indices), counts)
 
-    words = project(examples, "toxic", word=F.explode(F.array_distinct(over_texts("text", words_of, "array<string>"))))
-    counts = words.where(F.length("word").between(1, TRAINING_WORD_LETTERS)).groupBy("word").agg(
-        *named(toxic=F.count_if("toxic"), clean=F.count_if(~F.col("toxic")))
-    )
-    stem = Window.partitionBy(F.substring("word", 1, STEM_LETTERS))
-    of_other_forms = surprise_at(*(F.sum(name).over(stem) - F.col(name) for name in ("toxic", "clean")))
-    judged = project(counts, "word", own=surprise_at(F.col("toxic"), F.col("clean")), lent=of_other_forms)
-    ranked = judged.where("own > 0").selectExpr("word", f"own + least(lent, {SIGNIFICANT_SURPRISE}) AS surprise")
+    word = F.explode(F.array_distinct(over_texts("text", words_of, "array<string>")))
+    by_label = named(toxic=F.expr("sum(if(toxic, weight, 0))"), clean=F.expr("sum(if(toxic, 0, weight))"))
+    counts = project(examples, "toxic", "weight", word=word).where("word != ''").groupBy("word").agg(*by_label)
+    counts, words = settle_counting(counts.withColumn("stem", F.substring("word", 1, STEM_LETTERS)))
+    significant = math.log1p(words)
+    stems = counts.groupBy("stem").agg(*named(all_toxic=F.sum("toxic"), all_clean=F.sum("clean")))
+    linked = counts.withColumn("own", surprise_at(F.col("toxic"), F.col("clean"))).where("own > 0")
+    lent = F.least(surprise_at(F.expr("all_toxic - toxic"), F.expr("all_clean - clean")), F.lit(significant))
+    ranked = project(lookup(linked, stems, "stem"), "word", surprise=F.round(F.col("own") + lent, 6))
     best = ranked.orderBy(F.desc("surprise"), "word").limit(most).collect()
-    return [word for word, surprise in best if surprise >= min(SIGNIFICANT_SURPRISE, best[0].surprise / 3)]
-
-
-def _worst_sentences(examples: DataFrame, machine: KernelMachine, clean_sentences: int) -> tuple[list, list]:
-    """The sentences that the toxic texts owe their label to, and the clean sentences that look most toxic."""
-    worst = over_texts("text", _Reader(machine).worst_sentences, "array<struct<margin double, words array<string>>>")
-    short_words = F.filter("words", lambda word: F.length(word).between(1, TRAINING_WORD_LETTERS))
-    sentences = examples.select("toxic", F.inline(worst)).withColumn("words", short_words).where("size(words) > 0")
-    rows = sorted(sentences.toArrow().to_pylist(), key=lambda row: (-round(row["margin"], 4), row["words"]))
-    clean = [row["words"] for row in rows if not row["toxic"]]
-    return [row["words"] for row in rows if row["toxic"]], clean[:clean_sentences]
-
-
-def _disguised(sentences: list[list[str]]) -> list[list[str]]:
-    chance = random.Random(0)
-
-    def with_letter(word: str) -> str:
-        at = chance.randint(1, len(word))
-        return word[:at] + chance.choice(string.ascii_lowercase) + word[at:]
-
-    return [[with_letter(word) for word in sentence] for sentence in sentences]
-
+    return [word for word, surprise in best if surprise >= min(significant, best[0].surprise / 3)]
+
+
+def _witnesses(examples: DataFrame, reader: _Reader, most: int) -> tuple[dict[str, float], dict[str, float]]:
+    """The worst witnesses of the toxic and of the clean sentences, worst first, with the weight of their sentences."""
+    judged = over_texts("text", reader.witnesses, "array<struct<span string, margin double, blamed boolean>>")
+    sentences = examples.select("toxic", "weight", F.inline(judged)).where("span != '' AND (blamed OR NOT toxic)")
+    figures = named(margin=F.round(F.max("margin"), 4), weight=F.round(F.sum("weight"), 6))
+    worst = top_per_group(sentences.groupBy("toxic", "span").agg(*figures), "toxic", [F.desc("margin"), "span"], most)
+    rows = sorted(worst.collect(), key=lambda row: row.position)
+    toxic, clean = ({row.span: row.weight for row in rows if row.toxic == label} for label in (True, False))
+    return toxic, clean
+
+
+def _with_disguises(toxic: dict[str, float], suspects: list[str], variants: int) -> Counter:
+    """The toxic witnesses, and for each suspect among them as much weight again in each disguise."""
+    chance, weights = random.Random(0), Counter(toxic)
+    for word in filter(toxic.__contains__, suspects):
+        for insertions in DISGUISES * variants:
+            weights[_disguised(word, insertions, chance)] += toxic[word] / variants
+    return weights
 
-def _look_alikes(machine: KernelMachine, clean: list[list[str]], most: int) -> list[str]:
-    """The words that add most to the margins of the clean sentences, other than landmarks."""
-    counts = Counter(word for sentence in clean for word in sentence)
-    words = sorted(counts.keys() - set(machine.landmarks.words))
-    harm = np.maximum(machine.word_margins(pa.array(words, pa.string())), 0) ** 2 * [counts[word] for word in words]
-    return [words[place] for place in np.argsort(-harm, kind="stable")[:most] if harm[place] > 0]
 
+def _calibrate(examples: DataFrame, reader: _Reader, suspects: list[str]) -> np.ndarray:
+    """Logistic weights for the evidence, by Newton steps. With few examples they stay near `_PRIOR_WEIGHTS`.
 
-def _calibrate(examples: DataFrame, machine: KernelMachine) -> np.ndarray:
-    """Logistic weights for the evidence, by Newton steps. With few examples they stay near `_PRIOR_WEIGHTS`."""
-    reader, weights, width = _Reader(machine), np.array(_PRIOR_WEIGHTS), len(_PRIOR_WEIGHTS)
+    A toxic text shares its weight with copies that have all its suspects in one of the disguises.
+    """
+    weights, width, known = np.array(_PRIOR_WEIGHTS), len(_PRIOR_WEIGHTS), pa.array(suspects, pa.string())
+
+    def in_disguises(texts: pa.Array) -> pa.Array:
+        words, counts = spaced_words(texts)
+        letters = _letters(words)
+        is_suspect = _is_in(letters, known)
+        seeds = (ranges(0, counts) * np.repeat(counts, counts))[is_suspect].tolist()
+        found, copies = list(zip(letters.filter(is_suspect).to_pylist(), words.filter(is_suspect).to_pylist())), []
+        for insertions in DISGUISES:
+            changed = [
+                word.lower().replace(plain, _disguised(plain, insertions, random.Random(seed)))
+                for (plain, word), seed in zip(found, seeds)
+            ]
+            mixed = pc.replace_with_mask(words, is_suspect, pa.array(changed, pa.string()))
+            copies.append(pc.binary_join(to_lists(mixed, counts), ""))
+        by_text = np.arange(len(texts) * len(DISGUISES)).reshape(len(DISGUISES), -1).T.ravel()
+        return to_lists(pa.concat_arrays(copies).take(by_text), np.full(len(texts), len(DISGUISES)))
 
     def evidence_of(texts: pa.Array) -> pa.Array:
         return to_lists(reader.evidence(texts).ravel(), np.full(len(texts), width))
 
-    seen = project(examples, "toxic", evidence=over_texts("text", evidence_of, "array<double>")).toArrow()
+    disguised = examples.where("toxic").withColumn("text", F.explode(over_texts("text", in_disguises, "array<string>")))
+    judged = over_texts("text", evidence_of, "array<double>")
+    seen = project(examples.unionByName(disguised), "toxic", "weight", evidence=judged).toArrow()
     evidence, labels = from_lists(seen["evidence"])[0].reshape(-1, width), seen["toxic"].to_numpy()
+    weighted = evidence.T * seen["weight"].to_numpy() / (1 + len(DISGUISES) * labels)
     for _ in range(50):
         chances = sigmoid(evidence @ weights)
-        curvature = evidence.T * np.maximum(chances * (1 - chances), 1e-3) @ evidence + np.eye(width)
-        weights -= 0.5 * np.linalg.solve(curvature, (chances - labels) @ evidence + weights - _PRIOR_WEIGHTS)
+        curvature = weighted * np.maximum(chances * (1 - chances), 1e-3) @ evidence + np.eye(width)
+        weights -= 0.5 * np.linalg.solve(curvature, weighted @ (chances - labels) + weights - _PRIOR_WEIGHTS)
     return weights
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
-    """Learn from the `text` of those `documents` whose `doc_id` has a `toxic` of 0 or 1 in `labels`.
+    """Learn from the whole `text` of those `documents` whose `doc_id` has a `toxic` of 0 or 1 in `labels`.
 
     Null ids and null labels are passed over. An id counts once, with its greatest text and label. Unless there are
-    both toxic and clean texts, the model knows no toxic word. Other columns are ignored.
+    both toxic and clean texts, as with an empty table, the model knows no toxic word. Other columns are ignored.
     """
-    examples, _, toxic_share = settle_counting(
-        _examples(documents, labels, training.max_examples), F.avg(F.col("toxic").cast("double"))
-    )
+    share = F.expr("try_divide(sum(if(toxic, weight, 0)), sum(weight))")
+    examples, _, toxic_share = settle_counting(weighted_examples(documents, labels, training.max_examples), share)
     examples = spread(examples)
     suspects = _suspects(examples, toxic_share, training.suspects) if toxic_share and toxic_share < 1 else []
     # To begin with, a sentence is toxic if it holds a suspect.
-    machine = KernelMachine(Landmarks(suspects), np.ones(len(suspects)), -0.9)
-    clean: list[list[str]] = []
-    for _ in range(training.turns if suspects else 0):
-        toxic, newly_clean = _worst_sentences(examples, machine, training.clean_sentences)
-        clean += newly_clean
-        look_alikes = _look_alikes(machine, newly_clean, training.look_alikes // training.turns)
-        sentences = pa.array(toxic + _disguised(toxic) + clean, pa.list_(pa.string()))
-        is_toxic = np.arange(len(sentences)) < 2 * len(toxic)
-        machine = fit_machine(Landmarks(machine.landmarks.words + look_alikes), sentences, is_toxic, training.cost)
-    return ToxicityModel(machine, _calibrate(examples, machine))
+    landmarks = Landmarks(suspects)
+    machine, clean = KernelMachine(landmarks, landmarks.likeness(), -0.9), {}
+    for turn in range(training.turns if suspects else 0):
+        toxic, newly_clean = _witnesses(examples, _Reader(machine, suspects), training.witnesses)
+        toxic = {span: weight for span, weight in toxic.items() if turn or span in suspects}
+        toxic, clean = _with_disguises(toxic, suspects, training.variants), clean | newly_clean
+        look_alikes = [span for span in newly_clean if span.replace(" ", "") not in landmarks.strings]
+        landmarks = Landmarks(landmarks.strings + look_alikes[: training.look_alikes // training.turns])
+        is_toxic = np.arange(len(toxic) + len(clean)) < len(toxic)
+        costs = training.cost * np.array([*toxic.values(), *clean.values()])
+        machine = fit_machine(landmarks, [*toxic, *clean], is_toxic, costs)
+    return ToxicityModel(machine, suspects, _calibrate(examples, _Reader(machine, suspects), suspects))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """For each row: its `doc_id` and `score`. Repeated rows and null ids stay, and other columns are ignored."""
+    """For each row: its `doc_id` and the `score` of its whole text, however long.
+
+    Repeated rows and null ids stay, other columns are ignored, and an empty table gives no rows.
+    """
     return project(spread(documents.select("doc_id", "text")), "doc_id", score=model.score())
 
 

@@ -2,16 +2,18 @@
 
 import itertools
 import math
+import random
+import re
+import string
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from inkmill.llm import queries
-from inkmill.llm.frames import read_table
+from inkmill.llm.frames import fold, read_table
 from inkmill.llm.string_kernel import Landmarks
-from inkmill.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from inkmill.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, weighted_examples
 from tests.llm.corpus import documents, edited, ids_of, odd_rows, prose, with_clashing_columns
 from tests.support import assert_rows
 
@@ -21,24 +23,29 @@ INSULTS = ("grumbwit", "snorkhound", "twitlouse")
 
 def kernel_by_enumeration(one, other):
     def subsequences(word):
-        marked, weights = f"^{word}$", Counter()
-        for places in itertools.combinations(range(len(marked)), 3):
-            if (skipped := places[2] - places[0] - 2) <= 2:
-                weights["".join(marked[place] for place in places)] += 0.8**skipped
-        return weights
+        return set(itertools.combinations([("first", word[0]), *word, ("last", word[-1])], 3)) if word else set()
 
-    one, other = subsequences(one), subsequences(other)
-    product = sum(weight * other[letters] for letters, weight in one.items())
-    return (product / math.hypot(*one.values()) / math.hypot(*other.values())) ** 3 if product else 0
+    return (len(subsequences(one) & subsequences(other)) / 10) ** 4 * 0.85 ** (len(one) + len(other) - 2)
+
+
+def kernel_with_landmark(word, mark):
+    return kernel_by_enumeration(word, mark) / math.sqrt(kernel_by_enumeration(mark, mark))
 
 
 def test_kernel_equals_the_sum_over_subsequences_and_is_exact_on_its_landmarks():
-    marks, words = ["banana", "bandana", "a", "señor"], ["banana", "baxnana", "", "a", "senor", "nanananana", "zzz"]
+    marks = ["banana", "bandana", "a", "señor", "uncopyrightable"]
+    words = [*marks, "baxnana", "ban ana", "", "senor", "nanananana", "zzz", f"ban{'x' * 20}ana", f"se{'-' * 60}ñor"]
     landmarks = Landmarks(marks)
+    expected = np.array([[kernel_with_landmark(word, mark) for mark in marks] for word in words])
+    assert landmarks.kernel(words) == pytest.approx(expected, rel=1e-5)
+    mapped, mapped_marks = (landmarks.kernel(some) @ landmarks.nystroem_map() for some in (words, marks))
     expected = np.array([[kernel_by_enumeration(word, mark) for mark in marks] for word in words])
-    assert landmarks.kernel(pa.array(words)) == pytest.approx(expected, abs=1e-5)
-    mapped, mapped_marks = (landmarks.kernel(pa.array(some)) @ landmarks.nystroem_map() for some in (words, marks))
-    assert mapped @ mapped_marks.T == pytest.approx(expected, abs=1e-4)
+    assert mapped @ mapped_marks.T == pytest.approx(expected, rel=1e-5, abs=1e-4)
+
+
+def test_a_gap_of_any_length_costs_only_its_decay():
+    plain, gapped = Landmarks(["banana"]).kernel(["banana", f"ban{'x' * 300}ana"]).ravel()
+    assert math.log(gapped / plain, 0.85) == pytest.approx(300)
 
 
 def labels(spark, rows):
@@ -57,12 +64,49 @@ def model(spark):
 
 def test_disguised_insults_are_found_and_harmless_words_are_not(spark, model):
     insults = ["grumbwit", "GRUMBWIT!!", "g.r.u.m.b.w.i.t", "g r u m b w i t", "grumbxwit", "snorrkhound", "twitl0use"]
+    insults += ["grumb wit", "sn ork hound", "gxrumbwyit", "twiqtlouxse"]
     harmless = ["quizzical", "grumble", "hound", "blouse"]
     texts = [f"{prose('a', 5)} {word} {prose('b', 5)}" for word in insults + harmless]
     scores = dict(score_toxicity(documents(spark, texts), model).collect())
     assert [word for at, word in enumerate(insults + harmless) if scores[at] >= 0.5] == insults
 
 
+def score_by_enumeration(model, text):
+    machine, words = model.machine, text.split()
+    letters = [word.rstrip(".") for word in words]
+
+    def spans(start):
+        yield letters[start]
+        for end in range(start + 1, len(words)):
+            if not any(word.startswith("".join(letters[start:end]) + letters[end][0]) for word in model.suspects):
+                return
+            yield f"{letters[start]} {''.join(letters[start + 1 : end + 1])}"
+
+    def margin(span):
+        kernels = [kernel_with_landmark(span, mark) for mark in machine.landmarks.strings]
+        return machine.bias + np.dot(kernels, machine.coefficients)
+
+    opens = [at for at in range(len(words)) if not at or words[at - 1].endswith(".")]
+    sentences = itertools.starmap(range, itertools.pairwise([*opens, len(words)]))
+    margins = [max(margin(span) for start in sentence for span in spans(start)) for sentence in sentences]
+    evidence = min(max([-1, *margins]), 2), np.log1p(np.clip(margins, 0, 1).sum()), np.log1p(len(margins)), 1
+    return 1 / (1 + math.exp(-np.dot(evidence, model.weights)))
+
+
+def test_scores_equal_those_from_every_span_and_subsequence(spark, model):
+    middles = ["", "grumbwit. twitlouse", "grum bw it", "snork hounds", "twit. louse", "grumble"]
+    texts = ["", "grumb", "wit", *(f"{prose(at, 9)} {middle} {prose(-at, 6)}" for at, middle in enumerate(middles))]
+    scores = dict(score_toxicity(documents(spark, texts), model).collect())
+    assert scores == pytest.approx({at: score_by_enumeration(model, text) for at, text in enumerate(texts)}, abs=1e-3)
+
+
+def test_every_labelled_text_is_kept_and_copies_share_one_weight(spark):
+    texts = [prose("copied", 50)] * 4 + [f"{prose(at, 600)} {prose('footer', 30)}" for at in range(20)]
+    examples = weighted_examples(documents(spark, texts), labels(spark, [(at, 0) for at in range(24)]), 100)
+    weights = [weight for _, weight in sorted(examples.select("doc_id", "weight").collect())]
+    assert len(weights) == 24 and weights[:4] == [0.25] * 4 and sum(weights[4:]) > 18
+
+
 def test_odd_rows_are_kept_whole_and_insults_at_the_very_end_count(spark, model):
     insulting = 50, f"{prose('long', 60_000)} grumbwit. You snorkhound."
     rows = with_clashing_columns(documents(spark, [*odd_rows(), insulting]))
@@ -85,3 +129,20 @@ def test_held_out_documents_are_classified_well(spark, sample_dir):
     outcomes = Counter((row.toxic, row.predicted) for row in tested.where("held_out").collect())
     assert outcomes[1, 1] > 0.85 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 1] < 0.01 * outcomes[0, 0]
+
+
+def test_held_out_documents_are_found_in_every_disguise(spark, sample_dir):
+    data_dir, chance = str(sample_dir / "sf0.1"), random.Random(1)
+    fitted = queries.toxicity_model(spark, data_dir)
+    held_out = read_table(spark, data_dir, "labels").where(fold(5) == 0).where("toxic = 1")
+    texts = [row.text for row in read_table(spark, data_dir, "documents").join(held_out, "doc_id").collect()]
+
+    def disguised(word, characters, times):
+        for _ in range(times * (word.lower() in fitted.suspects)):
+            at = chance.randrange(1, len(word))
+            word = word[:at] + chance.choice(characters) + word[at:]
+        return word
+
+    for disguise in ((string.ascii_lowercase, 1), (string.ascii_lowercase, 2), (" ", 1)):
+        changed = [re.sub(r"\w+", lambda match: disguised(match[0], *disguise), text) for text in texts]
+        assert drop_toxic(documents(spark, changed), fitted).count() < 0.15 * len(texts)
