@@ -9,6 +9,7 @@ from inkmill.functions.lists import entry_count
 from inkmill.jobs import job
 from inkmill.operators.columns import project
 from inkmill.operators.keyed import latest
+from inkmill.operators.materialize import save
 from inkmill.operators.substrings import SubstringIndex
 from inkmill.plans.documents import read_valid
 from inkmill.session import apply_job_settings
@@ -63,3 +64,8 @@ def name_search(spark: SparkSession, store_dir: str, *, terms: Sequence[str]) ->
     """
     apply_job_settings(spark)
     return SubstringIndex(spark, Store(spark, store_dir).published(_INDEX), IDENTITY).search(terms)
+
+
+def ids_by_name(spark: SparkSession, store_dir: str, entity: str, term: str) -> DataFrame:
+    """The `entity_id` of every 'work' or 'creator' that the store's index has for a term, saved for repeated use."""
+    return save(name_search(spark, store_dir, terms=[term]).where(F.col("entity") == entity).select("entity_id"))

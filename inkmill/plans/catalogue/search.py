@@ -19,7 +19,8 @@ from inkmill.functions.text import ColumnOrName, as_column, contains_any_case, o
 from inkmill.functions.values import read_number, utc
 from inkmill.jobs import job
 from inkmill.operators.columns import project
-from inkmill.operators.keyed import latest, lookup
+from inkmill.operators.keyed import among, latest, lookup
+from inkmill.plans.catalogue.names import ids_by_name
 from inkmill.plans.documents import CREDIT_TYPES, current_entities, is_valid, related_ids
 from inkmill.plans.warehouse.dimensions import flatten_covers, flatten_works
 from inkmill.plans.warehouse.facts import flatten_chapters
@@ -294,12 +295,20 @@ DEFAULT_COVER_SEARCH = CoverSearch(locales=("ja", "ko"), work_statuses=("ongoing
 
 
 @job
-def catalogue_search(spark: SparkSession, data_dir: str, *, search: WorkSearch = DEFAULT_WORK_SEARCH) -> DataFrame:
+def catalogue_search(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, search: WorkSearch = DEFAULT_WORK_SEARCH
+) -> DataFrame:
     """Search works by title, people, tags, status, language, rating, time and chapters; sorted and paged.
 
     A page holds at most 100 hits. Without `search`, a sample search for recent Japanese and Korean works is run.
+    With `store_dir`, a title is looked up in that store's name index, and only the documents and chapters of the works
+    found there are judged. A work that got the title after the index's last update is then missed.
     """
-    return search_works(*(read(spark, data_dir, name) for name in ("manga_docs", "chapter_docs", "tag_docs")), search)
+    works, chapters, tags = (read(spark, data_dir, name) for name in ("manga_docs", "chapter_docs", "tag_docs"))
+    if store_dir and search.title:
+        titled = ids_by_name(spark, store_dir, "work", search.title)
+        works, chapters = among(works, "id", titled), among(chapters, "mangaId", titled)
+    return search_works(works, chapters, tags, search)
 
 
 @job
@@ -312,12 +321,18 @@ def chapter_search(spark: SparkSession, data_dir: str, *, search: ChapterSearch
 
 
 @job
-def creator_search(spark: SparkSession, data_dir: str, *, search: CreatorSearch = DEFAULT_CREATOR_SEARCH) -> DataFrame:
+def creator_search(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, search: CreatorSearch = DEFAULT_CREATOR_SEARCH
+) -> DataFrame:
     """Search creators by name, with the number of works that credit each.
 
-    A page holds at most 100 hits. Without `search`, a sample search for part of a name is run.
+    A page holds at most 100 hits. Without `search`, a sample search for part of a name is run. With `store_dir`, the
+    name is looked up in that store's name index, as in `catalogue_search`.
     """
-    return search_creators(read(spark, data_dir, "creator_docs"), read(spark, data_dir, "manga_docs"), search)
+    creators = read(spark, data_dir, "creator_docs")
+    if store_dir and search.name:
+        creators = among(creators, "data.id", ids_by_name(spark, store_dir, "creator", search.name))
+    return search_creators(creators, read(spark, data_dir, "manga_docs"), search)
 
 
 @job

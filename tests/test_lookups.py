@@ -9,8 +9,10 @@ from inkmill.operators.substrings import SubstringIndex
 from inkmill.plans.catalogue import details
 from inkmill.plans.catalogue.dossiers import lookup_copy, work_dossiers
 from inkmill.plans.catalogue.names import name_index_update, name_search
+from inkmill.plans.catalogue.search import CreatorSearch, WorkSearch, catalogue_search, creator_search
+from tests.datasets import add_file
 from tests.rows import chapter, entity, link, snapshot, work
-from tests.support import assert_rows, final_plan, scanned_rows
+from tests.support import assert_rows, final_plan, rows_of, scanned_rows
 
 
 def scattered(number):
@@ -85,3 +87,26 @@ def test_a_few_ids_read_a_few_row_groups_of_the_lookup_copy(spark, data, store_d
 
     counts = work_dossiers(spark, data_dir, store_dir, ids=["w7"], whole=True).groupBy("collection").count()
     assert_rows(counts, [("manga_docs", 1), ("chapter_docs", 120), ("group_docs", 60), ("creator_docs", 1)])
+
+
+def test_searches_through_the_index_equal_those_that_scan(spark, rough_data, store_dir, monkeypatch):
+    name_index_update(spark, rough_data, store_dir)
+    monkeypatch.setattr(keyed, "MOST_PUSHED_KEYS", 100)
+    searches = [
+        (catalogue_search, WorkSearch(title="E", has_available_chapters=True, offset=3, limit=100)),
+        (catalogue_search, WorkSearch(title="the ", has_unavailable_chapters=False, limit=100)),
+        (creator_search, CreatorSearch(name="ox")),
+    ]
+    for run, search in searches:
+        scanned = rows_of(run(spark, rough_data, search=search))
+        assert scanned and rows_of(run(spark, rough_data, store_dir, search=search)) == scanned
+
+
+def test_a_search_through_the_index_skips_other_files_and_drops_stale_hits(spark, data, store_dir):
+    data_dir = data(manga_docs=[work("1", "a", title={"en": "Red Fox"}), work("2", "b", title={"en": "Old Fox"})])
+    add_file(data_dir, "manga_docs", [work(f"3{n}", f"other{n}", title={"en": "Hound"}) for n in range(500)])
+    name_index_update(spark, data_dir, store_dir)
+    add_file(data_dir, "manga_docs", [work("4", "b", title={"en": "Renamed"})])
+    hits = catalogue_search(spark, data_dir, store_dir, search=WorkSearch(title="fox"))
+    assert scanned_rows(hits) == 3
+    assert_rows(hits.select("position", "manga_id"), [(1, "a")])
