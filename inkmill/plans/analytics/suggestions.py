@@ -1,26 +1,24 @@
 """Suggesting works to readers from the scores they and others gave.
 
 A score is modelled as the overall mean, plus the work's and the reader's bias, plus the product of their taste
-factors. Each reader gets exactly the best unreviewed works under that model, without all pairs being scored. Works are
-sorted into the buckets of a grid over their bias and factors, and the box around a bucket bounds what its works can
-score for a reader. Only the buckets that can reach the reader's best are scored; these lie in the grid's sparse rim.
+factors. Each reader gets exactly the best unreviewed works under that model, by matrix products over blocks of readers
+and of those works that can still reach their best.
 """
 
 from dataclasses import replace
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmill.functions.text import or_default
 from inkmill.jobs import job
-from inkmill.operators.columns import literal_rows, named, project
+from inkmill.operators.columns import literal_rows, project
 from inkmill.operators.factorization import Factorization, dot, factorize
-from inkmill.operators.keyed import join_in_blocks, lookup, top_per_group
-from inkmill.operators.materialize import checkpoint, checkpoint_measuring
+from inkmill.operators.keyed import lookup
+from inkmill.operators.materialize import checkpoint_measuring
 from inkmill.operators.parallel import run_together
+from inkmill.operators.top_products import ItemBlocks
 from inkmill.plans.analytics.predictions import score_errors, ten_point_score, within_scale
 from inkmill.plans.sites.records import latest_reviews
 from inkmill.sources.collections import read
@@ -28,10 +26,6 @@ from inkmill.sources.store import Store
 
 HELD_OUT_ONE_IN = 10
 
-# The grid spans the bias and the first factors in steps of one deviation, so it has at most 9 ** 5 buckets.
-GRID_AXES = 5
-GRID_REACH = 4
-
 _RESULT = "reader string, position int, record_key string, predicted_score double"
 
 
@@ -55,6 +49,13 @@ def reviewed_works(source_records: DataFrame) -> DataFrame:
     return scores.groupBy("reader", "record_key").agg(F.avg("score").alias("actual"))
 
 
+def listed_works(reader_scores: DataFrame) -> DataFrame:
+    """One row per `reader` and work on their list, with the latest of its scores from 1 to 10 as `actual`, if any."""
+    entries = reader_scores.where("reader != '' AND record_key != ''")
+    seen = F.when(F.col("score").between(1, 10), F.struct("fetched_at", "score_id"))
+    return entries.groupBy("reader", "record_key").agg(F.max_by("score", seen).cast("double").alias("actual"))
+
+
 def learn_tastes(scores: DataFrame, mean: float, fitting: Factorization) -> TasteModel:
     """Fit the model to the `actual` scores."""
     readers, works = factorize(scores.withColumn("value", F.col("actual") - mean), "reader", "record_key", fitting)
@@ -69,51 +70,45 @@ def held_out_errors(model: TasteModel, scores: DataFrame) -> dict:
     return score_errors(tested.withColumn("predicted", within_scale(model.expected())), model.mean)
 
 
-def _in_buckets(works: DataFrame) -> tuple[DataFrame, pa.Table]:
-    """The works with their `bucket`, and each bucket's number of `works` and its `low` and `high` corner."""
-    points = works.withColumn("point", F.array_prepend("work_taste", F.col("work_bias")))
-    axes = points.select(F.posexplode("point")).groupBy("pos").agg(F.stddev_pop("col"))
-    deviations = [deviation or 1.0 for _, deviation in sorted(axes.collect())]
-    coordinates = [F.col("point")[axis] for axis in range(len(deviations))]
-    steps = (F.round(coordinate / deviation) for coordinate, deviation in zip(coordinates, deviations[:GRID_AXES]))
-    cell = (F.greatest(F.least(step, F.lit(GRID_REACH)), F.lit(-GRID_REACH)).cast("int") for step in steps)
-    bucketed = checkpoint(points.withColumn("bucket", F.xxhash64(*cell)))
-    box = named(works=F.count("*"), low=F.array(*map(F.min, coordinates)), high=F.array(*map(F.max, coordinates)))
-    return bucketed.drop("point"), bucketed.groupBy("bucket").agg(*box).toArrow()
-
-
-def _buckets_in_reach(boxes: pa.Table, taste: str, wanted: Column) -> Column:
-    """The buckets that can hold any of a reader's `wanted` best works."""
-    buckets, sizes = boxes["bucket"].to_numpy(), boxes["works"].to_numpy()
-    low, high = (np.array(boxes[corner].to_pylist()) for corner in ("low", "high"))
-    centres, radii = (low + high) / 2, (high - low) / 2 + 1e-9
-
-    def in_reach(factors: list[float] | None, count: int) -> np.ndarray:
-        direction = np.append(1, factors or np.zeros(low.shape[1] - 1))
-        middle, leeway = centres @ direction, radii @ np.abs(direction)
-        surest = np.argpartition(leeway - middle, min(count, len(sizes) - 1))[:count]
-        surest = surest[np.argsort((leeway - middle)[surest])]
-        # The surest buckets that hold enough works guarantee a score, which any other must be able to match.
-        last = surest[np.searchsorted(np.cumsum(sizes[surest])[:-1], count)]
-        return buckets[middle + leeway >= (middle - leeway)[last]]
-
-    @F.arrow_udf("array<bigint>")
-    def for_readers(tastes: pa.Array, counts: pa.Array) -> pa.Array:
-        return pa.array(map(in_reach, tastes.to_pylist(), counts.to_pylist()), pa.list_(pa.int64()))
+def suggest(model: TasteModel, reviewed: DataFrame, count: int) -> DataFrame:
+    """For every reader in `reviewed`: the `count` unreviewed works with the highest expected score."""
+    works = project(model.works, item="record_key", bias="work_bias", factors="work_taste")
+    no_taste = F.array_repeat(F.lit(0.0), max((len(work.factors) for work in works.take(1)), default=0))
+    readers = reviewed.select("reader").distinct().join(model.readers, "reader", "left")
+    asking = project(readers, query="reader", factors=F.ifnull("reader_taste", no_taste))
+    best = ItemBlocks(works).best(asking, project(reviewed, query="reader", item="record_key"), count)
+    found = project(best, "position", "product", reader="query", record_key="item")
+    expected = within_scale(model.mean + or_default("reader_bias", 0.0) + F.col("product"))
+    with_biases = found.join(model.readers, "reader", "left")
+    return project(with_biases, "reader", "position", "record_key", predicted_score=expected)
+
+
+def _learn_and_suggest(
+    store: Store, name: str, models: str, reviewed: DataFrame, count: int, fitting: Factorization
+) -> DataFrame:
+    """Keep the suggestions and their report under `name`, and the model's two tables under `models`."""
+    spark = store.spark
+    held_out = F.pmod(F.xxhash64("reader", "record_key"), HELD_OUT_ONE_IN) == 0
+    means = F.avg("actual"), F.avg(F.when(~held_out, F.col("actual")))
+    reviewed, mean, training_mean = checkpoint_measuring(reviewed, *means)
+    if mean is None:
+        return store.table(name).replace(literal_rows(spark, [], _RESULT))
+    scores = reviewed.where("actual IS NOT NULL")
 
-    return for_readers.asNondeterministic()(taste, wanted)
+    def serve() -> DataFrame:
+        model = learn_tastes(scores, mean, fitting)
+        with store.jointly(models) as label:
+            store.table(f"{models}/reader_tastes").replace(model.readers, label)
+            store.table(f"{models}/work_tastes").replace(model.works, label)
+        return store.table(name).replace(suggest(model, reviewed, count))
 
+    def measure(rank: int) -> dict:
+        trial = learn_tastes(scores.where(~held_out), training_mean or mean, replace(fitting, rank=rank))
+        return held_out_errors(trial, scores.where(held_out))
 
-def suggest(model: TasteModel, reviewed: DataFrame, count: int) -> DataFrame:
-    """For every reader in `reviewed`: the `count` unreviewed works with the highest expected score."""
-    works, boxes = _in_buckets(model.works)
-    readers = reviewed.groupBy("reader").count().join(model.readers, "reader", "left")
-    reach = _buckets_in_reach(boxes, "reader_taste", F.col("count") + count)
-    probes = checkpoint(readers.withColumn("bucket", F.explode(reach)).drop("count"))
-    scored = project(join_in_blocks(probes, works, "bucket"), "reader", "record_key", expected=model.expected())
-    unreviewed = scored.join(reviewed, ["reader", "record_key"], "left_anti")
-    best = top_per_group(unreviewed, "reader", [F.desc("expected"), "record_key"], count)
-    return project(best, "reader", "position", "record_key", predicted_score=within_scale(F.col("expected")))
+    suggestions, errors, by_biases = run_together(spark, serve, lambda: measure(fitting.rank), lambda: measure(0))
+    store.report(name, {"mean_score": mean, **errors, "bias_only_rmse": by_biases["rmse"]})
+    return suggestions
 
 
 @job
@@ -130,26 +125,23 @@ def reader_suggestions(
     The model that suggests, and that the store keeps, is fitted on all scores. For the run report it is also fitted
     without a tenth of them, and its error on those stands beside that of biases alone and of guessing the mean.
     """
-    store = Store(spark, store_dir)
-    held_out = F.pmod(F.xxhash64("reader", "record_key"), HELD_OUT_ONE_IN) == 0
-    means = F.avg("actual"), F.avg(F.when(~held_out, F.col("actual")))
-    source_records = read(spark, data_dir, "source_records")
-    reviewed, mean, training_mean = checkpoint_measuring(reviewed_works(source_records), *means)
-    if mean is None:
-        return store.table("reader_suggestions").replace(literal_rows(spark, [], _RESULT))
-    scores = reviewed.where("actual IS NOT NULL")
+    reviewed = reviewed_works(read(spark, data_dir, "source_records"))
+    return _learn_and_suggest(Store(spark, store_dir), "reader_suggestions", "models", reviewed, count, fitting)
 
-    def serve() -> DataFrame:
-        model = learn_tastes(scores, mean, fitting)
-        with store.jointly("models") as label:
-            store.table("models/reader_tastes").replace(model.readers, label)
-            store.table("models/work_tastes").replace(model.works, label)
-        return store.table("reader_suggestions").replace(suggest(model, reviewed, count))
 
-    def measure(rank: int) -> dict:
-        trial = learn_tastes(scores.where(~held_out), training_mean or mean, replace(fitting, rank=rank))
-        return held_out_errors(trial, scores.where(held_out))
+@job
+def reader_list_suggestions(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    count: int = 5,
+    fitting: Factorization = Factorization(),
+) -> DataFrame:
+    """Suggest works from the scores on readers' own lists of reviews, which say far more about each one's taste.
 
-    suggestions, errors, by_biases = run_together(spark, serve, lambda: measure(fitting.rank), lambda: measure(0))
-    store.report("reader_suggestions", {"mean_score": mean, **errors, "bias_only_rmse": by_biases["rmse"]})
-    return suggestions
+    A work that was seen again on a list counts with its latest score from 1 to 10. One without such a score teaches
+    nothing, but isn't suggested to that reader either. The model and its report are those of `reader_suggestions`.
+    """
+    listed = listed_works(read(spark, data_dir, "reader_scores"))
+    return _learn_and_suggest(Store(spark, store_dir), "reader_list_suggestions", "list_models", listed, count, fitting)

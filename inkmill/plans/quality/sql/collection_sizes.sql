@@ -11,3 +11,4 @@ UNION ALL SELECT 'fetch_log', count(*) FROM fetch_log
 UNION ALL SELECT 'video_searches', count(*) FROM video_searches
 UNION ALL SELECT 'video_details', count(*) FROM video_details
 UNION ALL SELECT 'tag_listings', count(*) FROM tag_listings
+UNION ALL SELECT 'reader_scores', count(*) FROM reader_scores

@@ -179,6 +179,10 @@ VIDEO_DETAIL = record(
 
 TAG_LISTING = record(listing_id=LongType(), fetched_at=TimestampNTZType(), http_code=IntegerType(), body=TEXT)
 
+READER_SCORE = record(
+    score_id=LongType(), fetched_at=TimestampNTZType(), reader=TEXT, record_key=TEXT, score=IntegerType()
+)
+
 DOCUMENT_SCHEMAS = {
     "manga_docs": MANGA,
     "chapter_docs": CHAPTER,
@@ -196,6 +200,7 @@ LOG_SCHEMAS = {
     "video_searches": VIDEO_SEARCH,
     "video_details": VIDEO_DETAIL,
     "tag_listings": TAG_LISTING,
+    "reader_scores": READER_SCORE,
 }
 
 SCHEMAS = DOCUMENT_SCHEMAS | LOG_SCHEMAS

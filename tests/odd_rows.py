@@ -315,4 +315,5 @@ ODD_ROWS = {
     "video_searches": SEARCHES,
     "video_details": VISITS,
     "tag_listings": LISTINGS,
+    "reader_scores": [],
 }

@@ -5,15 +5,25 @@ import random
 import re
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
+from inkmill.operators import top_products
 from inkmill.operators.factorization import Factorization
 from inkmill.plans.analytics import predictions
 from inkmill.plans.analytics.linking import title_link_candidates
 from inkmill.plans.analytics.popularity import follows_percentiles, reviewer_reach_estimate
-from inkmill.plans.analytics.suggestions import TasteModel, reader_suggestions, suggest
+from inkmill.plans.analytics.suggestions import (
+    TasteModel,
+    listed_works,
+    reader_list_suggestions,
+    reader_suggestions,
+    suggest,
+)
+from inkmill.sources.collections import read
 from inkmill.sources.store import Store
 from tests.brute_force.videos import current_works, dig
 from tests.datasets import load
-from tests.rows import attempt, snapshot, work
+from tests.rows import at, attempt, snapshot, work
 from tests.support import assert_rows, report
 
 
@@ -165,3 +175,52 @@ def test_suggestions_are_the_best_of_all_pairs_under_the_model(spark):
     )
     suggested = suggest(model, spark.createDataFrame(list(reviewed), ["reader", "record_key"]), count=3)
     assert_rows(suggested.drop("predicted_score"), expected)
+
+
+def test_best_products_over_many_tiles_equal_a_full_sort_and_skip_short_items(spark, monkeypatch):
+    monkeypatch.setattr(top_products, "TILE_QUERIES", 7)
+    chance = random.Random(5)
+
+    def vector(reach):
+        return [float(chance.randint(-reach, reach)) for _ in range(3)]
+
+    items = [(f"i{n}", float(chance.randint(-2, 2)), vector(chance.choice([0, 1, 1, 9]))) for n in range(300)]
+    queries = [(f"q{n}", vector(n % 4)) for n in range(30)]
+    barred = {(query, row[0]) for query, _ in queries for row in chance.sample(items, chance.choice([0, 9, 298, 300]))}
+    expected = []
+    for query, factors in queries:
+        ranked = sorted((-bias - math.sumprod(factors, own), item) for item, bias, own in items)
+        allowed = [(query, item, -product) for product, item in ranked if (query, item) not in barred]
+        expected += [(*row, position) for position, row in enumerate(allowed[:4], 1)]
+
+    blocks = top_products.ItemBlocks(spark.createDataFrame(items, ["item", "bias", "factors"]), block_items=20)
+    asking = spark.createDataFrame(queries, ["query", "factors"])
+    assert_rows(blocks.best(asking, spark.createDataFrame(list(barred), ["query", "item"]), 4), expected)
+    pruned, unpruned = asking.select(*(blocks.last_block(F.lit(bar).cast("double")) for bar in (5, None))).first()
+    assert pruned < 5 and unpruned == 14
+
+
+def test_a_listed_work_counts_with_its_latest_valid_score(spark, data):
+    seen = [
+        (1, "2025-07-12", "ann", "mal_1", 3),
+        (2, "2025-07-12", "ann", "mal_1", 8),
+        (2, "2025-07-12", "ann", "mal_1", 8),
+        (3, "2025-07-10", "ann", "mal_1", 5),
+        (4, "2025-07-13", "ann", "mal_1", 11),
+        (5, "2025-07-13", "ANN", "mal_1", 0),
+        (6, "2025-07-13", "", "mal_1", 7),
+        (7, "2025-07-13", "ann", None, 7),
+    ]
+    names = "score_id", "fetched_at", "reader", "record_key", "score"
+    data_dir = data(reader_scores=[dict(zip(names, (number, at(when), *rest))) for number, when, *rest in seen])
+    assert_rows(listed_works(read(spark, data_dir, "reader_scores")), [("ann", "mal_1", 8.0), ("ANN", "mal_1", None)])
+    assert_rows(reader_list_suggestions(spark, data()), [])
+
+
+def test_tastes_from_readers_lists_predict_better_than_biases(spark, sample_dir, store_dir):
+    data_dir = str(sample_dir / "sf0.1")
+    suggested = reader_list_suggestions(spark, data_dir, store_dir)
+    assert suggested.join(read(spark, data_dir, "reader_scores"), ["reader", "record_key"]).isEmpty()
+    assert suggested.select("record_key").distinct().count() > 100
+    quality = report(store_dir, "reader_list_suggestions")
+    assert quality["rmse"] < 0.95 * quality["bias_only_rmse"] < quality["baseline_rmse"]
