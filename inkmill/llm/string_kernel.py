@@ -7,6 +7,7 @@ decay. An inserted letter or space therefore takes none away and costs one decay
 The first and the last letter count once more, as symbols of their own. Work is linear in the length of a string.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,9 @@ DEGREE = 4
 # That number is measured in those of a word of three letters.
 UNIT = 10
 
+# The hinge loss is the same for all clean examples below this margin, so lower ones are not told apart.
+LEAST_MARGIN = -1.0
+
 _CHUNK_STRINGS = 1000
 _CODE_POINTS = 0x110000
 
@@ -45,6 +49,18 @@ def _triples(symbols: Sequence[int]) -> set[tuple[int, ...]]:
     return found[3]
 
 
+def _decays(strings: Sequence[str]) -> np.ndarray:
+    return GAP_DECAY ** (np.fromiter(map(len, strings), np.int64, len(strings)) - 1)
+
+
+def _in_chunks(strings: Sequence[str]) -> Iterator[Sequence[str]]:
+    return (strings[start : start + _CHUNK_STRINGS] for start in range(0, max(len(strings), 1), _CHUNK_STRINGS))
+
+
+def _powers(shared: np.ndarray) -> np.ndarray:
+    return math.prod([shared] * (DEGREE - 1), start=shared / UNIT**DEGREE)
+
+
 class Landmarks:
     """The strings through which the kernel is approximated. Each stands for its feature vector at unit length."""
 
@@ -55,6 +71,8 @@ class Landmarks:
         bounds = offsets_of(lengths)
         own = [np.array(sorted(_triples(codes[start:end].tolist()))).T for start, end in zip(bounds, bounds[1:])]
         self._norms = (np.array([triples.shape[1] for triples in own]) / UNIT) ** (DEGREE / 2)
+        self._symbol_counts = np.zeros((len(own), len(self._alphabet)), np.float32)
+        np.add.at(self._symbol_counts, (owners(lengths), codes), 1)
 
         # Pairs of symbols that start a landmark's subsequence are numbered from 1, and all others share the 0.
         is_used = np.zeros((len(self._alphabet),) * 2, bool)
@@ -63,16 +81,21 @@ class Landmarks:
         self._pairs = np.cumsum(is_used, dtype=np.int32).reshape(is_used.shape) * is_used
         self._own = [(self._pairs[first, second], third) for first, second, third in own]
 
+    def _coded(self, strings: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The string, the place and the code of each symbol that some landmark has too."""
+        symbols, lengths = _symbols(strings)
+        codes = np.searchsorted(self._alphabet, symbols)
+        is_known = np.append(self._alphabet, -1)[codes] == symbols
+        return owners(lengths)[is_known], ranges(0, lengths)[is_known], codes[is_known]
+
     def _shared(self, strings: Sequence[str]) -> np.ndarray:
         """For each landmark and string, the number of subsequences that both have.
 
         A string has three symbols in order if the earliest place where it completes the first two precedes the last
         place of the third.
         """
-        symbols, lengths = _symbols(strings)
-        is_known = np.isin(symbols, self._alphabet, kind="table")
-        string, place = owners(lengths)[is_known], ranges(0, lengths)[is_known]
-        code, never = np.searchsorted(self._alphabet, symbols[is_known]), lengths.max(initial=0)
+        string, place, code = self._coded(strings)
+        never = place.max(initial=0) + 1
         place = place.astype(np.min_scalar_type(never))
 
         def table(rows: int, start: int, choose: np.ufunc, row: np.ndarray, at: np.ndarray | slice) -> np.ndarray:
@@ -93,24 +116,29 @@ class Landmarks:
             row[:] = has.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(thirds)))
         return shared
 
-    def _chunks(self, strings: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For some strings at a time: their powers of shared subsequences by landmark, and their decays."""
-        for start in range(0, max(len(strings), 1), _CHUNK_STRINGS):
-            chunk = strings[start : start + _CHUNK_STRINGS]
-            shared = self._shared(chunk)
-            powers = shared / UNIT**DEGREE
-            for _ in range(DEGREE - 1):
-                powers *= shared
-            yield powers, GAP_DECAY ** (np.fromiter(map(len, chunk), np.int64, len(chunk)) - 1)
-
     def kernel(self, strings: Sequence[str]) -> np.ndarray:
         """The kernel of each string with each landmark."""
-        return np.concatenate([(powers * decays).T / self._norms for powers, decays in self._chunks(strings)])
+        powers = np.hstack([_powers(self._shared(chunk)) for chunk in _in_chunks(strings)])
+        return (powers * _decays(strings)).T / self._norms
 
     def expansion(self, strings: Sequence[str], coefficients: np.ndarray) -> np.ndarray:
         """`kernel(strings) @ coefficients`, without holding the whole matrix."""
         scaled = (coefficients / self._norms).astype(np.float32)
-        return np.concatenate([scaled @ powers * decays for powers, decays in self._chunks(strings)])
+        return np.hstack([scaled @ _powers(self._shared(chunk)) for chunk in _in_chunks(strings)]) * _decays(strings)
+
+    def ceiling(self, strings: Sequence[str], coefficients: np.ndarray) -> np.ndarray:
+        """What `expansion` can't exceed: a string shares at most the subsequences of which it has all symbols."""
+        scaled, counts = (coefficients / self._norms)[coefficients > 0], self._symbol_counts[coefficients > 0]
+        held = np.arange(counts.sum(axis=1).max(initial=0) + 1, dtype=np.float64)
+        most = _powers(held * (held - 1) * (held - 2) / 6)
+
+        def of_chunk(chunk: Sequence[str]) -> np.ndarray:
+            string, _, code = self._coded(chunk)
+            has = np.zeros((len(self._alphabet), len(chunk)), np.float32)
+            has[code, string] = 1
+            return scaled @ most.take((counts @ has).astype(np.intp))
+
+        return np.hstack([of_chunk(chunk) for chunk in _in_chunks(strings)]) * _decays(strings)
 
     def likeness(self) -> np.ndarray:
         """Coefficients under which each landmark adds 1 to its own expansion, or less if the decay leaves little."""
@@ -118,7 +146,7 @@ class Landmarks:
 
     def nystroem_map(self) -> np.ndarray:
         """The matrix that turns kernels with the landmarks into features whose products approximate the kernel."""
-        gram = (self._shared(self.strings).astype(np.float64) / UNIT) ** DEGREE / np.outer(self._norms, self._norms)
+        gram = _powers(self._shared(self.strings).astype(np.float64)) / np.outer(self._norms, self._norms)
         values, vectors = np.linalg.eigh(gram)
         return vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
 
@@ -132,8 +160,11 @@ class KernelMachine:
     bias: float
 
     def margins(self, strings: Sequence[str]) -> np.ndarray:
-        """The margin of each string."""
-        return self.bias + self.landmarks.expansion(strings, self.coefficients)
+        """The margin of each string, or `LEAST_MARGIN` if that is greater. For most, their letters alone prove it."""
+        margins = np.full(len(strings), LEAST_MARGIN)
+        unsure = np.flatnonzero(self.bias + self.landmarks.ceiling(strings, self.coefficients) > LEAST_MARGIN)
+        margins[unsure] = self.bias + self.landmarks.expansion([strings[at] for at in unsure], self.coefficients)
+        return np.maximum(margins, LEAST_MARGIN)
 
 
 def _least_squared_hinge(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:

@@ -24,7 +24,7 @@ from inkmill.functions.text import ColumnOrName
 from inkmill.llm.arrays import from_binaries, from_lists, mix, offsets_of, owners, ranges, row_sums, sigmoid, to_lists
 from inkmill.llm.batches import over_texts, structs, whole_text
 from inkmill.llm.frames import settle, settle_counting
-from inkmill.llm.string_kernel import KernelMachine, Landmarks, fit_machine
+from inkmill.llm.string_kernel import LEAST_MARGIN, KernelMachine, Landmarks, fit_machine
 from inkmill.llm.words import WordMemo, shingle_hashes, spaced_words
 from inkmill.operators.columns import named, project
 from inkmill.operators.keyed import lookup, top_per_group
@@ -140,7 +140,7 @@ class _Reader:
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """For each text: its worst margin, the logarithms of its toxic and of all its sentences, and a constant."""
         _, margins, counts = self.sentences(texts)
-        worst = np.full(len(texts), -1.0)
+        worst = np.full(len(texts), LEAST_MARGIN)
         np.maximum.at(worst, owners(counts), margins)
         toxic = row_sums(np.clip(margins, 0, 1), counts)
         return np.column_stack((np.minimum(worst, 2), np.log1p(toxic), np.log1p(counts), np.ones(len(texts))))
@@ -223,7 +223,8 @@ def _suspects(examples: DataFrame, toxic_share: float, most: int) -> list[str]:
 def _witnesses(examples: DataFrame, reader: _Reader, most: int) -> tuple[dict[str, float], dict[str, float]]:
     """The worst witnesses of the toxic and of the clean sentences, worst first, with the weight of their sentences."""
     judged = over_texts("text", reader.witnesses, "array<struct<span string, margin double, blamed boolean>>")
-    sentences = examples.select("toxic", "weight", F.inline(judged)).where("span != '' AND (blamed OR NOT toxic)")
+    sentences = examples.select("toxic", "weight", F.inline(judged)).where(F.col("margin") > LEAST_MARGIN)
+    sentences = sentences.where("span != '' AND (blamed OR NOT toxic)")
     figures = named(margin=F.round(F.max("margin"), 4), weight=F.round(F.sum("weight"), 6))
     worst = top_per_group(sentences.groupBy("toxic", "span").agg(*figures), "toxic", [F.desc("margin"), "span"], most)
     rows = sorted(worst.collect(), key=lambda row: row.position)

@@ -100,6 +100,15 @@ def test_scores_equal_those_from_every_span_and_subsequence(spark, model):
     assert scores == pytest.approx({at: score_by_enumeration(model, text) for at, text in enumerate(texts)}, abs=1e-3)
 
 
+def test_skipping_strings_by_their_letters_changes_no_margin(model):
+    machine, chance = model.machine, random.Random(2)
+    jumbled = ["".join(chance.sample(word, chance.randint(1, len(word)))) for word in INSULTS * 300]
+    thinned = ["".join(letter for letter in word if chance.random() < 0.8) for word in INSULTS * 300]
+    words = jumbled + thinned + prose("others", 500).split()
+    exact = machine.bias + machine.landmarks.kernel(words) @ machine.coefficients
+    assert machine.margins(words) == pytest.approx(np.maximum(exact, -1), abs=1e-4)
+
+
 def test_every_labelled_text_is_kept_and_copies_share_one_weight(spark):
     texts = [prose("copied", 50)] * 4 + [f"{prose(at, 600)} {prose('footer', 30)}" for at in range(20)]
     examples = weighted_examples(documents(spark, texts), labels(spark, [(at, 0) for at in range(24)]), 100)
