@@ -1,5 +1,6 @@
 """Sources reach their targets, and documents are drawn with the chances they should have."""
 
+import math
 from collections import Counter, defaultdict
 from fractions import Fraction
 
@@ -78,3 +79,29 @@ def test_odd_rows_are_repeated_as_allotted_with_all_their_columns(spark):
 
 def test_no_documents_give_an_empty_mix(spark):
     assert_rows(mix_documents(documents(spark, []), CORPUS_MIX), [])
+
+
+def test_the_sample_equals_a_cut_of_the_fully_sorted_pareto_ranks(spark):
+    rows = documents(spark, uneven_rows())
+    hashes = dict(rows.select("doc_id", F.xxhash64("doc_id", F.lit(CORPUS_MIX.seed))).collect())
+    by_source, expected = defaultdict(dict), {}
+    for doc_id, text, source in uneven_rows():
+        by_source[source][doc_id] = len(words_of(text))
+    targets = targets_by_resharing({source: sum(sizes.values()) for source, sizes in by_source.items()})
+
+    for source, sizes in by_source.items():
+        whole, rest = divmod(targets[source], sum(sizes.values()) or 1)
+        scale = rest / (sum(size * math.log1p(size) for size in sizes.values()) or 1)
+        ranks = {}
+        for doc_id, size in sizes.items():
+            chance, draw = scale * math.log1p(size), (hashes[doc_id] % 2**64 + 0.5) / 2**64
+            expected[doc_id] = whole + (chance >= 1)
+            if 0 < chance < 1:
+                ranks[doc_id] = draw / (1 - draw) * (1 - chance) / chance
+        wanted = targets[source] - sum(expected[doc_id] * size for doc_id, size in sizes.items())
+        for doc_id in sorted(ranks, key=ranks.get):
+            if sizes[doc_id] / 2 > wanted:
+                break
+            expected[doc_id] += 1
+            wanted -= sizes[doc_id]
+    assert_rows(allot_copies(rows, CORPUS_MIX).select("doc_id", "copies"), list(expected.items()))
