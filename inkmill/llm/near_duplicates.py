@@ -4,12 +4,13 @@
 2. These become TF-IDF vectors over word shingles. A text with too much weight in shingles of its own can't be similar
    to any other, and is finished.
 3. The others are sampled and banded. Every bucket has a pivot, and all buckets of one pivot form its circle.
-4. Each member of a circle is compared with the pivot, which joins a group of any size with linear work.
-5. Members that remain outside their circle's largest group are compared with the rest of the circle, in tiles of
+4. Each member of a circle is compared with the pivot, which joins a group of any size with linear work. Large circles
+   are salted, and a task takes the pairs of many circles in one batch.
+5. Members that remain outside their circle's largest group are compared with its other members, in tiles of
    bounded size. So no pair that shares a bucket is lost, and pairs never become rows.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,17 +22,24 @@ from inkmill.llm.arrays import mix, offsets_of, ranges
 from inkmill.llm.batches import over_texts, structs, whole_text
 from inkmill.llm.frames import one_row_per_id, settle
 from inkmill.llm.shingle_weights import tf_idf_vectors
-from inkmill.llm.weighted_jaccard import band_keys, similarities
+from inkmill.llm.weighted_jaccard import band_keys, paired_similarities, similarities
 from inkmill.llm.words import SHINGLE_WORDS, shingle_hashes
 from inkmill.operators.columns import named, project
 from inkmill.operators.graphs import connected_components
 from inkmill.operators.keyed import lookup
 from inkmill.operators.parallel import spread
 
-# Each side of a tile holds about this many shingles. A vector is charged some more, which bounds the tile's pairs.
+# A pivot is copied once for so many members of its circle, until each shuffle partition has so many copies of it.
+MEMBERS_PER_SALT = 8
+SALTS_PER_PARTITION = 4
+
+# A side of a tile holds up to about this many shingles. A vector is charged some more, which bounds the tile's pairs.
 TILE_SHINGLES = 300_000
 VECTOR_CHARGE = 300
 
+# The other members meet the probing ones in blocks of up to this many times their load.
+TILE_ASPECT = 4
+
 # Members of a circle are sorted into this many rings by their similarity to its pivot.
 RINGS = 50
 
@@ -62,7 +70,7 @@ def _with_originals(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _circles(vectors: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each `pivot` with every `doc_id` in its buckets, its own included, and that vector's `load` on a tile.
+    """Each `pivot` with every other `doc_id` in its buckets, and that vector's `load` on a tile.
 
     A bucket's pivot is the member with the least share of its own, which is likeliest to be what the others copy.
     """
@@ -83,46 +91,27 @@ def _circles(vectors: DataFrame, likeness: Likeness) -> DataFrame:
         *named(pivot=F.min_by("doc_id", F.struct("own_share", "doc_id")), members=F.count("*"))
     )
     shared = buckets.where("members > 1").select("bucket", "pivot")
-    return settle(lookup(banded, shared, "bucket", "inner").select("pivot", "doc_id", "load").distinct())
-
-
-def _in_tiles(members: DataFrame, vectors: DataFrame, judge: Callable[..., pa.Table], schema: str) -> DataFrame:
-    """Compare the `probing` members of each circle with all its members, a block of each per tile.
-
-    `judge(left, right, similarities)` turns the two blocks of a tile and their similarity matrix into rows.
-    """
-
-    def blocks_for(load: Column) -> Column:
-        return F.least(F.ceil(F.sum(load) / TILE_SHINGLES), F.count(load))
-
-    probing_load = F.when(F.col("probing"), F.col("load"))
-    blocks = members.groupBy("pivot").agg(*named(lefts=blocks_for(probing_load), rights=blocks_for(F.col("load"))))
-    placed = lookup(members, blocks.where("lefts > 0"), "pivot", "inner").selectExpr(
-        "*",
-        "IF(probing, pmod(xxhash64(doc_id), lefts), -1) AS own_left",
-        "pmod(xxhash64(doc_id), rights) AS own_right",
-    )
-    as_left = "IF(probing, transform(sequence(0, rights - 1), other -> struct(own_left, other)), array())"
-    as_right = "transform(sequence(0, lefts - 1), other -> struct(other, own_right))"
-    tile = "array<struct<left_block bigint, right_block bigint>>"
-    tiles = f"inline(array_union(CAST({as_left} AS {tile}), CAST({as_right} AS {tile})))"
-
-    def compare(rows: pa.Table) -> pa.Table:
-        left = np.flatnonzero(rows["own_left"].to_numpy() == rows["left_block"].to_numpy())
-        right = np.flatnonzero(rows["own_right"].to_numpy() == rows["right_block"].to_numpy())
-        described = rows.drop_columns(["shingles", "weights"])
-        return judge(described.take(left), described.take(right), similarities(rows, left, right))
-
-    tiled = placed.join(vectors, "doc_id").selectExpr("*", tiles)
-    return settle(tiled.groupBy("pivot", "left_block", "right_block").applyInArrow(compare, schema))
+    members = lookup(banded, shared, "bucket", "inner").where("doc_id != pivot")
+    return settle(members.select("pivot", "doc_id", "load").distinct())
 
 
 def _with_similarity_to_pivot(circles: DataFrame, vectors: DataFrame) -> DataFrame:
-    def measured(_: pa.Table, members: pa.Table, matrix: np.ndarray) -> pa.Table:
-        return members.select(["pivot", "doc_id", "load"]).append_column("similarity", pa.array(matrix[0]))
+    """`circles` with each member's exact `similarity` to its pivot."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs in batches:
+            similarity = paired_similarities(pairs["member"], pairs["centre"])
+            yield pairs.select(["pivot", "doc_id", "load"]).append_column("similarity", pa.array(similarity))
 
-    probed = circles.withColumn("probing", F.col("doc_id") == F.col("pivot"))
-    return _in_tiles(probed, vectors, measured, "pivot bigint, doc_id bigint, load int, similarity double")
+    vector = F.struct("shingles", "weights", "total")
+    most_salts = F.lit(SALTS_PER_PARTITION * int(circles.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salts = circles.groupBy("pivot").agg(F.least(F.ceil(F.count("*") / MEMBERS_PER_SALT), most_salts).alias("salts"))
+    salted = lookup(circles, salts, "pivot", "inner").withColumn("salt", F.pmod(F.xxhash64("doc_id"), "salts"))
+    members = project(salted.join(vectors, "doc_id"), "pivot", "salt", "doc_id", "load", member=vector)
+    pivots = project(vectors, pivot="doc_id", centre=vector).join(salts, "pivot")
+    copies = project(pivots, "pivot", "centre", salt=F.explode(F.expr("sequence(0, salts - 1)")))
+    pairs = members.join(copies.hint("merge"), ["pivot", "salt"])
+    return settle(pairs.mapInArrow(measure, "pivot bigint, doc_id bigint, load int, similarity double"))
 
 
 def _regrouped(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -166,6 +155,44 @@ def _spanning_links(left: np.ndarray, right: np.ndarray, similar: np.ndarray) ->
     return pa.table({"source": groups[linked], "target": groups[root[linked]]})
 
 
+def _tiles(members: DataFrame) -> DataFrame:
+    """The members of the circles that have `probing` ones, each with its blocks and the `tiles` that it goes to.
+
+    A tile sets a left block of probing members against a right block of all members. Few probing members make small
+    right blocks, so even a circle that would fit into one task is spread over many.
+    """
+
+    def blocks_for(load: Column, block_load: Column) -> Column:
+        return F.least(F.ceil(F.sum(load) / block_load), F.count(load))
+
+    probing_load, most = F.when(F.col("probing"), F.col("load")), F.lit(TILE_SHINGLES)
+    right_load = F.least(TILE_ASPECT * F.sum(probing_load), most)
+    counts = named(lefts=blocks_for(probing_load, most), rights=blocks_for(F.col("load"), right_load))
+    placed = lookup(members, members.groupBy("pivot").agg(*counts).where("lefts > 0"), "pivot", "inner").selectExpr(
+        "*",
+        "IF(probing, pmod(xxhash64(doc_id), lefts), -1) AS own_left",
+        "pmod(xxhash64(doc_id), rights) AS own_right",
+    )
+    as_left = "IF(probing, transform(sequence(0, rights - 1), other -> struct(own_left, other)), array())"
+    as_right = "transform(sequence(0, lefts - 1), other -> struct(other, own_right))"
+    tile = "array<struct<left_block bigint, right_block bigint>>"
+    return placed.withColumn("tiles", F.expr(f"array_union(CAST({as_left} AS {tile}), CAST({as_right} AS {tile}))"))
+
+
+def _links_in_tiles(members: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """The links between groups that come from comparing the `probing` members of each circle with all its members."""
+
+    def links(rows: pa.Table) -> pa.Table:
+        left = np.flatnonzero(rows["own_left"].to_numpy() == rows["left_block"].to_numpy())
+        right = np.flatnonzero(rows["own_right"].to_numpy() == rows["right_block"].to_numpy())
+        groups = rows["group"].to_numpy()
+        return _spanning_links(groups[left], groups[right], similarities(rows, left, right) >= threshold)
+
+    tiled = _tiles(members).join(vectors, "doc_id").select("*", F.inline("tiles")).drop("tiles")
+    by_tile = tiled.groupBy("pivot", "left_block", "right_block")
+    return settle(by_tile.applyInArrow(links, "source bigint, target bigint"))
+
+
 def _groups(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """`duplicate_groups` for texts with distinct ids."""
     texts = spread(project(texts, doc_id=F.col("doc_id").cast("bigint"), text=whole_text()))
@@ -179,11 +206,8 @@ def _groups(texts: DataFrame, likeness: Likeness) -> DataFrame:
     close = members.where(F.col("similarity") >= likeness.threshold)
     by_pivots = connected_components(project(close, source="doc_id", target="pivot"))
 
-    def links(left: pa.Table, right: pa.Table, matrix: np.ndarray) -> pa.Table:
-        return _spanning_links(left["group"].to_numpy(), right["group"].to_numpy(), matrix >= likeness.threshold)
-
     undecided = _undecided(_regrouped(members.withColumn("group", F.col("doc_id")), by_pivots), likeness.threshold)
-    by_tiles = connected_components(_in_tiles(undecided, vectors, links, "source bigint, target bigint"))
+    by_tiles = connected_components(_links_in_tiles(undecided, vectors, likeness.threshold))
     grouped = _regrouped(_regrouped(project(documents, "doc_id", group="original"), by_pivots), by_tiles)
     return project(grouped, "doc_id", cluster_id="group")
 

@@ -56,6 +56,19 @@ def band_keys(vectors: pa.RecordBatch, bands: int, band_rows: int) -> np.ndarray
     return placed.reshape(-1, bands, band_rows).sum(axis=2).view(np.int64)
 
 
+def paired_similarities(ones: pa.StructArray, others: pa.StructArray) -> np.ndarray:
+    """The exact similarity of each of the vectors `ones` to the one in the same place among `others`."""
+    shingles, lengths = from_lists(pa.concat_arrays([ones.field("shingles"), others.field("shingles")]))
+    weights, _ = from_lists(pa.concat_arrays([ones.field("weights"), others.field("weights")]))
+    pair = np.repeat(np.tile(np.arange(len(ones)), 2), lengths)
+    # One sort for all pairs: a shingle that both vectors of a pair hold comes to lie beside itself.
+    order = np.argsort(shingles.view(np.uint64) ^ mix(pair))
+    shingles, weights, pair = shingles[order], weights[order], pair[order]
+    shared = np.flatnonzero((shingles[1:] == shingles[:-1]) & (pair[1:] == pair[:-1]))
+    overlap = np.bincount(pair[shared], np.minimum(weights[shared], weights[shared + 1]), len(ones))
+    return overlap / (ones.field("total").to_numpy() + others.field("total").to_numpy() - overlap)
+
+
 def _as_levels(shingles: np.ndarray, weights: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, ...]:
     """Weights as sums of steps, so that the minimum of two weights is the sum of the steps that both reach.
 

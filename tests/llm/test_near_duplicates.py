@@ -6,11 +6,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from inkmill.llm import near_duplicates, shingle_weights
 from inkmill.llm.near_duplicates import drop_near_duplicates, duplicate_groups
-from inkmill.llm.weighted_jaccard import weighted_samples
+from inkmill.llm.weighted_jaccard import paired_similarities, weighted_samples
 from tests.llm.corpus import documents, edited, ids_of, odd_rows, prose, shingles_of, with_clashing_columns
 from tests.support import AS_IF_LARGE, assert_rows, settings
 
@@ -90,3 +91,20 @@ def test_samples_agree_as_often_as_the_weighted_similarity_says(change):
     other = one * np.exp(chance.normal(0, change, 600))
     agreement = np.mean(weighted_samples(features, one, 4000) == weighted_samples(features[::-1], other[::-1], 4000))
     assert agreement == pytest.approx(np.minimum(one, other).sum() / np.maximum(one, other).sum(), abs=0.025)
+
+
+def test_pairs_of_one_batch_are_as_similar_as_by_plain_counting():
+    chance = random.Random(2)
+    vectors = [Counter(chance.choices(range(-15, 15), k=chance.choice((0, 1, 40)))) for _ in range(200)]
+    rows = [{"shingles": list(one), "weights": list(one.values()), "total": one.total() + 1} for one in vectors]
+    expected = [(one & other).total() / ((one | other).total() + 2) for one, other in zip(vectors, vectors[100:])]
+    assert paired_similarities(pa.array(rows)[:100], pa.array(rows)[100:]).tolist() == expected
+
+
+def test_a_large_circle_with_few_outsiders_is_cut_into_small_tiles(spark):
+    members = spark.range(2000).selectExpr("-1L AS pivot", "id AS doc_id", "400 AS load", "id < 3 AS probing")
+    tiled = near_duplicates._tiles(members).selectExpr("probing", "inline(tiles)")
+    sizes = tiled.groupBy("left_block", "right_block").pivot("probing", [True, False]).count().collect()
+    assert {tile["true"] for tile in sizes} == {3}
+    assert sum(tile["false"] or 0 for tile in sizes) == 1997
+    assert max(tile["false"] or 0 for tile in sizes) < 40
