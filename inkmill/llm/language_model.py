@@ -1,9 +1,10 @@
 """Scoring texts by their probability under a language model that is learned from the corpus.
 
 Tokens are the words with A to Z in lower case, and one end token per text. The log-bilinear network predicts a
-token's unit: the commonest tokens are units of their own, and the others share units by their last two characters.
-Within its unit a token has its share of the corpus counts, each raised by one, and an unknown token counts as one more
-member. So probabilities are normalised over the whole vocabulary, which stays a table and may have any size.
+token's class, and then its unit within that. Some thousands of the commonest tokens are units with embeddings of their
+own, and the others share units by their last two characters. Within its unit a token has its share of the corpus
+counts, each raised by one, and an unknown token counts as one more member. So probabilities are normalised over the
+whole vocabulary, which stays a table and may have any size.
 """
 
 import copy
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkmill.functions.text import or_default
-from inkmill.llm.arrays import from_lists, row_sums, to_lists
+from inkmill.llm.arrays import from_binaries, row_sums, to_binaries, to_lists
 from inkmill.llm.batches import bounded, over_texts, structs, whole_text
 from inkmill.llm.frames import settle, settle_counting
 from inkmill.llm.log_bilinear import LogBilinear
@@ -36,19 +37,27 @@ COMMON_TOKEN_BYTES = 32
 # Weights are averaged as whole multiples of this, so that the order of the sum can't matter.
 _RESOLUTION = 2.0**-32
 
+# One task adds up as many weights as this many networks have.
+_NETWORKS_PER_SUM = 4
+
 
 @dataclass(frozen=True)
 class Design:
     """The size of the model and how it is trained.
 
+    The `token_units` commonest tokens get embeddings, and the first `token_classes` of them are classes by themselves.
+    All other units fall into `ending_classes` by their last two characters.
+
     Tasks carry the counts of the tokens that make up one `common_tokens`-th of the corpus or more, which are at most
     that many; other counts are joined. Training passes once over all texts, which are dealt by their hashes into shards
     of about `shard_tokens`. Several shards are learned side by side and then averaged, at least `averagings` times,
     and the more often the larger the corpus is.
     """
 
-    token_units: int = 256
+    token_units: int = 4096
     ending_units: int = 256
+    token_classes: int = 16
+    ending_classes: int = 64
     context: int = 4
     dimensions: int = 16
     averagings: int = 3
@@ -71,12 +80,21 @@ class Units:
     own: pa.Array
     endings: int
 
-    def of(self, tokens: pa.Array) -> np.ndarray:
-        """The unit of each token."""
+    def _by_ending(self, tokens: pa.Array) -> np.ndarray:
         endings = pc.utf8_slice_codeunits(tokens, -2).dictionary_encode()
         hashes = np.array([zlib.crc32(ending.encode()) for ending in endings.dictionary.to_pylist()], np.int64)
+        return hashes[endings.indices.to_numpy()] % self.endings
+
+    def of(self, tokens: pa.Array) -> np.ndarray:
+        """The unit of each token."""
         own = pc.index_in(tokens, self.own).fill_null(-1).to_numpy()
-        return np.where(own < 0, hashes[endings.indices.to_numpy()] % self.endings, self.endings + own)
+        return np.where(own < 0, self._by_ending(tokens), self.endings + own)
+
+    def classes(self, shared: int, alone: int) -> np.ndarray:
+        """The class of each unit: by its ending one of `shared`, though so many of the first tokens stand `alone`."""
+        shared, alone = min(shared, self.endings), min(alone, len(self.own))
+        by_ending = np.concatenate((np.arange(self.endings), self._by_ending(self.own[alone:]))) % shared
+        return np.insert(by_ending, self.endings, shared + np.arange(alone))
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,38 +112,51 @@ def _unit_masses(counts: DataFrame, units: Units) -> np.ndarray:
     return masses
 
 
-def _learn_side_by_side(network: LogBilinear, texts: DataFrame, shards: int, tokens: int) -> None:
-    """Let each `shard` of the encoded texts train its own copy, and average the copies by their shares of `tokens`."""
+def _learn_side_by_side(network: LogBilinear, texts: DataFrame, code: np.dtype, shards: int, tokens: int) -> None:
+    """Let each `shard` of the texts train its own copy, and average the copies by their shares of `tokens`.
+
+    The `units` of a text are packed numbers of the type `code`.
+    """
+    blocks = min(math.ceil(shards / _NETWORKS_PER_SUM), network.state.size)
+    sizes = np.diff(np.arange(blocks + 1) * network.state.size // blocks)
 
     def train_alone(shard: pa.Table) -> pa.Table:
         own, shard = copy.deepcopy(network), shard.sort_by("hash")
         random = np.random.default_rng(shard["hash"][0].as_py() % 2**64)
-        units, lengths = from_lists(shard["units"])
-        own.learn(units, lengths, random)
-        weighted = np.rint(own.state.ravel().astype(np.float64) * (len(units) / tokens / _RESOLUTION))
-        return pa.table({"place": np.arange(len(weighted)), "value": weighted.astype(np.int64)})
+        packed, lengths = from_binaries(shard["units"].combine_chunks())
+        units = packed.view(code)
+        own.learn(units, lengths // code.itemsize, random)
+        change = (own.state - network.state).ravel().astype(np.float64)
+        weighted = np.rint(change * (len(units) / tokens / _RESOLUTION)).astype(np.int64)
+        return pa.table({"block": np.arange(blocks), "values": to_binaries(weighted, sizes).cast(pa.binary())})
+
+    def add_up(block: pa.Table) -> pa.Table:
+        sums = from_binaries(block["values"].combine_chunks())[0].view(np.int64).reshape(len(block), -1).sum(axis=0)
+        return pa.table({"block": block["block"][:1], "values": [sums.tobytes()]})
 
-    dealt = texts.repartitionById(shards, "shard").groupBy("shard")
-    trained = dealt.applyInArrow(train_alone, "place bigint, value bigint")
-    sums = trained.groupBy("place").agg(F.sum("value").alias("value")).toArrow().sort_by("place")["value"].to_numpy()
-    network.state[:] = (sums * _RESOLUTION).reshape(network.state.shape)
+    schema = "block bigint, values binary"
+    trained = texts.repartitionById(shards, "shard").groupBy("shard").applyInArrow(train_alone, schema)
+    summed = sorted(trained.groupBy("block").applyInArrow(add_up, schema).collect())
+    changes = np.frombuffer(b"".join(values for _, values in summed), np.int64) * _RESOLUTION
+    network.state += changes.reshape(network.state.shape)
 
 
 def _train(network: LogBilinear, units: Units, documents: DataFrame, total: int, design: Design) -> None:
     """Pass once over all texts, in an order that depends on them alone and not on how they are partitioned."""
+    code = np.min_scalar_type(units.endings + len(units.own))
 
     def encode(texts: pa.Array) -> pa.Array:
         distinct, places, lengths = _tokens(texts)
-        return to_lists(units.of(distinct)[places], lengths)
+        return to_binaries(units.of(distinct).astype(code)[places], lengths)
 
     turns = max(design.averagings, round((total / design.shard_tokens) ** (1 / 3)))
     shards = math.ceil(total / design.shard_tokens / turns) or 1
-    encoded = project(documents, hash=F.xxhash64("doc_id", "text"), units=over_texts("text", encode, "array<int>"))
+    encoded = project(documents, hash=F.xxhash64("doc_id", "text"), units=over_texts("text", encode, "binary"))
     slot = F.pmod("hash", turns * shards)
-    places = {"turn": slot % turns, "shard": F.floor(slot / turns).cast("int"), "length": F.size("units")}
+    places = {"turn": slot % turns, "shard": F.floor(slot / turns).cast("int"), "bytes": F.length("units")}
     dealt = settle(encoded.withColumns(places).sortWithinPartitions("turn"))
-    for turn, tokens in sorted(dealt.groupBy("turn").sum("length").collect()):
-        _learn_side_by_side(network, dealt.where(F.col("turn") == turn), shards, tokens)
+    for turn, size in sorted(dealt.groupBy("turn").sum("bytes").collect()):
+        _learn_side_by_side(network, dealt.where(F.col("turn") == turn), code, shards, size // code.itemsize)
 
 
 @dataclass(frozen=True)
@@ -155,9 +186,9 @@ def fit_language_model(documents: DataFrame, design: Design = Design()) -> Langu
     is_common = F.col("count") >= F.ceil(F.octet_length("token") / COMMON_TOKEN_BYTES) * (total / design.common_tokens)
     common = counts.where(is_common).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
     units = Units(pa.array(common["token"][: design.token_units].to_pylist(), pa.string()), design.ending_units)
-    masses = _unit_masses(counts, units)
+    masses, classes = _unit_masses(counts, units), units.classes(design.ending_classes, design.token_classes)
 
-    network = LogBilinear(masses, design.context, design.dimensions)
+    network = LogBilinear(masses, classes, design.context, design.dimensions)
     _train(network, units, texts, total, design)
     return LanguageModel(counts, total, distinct, common, units, masses, network)
 

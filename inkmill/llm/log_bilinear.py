@@ -1,8 +1,11 @@
 """A log-bilinear model of the next unit in a sequence, trained by noise-contrastive estimation.
 
-The embeddings of the preceding units, each through the matrix of its position, add up to a predicted embedding. A
-unit's score is its product with that prediction plus a bias (Mnih and Teh, "A fast and simple algorithm for training
+The embeddings of the preceding units, each through the matrix of its position, add up to a predicted embedding. An
+outcome's score is its product with that prediction plus a bias (Mnih and Teh, "A fast and simple algorithm for training
 neural probabilistic language models", 2012).
+
+The prediction has two learned levels, the unit's class and the unit within it, so normalising costs far less than a
+product with every unit. In a history, a unit's embedding is added to that of its class, on which a rare one can rely.
 """
 
 import numpy as np
@@ -10,97 +13,161 @@ import numpy as np
 from inkmill.llm.arrays import offsets_of, owners, ranges, sigmoid
 
 LEARNING_RATE = 0.15
-STEP_TOKENS = 1024
+STEP_TOKENS = 2048
+
+# Each group of tokens in a step is told apart from its own draw of noise: of classes, and of units of its one class.
+GROUP_TOKENS = 64
+NOISE_CLASSES = 16
+CLASSMATE_TOKENS = 8
+NOISE_UNITS = 4
+
+_SCORED_AT_ONCE = 512
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
+    """Add each of the `vectors` to its one of the `rows` of a contiguous table, however often a row occurs."""
+    # Scattering costs the same for any kind of number, so two floats travel as one complex number.
+    kind = np.float32 if table.shape[1] % 2 else np.complex64
+    flat = table.reshape(-1).view(kind)
+    cells = np.arange(len(flat)).reshape(len(table), -1).take(rows.ravel(), axis=0)
+    np.add.at(flat, cells.ravel(), vectors.ravel().view(kind))
+
 
-# Each group of tokens in a step is told apart from its own draw of noise units.
-GROUP_TOKENS = 32
-NOISE_UNITS = 16
+def _places_of_each(keys: np.ndarray, count: int) -> list[np.ndarray]:
+    """For each number below `count`, the places where `keys` has it."""
+    order = np.argsort(keys.astype(np.min_scalar_type(count)), kind="stable")
+    return np.split(order, np.cumsum(np.bincount(keys, minlength=count))[:-1])
 
-_SCORED_AT_ONCE = 256
 
+def _draws(chances: np.ndarray, shape: tuple[int, int], random: np.random.Generator) -> np.ndarray:
+    """Independent outcomes, each with its one of the `chances`."""
+    return random.permutation(owners(random.multinomial(np.prod(shape), chances))).reshape(shape)
 
-def _summed_by(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    """A matrix of `count` rows, to which each vector of `values` is added at its one of `rows`."""
-    width = values.shape[-1]
-    cells = np.arange(count * width).reshape(count, width).take(rows, axis=0)
-    return np.bincount(cells.ravel(), values.ravel(), count * width).reshape(count, width)
+
+class _Softmax:
+    """A choice among outcomes, each as likely as its prior times the exponential of its product with a prediction."""
+
+    def __init__(self, outputs: np.ndarray, priors: np.ndarray):
+        self._outputs, self._priors = outputs.T.copy(), priors.astype(np.float32)
+
+    def chances(self, predicted: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
+        """The probability of the `chosen` outcome after each prediction."""
+        lifts = predicted @ self._outputs
+        np.exp(lifts, out=lifts)
+        return lifts[np.arange(len(lifts)), chosen] * self._priors[chosen] / (lifts @ self._priors)
 
 
 class LogBilinear:
-    """The model over units with the given `frequencies`, which untrained predicts just those.
+    """The model over units with the given `frequencies` and `classes`, which untrained predicts just the frequencies.
 
-    `state` is all that training changes: the weights, and below them their summed squared gradients for AdaGrad.
+    `state` is all that training changes: the weights, and below them their summed squared gradients for AdaGrad. Its
+    tables have a row for each unit and then one for each class. One more input stands for "before the text".
     """
 
-    def __init__(self, frequencies: np.ndarray, context: int, dimensions: int):
-        self._noise = frequencies / frequencies.sum()
-        self._context = context
-        # One more input than there are units stands for "before the text".
-        units = len(frequencies)
-        self._shapes = (units + 1, dimensions), (context, dimensions, dimensions), (units, dimensions), (units,)
-        self.state = np.zeros((2, sum(map(np.prod, self._shapes))), np.float32)
+    def __init__(self, frequencies: np.ndarray, classes: np.ndarray, context: int, dimensions: int):
+        of_classes = np.bincount(classes, frequencies)
+        self._noise = np.concatenate((frequencies / of_classes[classes], of_classes / of_classes.sum()))
+        self._classes, self._class_count, self._context = classes, len(of_classes), context
+        rows = len(self._noise)
+        self._shapes = (rows + 1, dimensions), (context * dimensions, dimensions), (rows, dimensions), (rows,)
+        self._ends = np.cumsum([np.prod(shape) for shape in self._shapes])
+        self.state = np.zeros((2, self._ends[-1]), np.float32)
         inputs, positions, _, _ = self._parts(self.state[0])
-        inputs[:] = np.random.default_rng(0).normal(0, 0.1, inputs.shape)
-        positions[:] = np.eye(dimensions)
+        inputs[len(classes) :] = np.random.default_rng(0).normal(0, 0.1, (len(of_classes) + 1, dimensions))
+        positions[:] = np.tile(np.eye(dimensions), (context, 1))
         self.state[1] = 10.0
 
     def _parts(self, flat: np.ndarray) -> list[np.ndarray]:
         """Views of the input embeddings, position matrices, output embeddings and biases beyond the log frequency."""
-        ends = np.cumsum([np.prod(shape) for shape in self._shapes])
-        return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), self._shapes)]
+        return [part.reshape(shape) for part, shape in zip(np.split(flat, self._ends[:-1]), self._shapes)]
+
+    def _embeddings(self, inputs: np.ndarray) -> np.ndarray:
+        """What each unit puts into a history, and last what the places before a text do."""
+        count = len(self._classes)
+        return np.concatenate((inputs[:count] + inputs.take(count + self._classes, axis=0), inputs[-1:]))
 
     def _histories(self, units: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Row i has, for each unit of a ragged array, the one that stands i + 1 places before it."""
+        """For each unit of a ragged array, a row of those before it, the nearest first."""
         room = offsets_of(lengths + self._context)
         places = ranges(room[:-1] + self._context, lengths)
-        padded = np.full(room[-1], len(self._noise), np.min_scalar_type(len(self._noise)))
+        padded = np.full(room[-1], len(self._classes), np.min_scalar_type(len(self._classes)))
         padded[places] = units
-        return np.stack([padded[places - back] for back in range(1, self._context + 1)])
+        return np.column_stack([padded[places - back] for back in range(1, self._context + 1)])
+
+    def gradient(
+        self, histories: np.ndarray, units: np.ndarray, noise_classes: np.ndarray, noise_units: np.ndarray
+    ) -> np.ndarray:
+        """The gradient of the log-likelihood of telling the true `units`, and their classes, from noise.
 
-    def gradient(self, histories: np.ndarray, units: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """The gradient of the log-likelihood of telling groups of true `units` from each group's `noise` units."""
+        The rows of each kind of noise divide the units among them in equal runs.
+        """
         inputs, positions, outputs, biases = self._parts(self.state[0])
-        predicted = sum(table.take(before, axis=0) for table, before in zip(inputs @ positions, histories))
-        true, false = outputs.take(units, axis=0), outputs.take(noise, axis=0)
-        # A score includes the unit's log frequency, which cancels against the noise distribution.
-        offsets = biases - np.float32(np.log(noise.shape[1]))
-        pull = sigmoid(-np.einsum("gtd,gtd->gt", predicted, true) - offsets[units])[..., None]
-        push = sigmoid(predicted @ false.mT + offsets[noise][:, None])
-
-        by_predicted = (pull * true - push @ false).astype(np.float64)
-        by_table = np.stack([_summed_by(before, by_predicted, len(inputs)) for before in histories], dtype=np.float32)
-        count = len(outputs)
-        parts = (
-            (by_table @ positions.mT).sum(axis=0),
-            inputs.T @ by_table,
-            _summed_by(units, pull * predicted, count) - _summed_by(noise, push.mT @ predicted, count),
-            _summed_by(units, pull, count) - _summed_by(noise, push.sum(axis=1)[..., None], count),
-        )
-        return np.concatenate([part.ravel() for part in parts], dtype=np.float32)
+        gradient, count = np.zeros_like(self.state[0]), len(self._classes)
+        by_inputs, by_positions, by_outputs, by_biases = self._parts(gradient)
+        before = self._embeddings(inputs).take(histories, axis=0).reshape(len(units), -1)
+        predicted = before @ positions
+
+        def contrast(outcomes: np.ndarray, noise: np.ndarray) -> np.ndarray:
+            outcomes = outcomes.reshape(len(noise), -1)
+            true, false = outputs.take(outcomes, axis=0), outputs.take(noise, axis=0)
+            grouped, odds = predicted.reshape(true.shape), np.float32(np.log(noise.shape[1]))
+            # A score includes the outcome's log frequency, which cancels against the noise distribution.
+            pull = sigmoid(odds - np.einsum("gtd,gtd->gt", grouped, true) - biases[outcomes])[..., None]
+            push = sigmoid(false @ grouped.mT + (biases[noise] - odds)[..., None])
+            _add_rows(by_outputs, outcomes, pull * grouped)
+            _add_rows(by_outputs, noise, -(push @ grouped))
+            np.add.at(by_biases, outcomes.ravel(), pull.ravel())
+            np.subtract.at(by_biases, noise.ravel(), np.einsum("gnt->gn", push).ravel())
+            return (pull * true - push.mT @ false).reshape(predicted.shape)
+
+        by_predicted = contrast(count + self._classes[units], count + noise_classes) + contrast(units, noise_units)
+        by_positions[:] = before.T @ by_predicted
+        by_embeddings = np.zeros((count + 1, inputs.shape[1]), np.float32)
+        _add_rows(by_embeddings, histories, by_predicted @ positions.T)
+        by_inputs[:count], by_inputs[-1] = by_embeddings[:-1], by_embeddings[-1]
+        _add_rows(by_inputs, count + self._classes, by_embeddings[:-1])
+        return gradient
+
+    def _classmates(self, units: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all `units` in random groups of one class, and noise from that class for each group.
+
+        The last group of a class is filled up with tokens from its first.
+        """
+        groups, noise = [], []
+        by_class = (_places_of_each(classes, self._class_count) for classes in (self._classes, self._classes[units]))
+        for members, places in zip(*by_class):
+            count = -(-len(places) // CLASSMATE_TOKENS)
+            groups.append(np.resize(random.permutation(places), (count, CLASSMATE_TOKENS)))
+            noise.append(members[_draws(self._noise[members], (count, NOISE_UNITS), random)])
+        return np.concatenate(groups), np.concatenate(noise)
 
     def learn(self, units: np.ndarray, lengths: np.ndarray, random: np.random.Generator) -> None:
-        """Take AdaGrad steps over all units of a ragged array, in random order."""
-        # The last group is filled up with tokens from the first.
-        groups = np.resize(random.permutation(len(units)), (-(-len(units) // GROUP_TOKENS), GROUP_TOKENS))
-        histories, units = self._histories(units, lengths).take(groups, axis=1), units.take(groups)
-        noise = random.permutation(owners(random.multinomial(len(groups) * NOISE_UNITS, self._noise)))
-        noise = noise.reshape(-1, NOISE_UNITS)
-        weights, squares = self.state
-        for start in range(0, len(groups), STEP_TOKENS // GROUP_TOKENS):
-            step = slice(start, start + STEP_TOKENS // GROUP_TOKENS)
-            gradient = self.gradient(histories[:, step], units[step], noise[step])
-            squares += gradient**2
-            weights += LEARNING_RATE * gradient / np.sqrt(squares)
+        """Take AdaGrad steps over all units of a ragged array, in random order. The last step is filled up."""
+        histories, (groups, noise_units) = self._histories(units, lengths), self._classmates(units, random)
+        shape = -(-groups.size // STEP_TOKENS), STEP_TOKENS // CLASSMATE_TOKENS
+        (weights, squares), of_classes = self.state, self._noise[len(self._classes) :]
+        for step in np.resize(random.permutation(len(groups)), shape):
+            places = groups[step].ravel()
+            noise_classes = _draws(of_classes, (STEP_TOKENS // GROUP_TOKENS, NOISE_CLASSES), random)
+            gradient = self.gradient(histories.take(places, axis=0), units[places], noise_classes, noise_units[step])
+            scales = np.square(gradient)
+            squares += scales
+            gradient /= np.sqrt(squares, out=scales)
+            gradient *= LEARNING_RATE
+            weights += gradient
 
     def log_probabilities(self, units: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The natural logarithm of each unit's probability after its history, normalised over all units."""
         inputs, positions, outputs, biases = self._parts(self.state[0])
-        tables, histories = inputs @ positions, self._histories(units, lengths)
-        priors, by_unit = (self._noise * np.exp(biases)).astype(np.float32), outputs.T.copy()
-        probabilities = np.empty(len(units))
-        for start in range(0, len(units), _SCORED_AT_ONCE):
-            part = slice(start, start + _SCORED_AT_ONCE)
-            lifts = sum(table.take(before, axis=0) for table, before in zip(tables, histories[:, part])) @ by_unit
-            np.exp(lifts, out=lifts)
-            probabilities[part] = lifts[np.arange(len(lifts)), units[part]] / (lifts @ priors)
-        return np.log(probabilities * priors[units])
+        embeddings, histories = self._embeddings(inputs), self._histories(units, lengths)
+        priors, count = self._noise * np.exp(biases), len(self._classes)
+        among_classes, probabilities = _Softmax(outputs[count:], priors[count:]), np.empty(len(units))
+        by_class = (_places_of_each(classes, self._class_count) for classes in (self._classes, self._classes[units]))
+        for chosen, (members, places) in enumerate(zip(*by_class)):
+            within = _Softmax(outputs[members], priors[members])
+            for start in range(0, len(places), _SCORED_AT_ONCE):
+                part = places[start : start + _SCORED_AT_ONCE]
+                predicted = embeddings.take(histories.take(part, axis=0), axis=0).reshape(len(part), -1) @ positions
+                share = within.chances(predicted, np.searchsorted(members, units[part])) if len(members) > 1 else 1
+                probabilities[part] = among_classes.chances(predicted, chosen) * share
+        return np.log(probabilities)

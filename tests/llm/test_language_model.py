@@ -21,7 +21,8 @@ def tokens_of(text):
 
 def test_odd_rows_score_as_by_plain_counting_when_most_counts_are_joined(spark):
     training = [*(text for _, text in odd_rows()[:8]), "x" * 5000, prose("training", 3000)]
-    model = fit_language_model(documents(spark, training), Design(token_units=8, ending_units=16, common_tokens=200))
+    design = Design(token_units=8, ending_units=16, token_classes=2, ending_classes=4, common_tokens=200)
+    model = fit_language_model(documents(spark, training), design)
     counts = Counter(token for text in training for token in tokens_of(text))
     assert len(model.common) < len(counts) / 10
 
@@ -52,8 +53,10 @@ def test_a_model_without_training_texts_still_scores(spark):
     assert (row.n_known, row.base_score, row.score) == (0, 0.0, pytest.approx(-3 * math.log10(256)))
 
 
-def test_training_learns_what_follows_and_probabilities_add_up_to_one():
-    chance, network = np.random.default_rng(0), LogBilinear(np.ones(12), context=2, dimensions=8)
+@pytest.mark.parametrize("classes, dimensions", [(1, 8), (3, 7), (12, 8)])
+def test_training_learns_what_follows_at_both_levels_and_probabilities_add_up_to_one(classes, dimensions):
+    chance = np.random.default_rng(0)
+    network = LogBilinear(np.ones(12), np.arange(12) % classes, context=2, dimensions=dimensions)
     counting = ((chance.integers(12, size=(8000, 1)) + np.arange(20)) % 12).ravel()
     network.learn(counting, np.full(8000, 20), chance)
     after_3_and_4 = np.column_stack((np.full(12, 3), np.full(12, 4), np.arange(12))).ravel()
@@ -66,34 +69,50 @@ def test_held_out_documents_are_likelier_than_under_unigrams(spark, sample_dir):
     held_out = queries.language_model_scores(spark, str(sample_dir / "sf0.01")).where("held_out").collect()
     assert all(zlib.crc32(str(row.doc_id).encode()) % 7 == 2 for row in held_out)
     assert sum(row.score > row.base_score for row in held_out) > 0.9 * len(held_out)
-    assert sum(row.score - row.base_score for row in held_out) / sum(row.n_tokens for row in held_out) > 0.3
+    assert sum(row.score - row.base_score for row in held_out) / sum(row.n_tokens for row in held_out) > 0.35
 
 
 def test_the_model_is_the_same_however_its_texts_are_partitioned(spark):
-    rows, design = documents(spark, [prose(at % 150, 100) for at in range(200)]), Design(shard_tokens=2000)
-    one, other = (fit_language_model(rows.repartition(count), design).network.state for count in (1, 48))
-    assert np.array_equal(one, other)
+    rows, design = documents(spark, [prose(at % 150, 100) for at in range(200)]), Design(shard_tokens=1000)
+    one, *others = (fit_language_model(rows.repartition(count), design).network.state for count in (1, 48, 211))
+    assert all(np.array_equal(one, other) for other in others)
 
 
 def test_the_network_agrees_with_a_plain_forward_pass_and_a_numerical_gradient():
-    chance, frequencies = np.random.default_rng(0), np.arange(1.0, 6)
-    network = LogBilinear(frequencies, context=2, dimensions=3)
+    chance, frequencies, classes = np.random.default_rng(0), np.arange(1.0, 6), np.array([0, 1, 0, 1, 0])
+    network = LogBilinear(frequencies, classes, context=2, dimensions=4)
     network.state[0] = weights = chance.normal(0, 0.5, network.state.shape[1])
 
-    def lifts(flat, last, before_last):
+    def lifts(flat, history):
+        """Those of the five units and of the two classes. In a history, 5 stands before the text."""
         inputs, positions, outputs, biases = network._parts(flat)
-        return outputs @ (inputs[last] @ positions[0] + inputs[before_last] @ positions[1]) + biases
+        last, before_last = (inputs[7] if unit == 5 else inputs[unit] + inputs[5 + classes[unit]] for unit in history)
+        return np.split(outputs @ (last @ positions[:4] + before_last @ positions[4:]) + biases, [5])
 
-    units, histories, noise = [3, 0, 4], [(5, 5), (3, 5), (0, 3)], [1, 3]
-    scores = [frequencies * np.exp(lifts(weights, *history)) for history in histories]
-    plain = [math.log(score[unit] / score.sum()) for score, unit in zip(scores, units)]
-    assert network.log_probabilities(np.array(units), np.array([3])) == pytest.approx(plain, rel=1e-4)
+    def probability(unit, history):
+        of_units, of_classes = lifts(weights, history)
+        among = np.bincount(classes, frequencies) * np.exp(of_classes)
+        within = frequencies * np.exp(of_units) * (classes == classes[unit])
+        return among[classes[unit]] / among.sum() * within[unit] / within.sum()
+
+    units, histories = [3, 1, 0, 4], [(5, 5), (3, 5), (1, 3), (0, 1)]
+    plain = np.log(list(map(probability, units, histories)))
+    assert network.log_probabilities(np.array(units), np.array([4])) == pytest.approx(plain, rel=1e-4)
+
+    noise_classes, noise_units = [[0, 1, 1]], [[1, 3], [2, 2]]
+
+    def told_apart(scores, true, noise):
+        odds = scores - math.log(len(noise))
+        return -np.logaddexp(0, -odds[true]) - np.logaddexp(0, odds[noise]).sum()
 
     def likelihood(flat):
-        odds = [lifts(flat, *history) - math.log(len(noise)) for history in histories]
-        return -sum(np.logaddexp(0, -row[unit]) + np.logaddexp(0, row[noise]).sum() for row, unit in zip(odds, units))
+        levels = [lifts(flat, history) for history in histories]
+        return sum(
+            told_apart(of_units, unit, noise_units[at // 2]) + told_apart(of_classes, classes[unit], noise_classes[0])
+            for at, (unit, (of_units, of_classes)) in enumerate(zip(units, levels))
+        )
 
     steps = 1e-5 * np.eye(len(weights))
     numerical = [(likelihood(weights + step) - likelihood(weights - step)) / 2e-5 for step in steps]
-    gradient = network.gradient(np.array(histories).T[:, None], np.array([units]), np.array([noise]))
+    gradient = network.gradient(*map(np.array, (histories, units, noise_classes, noise_units)))
     assert gradient == pytest.approx(numerical, abs=1e-4)
