@@ -91,10 +91,14 @@ class Units:
         return np.where(own < 0, self._by_ending(tokens), self.endings + own)
 
     def classes(self, shared: int, alone: int) -> np.ndarray:
-        """The class of each unit: by its ending one of `shared`, though so many of the first tokens stand `alone`."""
+        """The class of each unit. So many of the first tokens stand `alone`.
+
+        The others fill `shared` classes in the order of their endings, evenly, since a large class is slow to score.
+        """
         shared, alone = min(shared, self.endings), min(alone, len(self.own))
-        by_ending = np.concatenate((np.arange(self.endings), self._by_ending(self.own[alone:]))) % shared
-        return np.insert(by_ending, self.endings, shared + np.arange(alone))
+        by_ending = np.concatenate((np.arange(self.endings), self._by_ending(self.own[alone:])))
+        ranks = np.argsort(np.argsort(by_ending, kind="stable"))
+        return np.insert(ranks * shared // len(ranks), self.endings, shared + np.arange(alone))
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

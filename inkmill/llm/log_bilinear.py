@@ -24,13 +24,17 @@ NOISE_UNITS = 4
 _SCORED_AT_ONCE = 512
 
 
-def _add_rows(table: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
-    """Add each of the `vectors` to its one of the `rows` of a contiguous table, however often a row occurs."""
-    # Scattering costs the same for any kind of number, so two floats travel as one complex number.
-    kind = np.float32 if table.shape[1] % 2 else np.complex64
-    flat = table.reshape(-1).view(kind)
-    cells = np.arange(len(flat)).reshape(len(table), -1).take(rows.ravel(), axis=0)
-    np.add.at(flat, cells.ravel(), vectors.ravel().view(kind))
+class _RowAdder:
+    """Adds vectors to rows of contiguous tables of up to `rows` by `width` floats, however often a row occurs."""
+
+    def __init__(self, rows: int, width: int):
+        # Scattering costs the same for any kind of number, so two floats travel as one complex number.
+        self._kind, width = (np.float32, width) if width % 2 else (np.complex64, width // 2)
+        self._cells = np.arange(rows * width).reshape(rows, width)
+
+    def __call__(self, table: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
+        cells = self._cells.take(rows, axis=0).ravel()
+        np.add.at(table.reshape(-1).view(self._kind), cells, vectors.ravel().view(self._kind))
 
 
 def _places_of_each(keys: np.ndarray, count: int) -> list[np.ndarray]:
@@ -39,7 +43,7 @@ def _places_of_each(keys: np.ndarray, count: int) -> list[np.ndarray]:
     return np.split(order, np.cumsum(np.bincount(keys, minlength=count))[:-1])
 
 
-def _draws(chances: np.ndarray, shape: tuple[int, int], random: np.random.Generator) -> np.ndarray:
+def _draws(chances: np.ndarray, shape: tuple[int, ...], random: np.random.Generator) -> np.ndarray:
     """Independent outcomes, each with its one of the `chances`."""
     return random.permutation(owners(random.multinomial(np.prod(shape), chances))).reshape(shape)
 
@@ -48,12 +52,12 @@ class _Softmax:
     """A choice among outcomes, each as likely as its prior times the exponential of its product with a prediction."""
 
     def __init__(self, outputs: np.ndarray, priors: np.ndarray):
-        self._outputs, self._priors = outputs.T.copy(), priors.astype(np.float32)
+        self._outputs, self._priors = outputs.T.copy() * np.float32(np.log2(np.e)), priors.astype(np.float32)
 
     def chances(self, predicted: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
         """The probability of the `chosen` outcome after each prediction."""
         lifts = predicted @ self._outputs
-        np.exp(lifts, out=lifts)
+        np.exp2(lifts, out=lifts)
         return lifts[np.arange(len(lifts)), chosen] * self._priors[chosen] / (lifts @ self._priors)
 
 
@@ -71,6 +75,7 @@ class LogBilinear:
         rows = len(self._noise)
         self._shapes = (rows + 1, dimensions), (context * dimensions, dimensions), (rows, dimensions), (rows,)
         self._ends = np.cumsum([np.prod(shape) for shape in self._shapes])
+        self._add_rows = _RowAdder(rows + 1, dimensions)
         self.state = np.zeros((2, self._ends[-1]), np.float32)
         inputs, positions, _, _ = self._parts(self.state[0])
         inputs[len(classes) :] = np.random.default_rng(0).normal(0, 0.1, (len(of_classes) + 1, dimensions))
@@ -102,7 +107,7 @@ class LogBilinear:
         The rows of each kind of noise divide the units among them in equal runs.
         """
         inputs, positions, outputs, biases = self._parts(self.state[0])
-        gradient, count = np.zeros_like(self.state[0]), len(self._classes)
+        gradient, count = np.zeros(self._ends[-1], np.float32), len(self._classes)
         by_inputs, by_positions, by_outputs, by_biases = self._parts(gradient)
         before = self._embeddings(inputs).take(histories, axis=0).reshape(len(units), -1)
         predicted = before @ positions
@@ -114,18 +119,18 @@ class LogBilinear:
             # A score includes the outcome's log frequency, which cancels against the noise distribution.
             pull = sigmoid(odds - np.einsum("gtd,gtd->gt", grouped, true) - biases[outcomes])[..., None]
             push = sigmoid(false @ grouped.mT + (biases[noise] - odds)[..., None])
-            _add_rows(by_outputs, outcomes, pull * grouped)
-            _add_rows(by_outputs, noise, -(push @ grouped))
-            np.add.at(by_biases, outcomes.ravel(), pull.ravel())
-            np.subtract.at(by_biases, noise.ravel(), np.einsum("gnt->gn", push).ravel())
+            self._add_rows(by_outputs, outcomes, pull * grouped)
+            self._add_rows(by_outputs, noise, -(push @ grouped))
+            by_biases[:] += np.bincount(outcomes.ravel(), pull.ravel(), len(biases))
+            by_biases[:] -= np.bincount(noise.ravel(), np.einsum("gnt->gn", push).ravel(), len(biases))
             return (pull * true - push.mT @ false).reshape(predicted.shape)
 
         by_predicted = contrast(count + self._classes[units], count + noise_classes) + contrast(units, noise_units)
         by_positions[:] = before.T @ by_predicted
         by_embeddings = np.zeros((count + 1, inputs.shape[1]), np.float32)
-        _add_rows(by_embeddings, histories, by_predicted @ positions.T)
+        self._add_rows(by_embeddings, histories, by_predicted @ positions.T)
         by_inputs[:count], by_inputs[-1] = by_embeddings[:-1], by_embeddings[-1]
-        _add_rows(by_inputs, count + self._classes, by_embeddings[:-1])
+        self._add_rows(by_inputs, count + self._classes, by_embeddings[:-1])
         return gradient
 
     def _classmates(self, units: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
@@ -144,14 +149,14 @@ class LogBilinear:
     def learn(self, units: np.ndarray, lengths: np.ndarray, random: np.random.Generator) -> None:
         """Take AdaGrad steps over all units of a ragged array, in random order. The last step is filled up."""
         histories, (groups, noise_units) = self._histories(units, lengths), self._classmates(units, random)
-        shape = -(-groups.size // STEP_TOKENS), STEP_TOKENS // CLASSMATE_TOKENS
-        (weights, squares), of_classes = self.state, self._noise[len(self._classes) :]
-        for step in np.resize(random.permutation(len(groups)), shape):
+        count, of_classes = -(-groups.size // STEP_TOKENS), self._noise[len(self._classes) :]
+        steps = np.resize(random.permutation(len(groups)), (count, STEP_TOKENS // CLASSMATE_TOKENS))
+        drawn = _draws(of_classes, (count, STEP_TOKENS // GROUP_TOKENS, NOISE_CLASSES), random)
+        (weights, squares), scales = self.state, np.empty_like(self.state[0])
+        for step, noise_classes in zip(steps, drawn):
             places = groups[step].ravel()
-            noise_classes = _draws(of_classes, (STEP_TOKENS // GROUP_TOKENS, NOISE_CLASSES), random)
             gradient = self.gradient(histories.take(places, axis=0), units[places], noise_classes, noise_units[step])
-            scales = np.square(gradient)
-            squares += scales
+            squares += np.multiply(gradient, gradient, out=scales)
             gradient /= np.sqrt(squares, out=scales)
             gradient *= LEARNING_RATE
             weights += gradient
