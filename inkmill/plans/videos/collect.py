@@ -9,13 +9,13 @@ from inkmill.functions.links import channel_url, video_url
 from inkmill.functions.lists import joined
 from inkmill.jobs import job
 from inkmill.operators.columns import named, project
-from inkmill.operators.keyed import count_by, lookup
+from inkmill.operators.keyed import lookup
 from inkmill.operators.materialize import checkpoint, save_measuring
 from inkmill.operators.parallel import run_together
 from inkmill.plans.documents import current_works, last_figures
 from inkmill.plans.videos.cards import MIN_VIEWS, OUTCOMES, search_results, sightings
 from inkmill.sources.collections import read
-from inkmill.sources.store import Store
+from inkmill.sources.store import Store, Table
 
 # What a video keeps from its first and from its last sighting. Each list starts with what orders sightings.
 _FROM_FIRST = ("first_seen_at", "first_search_id", "video_url", "channel_title", "channel_id", "channel_url")
@@ -60,6 +60,16 @@ def listing(videos: DataFrame, *columns: str) -> DataFrame:
     return project(videos, "video_id", *columns, **{name: joined(name, "\n") for name in SETS})
 
 
+def _uncounted(results: DataFrame, pages: Table, tally: Table, min_views: int) -> DataFrame:
+    """The number of pages with each outcome that `tally` still lacks. A page that is parsed again counts once."""
+    new = results.select("search_id", "outcome")
+    if tally.exists():
+        new = new.join(pages.read().where(F.col("min_views") > min_views), "search_id", "left_anti")
+    elif pages.exists():
+        new = new.union(pages.read().select(*new.columns))
+    return new.distinct().groupBy("outcome").count()
+
+
 @job
 def video_collect(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, min_views: int = MIN_VIEWS
@@ -72,7 +82,7 @@ def video_collect(
     """
     store = Store(spark, store_dir)
     table = store.table("videos", "video_id")
-    pages = store.table("video_searches_read", "search_id")
+    pages, tally = store.table("video_searches_read", "search_id"), store.table("video_search_outcomes")
     searches = read(spark, data_dir, "video_searches")
     # A page that was read with a stricter least number of views has more to give.
     sufficient = F.col("min_views") <= min_views
@@ -87,8 +97,9 @@ def video_collect(
             spark,
             partial(table.merge, videos, lambda rows: merged_videos(rows, *set_unions()), label),
             partial(pages.append, project(results, "search_id", "outcome", min_views=F.lit(min_views)), label),
+            partial(tally.append, _uncounted(results, pages, tally, min_views), label),
         )
-    outcomes = count_by(pages.read().select("search_id", "outcome").distinct(), "outcome", OUTCOMES)
+    outcomes = dict.fromkeys(OUTCOMES, 0) | dict(tally.read().groupBy("outcome").sum("count").collect())
     store.report("video_collect", {"pages": outcomes})
     shown = ("video_url", "channel_title", "channel_id", "title", "view_count", "raw_view_text", "language")
     return listing(table.read(), *shown, "first_seen_at", "last_seen_at")

@@ -35,6 +35,7 @@ def test_a_page_is_parsed_again_only_for_a_lower_least_number_of_views(spark, da
     swapped = data(video_searches=[search(1, "a", [card("w")])])
     assert_rows(video_collect(spark, swapped, store_dir).select("video_id"), zip("v"))
     assert_rows(video_collect(spark, swapped, store_dir, min_views=1).select("video_id"), zip("vw"))
+    assert report(store_dir, "video_collect") == {"pages": {"parsed": 1, "failed": 0, "captcha": 0, "unparsable": 0}}
 
 
 def test_videos_found_by_id_are_inserted_once(spark, data, store_dir):
