@@ -8,6 +8,7 @@ whole vocabulary, which stays a table and may have any size.
 """
 
 import copy
+import itertools
 import math
 import zlib
 from collections.abc import Iterator
@@ -40,6 +41,8 @@ _RESOLUTION = 2.0**-32
 # One task adds up as many weights as this many networks have.
 _NETWORKS_PER_SUM = 4
 
+_BATCHES_PER_COUNT = 8
+
 
 @dataclass(frozen=True)
 class Design:
@@ -102,9 +105,17 @@ class Units:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches):
+    """The counts of a few batches are added up here, where a row costs far less than in Spark's aggregate."""
+
+    def of_batch(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
         distinct, places, _ = _tokens(batch["text"])
-        yield pa.record_batch({"token": distinct, "count": np.bincount(places)})
+        return distinct, np.bincount(places)
+
+    for some in itertools.batched(map(of_batch, bounded(batches)), _BATCHES_PER_COUNT):
+        tokens, counts = zip(*some)
+        coded = pa.concat_arrays(tokens).dictionary_encode()
+        sums = np.bincount(coded.indices.to_numpy(), np.concatenate(counts))
+        yield pa.record_batch({"token": coded.dictionary, "count": sums.astype(np.int64)})
 
 
 def _unit_masses(counts: DataFrame, units: Units) -> np.ndarray:

@@ -10,7 +10,7 @@ product with every unit. In a history, a unit's embedding is added to that of it
 
 import numpy as np
 
-from inkmill.llm.arrays import offsets_of, owners, ranges, sigmoid
+from inkmill.llm.arrays import offsets_of, owners, ranges
 
 LEARNING_RATE = 0.15
 STEP_TOKENS = 2048
@@ -23,6 +23,9 @@ NOISE_UNITS = 4
 
 _SCORED_AT_ONCE = 512
 
+# The exponential of anything much greater overflows a 32-bit float.
+_GREATEST_EXPONENT = 80
+
 
 class _RowAdder:
     """Adds vectors to rows of contiguous tables of up to `rows` by `width` floats, however often a row occurs."""
@@ -48,16 +51,24 @@ def _draws(chances: np.ndarray, shape: tuple[int, ...], random: np.random.Genera
     return random.permutation(owners(random.multinomial(np.prod(shape), chances))).reshape(shape)
 
 
+def _chances_against(log_odds: np.ndarray) -> np.ndarray:
+    """Overwrite `log_odds` with one minus the probability that each stands for."""
+    np.exp(np.minimum(log_odds, _GREATEST_EXPONENT, out=log_odds), out=log_odds)
+    log_odds += 1
+    return np.reciprocal(log_odds, out=log_odds)
+
+
 class _Softmax:
     """A choice among outcomes, each as likely as its prior times the exponential of its product with a prediction."""
 
     def __init__(self, outputs: np.ndarray, priors: np.ndarray):
-        self._outputs, self._priors = outputs.T.copy() * np.float32(np.log2(np.e)), priors.astype(np.float32)
+        self._outputs, self._priors = outputs.T.copy(), priors.astype(np.float32)
 
     def chances(self, predicted: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
         """The probability of the `chosen` outcome after each prediction."""
         lifts = predicted @ self._outputs
-        np.exp2(lifts, out=lifts)
+        # Numpy vectorises `exp` on more processors than `exp2`.
+        np.exp(lifts, out=lifts)
         return lifts[np.arange(len(lifts)), chosen] * self._priors[chosen] / (lifts @ self._priors)
 
 
@@ -74,9 +85,10 @@ class LogBilinear:
         self._classes, self._class_count, self._context = classes, len(of_classes), context
         rows = len(self._noise)
         self._shapes = (rows + 1, dimensions), (context * dimensions, dimensions), (rows, dimensions), (rows,)
-        self._ends = np.cumsum([np.prod(shape) for shape in self._shapes])
+        bounds = offsets_of([np.prod(shape) for shape in self._shapes]).tolist()
+        self._slices = list(map(slice, bounds, bounds[1:]))
         self._add_rows = _RowAdder(rows + 1, dimensions)
-        self.state = np.zeros((2, self._ends[-1]), np.float32)
+        self.state = np.zeros((2, bounds[-1]), np.float32)
         inputs, positions, _, _ = self._parts(self.state[0])
         inputs[len(classes) :] = np.random.default_rng(0).normal(0, 0.1, (len(of_classes) + 1, dimensions))
         positions[:] = np.tile(np.eye(dimensions), (context, 1))
@@ -84,7 +96,7 @@ class LogBilinear:
 
     def _parts(self, flat: np.ndarray) -> list[np.ndarray]:
         """Views of the input embeddings, position matrices, output embeddings and biases beyond the log frequency."""
-        return [part.reshape(shape) for part, shape in zip(np.split(flat, self._ends[:-1]), self._shapes)]
+        return [flat[part].reshape(shape) for part, shape in zip(self._slices, self._shapes)]
 
     def _embeddings(self, inputs: np.ndarray) -> np.ndarray:
         """What each unit puts into a history, and last what the places before a text do."""
@@ -104,28 +116,40 @@ class LogBilinear:
     ) -> np.ndarray:
         """The gradient of the log-likelihood of telling the true `units`, and their classes, from noise.
 
-        The rows of each kind of noise divide the units among them in equal runs.
+        The rows of each kind of noise divide the units among them in equal runs. A run of `noise_units` has one class.
         """
         inputs, positions, outputs, biases = self._parts(self.state[0])
-        gradient, count = np.zeros(self._ends[-1], np.float32), len(self._classes)
+        gradient, count = np.zeros(self.state.shape[1], np.float32), len(self._classes)
         by_inputs, by_positions, by_outputs, by_biases = self._parts(gradient)
         before = self._embeddings(inputs).take(histories, axis=0).reshape(len(units), -1)
         predicted = before @ positions
 
-        def contrast(outcomes: np.ndarray, noise: np.ndarray) -> np.ndarray:
-            outcomes = outcomes.reshape(len(noise), -1)
-            true, false = outputs.take(outcomes, axis=0), outputs.take(noise, axis=0)
-            grouped, odds = predicted.reshape(true.shape), np.float32(np.log(noise.shape[1]))
-            # A score includes the outcome's log frequency, which cancels against the noise distribution.
-            pull = sigmoid(odds - np.einsum("gtd,gtd->gt", grouped, true) - biases[outcomes])[..., None]
-            push = sigmoid(false @ grouped.mT + (biases[noise] - odds)[..., None])
-            self._add_rows(by_outputs, outcomes, pull * grouped)
-            self._add_rows(by_outputs, noise, -(push @ grouped))
-            by_biases[:] += np.bincount(outcomes.ravel(), pull.ravel(), len(biases))
-            by_biases[:] -= np.bincount(noise.ravel(), np.einsum("gnt->gn", push).ravel(), len(biases))
-            return (pull * true - push.mT @ false).reshape(predicted.shape)
-
-        by_predicted = contrast(count + self._classes[units], count + noise_classes) + contrast(units, noise_units)
+        # A score includes the outcome's log frequency, which cancels against the noise distribution.
+        against_noise = biases - np.float32(np.log(noise_units.shape[1]))
+        against_noise[count:] = biases[count:] - np.log(noise_classes.shape[1])
+
+        def contrast(outcomes: np.ndarray, is_noise: np.ndarray | int) -> np.ndarray:
+            """Each row of `outcomes` holds for a whole run, so it takes matrix products and is scattered once."""
+            grouped, rows = predicted.reshape(len(outcomes), -1, predicted.shape[1]), outputs.take(outcomes, axis=0)
+            pulls = _chances_against(rows @ grouped.mT + against_noise.take(outcomes)[..., None])
+            pulls -= is_noise
+            self._add_rows(by_outputs, outcomes, pulls @ grouped)
+            by_biases[:] += np.bincount(outcomes.ravel(), np.einsum("gnt->gn", pulls).ravel(), len(biases))
+            return (pulls.mT @ rows).reshape(predicted.shape)
+
+        true = outputs.take(units, axis=0)
+        pull = _chances_against(np.einsum("td,td->t", predicted, true) + against_noise.take(units))
+        by_biases += np.bincount(units, pull, len(biases))
+        pull = pull.repeat(true.shape[1]).reshape(true.shape)
+        self._add_rows(by_outputs, units, pull * predicted)
+        by_predicted = np.multiply(pull, true, out=true)
+
+        run = len(units) // len(noise_units)
+        class_and_noise = np.column_stack((count + self._classes[units[::run]], noise_units))
+        is_noise = np.ones((class_and_noise.shape[1], run), np.float32)
+        is_noise[0] = 0
+        by_predicted += contrast(class_and_noise, is_noise)
+        by_predicted += contrast(count + noise_classes, 1)
         by_positions[:] = before.T @ by_predicted
         by_embeddings = np.zeros((count + 1, inputs.shape[1]), np.float32)
         self._add_rows(by_embeddings, histories, by_predicted @ positions.T)

@@ -6,10 +6,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from inkmill.llm import queries
-from inkmill.llm.language_model import Design, fit_language_model, score_documents
+from inkmill.llm.language_model import Design, _count_tokens, fit_language_model, score_documents
 from inkmill.llm.log_bilinear import LogBilinear
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words_of
 from tests.support import assert_rows
@@ -46,6 +47,14 @@ def test_odd_rows_score_as_by_plain_counting_when_most_counts_are_joined(spark):
     assert_rows(score_documents(with_clashing_columns(documents(spark, odd_rows())), model), expected)
 
 
+def test_counts_of_many_batches_are_added_up_before_they_leave_the_task():
+    texts = ["", *(prose(at % 7, 50) for at in range(20))]
+    counted = pa.Table.from_batches(_count_tokens(pa.record_batch({"text": [text]}) for text in texts))
+    sums = counted.group_by("token").aggregate([("count", "sum")]).to_pydict()
+    assert dict(zip(sums["token"], sums["count_sum"])) == Counter(token for text in texts for token in tokens_of(text))
+    assert len(counted) < sum(len(set(tokens_of(text))) for text in texts)
+
+
 def test_a_model_without_training_texts_still_scores(spark):
     model = fit_language_model(documents(spark, []))
     assert_rows(score_documents(documents(spark, []), model), [])
