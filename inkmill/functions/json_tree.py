@@ -9,8 +9,9 @@ from inkmill.functions.lists import using
 from inkmill.functions.text import replaced
 from inkmill.operators.columns import struct_of
 
-# Spark's parser refuses deeper JSON, so a walk of this many levels reaches the end of every VARIANT.
-_DEEPEST = 1000
+# `aggregate` can't stop early, and copies all that was found at every step, even an idle one. So levels are walked in
+# doubling stretches, which a finished walk skips whole. They cover the 1,000 levels that Spark's parser allows.
+_STRETCHES = [4, 4, 8, 16, 32, 64, 128, 256, 512]
 
 _STEPS = "array<struct<key: string, index: int>>"
 _WALK = f"""struct<
@@ -66,17 +67,23 @@ def descendants(root: Column, wanted: Callable[[Column], Column] | None = None)
     def containers(nodes: Column) -> Column:
         return F.filter(nodes, lambda node: _size(node) > 0)
 
+    def unless_finished(walk: Column, further: Column) -> Column:
+        return F.when(F.array_size(walk["open"]) > 0, further).otherwise(walk)
+
     def descend(walk: Column, _: Column) -> Column:
         def visit(nodes: Column) -> Column:
             met = F.filter(nodes, lambda node: wanted(node["steps"])) if wanted else nodes
             return struct_of(found=F.concat(walk["found"], F.transform(met, _described)), open=containers(nodes))
 
         next_level = F.flatten(F.transform(walk["open"], _children))
-        return F.when(F.array_size(walk["open"]) > 0, using(next_level, visit)).otherwise(walk)
+        return unless_finished(walk, using(next_level, visit))
+
+    def descend_by(walk: Column, levels: Column) -> Column:
+        return unless_finished(walk, F.aggregate(F.array_repeat(F.lit(0), levels), walk, descend))
 
     top = F.transform(F.array(root), lambda value: _node(F.array().cast(_STEPS), value))
     start = struct_of(found=F.array(), open=containers(top)).cast(_WALK)
-    return F.aggregate(F.array_repeat(F.lit(0), _DEEPEST), start, descend)["found"]
+    return F.aggregate(F.lit(_STRETCHES), start, descend_by)["found"]
 
 
 def json_pointer(steps: Column) -> Column:
