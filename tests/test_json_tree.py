@@ -27,3 +27,9 @@ def test_undeclared_fields_of_a_shallow_response_take_few_steps(spark, data, few
     data_dir = data(fetch_log=[rows.fetch(1, "images", "c", {"extra": [1, 2, 3]})])
     found = drift.undeclared_fields(spark, data_dir).select("path", "occurrences", "lacks")
     assert_rows(found, [("$.extra", 1, "path"), ("$.extra[]", 3, "path")])
+
+
+def test_drift_lists_each_level_once_in_few_steps(spark, data, few_steps):
+    data_dir = data(fetch_log=[rows.fetch(1, "images", "c", '{"a":' * 17 + "null" + "}" * 17)])
+    found = drift.schema_drift(spark, data_dir).select("path", "json_type", "occurrences")
+    assert_rows(found, [("$" + ".a" * depth, "object" if depth < 17 else "null", 1) for depth in range(1, 18)])
