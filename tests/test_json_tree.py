@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from inkmill.plans.quality import drift
+from inkmill.plans.videos import layout
 from tests import rows
 from tests.support import assert_rows
 
@@ -33,3 +34,17 @@ def test_drift_lists_each_level_once_in_few_steps(spark, data, few_steps):
     data_dir = data(fetch_log=[rows.fetch(1, "images", "c", '{"a":' * 17 + "null" + "}" * 17)])
     found = drift.schema_drift(spark, data_dir).select("path", "json_type", "occurrences")
     assert_rows(found, [("$" + ".a" * depth, "object" if depth < 17 else "null", 1) for depth in range(1, 18)])
+
+
+def test_the_search_of_a_shallow_page_takes_few_steps(spark, data, few_steps):
+    data_dir = data(video_searches=[rows.search(1, "w", [{"videoId": "v"}])])
+    found = layout.embedded_key_search(spark, data_dir).select("path", "text")
+    assert_rows(found, [("/contents", None), ("/contents/0/videoId", "v")])
+
+
+def test_the_search_reaches_every_depth_that_can_be_parsed(spark):
+    depths = [1, 4, 5, 8, 9, 512, 513, 1000]
+    texts = [(depth, '{"a":' * (depth - 1) + '{"k":0' + "}" * depth) for depth in depths]
+    hits = layout.members_named(F.parse_json("text"), ["k"])
+    found = spark.createDataFrame(texts, "depth int, text string").select("depth", hits["depth"])
+    assert_rows(found, [(depth, [depth]) for depth in depths])
