@@ -1,20 +1,37 @@
 """Matrix factorization with biases, by alternating least squares.
 
-MLlib's ALS holds all ratings of a key in one task. Here a key's normal equations are sums, which every task adds
-up for its own rows, so a key with a third of all ratings costs no more than any other third.
+The keys of both sides are hashed into blocks, and the ratings between two blocks are packed into one tile, once. After
+that no rating is a row of a shuffle: a key's weights go once to each block that it has ratings with.
+
+MLlib's ALS holds all ratings of a key in one task. Here a key's normal equations are sums, and the tiles of a heavy
+block are shared among tasks, so a key with a third of all ratings costs no more than any other third.
 """
 
+import math
+import sys
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkmill.operators.columns import project
-from inkmill.operators.keyed import lookup
 from inkmill.operators.materialize import checkpoint
 
+# Tasks carry these functions with them, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# About so many ratings, and so many numbers of their keys' equations, are in a task at a time.
+BLOCK_SIZE = 4_000_000
+FEWEST_BLOCKS = 8
+
+# The iterations of one plan share the shuffles of the tiles, but a long plan is slow to optimize.
+ITERATIONS_PER_PLAN = 4
+
 
 @dataclass(frozen=True)
 class Factorization:
@@ -31,36 +48,158 @@ def dot(one: str, other: str) -> Column:
     return F.expr(f"aggregate(zip_with({one}, {other}, (x, y) -> x * y), 0D, (total, product) -> total + product)")
 
 
-def _ridge_solution(gram: str, moments: str, fitting: Factorization) -> Column:
-    """The weights from each row's normal equations, given as a flat Gram matrix and a vector."""
-    penalties = np.diag([fitting.bias_penalty] + [fitting.factor_penalty] * fitting.rank)
-    size = len(penalties)
+def _packed(*columns: pa.Array | np.ndarray) -> bytes:
+    """Columns of one length as a compressed cell."""
+    table, cell = pa.table({str(at): column for at, column in enumerate(columns)}), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(cell, table.schema, options=options) as writer:
+        writer.write_table(table)
+    return cell.getvalue().to_pybytes()
+
 
-    @F.arrow_udf("array<double>")
-    def solve(grams: pa.Array, vectors: pa.Array) -> pa.Array:
-        matrices = grams.flatten().to_numpy().reshape(-1, size, size) + penalties
-        weights = np.linalg.solve(matrices, vectors.flatten().to_numpy().reshape(-1, size, 1))
-        return pa.FixedSizeListArray.from_arrays(weights.ravel(), size).cast(pa.list_(pa.float64()))
+def _unpacked(rows: pa.Table, name: str, order: str = "other") -> Iterator[list[pa.Array]]:
+    """The columns in each non-null cell of `name`, one cell at a time."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    for at in np.argsort(rows[order].to_numpy()):
+        if (cell := rows[name][at]).is_valid:
+            table = pa.ipc.open_stream(cell.as_buffer(), options=options).read_all()
+            yield [column.combine_chunks() for column in table.columns]
 
-    return solve(gram, moments)
 
+def _tiles(ratings: DataFrame, fitting: Factorization) -> DataFrame:
+    """For each pair of blocks: the distinct keys of either side, and the `ratings`, which name them by position."""
 
-def _fit_side(ratings: DataFrame, key: str, fitting: Factorization) -> DataFrame:
-    """The best `bias` and `factors` of each key, from ratings that carry those of their other side."""
-    features = ["1D", *(f"factors[{index}]" for index in range(fitting.rank))]
-    gram = ", ".join(f"sum({row} * {column})" for row in features for column in features)
-    moments = ", ".join(f"sum({feature} * (value - bias))" for feature in features)
-    equations = ratings.groupBy(key).agg(F.expr(f"array({gram}) AS gram"), F.expr(f"array({moments}) AS moments"))
-    solved = project(equations, key, weights=_ridge_solution("gram", "moments", fitting))
-    return checkpoint(solved.selectExpr(key, "weights[0] AS bias", f"slice(weights, 2, {fitting.rank}) AS factors"))
+    def pack(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("row", "ascending"), ("column", "ascending")])
+        rows, columns = (tile[side].combine_chunks().dictionary_encode("encode") for side in ("row", "column"))
+        return pa.table({
+            "row_block": tile["row_block"][:1],
+            "column_block": tile["column_block"][:1],
+            "size": [len(tile)],
+            "row_keys": [_packed(rows.dictionary)],
+            "column_keys": [_packed(columns.dictionary)],
+            "ratings": [_packed(rows.indices, columns.indices, tile["value"])],
+        })
+
+    count, *keys = ratings.agg(F.count("*"), F.approx_count_distinct("row"), F.approx_count_distinct("column")).first()
+    blocks = max(FEWEST_BLOCKS, math.ceil(max(count, max(keys) * (fitting.rank + 2) ** 2) / BLOCK_SIZE))
+    placed = ratings.withColumns({f"{side}_block": F.pmod(F.xxhash64(side), blocks) for side in ("row", "column")})
+    schema = "row_block long, column_block long, size long, row_keys binary, column_keys binary, ratings binary"
+    return checkpoint(placed.groupBy("row_block", "column_block").applyInArrow(pack, schema))
+
+
+def _terms(fitting: Factorization) -> tuple[np.ndarray, np.ndarray]:
+    """Where a key's distinct sums stand: in the upper half of its Gram matrix, and in a last column of moments."""
+    return np.triu_indices(fitting.rank + 1, m=fitting.rank + 2)
+
+
+def _ridge_solution(equations: pa.Table, fitting: Factorization) -> np.ndarray:
+    """The bias and factors of each key of a block, from the `sums` of all its shares."""
+    penalties = np.diag([fitting.bias_penalty] + [fitting.factor_penalty] * fitting.rank)
+    size, (first, second) = len(penalties), _terms(fitting)
+    sums = sum(share.to_numpy() for share, in _unpacked(equations, "sums", "share")).reshape(len(first), -1).T
+    matrices = np.zeros((len(sums), size + 1, size + 1))
+    matrices[:, first, second] = matrices[:, second, first] = sums
+    return np.linalg.solve(matrices[:, :size, :size] + penalties, matrices[:, :size, size:])[:, :, 0]
+
+
+def _number_keys(tiles: pa.Table) -> pa.Table:
+    """The `places` of each tile's keys among all `keys` of its block, which the first row lists."""
+    listed = [keys for keys, in _unpacked(tiles, "keys")]
+    numbered = pa.concat_arrays(listed).dictionary_encode("encode")
+    places = np.split(numbered.indices.to_numpy(), np.cumsum([len(keys) for keys in listed])[:-1])
+    counts = [len(numbered.dictionary)] * len(tiles)
+    return pa.table({
+        "block": tiles["block"],
+        "other": tiles["other"].sort(),
+        "places": [_packed(own) for own in places],
+        "key_count": counts,
+        "keys": pa.ListArray.from_arrays([0, *counts], numbered.dictionary),
+    })
+
+
+class _Side:
+    """The tiles as the 'row' or the 'column' side sees them: each lies in a `block` of its own and in an `other`."""
+
+    def __init__(self, tiles: DataFrame, side: str, key_type: str, fitting: Factorization):
+        self._is_rows, self._fitting = side == "row", fitting
+        other = "column_block" if self._is_rows else "row_block"
+        tiles = project(tiles, "size", "ratings", block=f"{side}_block", other=other, keys=f"{side}_keys")
+        sizes = dict(tiles.groupBy("block").sum("size").collect())
+        self._shares = [max(1, round(sizes.get(block, 0) / BLOCK_SIZE)) for block in range(max(sizes, default=0) + 1)]
+        schema = f"block long, other long, places binary, key_count long, keys array<{key_type}>"
+        numbered = checkpoint(tiles.drop("size", "ratings").groupBy("block").applyInArrow(_number_keys, schema))
+        self._key_type, self.keys = key_type, numbered.where("size(keys) > 0").select("block", "keys")
+        self._places = numbered.drop("keys")
+        self._tiles = tiles.drop("size", "keys").unionByName(self._places, allowMissingColumns=True)
+
+    def with_share(self, tiles: DataFrame) -> DataFrame:
+        """Add which `share` of its block a tile is summed in. Only a heavy block has more than one."""
+        shares = F.expr(f"array({', '.join(map(str, self._shares))})[int(block)]")
+        return tiles.withColumn("share", F.col("other") % shares)
+
+    def offers(self, by_block: DataFrame, weights_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+        """For each tile of the other side, the `weights` of the keys that it names."""
+
+        def deal(given: pa.Table, tiles: pa.Table) -> pa.Table:
+            weights = weights_of(given)
+            dealt = [_packed(weights[places.to_numpy()].ravel()) for places, in _unpacked(tiles, "places")]
+            return pa.table({"block": tiles["other"].sort(), "other": tiles["block"], "weights": dealt})
+
+        blocks = by_block.groupBy("block").cogroup(self._places.groupBy("block"))
+        return blocks.applyInArrow(deal, "block long, other long, weights binary")
+
+    def equations(self, offers: DataFrame) -> DataFrame:
+        """For each share of a block, the `sums` of its keys' normal equations under the other side's `offers`."""
+        is_rows, size, terms = self._is_rows, self._fitting.rank + 1, list(zip(*_terms(self._fitting)))
+
+        def add_up(tiles: pa.Table, offered: pa.Table) -> pa.Table:
+            sums = np.zeros((len(terms), tiles["key_count"].drop_null()[0].as_py()))
+            cells = _unpacked(tiles, "ratings"), _unpacked(tiles, "places"), _unpacked(offered, "weights")
+            for parts in zip(*cells, strict=True):
+                rows, columns, values, places, weights = (column.to_numpy() for part in parts for column in part)
+                own, others = (rows, columns) if is_rows else (columns, rows)
+                bias, *factors = weights.reshape(-1, size).T.take(others, axis=1)
+                features = [np.ones(len(own)), *factors, values - bias]
+                sums[:, places] += [np.bincount(own, features[first] * features[second]) for first, second in terms]
+            return pa.table({"block": tiles["block"][:1], "share": tiles["share"][:1], "sums": [_packed(sums.ravel())]})
+
+        tiles, offered = (self.with_share(rows).groupBy("block", "share") for rows in (self._tiles, offers))
+        return tiles.cogroup(offered).applyInArrow(add_up, "block long, share long, sums binary")
+
+    def fitted(self, equations: DataFrame, key: str) -> DataFrame:
+        """The best `bias` and `factors` of each key."""
+        fitting = self._fitting
+
+        def solve(sums: pa.Table, block: pa.Table) -> pa.Table:
+            weights = _ridge_solution(sums, fitting)
+            factors = pa.ListArray.from_arrays(np.arange(len(weights) + 1) * fitting.rank, weights[:, 1:].ravel())
+            return pa.table({key: block["keys"][0].values, "bias": weights[:, 0], "factors": factors})
+
+        blocks = equations.groupBy("block").cogroup(self.keys.groupBy("block"))
+        return checkpoint(blocks.applyInArrow(solve, f"`{key}` {self._key_type}, bias double, factors array<double>"))
 
 
 def factorize(ratings: DataFrame, row_key: str, column_key: str, fitting: Factorization) -> tuple[DataFrame, DataFrame]:
-    """Tables of `bias` and `factors` by each key, such that both biases plus the dot product approach `value`."""
-    noise = F.array(*(F.hash(column_key, F.lit(index)) / 2**31 for index in range(fitting.rank)))
-    with_columns = ratings.withColumns({"bias": F.lit(0.0), "factors": noise})
-    for _ in range(fitting.iterations):
-        rows = _fit_side(with_columns, row_key, fitting)
-        columns = _fit_side(lookup(ratings, rows, row_key), column_key, fitting)
-        with_columns = lookup(ratings, columns, column_key)
-    return rows, columns
+    """Tables of `bias` and `factors` by each key, such that both biases plus the dot product approach `value`.
+
+    A null key is a key like any other, but no value may be null. The ratings are read twice.
+    """
+
+    def noise(key: Column) -> Column:
+        return F.array(F.lit(0.0), *(F.hash(key, F.lit(index)) / 2**31 for index in range(fitting.rank)))
+
+    def as_given(block: pa.Table) -> np.ndarray:
+        return block["weights"][0].values.to_numpy().reshape(-1, fitting.rank + 1)
+
+    ratings = project(ratings, row=row_key, column=column_key, value=F.col("value").cast("double"))
+    tiles, solution = _tiles(ratings, fitting), partial(_ridge_solution, fitting=fitting)
+    rows, columns = (_Side(tiles, side, key_type, fitting) for side, key_type in ratings.dtypes[:2])
+    offers = columns.offers(project(columns.keys, "block", weights=F.flatten(F.transform("keys", noise))), as_given)
+    for remaining in reversed(range(fitting.iterations)):
+        of_rows = rows.equations(offers)
+        if remaining % ITERATIONS_PER_PLAN == 0:
+            of_rows = checkpoint(of_rows)
+        of_columns = columns.equations(rows.offers(of_rows, solution))
+        offers = columns.offers(of_columns, solution)
+    return rows.fitted(of_rows, row_key), columns.fitted(of_columns, column_key)

@@ -3,14 +3,17 @@
 Items are cut into blocks by falling length. The first block gives every query a score to beat, and since a product is
 at most that of the lengths, the query then meets only the blocks that are long enough (after Teflioudi, Gemulla and
 Mykytiuk, "LEMP: Fast Retrieval of Large Entries in a Matrix Product", 2015). Pairs never become rows: a tile of one
-block and some of its queries gives only the best of each. If all items are equally long, every block is met.
+block and some of its queries gives only the best of each. A tile prunes its own items in the same way, so blocks can be
+large and a query is shuffled to few of them. If all items are equally long, every block is met.
 """
 
 import itertools
+import sys
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +22,15 @@ from inkmill.operators.factorization import dot
 from inkmill.operators.keyed import lookup, top_per_group
 from inkmill.operators.materialize import save
 
-BLOCK_ITEMS = 1024
-TILE_QUERIES = 2048
+# Tasks carry these functions with them, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BLOCK_ITEMS = 16384
+TILE_QUERIES = 16384
+TILE_EXCLUSIONS = 2**21
+
+# A tile multiplies its queries with so many of its items at a time.
+RUN_ITEMS = 128
 
 # Lengths are counted in levels this far apart, of which all floating-point numbers fill fewer than 15,000.
 LEVEL_RATIO = 1.05
@@ -39,26 +49,57 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return pc.list_flatten(rows["factors"]).to_numpy().reshape(len(rows), -1)
 
 
+def _best_of_tile(queries: pa.Table, block: pa.Table, count: int) -> pa.Table:
+    """Each query's `count` best items of a block, of those that aren't `barred` and match its product `to_beat`."""
+    if not len(queries) or not len(block):
+        return pa.table({"query": queries["query"][:0], "item": block["item"][:0], "product": np.zeros(0)})
+    block, barred = block.sort_by("item"), queries["barred"].combine_chunks()
+    names, biases = block["item"].combine_chunks(), block["bias"].to_numpy()
+    asked, offered = _matrix(queries), _matrix(block)
+    reaches = np.sqrt(1 + (asked**2).sum(axis=1))
+    lengths = np.sqrt(np.maximum(biases, 0) ** 2 + (offered**2).sum(axis=1))
+    runs = np.argsort(np.argsort(-lengths, kind="stable")) // RUN_ITEMS
+    barred_rows = barred.value_parent_indices().to_numpy()
+    barred_items = pc.index_in(barred.flatten(), names).to_numpy()
+    barred_runs, bars = runs[barred_items], queries["to_beat"].fill_null(-np.inf).to_numpy().copy()
+    best = np.full((len(queries), min(count, len(block))), -np.inf)
+    best_items = np.zeros(best.shape, int)
+
+    for run in range(runs.max() + 1):
+        items = np.flatnonzero(runs == run)
+        is_open = reaches * lengths[items].max() + 10.0**-DECIMALS >= bars
+        if not len(rows := np.flatnonzero(is_open)):
+            break
+        products = np.round(asked[rows] @ offered[items].T + biases[items], DECIMALS)
+        pairs = np.flatnonzero(barred_runs == run)
+        pairs = pairs[is_open[barred_rows[pairs]]]
+        products[rows.searchsorted(barred_rows[pairs]), items.searchsorted(barred_items[pairs])] = -np.inf
+        improves = products.max(axis=1) >= bars[rows]
+        rows = rows[improves]
+        products = np.hstack([best[rows], products[improves]])
+        rivals = np.hstack([best_items[rows], np.tile(items, (len(rows), 1))])
+        order = np.lexsort((rivals, -products))[:, : best.shape[1]]
+        best[rows], best_items[rows] = np.take_along_axis(products, order, 1), np.take_along_axis(rivals, order, 1)
+        bars[rows] = np.maximum(bars[rows], best[rows, -1])
+
+    rows, places = np.nonzero(np.isfinite(best) & (best >= bars[:, None]))
+    chosen = names.take(best_items[rows, places])
+    return pa.table({"query": queries["query"].take(rows), "item": chosen, "product": best[rows, places]})
+
+
 def _best_in_blocks(visits: DataFrame, items: DataFrame, excluded: DataFrame, count: int) -> DataFrame:
-    """The `_BEST` items for each `query` in each `block` that it visits."""
+    """The `_BEST` items for each `query` in each `block` that it visits, but none below its product `to_beat`."""
 
     def best_of_tile(queries: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(queries) or not len(block):
-            return pa.table({"query": queries["query"][:0], "item": block["item"][:0], "product": np.zeros(0)})
-        block, barred, rows = block.sort_by("item"), queries["barred"].combine_chunks(), np.arange(len(queries))
-        names, found = block["item"].combine_chunks(), []
-        products = np.round(_matrix(queries) @ _matrix(block).T + block["bias"].to_numpy(), DECIMALS)
-        products[barred.value_parent_indices().to_numpy(), pc.index_in(barred.flatten(), names).to_numpy()] = -np.inf
-        for _ in range(min(count, len(block))):
-            best = products.argmax(axis=1)
-            chosen = pa.table({"query": queries["query"], "item": names.take(best), "product": products[rows, best]})
-            found.append(chosen.filter(pc.is_finite(chosen["product"])))
-            products[rows, best] = -np.inf
-        return pa.concat_tables(found)
-
-    tiles = save(visits.groupBy("block").agg(F.ceil(F.count("*") / TILE_QUERIES).alias("tiles")))
-    asking = lookup(visits.join(excluded, ["query", "block"], "left"), tiles, "block")
-    asking = project(asking, "query", "factors", "barred", block="block", tile=F.pmod(F.xxhash64("query"), "tiles"))
+        return _best_of_tile(queries, block, count)
+
+    by_queries = visits.groupBy("block").agg(*named(by_queries=F.count("*") * max(1, count / RUN_ITEMS) / TILE_QUERIES))
+    by_barred = excluded.groupBy("block").agg(*named(by_barred=F.sum(F.size("barred")) / TILE_EXCLUSIONS))
+    needed = F.ceil(F.greatest("by_queries", "by_barred"))
+    tiles = save(project(by_queries.join(by_barred, "block", "left"), "block", tiles=needed))
+    asking = visits.join(lookup(excluded, tiles, "block", "left_semi"), ["query", "block"], "left")
+    asking, own_tile = lookup(asking, tiles, "block"), F.pmod(F.xxhash64("query"), "tiles")
+    asking = project(asking, "query", "factors", "to_beat", "barred", block="block", tile=own_tile)
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     offered = project(lookup(items, tiles, "block", "inner"), "item", "bias", "factors", block="block", tile=every_tile)
     return asking.groupBy("block", "tile").cogroup(offered.groupBy("block", "tile")).applyInArrow(best_of_tile, _BEST)
@@ -99,10 +140,12 @@ class ItemBlocks:
         queries = save(queries.selectExpr("query", "factors", "0L AS block"))
         placed = lookup(excluded.select("query", "item"), self._items.select("item", "block"), "item", "inner")
         barred = save(placed.groupBy("query", "block").agg(F.collect_list("item").alias("barred")))
-        first = save(_best_in_blocks(queries, self._items, barred, count))
+        openings = queries.withColumn("to_beat", F.lit(None).cast("double"))
+        first = save(_best_in_blocks(openings, self._items, barred, count))
 
         bars = first.groupBy("query").agg(*named(to_beat=F.when(F.count("*") == count, F.min("product"))))
         reaching = queries.join(bars, "query", "left").withColumn("last", self.last_block(F.col("to_beat")))
-        visits = reaching.where("last > 0").selectExpr("query", "factors", "explode(sequence(1L, last)) AS block")
+        further = "explode(sequence(1L, last)) AS block"
+        visits = reaching.where("last > 0").selectExpr("query", "factors", "to_beat", further)
         found = first.union(_best_in_blocks(visits, self._items, barred, count))
         return top_per_group(found, "query", [F.desc("product"), "item"], count)

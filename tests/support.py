@@ -94,3 +94,15 @@ def scanned_rows(frame):
 
     frame.collect()
     return below(frame._jdf.queryExecution().executedPlan())
+
+
+def shuffled_rows(frame):
+    """How many rows were written to shuffles when the DataFrame ran."""
+
+    def below(plan):
+        if plan.nodeName() == "AdaptiveSparkPlan" or "QueryStage" in plan.nodeName():
+            return below(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan.plan())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+        return own + sum(below(plan.children().apply(child)) for child in range(plan.children().size()))
+
+    return below(frame._jdf.queryExecution().executedPlan())
