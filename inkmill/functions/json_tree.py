@@ -6,22 +6,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from inkmill.functions.lists import using
-from inkmill.functions.text import replaced
 from inkmill.operators.columns import struct_of
 
 # `aggregate` can't stop early, and copies all that was found at every step, even an idle one. So levels are walked in
 # doubling stretches, which a finished walk skips whole. They cover the 1,000 levels that Spark's parser allows.
 _STRETCHES = [4, 4, 8, 16, 32, 64, 128, 256, 512]
 
-_STEPS = "array<struct<key: string, index: int>>"
-_WALK = f"""struct<
-    found: array<struct<steps: {_STEPS}, value: variant, json_type: string, size: int>>,
-    open: array<struct<steps: {_STEPS}, value: variant, members: map<string, variant>, elements: array<variant>>>>"""
+_NODES = "array<struct<path: string, value: variant>>"
 
+# Reading a value as VARIANT rebuilds all that lies below it. Reading it as this type doesn't look inside.
+_UNOPENED = "struct< >"
 
-def members(value: Column) -> Column:
-    """The members of a VARIANT object as a map; null for any other value."""
-    return F.try_variant_get(value, "$", "map<string, variant>")
+
+def members(value: Column, kind: str = "variant") -> Column:
+    """The members of a VARIANT object as a map to the SQL type `kind`; null for any other value."""
+    return F.try_variant_get(value, "$", f"map<string, {kind}>")
+
+
+def _elements(value: Column, kind: str = "variant") -> Column:
+    return F.try_variant_get(value, "$", f"array<{kind}>")
 
 
 def string_value(value: Column) -> Column:
@@ -29,68 +32,61 @@ def string_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def _node(steps: Column, value: Column) -> Column:
-    elements = F.try_variant_get(value, "$", "array<variant>")
-    return struct_of(steps=steps, value=value, members=members(value), elements=elements)
-
+def size_of(value: Column) -> Column:
+    """How many members a VARIANT object has, or elements a list; null for any other value."""
+    return F.coalesce(F.array_size(F.map_keys(members(value, _UNOPENED))), F.array_size(_elements(value, _UNOPENED)))
 
-def _children(parent: Column) -> Column:
-    def child(value: Column, key: Column | None = None, index: Column | None = None) -> Column:
-        step = struct_of(key=F.lit(key).cast("string"), index=F.lit(index).cast("int"))
-        return _node(F.concat(parent["steps"], F.array(step)), value)
 
-    return F.coalesce(
-        F.transform(F.map_entries(parent["members"]), lambda member: child(member["value"], key=member["key"])),
-        F.transform(parent["elements"], lambda element, index: child(element, index=index)),
+def type_of(value: Column) -> Column:
+    """Whether a VARIANT is an 'object', 'array', 'string', 'number', 'boolean' or 'null'."""
+    scalar_types = F.expr("map('VOID', 'null', 'STRING', 'string', 'BOOLEAN', 'boolean')")
+    scalar = F.try_element_at(scalar_types, F.ifnull(F.schema_of_variant(value), F.lit("VOID")))
+    return (
+        F.when(F.try_variant_get(value, "$", _UNOPENED).isNotNull(), "object")
+        .when(_elements(value, _UNOPENED).isNotNull(), "array")
+        .otherwise(F.coalesce(scalar, F.lit("number")))
     )
 
 
-def _size(node: Column) -> Column:
-    return F.coalesce(F.array_size(F.map_keys(node["members"])), F.array_size(node["elements"]))
-
-
-def _described(node: Column) -> Column:
-    scalar_types = F.expr("map('VOID', 'null', 'STRING', 'string', 'BOOLEAN', 'boolean')")
-    scalar = F.try_element_at(scalar_types, F.ifnull(F.schema_of_variant(node["value"]), F.lit("VOID")))
-    json_type = F.when(node["members"].isNotNull(), "object").when(node["elements"].isNotNull(), "array")
-    json_type = F.coalesce(json_type, scalar, F.lit("number"))
-    return struct_of(steps=node["steps"], value=node["value"], json_type=json_type, size=_size(node))
+def descendants(
+    root: Column,
+    root_path: str,
+    member_path: Callable[[Column, Column], Column],
+    element_path: Callable[[Column, Column], Column],
+    wanted: Callable[[Column], Column] | None = None,
+) -> Column:
+    """Every value below a VARIANT, level by level, or those that are `wanted`. A null has none.
 
+    Each has its `value` and its `path`, which is `member_path` of its parent's path and its key, or `element_path` of
+    that path and its index. A path is one text, so it is copied in one piece however deep it leads. The walk is one
+    expression, so no level costs a shuffle or a job.
+    """
 
-def descendants(root: Column, wanted: Callable[[Column], Column] | None = None) -> Column:
-    """Every value below a VARIANT, level by level, or those whose steps are `wanted`. A null has none.
+    def children(parent: Column) -> Column:
+        def member(entry: Column) -> Column:
+            return struct_of(path=member_path(parent["path"], entry["key"]), value=entry["value"])
 
-    Each has the `steps` that lead to it, a `key` in an object or an `index` in a list, its `value`, its `json_type`
-    and, for an object or a list, its `size`. The walk is one expression, so no level costs a shuffle or a job.
-    """
+        def element(value: Column, index: Column) -> Column:
+            return struct_of(path=element_path(parent["path"], index), value=value)
 
-    def containers(nodes: Column) -> Column:
-        return F.filter(nodes, lambda node: _size(node) > 0)
+        return F.coalesce(
+            F.transform(F.map_entries(members(parent["value"])), member),
+            F.transform(_elements(parent["value"]), element),
+            F.array(),
+        )
 
     def unless_finished(walk: Column, further: Column) -> Column:
-        return F.when(F.array_size(walk["open"]) > 0, further).otherwise(walk)
+        return F.when(F.array_size(walk["level"]) > 0, further).otherwise(walk)
 
     def descend(walk: Column, _: Column) -> Column:
         def visit(nodes: Column) -> Column:
-            met = F.filter(nodes, lambda node: wanted(node["steps"])) if wanted else nodes
-            return struct_of(found=F.concat(walk["found"], F.transform(met, _described)), open=containers(nodes))
+            return struct_of(found=F.concat(walk["found"], F.filter(nodes, wanted) if wanted else nodes), level=nodes)
 
-        next_level = F.flatten(F.transform(walk["open"], _children))
-        return unless_finished(walk, using(next_level, visit))
+        return unless_finished(walk, using(F.flatten(F.transform(walk["level"], children)), visit))
 
     def descend_by(walk: Column, levels: Column) -> Column:
         return unless_finished(walk, F.aggregate(F.array_repeat(F.lit(0), levels), walk, descend))
 
-    top = F.transform(F.array(root), lambda value: _node(F.array().cast(_STEPS), value))
-    start = struct_of(found=F.array(), open=containers(top)).cast(_WALK)
+    top = struct_of(path=F.lit(root_path), value=root)
+    start = struct_of(found=F.array(), level=F.array(top)).cast(f"struct<found: {_NODES}, level: {_NODES}>")
     return F.aggregate(F.lit(_STRETCHES), start, descend_by)["found"]
-
-
-def json_pointer(steps: Column) -> Column:
-    """The steps as a JSON Pointer (RFC 6901), such as '/contents/0/title'."""
-
-    def token(step: Column) -> Column:
-        key = replaced(replaced(step["key"], "~", "~0"), "/", "~1")
-        return F.concat(F.lit("/"), F.coalesce(key, step["index"].cast("string")))
-
-    return F.array_join(F.transform(steps, token), "")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StructType
 
 from inkmill.functions.json_text import whole_object
-from inkmill.functions.json_tree import descendants
+from inkmill.functions.json_tree import descendants, type_of
 from inkmill.functions.lists import computed_once, tally
 from inkmill.functions.shapes import fields_of
 from inkmill.jobs import job
@@ -43,15 +43,15 @@ DECLARED_RESPONSES = {
 }
 
 
-def _path(steps: Column) -> Column:
-    """The path of a value. The keys under the statistics' `$.statistics` are work ids, and all read as '*'."""
-    is_by_work = (F.col("kind") == "statistics") & (steps[0]["key"] == "statistics")
+def _typed_paths(response: Column) -> Column:
+    """The path and type of each value. The keys under the statistics' `$.statistics` are work ids, and read as '*'."""
 
-    def part(step: Column, at: Column) -> Column:
-        member = F.when((at == 1) & is_by_work, ".*").otherwise(F.concat(F.lit("."), step["key"]))
-        return F.when(step["key"].isNull(), "[]").otherwise(member)
+    def member_path(parent: Column, key: Column) -> Column:
+        is_work_id = (parent == "$.statistics") & (F.col("kind") == "statistics")
+        return F.concat(parent, F.lit("."), F.when(is_work_id, "*").otherwise(key))
 
-    return F.concat_ws("", F.lit("$"), F.transform(steps, part))
+    values = descendants(response, "$", member_path, lambda parent, _: F.concat(parent, F.lit("[]")))
+    return F.transform(values, lambda found: struct_of(path=found["path"], json_type=type_of(found["value"])))
 
 
 def response_shapes(fetch_log: DataFrame) -> DataFrame:
@@ -61,8 +61,7 @@ def response_shapes(fetch_log: DataFrame) -> DataFrame:
     """
     responses = spread(of_kind(fetch_log, *DECLARED_RESPONSES).where(has_content()))
     parsed = responses.withColumn("json", computed_once(whole_object("body")))
-    typed = F.transform(descendants(F.col("json")), lambda at: struct_of(path=_path(at.steps), json_type=at.json_type))
-    shapes = project(parsed, "kind", *FETCH_ORDER, shape=F.when(F.isnotnull("json"), tally(typed)))
+    shapes = project(parsed, "kind", *FETCH_ORDER, shape=F.when(F.isnotnull("json"), tally(_typed_paths(F.col("json")))))
     return shapes.dropDuplicates(["fetch_id"])
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from inkmill.functions.entities import unescaped
-from inkmill.functions.json_tree import descendants, json_pointer
+from inkmill.functions.json_tree import descendants, size_of, type_of
 from inkmill.functions.lists import computed_once, using
 from inkmill.functions.result_cards import RESULTS_MARKER
 from inkmill.functions.text import or_default, replaced
@@ -17,6 +17,9 @@ from inkmill.plans.videos.cards import OUTCOMES, refusal
 from inkmill.sources.collections import read
 from inkmill.sources.store import Store
 
+# Stands for the '/' before a list position until a hit is reported. No escaped key of a JSON Pointer contains it.
+_INTO_LIST = "~["
+
 
 def embedded_results(page: Column) -> Column:
     """The JSON object that a search page's script holds, repaired, as VARIANT; null without a well-formed one."""
@@ -31,27 +34,34 @@ def embedded_results(page: Column) -> Column:
 
 def members_named(root: Column, keys: Sequence[str]) -> Column:
     """All members with one of the keys, at any depth of a VARIANT, except those inside an object under the same key."""
+    tokens = [key.replace("~", "~0").replace("/", "~1") for key in keys]
+
+    def member_path(parent: Column, key: Column) -> Column:
+        return F.concat(parent, F.lit("/"), replaced(replaced(key, "~", "~0"), "/", "~1"))
 
-    def is_hit(steps: Column) -> Column:
-        key = F.element_at(steps, -1)["key"]
+    def element_path(parent: Column, index: Column) -> Column:
+        return F.concat(parent, F.lit(_INTO_LIST), index.cast("string"))
 
-        def opens_object(step: Column, at: Column) -> Column:
-            return (step["key"] == key) & F.get(steps, at + 1)["key"].isNotNull()
+    def last_token(found: Column) -> Column:
+        return F.substring_index(found["path"], "/", -1)
 
-        return F.when(key.isin(list(keys)), F.array_size(F.filter(steps, opens_object)) == 0)
+    def is_hit(found: Column) -> Column:
+        through_object = F.concat(F.lit("/"), last_token(found), F.lit("/"))
+        return last_token(found).isin(tokens) & ~found["path"].contains(through_object)
 
     def hit(found: Column) -> Column:
+        pointer, value = replaced(found["path"], _INTO_LIST, "/"), found["value"]
         return struct_of(
-            path=json_pointer(found["steps"]),
-            json_key=F.element_at(found["steps"], -1)["key"],
-            depth=F.array_size(found["steps"]),
-            json_type=found["json_type"],
-            text=F.when(found["json_type"] == "string", F.try_variant_get(found["value"], "$", "string")),
-            size=found["size"],
-            value=or_default(F.to_json(found["value"]), "null"),
+            path=pointer,
+            json_key=replaced(replaced(last_token(found), "~1", "/"), "~0", "~"),
+            depth=F.octet_length(pointer) - F.octet_length(replaced(pointer, "/", "")),
+            json_type=type_of(value),
+            text=F.when(type_of(value) == "string", F.try_variant_get(value, "$", "string")),
+            size=size_of(value),
+            value=or_default(F.to_json(value), "null"),
         )
 
-    return F.transform(descendants(root, is_hit), hit)
+    return F.transform(descendants(root, "", member_path, element_path, is_hit), hit)
 
 
 @job

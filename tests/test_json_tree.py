@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from inkmill.functions.json_tree import size_of, type_of
 from inkmill.plans.quality import drift
 from inkmill.plans.videos import layout
 from tests import rows
@@ -24,6 +25,21 @@ def few_steps(monkeypatch):
     monkeypatch.setattr(F, "aggregate", limited)
 
 
+@pytest.fixture
+def few_records(monkeypatch):
+    """Make a task fail once the state of an `aggregate` expression holds 100 records, all of which each step copies."""
+    aggregate = F.aggregate
+
+    def limited(entries, start, merge):
+        def weighed(state, entry):
+            records = F.regexp_count(F.to_json(state), F.lit("[{]"))
+            return F.when(records < 100, merge(state, entry)).otherwise(F.raise_error("too many records"))
+
+        return aggregate(entries, start, weighed)
+
+    monkeypatch.setattr(F, "aggregate", limited)
+
+
 def test_undeclared_fields_of_a_shallow_response_take_few_steps(spark, data, few_steps):
     data_dir = data(fetch_log=[rows.fetch(1, "images", "c", {"extra": [1, 2, 3]})])
     found = drift.undeclared_fields(spark, data_dir).select("path", "occurrences", "lacks")
@@ -36,6 +52,41 @@ def test_drift_lists_each_level_once_in_few_steps(spark, data, few_steps):
     assert_rows(found, [("$" + ".a" * depth, "object" if depth < 17 else "null", 1) for depth in range(1, 18)])
 
 
+def test_drift_carries_one_record_per_value_however_deep_it_lies(spark, data, few_records):
+    data_dir = data(fetch_log=[rows.fetch(1, "images", "c", '{"a":' + "[" * 60 + "]" * 60 + "}")])
+    found = drift.schema_drift(spark, data_dir).select("path", "json_type", "occurrences")
+    assert_rows(found, [("$.a" + "[]" * depth, "array", 1) for depth in range(60)])
+
+
+def test_types_and_sizes_do_not_depend_on_what_a_value_holds(spark):
+    expected = [("{}", "object", 0), ('{"a": null, "b": [1], "": {"c": 2}}', "object", 3)]
+    expected += [("[]", "array", 0), ('[null, 1, "x", [], {}]', "array", 5)]
+    expected += [(text, "string", None) for text in ('""', '"{}"', '"[1]"', '"7"', '"true"', '"null"')]
+    expected += [(text, "number", None) for text in ("0", "-1.50", "1e300", "9" * 50)]
+    expected += [("true", "boolean", None), ("null", "null", None)]
+    texts, value = spark.createDataFrame([row[:1] for row in expected], "text string"), F.parse_json("text")
+    assert_rows(texts.select("text", type_of(value), size_of(value)), expected)
+
+
+def test_the_search_tells_list_positions_from_keys_that_look_like_them(spark):
+    text = '{"k": {"0": {"k": 1}}, "0": [{"0": 2}], "~[": [{"~1/é": 3}], "": [{"": {"": 4}}], "x/k": {"k": 5}}'
+    hits = layout.members_named(F.parse_json(F.lit(text)), ["k", "0", "~[", "~1/é", ""])
+    assert_rows(
+        spark.range(1).select(F.inline(hits)).select("path", "json_key", "depth"),
+        [
+            ("/k", "k", 1),
+            ("/k/0", "0", 2),
+            ("/0", "0", 1),
+            ("/0/0/0", "0", 3),
+            ("/~0[", "~[", 1),
+            ("/~0[/0/~01~1é", "~1/é", 3),
+            ("/", "", 1),
+            ("//0/", "", 3),
+            ("/x~1k/k", "k", 2),
+        ],
+    )
+
+
 def test_the_search_of_a_shallow_page_takes_few_steps(spark, data, few_steps):
     data_dir = data(video_searches=[rows.search(1, "w", [{"videoId": "v"}])])
     found = layout.embedded_key_search(spark, data_dir).select("path", "text")
