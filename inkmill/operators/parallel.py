@@ -8,6 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CONCURRENT_ACTIONS = 8
+TASKS_PER_SPLIT = 4
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -16,6 +17,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
 
 
+def spread_evenly(rows: DataFrame, key: str) -> DataFrame:
+    """One of the `rows` for each `key`, in equal tasks, ahead of work that costs far more than shuffling them.
+
+    Files are split by their compressed size, into about one task per core, and one task more doubles the time. With
+    several tasks for each core and each split, none is long enough to keep the others waiting.
+    """
+    splits = max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    return rows.dropDuplicates([key]).repartition(TASKS_PER_SPLIT * splits)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions concurrently, so that small ones use the cores that large ones leave."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

@@ -12,7 +12,7 @@ from inkmill.functions.result_cards import RESULTS_MARKER
 from inkmill.functions.text import or_default, replaced
 from inkmill.jobs import job
 from inkmill.operators.columns import project, struct_of
-from inkmill.operators.parallel import spread
+from inkmill.operators.parallel import spread_evenly
 from inkmill.plans.videos.cards import OUTCOMES, refusal
 from inkmill.sources.collections import read
 from inkmill.sources.store import Store
@@ -79,14 +79,14 @@ def embedded_key_search(
     pages that failed, were captchas or held no well-formed JSON.
     """
     store, counts = Store(spark, store_dir), Observation()
-    searches = spread(read(spark, data_dir, "video_searches")).withColumn("refusal", refusal())
+    searches = spread_evenly(read(spark, data_dir, "video_searches"), "search_id").withColumn("refusal", refusal())
     results = computed_once(F.when(F.isnull("refusal"), embedded_results(F.col("html"))))
     searched = project(
         searches.withColumn("results", results),
         "search_id",
         outcome=F.when(F.isnotnull("results"), "parsed").otherwise(or_default("refusal", "unparsable")),
         hits=members_named(F.col("results"), keys),
-    ).dropDuplicates(["search_id"])
+    )
     counted = searched.observe(counts, *(F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES))
     hits = store.table("embedded_keys").replace(counted.select("search_id", F.inline("hits")))
     store.report("embedded_key_search", {"pages": counts.get})

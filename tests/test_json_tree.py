@@ -93,6 +93,12 @@ def test_the_search_of_a_shallow_page_takes_few_steps(spark, data, few_steps):
     assert_rows(found, [("/contents", None), ("/contents/0/videoId", "v")])
 
 
+def test_a_page_is_searched_once_however_often_it_was_delivered(spark, data, few_steps):
+    data_dir = data(video_searches=[rows.search(1, "w", [{"videoId": "v"}])] * 2000)
+    found = layout.embedded_key_search(spark, data_dir).select("path", "text")
+    assert_rows(found, [("/contents", None), ("/contents/0/videoId", "v")])
+
+
 def test_the_search_reaches_every_depth_that_can_be_parsed(spark):
     depths = [1, 4, 5, 8, 9, 512, 513, 1000]
     texts = [(depth, '{"a":' * (depth - 1) + '{"k":0' + "}" * depth) for depth in depths]

@@ -12,6 +12,7 @@ from inkmill.operators.graphs import connected_components, depths_from_starts
 from inkmill.operators.keyed import join_in_blocks, latest, lookup, top_per_group
 from inkmill.operators.ordering import in_sequence
 from inkmill.operators.paging import pages_read
+from inkmill.operators.parallel import spread_evenly
 from inkmill.operators.similarity import banding, similar_pairs
 from tests.brute_force import graphs
 from tests.support import AS_IF_LARGE, assert_rows, final_plan, settings
@@ -45,6 +46,15 @@ def test_in_sequence_shares_a_hot_group_evenly_between_tasks(spread):
     assert len(rows_by_task) == 8 and max(rows_by_task.values()) < 1.5 * 4000 / 8
 
 
+def test_spreading_evenly_gives_each_core_several_like_tasks_without_copies(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 2000 * cores, numPartitions=cores + 1).select(F.least("id", F.lit(400 * cores)).alias("key"))
+    dealt = spread_evenly(rows, "key")
+    assert_rows(dealt, zip(range(400 * cores + 1)))
+    sizes = [size for _, size in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= 4 * cores and max(sizes) < 1.5 * min(sizes)
+
+
 def test_lookup_against_an_aggregate_splits_the_hot_partition(spread):
     rows = with_hot_key(spread, 50_000)
     small_partitions = {
