Read and shuffle each count once in phrase_collocations

Symptom: Five times the text took 7.0 times the CPU, 6.5 times the shuffle and 16 times the rows read in phrase_collocations.
Evidence: The per-block phrase counts, which outgrow the text as more phrases reach the minimum count, were shuffled once to be summed and again to be joined. Each of up to four passes scanned all of them for both shuffles.
Fix: The sum and the join share one shuffle, and a pass reads only its own share of the counts. A summed entry is 8 bytes wider, so a task takes 400,000 counts in place of 500,000.
Effect: at 0.6 GB of input CPU 1129 -> 1143 s, shuffle 4.83 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 7.09 -> 4.18 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 8518 -> 7395 s, shuffle 62.00 -> 47.05 GB, spill 0.00 -> 0.00 GB, read 133.52 -> 67.26 GB, longest task 31 -> 37 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 0.6 GB of input CPU 557 -> 496 s, shuffle 1.11 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.56 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -1,12 +1,13 @@
 """Frequent phrases and collocations, by set-oriented mining (SETM) of one phrase length after the other.
 
 The occurrences of one length are a stored relation of piece, position and phrase, sorted by the first two. Spark counts
-its groups and semi-joins it to the frequent ones. What is left is merge-joined with itself, by piece and adjacent
-position, which gives the next length's relation, sorted again.
+its groups and semi-joins it to the frequent ones, in one shuffle. What is left is merge-joined with itself, by piece
+and adjacent position, which gives the next length's relation, sorted again.
 
 A relation is stored in blocks of whole texts. One row holds a block's occurrences, packed, and one more row for each
 distinct phrase there holds its count. Only those counts are grouped and joined, so the commonest word weighs one row
-per block, and the merge join never leaves its block. Phrases are known by exact ids, not by hashes.
+per block, and the merge join never leaves its block. Phrases are known by exact ids, not by hashes: every count has a
+number of its own, and a phrase takes the least among its counts.
 """
 
 import itertools
@@ -22,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkmill.llm.arrays import from_binaries, offsets_of, ranges, runs, to_binaries
+from inkmill.llm.arrays import from_binaries, offsets_of, ranges, row_sums, runs, to_binaries
 from inkmill.llm.batches import bounded, limit_transfers, whole_text
 from inkmill.llm.frames import Spool, settle, settle_counting
 from inkmill.operators.columns import project
@@ -35,11 +36,12 @@ BLANKS = b" \t"
 UNKNOWN_LANGUAGE = "und"
 
 BLOCK_BYTES = 8 << 20
-GROUPS_PER_TASK = 500_000
+GROUPS_PER_TASK = 400_000
 MOST_PASSES = 4
 
 _PHRASE = ["head", "tail"]
-_RELATION = "block bigint, occurrences binary, code int, head {key}, tail {key}, times bigint"
+_COUNT_NUMBER = "block + code"
+_RELATION = "block bigint, occurrences binary, share int, code int, head {key}, tail {key}, times bigint"
 
 # Occurrences are mostly ascending or small numbers, which these encodings store in a few bits each.
 _ENCODINGS = {"piece": "DELTA_BINARY_PACKED", "position": "BYTE_STREAM_SPLIT", "code": "BYTE_STREAM_SPLIT"}
@@ -62,19 +64,30 @@ def _is_among(data: np.ndarray, characters: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(characters))[data]
 
 
+def _checksums(values: pa.Array) -> np.ndarray:
+    return row_sums(*from_binaries(values.cast(pa.string()))).astype(np.uint8)
+
+
 def _block_rows(block: int, places: dict, heads: pa.DictionaryArray, tails: pa.DictionaryArray) -> pa.Table:
-    """A block as rows of `_RELATION`. Its phrases, each a head and a tail, get codes that hold inside the block."""
+    """A block as rows of `_RELATION`. Its phrases, each a head and a tail, get codes that hold inside the block.
+
+    A phrase has the same `share` in every block. Rows are ordered by it, so that Parquet can skip the other shares.
+    """
     pairs = heads.indices.to_numpy().astype(np.int64) << 32 | tails.indices.to_numpy()
     coded = pa.array(pairs).dictionary_encode()
     distinct = coded.dictionary.to_numpy()
     packed = pa.BufferOutputStream()
     pq.write_table(pa.table({**places, "code": coded.indices}), packed, **_PACKING)
+    head, tail = (distinct >> 32).astype(np.int32), (distinct & 0xFFFFFFFF).astype(np.int32)
+    share = (_checksums(heads.dictionary)[head] + _checksums(tails.dictionary)[tail]) % MOST_PASSES
+    code = np.argsort(share, kind="stable").astype(np.int32)
     groups = {
         "block": np.full(len(distinct), block),
-        "code": np.arange(len(distinct), dtype=np.int32),
-        "head": heads.dictionary.take(distinct >> 32),
-        "tail": tails.dictionary.take(distinct & 0xFFFFFFFF),
-        "times": np.bincount(coded.indices.to_numpy()),
+        "share": share[code].astype(np.int32),
+        "code": code,
+        "head": heads.dictionary.take(head[code]),
+        "tail": tails.dictionary.take(tail[code]),
+        "times": np.bincount(coded.indices.to_numpy())[code],
     }
     whole = pa.table({"block": [block], "occurrences": [packed.getvalue().to_pybytes()]})
     return pa.concat_tables([whole, pa.table(groups)], promote_options="default")
@@ -114,8 +127,11 @@ def _extended_block(stored: pa.Table, frequent: pa.Table) -> pa.Table:
 
 def _word_relation(documents: DataFrame, block_bytes: int) -> DataFrame:
     def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, batch in enumerate(bounded(batches, block_bytes), TaskContext.get().partitionId() << 32):
+        block = TaskContext.get().partitionId() << 40
+        for batch in bounded(batches, block_bytes):
             yield from _word_block(block, batch["lang"], batch["text"]).to_batches()
+            # A block has fewer phrases than bytes, so no two counts get the same `_COUNT_NUMBER`.
+            block += batch["text"].nbytes
             pa.default_memory_pool().release_unused()
 
     limit_transfers(documents.sparkSession)
@@ -124,6 +140,14 @@ def _word_relation(documents: DataFrame, block_bytes: int) -> DataFrame:
     return texts.mapInArrow(in_blocks, _RELATION.format(key="string"))
 
 
+def _frequent_groups(groups: DataFrame, min_count: int) -> DataFrame:
+    number = F.expr(_COUNT_NUMBER)
+    sums = groups.groupBy(*_PHRASE).agg(F.min(number).alias("id"), F.sum("times").alias("a"))
+    kept = groups.join(sums.where(F.col("a") >= min_count).hint("shuffle_hash"), _PHRASE)
+    # With `times`, both sides of the join read the same columns, which lets Spark serve them from one shuffle.
+    return project(kept, "block", "code", "times", "id", counted=F.when(number == F.col("id"), F.struct(*_PHRASE, "a")))
+
+
 class _Relation:
     """The stored occurrences of one length. A large one is shuffled a share at a time, which bounds the disk in use."""
 
@@ -132,26 +156,32 @@ class _Relation:
         self.groups = self.spool.rows.where("code IS NOT NULL")
         # Tasks are sized by the counted rows, so that their groups fit in memory, and a pass fills all cores twice.
         tasks = math.ceil(self.spool.rows.count() / GROUPS_PER_TASK) or 1
-        self._passes = min(tasks // (2 * self.groups.sparkSession.sparkContext.defaultParallelism) or 1, MOST_PASSES)
+        passes = min(tasks // (2 * self.groups.sparkSession.sparkContext.defaultParallelism) or 1, MOST_PASSES)
+        self._pass_shares = list(itertools.batched(range(MOST_PASSES), MOST_PASSES // passes))
+        self._passes = len(self._pass_shares)
         self._tasks = math.ceil(tasks / self._passes)
 
     def _shares(self, rows: DataFrame, *key: str) -> list[DataFrame]:
         return [rows.where(F.pmod(F.xxhash64(*key), self._passes) == share) for share in range(self._passes)]
 
-    def _by_phrase(self, rows: DataFrame) -> list[DataFrame]:
-        return [share.repartition(self._tasks, *_PHRASE) for share in self._shares(rows, *_PHRASE)]
+    def _by_phrase(self) -> list[DataFrame]:
+        passes = (self.groups.where(F.col("share").isin(*shares)) for shares in self._pass_shares)
+        return [groups.repartition(self._tasks, *_PHRASE) for groups in passes]
 
     def counted(self, min_count: int) -> DataFrame:
-        """The `head`, `tail` and count `a` of each frequent group."""
-        sums = (share.groupBy(*_PHRASE).agg(F.sum("times").alias("a")) for share in self._by_phrase(self.groups))
-        return Spool([share.where(F.col("a") >= min_count) for share in sums]).rows
-
-    def extended(self, frequent: DataFrame) -> "_Relation":
-        """The next length's relation, which takes this one's place, from the occurrences of the `frequent` groups."""
-        sides = zip(self._by_phrase(self.groups), self._by_phrase(frequent.select(*_PHRASE, "id")))
-        kept = Spool([own.join(ids.hint("shuffle_hash"), _PHRASE).select("block", "code", "id") for own, ids in sides])
+        """The `id`, `head`, `tail` and count `a` of each frequent phrase, for a relation that won't be extended."""
+        sums = (share.groupBy(*_PHRASE).agg(F.sum("times").alias("a")) for share in self._by_phrase())
+        frequent = Spool([share.where(F.col("a") >= min_count) for share in sums])
+        return frequent.rows.withColumn("id", F.monotonically_increasing_id())
+
+    def frequent_groups(self, min_count: int) -> Spool:
+        """The `block`, `code` and `id` of the groups of frequent phrases. One for each id also has it as `counted`."""
+        return Spool([_frequent_groups(share, min_count) for share in self._by_phrase()])
+
+    def extended(self, kept: Spool) -> "_Relation":
+        """The next length's relation, which takes the place of this one and of its `frequent_groups`, `kept`."""
         blocks = project(self.spool.rows.where("occurrences IS NOT NULL"), "occurrences", block="block")
-        sides = zip(self._shares(blocks, "block"), self._shares(kept.rows, "block"))
+        sides = zip(self._shares(blocks, "block"), self._shares(kept.rows.select("block", "code", "id"), "block"))
         paired = (stored.groupBy("block").cogroup(codes.groupBy("block")) for stored, codes in sides)
         longer = _Relation([pair.applyInArrow(_extended_block, _RELATION.format(key="bigint")) for pair in paired])
         self.spool.discard()
@@ -169,7 +199,7 @@ def _described(counted: DataFrame, shorter: DataFrame | None) -> DataFrame:
         counted = lookup(lookup(counted, heads, "head"), tails, "tail")
         lists = "array_append(head_counts, a) AS head_counts", "array_prepend(tail_counts, a) AS tail_counts"
         columns = "lang", "concat(phrase, ' ', word) AS phrase", *lists
-    return counted.selectExpr("monotonically_increasing_id() AS id", "head", "tail", "a", *columns)
+    return counted.selectExpr("id", "head", "tail", "a", *columns)
 
 
 def frequent_phrases(documents: DataFrame, min_count: int, longest: int, block_bytes: int = BLOCK_BYTES) -> Phrases:
@@ -179,10 +209,13 @@ def frequent_phrases(documents: DataFrame, min_count: int, longest: int, block_b
     """
     relation = _Relation([_word_relation(documents, block_bytes)])
     totals = settle(relation.groups.groupBy(F.col("head").alias("lang")).agg(F.sum("times").alias("n")))
-    by_length = [settle(_described(relation.counted(min_count), None))]
-    while len(by_length) < longest:
-        relation = relation.extended(by_length[-1])
-        by_length.append(settle(_described(relation.counted(min_count), by_length[-1])))
+    by_length, shorter = [], None
+    for _ in range(1, longest):
+        kept = relation.frequent_groups(min_count)
+        shorter = settle(_described(kept.rows.where("counted IS NOT NULL").select("id", "counted.*"), shorter))
+        by_length.append(shorter)
+        relation = relation.extended(kept)
+    by_length.append(settle(_described(relation.counted(min_count), shorter)))
     relation.spool.discard()
     return Phrases(totals, by_length)
 

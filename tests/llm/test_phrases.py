@@ -7,9 +7,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from inkmill.llm import phrases, queries
-from inkmill.llm.phrases import collocations
+from inkmill.llm.phrases import collocations, frequent_phrases
 from tests.llm.corpus import ODD_TEXTS, run_statement, with_clashing_columns
-from tests.support import AS_IF_LARGE, assert_rows, settings
+from tests.support import AS_IF_LARGE, assert_rows, scanned_rows, settings, shuffled_rows
 
 
 def texts_of(spark, rows):
@@ -64,6 +64,32 @@ def test_blocks_and_passes_of_any_size_give_the_plain_result(spark, monkeypatch,
         assert_rows(found, plain_collocations(rows, 5, longest, per_language))
 
 
+def test_a_count_is_shuffled_once_and_a_pass_skips_the_other_shares(spark, monkeypatch):
+    words, moved = 200_000, Counter()
+
+    class MeasuredSpool(phrases.Spool):
+        def __init__(self, parts):
+            moved.update(scanned=sum(map(scanned_rows, parts)), shuffled=sum(map(shuffled_rows, parts)))
+            super().__init__(parts)
+
+    monkeypatch.setattr(phrases, "Spool", MeasuredSpool)
+    monkeypatch.setattr(phrases, "GROUPS_PER_TASK", words // (8 * spark.sparkContext.defaultParallelism))
+    found = frequent_phrases(texts_of(spark, [("en", " ".join(map(str, range(words))) + ". 7 8")]), 2, 2)
+    assert_rows(found.by_length[1].select("phrase", "a"), [("7 8", 2)])
+    assert words <= moved["shuffled"] < 1.01 * words
+    assert words <= moved["scanned"] < 2 * words
+
+
+def test_phrases_keep_distinct_ids_across_blocks_of_repeated_and_empty_texts(spark):
+    rows = [(None, "a b c"), ("en", None), ("en", ""), ("en", "c b a b"), (None, "a b c"), ("en", "b a b")] * 2
+    words, pairs, triples = frequent_phrases(texts_of(spark, rows * 8), 32, 3, block_bytes=1).by_length
+    assert [found.select("id").distinct().count() for found in (words, pairs, triples)] == [5, 4, 2]
+    assert_rows(
+        triples.select("lang", "phrase", "head_counts", "tail_counts"),
+        [("und", "a b c", [32, 32, 32], [32, 32, 32]), ("en", "b a b", [64, 32, 32], [32, 32, 64])],
+    )
+
+
 @pytest.mark.parametrize("rows", [[], [("en", None), (None, " . ")]])
 def test_no_words_give_no_rows(spark, rows):
     assert_rows(collocations(texts_of(spark, rows), longest=3), [])
