Stop rereading collections and the log in backfill_run

Symptom: backfill_run made 128 Parquet scans and read 10.2 million rows at ten times sf0.1 to fill seven collections.
Evidence: Every phase counted its collection and worked out what it lacks both before and after its ingest, and scanned the fetch log twice more for a digest and for response counts. Entity ids were harvested nine times, each time from all chapters, which only name groups.
Fix: The figures after a phase follow from what it inserted. An entity phase takes them from its ingest's outcomes, and only groups are harvested from chapters. Digests and response counts each take one scan for all phases.
Effect: at 1 GB of input CPU 997 -> 569 s, shuffle 1.53 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 1.80 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 370 -> 370 MB; at 6 GB of input CPU 2092 -> 1446 s, shuffle 12.57 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 21.53 -> 10.83 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 305 -> 305 MB; with hot keys, at 1 GB of input CPU 1057 -> 680 s, shuffle 1.49 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 1.80 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -46,15 +46,17 @@ _KEY = ["phase", "entity_id"]
 _LABELS = record(data=record(attributes=record(name=TEXT, fileName=TEXT)))
 
 
-def mentioned_entities(related_docs: DataFrame, chapter_docs: DataFrame) -> DataFrame:
-    """The distinct `phase` and `entity_id` of the covers, creators and groups that documents point to."""
+def mentioned_entities(
+    related_docs: DataFrame, chapter_docs: DataFrame, phases: Sequence[str] = tuple(PHASES)
+) -> DataFrame:
+    """The distinct `phase` and `entity_id` of the covers, creators and groups of `phases` that documents point to."""
     of_works, of_chapters = (
         docs.select("relationships.id", "relationships.type").select(F.inline(F.arrays_zip("id", "type")))
         for docs in (related_docs, chapter_docs)
     )
-    phases = (F.when(F.col("type").isin(*phase.relationship_types), name) for name, phase in PHASES.items())
-    links = of_works.union(of_chapters.where("type = 'scanlation_group'")).where("id != ''")
-    return project(links, phase=F.coalesce(*phases), entity_id="id").where("phase IS NOT NULL").distinct()
+    phase = F.coalesce(*(F.when(F.col("type").isin(*PHASES[name].relationship_types), name) for name in phases))
+    links = of_works.union(of_chapters.where("type = 'scanlation_group'")) if "groups" in phases else of_works
+    return project(links.where("id != ''"), phase=phase, entity_id="id").where("phase IS NOT NULL").distinct()
 
 
 def mentioned_and_stored(store: Store, data_dir: str, phases: Sequence[str]) -> DataFrame:
@@ -69,8 +71,8 @@ def mentioned_and_stored(store: Store, data_dir: str, phases: Sequence[str]) ->
         project(documents(PHASES[phase].collection), phase=F.lit(phase), entity_id="_id", is_stored=F.lit(True))
         for phase in phases
     )
-    mentioned = mentioned_entities(documents("related_docs"), documents("chapter_docs"))
-    return mentioned.where(F.col("phase").isin(*phases)).join(stored, _KEY, "left").fillna({"is_stored": False})
+    mentioned = mentioned_entities(documents("related_docs"), documents("chapter_docs"), phases)
+    return mentioned.join(stored, _KEY, "left").fillna({"is_stored": False})
 
 
 def entity_responses(fetch_log: DataFrame, phases: Sequence[str]) -> DataFrame:

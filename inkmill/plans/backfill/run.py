@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from inkmill.functions.shapes import TEXT, record
 from inkmill.jobs import job
-from inkmill.operators.columns import literal_rows
+from inkmill.operators.columns import literal_rows, project
+from inkmill.operators.keyed import count_by, count_by_pair
+from inkmill.operators.materialize import checkpoint_measuring
 from inkmill.operators.parallel import run_together
 from inkmill.plans.backfill import entities, ingest, planning
 from inkmill.plans.backfill.progress import Progress, load_progress, save_progress
 from inkmill.plans.backfill.tags import fill_tags
-from inkmill.plans.responses import count_outcomes, json_outcome, of_kind, with_json
+from inkmill.plans.responses import JSON_OUTCOMES, json_outcome, of_kind, with_json
 from inkmill.sources.collections import Collection, read
 from inkmill.sources.store import Store
 
@@ -44,26 +46,46 @@ _RESULT = """phase string, position int, documents_before bigint, inserted bigin
     pending_before bigint, pending_after bigint"""
 
 
-def _standing(store: Store, data_dir: str, phase: str) -> tuple[int, int]:
-    """How many documents a phase's collection has, and how many things it still lacks."""
-    documents = Collection(store, data_dir, PHASES[phase].collection).read()
-    if phase == "tags":
-        return (count := documents.count()), int(count == 0)
+def _lacking(store: Store, data_dir: str, phase: str) -> DataFrame:
+    """The works or entities for which a phase's collection has no document."""
     if phase in planning.PHASES:
-        lacking = planning.unfetched_works(read(store.spark, data_dir, "manga_docs"), phase, documents)
-    else:
-        lacking = entities.mentioned_and_stored(store, data_dir, [phase]).where("NOT is_stored")
-    return tuple(run_together(store.spark, documents.count, lacking.count))
+        documents = Collection(store, data_dir, PHASES[phase].collection).read()
+        return planning.unfetched_works(read(store.spark, data_dir, "manga_docs"), phase, documents)
+    return entities.mentioned_and_stored(store, data_dir, [phase]).where("NOT is_stored")
 
 
-def _log_digest(fetch_log: DataFrame, kind: str) -> str:
-    """A text that changes with every further entry of a kind, also with one that lands late."""
-    return str(tuple(of_kind(fetch_log, kind).agg(F.count("*"), F.sum(F.hash("fetch_id"))).first()))
+def _ingest(store: Store, data_dir: str, phase: str) -> tuple[int, int, int]:
+    """Store a phase's responses. Gives the number of new documents, and of the things lacking before and after.
 
-
-def _response_outcomes(fetch_log: DataFrame, kind: str) -> dict[str, int]:
-    responses = with_json(of_kind(fetch_log, kind), record(result=TEXT))
-    return count_outcomes(responses.withColumn("outcome", json_outcome(F.isnotnull("json"))))
+    Stored documents never change, so these follow from what the ingest did, without reading the collection again.
+    """
+    ingest_phase = partial(_INGESTS[phase], store.spark, data_dir, store.folder)
+    if phase in entities.PHASES:
+        ids = count_by(ingest_phase(), "outcome", entities.OUTCOMES)
+        return ids["processed"], ids["processed"] + ids["error"], ids["error"]
+    unfetched, lacked = checkpoint_measuring(_lacking(store, data_dir, phase), F.count("*"))
+    ingest_phase()
+    collection, work_field = planning.PHASES[phase]
+    new = store.table(collection).last_written()
+    left = unfetched.join(project(new, manga_id=work_field).distinct(), "manga_id", "left_anti")
+    inserted, lacking = run_together(store.spark, new.count, left.count)
+    return inserted, lacked, lacking
+
+
+def _log_digests(fetch_log: DataFrame, kinds: Sequence[str]) -> dict[str, str]:
+    """Per kind, a text that changes with every further entry, also with one that lands late."""
+    sums = of_kind(fetch_log, *kinds).groupBy("kind").agg(F.count("*"), F.sum(F.hash("fetch_id")))
+    found = {kind: (count, checksum) for kind, count, checksum in sums.collect()}
+    return {kind: str(found.get(kind, (0, None))) for kind in kinds}
+
+
+def _response_outcomes(fetch_log: DataFrame, phases: Sequence[str]) -> dict[str, dict[str, int]]:
+    """Per phase, how many of its distinct log entries have each outcome."""
+    kinds = [PHASES[phase].request_kind for phase in phases]
+    responses = with_json(of_kind(fetch_log, *kinds), record(result=TEXT))
+    entries = project(responses, "kind", "fetch_id", outcome=json_outcome(F.isnotnull("json"))).distinct()
+    counts = count_by_pair(entries, kind=kinds, outcome=JSON_OUTCOMES)
+    return {phase: counts[kind] for phase, kind in zip(phases, kinds)}
 
 
 @job
@@ -89,22 +111,27 @@ def backfill_run(
 
     marks = store.table("backfill_ingested")
     ingested = dict(marks.read().collect()) if marks.exists() else {}
-    rows, responses = [], {}
+    kinds = [kind for phase in phases if (kind := PHASES[phase].request_kind)]
+    rows, digests, ran = [], {}, []
     for position, phase in ((position, phase) for position, phase in enumerate(PHASES, 1) if phase in phases):
-        before, lacked = after, lacking = _standing(store, data_dir, phase)
+        documents = Collection(store, data_dir, PHASES[phase].collection).read()
+        before, inserted, lacked, lacking = documents.count(), 0, 0, 0
         if phase == "tags" and not before:
-            fill_tags(store, read(spark, data_dir, "tag_listings"))
-            after, lacking = _standing(store, data_dir, phase)
+            inserted = fill_tags(store, read(spark, data_dir, "tag_listings")).count()
+            lacked, lacking = 1, int(not inserted)
         elif kind := PHASES[phase].request_kind:
             fetch_log = read(spark, data_dir, "fetch_log")
-            requests = _log_digest(fetch_log, kind)
-            if reset or not before or ingested.get(phase) != f"{requests} {before} {lacked}":
-                ingest_phase = partial(_INGESTS[phase], spark, data_dir, store.folder)
-                _, responses[phase] = run_together(spark, ingest_phase, partial(_response_outcomes, fetch_log, kind))
-                after, lacking = _standing(store, data_dir, phase)
-                ingested[phase] = f"{requests} {after} {lacking}"
+            digests = digests or _log_digests(fetch_log, kinds)
+            seen, _, lacked_then = ingested.get(phase, "").rpartition(" ")
+            may_skip = not reset and before and seen == f"{digests[kind]} {before}"
+            if may_skip and _lacking(store, data_dir, phase).count() == int(lacked_then):
+                lacked = lacking = int(lacked_then)
+            else:
+                inserted, lacked, lacking = _ingest(store, data_dir, phase)
+                ran.append(phase)
+                ingested[phase] = f"{digests[kind]} {before + inserted} {lacking}"
                 marks.replace(literal_rows(spark, list(ingested.items()), "phase string, state string"))
         save_progress(store, {phase: progress[phase]._replace(completed=not lacking)})
-        rows.append((phase, position, before, after - before, after, lacked, lacking))
-    store.report("backfill_run", {"responses": responses})
+        rows.append((phase, position, before, inserted, before + inserted, lacked, lacking))
+    store.report("backfill_run", {"responses": _response_outcomes(fetch_log, ran) if ran else {}})
     return literal_rows(spark, rows, _RESULT)

@@ -16,6 +16,7 @@ from inkmill.operators.keyed import count_by
 from inkmill.operators.parallel import spread
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
+JSON_OUTCOMES = ("good", "malformed", "failed")
 
 # Phrases, in lower case, that mark the challenge pages of bot protection.
 CHALLENGE_PHRASES = (
@@ -70,4 +71,4 @@ def json_outcome(is_good: Column) -> Column:
 
 def count_outcomes(responses: DataFrame, entry_id: str = "fetch_id") -> dict[str, int]:
     """How many distinct entries have each `json_outcome`, held in the column `outcome`."""
-    return count_by(responses.select(entry_id, "outcome").distinct(), "outcome", ("good", "malformed", "failed"))
+    return count_by(responses.select(entry_id, "outcome").distinct(), "outcome", JSON_OUTCOMES)

@@ -68,6 +68,10 @@ class Table:
         """The table as it is now. Later writes don't change the returned DataFrame."""
         return _without_vacancies(self._applied(self._current()))
 
+    def last_written(self) -> DataFrame:
+        """The rows of the newest finished write alone."""
+        return _without_vacancies(self._applied(self._current()[-1:]))
+
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make `rows` the whole table."""
         return self._write(rows, "replace", label)

@@ -1,7 +1,10 @@
 """Backfill progress across runs, and what the ingest jobs store and report. Broken bodies are made up."""
 
+from unittest import mock
+
 import pytest
 
+from inkmill.plans.backfill import entities, planning, run
 from inkmill.plans.backfill.entities import entity_backfill_plan, entity_ingest
 from inkmill.plans.backfill.ingest import chapter_feed_ingest, related_ingest, statistics_ingest
 from inkmill.plans.backfill.planning import backfill_advance, backfill_plan, backfill_status
@@ -12,7 +15,7 @@ from inkmill.sources.collections import read
 from inkmill.sources.store import Store
 from tests.datasets import add_file
 from tests.rows import chapter, entity, fetch, link, listing, related, snapshot, work
-from tests.support import assert_rows, report, stopping_before
+from tests.support import assert_rows, report, scanned_rows, stopping_before
 
 WORKS = [work("1", "c"), work("2", "a"), work("3", "b"), work("4", "c"), work("5", " "), work("6", None)]
 
@@ -225,3 +228,48 @@ def test_a_run_leaves_unfetched_works_to_the_plan_and_ingests_them_later(spark,
     add_file(data_dir, "fetch_log", [fetch(2, "manga", "b", {}), fetch(3, "manga", "c", {})])
     assert_rows(backfill_run(spark, data_dir, store_dir, phases=["related"]), [("related", 4, 1, 2, 3, 2, 0)])
     assert load_progress(Store(spark, store_dir))["related"].completed
+
+
+def test_covers_and_creators_are_harvested_without_reading_chapters(spark, data, store_dir):
+    chapters = [chapter(str(number), "a", relationships=[link("scanlation_group", "g")]) for number in range(50)]
+    data_dir = data(related_docs=[related("a", link("author", "x"), link("cover_art", "y"))], chapter_docs=chapters)
+    mentioned = entities.mentioned_and_stored(Store(spark, store_dir), data_dir, ["cover_arts", "creators"])
+    assert scanned_rows(mentioned) == 1
+    assert_rows(mentioned, [("cover_arts", "y", False), ("creators", "x", False)])
+
+
+def test_a_run_works_out_once_what_it_lacks_also_with_null_and_repeated_ids(spark, data, store_dir):
+    listed = [{"id": "taken"}, {"id": "c", "relationships": [link("scanlation_group", "g")]}, {"id": "d"}, {}]
+    log = [
+        fetch(1, "chapter_feed", "b", {"data": listed}, 1),
+        fetch(2, "chapter_feed", "c", {"data": [{"id": "taken"}]}, 1),
+        fetch(3, "chapter_feed", None, "{cut", 1),
+        fetch(4, "group", "g", {}),
+        fetch(5, "group", "h", None),
+    ]
+    groups = [link("scanlation_group", key) for key in ("known", "h", "h", "", None)]
+    data_dir = data(
+        manga_docs=[*WORKS, *WORKS, work("9", None)],
+        chapter_docs=[chapter("taken", None), chapter("own", "a", relationships=groups)] * 2,
+        group_docs=[entity("known", "known")] * 2,
+        fetch_log=log * 2,
+    )
+    with (
+        mock.patch.object(planning, "unfetched_works", wraps=planning.unfetched_works) as work_passes,
+        mock.patch.object(entities, "mentioned_entities", wraps=entities.mentioned_entities) as harvests,
+        mock.patch.object(run, "of_kind", wraps=run.of_kind) as log_passes,
+    ):
+        gains = backfill_run(spark, data_dir, store_dir, phases=["chapters", "groups"])
+    assert_rows(gains, [("chapters", 3, 4, 2, 6, 2, 1), ("groups", 7, 2, 1, 3, 2, 1)])
+    assert report(store_dir, "backfill_run")["responses"] == {
+        "chapters": {"good": 2, "malformed": 1, "failed": 0}, "groups": {"good": 1, "malformed": 0, "failed": 1},
+    }
+    assert (work_passes.call_count, harvests.call_count, log_passes.call_count) == (1, 1, 2)
+
+
+def test_a_phase_runs_again_when_only_what_it_lacks_has_changed(spark, data, store_dir):
+    log = [fetch(1, "author", "x", {}), fetch(2, "author", "y", {})]
+    data_dir = data(related_docs=[related("a", link("author", "x"))], fetch_log=log)
+    assert_rows(backfill_run(spark, data_dir, store_dir, phases=["creators"]), [("creators", 6, 0, 1, 1, 1, 0)])
+    add_file(data_dir, "related_docs", [related("b", link("artist", "y"))])
+    assert_rows(backfill_run(spark, data_dir, store_dir, phases=["creators"]), [("creators", 6, 1, 1, 2, 1, 0)])
