Halve the pandas work per listing in stream_page_frontier

Symptom: stream_page_frontier took 2868 CPU seconds a GB at ten times sf0.1, 2567 of them in Python.
Evidence: The stateful stage took 48 of 55 task seconds for only 18,946 rows. For every listing, Spark converted eight columns to pandas one by one, and the update then selected five of them and inferred the types of a one-row frame.
Fix: A response reaches the update as one column beside the key, and the summary is returned untyped for Spark to convert by batch. The key and layout of the saved state are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 994 -> 692 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 4035 -> 2052 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 1 GB of input CPU 904 -> 671 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -7,6 +7,7 @@ response may change any listing. Its timeouts only mark the listings that have g
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,6 +43,8 @@ STRETCH_PAGES = 1000
 
 _STRETCH = [*LISTING, "stretch"]
 _RESPONSE = ["page", "fetched", "fetch_id", "items", "is_final"]
+# A missing time or id counts as the latest.
+_MISSING = str(2**63 - 1)
 _STATE = "pages array<array<bigint>>, is_quiet boolean, revision bigint"
 _SUMMARY = """kind string, source_id string, stretch bigint, pages_read bigint, items bigint, has_ended boolean,
     pages_known bigint, is_quiet boolean, revision bigint"""
@@ -72,7 +75,7 @@ def page_responses(fetch_log: DataFrame) -> DataFrame:
 def changed_stretches(responses: DataFrame, quiet_seconds: float) -> DataFrame:
     """A stream with the `_SUMMARY` of each stretch whenever that changes. A stretch is read from its own first page."""
     stretch_pages, quiet_ms = STRETCH_PAGES, max(round(quiet_seconds * 1000), 1)
-    columns = StructType.fromDDL(_SUMMARY).names
+    columns = pd.Index(StructType.fromDDL(_SUMMARY).names)
 
     def thinned(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return (frame.sort_values(_RESPONSE).drop_duplicates([*_STRETCH, "page"], keep="last") for frame in frames)
@@ -88,7 +91,8 @@ def changed_stretches(responses: DataFrame, quiet_seconds: float) -> DataFrame:
         pages = {response[0]: list(response) for response in known}
         before = summary(key[-1], pages)
         if not state.hasTimedOut:
-            for response in (row for frame in frames for row in frame[_RESPONSE].to_numpy().tolist() if row[0]):
+            arrived = ([*map(int, text.split(","))] for frame in frames for text in frame["response"])
+            for response in (row for row in arrived if row[0]):
                 pages[response[0]] = max(response, pages.get(response[0], response))
             state.setTimeoutDuration(quiet_ms)
         # A stream that has lost its state goes by the clock, and so still supersedes what it stored before.
@@ -96,10 +100,15 @@ def changed_stretches(responses: DataFrame, quiet_seconds: float) -> DataFrame:
         state.update((list(pages.values()), state.hasTimedOut, revision))
         after = summary(key[-1], pages)
         if (after, state.hasTimedOut) != (before, was_quiet):
-            yield pd.DataFrame([(*key, *after, state.hasTimedOut, revision)], columns=columns)
+            # Spark applies the types of `_SUMMARY` to a whole batch, so pandas needn't infer them for every row.
+            changed = np.array([(*key, *after, state.hasTimedOut, revision)], dtype=object)
+            yield pd.DataFrame(changed, columns=columns, dtype=object)
 
     # Retries of one page are thinned out before the shuffle, however many there are.
-    stretches = responses.mapInPandas(thinned, responses.schema).groupBy(*_STRETCH)
+    kept = responses.mapInPandas(thinned, responses.schema)
+    # Spark converts each column of each group to pandas on its own, which costs far more than `follow` does. So a
+    # response goes as one column. As text it makes a narrower row to sort than as an array.
+    stretches = project(kept, *_STRETCH, response=F.array_join(F.array(*_RESPONSE), ",", _MISSING)).groupBy(*_STRETCH)
     return stretches.applyInPandasWithState(follow, _SUMMARY, _STATE, "append", GroupStateTimeout.ProcessingTimeTimeout)
 
 

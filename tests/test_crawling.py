@@ -5,6 +5,7 @@ from pathlib import Path
 
 from inkmill.plans.sites.crawl import crawl_run, crawl_to_target
 from inkmill.plans.sites.runs import collector_runs
+from inkmill.sources.collections import read_stream
 from inkmill.sources.store import Store
 from inkmill.streaming import frontier
 from inkmill.streaming.frontier import quiet_listings, stream_page_frontier
@@ -103,3 +104,27 @@ def test_the_frontier_keeps_early_pages_through_quiet_times_and_restarts(spark,
 def test_the_frontier_is_the_same_file_by_file(spark, rough_data):
     listings = stream_page_frontier(spark, rough_data, pace=Pace(files_per_batch=1))
     assert_rows(listings, expected_rows("stream_page_frontier", rough_data))
+
+
+def test_the_frontier_hands_its_state_one_column_beside_the_key(spark, data):
+    responses = frontier.page_responses(read_stream(spark, data(), "fetch_log", 1))
+    stateful = frontier.changed_stretches(responses, 1)._jdf.queryExecution().analyzed()
+    assert list(stateful.child().schema().fieldNames()) == ["kind", "source_id", "stretch", "response"]
+
+
+def test_the_frontier_takes_null_repeated_and_extreme_entries(spark, data):
+    log = [
+        page(2**62 + 1, "api_reviews", "1,2", 1, 20),
+        page(2**62, "api_reviews", "1,2", 1, 3),
+        page(-1, "api_reviews", "1,2", 2, 4, when="1960-01-01"),
+        page(2, "api_reviews", "007", None, 20),
+        page(3, "api_reviews", None, 1, 20),
+        page(4, "api_reviews", "", 1, 20),
+        fetch(5, "mu_comments", "m", None, 1),
+    ]
+    assert_rows(
+        stream_page_frontier(spark, data(fetch_log=log * 2)).drop("kind"),
+        [("1,2", "ended", None, 2, 24, 0), ("007", "open", 1, 0, 0, 0), ("m", "open", 1, 0, 0, 0)],
+    )
+    undated = [page(1, "api_recs", "r", 1, 2) | {"fetched_at": None}, page(2, "api_recs", "r", 1, 20)]
+    assert_rows(stream_page_frontier(spark, data(fetch_log=undated)), [("api_recs", "r", "ended", None, 1, 2, 0)])
